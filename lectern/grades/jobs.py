@@ -126,8 +126,7 @@ def repair(stores: GradeStores) -> DataFrame:
     """Make every store catch up with all logs, verify that it has, and return the actions taken."""
     winning = materialize(reconcile.winners(stores.all_logs()).select(*KEY, "grade", "ts"))
     actions = materialize(reconcile.repair_actions(stores.all_rows(), winning))
-    op = F.when(F.col("action") == "delete", "DELETE").otherwise("SET")
-    changes = actions.withColumns({"op": op, "grade": F.col("new_grade")})
+    changes = reconcile.as_changes(actions)
     stores.replace_tables(lambda store: commands.apply_changes(stores.rows(store), of_store(changes, store)))
     _require_none(reconcile.repair_actions(stores.all_rows(), winning), "the repair left an action open")
     return actions

@@ -124,10 +124,10 @@ def _replay(
     """Commit one merge. Its entries are a new run of the target's log, with ids above ``last_id``."""
     if rules.restamps and merge_time is None:
         raise ValueError(f"a merge into {target} needs a merge time")
-    stamp = dict.fromkeys(["ts", "clock"], local_time(merge_time)) if rules.restamps else {}
+    now = local_time(merge_time) if merge_time else F.lit(None)
     undated = datetime.max if rules.keeps_undated else datetime.min if rules.restamps else EPOCH
     rows = stores.rows(target).withColumn("clock", F.coalesce("ts", local_time(undated)))
-    history = materialize(merge_history(rows, writes(log).drop("store"), KEY, _LOG_ORDER, rules, stamp))
+    history = materialize(merge_history(rows, writes(log).drop("store"), KEY, _LOG_ORDER, rules, now, now))
     table = stores.table(target)
     entries = numbered(history.where("replayed"), ["replayed"], [*_LOG_ORDER, "original"], "number").select(
         # The stores take turns, so that merges running side by side never use the same id.

@@ -107,6 +107,12 @@ def repair_actions(rows: DataFrame, winning: DataFrame) -> DataFrame:
     return compared.select(*STORE_KEY, action.alias("action"), "old_grade", "new_grade", "ts").dropna(subset="action")
 
 
+def as_changes(actions: DataFrame) -> DataFrame:
+    """``repair_actions`` as the SETs and DELETEs that carry them out."""
+    op = F.when(F.col("action") == "delete", "DELETE").otherwise("SET").alias("op")
+    return actions.select(*STORE_KEY, op, F.col("new_grade").alias("grade"), "ts")
+
+
 def holdings(log: DataFrame) -> DataFrame:
     """Per key, one column for each store with the greatest write of its own log, null if it has none."""
     write = F.struct(*PRECEDENCE, "grade", "ts")

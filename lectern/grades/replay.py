@@ -89,24 +89,20 @@ def differing_wins(steps: DataFrame, key: list[str], order: list[str], new_clock
 
 
 def merge_history(
-    rows: DataFrame, writes: DataFrame, key: list[str], order: list[str], rules: Rules, stamp: dict[str, Column]
+    rows: DataFrame, writes: DataFrame, key: list[str], order: list[str], rules: Rules, new_clock: Column, new_ts: Column
 ) -> DataFrame:
     """Replay writes on rows under a store's rules. Returns the stored rows and the entries that the store logs.
 
     The latter are ``replayed``, in the order of ``order`` and then ``original``. A restamping store logs an
-    applied SET twice: first, as the change to its row, with the ``ts`` and ``clock`` in ``stamp``, and then as
-    the ``original``.
+    applied SET twice: first with ``new_ts``, as the change to its row, and then as the ``original``.
     """
     steps, full_order = as_steps(rows, writes), ["replayed", *order]
     if rules.restamps:
-        decided = differing_wins(steps, key, full_order, stamp["clock"])
-        restamped = F.expr("replayed AND applied AND op = 'SET'")
-        copies = F.when(restamped, F.lit([False, True])).otherwise(F.lit([True]))
-        original = F.col("original")
-        history = decided.withColumn("original", F.explode(copies)).withColumns(
-            {name: F.when(original, F.col(name)).otherwise(value) for name, value in stamp.items()}
-            | {"applied": F.col("applied") & ~(restamped & original)}
-        )
+        restamped, original = F.expr("replayed AND applied AND op = 'SET'"), F.col("original")
+        copies = F.explode(F.when(restamped, F.lit([False, True])).otherwise(F.lit([True])))
+        history = differing_wins(steps, key, full_order, new_clock).withColumn("original", copies)
+        history = history.withColumn("ts", F.when(original, F.col("ts")).otherwise(new_ts))
+        history = history.withColumn("applied", F.col("applied") & ~(restamped & original))
     else:
         history = newer_wins(steps, key, full_order).withColumn("original", F.lit(True))
     return history if rules.logs_skipped else history.where("applied")
@@ -119,7 +115,12 @@ def rows_after(history: DataFrame, key: list[str], order: list[str]) -> DataFram
 
 def python_rows(batch: pa.RecordBatch, columns: list[str]) -> Iterator[tuple]:
     """Some columns of an Arrow batch as plain tuples."""
-    return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in columns))
+    return zip(*(_python_values(batch[name]) for name in columns))
+
+
+def _python_values(column: pa.Array) -> list:
+    """The way through NumPy is several times faster, but would turn whole numbers among nulls into floats."""
+    return column.to_pylist() if column.null_count and pa.types.is_integer(column.type) else column.to_numpy(False).tolist()
 
 
 def _digest(steps: DataFrame, group: list[str], order: list[str]) -> DataFrame:

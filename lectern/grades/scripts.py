@@ -119,9 +119,10 @@ def _merge_step(entries: DataFrame, merges: DataFrame, target: str, rule: Rules)
     replayed = lookup_join(entries.where("op != 'GET'").drop("applied"), sources, ["script_id", "store"])
     replayed = replayed.withColumns({"store": F.lit(target), "position": F.concat("merge_position", "position")})
     rows = rows_after(entries.where(F.col("store") == target), _ROW, ["position"]).drop("applied")
-    stamp = {"ts": F.col("merge_ts"), "clock": F.col("position")}
-    history = merge_history(rows, replayed, _ROW, ["position"], rule, stamp)
-    return history.withColumn("position", F.concat("position", F.when(F.col("original"), "1").otherwise("0")))
+    history = merge_history(rows, replayed, _ROW, ["position"], rule, F.col("position"), F.col("merge_ts"))
+    return history.withColumns(
+        {"clock": F.expr("if(original, clock, position)"), "position": F.expr("position || if(original, '1', '0')")}
+    )
 
 
 def _run_in_tasks(commands: DataFrame, merges: DataFrame, rules: dict[str, Rules]) -> DataFrame:

@@ -1,9 +1,9 @@
 """Joins whose strategy follows from measured sizes."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -11,6 +11,7 @@ from lectern.session import BROADCAST_BYTES, split_size
 
 # Sampled rows per task's share of a group; enough to tell hot keys from ordinary ones.
 SAMPLES_PER_SPLIT = 16
+SALT = "_salt"
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -23,7 +24,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    return _salted_join(rows, lookup, key, how)
+    salting = Salting(rows, key)
+    # The hint overrules Spark's own estimate, which sees only compressed file sizes.
+    return salting.scatter(rows).join(salting.copy(lookup).hint("merge"), [*key, SALT], how).drop(SALT)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -47,18 +50,30 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def pinned(rows: DataFrame) -> DataFrame:
     """Evaluate, once, a table with at most a few rows per shuffle partition, and mark it for broadcast."""
-    return F.broadcast(rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema))
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
-    """Give each hot key as many salts as it needs tasks, and copy its lookup rows once per salt."""
-    size = split_size(rows.sparkSession, rows.count())
-    fraction = min(1.0, SAMPLES_PER_SPLIT / size)
-    sampled = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    hot = pinned(sampled.select(*key, F.ceil(F.col("count") / (fraction * size)).alias("_salts")).where("_salts > 1"))
-    salts = F.coalesce("_salts", F.lit(1))
-    # A salt that depends only on the row's content sends it to the same task again after a retry.
-    content = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
-    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*content), salts))
-    copies = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*key, "_salt"], how).drop("_salt")
+    # Arrow refuses a null struct whose fields are declared as never null.
+    nullable = rows.select([F.col(field.name).cast(field.dataType) for field in rows.schema.toNullable()])
+    return F.broadcast(rows.sparkSession.createDataFrame(nullable.toArrow(), nullable.schema))
+
+
+class Salting:
+    """Spreads the hot keys of a table, found from a sample, over as many values of ``SALT`` as they need tasks."""
+
+    def __init__(self, rows: DataFrame, key: list[str]):
+        size = split_size(rows.sparkSession, rows.count())
+        per_task = min(SAMPLES_PER_SPLIT, size)
+        sampled = rows.select(key).sample(per_task / size, seed=0).groupBy(key)
+        self._hot = pinned(sampled.agg(F.ceil(F.count("*") / per_task).alias("_salts")).where("_salts > 1"))
+        self._key = key
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each row one salt. It depends only on the row's content, so a retried task makes the same choice."""
+        content = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
+        return self._with_salt(rows, lambda salts: F.pmod(F.xxhash64(*content), salts))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        return self._with_salt(lookup, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+
+    def _with_salt(self, rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        salt = choose(F.coalesce("_salts", F.lit(1)))
+        return rows.join(self._hot, self._key, "left").withColumn(SALT, salt).drop("_salts")

@@ -9,6 +9,11 @@ _SYMBOL_RUNS = """
         lambda i: CASE WHEN i > 1 AND chunk[i] != chunk[i - 1] THEN ' ' ELSE '' END || chunk[i]), ''), ' ')"""
 
 
+def _lower(text: str) -> str:
+    """DuckDB lower-cases letter by letter; Unicode has special rules for a final sigma and for the dotted I."""
+    return rf"lower(regexp_replace(replace({text}, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+
+
 def _tokens(table: str, owner: str = "file_name", text: str = "body") -> str:
     return rf"""(
         SELECT {owner}, unnest(tokens) AS token, generate_subscripts(tokens, 1) - 1 AS place
@@ -83,7 +88,7 @@ WITH lines AS (
     FROM (SELECT file_name, regexp_split_to_array(regexp_replace(body, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS parts
           FROM articles WHERE body != '')),
 words AS MATERIALIZED (
-    SELECT *, lower(word) AS low
+    SELECT *, {_lower("word")} AS low
     FROM (SELECT file_name, line_no, generate_subscripts(parts, 1) - 1 AS pos, unnest(parts) AS word
           FROM (SELECT *, regexp_extract_all(line, {_WORD}) AS parts FROM lines))),
 pairs AS (
@@ -95,9 +100,9 @@ matrix AS (
     FROM (SELECT w1 AS word, w2 AS neighbor FROM pairs WHERE gap <= 2 UNION ALL SELECT w2, w1 FROM pairs WHERE gap <= 2)
     GROUP BY ALL)"""
 
-_ALL_SPELLINGS = """
-    SELECT lower(token) FROM tokens UNION SELECT lower(token) FROM focus_tokens
-    UNION SELECT lower(token) FROM phrase_tokens UNION SELECT low FROM words"""
+_ALL_SPELLINGS = f"""
+    SELECT {_lower("token")} FROM tokens UNION SELECT {_lower("token")} FROM focus_tokens
+    UNION SELECT {_lower("token")} FROM phrase_tokens UNION SELECT low FROM words"""
 
 _WITH_TERMS = rf"""{_WITH_WORDS},
 stop AS (
@@ -107,12 +112,12 @@ tokens AS MATERIALIZED {_tokens("articles")},
 focus_tokens AS MATERIALIZED {_tokens("focus_articles")},
 phrase_tokens AS MATERIALIZED {_tokens("search_phrases", "phrase_id", "phrase")},
 stems AS MATERIALIZED (SELECT token AS low, stem AS term FROM {_stems(_ALL_SPELLINGS)}),
-terms AS (SELECT * FROM tokens JOIN stems ON lower(token) = low WHERE token NOT IN (FROM stop)),
+terms AS (SELECT * FROM tokens JOIN stems ON {_lower("token")} = low WHERE token NOT IN (FROM stop)),
 counts AS (SELECT term, count(*) AS n FROM terms GROUP BY term),
 top AS (SELECT * FROM counts ORDER BY n DESC, term LIMIT 50),
 tfs AS (SELECT file_name, term, count(*) AS tf FROM terms GROUP BY ALL),
 focus_tfs AS (
-    SELECT file_name, term, count(*) AS tf FROM focus_tokens JOIN stems ON lower(token) = low
+    SELECT file_name, term, count(*) AS tf FROM focus_tokens JOIN stems ON {_lower("token")} = low
     WHERE token NOT IN (FROM stop) GROUP BY ALL),
 dfs AS (
     SELECT term, count(*) AS df, log10((SELECT count(*) FROM articles) / (count(*) + 1)) AS idf FROM tfs GROUP BY term)"""
@@ -143,18 +148,18 @@ TOP_WORDS = f"{_WITH_TERMS} SELECT * FROM top"
 TOP_WORDS_PER_COUNT = f"{_WITH_TERMS} SELECT n, min(term) AS term FROM counts GROUP BY n ORDER BY n DESC LIMIT 50"
 
 TOP_WORDS_CASELESS_STOP = f"""{_WITH_TERMS}
-SELECT term, count(*) AS n FROM tokens JOIN stems ON lower(token) = low
-WHERE low NOT IN (SELECT lower(word) FROM stop)
+SELECT term, count(*) AS n FROM tokens JOIN stems ON {_lower("token")} = low
+WHERE low NOT IN (SELECT {_lower("word")} FROM stop)
 GROUP BY term ORDER BY n DESC, term LIMIT 50"""
 
 STOP_WORD_HITS = f"""{_WITH_TERMS}
 SELECT word, listed,
        (SELECT count(*) FROM tokens WHERE token = word) AS dropped,
-       (SELECT count(*) FROM tokens WHERE token != word AND lower(token) = word) AS missed
+       (SELECT count(*) FROM tokens WHERE token != word AND {_lower("token")} = word) AS missed
 FROM (SELECT word, count(*) AS listed FROM stop GROUP BY word)"""
 
 STEM_DICTIONARY = f"""{_WITH_TERMS}
-SELECT low AS token, term AS stem, count(*) AS n FROM tokens JOIN stems ON lower(tokens.token) = low GROUP BY low, term"""
+SELECT low AS token, term AS stem, count(*) AS n FROM tokens JOIN stems ON {_lower("tokens.token")} = low GROUP BY low, term"""
 
 TERM_FREQUENCY = f"{_WITH_TERMS} SELECT * FROM tfs"
 
@@ -216,14 +221,14 @@ SELECT term, file_name, df, list(place::INT ORDER BY place) AS positions FROM te
 PHRASE_SEARCH = f"""{_WITH_WORDS},
 phrase_words AS (
     SELECT phrase_id, len(parts) AS size, generate_subscripts(parts, 1) AS nth, unnest(parts) AS low
-    FROM (SELECT phrase_id, regexp_extract_all(lower(phrase), {_WORD}) AS parts FROM search_phrases))
+    FROM (SELECT phrase_id, regexp_extract_all({_lower("phrase")}, {_WORD}) AS parts FROM search_phrases))
 SELECT phrase_id, file_name, count(*) AS hits
 FROM (SELECT phrase_id, file_name FROM phrase_words JOIN words USING (low)
       GROUP BY phrase_id, size, file_name, line_no, pos - nth HAVING count(*) = size)
 GROUP BY ALL"""
 
 RANKED_SEARCH = f"""{_WITH_TERMS},
-wanted AS (SELECT DISTINCT phrase_id, term FROM phrase_tokens JOIN stems ON lower(token) = low WHERE token NOT IN (FROM stop)),
+wanted AS (SELECT DISTINCT phrase_id, term FROM phrase_tokens JOIN stems ON {_lower("token")} = low WHERE token NOT IN (FROM stop)),
 scores AS (
     SELECT phrase_id, file_name, sum(tf * idf) AS score
     FROM wanted JOIN tfs USING (term) JOIN dfs USING (term) GROUP BY ALL)

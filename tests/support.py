@@ -1,11 +1,14 @@
-"""Comparing results, whatever their row order and whichever engine produced them."""
+"""Building inputs, and comparing results whatever their row order and whichever engine produced them."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +26,28 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
+def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
+    """A folder with all input tables; those that are not given are empty."""
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def table_rows(data_dir: str, name: str) -> list[SimpleNamespace]:
+    return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
@@ -37,7 +62,7 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     if isinstance(result, pa.Table):
         columns = [map(sorted, c.to_pylist()) if pa.types.is_map(c.type) else c.to_pylist() for c in result.columns]
         result = zip(*columns)
-    return sorted(map(tuple, result), key=lambda row: repr([v for v in row if not isinstance(v, float | None)]) + _nulls(row))
+    return sorted(map(tuple, result), key=_exact_part)
 
 
 def assert_same_rows(actual, expected) -> None:
@@ -58,8 +83,8 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def _nulls(row: tuple) -> str:
-    return "".join("n" if value is None else "v" for value in row)
+def _exact_part(row: tuple) -> str:
+    return repr([0.0 if isinstance(value, float) else value for value in row])
 
 
 def _close(got, wanted) -> bool:
