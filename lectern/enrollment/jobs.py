@@ -1,17 +1,16 @@
 """Jobs over the lines of CSV exports. Each returns the rows that it wrote."""
 
-from typing import TextIO
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.enrollment import exports, reports
 from lectern.operators.joins import lookup_join, union_all
-from lectern.sources.outputs import delimited, print_rows, publish_lines
+from lectern.sources.outputs import delimited, publish_lines
 from lectern.sources.text_files import read_delimited
 from lectern.sources.versioned import VersionedFolder
 
 LEGACY_MIN_STUDENTS = 5
+PREVIEW_ROWS = 10
 _FILE = ["layout", "file_name"]
 _QUARANTINE = "layout string, file_name string, line_no bigint, reject_reason string, line string"
 
@@ -28,11 +27,6 @@ def legacy_attendance_report(lines: DataFrame, more_students_than: int = LEGACY_
     return report.orderBy(F.desc("avg_attendance"), "program", "course")
 
 
-def print_legacy_attendance_report(lines: DataFrame, out: TextIO | None = None) -> None:
-    """Print the attendance report for exports in the older layout, best attendance first."""
-    print_rows(legacy_attendance_report(lines), out)
-
-
 def write_pass_rates(lines: DataFrame, output: str) -> DataFrame:
     """Write the teachers' pass rates as comma-separated text, highest rate first."""
     report = reports.pass_rates(exports.student_records(lines))

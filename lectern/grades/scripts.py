@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lectern.functions.values import iso_time
 from lectern.grades.model import KEY, OWN_RULES, UNIFORM_RULES, Rules
 from lectern.grades.replay import as_steps, command_clock, merge_history, newer_wins, python_rows, rows_after
+from lectern.grades.script_text import parse_script
 from lectern.operators.joins import lookup_join, union_all
 from lectern.operators.sequences import Sequences, max_before, numbered, running_count
 from lectern.session import MAX_TASK_LOG_ENTRIES, shuffle_partitions
@@ -80,6 +81,11 @@ def get_results(entries: DataFrame) -> DataFrame:
     return gets.select("script_id", line_no, "store", *KEY, "change.grade")
 
 
+def answer_gets(lines: DataFrame, uniform: bool = False) -> DataFrame:
+    """``get_results`` straight from the lines of scripts; rejected lines are passed over."""
+    return get_results(run_scripts(materialize(parse_script(lines).drop("line")), uniform))
+
+
 def operation_logs(entries: DataFrame) -> DataFrame:
     """``script_id, store, op_id, op, sid, course, grade, ts``: the logs, with GETs and merged entries."""
     logs = numbered(entries.drop("applied"), ["script_id", "store"], ["position"], "op_id")

@@ -28,8 +28,8 @@ class ClusterModel:
     def load(cls, spark: SparkSession, path: str) -> "ClusterModel":
         return cls(spark.read.parquet(path))
 
-    def save(self, path: str) -> "ClusterModel":
-        return ClusterModel(publish_table(self.terms, path))
+    def save(self, path: str) -> None:
+        publish_table(self.terms, path)
 
     def assign(self, articles: DataFrame, analyzer: Analyzer) -> DataFrame:
         """``file_name, cluster, distance``: the nearest mean of each article that has a known term."""
@@ -57,6 +57,13 @@ def cluster_articles(space: VectorSpace, k: int = 10, unsettled: float = 0.02) -
     return _report(measured), ClusterModel(space.weights.join(means, "term"))
 
 
+def write_cluster_model(articles: DataFrame, analyzer: Analyzer, path: str, k: int = 10) -> DataFrame:
+    """Cluster a corpus, save the model at ``path``, and return the articles' clusters."""
+    members, model = cluster_articles(VectorSpace.of(articles, analyzer), k)
+    model.save(path)
+    return members
+
+
 def _seeds(vectors: DataFrame, k: int) -> DataFrame:
     """Means made of ``k`` different articles, drawn with odds that grow with their terms and their copies."""
     contents = vectors.groupBy("file_name").agg(

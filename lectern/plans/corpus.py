@@ -4,19 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lectern.corpus import cooccurrence, counts, jobs, positions, search, tfidf
 from lectern.corpus.frequency_table import FrequencyTable
-from lectern.functions.terms import Analyzer
+from lectern.plans.inputs import load_analyzer, load_articles
 from lectern.session import parallelism
 from lectern.sources.outputs import publish_table
 from lectern.sources.scratch import materialize, scratch_path
-from lectern.sources.tables import load_table, spread
-
-
-def load_articles(spark: SparkSession, data_dir: str, table: str = "articles") -> DataFrame:
-    return spread(load_table(spark, data_dir, table).select("file_name", "body"))
-
-
-def load_analyzer(spark: SparkSession, data_dir: str, caseless: bool = False) -> Analyzer:
-    return Analyzer.from_lines(load_table(spark, data_dir, "stop_lines"), caseless)
+from lectern.sources.tables import load_table
 
 
 def article_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,6 @@ from lectern.sources.scratch import scratch_path
 from lectern.sources.tables import load_table, spread
 from lectern.sources.versioned import VersionedFolder
 
-PREVIEW_ROWS = 10
-
 
 def attendance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average attendance and student count per program and course, from the exports."""
@@ -28,7 +26,7 @@ def faculty_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_details_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any ten student detail rows."""
     lines = load_table(spark, data_dir, "enrollment_lines")
-    return jobs.write_student_details(lines, scratch_path(spark, "preview"), PREVIEW_ROWS)
+    return jobs.write_student_details(lines, scratch_path(spark, "preview"), jobs.PREVIEW_ROWS)
 
 
 def student_details_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +36,14 @@ def student_details_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrollment_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the exports of both layouts, as one typed table."""
-    layouts = {"current": _lines(spark, data_dir), "legacy": _lines(spark, data_dir, "legacy_enrollment_lines")}
-    return jobs.load_exports(layouts, VersionedFolder(spark, scratch_path(spark, "enrollments")))
+    return jobs.load_exports(_both_layouts(spark, data_dir), VersionedFolder(spark, scratch_path(spark, "enrollments")))
+
+
+def enrollment_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export lines that the typed load sets aside, each with the reason, for the registry to correct."""
+    table = VersionedFolder(spark, scratch_path(spark, "enrollments"))
+    jobs.load_exports(_both_layouts(spark, data_dir), table)
+    return jobs.quarantined_exports(table)
 
 
 def enrollment_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +78,7 @@ def approx_attendance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lines(spark: SparkSession, data_dir: str, table: str = "enrollment_lines") -> DataFrame:
     return spread(load_table(spark, data_dir, table))
+
+
+def _both_layouts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {"current": _lines(spark, data_dir), "legacy": _lines(spark, data_dir, "legacy_enrollment_lines")}

@@ -16,11 +16,6 @@ MERGE_TIME = datetime(2026, 6, 1)
 CUTOFFS = [datetime(2026, month, 1) for month in (2, 3, 4)]
 
 
-def open_stores(spark: SparkSession, data_dir: str) -> GradeStores:
-    """Fresh stores that start from the given rows and logs."""
-    return GradeStores(spark, scratch_path(spark, "stores"), _rows(spark, data_dir), _log(spark, data_dir))
-
-
 def oplog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text logs as typed entries, with a reason for each malformed line."""
     lines = spread(load_table(spark, data_dir, "oplog_lines"))
@@ -50,33 +45,38 @@ def script_run_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def script_get_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every GET of the scripts."""
+    return scripts.answer_gets(_scripts(spark, data_dir))
+
+
+def script_operation_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log that each script leaves in each store, with its GETs and the entries that merges add."""
     parsed = materialize(parse_script(_scripts(spark, data_dir)).drop("line"))
-    return scripts.get_results(scripts.run_scripts(parsed))
+    return scripts.operation_logs(materialize(scripts.run_scripts(parsed)))
 
 
 def merge_into_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document store after replaying the warehouse store's log: only newer writes apply."""
-    return merges.merge(open_stores(spark, data_dir), "MONGO", "HIVE")
+    return merges.merge(_stores(spark, data_dir), "MONGO", "HIVE")
 
 
 def merge_into_relational_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relational store after replaying the document store's log: rows without a time stay."""
-    return merges.merge(open_stores(spark, data_dir), "SQL", "MONGO")
+    return merges.merge(_stores(spark, data_dir), "SQL", "MONGO")
 
 
 def merge_into_warehouse_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse store after replaying the relational store's log: a differing grade always applies."""
-    return merges.merge(open_stores(spark, data_dir), "HIVE", "SQL", MERGE_TIME)
+    return merges.merge(_stores(spark, data_dir), "HIVE", "SQL", MERGE_TIME)
 
 
 def merge_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that one merge into each store appends to that store's log."""
-    return merges.exchange(open_stores(spark, data_dir), merges.RING, MERGE_TIME).drop("entry_id", "merge_no")
+    return merges.exchange(_stores(spark, data_dir), merges.RING, MERGE_TIME).drop("entry_id", "merge_no")
 
 
 def merge_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three stores after the usual five merges."""
-    return merges.merge_chain(open_stores(spark, data_dir))
+    return merges.merge_chain(_stores(spark, data_dir))
 
 
 def merge_from_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,17 +92,17 @@ def grade_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relational store after its SETs have replaced or inserted rows."""
-    return jobs.upsert(open_stores(spark, data_dir), "SQL")
+    return jobs.upsert(_stores(spark, data_dir), "SQL")
 
 
 def grade_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse store after its SETs, of which only a key's first can count."""
-    return jobs.insert_if_absent(open_stores(spark, data_dir), "HIVE")
+    return jobs.insert_if_absent(_stores(spark, data_dir), "HIVE")
 
 
 def grade_update_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document store after its SETs have updated the rows that it has."""
-    return jobs.update_existing(open_stores(spark, data_dir), "MONGO")
+    return jobs.update_existing(_stores(spark, data_dir), "MONGO")
 
 
 def grade_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,22 +112,22 @@ def grade_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores without the keys that their DELETEs name."""
-    return jobs.delete(open_stores(spark, data_dir))
+    return jobs.delete(_stores(spark, data_dir))
 
 
 def grade_partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitioned warehouse table after the newest day's writes."""
-    return jobs.apply_newest_day(open_stores(spark, data_dir), "HIVE")
+    return jobs.apply_newest_day(_stores(spark, data_dir), "HIVE")
 
 
 def store_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores after each has executed its own log again."""
-    return jobs.recover(open_stores(spark, data_dir))
+    return jobs.recover(_stores(spark, data_dir))
 
 
 def store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes by which each store catches up with all logs."""
-    return jobs.repair(open_stores(spark, data_dir))
+    return jobs.repair(_stores(spark, data_dir))
 
 
 def sync_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +195,11 @@ def log_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.log_runs(_log(spark, data_dir))
 
 
+def _stores(spark: SparkSession, data_dir: str) -> GradeStores:
+    """Fresh stores that start from the given rows and logs."""
+    return GradeStores(spark, scratch_path(spark, "stores"), _rows(spark, data_dir), _log(spark, data_dir))
+
+
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "grade_rows")
 

@@ -1,7 +1,6 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lectern.session import parallelism
@@ -43,8 +42,8 @@ def read_table(spark: SparkSession, name: str, *paths: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer recognises and prunes from unions and joins."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
+    columns = schema if isinstance(schema, str) else schema.toDDL()
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{columns}>>)) LIMIT 0")
 
 
 def spread(scan: DataFrame) -> DataFrame:
