@@ -48,7 +48,7 @@ def train_pass_model(spark: SparkSession, enrollments: str, output: str) -> None
 def predict_passes(spark: SparkSession, enrollments: str, model: str, output: str) -> None:
     """Score enrollments with a saved pass model."""
     attempts = materialize(passing.attempts(read_table(spark, "enrollments", enrollments)))
-    publish_table(passing.PassModel.load(spark, model).score(attempts), output)
+    publish_table(passing.PassModel.load(model).score(attempts), output)
 
 
 def follow_pass_rates(spark: SparkSession, inbox: str, table: str, interval: str | None = None) -> None:

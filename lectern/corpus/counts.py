@@ -1,5 +1,7 @@
 """Counting tokens and terms, per article and over the corpus."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,27 +55,22 @@ def stop_word_hits(articles: DataFrame, stop_lines: DataFrame) -> DataFrame:
 
 def term_frequency(articles: DataFrame, analyzer: Analyzer) -> DataFrame:
     """``file_name, term, tf``. An article is one row, so its terms are counted in place, without a shuffle."""
-    ordered = articles.select("file_name", F.sort_array(F.array_compact(analyzer.terms("body"))).alias("terms"))
-    runs = ordered.withColumn("ends", _run_ends("terms"))
-
-    def counted(end: Column, i: Column) -> Column:
-        return F.struct(F.element_at("terms", end).alias("term"), (end - _run_start(i)).cast("bigint").alias("tf"))
-
-    return runs.select("file_name", F.inline(F.transform("ends", counted)))
+    ordered = articles.select("file_name", F.sort_array(F.array_compact(analyzer.terms("body"))).alias("ordered"))
+    return _per_term(ordered, lambda term: term, lambda start, stop: (stop - start).cast("bigint").alias("tf"))
 
 
 def term_positions(articles: DataFrame, analyzer: Analyzer) -> DataFrame:
     """``file_name, term, positions``, also without a shuffle. Stop words keep their places, leaving gaps."""
-    analysed = articles.select("file_name", analyzer.terms("body").alias("terms"))
-    placed = F.transform("terms", lambda term, i: F.when(term.isNotNull(), F.struct(term.alias("term"), i.alias("at"))))
-    ordered = analysed.select("file_name", F.sort_array(F.array_compact(placed)).alias("placed"))
-    runs = ordered.select("file_name", "placed.term", "placed.at").withColumn("ends", _run_ends("term"))
 
-    def listed(end: Column, i: Column) -> Column:
-        run = F.slice("at", _run_start(i) + 1, end - _run_start(i))
-        return F.struct(F.element_at("term", end).alias("term"), run.alias("positions"))
+    def placed(term: Column, at: Column) -> Column:
+        return F.when(term.isNotNull(), F.struct(term.alias("term"), at.alias("at")))
+
+    def positions(start: Column, stop: Column) -> Column:
+        return F.transform(F.sequence(start, stop - 1), lambda i: F.get("ordered", i)["at"]).alias("positions")
 
-    return runs.select("file_name", F.inline(F.transform("ends", listed)))
+    occurrences = F.array_compact(F.transform(analyzer.terms("body"), placed))
+    ordered = articles.select("file_name", F.sort_array(occurrences).alias("ordered"))
+    return _per_term(ordered, lambda occurrence: occurrence["term"], positions)
 
 
 def distinct_terms(texts: DataFrame, analyzer: Analyzer, text: str = "body") -> DataFrame:
@@ -106,12 +103,22 @@ def estimate_document_frequency(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("term").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("df_estimate"))
 
 
-def _run_ends(ordered: str) -> Column:
-    """The 1-based places at which a run of equal terms ends in a sorted array without nulls."""
-    places = F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i + 1))
-    return F.array_compact(places)
+def _per_term(
+    articles: DataFrame, term_of: Callable[[Column], Column], describe: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """One row per run of equal terms in the sorted array ``ordered``, described from its start and stop index.
+
+    The lambdas only ever index into stored arrays. Slicing or deriving one there would cost its length each time.
+    """
+
+    def term_at(i: Column) -> Column:
+        return term_of(F.get("ordered", i))
+
+    def stop_after(item: Column, i: Column) -> Column:
+        return F.when(~term_of(item).eqNullSafe(term_at(i + 1)), i + 1)
 
+    def run(stop: Column, number: Column) -> Column:
+        return F.struct(term_at(stop - 1).alias("term"), describe(F.zeroifnull(F.get("stops", number - 1)), stop))
 
-def _run_start(run: Column) -> Column:
-    """How many elements come before a run, given the column ``ends``."""
-    return F.zeroifnull(F.get("ends", run - 1))
+    runs = articles.withColumn("stops", F.array_compact(F.transform("ordered", stop_after)))
+    return runs.select("file_name", F.inline(F.transform("stops", run)))

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.text import after, after_last, before, before_last
-from lectern.functions.values import serial_number
 from lectern.sources.text_files import read_delimited
 
+_COMPLETE_ENTRY = r"(?s)^[0-9]{1,9}\t\(.*?, [^ ]+\)\z"
+_NUMBERED_ENTRY = r"^[0-9]{1,9}\t\([0-9]{1,18}, [^ ]+\)\z"
+
 
 def index_line() -> Column:
     """``pos<TAB>(doc, word)``"""
@@ -14,18 +16,19 @@ def index_line() -> Column:
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """``pos, doc, word`` of a positional index, with ``doc_id``, the ``line`` and its ``reject_reason``, if any."""
+    """``pos, doc, word`` of the complete lines of a positional index."""
     # A word holds no space, so the last one in the line ends the doc, whatever commas either contains.
-    line = F.col("value")
-    fields = spark.read.text(path).select(
-        before(line, "\t").try_cast("int").alias("pos"),
-        after(before_last(line, ", "), "(").alias("doc"),
-        before_last(after_last(line, " "), ")").alias("word"),
-        line.alias("line"),
-    )
-    complete = F.col("line").rlike(r"(?s)^[0-9]{1,9}\t\(.*, [^ ]+\)\z")
-    reason = F.when(~complete, "missing_field").when(F.col("doc_id").isNull(), "non_numeric_doc")
-    return fields.withColumn("doc_id", serial_number(F.col("doc"))).withColumn("reject_reason", reason)
+    doc = after(before_last("value", ", "), "(").alias("doc")
+    return spark.read.text(path).where(F.col("value").rlike(_COMPLETE_ENTRY)).select(_position(), doc, _word())
+
+
+def read_numbered_index(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``pos, doc_id, word`` of the index lines whose doc is a number, and ``line, reject_reason`` of all others."""
+    lines, line = spark.read.text(path), F.col("value")
+    usable = line.rlike(_NUMBERED_ENTRY)
+    doc_id = after_last(before(line, ","), "(").try_cast("bigint").alias("doc_id")
+    reason = F.when(line.rlike(_COMPLETE_ENTRY), "non_numeric_doc").otherwise("missing_field").alias("reject_reason")
+    return lines.where(usable).select(_position(), doc_id, _word()), lines.where(~usable).select(line.alias("line"), reason)
 
 
 def latest_word_line() -> Column:
@@ -46,16 +49,15 @@ def pair_line() -> Column:
 
 
 def stripe_line() -> Column:
-    """``word<TAB>neighbor:n neighbor:n ...``"""
-    cells = F.transform(F.map_entries("neighbors"), lambda cell: F.concat(cell["key"], F.lit(":"), cell["value"]))
-    return F.concat("word", F.lit("\t"), F.array_join(cells, " "))
+    """``word<TAB>neighbor n<TAB>neighbor n...``; white space is the only thing that no word contains."""
+    cells = F.transform(F.map_entries("neighbors"), lambda cell: F.concat(cell["key"], F.lit(" "), cell["value"]))
+    return F.concat("word", F.lit("\t"), F.array_join(cells, "\t"))
 
 
 def read_stripes(spark: SparkSession, path: str) -> DataFrame:
-    cells = F.coalesce(F.split("cells", " "), F.array())
-    entries = F.transform(cells, lambda cell: F.struct(before_last(cell, ":"), after_last(cell, ":").cast("bigint")))
-    lines = read_delimited(spark, path, "word string, cells string", "\t")
-    return lines.select("word", F.map_from_entries(entries).alias("neighbors"))
+    cells = F.str_to_map(after("value", "\t"), F.lit("\t"), F.lit(" "))
+    neighbors = F.when(F.col("value").endswith("\t"), F.create_map()).otherwise(cells).cast("map<string,bigint>")
+    return spark.read.text(path).select(before("value", "\t").alias("word"), neighbors.alias("neighbors"))
 
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -64,3 +66,12 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def read_document_frequencies(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, "term string, df bigint", "\t")
+
+
+def _position() -> Column:
+    return before("value", "\t").try_cast("int").alias("pos")
+
+
+def _word() -> Column:
+    closed = after_last("value", " ")
+    return F.left(closed, F.length(closed) - 1).alias("word")

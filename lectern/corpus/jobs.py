@@ -46,9 +46,8 @@ def write_latest_words(spark: SparkSession, index: str, output: str) -> DataFram
 
     Index lines with a missing field or a doc that is no number go to the table ``output/_quarantine``.
     """
-    entries = formats.read_index(spark, index)
-    latest = positions.latest_word_by_position(entries.where("reject_reason IS NULL"))
-    rejected = entries.where("reject_reason IS NOT NULL").select("line", "reject_reason")
+    entries, rejected = formats.read_numbered_index(spark, index)
+    latest = positions.latest_word_by_position(entries)
     with publishing(spark, output) as draft:
         latest.orderBy("pos").select(formats.latest_word_line()).write.text(draft)
         rejected.write.parquet(f"{draft}/_quarantine")

@@ -55,15 +55,20 @@ def pass_rate_trend(enrollments: DataFrame) -> DataFrame:
         "course",
         "period",
         "results",
-        "pass_rate",
-        F.lag("pass_rate").over(periods).alias("previous_rate"),
+        _pass_rate(),
+        F.lag(_pass_rate()).over(periods).alias("previous_rate"),
         percent(F.sum("passes").over(periods), F.sum("results").over(periods)).alias("running_rate"),
     )
 
 
 def faculty_ranking(enrollments: DataFrame) -> DataFrame:
     """The teachers of each course by pass rate, beside the course's own rate. Equal rates share a ``place``."""
-    teachers = materialize(_tally(enrollments, ["course", "faculty_name"]).withColumn("failing", _exact_fail_share()))
+    return rank_teachers(_tally(enrollments, ["course", "faculty_name"]))
+
+
+def rank_teachers(tallies: DataFrame) -> DataFrame:
+    """``faculty_ranking`` from the ``results`` and ``passes`` of each course and teacher."""
+    teachers = materialize(tallies.withColumn("failing", _exact_fail_share()))
     ranking = Sequences.of(teachers, ["course"], ["failing", "faculty_name"])
     ranking = ranking.scan(row=row_number(), ahead=previous(F.col("failing")))
     new_place = F.when(~F.col("failing").eqNullSafe(F.col("ahead")), F.col("row"))
@@ -71,7 +76,7 @@ def faculty_ranking(enrollments: DataFrame) -> DataFrame:
     courses = teachers.groupBy("course").agg(percent(F.sum("passes"), F.sum("results")).alias("course_rate"))
     place = F.coalesce(new_place, "shared_place").cast("int").alias("place")
     return lookup_join(placed, courses, ["course"]).select(
-        "course", "faculty_name", "results", "pass_rate", "course_rate", place
+        "course", "faculty_name", "results", _pass_rate(), "course_rate", place
     )
 
 
@@ -92,8 +97,11 @@ def attendance_summary(enrollments: DataFrame) -> DataFrame:
 
 def _tally(enrollments: DataFrame, key: list[str]) -> DataFrame:
     results = enrollments.dropna(subset=["student_id", "exam_result", *key])
-    counted = results.groupBy(key).agg(F.count("*").alias("results"), F.count_if(passed()).alias("passes"))
-    return counted.withColumn("pass_rate", percent(F.col("passes"), F.col("results")))
+    return results.groupBy(key).agg(F.count("*").alias("results"), F.count_if(passed()).alias("passes"))
+
+
+def _pass_rate() -> Column:
+    return percent(F.col("passes"), F.col("results")).alias("pass_rate")
 
 
 def _exact_fail_share() -> Column:

@@ -66,11 +66,6 @@ def stem(word: Column | str) -> Column:
     return _map_strings(word, porter.stem)
 
 
-def stems(words: Column | str) -> Column:
-    """The Porter stems of an array of lower-case words."""
-    return _map_elements(words, porter.stem)
-
-
 def _map_strings(column: Column | str, rule: Callable[[str], str | None]) -> Column:
     @F.arrow_udf(StringType())
     def stemmed(strings: pa.Array) -> pa.Array:

@@ -11,7 +11,7 @@ from lectern.grades.merges import RING, Merges
 from lectern.grades.model import KEY, ROW_SCHEMA, of_store
 from lectern.grades.script_text import command_log, parse_script
 from lectern.grades.stores import GradeStores
-from lectern.operators.joins import lookup_join, union_all, without_keys
+from lectern.operators.joins import lookup_join, null_safe_join, union_all
 from lectern.session import concurrently
 from lectern.sources.keyed import KeyedTable
 from lectern.sources.locations import Location
@@ -75,7 +75,7 @@ def create_grade_table(enrollments: DataFrame, path: str) -> DataFrame:
     candidates = commands.load_candidates(enrollments)
     loaded = candidates.where("status = 'loaded'").withColumn("ts", F.lit(None).cast("timestamp_ntz"))
     refused = candidates.where("status != 'loaded'")
-    newly_refused = without_keys(refused, table.journal("quarantine", refused.schema), refused.columns)
+    newly_refused = null_safe_join(refused, table.journal("quarantine", refused.schema), refused.columns, "left_anti")
     table.insert_new(loaded, {"quarantine": newly_refused})
     table.check_unique()
     return candidates
@@ -117,7 +117,7 @@ def delete(stores: GradeStores) -> DataFrame:
 
 def recover(stores: GradeStores) -> DataFrame:
     """Bring each store's table up to date by executing its own log again."""
-    recovered = commands.recover(stores.all_rows(), stores.all_logs())
+    recovered = materialize(commands.recover(stores.all_rows(), stores.all_logs()))
     stores.replace_tables(partial(of_store, recovered))
     return stores.all_rows()
 

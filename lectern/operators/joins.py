@@ -1,6 +1,7 @@
 """Joins whose strategy follows from measured sizes."""
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,27 +21,44 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "
 
     A lookup that measures small enough is broadcast. Otherwise both sides are shuffled, and the hot keys of
     ``rows`` are salted over several tasks. ``how`` is inner, left, left_semi or left_anti. Both inputs are
-    scanned more than once, so pass tables or cheap views of them.
+    scanned more than once, so they should be tables or cheap views of them.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    salting = Salting(rows, key)
-    # The hint overrules Spark's own estimate, which sees only compressed file sizes.
-    return salting.scatter(rows).join(salting.copy(lookup).hint("merge"), [*key, SALT], how).drop(SALT)
+    return Lookup.of(lookup).join(rows, key, how)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's uncompressed size is within the broadcast limit."""
-    variable = (StringType, ArrayType, MapType, StructType)
-    texts = [F.col(field.name).cast("string") for field in table.schema if isinstance(field.dataType, variable)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + (_ROW_OVERHEAD_BYTES + 8 * len(table.columns))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+@dataclass(frozen=True)
+class Lookup:
+    """The smaller side of ``lookup_join``, measured once for any number of joins."""
 
+    table: DataFrame
+    fits_broadcast: bool
 
-def without_keys(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose key is not among the others; null equals null."""
-    known = others.select([F.col(name).alias(f"_known_{name}") for name in key])
-    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"_known_{name}")) for name in key], "left_anti")
+    @classmethod
+    def of(cls, table: DataFrame) -> "Lookup":
+        """Add up the table's uncompressed size. Spark's own estimate sees only compressed files."""
+        variable = (StringType, ArrayType, MapType, StructType)
+        lengths = [
+            f"zeroifnull(octet_length(string(`{field.name}`))) + 8" if isinstance(field.dataType, variable) else "8"
+            for field in table.schema
+        ]
+        [(size,)] = table.selectExpr(f"zeroifnull(sum({_ROW_OVERHEAD_BYTES} + {' + '.join(lengths)}))").collect()
+        return cls(table, size <= BROADCAST_BYTES.of(table.sparkSession))
+
+    def named(self, *columns: str) -> "Lookup":
+        return Lookup(self.table.toDF(*columns), self.fits_broadcast)
+
+    def join(self, rows: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.table), key, how)
+        salting = Salting(rows, key)
+        return salting.scatter(rows).join(salting.copy(self.table).hint("merge"), [*key, SALT], how).drop(SALT)
+
+
+def null_safe_join(rows: DataFrame, others: DataFrame, key: list[str], how: str) -> DataFrame:
+    """A left, left_semi, left_anti or inner join in which null equals null."""
+    renamed = {name: f"_other_{name}" for name in key}
+    same = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
+    return rows.join(others.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -76,4 +94,4 @@ class Salting:
 
     def _with_salt(self, rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
         salt = choose(F.coalesce("_salts", F.lit(1)))
-        return rows.join(self._hot, self._key, "left").withColumn(SALT, salt).drop("_salts")
+        return null_safe_join(rows, self._hot, self._key, "left").withColumn(SALT, salt).drop("_salts")

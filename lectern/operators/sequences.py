@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lectern.operators.joins import SAMPLES_PER_SPLIT, pinned
+from lectern.operators.joins import SAMPLES_PER_SPLIT, null_safe_join, pinned
 from lectern.session import split_size
 
 SEGMENT = "_segment"
@@ -84,8 +84,8 @@ class Sequences:
         if not cuts:
             return cls(rows.withColumn(SEGMENT, F.lit(0)), key, order, None)
         hot = F.xxhash64(*key).isin({cut.key_hash for cut in cuts})
-        segment = _cuts_up_to(rows, [*key, *order], [cut.point for cut in cuts])
-        return cls(rows.withColumn(SEGMENT, F.when(hot, segment).otherwise(0)), key, order, hot)
+        placed = rows.withColumn("_point", F.when(hot, _point(key, order)))
+        return cls(_with_segment(placed, [cut.point for cut in cuts]).drop("_point"), key, order, hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -107,10 +107,7 @@ class Sequences:
 
     def attach(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
         """Add the columns of ``facts``, one row per segment of a hot key, to the rows of these segments."""
-        segment = [*self.key, SEGMENT]
-        # Keys are compared as a struct, in which null equals null.
-        identified = facts.withColumn("_of", F.struct(*segment)).drop(*segment)
-        return rows.join(pinned(identified), F.struct(*segment) == F.col("_of"), "left").drop("_of")
+        return null_safe_join(rows, pinned(facts), [*self.key, SEGMENT], "left")
 
     def _from_other_segments(self, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
@@ -146,17 +143,24 @@ def _sample_cuts(rows: DataFrame, key: list[str], order: list[str]) -> list:
     stride = min(SAMPLES_PER_SPLIT, size)
     sample = rows.select(*key, *order).sample(stride / size, seed=0)
     ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    point = F.to_json(F.struct(*key, *order), _JSON_OPTIONS).alias("point")
+    point = F.to_json(_point(key, order), _JSON_OPTIONS).alias("point")
     return ranked.where(F.col("_rank") % stride == 0).select(F.xxhash64(*key).alias("key_hash"), point).collect()
 
 
-def _cuts_up_to(rows: DataFrame, columns: list[str], points: list[str]) -> Column:
-    """How many cut points lie at or before a row, by binary search in one constant array."""
-    schema = ArrayType(rows.select(columns).schema)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(points)}]"), schema, _JSON_OPTIONS))
-    steps = F.lit([1 << bit for bit in reversed(range(len(points).bit_length()))])
+def _point(key: list[str], order: list[str]) -> Column:
+    return F.struct(F.xxhash64(*key).alias("_key_hash"), *order)
+
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= F.struct(*columns), passed + step).otherwise(passed)
+def _with_segment(rows: DataFrame, points: list[str]) -> DataFrame:
+    """Count the cuts at or before each row's ``_point``, by binary search in one constant array.
 
-    return F.aggregate(steps, F.lit(0), advance)
+    The search is unrolled into one projection per step, which keeps it in generated code.
+    """
+    schema = ArrayType(rows.schema["_point"].dataType)
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(points)}]"), schema, _JSON_OPTIONS))
+    rows = rows.withColumn(SEGMENT, F.lit(0))
+    for bit in reversed(range(len(points).bit_length())):
+        further = F.expr(f"{SEGMENT} + {1 << bit}")
+        reached = F.try_element_at(cuts, further) <= F.col("_point")
+        rows = rows.withColumn(SEGMENT, F.when(reached, further).otherwise(F.col(SEGMENT)))
+    return rows

@@ -186,6 +186,8 @@ COOCCURRENCE_WINDOW_SWEEP = f"""{_WITH_TERMS}
 SELECT d, w1, w2, count(*) AS n FROM (SELECT *, unnest([1, 2, 3, 4]) AS d FROM pairs)
 WHERE gap <= d AND w1 IN (SELECT term FROM top) AND w2 IN (SELECT term FROM top) GROUP BY ALL"""
 
+ADJACENT_PAIRS = f"{_WITH_WORDS} SELECT w1, w2, count(*) AS n FROM pairs WHERE gap = 1 GROUP BY ALL"
+
 NEIGHBOR_COUNTS = f"{_WITH_WORDS} SELECT * FROM matrix"
 
 COOCCURRENCE_STRIPES = f"""{_WITH_WORDS}
@@ -210,6 +212,8 @@ SELECT file_name, term, tf, tf * idf AS score FROM focus_tfs JOIN (FROM dfs ORDE
 
 TFIDF_ALL_TERMS = f"{_WITH_TERMS} SELECT file_name, term, tf, df, tf * idf AS score FROM tfs JOIN dfs USING (term)"
 
+FOCUS_TFIDF = f"{_WITH_TERMS} SELECT file_name, term, tf * idf AS score FROM focus_tfs JOIN dfs USING (term)"
+
 ARTICLE_KEYWORDS = rf"""{_WITH_TERMS}
 SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY round(tf * idf, 9) DESC, term)::INT AS place,
        term, tf * idf AS score

@@ -100,3 +100,13 @@ SELECT course, faculty_name, results, pass_rate,
        (SELECT count(*) + 1 FROM teachers o
         WHERE o.course = t.course AND o.passes * t.results > t.passes * o.results)::INT AS place
 FROM teachers t"""
+
+STATED_ATTENDANCE = f"""
+SELECT program, course, student_id, {_decimal("avg_attendance_percent")} AS attendance
+FROM enrollments WHERE student_id IS NOT NULL AND attendance IS NOT NULL"""
+
+COURSE_ATTEMPTS = f"""
+SELECT student_id, course, period, max(exam_result = 'Pass') AS passed,
+       avg(stated) FILTER (stated BETWEEN 0 AND 100) AS attendance
+FROM (SELECT *, {_decimal("avg_attendance_percent")} AS stated FROM enrollments)
+WHERE student_id IS NOT NULL AND course IS NOT NULL GROUP BY ALL"""

@@ -13,7 +13,7 @@ T = TypeVar("T")
 
 @dataclass(frozen=True)
 class Setting:
-    """A size threshold that chooses between two plans. No setting changes a result."""
+    """A number that shapes the plans. No setting changes a result."""
 
     name: str
     default: int
@@ -28,6 +28,8 @@ BROADCAST_BYTES = Setting("spark.lectern.broadcastBytes", 64 << 20)
 MIN_SPLIT_ROWS = Setting("spark.lectern.minSplitRows", 50_000)
 # One key of one script is replayed inside a task only if it cannot log more entries than this.
 MAX_TASK_LOG_ENTRIES = Setting("spark.lectern.maxTaskLogEntries", 5_000_000)
+# The number of hash buckets of a new keyed table; 0 means one per core of the cluster.
+TABLE_BUCKETS = Setting("spark.lectern.tableBuckets", 0)
 
 
 def build_session(name: str = "lectern", settings: dict[str, str] | None = None) -> SparkSession:

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lectern.operators.joins import without_keys
-from lectern.session import concurrently, parallelism
+from lectern.operators.joins import null_safe_join
+from lectern.session import TABLE_BUCKETS, concurrently, parallelism
 from lectern.sources.versioned import Parts, VersionedFolder
 
 Journals = dict[str, DataFrame]
@@ -19,15 +19,15 @@ class KeyedTable:
 
     A change reads and replaces only the buckets that hold one of its keys. In the same commit it can append
     to *journals* (side tables such as an operation log or a quarantine) and set marks. The number of buckets
-    is fixed by the first commit and defaults to the cluster's parallelism. Changes are read twice, once to find
-    their buckets, so they should be a table or a cheap view of one.
+    is fixed by the first commit. Changes are read twice, once to find their buckets, so they should be a table or
+    a cheap view of one.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str], buckets: int | None = None):
         self.folder = VersionedFolder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.key = key
-        self.buckets = self.folder.marks.get("buckets") or buckets or parallelism(spark)
+        self.buckets = self.folder.marks.get("buckets") or buckets or TABLE_BUCKETS.of(spark) or parallelism(spark)
 
     @property
     def exists(self) -> bool:
@@ -76,9 +76,13 @@ class KeyedTable:
     def insert_new(self, rows: DataFrame, journals: Journals | None = None, marks: dict | None = None) -> None:
         """Add those of ``rows`` (one per key) whose key is not stored yet. No stored file is rewritten."""
         if self.exists:
-            rows = without_keys(rows, self.read(self._buckets_of(rows)), self.key)
+            rows = null_safe_join(rows, self.read(self._buckets_of(rows)), self.key, "left_anti")
         self._commit(rows, [], journals, marks)
 
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """One partition per bucket. Rows that are grouped by key from here on are written without another shuffle."""
+        return rows.repartition(self.buckets, *self.key)
+
     def check_unique(self) -> None:
         """Raise if any key is stored twice."""
         repeated = self.read().groupBy(self.key).count().where("count > 1").take(1)
@@ -86,14 +90,14 @@ class KeyedTable:
             raise ValueError(f"{self.folder.root.path} holds a key more than once: {repeated[0]}")
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
+        """The same hash that Spark partitions by, so that each task of ``by_bucket`` writes exactly one bucket."""
+        return F.pmod(F.hash(*self.key), F.lit(self.buckets))
 
     def _buckets_of(self, rows: DataFrame) -> list[int]:
         return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
 
     def _stage(self, rows: DataFrame) -> Parts:
-        by_bucket = rows.select(*self.schema.names, self._bucket().alias("part")).hint("rebalance", "part")
-        return self.folder.stage(by_bucket, F.col("part"))
+        return self.folder.stage(self.by_bucket(rows.select(self.schema.names)), self._bucket())
 
     def _commit(self, rows: DataFrame, emptied: Iterable[int], journals: Journals | None, marks: dict | None) -> None:
         writes = [partial(self.folder.stage, entries, F.lit(name)) for name, entries in (journals or {}).items()]

@@ -75,4 +75,7 @@ class LiveAggregate(LiveTable):
             self.table.replace(summary, marks=marks)
             return
         with materialized(summary) as changes:
-            self.table.merge(changes, lambda stored, new: self.combine(stored.unionByName(new)), marks=marks)
+            self.table.merge(changes, self._fold, marks=marks)
+
+    def _fold(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return self.combine(self.table.by_bucket(stored.unionByName(changes)))

@@ -1,9 +1,10 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from lectern.cli import main
 from lectern.session import BROADCAST_BYTES, MIN_SPLIT_ROWS, build_session
 from tests.odd_tables import write_odd_tables
 from tests.support import session_settings, write_tables
@@ -59,3 +60,14 @@ def odd_tables_at_scale(odd_tables, large_scale_plans) -> str:
 @pytest.fixture(params=["small_tables", "odd_tables_at_scale"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def lectern(spark, capsys) -> Callable[..., list[str]]:
+    """Runs a command line and returns the lines that it printed."""
+
+    def run(*arguments) -> list[str]:
+        main([str(argument) for argument in arguments], spark)
+        return capsys.readouterr().out.splitlines()
+
+    return run

@@ -3,12 +3,15 @@
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,15 +40,40 @@ def table_rows(data_dir: str, name: str) -> list[SimpleNamespace]:
     return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 
 
+def write_files(folder: Path, files: dict[str, str]) -> Path:
+    folder.mkdir(exist_ok=True)
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    return folder
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping(owner, name: str, after_calls: int = 0) -> Iterator[None]:
+    """Stop the block as a crash would, when it reaches a function once more than ``after_calls``."""
+    original, calls = getattr(owner, name), count()
+
+    def stop_or_go(*args, **kwargs):
+        if next(calls) >= after_calls:
+            raise InterruptedError("stopped by the test")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, stop_or_go), pytest.raises(Exception, match="stopped by the test"):
+        yield
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
