@@ -33,9 +33,7 @@ def top_words(spark: SparkSession, articles: str, output: str, stop_words: str |
 
 def pairs(spark: SparkSession, articles: str, output: str, stop_words: str | None = None, distance: int = 1) -> None:
     """Write the 50 most frequent terms to OUTPUT/top_words and their co-occurrence pairs to OUTPUT/pairs."""
-    corpus = inputs.articles(spark, articles)
-    jobs.write_top_words(corpus, inputs.analyzer(spark, stop_words), f"{output}/top_words")
-    jobs.write_pairs(corpus, f"{output}/top_words", f"{output}/pairs", distance)
+    jobs.run_pairs(inputs.articles(spark, articles), inputs.analyzer(spark, stop_words), output, distance)
 
 
 def stripes(spark: SparkSession, articles: str, output: str, distance: int = 2) -> None:
@@ -58,11 +56,10 @@ def tfidf(
     commonest: bool = False,
     corpus_size: int = jobs.NOMINAL_CORPUS_SIZE,
 ) -> None:
-    """Write the corpus's frequencies to OUTPUT/df, and the focus articles' scores for its rarest terms to OUTPUT/scores."""
-    analyzer, frequencies = inputs.analyzer(spark, stop_words), f"{output}/df"
-    jobs.write_document_frequency(inputs.articles(spark, articles), analyzer, frequencies)
-    scored = inputs.articles(spark, focus)
-    jobs.write_tfidf(scored, analyzer, frequencies, f"{output}/scores", k, not commonest, corpus_size)
+    """Write the corpus's frequencies to OUTPUT/df, and the focus articles' TF-IDF scores to OUTPUT/scores."""
+    corpus, scored = inputs.articles(spark, articles), inputs.articles(spark, focus)
+    analyzer = inputs.analyzer(spark, stop_words)
+    jobs.run_tfidf(corpus, scored, analyzer, output, k=k, rarest=not commonest, corpus_size=corpus_size)
 
 
 def corpus_chain(

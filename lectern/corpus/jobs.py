@@ -100,6 +100,23 @@ def write_tfidf(
     return scores
 
 
+def run_pairs(articles: DataFrame, analyzer: Analyzer, output: str, distance: int = 1) -> DataFrame:
+    """Write the top words to ``output/top_words``, and then their pairs to ``output/pairs``."""
+    with publishing(articles.sparkSession, output) as draft:
+        write_top_words(articles, analyzer, f"{draft}/top_words")
+        return write_pairs(articles, f"{draft}/top_words", f"{draft}/pairs", distance)
+
+
+def run_tfidf(articles: DataFrame, focus: DataFrame, analyzer: Analyzer, output: str, **selection) -> DataFrame:
+    """Write the corpus's frequencies to ``output/df``, and then the focus articles' scores to ``output/scores``.
+
+    ``selection`` takes the options of ``write_tfidf``.
+    """
+    with publishing(articles.sparkSession, output) as draft:
+        write_document_frequency(articles, analyzer, f"{draft}/df")
+        return write_tfidf(focus, analyzer, f"{draft}/df", f"{draft}/scores", **selection)
+
+
 def run_chain(
     articles: DataFrame, focus: DataFrame, analyzer: Analyzer, output: str, files: int = INDEX_FILES
 ) -> DataFrame:

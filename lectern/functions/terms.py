@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from lectern.functions import porter
+from lectern.functions.batches import python_values
 from lectern.functions.text import strip, tokens
 
 # The stop list is sent to every task, so a longer one is refused.
@@ -86,5 +87,4 @@ def _map_elements(column: Column | str, rule: Callable[[str], str | None]) -> Co
 
 def _once_per_value(strings: pa.Array, rule: Callable[[str], str | None]) -> pa.Array:
     coded = strings.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    return pa.array([rule(value) for value in distinct], pa.string()).take(coded.indices)
+    return pa.array([rule(value) for value in python_values(coded.dictionary)], pa.string()).take(coded.indices)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lectern.functions.values import iso_time
 from lectern.grades import commands, reconcile
 from lectern.grades.model import EPOCH, KEY, ROW_COLUMNS, check_stores, of_store
-from lectern.session import concurrently, shuffle_partitions
+from lectern.session import concurrently
 from lectern.sources.outputs import publish_table
 from lectern.sources.scratch import materialize
 
@@ -67,11 +67,12 @@ class RelationalTarget:
     table: str
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    rows_per_transaction: int = 100_000
     text_length: int = commands.MAX_KEY_LENGTH
 
     def send(self, changes: DataFrame) -> None:
         spark, staging = changes.sparkSession, f"{self.table}_changes_{uuid4().hex[:12]}"
-        shards = shuffle_partitions(spark)
+        shards = 1 + changes.count() // self.rows_per_transaction
         shard = F.pmod(F.hash(*KEY), F.lit(shards)).alias("shard")
         # Nulls are staged as empty text, because some databases refuse the type that Spark binds them with.
         staged = _with_text_times(changes).select(shard, *ROW_COLUMNS).fillna("").repartition(self.connections, *KEY)

@@ -12,11 +12,22 @@ from pyspark.sql import functions as F
 
 from lectern.functions.values import local_time
 from lectern.grades.log_text import log_line, parse_log
-from lectern.grades.model import EPOCH, KEY, OWN_RULES, REPLAY_ORDER, STORES, UNIFORM_RULES, Rules, check_stores, writes
+from lectern.grades.model import (
+    EPOCH,
+    KEY,
+    OWN_RULES,
+    REPLAY_ORDER,
+    ROW_COLUMNS,
+    STORES,
+    UNIFORM_RULES,
+    Rules,
+    check_stores,
+    writes,
+)
 from lectern.grades.replay import merge_history, newer_wins, rows_after
 from lectern.grades.stores import GradeStores
 from lectern.operators.joins import union_all
-from lectern.operators.sequences import numbered
+from lectern.operators.sequences import Sequences, numbered, row_number
 from lectern.session import concurrently
 from lectern.sources.keyed import KeyedTable
 from lectern.sources.outputs import publishing
@@ -39,7 +50,8 @@ def merge(stores: GradeStores, target: str, source: str, merge_time: datetime |
     Nothing happens if the log has not grown since it was last merged. The warehouse store needs ``merge_time``.
     """
     _check_merges([(target, source)])
-    _merge_if_grown(stores, target, source, stores.log(source), merge_time, _last_entry_id(stores.all_logs()))
+    mark = {f"merged {source} up to": stores.last_entry_id(source)}
+    _replay(stores, target, stores.log(source), OWN_RULES[target], merge_time, _next_id(stores), mark)
     return stores.rows(target)
 
 
@@ -51,11 +63,10 @@ def exchange(stores: GradeStores, merges: Merges, merge_time: datetime | None =
     _check_merges(merges)
     if len(dict(merges)) < len(merges):
         raise ValueError("merges that run side by side need different targets")
-    last_id = _last_entry_id(stores.all_logs())
-    runs = [
-        partial(_merge_if_grown, stores, target, source, stores.log(source).where("merge_no = 0"), merge_time, last_id)
-        for target, source in merges
-    ]
+    runs = []
+    for target, source in merges:
+        log, mark = stores.log(source).where("merge_no = 0"), {f"merged {source} up to": stores.last_given_id(source)}
+        runs.append(partial(_replay, stores, target, log, OWN_RULES[target], merge_time, _next_id(stores), mark))
     concurrently(stores.spark, *runs)
     return union_all(stores.merged_entries(target) for target, _ in merges)
 
@@ -68,10 +79,8 @@ def merge_chain(stores: GradeStores, merges: Merges = USUAL_CHAIN, name: str = "
     """
     _check_merges(merges)
     for step, (target, source) in enumerate(merges, 1):
-        mark = f"{name}, step {step}: {source}"
-        if mark not in stores.table(target).marks:
-            last_id = _last_entry_id(stores.all_logs())
-            _replay(stores, target, stores.log(source), UNIFORM_RULES[target], None, last_id, {mark: True})
+        mark = {f"{name}, step {step}": source}
+        _replay(stores, target, stores.log(source), UNIFORM_RULES[target], None, _next_id(stores), mark)
     return stores.all_rows()
 
 
@@ -106,36 +115,32 @@ def _check_merges(merges: Merges) -> None:
             raise ValueError(f"cannot merge {target} into itself")
 
 
-def _last_entry_id(log: DataFrame) -> int:
-    return log.agg(F.max("entry_id")).first()[0] or 0
-
-
-def _merge_if_grown(
-    stores: GradeStores, target: str, source: str, log: DataFrame, merge_time: datetime | None, last_id: int
-) -> None:
-    mark, end = f"merged {source} up to", _last_entry_id(log)
-    if stores.table(target).marks.get(mark) != end:
-        _replay(stores, target, log, OWN_RULES[target], merge_time, last_id, {mark: end})
+def _next_id(stores: GradeStores) -> int:
+    return 1 + max(map(stores.last_entry_id, STORES))
 
 
 def _replay(
-    stores: GradeStores, target: str, log: DataFrame, rules: Rules, merge_time: datetime | None, last_id: int, marks: dict
+    stores: GradeStores,
+    target: str,
+    log: DataFrame,
+    rules: Rules,
+    merge_time: datetime | None,
+    next_id: int,
+    mark: dict,
 ) -> None:
-    """Commit one merge. Its entries are a new run of the target's log, with ids above ``last_id``."""
+    """Commit one merge, unless the target has its mark. The entries that it logs are a new run, numbered from 1."""
     if rules.restamps and merge_time is None:
         raise ValueError(f"a merge into {target} needs a merge time")
+    if mark.items() <= stores.table(target).marks.items():
+        return
     now = local_time(merge_time) if merge_time else F.lit(None)
-    undated = datetime.max if rules.keeps_undated else datetime.min if rules.restamps else EPOCH
-    rows = stores.rows(target).withColumn("clock", F.coalesce("ts", local_time(undated)))
+    rows = stores.rows(target).withColumn("clock", F.coalesce("ts", local_time(rules.undated_as)))
     history = materialize(merge_history(rows, writes(log).drop("store"), KEY, _LOG_ORDER, rules, now, now))
-    table = stores.table(target)
-    entries = numbered(history.where("replayed"), ["replayed"], [*_LOG_ORDER, "original"], "number").select(
-        # The stores take turns, so that merges running side by side never use the same id.
-        (F.col("number") * len(STORES) + (last_id + STORES.index(target))).alias("entry_id"),
-        F.lit(target).alias("store"),
-        F.col("number").alias("op_id"),
-        *["op", *KEY, "grade", "ts"],
-        F.lit(table.folder.version + 1).alias("merge_no"),
-        F.col("entry_id").alias("source_entry_id"),
+    run = Sequences.of(history.where("replayed"), ["replayed"], [*_LOG_ORDER, "original"])
+    # The stores take turns at the ids, so that merges running side by side never use the same one.
+    offset, stride = next_id + STORES.index(target), len(STORES)
+    entries = run.scan(number=row_number()).rows.selectExpr(
+        f"{offset} + {stride} * number AS entry_id", "number AS op_id", "op", *ROW_COLUMNS, "entry_id AS source_entry_id"
     )
-    table.replace(rows_after(history, KEY, ["replayed", *_LOG_ORDER]), {"log": entries}, marks)
+    last_id = offset + stride * run.size if run.size else stores.last_entry_id(target)
+    stores.commit_merge(target, rows_after(history, KEY, ["replayed", *_LOG_ORDER]), entries, last_id, mark)

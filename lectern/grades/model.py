@@ -36,15 +36,15 @@ class Rules:
     restamps: bool = False
     # Merged writes are logged whether they applied or not.
     logs_skipped: bool = False
-    # A row that was stored without a time is never changed by a merge.
-    keeps_undated: bool = False
+    # How old a stored row without a time is when a merge meets it.
+    undated_as: datetime = EPOCH
 
 
 # The warehouse store, the document store and the relational store.
 OWN_RULES = {
-    "HIVE": Rules(overwrites=False, restamps=True, logs_skipped=True),
+    "HIVE": Rules(overwrites=False, restamps=True, logs_skipped=True, undated_as=datetime.min),
     "MONGO": Rules(),
-    "SQL": Rules(logs_skipped=True, keeps_undated=True),
+    "SQL": Rules(logs_skipped=True, undated_as=datetime.max),
 }
 STORES = list(OWN_RULES)
 UNIFORM_RULES = dict.fromkeys(STORES, Rules())

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lectern.functions.batches import python_rows
 from lectern.grades.model import Rules
 from lectern.operators.picks import last_per_key
 from lectern.operators.sequences import SEGMENT, Sequences, max_before, min_before, previous
@@ -89,7 +90,13 @@ def differing_wins(steps: DataFrame, key: list[str], order: list[str], new_clock
 
 
 def merge_history(
-    rows: DataFrame, writes: DataFrame, key: list[str], order: list[str], rules: Rules, new_clock: Column, new_ts: Column
+    rows: DataFrame,
+    writes: DataFrame,
+    key: list[str],
+    order: list[str],
+    rules: Rules,
+    new_clock: Column,
+    new_ts: Column,
 ) -> DataFrame:
     """Replay writes on rows under a store's rules. Returns the stored rows and the entries that the store logs.
 
@@ -113,16 +120,6 @@ def rows_after(history: DataFrame, key: list[str], order: list[str]) -> DataFram
     return last_per_key(history.where("applied"), key, order).where("op = 'SET'")
 
 
-def python_rows(batch: pa.RecordBatch, columns: list[str]) -> Iterator[tuple]:
-    """Some columns of an Arrow batch as plain tuples."""
-    return zip(*(_python_values(batch[name]) for name in columns))
-
-
-def _python_values(column: pa.Array) -> list:
-    """The way through NumPy is several times faster, but would turn whole numbers among nulls into floats."""
-    return column.to_pylist() if column.null_count and pa.types.is_integer(column.type) else column.to_numpy(False).tolist()
-
-
 def _digest(steps: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     """The at most two steps per group that have the effect of all of them."""
     backwards = Window.partitionBy(*group).orderBy(*[F.desc(name) for name in order])
@@ -143,7 +140,7 @@ def _walk(steps: DataFrame, group: list[str], order: list[str]) -> DataFrame:
         current, held = None, None
         for batch in batches:
             met = []
-            for owner, (op, clock, opening) in zip(python_rows(batch, group), python_rows(batch, ["op", "clock", "held"])):
+            for op, clock, opening, *owner in python_rows(batch, ["op", "clock", "held", *group]):
                 if owner != current:
                     current, held = owner, opening
                 met.append(held)

@@ -12,58 +12,52 @@ An entry's ``position`` is text that sorts in the order of logging: a command's
 of a merge followed by the position of the entry that it replayed.
 """
 
-from collections.abc import Iterator
+import math
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.values import iso_time
 from lectern.grades.model import KEY, OWN_RULES, UNIFORM_RULES, Rules
-from lectern.grades.replay import as_steps, command_clock, merge_history, newer_wins, python_rows, rows_after
+from lectern.grades.replay import as_steps, command_clock, merge_history, newer_wins, rows_after
+from lectern.grades.script_history import LINE_FIELDS, play
 from lectern.grades.script_text import parse_script
-from lectern.operators.joins import lookup_join, union_all
+from lectern.operators.joins import Lookup, lookup_join
+from lectern.operators.picks import top_per_key
 from lectern.operators.sequences import Sequences, max_before, numbered, running_count
-from lectern.session import MAX_TASK_LOG_ENTRIES, shuffle_partitions
+from lectern.session import MAX_TASK_LOG_ENTRIES, task_count
 from lectern.sources.scratch import materialize
 
 _HISTORY = ["script_id", *KEY]
 _ROW = ["script_id", "store", *KEY]
-_ENTRY = ["position", "op", "grade", "ts", "clock"]
+# A history with more commands or merges than these is long, however little it logs.
+_MAX_TASK_COMMANDS = 100_000
+_MAX_TASK_MERGES = 200
 
 
 def run_scripts(parsed: DataFrame, uniform: bool = False) -> DataFrame:
-    """The entries that the accepted lines of ``parse_script`` make the stores log. Pass a stored table.
+    """The entries that the stores log, given a stored table of lines from ``parse_script``.
 
     By default each store follows its own rules, and every write is newer than all before it. With ``uniform``
     all stores overwrite, merge only what is newer by ``issued_at``, and log only what applied.
     """
-    rules = UNIFORM_RULES if uniform else OWN_RULES
-    digits = F.col("line_no").cast("string")
-    lines = parsed.where("reject_reason IS NULL").withColumns(
-        {"position": F.concat(F.char(F.length(digits) + ord("a")), digits), "ts": iso_time(F.col("issued_at"))}
-    )
-    lines = lines.withColumn("clock", F.col("ts" if uniform else "position"))
-    lines = lines.select(*_ROW, *_ENTRY, "other_store", "line_no")
+    spark, rules = parsed.sparkSession, UNIFORM_RULES if uniform else OWN_RULES
+    lines = _accepted_lines(parsed, uniform)
     commands, merges = lines.where("op != 'MERGE'"), lines.where("op = 'MERGE'")
-
-    growth = materialize(_log_growth(merges, rules))
-    limit = MAX_TASK_LOG_ENTRIES.of(parsed.sparkSession)
-    sized = lookup_join(commands.groupBy(_HISTORY).count(), growth, ["script_id"], "left")
-    long = sized.where(F.col("count") * F.coalesce("growth", F.lit(1)) > limit).select(_HISTORY)
-    few_merges = lookup_join(merges, growth.where(F.col("growth") > limit), ["script_id"], "left_anti")
-    if long.isEmpty():
-        entries = _run_in_tasks(commands, few_merges, rules)
+    merge_lists = Lookup.of(materialize(_merge_lists(merges, rules)))
+    in_tasks = partial(_run_in_tasks, merge_lists=merge_lists, rules=rules, tasks=task_count(spark, parsed.count()))
+
+    sizes = merge_lists.join(commands.groupBy(_HISTORY).count(), ["script_id"], "left")
+    too_long = f"count > {_MAX_TASK_COMMANDS} OR count * growth > {MAX_TASK_LOG_ENTRIES.of(spark)}"
+    long_histories = sizes.where(too_long).select(_HISTORY)
+    if long_histories.isEmpty():
+        entries = in_tasks(commands)
     else:
-        long = materialize(long)
-        entries = _run_in_tasks(lookup_join(commands, long, _HISTORY, "left_anti"), few_merges, rules)
-        entries = entries.unionByName(
-            _run_in_bulk(
-                lookup_join(commands, long, _HISTORY, "left_semi"),
-                lookup_join(merges, long.select("script_id").distinct(), ["script_id"], "left_semi"),
-                rules,
-            )
-        )
+        long = Lookup.of(materialize(long_histories))
+        their_merges = lookup_join(merges, long.table.select("script_id").distinct(), ["script_id"], "left_semi")
+        in_bulk = _run_in_bulk(long.join(commands, _HISTORY, "left_semi"), their_merges, rules)
+        entries = in_tasks(long.join(commands, _HISTORY, "left_anti")).unionByName(in_bulk)
     return entries.withColumn("ts", F.col("ts").cast("timestamp_ntz")).drop("clock")
 
 
@@ -92,19 +86,54 @@ def operation_logs(entries: DataFrame) -> DataFrame:
     return logs.select("script_id", "store", "op_id", "op", *KEY, "grade", "ts")
 
 
-def _log_growth(merges: DataFrame, rules: dict[str, Rules]) -> DataFrame:
-    """Per script, the most entries that one command can turn into: a merge copies a log once or, restamping, twice."""
-    restamping = F.col("store").isin([store for store, rule in rules.items() if rule.restamps])
-    return merges.groupBy("script_id").agg(F.product(F.when(restamping, 3).otherwise(2)).alias("growth"))
+def _accepted_lines(parsed: DataFrame, uniform: bool) -> DataFrame:
+    """A letter for the number of digits makes line numbers sort as text: b9, c10."""
+    digits = F.col("line_no").cast("string")
+    position, ts = F.concat(F.char(F.length(digits) + ord("a")), digits), iso_time(F.col("issued_at"))
+    lines = parsed.withColumns({"position": position, "ts": ts, "clock": ts if uniform else position})
+    return lines.where("reject_reason IS NULL").select(*_ROW, *LINE_FIELDS, "other_store", "line_no")
+
+
+def _lines_in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*LINE_FIELDS, "store", "other_store")))
+
+
+def _merge_lists(merges: DataFrame, rules: dict[str, Rules]) -> DataFrame:
+    """``script_id, merges, growth``, where ``growth`` bounds the entries that one command can turn into.
+
+    A script with too many merges to list gets an infinite growth, so its cut-off list is never used.
+    """
+
+    def grown(sizes: Column, merge: Column) -> Column:
+        """A merge adds the source's log to the target's at most once, or twice if the target restamps."""
+        restamping = merge["store"].isin([store for store, rule in rules.items() if rule.restamps])
+        added = sizes[merge["other_store"]] * F.when(restamping, 2).otherwise(1)
+        return F.transform_values(sizes, lambda store, size: size + F.when(store == merge["store"], added).otherwise(0))
+
+    listed = top_per_key(merges, ["script_id"], ["position"], _MAX_TASK_MERGES + 1)
+    one_each = F.map_from_arrays(F.lit(list(rules)), F.lit([1.0] * len(rules)))
+    total = F.aggregate("merges", one_each, grown, lambda sizes: sum(sizes[store] for store in rules))
+    growth = F.when(F.size("merges") <= _MAX_TASK_MERGES, total).otherwise(math.inf)
+    return listed.groupBy("script_id").agg(_lines_in_order().alias("merges")).withColumn("growth", growth)
+
+
+def _run_in_tasks(commands: DataFrame, merge_lists: Lookup, rules: dict[str, Rules], tasks: int) -> DataFrame:
+    """Line up each history's commands with its script's merges, and replay them."""
+    # A fixed number of tasks keeps Spark from sizing this stage by its input, which the merges multiply.
+    histories = commands.repartition(tasks, *_HISTORY).groupBy(_HISTORY).agg(_lines_in_order().alias("commands"))
+    in_order = F.sort_array(F.concat("commands", F.coalesce("merges", F.array())))
+    complete = merge_lists.join(histories, ["script_id"], "left")
+    lines = complete.select(*_HISTORY, F.posexplode(in_order).alias("step", "line")).select(*_HISTORY, "step", "line.*")
+    schema = commands.select(*_ROW, *LINE_FIELDS, F.lit(None).cast("boolean").alias("applied")).schema
+    return lines.mapInArrow(partial(play, rules=rules, kept=_ROW), schema)
 
 
 def _run_in_bulk(commands: DataFrame, merges: DataFrame, rules: dict[str, Rules]) -> DataFrame:
     """Alternate between the n-th merge of every script and the commands that follow it."""
     by_script = Sequences.of(materialize(commands.unionByName(merges)), ["script_id"], ["line_no"])
     lines = materialize(by_script.scan(phase=running_count(F.col("op") == "MERGE")).rows)
-    lines = lines.withColumn("target", F.when(F.col("op") == "MERGE", F.col("store")))
-    entries = lines.select(*_ROW, *_ENTRY, F.lit(False).alias("applied")).where("op = 'GET'")
-    work = lines.where("op != 'GET'")
+    entries = lines.where("op = 'GET'").select(*_ROW, *LINE_FIELDS, F.lit(False).alias("applied"))
+    work = lines.where("op != 'GET'").withColumn("target", F.when(F.col("op") == "MERGE", F.col("store")))
     agenda = work.select("phase", "target").distinct().orderBy("phase", F.asc_nulls_last("target"))
     for phase, target in agenda.toLocalIterator():
         due = work.where((F.col("phase") == phase) & F.col("target").eqNullSafe(target))
@@ -115,82 +144,17 @@ def _run_in_bulk(commands: DataFrame, merges: DataFrame, rules: dict[str, Rules]
 
 def _command_step(entries: DataFrame, commands: DataFrame, rules: dict[str, Rules]) -> DataFrame:
     rows = rows_after(entries, _ROW, ["position"]).select(_ROW)
-    steps = as_steps(rows, commands.select(*_ROW, *_ENTRY, "line_no")).withColumnRenamed("clock", "own_clock")
-    decided = newer_wins(steps.withColumn("clock", command_clock(rules, F.col("line_no"))), _ROW, ["replayed", "line_no"])
-    return decided.withColumn("clock", F.col("own_clock"))
+    steps = as_steps(rows, commands.select(*_ROW, *LINE_FIELDS, "line_no")).withColumnRenamed("clock", "own_clock")
+    steps = steps.withColumn("clock", command_clock(rules, F.col("line_no")))
+    return newer_wins(steps, _ROW, ["replayed", "line_no"]).withColumn("clock", F.col("own_clock"))
 
 
-def _merge_step(entries: DataFrame, merges: DataFrame, target: str, rule: Rules) -> DataFrame:
+def _merge_step(entries: DataFrame, merges: DataFrame, target: str, rules: Rules) -> DataFrame:
     sources = merges.selectExpr("script_id", "other_store AS store", "position AS merge_position", "ts AS merge_ts")
     replayed = lookup_join(entries.where("op != 'GET'").drop("applied"), sources, ["script_id", "store"])
     replayed = replayed.withColumns({"store": F.lit(target), "position": F.concat("merge_position", "position")})
     rows = rows_after(entries.where(F.col("store") == target), _ROW, ["position"]).drop("applied")
-    history = merge_history(rows, replayed, _ROW, ["position"], rule, F.col("position"), F.col("merge_ts"))
+    history = merge_history(rows, replayed, _ROW, ["position"], rules, F.col("position"), F.col("merge_ts"))
     return history.withColumns(
         {"clock": F.expr("if(original, clock, position)"), "position": F.expr("position || if(original, '1', '0')")}
     )
-
-
-def _run_in_tasks(commands: DataFrame, merges: DataFrame, rules: dict[str, Rules]) -> DataFrame:
-    """Line up each history's commands and merges, and feed them to a ``_History``."""
-    line = F.sort_array(F.collect_list(F.struct(*_ENTRY, "store", "other_store")))
-    # A fixed partition count keeps Spark from judging this stage by its input, which merges multiply.
-    histories = commands.repartition(shuffle_partitions(commands.sparkSession), *_HISTORY).groupBy(_HISTORY)
-    script_merges = merges.groupBy("script_id").agg(line.alias("merges"))
-    complete = lookup_join(histories.agg(line.alias("commands")), script_merges, ["script_id"], "left")
-    in_order = F.sort_array(F.concat("commands", F.coalesce("merges", F.array())))
-    lines = complete.select(*_HISTORY, F.posexplode(in_order).alias("step", "line")).select(*_HISTORY, "step", "line.*")
-    schema = commands.select(*_ROW, *_ENTRY, F.lit(None).cast("boolean").alias("applied")).schema
-
-    def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        history = None
-        for batch in batches:
-            causes, logged = [], []
-            for cause, (step, store, source, *entry) in enumerate(python_rows(batch, ["step", "store", "other_store", *_ENTRY])):
-                history = history if step else _History(rules)
-                new = history.merge(store, source, *entry) if source else history.command(store, *entry)
-                causes += [cause] * len(new)
-                logged += new
-                if logged and (len(logged) >= _History.BATCH_ENTRIES or cause == batch.num_rows - 1):
-                    *texts, applied = zip(*logged)
-                    values = [*[pa.array(text, pa.string()) for text in texts], pa.array(applied)]
-                    yield pa.record_batch([*batch.select(_ROW).take(causes).columns, *values], names=schema.names)
-                    causes, logged = [], []
-
-    return lines.mapInArrow(play, schema)
-
-
-class _History:
-    """One key's row and logged writes in each store. Its methods return the entries that a line logs."""
-
-    BATCH_ENTRIES = 100_000
-
-    def __init__(self, rules: dict[str, Rules]):
-        self.rules = rules
-        self.rows: dict[str, tuple[str, str] | None] = dict.fromkeys(rules)
-        self.logs: dict[str, list[tuple]] = {store: [] for store in rules}
-
-    def command(self, store: str, position: str, op: str, grade: str | None, ts: str, clock: str) -> list[tuple]:
-        if op == "GET":
-            return [(position, op, grade, ts, clock, False)]
-        present = self.rows[store] is not None
-        applied = present if op == "DELETE" else self.rules[store].overwrites or not present
-        self._log(store, position, op, grade, ts, clock, applied)
-        return self.logs[store][-1:]
-
-    def merge(self, store: str, source: str, here: str, _op: str, _grade: None, now: str, _clock: str) -> list[tuple]:
-        rule, start = self.rules[store], len(self.logs[store])
-        for there, op, grade, ts, clock, _ in list(self.logs[source]):
-            row, position = self.rows[store], here + there
-            applied = op == "SET" if row is None else row[0] < clock or (rule.restamps and row[1] != grade)
-            if applied and rule.restamps and op == "SET":
-                self._log(store, position + "0", op, grade, now, position, True)
-                applied = False
-            if applied or rule.logs_skipped:
-                self._log(store, position + "1", op, grade, ts, clock, applied)
-        return self.logs[store][start:]
-
-    def _log(self, store: str, position: str, op: str, grade: str | None, ts: str, clock: str, applied: bool) -> None:
-        self.logs[store].append((position, op, grade, ts, clock, applied))
-        if applied:
-            self.rows[store] = (clock, grade) if op == "SET" else None

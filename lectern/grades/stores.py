@@ -1,7 +1,7 @@
 """Where the three stores keep their tables and logs."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,19 @@ class GradeStores:
         given = of_store(self._given_log, store).withColumn("merge_no", F.lit(0))
         return given.unionByName(self.merged_entries(store).drop("source_entry_id"))
 
+    def last_entry_id(self, store: str) -> int:
+        """The id at which the store's log ends, 0 if it is empty."""
+        return max(self.last_given_id(store), self.table(store).marks.get("last_entry_id", 0))
+
+    def last_given_id(self, store: str) -> int:
+        return self._given_ends.get(store, 0)
+
+    def commit_merge(self, store: str, rows: DataFrame, entries: DataFrame, last_id: int, marks: dict) -> None:
+        """Replace a store's rows and append to its log, whose ids then reach up to ``last_id``, in one step."""
+        table = self.table(store)
+        entries = entries.withColumns({"store": F.lit(store), "merge_no": F.lit(table.folder.version + 1)})
+        table.replace(rows, {"log": entries}, marks | {"last_entry_id": last_id})
+
     def all_rows(self) -> DataFrame:
         return union_all(self.rows(store).select(F.lit(store).alias("store"), "*") for store in STORES)
 
@@ -59,3 +72,7 @@ class GradeStores:
     def replace_tables(self, rows_of: Callable[[str], DataFrame]) -> None:
         """Give every store new rows. Until its commit, each goes on showing the old ones."""
         concurrently(self.spark, *[partial(self.table(store).replace, rows_of(store)) for store in STORES])
+
+    @cached_property
+    def _given_ends(self) -> dict[str, int]:
+        return dict(self._given_log.where(F.col("store").isin(STORES)).groupBy("store").max("entry_id").collect())

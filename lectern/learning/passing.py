@@ -102,7 +102,8 @@ def write_predictions(enrollments: DataFrame, output: str) -> DataFrame:
 
 
 def _fold() -> Column:
-    return F.pmod(F.xxhash64("student_id"), F.lit(FOLDS))
+    """Padded and lower-case spellings of an id are the same person, and must not end up in different folds."""
+    return F.pmod(F.xxhash64(F.upper(F.trim("student_id"))), F.lit(FOLDS))
 
 
 def _with_features(attempts: DataFrame) -> DataFrame:

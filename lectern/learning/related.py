@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lectern.operators.joins import lookup_join
 from lectern.operators.picks import top_per_key
 from lectern.sources.scratch import materialize
+from lectern.sources.tables import spread
 
 AUDITED_ARTICLES = 48
 _DEEPENING = 4
@@ -38,8 +39,8 @@ def related_articles(focus: DataFrame, corpus: DataFrame, k: int = 5, quality: f
 
 def _search(focus: DataFrame, corpus: DataFrame, k: int, depth: int) -> DataFrame:
     champions = materialize(top_per_key(corpus, ["term"], [F.desc("weight"), "file_name"], depth).drop("place"))
-    shortlist = materialize(_best(_shared_terms(focus, champions), depth).drop("similarity"))
-    return _best(lookup_join(shortlist, corpus, ["file_name"]).join(focus, ["focus_name", "term"]), k)
+    shortlist = materialize(_best(_shared_terms(spread(focus), champions), depth).drop("similarity"))
+    return _best(lookup_join(spread(shortlist), corpus, ["file_name"]).join(focus, ["focus_name", "term"]), k)
 
 
 def _shared_terms(postings: DataFrame, few_per_term: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from lectern.operators.joins import SALT, Salting
-from lectern.session import BROADCAST_BYTES, shuffle_partitions
+from lectern.session import BROADCAST_BYTES, task_count
 
 
 class SparseMatrix:
@@ -24,7 +24,7 @@ class SparseMatrix:
         spark = cells.sparkSession
         self._salting = None if size * 8 * (width + 4) <= BROADCAST_BYTES.of(spark) else Salting(cells, ["col"])
         laid_out, key = (self._salting.scatter(cells), ["col", SALT]) if self._salting else (cells, ["row"])
-        self._cells = laid_out.repartition(shuffle_partitions(spark), *key).sortWithinPartitions("row")
+        self._cells = laid_out.repartition(task_count(spark, cells.count()), *key).sortWithinPartitions("row")
 
     def __enter__(self) -> "SparseMatrix":
         self._cells.persist()

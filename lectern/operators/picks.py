@@ -19,12 +19,16 @@ def first_per_key(rows: DataFrame, key: list[str], order: Order, **extras: Colum
 
 
 def top_per_key(rows: DataFrame, key: list[str], order: Order, k: int) -> DataFrame:
-    """Each key's first ``k`` rows, with their ``place`` from 1.
+    """Each key's first ``k`` rows, with their ``place`` from 1."""
 
-    Spark applies the limit on both sides of the shuffle, up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
-    """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+    def leading(candidates: DataFrame, group: list[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= k)
+
+    # Up to this threshold Spark itself applies the limit in every task before the shuffle.
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = leading(rows.withColumn("_task", F.spark_partition_id()), [*key, "_task"]).drop("_task", "place")
+    return leading(rows, key)
 
 
 def _pick(

@@ -9,7 +9,7 @@ the same for any cuts, and without hot keys the plan is an ordinary window.
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -68,24 +68,27 @@ def row_number() -> Scan:
 class Sequences:
     """Rows grouped by ``key`` and ascending in ``order``, which must tell the rows of a key apart.
 
-    Scans and filters can be chained; the rows are shuffled once for the whole chain.
+    Scans and filters can be chained, and the rows are shuffled once for the whole chain.
     """
 
     segmented: DataFrame
     key: list[str]
     order: list[str]
+    # The number of rows that the sequences were made of.
+    size: int
     # Selects the rows of the keys that were cut; None if there are none.
     hot: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: list[str], order: list[str]) -> "Sequences":
         """Count and sample ``rows`` to find the cuts. Pass a table or a cheap view of one."""
-        cuts = _sample_cuts(rows, key, order)
+        size = rows.count()
+        cuts = _sample_cuts(rows, key, order, size)
         if not cuts:
-            return cls(rows.withColumn(SEGMENT, F.lit(0)), key, order, None)
+            return cls(rows.withColumn(SEGMENT, F.lit(0)), key, order, size, None)
         hot = F.xxhash64(*key).isin({cut.key_hash for cut in cuts})
         placed = rows.withColumn("_point", F.when(hot, _point(key, order)))
-        return cls(_with_segment(placed, [cut.point for cut in cuts]).drop("_point"), key, order, hot)
+        return cls(_with_segment(placed, [cut.point for cut in cuts]).drop("_point"), key, order, size, hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -134,17 +137,17 @@ def _running(value: Column, aggregate: Callable[[Column], Column], combine: Call
     return Scan(value, over_earlier_rows, lambda values, _: aggregate(values), combine)
 
 
-def _sample_cuts(rows: DataFrame, key: list[str], order: list[str]) -> list:
+def _sample_cuts(rows: DataFrame, key: list[str], order: list[str], total: int) -> list[Row]:
     """One ``key_hash, point`` for every ``split_size`` rows of a key: a few per shuffle partition at most."""
-    total = rows.count()
     size = split_size(rows.sparkSession, total)
     if total <= 2 * size:
         return []
     stride = min(SAMPLES_PER_SPLIT, size)
-    sample = rows.select(*key, *order).sample(stride / size, seed=0)
-    ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    point = F.to_json(_point(key, order), _JSON_OPTIONS).alias("point")
-    return ranked.where(F.col("_rank") % stride == 0).select(F.xxhash64(*key).alias("key_hash"), point).collect()
+    points = rows.select(F.xxhash64(*key).alias("key_hash"), _point(key, order).alias("point"))
+    sample = points.sample(stride / size, seed=0)
+    ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("key_hash").orderBy("point")))
+    cuts = ranked.where(F.col("rank") % stride == 0)
+    return cuts.select("key_hash", F.to_json("point", _JSON_OPTIONS).alias("point")).collect()
 
 
 def _point(key: list[str], order: list[str]) -> Column:

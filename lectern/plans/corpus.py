@@ -90,9 +90,7 @@ def document_frequency_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each of the 50 most frequent terms directly follows another."""
-    articles, vocabulary = load_articles(spark, data_dir), scratch_path(spark, "top")
-    jobs.write_top_words(articles, load_analyzer(spark, data_dir), vocabulary)
-    return jobs.write_pairs(articles, vocabulary, scratch_path(spark, "pairs"))
+    return jobs.run_pairs(load_articles(spark, data_dir), load_analyzer(spark, data_dir), scratch_path(spark, "pairs"))
 
 
 def cooccurrence_pairs_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,10 +120,8 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_rarest_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focus articles scored for the corpus's 100 rarest terms, by two jobs that share a text file."""
-    analyzer, frequencies = load_analyzer(spark, data_dir), scratch_path(spark, "df")
-    jobs.write_document_frequency(load_articles(spark, data_dir), analyzer, frequencies)
-    focus = load_articles(spark, data_dir, "focus_articles")
-    return jobs.write_tfidf(focus, analyzer, frequencies, scratch_path(spark, "tfidf"))
+    articles, focus = load_articles(spark, data_dir), load_articles(spark, data_dir, "focus_articles")
+    return jobs.run_tfidf(articles, focus, load_analyzer(spark, data_dir), scratch_path(spark, "tfidf"))
 
 
 def tfidf_commonest_terms(spark: SparkSession, data_dir: str) -> DataFrame:

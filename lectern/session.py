@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
+_ROWS_PER_EXTRA_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ BROADCAST_BYTES = Setting("spark.lectern.broadcastBytes", 64 << 20)
 # A group with fewer rows than this is never worth splitting over several tasks.
 MIN_SPLIT_ROWS = Setting("spark.lectern.minSplitRows", 50_000)
 # One key of one script is replayed inside a task only if it cannot log more entries than this.
-MAX_TASK_LOG_ENTRIES = Setting("spark.lectern.maxTaskLogEntries", 5_000_000)
+MAX_TASK_LOG_ENTRIES = Setting("spark.lectern.maxTaskLogEntries", 2_000_000)
 # The number of hash buckets of a new keyed table; 0 means one per core of the cluster.
 TABLE_BUCKETS = Setting("spark.lectern.tableBuckets", 0)
 
@@ -53,6 +54,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), parallelism(spark))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """The partitions for a stage that Spark must not resize: one per core, and more only if the rows fill them."""
+    return min(shuffle_partitions(spark), max(parallelism(spark), rows // _ROWS_PER_EXTRA_TASK))
+
+
 def split_size(spark: SparkSession, total_rows: int) -> int:
     """How many rows of one group belong together in a task: a quarter of an even shuffle partition."""
     return max(MIN_SPLIT_ROWS.of(spark), total_rows // (4 * shuffle_partitions(spark)))
