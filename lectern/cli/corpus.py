@@ -86,7 +86,9 @@ def postings(spark: SparkSession, index: str, terms: list[str]) -> None:
     print_rows(search.read_postings(spark, index, terms))
 
 
-def update_frequencies(spark: SparkSession, articles: str, batch: str, table: str, stop_words: str | None = None) -> None:
+def update_frequencies(
+    spark: SparkSession, articles: str, batch: str, table: str, stop_words: str | None = None
+) -> None:
     """Apply a batch of new and changed articles to the table of document frequencies, counting it first if absent."""
     frequencies = FrequencyTable(table, inputs.articles(spark, articles), inputs.analyzer(spark, stop_words))
     frequencies.apply(inputs.articles(spark, batch))

@@ -128,7 +128,9 @@ def follow_grades(spark: SparkSession, inbox: str, table: str, interval: str | N
     LiveGrades(spark, table).follow(table_stream(spark, "oplog", inbox), interval).awaitTermination()
 
 
-def follow_store(spark: SparkSession, inbox: str, table: str, store: Store, rows: str, interval: str | None = None) -> None:
+def follow_store(
+    spark: SparkSession, inbox: str, table: str, store: Store, rows: str, interval: str | None = None
+) -> None:
     """Merge the other stores' arriving log entries into one store's table."""
     live = LiveStore(spark, table, store, read_table(spark, "grade_rows", rows))
     live.follow(table_stream(spark, "oplog", inbox), interval).awaitTermination()

@@ -29,7 +29,9 @@ def articles(spark: SparkSession, path: str) -> DataFrame:
 
 
 def analyzer(spark: SparkSession, stop_words: str | None) -> Analyzer:
-    return Analyzer.from_lines(_table_or_text(spark, stop_words, "stop_lines", read_lines)) if stop_words else Analyzer()
+    if stop_words is None:
+        return Analyzer()
+    return Analyzer.from_lines(_table_or_text(spark, stop_words, "stop_lines", read_lines))
 
 
 def export_lines(spark: SparkSession, path: str) -> DataFrame:

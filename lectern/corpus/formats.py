@@ -28,7 +28,8 @@ def read_numbered_index(spark: SparkSession, path: str) -> tuple[DataFrame, Data
     usable = line.rlike(_NUMBERED_ENTRY)
     doc_id = after_last(before(line, ","), "(").try_cast("bigint").alias("doc_id")
     reason = F.when(line.rlike(_COMPLETE_ENTRY), "non_numeric_doc").otherwise("missing_field").alias("reject_reason")
-    return lines.where(usable).select(_position(), doc_id, _word()), lines.where(~usable).select(line.alias("line"), reason)
+    rejected = lines.where(~usable).select(line.alias("line"), reason)
+    return lines.where(usable).select(_position(), doc_id, _word()), rejected
 
 
 def latest_word_line() -> Column:

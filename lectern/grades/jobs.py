@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.grades import commands, reconcile, scripts
-from lectern.grades.merges import RING, Merges
-from lectern.grades.model import KEY, ROW_SCHEMA, of_store
+from lectern.grades.merges import RING
+from lectern.grades.model import KEY, ROW_SCHEMA, Merges, of_store
+from lectern.grades.ring import synchronise
 from lectern.grades.script_text import command_log, parse_script
 from lectern.grades.stores import GradeStores
 from lectern.operators.joins import lookup_join, null_safe_join, union_all
@@ -25,8 +26,9 @@ def write_parsed(lines: DataFrame, parse: Callable[[DataFrame], DataFrame], outp
     Only quarantined lines keep their text. Returns both kinds.
     """
     rejected = F.col("reject_reason").isNotNull()
-    outcomes = {"line": F.when(rejected, F.col("line")), "outcome": F.when(rejected, "quarantined").otherwise("accepted")}
-    return publish_table(parse(lines).withColumns(outcomes), output, "outcome").drop("outcome")
+    outcome = F.when(rejected, "quarantined").otherwise("accepted")
+    parsed = parse(lines).withColumns({"line": F.when(rejected, F.col("line")), "outcome": outcome})
+    return publish_table(parsed, output, "outcome").drop("outcome")
 
 
 def write_script_run(lines: DataFrame, output: str, uniform: bool = False) -> DataFrame:
@@ -137,8 +139,8 @@ def sync_until_converged(stores: GradeStores, ring: Merges = RING) -> DataFrame:
 
     The stores' tables are replaced by what they end up holding, and are verified to agree.
     """
-    held, progress = reconcile.synchronise(materialize(reconcile.holdings(stores.all_logs())), ring)
-    stores.replace_tables(lambda store: held.select(*KEY, f"{store}.grade", f"{store}.ts").dropna(subset="grade"))
+    tables, progress = synchronise(stores.all_logs(), ring)
+    stores.replace_tables(tables.get)
     _require_none(reconcile.disagreements(stores.all_rows()), "the stores still disagree")
     return progress
 

@@ -20,8 +20,9 @@ from lectern.grades.model import (
     ROW_COLUMNS,
     STORES,
     UNIFORM_RULES,
+    Merges,
     Rules,
-    check_stores,
+    check_merges,
     writes,
 )
 from lectern.grades.replay import merge_history, newer_wins, rows_after
@@ -33,9 +34,6 @@ from lectern.sources.keyed import KeyedTable
 from lectern.sources.outputs import publishing
 from lectern.sources.scratch import materialize
 
-# Pairs of target and source.
-Merges = list[tuple[str, str]]
-
 USUAL_CHAIN: Merges = [("HIVE", "SQL"), ("SQL", "HIVE"), ("SQL", "MONGO"), ("MONGO", "HIVE"), ("HIVE", "SQL")]
 RING: Merges = [("HIVE", "SQL"), ("SQL", "MONGO"), ("MONGO", "HIVE")]
 # A lost store replays the text logs in this order.
@@ -49,7 +47,7 @@ def merge(stores: GradeStores, target: str, source: str, merge_time: datetime |
 
     Nothing happens if the log has not grown since it was last merged. The warehouse store needs ``merge_time``.
     """
-    _check_merges([(target, source)])
+    check_merges([(target, source)])
     mark = {f"merged {source} up to": stores.last_entry_id(source)}
     _replay(stores, target, stores.log(source), OWN_RULES[target], merge_time, _next_id(stores), mark)
     return stores.rows(target)
@@ -60,7 +58,7 @@ def exchange(stores: GradeStores, merges: Merges, merge_time: datetime | None =
 
     Each replays only the entries that its source started with, so none depends on another.
     """
-    _check_merges(merges)
+    check_merges(merges)
     if len(dict(merges)) < len(merges):
         raise ValueError("merges that run side by side need different targets")
     runs = []
@@ -77,7 +75,7 @@ def merge_chain(stores: GradeStores, merges: Merges = USUAL_CHAIN, name: str = "
     Applied writes join the end of the target's log and so travel on. Called again under the same ``name``, the
     chain resumes at its first unfinished merge.
     """
-    _check_merges(merges)
+    check_merges(merges)
     for step, (target, source) in enumerate(merges, 1):
         mark = {f"{name}, step {step}": source}
         _replay(stores, target, stores.log(source), UNIFORM_RULES[target], None, _next_id(stores), mark)
@@ -108,13 +106,6 @@ def rebuild_from_text(lines: DataFrame, table_path: str, output: str) -> DataFra
     return table.read()
 
 
-def _check_merges(merges: Merges) -> None:
-    for target, source in merges:
-        check_stores(target, source)
-        if target == source:
-            raise ValueError(f"cannot merge {target} into itself")
-
-
 def _next_id(stores: GradeStores) -> int:
     return 1 + max(map(stores.last_entry_id, STORES))
 
@@ -139,8 +130,7 @@ def _replay(
     run = Sequences.of(history.where("replayed"), ["replayed"], [*_LOG_ORDER, "original"])
     # The stores take turns at the ids, so that merges running side by side never use the same one.
     offset, stride = next_id + STORES.index(target), len(STORES)
-    entries = run.scan(number=row_number()).rows.selectExpr(
-        f"{offset} + {stride} * number AS entry_id", "number AS op_id", "op", *ROW_COLUMNS, "entry_id AS source_entry_id"
-    )
+    ids = [f"{offset} + {stride} * number AS entry_id", "number AS op_id", "entry_id AS source_entry_id"]
+    entries = run.scan(number=row_number()).rows.selectExpr(*ids, "op", *ROW_COLUMNS)
     last_id = offset + stride * run.size if run.size else stores.last_entry_id(target)
     stores.commit_merge(target, rows_after(history, KEY, ["replayed", *_LOG_ORDER]), entries, last_id, mark)

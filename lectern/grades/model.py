@@ -49,6 +49,9 @@ OWN_RULES = {
 STORES = list(OWN_RULES)
 UNIFORM_RULES = dict.fromkeys(STORES, Rules())
 
+# Pairs of target and source.
+Merges = list[tuple[str, str]]
+
 
 def check_stores(*names: str) -> None:
     for name in names:
@@ -56,6 +59,13 @@ def check_stores(*names: str) -> None:
             raise ValueError(f"unknown store {name!r}; the stores are {', '.join(STORES)}")
 
 
+def check_merges(merges: Merges) -> None:
+    for target, source in merges:
+        check_stores(target, source)
+        if target == source:
+            raise ValueError(f"cannot merge {target} into itself")
+
+
 def clock(ts: str = "ts") -> Column:
     """A time in the form in which times are compared."""
     return F.coalesce(ts, local_time(EPOCH))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.text import before
 from lectern.functions.values import local_time, percent
-from lectern.grades.model import KEY, PRECEDENCE, ROW_COLUMNS, STORE_KEY, STORES, check_stores, clock, writes
+from lectern.grades.model import KEY, PRECEDENCE, ROW_COLUMNS, STORE_KEY, STORES, clock, writes
 from lectern.operators.joins import lookup_join
 from lectern.operators.picks import last_per_key
 from lectern.operators.sequences import Sequences, following, previous
@@ -77,19 +77,15 @@ def enrollment_findings(log: DataFrame, enrollments: DataFrame) -> DataFrame:
         .when(logged.isNull() & (F.size(grades) > 0), "not_logged")
         .when(~F.array_contains(grades, logged), "differs")
     )
-    both = current_grades(log).join(registry, KEY, "full")
-    return both.select(
-        *KEY, finding.alias("finding"), logged.alias("logged_grade"), F.coalesce(grades, F.array()).alias("registry_grades")
-    ).where("finding IS NOT NULL")
+    findings = current_grades(log).join(registry, KEY, "full").withColumn("finding", finding).dropna(subset="finding")
+    listed = F.coalesce(grades, F.array())
+    return findings.select(*KEY, "finding", logged.alias("logged_grade"), listed.alias("registry_grades"))
 
 
 def disagreements(rows: DataFrame) -> DataFrame:
     """The keys that some store lacks or on whose grade the stores differ, with each store's grade."""
-    held = rows.groupBy(KEY).agg(*[_greatest_of(store, F.struct("grade")) for store in STORES])
-    first, *others = map(F.col, STORES)
-    agreed = F.lit(True)
-    for other in others:
-        agreed &= first.eqNullSafe(other)
+    held = rows.groupBy(KEY).agg(*[greatest_of(store, F.struct("grade")) for store in STORES])
+    agreed = F.size(F.array_distinct(F.array(*STORES))) == 1
     lacking = F.array_compact(F.array(*[F.when(F.col(store).isNull(), store) for store in sorted(STORES)]))
     grades = [F.col(store)["grade"].alias(f"{store.lower()}_grade") for store in ("MONGO", "SQL", "HIVE")]
     return held.where(~agreed).select(*KEY, *grades, lacking.alias("missing_in"))
@@ -113,34 +109,6 @@ def as_changes(actions: DataFrame) -> DataFrame:
     return actions.select(*STORE_KEY, op, F.col("new_grade").alias("grade"), "ts")
 
 
-def holdings(log: DataFrame) -> DataFrame:
-    """Per key, one column for each store with the greatest write of its own log, null if it has none."""
-    write = F.struct(*PRECEDENCE, "grade", "ts")
-    return writes(log).groupBy(KEY).agg(*[_greatest_of(store, write) for store in STORES])
-
-
-def synchronise(held: DataFrame, ring: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
-    """Repeat a ring of merges, in which a target adopts its source's greater writes, until one lap adopts nothing.
-
-    Returns the final ``holdings`` and the progress ``round_no, target, adopted, live_keys``. A write reaches at
-    least one more store per lap until it has reached all it can, so there are at most as many laps as stores.
-    Keys do not affect each other, which turns all laps into one pass without a shuffle.
-    """
-    reports = []
-    for lap in range(1, len(STORES) + 1):
-        for target, source in ring:
-            check_stores(target, source)
-            adopted, live = f"adopted_{len(reports)}", f"live_{len(reports)}"
-            greater = F.greatest(target, source)
-            held = held.withColumns(
-                {target: greater, adopted: ~greater.eqNullSafe(F.col(target)), live: greater["grade"].isNotNull()}
-            )
-            counts = [F.count_if(adopted).alias("adopted"), F.count_if(live).alias("live_keys")]
-            reports.append(F.struct(F.lit(lap).alias("round_no"), F.lit(target).alias("target"), *counts))
-    busy_laps = F.array_max(F.transform("reports", lambda r: F.when(r["adopted"] > 0, r["round_no"]).otherwise(0)))
-    progress = held.agg(F.array(*reports).alias("reports")).select(F.inline("reports"), busy_laps.alias("busy_laps"))
-    return held.select(*KEY, *STORES), progress.where("round_no <= busy_laps + 1").drop("busy_laps")
-
-
-def _greatest_of(store: str, value: Column) -> Column:
+def greatest_of(store: str, value: Column) -> Column:
+    """An aggregate, named after the store, for the greatest value among that store's rows."""
     return F.max(F.when(F.col("store") == store, value)).alias(store)

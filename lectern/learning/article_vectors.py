@@ -35,4 +35,5 @@ def embed(articles: DataFrame, analyzer: Analyzer, weights: DataFrame) -> DataFr
 def _unit_vectors(counts: DataFrame, weights: DataFrame) -> DataFrame:
     raw = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("file_name")))
-    return materialize(lookup_join(counts, weights, ["term"]).select("file_name", "term", (raw / length).alias("weight")))
+    weighted = lookup_join(counts, weights, ["term"])
+    return materialize(weighted.select("file_name", "term", (raw / length).alias("weight")))

@@ -16,7 +16,7 @@ _MAX_PASSES = 500
 
 
 def word_rank(neighbor_counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
-    """``word, score`` for a symmetric matrix ``word, neighbor, n``. Every score's relative error is within ``tolerance``.
+    """``word, score`` for a symmetric matrix ``word, neighbor, n``, each within a relative error of ``tolerance``.
 
     The guarantee holds because the system's inverse has no negative entry: a residual within ``tolerance`` of the
     right-hand side, word by word, means an error within ``tolerance`` of the solution.
@@ -27,7 +27,8 @@ def word_rank(neighbor_counts: DataFrame, damping: float = 0.85, tolerance: floa
     if not words:
         return totals.select("word", F.lit(0.0).alias("score"))
     teleport = (1 - damping) / words
-    steps = with_totals(matrix, totals).selectExpr("word_id AS row", "neighbor_id AS col", "n / neighbor_total AS value")
+    cells = with_totals(matrix, totals)
+    steps = cells.selectExpr("word_id AS row", "neighbor_id AS col", "n / neighbor_total AS value")
     # The walk leaves shares proportional to the totals as they are, so this start has a known residual.
     score = F.col("total") * (damping / weight)
     residual = teleport - (1 - damping) * score
@@ -43,7 +44,8 @@ def word_rank(neighbor_counts: DataFrame, damping: float = 0.85, tolerance: floa
 def _improve(state: DataFrame, walk: SparseMatrix, damping: float) -> tuple[DataFrame, float]:
     """One conjugate-gradient step. Also returns the greatest residual before it."""
     walked = walk.times(state, [F.col("direction")]).join(state.hint("shuffle_hash"), "id")
-    state = materialize(walked.withColumn("image", F.expr(f"direction - {damping!r}D * product[0]")).drop("product"))
+    image = F.expr(f"direction - {damping!r}D * product[0]")
+    state = materialize(walked.withColumn("image", image).drop("product"), compress=False)
     worst, residual_norm, curvature, overlap, image_norm = state.selectExpr(
         "max(abs(residual))",
         "sum(residual * residual / total)",

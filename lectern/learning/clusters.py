@@ -6,7 +6,7 @@ means in one process; here they are rows ``term, means`` with one number per clu
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.terms import Analyzer
@@ -35,7 +35,7 @@ class ClusterModel:
         """``file_name, cluster, distance``: the nearest mean of each article that has a known term."""
         k = max((len(row.means) for row in self.terms.take(1)), default=1)
         measured = _distances(embed(articles, analyzer, self.terms.select("term", "idf")), self.terms.drop("idf"), k)
-        return _report(measured.withColumn("cluster", _nearest()))
+        return _report(measured.withColumnRenamed("nearest", "cluster"))
 
 
 def cluster_articles(space: VectorSpace, k: int = 10, unsettled: float = 0.02) -> tuple[DataFrame, ClusterModel]:
@@ -44,15 +44,15 @@ def cluster_articles(space: VectorSpace, k: int = 10, unsettled: float = 0.02) -
     Lloyd's iteration stops when at most the share ``unsettled`` of the articles is nearer to another mean.
     """
     vectors = space.vectors
-    members = materialize(_distances(vectors, _seeds(vectors, k), k).select("file_name", _nearest().alias("cluster")))
+    members = materialize(_distances(vectors, _seeds(vectors, k), k).selectExpr("file_name", "nearest AS cluster"))
     sizes = dict(members.groupBy("cluster").count().collect())
     for _ in range(_MAX_PASSES):
         means = _means(vectors.join(members, "file_name"), sizes, k)
-        measured = materialize(_distances(vectors, means, k).join(members, "file_name").withColumn("nearest", _nearest()))
+        measured = materialize(_distances(vectors, means, k).join(members, "file_name"))
         tallies = measured.groupBy("nearest").agg(F.count("*"), F.expr("count_if(nearest != cluster)")).collect()
         if sum(moved for _, _, moved in tallies) <= unsettled * sum(sizes.values()):
             break
-        members = measured.select("file_name", F.col("nearest").alias("cluster"))
+        members = measured.selectExpr("file_name", "nearest AS cluster")
         sizes = {cluster: size for cluster, size, _ in tallies}
     return _report(measured), ClusterModel(space.weights.join(means, "term"))
 
@@ -83,17 +83,15 @@ def _means(clustered: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
 
 
 def _distances(vectors: DataFrame, means: DataFrame, k: int) -> DataFrame:
-    """``file_name, squares``: the squared distance to each mean, rounded so that equal articles get equal values."""
+    """``file_name, squares, nearest``. The squared distances are rounded, so that equal articles get equal ones."""
     lengths = means.selectExpr(*[f"sum(means[{c}] * means[{c}])" for c in range(k)]).first()
     squares = [
         F.round(F.lit(length) + F.expr(f"1 - 2 * zeroifnull(sum(weight * means[{c}]))"), 12)
         for c, length in enumerate(lengths)
     ]
-    return lookup_join(vectors, means, ["term"], "left").groupBy("file_name").agg(F.array(*squares).alias("squares"))
-
-
-def _nearest() -> Column:
-    return (F.array_position("squares", F.array_min("squares")) - 1).cast("int")
+    by_article = lookup_join(vectors, means, ["term"], "left").groupBy("file_name")
+    nearest = (F.array_position("squares", F.array_min("squares")) - 1).cast("int")
+    return by_article.agg(F.array(*squares).alias("squares")).withColumn("nearest", nearest)
 
 
 def _report(measured: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.enrollment.reports import attendance, passed
+from lectern.functions.values import percent
 from lectern.operators.joins import union_all
 from lectern.session import concurrently
 from lectern.sources.outputs import publishing
@@ -36,7 +37,7 @@ def attempts(enrollments: DataFrame) -> DataFrame:
     return enrollments.dropna(subset=["student_id", "course"]).groupBy(ATTEMPT).agg(
         F.bool_or(passed()).alias("passed"),
         F.avg(F.when(attendance().between(0, 100), attendance())).alias("attendance"),
-        F.avg(F.when((attended >= 0) & (absent >= 0), F.try_divide(100 * attended, attended + absent))).alias("presence"),
+        F.avg(F.when((attended >= 0) & (absent >= 0), percent(attended, attended + absent))).alias("presence"),
         F.max(F.when(F.col("course_credit").between(0, 30), F.col("course_credit"))).alias("credit"),
         F.min("program").alias("program"),
         F.min("course_type").alias("course_type"),

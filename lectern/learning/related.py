@@ -18,12 +18,16 @@ AUDITED_ARTICLES = 48
 _DEEPENING = 4
 
 
-def related_articles(focus: DataFrame, corpus: DataFrame, k: int = 5, quality: float = 0.96, depth: int = 24) -> DataFrame:
+def related_articles(
+    focus: DataFrame, corpus: DataFrame, k: int = 5, quality: float = 0.96, depth: int = 24
+) -> DataFrame:
     """``focus_name, file_name, similarity``: ``k`` articles of another name per focus article, with true cosines.
 
     Both inputs are stored unit vectors. On the audited articles the similarities add up to at least ``quality``
     times the best possible. An article gets fewer than ``k`` only if fewer share a term with it.
     """
+    if not 0 <= quality <= 1:
+        raise ValueError("the quality must lie between 0 and 1")
     focus = focus.selectExpr("file_name AS focus_name", "term", "weight AS focus_weight")
     names = focus.select("focus_name").distinct().orderBy(F.xxhash64("focus_name")).take(AUDITED_ARTICLES)
     audited = F.col("focus_name").isin([name for (name,) in names])

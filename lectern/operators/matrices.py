@@ -55,8 +55,8 @@ def gram(vectors: DataFrame, vector: Column, width: int) -> np.ndarray:
             total += block.T @ block
         yield pa.record_batch({"cell": np.arange(total.size), "sum": total.ravel()})
 
-    cells = vectors.select(vector.alias("vector")).mapInArrow(partial_sums, "cell long, sum double").groupBy("cell").sum("sum")
-    return cells.toArrow().sort_by("cell").column(1).to_numpy().reshape(width, width)
+    parts = vectors.select(vector.alias("vector")).mapInArrow(partial_sums, "cell long, sum double")
+    return parts.groupBy("cell").sum("sum").toArrow().sort_by("cell").column(1).to_numpy().reshape(width, width)
 
 
 def transformed(vector: Column, matrix: np.ndarray) -> Column:

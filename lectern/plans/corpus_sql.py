@@ -120,7 +120,8 @@ focus_tfs AS (
     SELECT file_name, term, count(*) AS tf FROM focus_tokens JOIN stems ON {_lower("token")} = low
     WHERE token NOT IN (FROM stop) GROUP BY ALL),
 dfs AS (
-    SELECT term, count(*) AS df, log10((SELECT count(*) FROM articles) / (count(*) + 1)) AS idf FROM tfs GROUP BY term)"""
+    SELECT term, count(*) AS df, log10((SELECT count(*) FROM articles) / (count(*) + 1)) AS idf
+    FROM tfs GROUP BY term)"""
 
 ARTICLE_LINES = f"{_WITH_WORDS} SELECT file_name, line_no::INT AS line_no, {_DOC_ID} AS doc_id, line FROM lines"
 
@@ -159,7 +160,8 @@ SELECT word, listed,
 FROM (SELECT word, count(*) AS listed FROM stop GROUP BY word)"""
 
 STEM_DICTIONARY = f"""{_WITH_TERMS}
-SELECT low AS token, term AS stem, count(*) AS n FROM tokens JOIN stems ON {_lower("tokens.token")} = low GROUP BY low, term"""
+SELECT low AS token, term AS stem, count(*) AS n
+FROM tokens JOIN stems ON {_lower("tokens.token")} = low GROUP BY low, term"""
 
 TERM_FREQUENCY = f"{_WITH_TERMS} SELECT * FROM tfs"
 
@@ -208,7 +210,8 @@ SELECT file_name, term, tf * log10(10000 / (df + 1)) AS score
 FROM focus_tfs JOIN (FROM dfs ORDER BY df, term LIMIT 100) USING (term)"""
 
 TFIDF_COMMONEST_TERMS = f"""{_WITH_TERMS}
-SELECT file_name, term, tf, tf * idf AS score FROM focus_tfs JOIN (FROM dfs ORDER BY df DESC, term LIMIT 100) USING (term)"""
+SELECT file_name, term, tf, tf * idf AS score
+FROM focus_tfs JOIN (FROM dfs ORDER BY df DESC, term LIMIT 100) USING (term)"""
 
 TFIDF_ALL_TERMS = f"{_WITH_TERMS} SELECT file_name, term, tf, df, tf * idf AS score FROM tfs JOIN dfs USING (term)"
 
@@ -220,7 +223,8 @@ SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY round(tf *
 FROM tfs JOIN dfs USING (term) WHERE idf > 0 AND regexp_full_match(term, '\p{{L}}+') QUALIFY place <= 10"""
 
 INVERTED_INDEX = f"""{_WITH_TERMS}
-SELECT term, file_name, df, list(place::INT ORDER BY place) AS positions FROM terms JOIN dfs USING (term) GROUP BY ALL"""
+SELECT term, file_name, df, list(place::INT ORDER BY place) AS positions
+FROM terms JOIN dfs USING (term) GROUP BY ALL"""
 
 PHRASE_SEARCH = f"""{_WITH_WORDS},
 phrase_words AS (
@@ -232,7 +236,9 @@ FROM (SELECT phrase_id, file_name FROM phrase_words JOIN words USING (low)
 GROUP BY ALL"""
 
 RANKED_SEARCH = f"""{_WITH_TERMS},
-wanted AS (SELECT DISTINCT phrase_id, term FROM phrase_tokens JOIN stems ON {_lower("token")} = low WHERE token NOT IN (FROM stop)),
+wanted AS (
+    SELECT DISTINCT phrase_id, term FROM phrase_tokens JOIN stems ON {_lower("token")} = low
+    WHERE token NOT IN (FROM stop)),
 scores AS (
     SELECT phrase_id, file_name, sum(tf * idf) AS score
     FROM wanted JOIN tfs USING (term) JOIN dfs USING (term) GROUP BY ALL)

@@ -2,7 +2,8 @@
 
 
 def _decimal(text: str, kind: str = "DOUBLE") -> str:
-    return rf"CASE WHEN regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+) *') THEN TRY_CAST(trim({text}) AS {kind}) END"
+    plain = rf"regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+) *')"
+    return f"CASE WHEN {plain} THEN TRY_CAST(trim({text}) AS {kind}) END"
 
 
 def _whole(text: str) -> str:
@@ -36,19 +37,23 @@ SELECT faculty_name, course, {_PASSES} AS pass_count, count(*) AS total_students
 FROM records WHERE exam_result IS NOT NULL GROUP BY ALL"""
 
 STUDENT_DETAILS = f"""{_WITH_RECORDS}
-SELECT course, student_id, coalesce(faculty_name, 'N/A') AS faculty_name, program, coalesce(batch, 'Unassigned') AS batch
+SELECT course, student_id, coalesce(faculty_name, 'N/A') AS faculty_name, program,
+       coalesce(batch, 'Unassigned') AS batch
 FROM records WHERE course IS NOT NULL AND program IS NOT NULL"""
 
 _CSV_FIELD = '(?:"(?:[^"]|"")*"|[^",]*),'
 
 TYPED_EXPORTS = f"""
-WITH lines AS (SELECT 'current' AS layout, * FROM enrollment_lines UNION ALL SELECT 'legacy', * FROM legacy_enrollment_lines),
+WITH lines AS (
+    SELECT 'current' AS layout, * FROM enrollment_lines UNION ALL SELECT 'legacy', * FROM legacy_enrollment_lines),
 cut AS (
     SELECT *, list_transform(regexp_extract_all(line || ',', '{_CSV_FIELD}'),
-        lambda field: nullif(CASE WHEN field[1] = '"' THEN replace(field[2:-3], '""', '"') ELSE rtrim(field, ',') END, '')
+        lambda field: nullif(
+            CASE WHEN field[1] = '"' THEN replace(field[2:-3], '""', '"') ELSE rtrim(field, ',') END, '')
     ) AS given
     FROM lines WHERE regexp_full_match(line || ',', '(?:{_CSV_FIELD}){{15}}')),
-arranged AS (SELECT *, CASE layout WHEN 'legacy' THEN given[1:5] || given[7:15] || given[6:6] ELSE given END AS f FROM cut)
+arranged AS (
+    SELECT *, CASE layout WHEN 'legacy' THEN given[1:5] || given[7:15] || given[6:6] ELSE given END AS f FROM cut)
 SELECT layout, file_name, line_no, f[1] AS student_id, f[2] AS student_name, f[3] AS course, f[4] AS program,
        f[5] AS batch, f[6] AS faculty_name, f[7] AS course_type, {_whole("f[8]")} AS classes_attended,
        {_whole("f[9]")} AS classes_absent, {_decimal("f[10]", "FLOAT")} AS avg_attendance_percent,

@@ -3,13 +3,15 @@
 Parsers and order-dependent replays have no entry here; the tests compare them with one-by-one models instead.
 """
 
-_WITH_WRITES = """
+_NEWEST_FIRST = "clock DESC, store DESC, op_id DESC, entry_id DESC"
+
+_WITH_WRITES = f"""
 WITH writes AS (
     SELECT * REPLACE (CASE op WHEN 'SET' THEN grade END AS grade), coalesce(ts, TIMESTAMP '1970-01-01') AS clock
     FROM oplog WHERE op = 'DELETE' OR op = 'SET' AND grade != ''),
 winners AS (
     SELECT * FROM writes
-    QUALIFY row_number() OVER (PARTITION BY sid, course ORDER BY clock DESC, store DESC, op_id DESC, entry_id DESC) = 1),
+    QUALIFY row_number() OVER (PARTITION BY sid, course ORDER BY {_NEWEST_FIRST}) = 1),
 grades AS (SELECT sid, course, grade, ts, store FROM winners WHERE op = 'SET'),
 last_sets AS (
     SELECT * FROM writes WHERE op = 'SET' QUALIFY entry_id = max(entry_id) OVER (PARTITION BY store, sid, course)),
@@ -18,15 +20,16 @@ stores AS (SELECT unnest(['HIVE', 'MONGO', 'SQL']) AS store)"""
 CURRENT_GRADES = f"{_WITH_WRITES} SELECT * FROM grades"
 
 COMPACTED_LOGS = f"""{_WITH_WRITES}
-SELECT store, sid, course, entry_id, op_id, op, grade, ts, count(*) OVER (PARTITION BY store, sid, course) - 1 AS superseded
-FROM writes QUALIFY row_number() OVER (PARTITION BY store, sid, course ORDER BY clock DESC, op_id DESC, entry_id DESC) = 1"""
+SELECT store, sid, course, entry_id, op_id, op, grade, ts,
+       count(*) OVER (PARTITION BY store, sid, course) - 1 AS superseded
+FROM writes QUALIFY row_number() OVER (PARTITION BY store, sid, course ORDER BY {_NEWEST_FIRST}) = 1"""
 
 GRADES_AS_OF = f"""{_WITH_WRITES}
 SELECT as_of, sid, course, grade, ts
 FROM (SELECT *, unnest(['2026-02-01', '2026-03-01', '2026-04-01'])::TIMESTAMP AS as_of FROM writes)
 WHERE clock <= as_of
 QUALIFY op = 'SET'
-    AND row_number() OVER (PARTITION BY as_of, sid, course ORDER BY clock DESC, store DESC, op_id DESC, entry_id DESC) = 1"""
+    AND row_number() OVER (PARTITION BY as_of, sid, course ORDER BY {_NEWEST_FIRST}) = 1"""
 
 GRADE_HISTORY = f"""{_WITH_WRITES},
 kept AS (
@@ -79,7 +82,8 @@ UPSERTED_GRADES = f"""{_WITH_WRITES}
 SELECT s.sid, s.course, s.grade, s.ts, CASE WHEN r.sid IS NULL THEN 'inserted' ELSE 'updated' END AS action
 FROM last_sets s LEFT JOIN grade_rows r ON (r.store, r.sid, r.course) = (s.store, s.sid, s.course) WHERE s.store = 'SQL'
 UNION ALL
-SELECT sid, course, grade, ts, 'kept' FROM grade_rows ANTI JOIN last_sets USING (store, sid, course) WHERE store = 'SQL'"""
+SELECT sid, course, grade, ts, 'kept'
+FROM grade_rows ANTI JOIN last_sets USING (store, sid, course) WHERE store = 'SQL'"""
 
 FIRST_WRITER_GRADES = f"""{_WITH_WRITES},
 offers AS (
@@ -93,7 +97,8 @@ UPDATED_GRADES = f"""{_WITH_WRITES}
 SELECT sid, course, grade, ts, true AS updated
 FROM last_sets SEMI JOIN grade_rows USING (store, sid, course) WHERE store = 'MONGO'
 UNION ALL
-SELECT sid, course, grade, ts, false FROM grade_rows ANTI JOIN last_sets USING (store, sid, course) WHERE store = 'MONGO'"""
+SELECT sid, course, grade, ts, false
+FROM grade_rows ANTI JOIN last_sets USING (store, sid, course) WHERE store = 'MONGO'"""
 
 GET_ANSWERS = """
 SELECT g.entry_id, g.store, g.sid, g.course, r.sid IS NOT NULL AS found, r.grade
@@ -116,7 +121,7 @@ undeleted AS (
     SELECT * FROM steps
     QUALIFY nth > max(CASE op WHEN 'DELETE' THEN nth ELSE 0 END) OVER (PARTITION BY store, sid, course))
 SELECT store, sid, course, grade, ts FROM undeleted
-QUALIFY row_number() OVER (PARTITION BY store, sid, course ORDER BY CASE store WHEN 'HIVE' THEN nth ELSE -nth END) = 1"""
+QUALIFY row_number() OVER (PARTITION BY store, sid, course ORDER BY if(store = 'HIVE', nth, -nth)) = 1"""
 
 STALE_READS = """
 WITH events AS (
@@ -144,7 +149,8 @@ SELECT source, target, count(sid) AS changes, count(*) FILTER (lost) AS missing,
 FROM compared GROUP BY source, target"""
 
 LOG_RUNS = """
-WITH starts AS (SELECT *, coalesce(op_id < lag(op_id) OVER (PARTITION BY store ORDER BY entry_id), true) AS fresh FROM oplog),
+WITH starts AS (
+    SELECT *, coalesce(op_id < lag(op_id) OVER (PARTITION BY store ORDER BY entry_id), true) AS fresh FROM oplog),
 runs AS (SELECT *, count(*) FILTER (fresh) OVER (PARTITION BY store ORDER BY entry_id) AS run_no FROM starts),
 timed AS (SELECT *, max(ts) OVER (PARTITION BY store, run_no ORDER BY entry_id) AS newest FROM runs)
 SELECT store, run_no, min(entry_id) AS first_entry_id, count(*) AS entries, count(*) - count(DISTINCT op_id) AS repeats,

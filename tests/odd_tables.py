@@ -33,12 +33,14 @@ TIMES = [
 def write_odd_tables(folder: Path, seed: int = 0) -> str:
     dice = random.Random(seed)
     articles = _articles(dice)
+    revised = [(articles[10][0], None), (articles[11][0], _text(dice)), ("new.txt", "unseen runs")]
+    phrases = [None, "", " \t", "the", "THE  the", "the the", "of\nand", "runs ,", "unheard", "so so so"]
     return write_tables(
         folder,
         articles=[(name, body, datetime(2026, 1, 5)) for name, body in articles],
-        focus_articles=[*articles[:12:3], (articles[10][0], None), (articles[11][0], _text(dice)), ("new.txt", "unseen runs")],
+        focus_articles=articles[:12:3] + revised,
         stop_lines=enumerate(["the\r", "\r", " of \r", "\u00a0and\r", "the\r", "don't\r", "Run\r", "unused\r"], 1),
-        search_phrases=enumerate([None, "", " \t", "the", "THE  the", "the the", "of\nand", "runs ,", "unheard", "so so so"], 1),
+        search_phrases=enumerate(phrases, 1),
         enrollments=[_enrollment(dice) for _ in range(300)],
         enrollment_lines=_export_lines(dice, "current"),
         legacy_enrollment_lines=_export_lines(dice, "legacy"),
@@ -57,11 +59,13 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
 
 def _text(dice: random.Random) -> str:
     gaps = [" "] * 12 + ["  ", "\t", "\f", "\n", "\r", "\r\n", "\n\n"]
-    return "".join(dice.choice(WORDS[: dice.choice([6, len(WORDS)])]) + dice.choice(gaps) for _ in range(dice.randrange(80)))
+    length = dice.randrange(80)
+    return "".join(dice.choice(WORDS[: dice.choice([6, len(WORDS)])]) + dice.choice(gaps) for _ in range(length))
 
 
 def _articles(dice: random.Random) -> list[tuple]:
-    bodies = [None, "", " \t", "\n", "alone", "so so so so\r\n", "\r\nlate start\r\r\n", *[_text(dice) for _ in range(14)]]
+    bodies = [None, "", " \t", "\n", "alone", "so so so so\r\n", "\r\nlate start\r\r\n"]
+    bodies += [_text(dice) for _ in range(14)]
     names = [f"{n}.txt" for n in range(1, 15)]
     names += ["80.txt", "80.v2.txt", "0080.txt", "draft (1), b.txt", "77", ".txt", "1" * 19 + ".txt"]
     return [*zip(names, bodies, strict=True), ("5000000000.txt", "(newest) ( word"), ("copy.txt", bodies[9])]
@@ -92,7 +96,8 @@ def _export_lines(dice: random.Random, layout: str) -> list[tuple]:
     header = ",".join(LAYOUTS[layout])
     lines = [header, header.upper(), "", ",", header.replace("student_id", '"Student_ID"')]
     for _ in range(250):
-        record = dict(zip(FIELDS, _enrollment(dice)), classes_absent=dice.choice(["5", " +7 ", "2.0", "2147483648", "x"]))
+        record = dict(zip(FIELDS, _enrollment(dice)))
+        record["classes_absent"] = dice.choice(["5", " +7 ", "2.0", "2147483648", "x"])
         texts = ["" if record[name] is None else str(record[name]) for name in LAYOUTS[layout]]
         line = ",".join('"' + t.replace('"', '""') + '"' if "," in t or dice.random() < 0.01 else t for t in texts)
         lines += [_damaged(dice, line, '",')] * dice.choice([1, 1, 1, 2])
@@ -116,8 +121,9 @@ def _log(dice: random.Random, size: int) -> list[tuple]:
 
 
 def _log_lines(dice: random.Random) -> list[tuple]:
-    lines = ["", "7", "7, ", "x, SET (a,b, A, t)", "1" * 19 + ", GET (a,b)", "2, SET a,b", "3, SET a,b)(, A", "4,  SET (a,b,c)"]
-    lines += ["5, SET ((a,b)), None, ))", "6, SET (,, , , extra", "\u00a08 , DELETE ( a\u2003,b)\t", "9, SET (a,b, A, 2026"]
+    lines = ["", "7", "7, ", "x, SET (a,b, A, t)", "1" * 19 + ", GET (a,b)", "2, SET a,b"]
+    lines += ["3, SET a,b)(, A", "4,  SET (a,b,c)", "5, SET ((a,b)), None, ))", "6, SET (,, , , extra"]
+    lines += ["\u00a08 , DELETE ( a\u2003,b)\t", "9, SET (a,b, A, 2026"]
     for _, _, op_id, op, sid, course, grade, ts in _log(dice, 300):
         line = f"{op_id}, {op} ({sid},{course}, {grade}, {ts.isoformat() if ts else ''})"
         lines += [_damaged(dice, line, "(), ")] * dice.choice([1, 1, 2])
@@ -126,16 +132,20 @@ def _log_lines(dice: random.Random) -> list[tuple]:
 
 def _script(dice: random.Random, script_id: int) -> list[tuple]:
     """Clocks stand still or run backwards, stores merge themselves, and script 1 is long."""
-    lines = ["", " \u00a0", "# note", " 3 ,  SQL . SET( s0 ,C1,  A, late ) # seen", "4, HIVE.GET(,)", "5, SQL.SET(s0, C1, 3.5)"]
-    lines += ["6, SQL.SET (s0, C1, A)", "SQLITE.MERGE(HIVE)", "HIVE.MERGE(SQL, MONGO)", "7, MONGO.GET", "8, SQL.SET(s0, C1, )"]
+    lines = ["", " \u00a0", "# note", " 3 ,  SQL . SET( s0 ,C1,  A, late ) # seen", "4, HIVE.GET(,)"]
+    lines += ["5, SQL.SET(s0, C1, 3.5)", "6, SQL.SET (s0, C1, A)", "SQLITE.MERGE(HIVE)", "HIVE.MERGE(SQL, MONGO)"]
+    lines += ["7, MONGO.GET", "8, SQL.SET(s0, C1, )"]
     for n in range(150 if script_id == 1 else 25):
         op = dice.choice(["SET"] * 4 + ["GET"] * 3 + ["DELETE"] * 2)
-        lines.append(_damaged(dice, f"{n}, {dice.choice(STORES)}.{op}(s{dice.choice('0012')}, C1, {dice.choice('AAB')})", "().,"))
+        command = f"{n}, {dice.choice(STORES)}.{op}(s{dice.choice('0012')}, C1, {dice.choice('AAB')})"
+        lines.append(_damaged(dice, command, "().,"))
     for _ in range((script_id + 3) % 6):
         lines.append(f"{dice.choice(STORES)} . MERGE( {dice.choice(STORES).lower()} ) at 9.30")
     dice.shuffle(lines)
-    start = datetime(2026, 3, 8, 2)
-    return [(script_id, n, start + timedelta(seconds=n + dice.randrange(-8, 8) / 2), line) for n, line in enumerate(lines, 1)]
+    return [
+        (script_id, n, datetime(2026, 3, 8, 2) + timedelta(seconds=n + dice.randrange(-8, 8) / 2), line)
+        for n, line in enumerate(lines, 1)
+    ]
 
 
 def _damaged(dice: random.Random, line: str, strays: str) -> str:

@@ -75,6 +75,10 @@ def logged_writes(data_dir: str, store: str) -> list[Write]:
     return [as_write(e, e.entry_id) for e in sorted(entries, key=lambda e: (e.op_id, e.ts or EPOCH, e.entry_id))]
 
 
+def uniform_stores(data_dir: str) -> dict[str, Store]:
+    return {name: Store(None, stored_rows(data_dir, name), logged_writes(data_dir, name)) for name in STORES}
+
+
 def read_entry(line: str) -> Entry:
     number, command, grade, ts = (line.strip().split(", ") + [None] * 3)[:4]
     if command is None:
@@ -90,7 +94,8 @@ def read_entry(line: str) -> Entry:
     if not key:
         return Entry(reject_reason="bad_key")
     grade = None if grade is None or grade.strip() == "None" else grade.strip()
-    return Entry(int(number), command.partition(" ")[0], *key.groups(), grade, (ts or "").strip().removesuffix(")") or None)
+    ts = (ts or "").strip().removesuffix(")") or None
+    return Entry(int(number), command.partition(" ")[0], *key.groups(), grade, ts)
 
 
 def read_command(line: str) -> Command:
@@ -126,12 +131,12 @@ def run_scripts(data_dir: str, uniform: bool = False) -> tuple[dict[tuple, Store
     for script_id, lines in groupby(script_commands(data_dir), lambda pair: pair[0].script_id):
         stores = {name: Store(None if uniform else name) for name in STORES}
         for row, command in lines:
-            key = (command.sid, command.course)
+            store, key = stores.get(command.store), (command.sid, command.course)
             if command.op == "MERGE":
-                stores[command.store].merge(stores[command.other_store].log, tick)
+                store.merge(stores[command.other_store].log, tick)
             elif command.op:
-                stores[command.store].execute(Write(command.op, key, command.grade, row.issued_at if uniform else tick(), None))
+                store.execute(Write(command.op, key, command.grade, row.issued_at if uniform else tick(), None))
             if command.op == "GET":
-                answers.append((script_id, row.line_no, command.store, *key, stores[command.store].rows.get(key, [None])[0]))
+                answers.append((script_id, row.line_no, command.store, *key, store.rows.get(key, [None])[0]))
         finished |= {(script_id, name): store for name, store in stores.items()}
     return finished, answers

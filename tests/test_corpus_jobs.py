@@ -85,7 +85,8 @@ def test_one_term_is_read_from_the_stored_index_by_a_pushed_filter(spark, lecter
 
 def test_a_stopped_chain_keeps_finished_outputs_and_redoes_the_rest(lectern, articles, stop_words, tmp_path):
     unbroken = lectern("corpus-chain", articles, articles, tmp_path / "unbroken", *stop_words)
-    assert unbroken[:3] == ["(positional_index,10)", "(latest_word_by_position,4)", "(top_words,6)"] and len(unbroken) == 7
+    assert unbroken[:3] == ["(positional_index,10)", "(latest_word_by_position,4)", "(top_words,6)"]
+    assert len(unbroken) == 7
     with stopping(jobs, "write_document_frequency"):
         lectern("corpus-chain", articles, articles, tmp_path / "out", *stop_words)
     finished = set((tmp_path / "out").glob("*/part-*"))

@@ -10,6 +10,12 @@ from tests.support import assert_same_rows, frame
 
 OLD, NEW = datetime(2026, 1, 1), datetime(2026, 2, 1, 0, 0, 0, 500)
 STORED = ["changed", "deleted", "kept"]
+WRITES = [
+    ("SET", "changed", "C", "B", NEW),
+    ("DELETE", "deleted", "C", None, NEW),
+    ("SET", "o'new", "C", "C", None),
+    ("SET", "raced", "C", "D", NEW),
+]
 
 
 @pytest.fixture
@@ -19,35 +25,42 @@ def rows(spark):
 
 @pytest.fixture
 def log(spark):
-    writes = [("SET", "changed", "B", NEW), ("DELETE", "deleted", None, NEW), ("SET", "o'new", "C", None), ("SET", "raced", "D", NEW)]
-    return frame(spark, "oplog", [(n, "SQL", n, op, sid, "C", grade, ts) for n, (op, sid, grade, ts) in enumerate(writes)])
+    return frame(spark, "oplog", [(n, "SQL", n, *write) for n, write in enumerate(WRITES)])
 
 
 def test_a_relational_table_takes_the_changes_but_keeps_newer_rows(spark, rows, log, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    target = RelationalTarget("jdbc:derby:memory:write_back;create=true", "grades", connections=2)
-    values = [*[f"('{sid}', 'C', 'A', '{OLD.isoformat()}')" for sid in STORED], "('raced', 'C', 'F', '2026-03-01T00:00:00')"]
+    target = RelationalTarget("jdbc:derby:memory:write_back;create=true", "grades", rows_per_transaction=2)
     target.execute(
         spark,
-        "CREATE TABLE grades (sid VARCHAR(255), course VARCHAR(255), grade VARCHAR(10), ts VARCHAR(32), PRIMARY KEY (sid, course))",
-        f"INSERT INTO grades VALUES {', '.join(values)}",
+        "CREATE TABLE grades"
+        " (sid VARCHAR(255), course VARCHAR(255), grade VARCHAR(10), ts VARCHAR(32), PRIMARY KEY (sid, course))",
+        *[f"INSERT INTO grades VALUES ('{sid}', 'C', 'A', '{OLD.isoformat()}')" for sid in STORED],
+        "INSERT INTO grades VALUES ('raced', 'C', 'F', '2026-03-01T00:00:00')",
     )
     for _ in range(2):
         write_back(rows, log, {"SQL": target})
     assert_same_rows(
         spark.read.jdbc(target.url, "grades").drop("course"),
-        [("changed", "B", NEW.isoformat()), ("kept", "A", OLD.isoformat()), ("o'new", "C", None), ("raced", "F", "2026-03-01T00:00:00")],
+        [
+            ("changed", "B", NEW.isoformat()),
+            ("kept", "A", OLD.isoformat()),
+            ("o'new", "C", None),
+            ("raced", "F", "2026-03-01T00:00:00"),
+        ],
     )
 
 
 def test_documents_are_sent_with_tombstones(spark, rows, log, tmp_path):
     write_back(rows, log, {"MONGO": DocumentTarget({"path": str(tmp_path)}, "json")})
     documents = spark.read.json(str(tmp_path)).select("sid", "grade", "deleted")
-    assert_same_rows(documents, [("changed", "B", False), ("deleted", None, True), ("o'new", "C", False), ("raced", "D", False)])
+    assert_same_rows(documents, [(sid, grade, op == "DELETE") for op, sid, _, grade, _ in WRITES])
 
 
 def test_a_catalog_table_is_switched_to_its_new_rows(spark, rows, log, tmp_path):
-    rows.where("store = 'HIVE'").select(ROW_COLUMNS).write.saveAsTable("live_grades", "parquet", path=str(tmp_path / "first"))
+    stored = rows.where("store = 'HIVE'").select(ROW_COLUMNS)
+    stored.write.saveAsTable("live_grades", "parquet", path=str(tmp_path / "first"))
     for _ in range(2):
         write_back(rows, log, {"HIVE": WarehouseTarget("live_grades", str(tmp_path))})
-    assert_same_rows(spark.table("live_grades").select("sid", "grade"), [("changed", "B"), ("kept", "A"), ("o'new", "C"), ("raced", "D")])
+    grades = spark.table("live_grades").select("sid", "grade")
+    assert_same_rows(grades, [("changed", "B"), ("kept", "A"), ("o'new", "C"), ("raced", "D")])

@@ -37,12 +37,15 @@ def test_porter_stems():
 @pytest.mark.parametrize(
     "function, cases",
     [
-        (text.lines, {None: None, "": [], "\n": [""], "a\r\n": ["a"], "a\n\rb": ["a", "", "b"], "a b ": ["a b "]}),
+        (text.lines, {None: None, "": [], "\n": [""], "a\r\n": ["a"], "a\n\rb": ["a", "", "b"]}),
+        (text.lines, {"a\u2028b ": ["a\u2028b "]}),
         (text.words, {" a\tb\fc(d), ": ["a", "b", "c(d),"], "a\xa0b": ["a\xa0b"], " ": []}),
         (text.tokens, {"don't": ["don", "'", "t"], "42nd...?!": ["42", "nd", "...", "?", "!"], "a\xa0🌱🌱": ["a", "🌱🌱"]}),
-        (text.strip, {"\xa0 a b\r　": "a b", "\t": "", "​x": "​x"}),
-        (values.plain_decimal, {" 87.50 ": 87.5, "87.": 87, ".5": 0.5, "-1": -1, "87%": None, "1e2": None, "NaN": None, ".": None}),
-        (values.whole_number, {" +7 ": 7, "-2147483648": -(2**31), "2147483648": None, "2.0": None, "٤": None, "3\n": None}),
+        (text.strip, {"\xa0 a b\r\u3000": "a b", "\t": "", "\u200bx": "\u200bx"}),
+        (values.plain_decimal, {" 87.50 ": 87.5, "87.": 87, ".5": 0.5, "-1": -1}),
+        (values.plain_decimal, {"87%": None, "1e2": None, "NaN": None, ".": None}),
+        (values.whole_number, {" +7 ": 7, "-2147483648": -(2**31), "2147483648": None}),
+        (values.whole_number, {"2.0": None, "٤": None, "3\n": None}),
         (values.serial_number, {"007": 7, "9" * 18: 10**18 - 1, "1" * 19: None, "+1": None, "": None}),
     ],
     ids=lambda value: getattr(value, "__name__", ""),

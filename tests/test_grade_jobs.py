@@ -41,7 +41,8 @@ def test_scripts_run_from_files(spark, lectern, tmp_path):
     lectern("run-scripts", scripts, output)
     tables, logs, rejected = (spark.read.parquet(str(output / name)) for name in ("tables", "logs", "rejected"))
     assert_same_rows(tables.select("script_id", "store", "grade"), [("demo.in", "HIVE", "A"), ("demo.in", "SQL", "B")])
-    assert_same_rows(logs.where("store = 'SQL'").select("op_id", "op", "grade"), [(1, "SET", "A"), (2, "SET", "B"), (3, "GET", None)])
+    merged_log = logs.where("store = 'SQL'").select("op_id", "op", "grade")
+    assert_same_rows(merged_log, [(1, "SET", "A"), (2, "SET", "B"), (3, "GET", None)])
     assert_same_rows(rejected, [("demo.in", 5, "4, CACHE.GET(s1, C1)", "bad_store")])
     assert lectern("script-answers", scripts) == ["(demo.in,4,HIVE,s1,C1,A)", "(demo.in,7,SQL,s1,C1,B)"]
 
@@ -99,7 +100,12 @@ def test_a_restarted_merge_applies_and_logs_nothing_twice(lectern, odd_tables, o
 
 @pytest.mark.parametrize(
     "target, source, complaint",
-    [("CACHE", "SQL", "unknown store"), ("SQL", "mongo", "unknown store"), ("SQL", "SQL", "itself"), ("HIVE", "SQL", "merge time")],
+    [
+        ("CACHE", "SQL", "unknown store"),
+        ("SQL", "mongo", "unknown store"),
+        ("SQL", "SQL", "itself"),
+        ("HIVE", "SQL", "merge time"),
+    ],
 )
 def test_impossible_merges_are_refused(open_stores, target, source, complaint):
     with pytest.raises(ValueError, match=complaint):
@@ -111,7 +117,7 @@ def test_a_stopped_chain_resumes_at_its_first_unfinished_merge(odd_tables, open_
     with stopping(VersionedFolder, "commit", after_calls=1):
         merges.merge_chain(open_stores(), chain)
     merges.merge_chain(open_stores(), chain)
-    expected = {s: model.Store(None, model.stored_rows(odd_tables, s), model.logged_writes(odd_tables, s)) for s in model.STORES}
+    expected = model.uniform_stores(odd_tables)
     for target, source in chain:
         own = len(expected[target].log)
         grown = expected[target].merge(expected[source].log).log[own:]

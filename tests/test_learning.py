@@ -155,7 +155,8 @@ def test_pass_predictions_rank_as_well_as_attendance_and_are_calibrated(spark, m
     assert scores.pass_probability.between(0, 1).all()
     known = scores.dropna(subset=["passed", "attendance"]).astype({"passed": bool})
     assert len(known) > 1000
-    assert area_under_curve(known.pass_probability, known.passed) >= area_under_curve(known.attendance, known.passed) - 0.01
+    baseline = area_under_curve(known.attendance, known.passed)
+    assert area_under_curve(known.pass_probability, known.passed) >= baseline - 0.01
     assert known.pass_probability.mean() == pytest.approx(known.passed.mean(), abs=0.01)
 
 
@@ -204,9 +205,10 @@ def test_estimated_document_frequencies_are_close(spark, data_dir):
 
 
 def test_sketches_of_overlapping_deliveries_count_a_file_once(spark):
-    deliveries = [spark.range(start, start + 30_000).selectExpr("string(id) AS file_name", "'word' AS body") for start in (0, 20_000)]
-    first, second = (counts.document_sketches(delivery, Analyzer()) for delivery in deliveries)
-    assert counts.estimate_document_frequency(first.union(second)).first().df_estimate == pytest.approx(50_000, rel=0.03)
+    files = spark.range(50_000).selectExpr("id", "string(id) AS file_name", "'word' AS body")
+    first, second = (counts.document_sketches(files.where(part), Analyzer()) for part in ("id < 30000", "id >= 20000"))
+    combined = counts.estimate_document_frequency(first.union(second))
+    assert combined.first().df_estimate == pytest.approx(50_000, rel=0.03)
 
 
 @pytest.mark.parametrize("support", [2e-4, 4e-3], ids=["default", "overflowing sketches"])
@@ -233,7 +235,9 @@ def test_attendance_estimates_stay_within_their_error(spark, data_dir):
 
 
 def test_attendance_estimates_of_one_large_group(spark):
-    rows = spark.range(100_000).selectExpr("'P' AS program", "'C' AS course", "string(id % 60000) AS student_id", "string(id) AS avg_attendance_percent")
+    rows = spark.range(100_000).selectExpr(
+        "'P' AS program", "'C' AS course", "string(id % 60000) AS student_id", "string(id) AS avg_attendance_percent"
+    )
     summary = registry.attendance_summary(rows).first()
     assert summary.students_estimate == pytest.approx(60_000, rel=0.03)
     assert [summary.p10, summary.p50, summary.p90] == pytest.approx([10_000, 50_000, 90_000], abs=300)

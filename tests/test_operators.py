@@ -82,9 +82,10 @@ def test_a_lookup_is_judged_by_its_uncompressed_size(spark):
 @pytest.mark.parametrize("seed, drift", [(1, 0.0), (2, 0.3), (3, -0.3)])
 def test_replaying_in_segments_equals_replaying_one_by_one(spark, large_scale_plans, seed, drift):
     dice = random.Random(seed)
+    clocks = [int(1000 + n * drift) + dice.randrange(12) for n in range(2000)]
     log = [
-        Write(dice.choice(["SET", "DELETE"]), dice.choice([0, 0, 1, n % 97]), "A", int(1000 + n * drift) + dice.randrange(12), n)
-        for n in range(2000)
+        Write(dice.choice(["SET", "DELETE"]), dice.choice([0, 0, 1, n % 97]), "A", clock, n)
+        for n, clock in enumerate(clocks)
     ]
     store = Store(None).merge(log)
     steps = frame(spark, "op string, key int, grade string, clock bigint, n int", log)

@@ -64,7 +64,7 @@ def test_each_store_logs_a_merge_by_its_own_rules(spark, data_dir):
 
 
 def test_changes_travel_along_a_chain_of_merges(spark, data_dir):
-    stores = {s: Store(None, model.stored_rows(data_dir, s), model.logged_writes(data_dir, s)) for s in STORES}
+    stores = model.uniform_stores(data_dir)
     for target, source in USUAL_CHAIN:
         stores[target].merge(stores[source].log)
     expected = [(name, *row) for name, store in stores.items() for row in store.table()]

@@ -99,6 +99,7 @@ def test_one_key_is_read_from_one_bucket(spark, tmp_path):
 
 
 def test_repeated_keys_are_detected(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).create_if_absent(frame(spark, SCHEMA, [("a", 1), ("a", 2)]))
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(frame(spark, SCHEMA, [("a", 1), ("a", 2)]))
     with pytest.raises(ValueError, match="more than once"):
         table.check_unique()

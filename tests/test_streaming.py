@@ -42,7 +42,8 @@ def article_stream(spark, odd_tables, tmp_path):
 
 @pytest.fixture
 def log_stream(spark, odd_tables, tmp_path):
-    log, inbox = pq.read_table(f"{odd_tables}/oplog.parquet").sort_by([("ts", "descending")]), write_files(tmp_path / "inbox", {})
+    log = pq.read_table(f"{odd_tables}/oplog.parquet").sort_by([("ts", "descending")])
+    inbox = write_files(tmp_path / "inbox", {})
     size = -(-log.num_rows // FILES)
     for n in range(FILES):
         pq.write_table(log.slice(n * size, size), inbox / f"{n}.parquet")
@@ -76,7 +77,8 @@ def test_live_table(spark, request, odd_tables, path, kind, stream, sql):
 
 
 def test_a_store_takes_in_the_other_logs(spark, odd_tables, log_stream, path):
-    live = follow_with_stops(partial(LiveStore, spark, path, "MONGO", load_table(spark, odd_tables, "grade_rows")), log_stream)
+    rows = load_table(spark, odd_tables, "grade_rows")
+    live = follow_with_stops(partial(LiveStore, spark, path, "MONGO", rows), log_stream)
     assert_same_rows(live.read(), run_sql(grades_sql.DOCUMENT_STORE_CAUGHT_UP, odd_tables))
 
 
@@ -91,7 +93,8 @@ def test_log_lines_are_ingested_once(spark, odd_tables, tmp_path, path):
     live = follow_with_stops(partial(LiveLog, spark, path), stream)
     parsed = [(row, read_entry(row.line)) for row in rows]
     assert_same_rows(live.read(), {(row.store, *entry[:-1]) for row, entry in parsed if not entry.reject_reason})
-    assert_same_rows(live.quarantine(), [(row.store, row.line, e.reject_reason) for row, e in parsed if e.reject_reason])
+    malformed = [(row.store, row.line, entry.reject_reason) for row, entry in parsed if entry.reject_reason]
+    assert_same_rows(live.quarantine(), malformed)
 
 
 def test_pass_rates_follow_exports_that_arrive_between_runs(spark, lectern, odd_tables, tmp_path, path):
