@@ -65,11 +65,15 @@ def write_cluster_model(articles: DataFrame, analyzer: Analyzer, path: str, k: i
 
 
 def _seeds(vectors: DataFrame, k: int) -> DataFrame:
-    """Means made of ``k`` different articles, drawn with odds that grow with their terms and their copies."""
+    """Means made of ``k`` different articles, drawn at random.
+
+    A stub makes a poor seed, and a large group of copies needs one of its own, so both count in the odds.
+    """
     contents = vectors.groupBy("file_name").agg(
         F.bit_xor(F.xxhash64("term", F.col("weight").cast("float"))).alias("content"), F.count("*").alias("terms")
     )
-    distinct = contents.groupBy("content").agg(F.min("file_name").alias("file_name"), F.sum("terms").alias("odds"))
+    odds = F.count("*") * F.sum(F.sqrt("terms"))
+    distinct = contents.groupBy("content").agg(F.min("file_name").alias("file_name"), odds.alias("odds"))
     uniform = (F.pmod(F.xxhash64("content"), F.lit(2**52)) + 1) / 2**52
     drawn = [row.file_name for row in distinct.orderBy(-F.log(uniform) / F.col("odds"), "file_name").take(k)]
     cluster = F.array_position(F.lit(drawn).cast("array<string>"), F.col("file_name")) - 1

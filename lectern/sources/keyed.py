@@ -37,6 +37,11 @@ class KeyedTable:
     def marks(self) -> dict:
         return self.folder.marks
 
+    @property
+    def layers(self) -> int:
+        """The most commits whose files make up any one bucket."""
+        return max(len(self.folder.parts.get(str(bucket), [])) for bucket in range(self.buckets))
+
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
         """The whole table, or the given buckets of it."""
         return self.folder.read(map(str, range(self.buckets) if buckets is None else buckets), self.schema)
@@ -77,6 +82,10 @@ class KeyedTable:
         """Add those of ``rows`` (one per key) whose key is not stored yet. No stored file is rewritten."""
         if self.exists:
             rows = null_safe_join(rows, self.read(self._buckets_of(rows)), self.key, "left_anti")
+        self.append(rows, journals, marks)
+
+    def append(self, rows: DataFrame, journals: Journals | None = None, marks: dict | None = None) -> None:
+        """Add one more layer of files to the buckets. Keys that are already stored are the reader's to combine."""
         self._commit(rows, [], journals, marks)
 
     def by_bucket(self, rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lectern.corpus import cooccurrence, counts, positions
 from lectern.functions.terms import Analyzer
 from lectern.sources.keyed import KeyedTable
-from lectern.streaming.live_table import KEPT_VERSIONS, LiveAggregate
+from lectern.streaming.live_table import KEPT_VERSIONS, LayeredAggregate, LiveAggregate
 
 
 class LiveWordCounts(LiveAggregate):
@@ -49,7 +49,7 @@ class LiveLatestWords(LiveAggregate):
         return positions.newest_per_position(rows)
 
 
-class LiveCooccurrence(LiveAggregate):
+class LiveCooccurrence(LayeredAggregate):
     """The symmetric matrix of all words that stand one or two places apart."""
 
     schema = "word string, neighbor string, n bigint"

@@ -79,3 +79,7 @@ class LiveLog(LiveTable):
             entries = parsed.where("reject_reason IS NULL").select(self.key).distinct()
             malformed = parsed.where("reject_reason IS NOT NULL").select("store", "line", "reject_reason")
             self.table.insert_new(entries, {"quarantine": malformed}, marks)
+
+    def after_commit(self) -> None:
+        if self.table.layers > self.max_layers:
+            self.table.replace(self.table.read())

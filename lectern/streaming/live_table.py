@@ -21,6 +21,8 @@ class LiveTable(ABC):
 
     schema: str
     key: list[str]
+    # A table that batches append to is rewritten as one layer of files when it has this many.
+    max_layers = 16
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.table = KeyedTable(spark, path, self.schema, self.key, buckets)
@@ -55,7 +57,7 @@ class LiveTable(ABC):
         """Change the table for one batch, in a single commit that sets ``marks``."""
 
     def after_commit(self) -> None:
-        """Publish what is derived from the table. May run twice for one batch."""
+        """Tidy up, or publish what is derived from the table. May run twice for one batch."""
 
 
 class LiveAggregate(LiveTable):
@@ -79,3 +81,19 @@ class LiveAggregate(LiveTable):
 
     def _fold(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return self.combine(self.table.by_bucket(stored.unionByName(changes)))
+
+
+class LayeredAggregate(LiveAggregate):
+    """A live aggregate so large, and so widely touched by every batch, that folding each one in would not pay.
+
+    A batch only appends its summary. The layers are combined when they are read, and for good every few batches.
+    """
+
+    def read(self) -> DataFrame:
+        return self.combine(self.table.read()) if self.table.layers > 1 else self.table.read()
+
+    def commit(self, batch: DataFrame, marks: dict) -> None:
+        if self.table.layers < self.max_layers:
+            self.table.append(self.summarise(batch), marks=marks)
+        else:
+            self.table.replace(self._fold(self.table.read(), self.summarise(batch)), marks=marks)

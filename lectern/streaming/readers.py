@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lectern.grades.log_text import store_of_file
+from lectern.session import parallelism
 from lectern.sources.tables import SCHEMAS
 from lectern.sources.text_files import file_name
 
+_BATCH_BYTES_PER_CORE = 512 << 20
+
 
 def table_stream(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files with the schema of the named table."""
@@ -32,4 +35,7 @@ def log_line_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    """Without a number of files a batch is limited in bytes, so that a large backlog is committed piece by piece."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * parallelism(spark))

@@ -11,7 +11,7 @@ import pytest
 from lectern.corpus import cooccurrence, counts
 from lectern.enrollment import registry
 from lectern.functions.terms import Analyzer
-from lectern.learning import centrality, embeddings, passing, related, topics
+from lectern.learning import centrality, clusters, embeddings, passing, related, topics
 from lectern.plans import corpus, corpus_sql, enrollment, enrollment_sql, learning
 from lectern.plans.inputs import load_articles
 from lectern.sources.scratch import materialize
@@ -133,6 +133,14 @@ def test_clusters_are_settled_and_explain_most_of_what_ten_can(spark, data_dir):
     np.testing.assert_allclose(placed.distance, nearest, atol=1e-6)
 
 
+def test_large_groups_of_short_copies_get_clusters_of_their_own(spark, tmp_path):
+    dice = random.Random(2)
+    long_articles = [" ".join(str(dice.randrange(3000)) for _ in range(100)) for _ in range(60)]
+    articles = articles_of(spark, ["stub", "gone", "moved"] * 40 + long_articles)
+    members = clusters.write_cluster_model(articles, Analyzer(), str(tmp_path / "model"))
+    assert members.where("int(split_part(file_name, '.', 1)) < 120 AND distance = 0").count() == 120
+
+
 def test_topics_recover_planted_subjects(spark):
     dice, subjects = random.Random(1), ["kag", "lom", "nup"]
     vocabulary = {subject: [subject + ending for ending in "bcdfghjkmnpr"] for subject in subjects}

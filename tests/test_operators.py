@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lectern.grades import replay
 from lectern.operators import sequences
 from lectern.operators.joins import SALT, Lookup, Salting, lookup_join
+from lectern.operators.picks import top_per_key
 from lectern.operators.sequences import SEGMENT, Sequences
 from lectern.session import BROADCAST_BYTES
 from lectern.sources.scratch import materialize
@@ -72,6 +73,14 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, large_scale_plans, how)
     assert_same_rows(joined, skewed.join(lookup, ["key"], how))
 
 
+@pytest.mark.parametrize("k, cut_early_by", [(3, "Partial"), (1500, "_task")])
+def test_top_rows_are_cut_before_a_key_meets_in_one_task(skewed, k, cut_early_by):
+    top = top_per_key(skewed, ["key"], [F.desc("id")], k)
+    ranked = skewed.withColumn("place", F.rank().over(Window.partitionBy("key").orderBy(F.desc("id"))))
+    assert cut_early_by in physical_plan(top)
+    assert_same_rows(top, ranked.where(F.col("place") <= k))
+
+
 def test_a_lookup_is_judged_by_its_uncompressed_size(spark):
     compressible = materialize(spark.range(100).selectExpr("id", "repeat('x', 10000) AS text"))
     with session_settings(spark, {BROADCAST_BYTES.name: 500_000}):

@@ -33,6 +33,12 @@ def follow_with_stops(open_table: Callable[[], LiveTable], stream) -> LiveTable:
     return open_table()
 
 
+@pytest.fixture(autouse=True)
+def few_layers(monkeypatch):
+    """Three batches are enough to both add layers and merge them."""
+    monkeypatch.setattr(LiveTable, "max_layers", 2)
+
+
 @pytest.fixture
 def article_stream(spark, odd_tables, tmp_path):
     """Spark passes over files whose name starts with a dot, so the one such article is renamed."""
@@ -104,6 +110,15 @@ def test_pass_rates_follow_exports_that_arrive_between_runs(spark, lectern, odd_
     assert_same_rows(LivePassRates(spark, path).read(), run_sql(enrollment_sql.FACULTY_PASS_RATES, odd_tables))
 
 
+def test_a_layered_table_reads_the_same_before_and_after_its_layers_are_merged(spark, path):
+    live, batch, layers = LiveCooccurrence(spark, path), frame(spark, "focus_articles", [("1.txt", "a b")]), []
+    for batch_id in range(4):
+        live.take_batch(batch, batch_id)
+        layers.append(live.table.layers)
+        assert_same_rows(live.read(), [("a", "b", batch_id + 1), ("b", "a", batch_id + 1)])
+    assert layers == [1, 2, 1, 2]
+
+
 def test_a_stream_that_starts_over_is_refused_rather_than_ignored(spark, path):
     live, batch = LivePassRates(spark, path), frame(spark, "line string", [])
     live.take_batch(batch, 5)
