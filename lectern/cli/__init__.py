@@ -11,7 +11,7 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from lectern.cli import corpus, enrollment, grades, queries
+from lectern.cli import corpus, enrollment, grades, queries, streams
 from lectern.cli.inputs import public_functions
 from lectern.session import build_session
 
@@ -27,7 +27,7 @@ def _parser() -> argparse.ArgumentParser:
         prog="lectern", description="An input that ends in .parquet is read as a table, any other as text files."
     )
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, function in public_functions(corpus, enrollment, grades, queries).items():
+    for name, function in public_functions(corpus, enrollment, grades, queries, streams).items():
         command = commands.add_parser(name.replace("_", "-"), help=function.__doc__, description=function.__doc__)
         command.set_defaults(command=function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:

@@ -7,8 +7,6 @@ from lectern.corpus import jobs, search
 from lectern.corpus.frequency_table import FrequencyTable
 from lectern.learning.clusters import ClusterModel, write_cluster_model
 from lectern.sources.outputs import print_rows, publish_table
-from lectern.streaming.corpus import LiveCooccurrence, LiveLatestWords, LiveWordCounts
-from lectern.streaming.readers import document_stream
 
 
 def article_lines(spark: SparkSession, articles: str, output: str) -> None:
@@ -106,21 +104,3 @@ def assign_clusters(spark: SparkSession, articles: str, model: str, output: str,
     """Write the nearest saved cluster for each of some new articles."""
     saved = ClusterModel.load(spark, model)
     publish_table(saved.assign(inputs.articles(spark, articles), inputs.analyzer(spark, stop_words)), output)
-
-
-def follow_word_counts(
-    spark: SparkSession, inbox: str, table: str, stop_words: str | None = None, interval: str | None = None
-) -> None:
-    """Keep word counts, document frequencies and the top 50 current as article files arrive."""
-    counts = LiveWordCounts(spark, table, inputs.analyzer(spark, stop_words))
-    counts.follow(document_stream(spark, inbox), interval).awaitTermination()
-
-
-def follow_latest_words(spark: SparkSession, inbox: str, table: str, interval: str | None = None) -> None:
-    """Keep the newest document's word per position current as article files arrive."""
-    LiveLatestWords(spark, table).follow(document_stream(spark, inbox), interval).awaitTermination()
-
-
-def follow_cooccurrence(spark: SparkSession, inbox: str, table: str, interval: str | None = None) -> None:
-    """Keep the co-occurrence matrix current as article files arrive."""
-    LiveCooccurrence(spark, table).follow(document_stream(spark, inbox), interval).awaitTermination()

@@ -9,8 +9,6 @@ from lectern.sources.outputs import print_rows, publish_table
 from lectern.sources.scratch import materialize
 from lectern.sources.tables import read_table
 from lectern.sources.versioned import VersionedFolder
-from lectern.streaming.enrollment import LivePassRates
-from lectern.streaming.readers import line_stream
 
 
 def attendance(spark: SparkSession, exports: str, output: str, more_students_than: int = 0) -> None:
@@ -33,11 +31,15 @@ def student_details(spark: SparkSession, exports: str, output: str, preview: boo
     jobs.write_student_details(inputs.export_lines(spark, exports), output, jobs.PREVIEW_ROWS if preview else None)
 
 
-def load_exports(spark: SparkSession, exports: str, table: str, legacy_exports: str | None = None) -> None:
-    """Add exports to the typed table, honouring quotes and setting broken lines aside."""
+def load_exports(
+    spark: SparkSession, exports: str, table: str, legacy_exports: str | None = None, snapshot: str | None = None
+) -> None:
+    """Add exports to the typed table, setting broken lines aside. SNAPSHOT gets a plain Parquet copy of the table."""
     paths = {"current": exports, "legacy": legacy_exports}
     lines = {layout: inputs.numbered_export_lines(spark, path) for layout, path in paths.items() if path}
-    jobs.load_exports(lines, VersionedFolder(spark, table))
+    loaded = jobs.load_exports(lines, VersionedFolder(spark, table))
+    if snapshot:
+        publish_table(loaded, snapshot)
 
 
 def train_pass_model(spark: SparkSession, enrollments: str, output: str) -> None:
@@ -49,8 +51,3 @@ def predict_passes(spark: SparkSession, enrollments: str, model: str, output: st
     """Score enrollments with a saved pass model."""
     attempts = materialize(passing.attempts(read_table(spark, "enrollments", enrollments)))
     publish_table(passing.PassModel.load(model).score(attempts), output)
-
-
-def follow_pass_rates(spark: SparkSession, inbox: str, table: str, interval: str | None = None) -> None:
-    """Keep the teachers' pass rates current as CSV exports arrive."""
-    LivePassRates(spark, table).follow(line_stream(spark, inbox), interval).awaitTermination()

@@ -1,7 +1,7 @@
 """Commands over the grade stores.
 
-``stores`` is the folder in which the stores keep their tables. ``rows`` and ``log`` are Parquet tables that they
-start from.
+``stores`` is the folder in which the stores keep their tables. They start from ``rows``, a Parquet table, and from
+``log``, a Parquet table or a folder of text logs.
 """
 
 from datetime import datetime
@@ -16,8 +16,6 @@ from lectern.grades.script_text import parse_script
 from lectern.grades.scripts import answer_gets
 from lectern.sources.outputs import print_rows
 from lectern.sources.tables import read_table
-from lectern.streaming.grades import LiveActivity, LiveGrades, LiveLog, LiveStore
-from lectern.streaming.readers import log_line_stream, table_stream
 
 Store = Literal["HIVE", "MONGO", "SQL"]
 _USUAL_STEPS = [f"{target}:{source}" for target, source in merges.USUAL_CHAIN]
@@ -54,8 +52,8 @@ def rebuild_store(spark: SparkSession, logs: str, table: str, output: str) -> No
 
 
 def reconcile(spark: SparkSession, logs: list[str], output: str) -> None:
-    """Write the last-writer-wins grade of every key, over any number of log tables."""
-    jobs.write_reconciled([read_table(spark, "oplog", path) for path in logs], output)
+    """Write the last-writer-wins grade of every key, over any number of logs."""
+    jobs.write_reconciled([inputs.log(spark, path) for path in logs], output)
 
 
 def create_grade_table(spark: SparkSession, enrollments: str, table: str) -> None:
@@ -121,26 +119,3 @@ def maintain(
 def get_grade(spark: SparkSession, stores: str, store: Store, sid: str, course: str) -> None:
     """Print one key's row from a store's table, if it has one."""
     print_rows(inputs.stores(spark, stores, None, None).table(store).get(sid, course))
-
-
-def follow_grades(spark: SparkSession, inbox: str, table: str, interval: str | None = None) -> None:
-    """Keep the last-writer-wins grades current as Parquet files of log entries arrive."""
-    LiveGrades(spark, table).follow(table_stream(spark, "oplog", inbox), interval).awaitTermination()
-
-
-def follow_store(
-    spark: SparkSession, inbox: str, table: str, store: Store, rows: str, interval: str | None = None
-) -> None:
-    """Merge the other stores' arriving log entries into one store's table."""
-    live = LiveStore(spark, table, store, read_table(spark, "grade_rows", rows))
-    live.follow(table_stream(spark, "oplog", inbox), interval).awaitTermination()
-
-
-def follow_activity(spark: SparkSession, inbox: str, table: str, interval: str | None = None) -> None:
-    """Keep each store's operations per hour current as log entries arrive."""
-    LiveActivity(spark, table).follow(table_stream(spark, "oplog", inbox), interval).awaitTermination()
-
-
-def follow_log_lines(spark: SparkSession, inbox: str, table: str, interval: str | None = None) -> None:
-    """Take arriving text logs into a typed table, each distinct entry once."""
-    LiveLog(spark, table).follow(log_line_stream(spark, inbox), interval).awaitTermination()

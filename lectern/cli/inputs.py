@@ -5,12 +5,14 @@ from collections.abc import Callable
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lectern.functions.terms import Analyzer
-from lectern.grades.log_text import read_log_files
+from lectern.grades.log_text import log_entries, read_log_files
 from lectern.grades.script_text import read_script_files
 from lectern.grades.stores import GradeStores
-from lectern.sources.tables import read_table, spread
+from lectern.sources.scratch import materialize
+from lectern.sources.tables import SCHEMAS, empty_table, read_table, spread
 from lectern.sources.text_files import read_documents, read_lines, read_numbered_lines
 
 
@@ -34,6 +36,11 @@ def analyzer(spark: SparkSession, stop_words: str | None) -> Analyzer:
     return Analyzer.from_lines(_table_or_text(spark, stop_words, "stop_lines", read_lines))
 
 
+def phrases(spark: SparkSession, path: str) -> DataFrame:
+    """One phrase per line, numbered through all the files."""
+    return read_numbered_lines(spark, path, F.lit("")).selectExpr("line_no AS phrase_id", "line AS phrase")
+
+
 def export_lines(spark: SparkSession, path: str) -> DataFrame:
     return _table_or_text(spark, path, "enrollment_lines", read_lines)
 
@@ -46,14 +53,28 @@ def log_lines(spark: SparkSession, path: str) -> DataFrame:
     return _table_or_text(spark, path, "oplog_lines", read_log_files)
 
 
+def log(spark: SparkSession, path: str) -> DataFrame:
+    """Text logs are parsed once, since the jobs on logs scan their input several times."""
+    if _is_table(path):
+        return read_table(spark, "oplog", path)
+    return materialize(log_entries(read_log_files(spark, path)))
+
+
 def script_lines(spark: SparkSession, path: str) -> DataFrame:
     return _table_or_text(spark, path, "script_lines", read_script_files)
 
 
-def stores(spark: SparkSession, path: str, rows: str | None, log: str | None) -> GradeStores:
-    given_rows = read_table(spark, "grade_rows", rows) if rows else None
-    return GradeStores(spark, path, given_rows, read_table(spark, "oplog", log) if log else None)
+def grade_rows(spark: SparkSession, path: str | None) -> DataFrame:
+    return read_table(spark, "grade_rows", path) if path else empty_table(spark, SCHEMAS["grade_rows"])
+
+
+def stores(spark: SparkSession, path: str, rows_path: str | None, log_path: str | None) -> GradeStores:
+    return GradeStores(spark, path, grade_rows(spark, rows_path), log(spark, log_path) if log_path else None)
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
 
 def _table_or_text(spark: SparkSession, path: str, table: str, read_text: Callable[..., DataFrame]) -> DataFrame:
-    return spread(read_table(spark, table, path)) if path.rstrip("/").endswith(".parquet") else read_text(spark, path)
+    return spread(read_table(spark, table, path)) if _is_table(path) else read_text(spark, path)

@@ -1,12 +1,33 @@
-"""The command that runs a named query."""
+"""The commands that run a named query, and that build the folder of tables it runs on."""
+
+from typing import Literal
 
 from pyspark.sql import SparkSession
 
+from lectern.cli import inputs
 from lectern.cli.inputs import public_functions
 from lectern.plans import corpus, enrollment, grades, learning
 from lectern.sources.outputs import print_rows, publish_table
+from lectern.sources.text_files import read_lines
 
 QUERIES = public_functions(corpus, enrollment, grades, learning)
+# The input tables that can be made from text files, and how.
+_TEXT_READERS = {
+    "articles": inputs.articles,
+    "focus_articles": inputs.articles,
+    "stop_lines": read_lines,
+    "search_phrases": inputs.phrases,
+    "enrollment_lines": inputs.numbered_export_lines,
+    "legacy_enrollment_lines": inputs.numbered_export_lines,
+    "oplog_lines": inputs.log_lines,
+    "oplog": inputs.log,
+}
+TextTable = Literal[*_TEXT_READERS]
+
+
+def import_table(spark: SparkSession, table: TextTable, files: str, data_dir: str) -> None:
+    """Turn text files into one of the input tables of the named queries."""
+    publish_table(_TEXT_READERS[table](spark, files), f"{data_dir}/{table}.parquet")
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:

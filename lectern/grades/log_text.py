@@ -13,6 +13,7 @@ from lectern.sources.text_files import read_numbered_lines
 ENTRY_FIELDS = ["op_id", "op", "sid", "course", "grade", "ts"]
 # How a line spells a missing grade.
 NO_GRADE = "None"
+_WHOLE_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{6})?\z"
 
 
 def store_of_file() -> Column:
@@ -57,6 +58,17 @@ def parse_log(lines: DataFrame) -> DataFrame:
     return judged.select(*lines.columns, *fields, "reject_reason")
 
 
+def log_entries(lines: DataFrame) -> DataFrame:
+    """The well-formed ones of ``line_id, store, line`` as a log table, which every job on logs can take.
+
+    A time that is cut off or unreadable becomes null. Entry ids keep each store's order and are unique overall.
+    """
+    entry_id = F.col("line_id") * len(STORES) + F.array_position(F.lit(STORES), F.col("store"))
+    ts = F.when(F.col("ts").rlike(_WHOLE_TIME), F.col("ts").try_cast("timestamp_ntz"))
+    accepted = parse_log(lines).where("reject_reason IS NULL").withColumn("ts", ts)
+    return accepted.select(entry_id.alias("entry_id"), "store", *ENTRY_FIELDS)
+
+
 def log_line(time_text: Column) -> Column:
     """An entry as a line of its log."""
     grade, time = F.coalesce("grade", F.lit(NO_GRADE)), F.coalesce(time_text, F.lit(""))

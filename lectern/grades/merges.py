@@ -48,7 +48,7 @@ def merge(stores: GradeStores, target: str, source: str, merge_time: datetime |
     Nothing happens if the log has not grown since it was last merged. The warehouse store needs ``merge_time``.
     """
     check_merges([(target, source)])
-    mark = {f"merged {source} up to": stores.last_entry_id(source)}
+    mark = {f"merged {source} up to": stores.last_ids(source)}
     _replay(stores, target, stores.log(source), OWN_RULES[target], merge_time, _next_id(stores), mark)
     return stores.rows(target)
 
@@ -63,7 +63,8 @@ def exchange(stores: GradeStores, merges: Merges, merge_time: datetime | None =
         raise ValueError("merges that run side by side need different targets")
     runs = []
     for target, source in merges:
-        log, mark = stores.log(source).where("merge_no = 0"), {f"merged {source} up to": stores.last_given_id(source)}
+        log = stores.log(source).where("merge_no = 0")
+        mark = {f"merged {source} up to": [stores.last_ids(source)[0], 0]}
         runs.append(partial(_replay, stores, target, log, OWN_RULES[target], merge_time, _next_id(stores), mark))
     concurrently(stores.spark, *runs)
     return union_all(stores.merged_entries(target) for target, _ in merges)
@@ -107,7 +108,7 @@ def rebuild_from_text(lines: DataFrame, table_path: str, output: str) -> DataFra
 
 
 def _next_id(stores: GradeStores) -> int:
-    return 1 + max(map(stores.last_entry_id, STORES))
+    return 1 + max(last for store in STORES for last in stores.last_ids(store))
 
 
 def _replay(
@@ -132,5 +133,5 @@ def _replay(
     offset, stride = next_id + STORES.index(target), len(STORES)
     ids = [f"{offset} + {stride} * number AS entry_id", "number AS op_id", "entry_id AS source_entry_id"]
     entries = run.scan(number=row_number()).rows.selectExpr(*ids, "op", *ROW_COLUMNS)
-    last_id = offset + stride * run.size if run.size else stores.last_entry_id(target)
+    last_id = offset + stride * run.size if run.size else None
     stores.commit_merge(target, rows_after(history, KEY, ["replayed", *_LOG_ORDER]), entries, last_id, mark)

@@ -49,18 +49,15 @@ class GradeStores:
         given = of_store(self._given_log, store).withColumn("merge_no", F.lit(0))
         return given.unionByName(self.merged_entries(store).drop("source_entry_id"))
 
-    def last_entry_id(self, store: str) -> int:
-        """The id at which the store's log ends, 0 if it is empty."""
-        return max(self.last_given_id(store), self.table(store).marks.get("last_entry_id", 0))
+    def last_ids(self, store: str) -> list[int]:
+        """The ids of the store's last given entry and last merged entry, or 0. They change when its log grows."""
+        return [self._given_ends.get(store, 0), self.table(store).marks.get("last_entry_id", 0)]
 
-    def last_given_id(self, store: str) -> int:
-        return self._given_ends.get(store, 0)
-
-    def commit_merge(self, store: str, rows: DataFrame, entries: DataFrame, last_id: int, marks: dict) -> None:
-        """Replace a store's rows and append to its log, whose ids then reach up to ``last_id``, in one step."""
+    def commit_merge(self, store: str, rows: DataFrame, entries: DataFrame, last_id: int | None, marks: dict) -> None:
+        """Replace a store's rows and append to its log in one step. ``last_id`` is None if there are no entries."""
         table = self.table(store)
         entries = entries.withColumns({"store": F.lit(store), "merge_no": F.lit(table.folder.version + 1)})
-        table.replace(rows, {"log": entries}, marks | {"last_entry_id": last_id})
+        table.replace(rows, {"log": entries}, marks | {"last_entry_id": last_id or self.last_ids(store)[1]})
 
     def all_rows(self) -> DataFrame:
         return union_all(self.rows(store).select(F.lit(store).alias("store"), "*") for store in STORES)

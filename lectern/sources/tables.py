@@ -35,9 +35,9 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, name, f"{data_dir}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, name: str, *paths: str) -> DataFrame:
-    """Parquet files or folders with the schema of the named table, as one input."""
-    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """A Parquet file or folder with the schema of the named table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

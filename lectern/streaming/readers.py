@@ -17,6 +17,11 @@ def table_stream(spark: SparkSession, name: str, folder: str, files_per_batch: i
     return _reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
 
 
+def log_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files of log entries."""
+    return table_stream(spark, "oplog", folder, files_per_batch)
+
+
 def document_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``file_name, body``: text files, each arriving once and whole."""
     files = _reader(spark, files_per_batch).text(folder, wholetext=True)

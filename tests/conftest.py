@@ -11,11 +11,12 @@ from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any time that passes through the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

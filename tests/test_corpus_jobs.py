@@ -106,12 +106,6 @@ def test_stored_frequencies_follow_a_series_of_batches(spark, tmp_path):
     assert_same_rows(table.read(), [("cat", 1), ("fox", 1), ("owl", 1)])
 
 
-def test_a_named_query_runs_from_the_command_line(lectern, small_tables):
-    assert len(lectern("query", "top_words", small_tables)) == 50
-    with pytest.raises(SystemExit, match="unknown query"):
-        lectern("query", "load_table", small_tables)
-
-
 @pytest.mark.parametrize(
     "operator, shuffles",
     [(counts.term_frequency, 0), (counts.term_positions, 0), (counts.document_frequency, 1), (counts.word_counts, 2)],

@@ -98,6 +98,16 @@ def test_a_restarted_merge_applies_and_logs_nothing_twice(lectern, odd_tables, o
     assert len(lectern("get-grade", tmp_path / "stores", "SQL", sid, course)) == 1
 
 
+def test_a_merge_runs_again_once_its_source_has_grown(spark, tmp_path):
+    def stores(*entries: tuple) -> GradeStores:
+        log = [(entry_id, store, 1, "SET", f"s{entry_id}", "C1", "A", None) for entry_id, store in entries]
+        return GradeStores(spark, str(tmp_path), log=frame(spark, "oplog", log))
+
+    merges.merge(stores((1, "SQL"), (90, "HIVE")), "SQL", "HIVE")
+    assert merges.merge(stores((1, "SQL"), (90, "HIVE")), "MONGO", "SQL").count() == 2
+    assert merges.merge(stores((1, "SQL"), (90, "HIVE"), (2, "SQL")), "MONGO", "SQL").count() == 3
+
+
 @pytest.mark.parametrize(
     "target, source, complaint",
     [

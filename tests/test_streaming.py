@@ -53,7 +53,7 @@ def log_stream(spark, odd_tables, tmp_path):
     size = -(-log.num_rows // FILES)
     for n in range(FILES):
         pq.write_table(log.slice(n * size, size), inbox / f"{n}.parquet")
-    return readers.table_stream(spark, "oplog", str(inbox), 1)
+    return readers.log_stream(spark, str(inbox), 1)
 
 
 @pytest.fixture
@@ -106,8 +106,21 @@ def test_log_lines_are_ingested_once(spark, odd_tables, tmp_path, path):
 def test_pass_rates_follow_exports_that_arrive_between_runs(spark, lectern, odd_tables, tmp_path, path):
     lines = [row.line + "\n" for row in table_rows(odd_tables, "enrollment_lines")]
     for n in range(3):
-        lectern("follow-pass-rates", write_files(tmp_path / "inbox", {f"{n}.csv": "".join(lines[n::3])}), path)
-    assert_same_rows(LivePassRates(spark, path).read(), run_sql(enrollment_sql.FACULTY_PASS_RATES, odd_tables))
+        inbox = write_files(tmp_path / "inbox", {f"{n}.csv": "".join(lines[n::3])})
+        lectern("follow", "pass-rates", inbox, path, "--snapshot", tmp_path / str(n))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "2")), run_sql(enrollment_sql.FACULTY_PASS_RATES, odd_tables))
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, path):
+    inbox, live = write_files(tmp_path / "inbox", {"5.txt": "old words"}), LiveLatestWords(spark, path)
+    running = live.follow(readers.document_stream(spark, str(inbox)), "100 milliseconds")
+    try:
+        running.processAllAvailable()
+        (write_files(tmp_path / "draft", {"9.txt": "new"}) / "9.txt").rename(inbox / "9.txt")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(live.read(), [(0, 9, "new"), (1, 5, "words")])
 
 
 def test_a_layered_table_reads_the_same_before_and_after_its_layers_are_merged(spark, path):
