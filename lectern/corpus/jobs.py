@@ -14,7 +14,7 @@ from lectern.functions.terms import Analyzer
 from lectern.operators.joins import union_all
 from lectern.session import concurrently
 from lectern.sources.locations import Location
-from lectern.sources.outputs import delimited, publish_lines, publishing
+from lectern.sources.outputs import delimited, is_finished, publish_lines, publishing
 from lectern.sources.scratch import materialize
 
 INDEX_FILES = 5
@@ -122,8 +122,8 @@ def run_chain(
 ) -> DataFrame:
     """Run the seven jobs, each into its own folder below ``output``, and return ``job, n_rows``.
 
-    A job whose folder exists is finished and is skipped, so a stopped chain goes on where it was. Branches
-    that do not read each other's output run side by side.
+    A job whose output is finished is skipped, so a stopped chain goes on where it was. Branches that do
+    not read each other's output run side by side.
     """
     spark = articles.sparkSession
     branches = [
@@ -151,5 +151,5 @@ def run_chain(
 
 def _run_unfinished(output: Location, jobs: dict[str, Callable[[str], DataFrame]]) -> None:
     for name, job in jobs.items():
-        if not (output / name).exists():
+        if not is_finished(output / name):
             job((output / name).path)

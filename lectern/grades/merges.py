@@ -32,7 +32,7 @@ from lectern.operators.sequences import Sequences, numbered, row_number
 from lectern.session import concurrently
 from lectern.sources.keyed import KeyedTable
 from lectern.sources.outputs import publishing
-from lectern.sources.scratch import materialize
+from lectern.sources.scratch import materialize, materialized
 
 USUAL_CHAIN: Merges = [("HIVE", "SQL"), ("SQL", "HIVE"), ("SQL", "MONGO"), ("MONGO", "HIVE"), ("HIVE", "SQL")]
 RING: Merges = [("HIVE", "SQL"), ("SQL", "MONGO"), ("MONGO", "HIVE")]
@@ -127,11 +127,11 @@ def _replay(
         return
     now = local_time(merge_time) if merge_time else F.lit(None)
     rows = stores.rows(target).withColumn("clock", F.coalesce("ts", local_time(rules.undated_as)))
-    history = materialize(merge_history(rows, writes(log).drop("store"), KEY, _LOG_ORDER, rules, now, now))
-    run = Sequences.of(history.where("replayed"), ["replayed"], [*_LOG_ORDER, "original"])
     # The stores take turns at the ids, so that merges running side by side never use the same one.
     offset, stride = next_id + STORES.index(target), len(STORES)
     ids = [f"{offset} + {stride} * number AS entry_id", "number AS op_id", "entry_id AS source_entry_id"]
-    entries = run.scan(number=row_number()).rows.selectExpr(*ids, "op", *ROW_COLUMNS)
-    last_id = offset + stride * run.size if run.size else None
-    stores.commit_merge(target, rows_after(history, KEY, ["replayed", *_LOG_ORDER]), entries, last_id, mark)
+    with materialized(merge_history(rows, writes(log).drop("store"), KEY, _LOG_ORDER, rules, now, now)) as history:
+        run = Sequences.of(history.where("replayed"), ["replayed"], [*_LOG_ORDER, "original"])
+        entries = run.scan(number=row_number()).rows.selectExpr(*ids, "op", *ROW_COLUMNS)
+        last_id = offset + stride * run.size if run.size else None
+        stores.commit_merge(target, rows_after(history, KEY, ["replayed", *_LOG_ORDER]), entries, last_id, mark)

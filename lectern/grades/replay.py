@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lectern.functions.batches import python_rows
 from lectern.grades.model import Rules
 from lectern.operators.picks import last_per_key
-from lectern.operators.sequences import SEGMENT, Sequences, max_before, min_before, previous
+from lectern.operators.sequences import HOT, SEGMENT, Sequences, max_before, min_before, previous
 
 
 def as_steps(rows: DataFrame, writes: DataFrame) -> DataFrame:
@@ -46,9 +46,9 @@ def command_clock(rules: dict[str, Rules], position: Column) -> Column:
 def survivors(steps: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """The SET that each key is left with under *newer wins*. Cheaper than ``newer_wins`` if only the end counts."""
     sequences = Sequences.of(steps, key, order)
-    if sequences.hot is not None:
-        shortened = _digest(sequences.segmented.where(sequences.hot), [*key, SEGMENT], order)
-        steps = steps.where(~sequences.hot).unionByName(shortened.drop(SEGMENT))
+    if sequences.any_hot:
+        shortened = _digest(sequences.segmented.where(HOT), [*key, SEGMENT], order)
+        steps = sequences.segmented.where(f"NOT {HOT}").unionByName(shortened).drop(HOT, SEGMENT)
     return _digest(steps, key, order).where("op = 'SET'")
 
 
@@ -57,15 +57,15 @@ def newer_wins(steps: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     sequences = Sequences.of(steps, key, order)
     segment = [*key, SEGMENT]
     nothing = F.lit(None).cast(steps.schema["clock"].dataType)
-    if sequences.hot is None:
-        entering = sequences.segmented.withColumn("held", nothing)
-    else:
-        digests = _digest(sequences.segmented.where(sequences.hot), segment, order)
+    if sequences.any_hot:
+        digests = _digest(sequences.segmented.where(HOT), segment, order)
         walked = _walk(digests.withColumn("held", nothing), key, order)
         openings = walked.groupBy(segment).agg(F.min_by("held", F.struct(*order)).alias("held"))
         entering = sequences.attach(sequences.segmented, openings)
+    else:
+        entering = sequences.segmented.withColumn("held", nothing)
     applied = F.coalesce(F.col("held") < F.col("clock"), F.col("op") == "SET")
-    return _walk(entering, segment, order).withColumn("applied", applied).drop("held", SEGMENT)
+    return _walk(entering.drop(HOT), segment, order).withColumn("applied", applied).drop("held", SEGMENT)
 
 
 def differing_wins(steps: DataFrame, key: list[str], order: list[str], new_clock: Column) -> DataFrame:

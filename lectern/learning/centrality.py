@@ -5,12 +5,12 @@ symmetric and positive definite under the inner product weighted by ``1 / total`
 apply, and need about a fifth of the passes over the graph that power iteration does.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lectern.corpus.cooccurrence import with_totals, word_totals
 from lectern.operators.matrices import SparseMatrix
-from lectern.sources.scratch import materialize
+from lectern.sources.scratch import IterationState, materialize
 
 _MAX_PASSES = 500
 
@@ -33,36 +33,42 @@ def word_rank(neighbor_counts: DataFrame, damping: float = 0.85, tolerance: floa
     score = F.col("total") * (damping / weight)
     residual = teleport - (1 - damping) * score
     state = totals.drop("word").withColumns({"score": score, "residual": residual, "direction": residual})
+    states = IterationState()
     with SparseMatrix(materialize(steps), words, 1) as walk:
         for _ in range(_MAX_PASSES):
-            state, worst_residual = _improve(state, walk, damping)
-            if worst_residual <= tolerance * teleport:
+            state = states.advance(_with_image(state, walk, damping))
+            sums = _inner_products(state)
+            if sums.worst_residual <= tolerance * teleport:
                 return totals.join(state.select("id", "score"), "id").select("word", "score")
+            state = _step(state, sums)
     raise RuntimeError(f"no convergence to a tolerance of {tolerance} in {_MAX_PASSES} passes")
 
 
-def _improve(state: DataFrame, walk: SparseMatrix, damping: float) -> tuple[DataFrame, float]:
-    """One conjugate-gradient step. Also returns the greatest residual before it."""
+def _with_image(state: DataFrame, walk: SparseMatrix, damping: float) -> DataFrame:
+    """Add ``image``, the system's matrix times the search direction: the one pass over the graph per step."""
     walked = walk.times(state, [F.col("direction")]).join(state.hint("shuffle_hash"), "id")
-    image = F.expr(f"direction - {damping!r}D * product[0]")
-    state = materialize(walked.withColumn("image", image).drop("product"), compress=False)
-    worst, residual_norm, curvature, overlap, image_norm = state.selectExpr(
-        "max(abs(residual))",
-        "sum(residual * residual / total)",
-        "sum(direction * image / total)",
-        "sum(residual * image / total)",
-        "sum(image * image / total)",
+    return walked.selectExpr(*state.columns, f"direction - {damping!r}D * product[0] AS image")
+
+
+def _inner_products(state: DataFrame) -> Row:
+    return state.selectExpr(
+        "max(abs(residual)) AS worst_residual",
+        "sum(residual * residual / total) AS residual_norm",
+        "sum(direction * image / total) AS curvature",
+        "sum(residual * image / total) AS overlap",
+        "sum(image * image / total) AS image_norm",
     ).first()
-    if curvature <= 0 or residual_norm == 0:
-        return state, worst
-    step = residual_norm / curvature
-    # The new residual's norm follows from the sums at hand, which saves a second pass.
-    momentum = 1 - step * (2 * overlap - step * image_norm) / residual_norm
-    residual = f"residual - {step!r}D * image"
+
+
+def _step(state: DataFrame, sums: Row) -> DataFrame:
+    length = sums.residual_norm / sums.curvature
+    # The new residual's norm follows from the sums at hand, which saves a second aggregation.
+    momentum = 1 - length * (2 * sums.overlap - length * sums.image_norm) / sums.residual_norm
+    residual = f"residual - {length!r}D * image"
     return state.selectExpr(
         "id",
         "total",
-        f"score + {step!r}D * direction AS score",
+        f"score + {length!r}D * direction AS score",
         f"{residual} AS residual",
         f"{residual} + {momentum!r}D * direction AS direction",
-    ), worst
+    )

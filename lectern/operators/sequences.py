@@ -9,15 +9,14 @@ the same for any cuts, and without hot keys the plan is an ordinary window.
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from lectern.operators.joins import SAMPLES_PER_SPLIT, null_safe_join, pinned
 from lectern.session import split_size
 
 SEGMENT = "_segment"
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+HOT = "_hot"
 
 
 @dataclass(frozen=True)
@@ -71,41 +70,41 @@ class Sequences:
     Scans and filters can be chained, and the rows are shuffled once for the whole chain.
     """
 
+    # The rows with two more columns: whether their key is ``HOT``, and their ``SEGMENT`` within it.
     segmented: DataFrame
     key: list[str]
     order: list[str]
     # The number of rows that the sequences were made of.
     size: int
-    # Selects the rows of the keys that were cut; None if there are none.
-    hot: Column | None
+    any_hot: bool
 
     @classmethod
     def of(cls, rows: DataFrame, key: list[str], order: list[str]) -> "Sequences":
         """Count and sample ``rows`` to find the cuts. Pass a table or a cheap view of one."""
         size = rows.count()
-        cuts = _sample_cuts(rows, key, order, size)
-        if not cuts:
-            return cls(rows.withColumn(SEGMENT, F.lit(0)), key, order, size, None)
-        hot = F.xxhash64(*key).isin({cut.key_hash for cut in cuts})
-        placed = rows.withColumn("_point", F.when(hot, _point(key, order)))
-        return cls(_with_segment(placed, [cut.point for cut in cuts]).drop("_point"), key, order, size, hot)
+        segment_size = split_size(rows.sparkSession, size)
+        cuts = _sample_cuts(rows, key, order, segment_size) if size > 2 * segment_size else None
+        if cuts is None or cuts.isEmpty():
+            return cls(rows.withColumns({HOT: F.lit(False), SEGMENT: F.lit(0)}), key, order, size, False)
+        return cls(_with_segment(rows, key, order, cuts), key, order, size, True)
 
     @property
     def rows(self) -> DataFrame:
-        return self.segmented.drop(SEGMENT)
+        return self.segmented.drop(HOT, SEGMENT)
 
     def where(self, condition: Column) -> "Sequences":
         return replace(self, segmented=self.segmented.where(condition))
 
     def scan(self, **scans: Scan) -> "Sequences":
         """Add one column per scan."""
-        segment = Window.partitionBy(*self.key, SEGMENT).orderBy(*self.order)
+        # Naming HOT here lets a later scan's filter on it pass below this window.
+        segment = Window.partitionBy(*self.key, HOT, SEGMENT).orderBy(*self.order)
         rows = self.segmented.withColumns({name: s.over(s.value, segment) for name, s in scans.items()})
-        if self.hot is None:
-            results = {name: s.combine(F.col(name), F.lit(None)) for name, s in scans.items()}
-        else:
+        if self.any_hot:
             rows = self.attach(rows, self._from_other_segments(scans))
             results = {name: s.combine(F.col(name), F.col("_outside")[name]) for name, s in scans.items()}
+        else:
+            results = {name: s.combine(F.col(name), F.lit(None)) for name, s in scans.items()}
         return replace(self, segmented=rows.withColumns(results).drop("_outside"))
 
     def attach(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ class Sequences:
 
     def _from_other_segments(self, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
-        by_segment = self.segmented.where(self.hot).groupBy(SEGMENT, *self.key)
+        by_segment = self.segmented.where(HOT).groupBy(SEGMENT, *self.key)
         summaries = by_segment.agg(*[s.summary(s.value, position).alias(name) for name, s in scans.items()])
         sequence = Window.partitionBy(*self.key).orderBy(SEGMENT)
         outside = F.struct(*[s.over(F.col(name), sequence).alias(name) for name, s in scans.items()])
@@ -137,33 +136,25 @@ def _running(value: Column, aggregate: Callable[[Column], Column], combine: Call
     return Scan(value, over_earlier_rows, lambda values, _: aggregate(values), combine)
 
 
-def _sample_cuts(rows: DataFrame, key: list[str], order: list[str], total: int) -> list[Row]:
-    """One ``key_hash, point`` for every ``split_size`` rows of a key: a few per shuffle partition at most."""
-    size = split_size(rows.sparkSession, total)
-    if total <= 2 * size:
-        return []
-    stride = min(SAMPLES_PER_SPLIT, size)
-    points = rows.select(F.xxhash64(*key).alias("key_hash"), _point(key, order).alias("point"))
-    sample = points.sample(stride / size, seed=0)
-    ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("key_hash").orderBy("point")))
-    cuts = ranked.where(F.col("rank") % stride == 0)
-    return cuts.select("key_hash", F.to_json("point", _JSON_OPTIONS).alias("point")).collect()
-
-
-def _point(key: list[str], order: list[str]) -> Column:
-    return F.struct(F.xxhash64(*key).alias("_key_hash"), *order)
+def _sample_cuts(rows: DataFrame, key: list[str], order: list[str], segment_size: int) -> DataFrame:
+    """The hot keys with their ascending ``_cuts``: one per ``segment_size`` rows, so a few per shuffle partition."""
+    stride = min(SAMPLES_PER_SPLIT, segment_size)
+    sample = rows.select(*key, F.struct(*order).alias("_cut")).sample(stride / segment_size, seed=0)
+    ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy("_cut")))
+    cuts = ranked.where(F.col("_rank") % stride == 0)
+    return pinned(cuts.groupBy(key).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))
 
 
-def _with_segment(rows: DataFrame, points: list[str]) -> DataFrame:
-    """Count the cuts at or before each row's ``_point``, by binary search in one constant array.
+def _with_segment(rows: DataFrame, key: list[str], order: list[str], cuts: DataFrame) -> DataFrame:
+    """Count the cuts at or before each row, by binary search.
 
-    The search is unrolled into one projection per step, which keeps it in generated code.
+    The search is unrolled into one projection per step. That keeps it in the join's generated code, where a row
+    only points at its key's cuts instead of carrying a copy.
     """
-    schema = ArrayType(rows.schema["_point"].dataType)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(points)}]"), schema, _JSON_OPTIONS))
-    rows = rows.withColumn(SEGMENT, F.lit(0))
-    for bit in reversed(range(len(points).bit_length())):
-        further = F.expr(f"{SEGMENT} + {1 << bit}")
-        reached = F.try_element_at(cuts, further) <= F.col("_point")
-        rows = rows.withColumn(SEGMENT, F.when(reached, further).otherwise(F.col(SEGMENT)))
-    return rows
+    most_cuts = max(count for (count,) in cuts.select(F.size("_cuts")).collect())
+    rows = null_safe_join(rows, cuts, key, "left").withColumns({HOT: F.isnotnull("_cuts"), SEGMENT: F.lit(0)})
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = f"{SEGMENT} + {1 << bit}"
+        reached = f"try_element_at(_cuts, {further}) <= struct({', '.join(order)})"
+        rows = rows.withColumn(SEGMENT, F.expr(f"if({reached}, {further}, {SEGMENT})"))
+    return rows.drop("_cuts")

@@ -29,6 +29,11 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         raise
 
 
+def is_finished(output: Location) -> bool:
+    """Whether ``publish_table`` or ``publish_lines`` has completed here. A partial copy of such a folder has not."""
+    return (output / "_SUCCESS").exists()
+
+
 def publish_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows as a Parquet table and return that table."""
     with publishing(rows.sparkSession, path) as draft:

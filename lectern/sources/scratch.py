@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lectern.sources.locations import Location, OwnFolder
 
+# No encoding shrinks dense floating-point numbers, and trying costs time.
 _UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
 _roots: dict[tuple[str, str | None], OwnFolder] = {}
 _roots_lock = Lock()
@@ -19,25 +20,36 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _scratch_folder(spark, label).path
 
 
-def materialize(rows: DataFrame, compress: bool = True) -> DataFrame:
-    """Compute the rows once and go on from a written table, which outlives any executor.
-
-    Turn off ``compress`` for dense floating-point numbers, which no encoding shrinks.
-    """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"), {} if compress else _UNCOMPRESSED)
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and go on from a written table, which outlives any executor."""
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, for applications that never end."""
+    """``materialize`` for the length of a block, after which the table is removed."""
     folder = _scratch_folder(rows.sparkSession, "rows")
     try:
-        yield _write_and_read(rows, folder.path, {})
+        yield _write_and_read(rows, folder.path)
     finally:
         folder.remove()
 
 
-def _write_and_read(rows: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
+class IterationState:
+    """The successive states of a numerical iteration. Each is removed once the next has been written."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        superseded, self._folder = self._folder, _scratch_folder(rows.sparkSession, "state")
+        stored = _write_and_read(rows, self._folder.path, **_UNCOMPRESSED)
+        if superseded:
+            superseded.remove()
+        return stored
+
+
+def _write_and_read(rows: DataFrame, path: str, **options: str) -> DataFrame:
     rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

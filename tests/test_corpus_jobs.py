@@ -95,6 +95,13 @@ def test_a_stopped_chain_keeps_finished_outputs_and_redoes_the_rest(lectern, art
     assert finished < set((tmp_path / "out").glob("*/part-*"))
 
 
+def test_the_chain_neither_reads_nor_removes_a_half_written_folder(lectern, articles, tmp_path):
+    write_files(write_files(tmp_path / "out", {}) / "top_words", {"part-0.txt": "cat\t3\n"})
+    with pytest.raises(FileExistsError):
+        lectern("corpus-chain", articles, articles, tmp_path / "out")
+    assert text_lines(tmp_path / "out" / "top_words") and not (tmp_path / "out" / "cooccurrence_pairs").exists()
+
+
 def test_stored_frequencies_follow_a_series_of_batches(spark, tmp_path):
     corpus = frame(spark, "focus_articles", [("1.txt", "cat dog"), ("2.txt", "cat fox")])
     first = frame(spark, "focus_articles", [("1.txt", "cats owl"), ("3.txt", "owl")])

@@ -46,7 +46,7 @@ def test_scans_equal_window_functions(request, skewed, split):
         *[function.over(earlier) for function in (F.max(value), F.min(value))],
         F.count_if(value > 0).over(window),
     )
-    assert (scanned.hot is not None) == split
+    assert scanned.any_hot == split
     assert_same_rows(scanned.rows, expected)
 
 
