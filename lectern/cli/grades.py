@@ -4,13 +4,14 @@
 ``log``, a Parquet table or a folder of text logs.
 """
 
+import sys
 from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import SparkSession
 
 from lectern.cli import inputs
-from lectern.grades import jobs, merges
+from lectern.grades import jobs, merges, workload
 from lectern.grades.log_text import parse_log
 from lectern.grades.script_text import parse_script
 from lectern.grades.scripts import answer_gets
@@ -41,6 +42,16 @@ def script_answers(spark: SparkSession, scripts: str, uniform: bool = False) ->
     print_rows(answer_gets(inputs.script_lines(spark, scripts), uniform).orderBy("script_id", "line_no"))
 
 
+def apply_script(
+    spark: SparkSession, stores: str, script: str, rows: str | None = None, log: str | None = None
+) -> None:
+    """Apply one script to stores that keep their content; print its rejected lines and the answers to its GETs."""
+    opened = inputs.stores(spark, stores, rows, log)
+    answers, rejected = workload.apply_script(opened, inputs.script_lines(spark, script))
+    print_rows(rejected.orderBy("line_no"), sys.stderr)
+    print_rows(answers.orderBy("line_no"))
+
+
 def log_scripts(spark: SparkSession, scripts: str, logs: str) -> None:
     """Append the commands of new scripts to the stores' text logs."""
     jobs.append_command_logs(inputs.script_lines(spark, scripts), logs)

@@ -12,23 +12,11 @@ from pyspark.sql import functions as F
 
 from lectern.functions.values import local_time
 from lectern.grades.log_text import log_line, parse_log
-from lectern.grades.model import (
-    EPOCH,
-    KEY,
-    OWN_RULES,
-    REPLAY_ORDER,
-    ROW_COLUMNS,
-    STORES,
-    UNIFORM_RULES,
-    Merges,
-    Rules,
-    check_merges,
-    writes,
-)
+from lectern.grades.model import EPOCH, KEY, OWN_RULES, REPLAY_ORDER, UNIFORM_RULES, Merges, Rules, check_merges, writes
 from lectern.grades.replay import merge_history, newer_wins, rows_after
 from lectern.grades.stores import GradeStores
 from lectern.operators.joins import union_all
-from lectern.operators.sequences import Sequences, numbered, row_number
+from lectern.operators.sequences import Sequences, numbered
 from lectern.session import concurrently
 from lectern.sources.keyed import KeyedTable
 from lectern.sources.outputs import publishing
@@ -39,7 +27,7 @@ RING: Merges = [("HIVE", "SQL"), ("SQL", "MONGO"), ("MONGO", "HIVE")]
 # A lost store replays the text logs in this order.
 REBUILD_ORDER = ["HIVE", "SQL", "MONGO"]
 
-_LOG_ORDER = ["merge_no", *REPLAY_ORDER]
+_LOG_ORDER = ["commit_no", *REPLAY_ORDER]
 
 
 def merge(stores: GradeStores, target: str, source: str, merge_time: datetime | None = None) -> DataFrame:
@@ -49,7 +37,7 @@ def merge(stores: GradeStores, target: str, source: str, merge_time: datetime |
     """
     check_merges([(target, source)])
     mark = {f"merged {source} up to": stores.last_ids(source)}
-    _replay(stores, target, stores.log(source), OWN_RULES[target], merge_time, _next_id(stores), mark)
+    replay_log(stores, target, stores.log(source), OWN_RULES[target], mark, merge_time)
     return stores.rows(target)
 
 
@@ -63,11 +51,11 @@ def exchange(stores: GradeStores, merges: Merges, merge_time: datetime | None =
         raise ValueError("merges that run side by side need different targets")
     runs = []
     for target, source in merges:
-        log = stores.log(source).where("merge_no = 0")
+        log = stores.log(source).where("commit_no = 0")
         mark = {f"merged {source} up to": [stores.last_ids(source)[0], 0]}
-        runs.append(partial(_replay, stores, target, log, OWN_RULES[target], merge_time, _next_id(stores), mark))
+        runs.append(partial(replay_log, stores, target, log, OWN_RULES[target], mark, merge_time))
     concurrently(stores.spark, *runs)
-    return union_all(stores.merged_entries(target) for target, _ in merges)
+    return union_all(stores.appended_entries(target) for target, _ in merges)
 
 
 def merge_chain(stores: GradeStores, merges: Merges = USUAL_CHAIN, name: str = "chain") -> DataFrame:
@@ -78,11 +66,26 @@ def merge_chain(stores: GradeStores, merges: Merges = USUAL_CHAIN, name: str = "
     """
     check_merges(merges)
     for step, (target, source) in enumerate(merges, 1):
-        mark = {f"{name}, step {step}": source}
-        _replay(stores, target, stores.log(source), UNIFORM_RULES[target], None, _next_id(stores), mark)
+        replay_log(stores, target, stores.log(source), UNIFORM_RULES[target], {f"{name}, step {step}": source})
     return stores.all_rows()
 
 
+def replay_log(
+    stores: GradeStores, target: str, log: DataFrame, rules: Rules, mark: dict, merge_time: datetime | None = None
+) -> None:
+    """Commit one merge of a store's log into the target, unless the target already has the mark."""
+    if rules.restamps and merge_time is None:
+        raise ValueError(f"a merge into {target} needs a merge time")
+    if stores.has_mark(target, mark):
+        return
+    now = local_time(merge_time) if merge_time else F.lit(None)
+    rows = stores.rows(target).withColumn("clock", F.coalesce("ts", local_time(rules.undated_as)))
+    with materialized(merge_history(rows, writes(log).drop("store"), KEY, _LOG_ORDER, rules, now, now)) as history:
+        entries = history.where("replayed").withColumn("source_entry_id", F.col("entry_id"))
+        run = Sequences.of(entries, ["replayed"], [*_LOG_ORDER, "original"])
+        stores.commit(target, rows_after(history, KEY, ["replayed", *_LOG_ORDER]), run, mark)
+
+
 def rebuild_from_text(lines: DataFrame, table_path: str, output: str) -> DataFrame:
     """Rebuild a lost store from the text logs ``line_id, store, line`` of all stores, and return its rows.
 
@@ -105,33 +108,3 @@ def rebuild_from_text(lines: DataFrame, table_path: str, output: str) -> DataFra
             partial(rejected.write.parquet, f"{draft}/quarantine"),
         )
     return table.read()
-
-
-def _next_id(stores: GradeStores) -> int:
-    return 1 + max(last for store in STORES for last in stores.last_ids(store))
-
-
-def _replay(
-    stores: GradeStores,
-    target: str,
-    log: DataFrame,
-    rules: Rules,
-    merge_time: datetime | None,
-    next_id: int,
-    mark: dict,
-) -> None:
-    """Commit one merge, unless the target has its mark. The entries that it logs are a new run, numbered from 1."""
-    if rules.restamps and merge_time is None:
-        raise ValueError(f"a merge into {target} needs a merge time")
-    if mark.items() <= stores.table(target).marks.items():
-        return
-    now = local_time(merge_time) if merge_time else F.lit(None)
-    rows = stores.rows(target).withColumn("clock", F.coalesce("ts", local_time(rules.undated_as)))
-    # The stores take turns at the ids, so that merges running side by side never use the same one.
-    offset, stride = next_id + STORES.index(target), len(STORES)
-    ids = [f"{offset} + {stride} * number AS entry_id", "number AS op_id", "entry_id AS source_entry_id"]
-    with materialized(merge_history(rows, writes(log).drop("store"), KEY, _LOG_ORDER, rules, now, now)) as history:
-        run = Sequences.of(history.where("replayed"), ["replayed"], [*_LOG_ORDER, "original"])
-        entries = run.scan(number=row_number()).rows.selectExpr(*ids, "op", *ROW_COLUMNS)
-        last_id = offset + stride * run.size if run.size else None
-        stores.commit_merge(target, rows_after(history, KEY, ["replayed", *_LOG_ORDER]), entries, last_id, mark)

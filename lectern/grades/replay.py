@@ -1,4 +1,4 @@
-"""Replaying writes one by one, for all keys at once and without giving any key a task of its own.
+"""Replaying writes one by one, for all keys at once and without leaving a hot key to a single task.
 
 Under the *newer wins* rule a SET applies if the key has no row or a strictly older one, and a DELETE removes a
 strictly older row and leaves no trace. The outcome depends on the order of the writes, yet it can be computed
@@ -120,6 +120,13 @@ def rows_after(history: DataFrame, key: list[str], order: list[str]) -> DataFram
     return last_per_key(history.where("applied"), key, order).where("op = 'SET'")
 
 
+def answer_reads(events: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """Given GETs and applied writes, return each GET with the ``grade`` that the last write before it left."""
+    change = F.when(F.col("op") != "GET", F.struct(*order, "grade"))
+    reads = Sequences.of(events, key, order).scan(_change=max_before(change)).rows.where("op = 'GET'")
+    return reads.withColumn("grade", F.col("_change.grade")).drop("_change")
+
+
 def _digest(steps: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     """The at most two steps per group that have the effect of all of them."""
     backwards = Window.partitionBy(*group).orderBy(*[F.desc(name) for name in order])

@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from lectern.functions.values import iso_time
 from lectern.grades.model import KEY, OWN_RULES, UNIFORM_RULES, Rules
-from lectern.grades.replay import as_steps, command_clock, merge_history, newer_wins, rows_after
+from lectern.grades.replay import answer_reads, as_steps, command_clock, merge_history, newer_wins, rows_after
 from lectern.grades.script_history import LINE_FIELDS, play
 from lectern.grades.script_text import parse_script
 from lectern.operators.joins import Lookup, lookup_join
 from lectern.operators.picks import top_per_key
-from lectern.operators.sequences import Sequences, max_before, numbered, running_count
+from lectern.operators.sequences import Sequences, numbered, running_count
 from lectern.session import MAX_TASK_LOG_ENTRIES, task_count
 from lectern.sources.scratch import materialize
 
@@ -68,11 +68,9 @@ def final_tables(entries: DataFrame) -> DataFrame:
 
 def get_results(entries: DataFrame) -> DataFrame:
     """``script_id, line_no, store, sid, course, grade``: what each GET finds in its store at that moment."""
-    events = materialize(entries.where("applied OR op = 'GET'").select(*_ROW, "position", "grade", "applied"))
-    last_change = max_before(F.when(F.col("applied"), F.struct("position", "grade")))
-    gets = Sequences.of(events, _ROW, ["position"]).scan(change=last_change).rows.where("NOT applied")
+    events = materialize(entries.where("applied OR op = 'GET'").select(*_ROW, "position", "op", "grade"))
     line_no = F.substr("position", F.lit(2)).cast("bigint").alias("line_no")
-    return gets.select("script_id", line_no, "store", *KEY, "change.grade")
+    return answer_reads(events, _ROW, ["position"]).select("script_id", line_no, "store", *KEY, "grade")
 
 
 def answer_gets(lines: DataFrame, uniform: bool = False) -> DataFrame:

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from lectern.grades.model import KEY, ROW_COLUMNS, ROW_SCHEMA, STORES, check_stores, of_store
 from lectern.operators.joins import union_all
+from lectern.operators.sequences import Sequences, row_number
 from lectern.session import concurrently
-from lectern.sources.keyed import KeyedTable
+from lectern.sources.keyed import Journals, KeyedTable
 from lectern.sources.tables import SCHEMAS, empty_table
 
-# An entry that a merge appended also says which merge of its store that was, and which entry it replayed.
-_MERGED_ENTRIES = SCHEMAS["oplog"] + ", merge_no int, source_entry_id bigint"
+# An appended entry also names the commit that added it and, if that was a merge, the entry it replayed.
+_APPENDED_ENTRIES = SCHEMAS["oplog"] + ", commit_no int, source_entry_id bigint"
 
 
 class GradeStores:
-    """One ``KeyedTable`` per store below ``path``, with the entries that merges log as its journal.
+    """One ``KeyedTable`` per store below ``path``, with the entries appended to the store's log as its journal.
 
     ``rows`` and ``log`` are what the stores start from. They are never modified, and the log is never copied:
     a store's log is its given entries followed by its journal.
@@ -41,30 +42,42 @@ class GradeStores:
         table = self.table(store)
         return table.read() if table.exists else of_store(self._given_rows, store).select(ROW_COLUMNS)
 
-    def merged_entries(self, store: str) -> DataFrame:
-        return self.table(store).journal("log", _MERGED_ENTRIES)
+    def all_rows(self) -> DataFrame:
+        return union_all(self.rows(store).select(F.lit(store).alias("store"), "*") for store in STORES)
+
+    def appended_entries(self, store: str) -> DataFrame:
+        return self.table(store).journal("log", _APPENDED_ENTRIES)
 
     def log(self, store: str) -> DataFrame:
-        """The store's whole log. ``merge_no`` is 0 for the entries it started with and rises with each merge."""
-        given = of_store(self._given_log, store).withColumn("merge_no", F.lit(0))
-        return given.unionByName(self.merged_entries(store).drop("source_entry_id"))
+        """The store's whole log. ``commit_no`` is 0 for the entries it started with and rises with each commit."""
+        given = of_store(self._given_log, store).withColumn("commit_no", F.lit(0))
+        return given.unionByName(self.appended_entries(store).drop("source_entry_id"))
+
+    def all_logs(self) -> DataFrame:
+        appended = [self.appended_entries(store).select(self._given_log.columns) for store in STORES]
+        return union_all([self._given_log, *appended])
 
     def last_ids(self, store: str) -> list[int]:
-        """The ids of the store's last given entry and last merged entry, or 0. They change when its log grows."""
+        """The ids of the store's last given entry and last appended entry, or 0. They change when its log grows."""
         return [self._given_ends.get(store, 0), self.table(store).marks.get("last_entry_id", 0)]
 
-    def commit_merge(self, store: str, rows: DataFrame, entries: DataFrame, last_id: int | None, marks: dict) -> None:
-        """Replace a store's rows and append to its log in one step. ``last_id`` is None if there are no entries."""
-        table = self.table(store)
-        entries = entries.withColumns({"store": F.lit(store), "merge_no": F.lit(table.folder.version + 1)})
-        table.replace(rows, {"log": entries}, marks | {"last_entry_id": last_id or self.last_ids(store)[1]})
-
-    def all_rows(self) -> DataFrame:
-        return union_all(self.rows(store).select(F.lit(store).alias("store"), "*") for store in STORES)
-
-    def all_logs(self) -> DataFrame:
-        merged = [self.merged_entries(store).select(self._given_log.columns) for store in STORES]
-        return union_all([self._given_log, *merged])
+    def has_mark(self, store: str, mark: dict) -> bool:
+        return mark.items() <= self.table(store).marks.items()
+
+    def commit(self, store: str, rows: DataFrame, run: Sequences, mark: dict, journals: Journals | None = None) -> None:
+        """In one step, replace a store's rows, set a mark, and append one sequence of entries as a run of its log."""
+        # Each store has its own remainder, so that commits to different stores can run side by side.
+        stride, used = len(STORES), max(last for name in STORES for last in self.last_ids(name))
+        offset = used - used % stride + STORES.index(store)
+        entries = run.scan(number=row_number()).rows.selectExpr(
+            f"{offset} + {stride} * number AS entry_id",
+            f"'{store}' AS store",
+            "number AS op_id",
+            *["op", *ROW_COLUMNS, "source_entry_id"],
+            f"{self.table(store).folder.version + 1} AS commit_no",
+        )
+        end = {"last_entry_id": offset + stride * run.size} if run.size else {}
+        self.table(store).replace(rows, {"log": entries} | (journals or {}), mark | end)
 
     def replace_tables(self, rows_of: Callable[[str], DataFrame]) -> None:
         """Give every store new rows. Until its commit, each goes on showing the old ones."""

@@ -71,7 +71,7 @@ def merge_into_warehouse_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that one merge into each store appends to that store's log."""
-    return merges.exchange(_stores(spark, data_dir), merges.RING, MERGE_TIME).drop("entry_id", "merge_no")
+    return merges.exchange(_stores(spark, data_dir), merges.RING, MERGE_TIME).drop("entry_id", "commit_no")
 
 
 def merge_chain(spark: SparkSession, data_dir: str) -> DataFrame:

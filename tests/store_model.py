@@ -4,6 +4,7 @@ import re
 from collections import namedtuple
 from collections.abc import Callable, Iterable
 from datetime import datetime
+from functools import partial
 from itertools import count, groupby
 
 from tests.support import table_rows
@@ -21,7 +22,7 @@ class Store:
 
     def __init__(self, kind: str | None, rows: dict | None = None, log: Iterable[Write] = (), oldest=EPOCH):
         self.kind, self.rows, self.log, self.oldest = kind, dict(rows or {}), list(log), oldest
-        self.frozen = {key for key, (_, ts) in self.rows.items() if ts is None and kind == "SQL"}
+        self.frozen = set()
 
     def table(self) -> list[tuple]:
         return [(*key, *row) for key, row in self.rows.items()]
@@ -32,6 +33,7 @@ class Store:
             self._change(write)
 
     def merge(self, log: list[Write], now: Callable | None = None) -> "Store":
+        self.frozen = {key for key, (_, ts) in self.rows.items() if ts is None and self.kind == "SQL"}
         for write in [entry for entry in log if entry.op != "GET"]:
             applies = self._accepts(write)
             if applies and self.kind == "HIVE" and write.op == "SET":
@@ -125,18 +127,25 @@ def script_commands(data_dir: str) -> list[tuple]:
     return [(row, read_command(row.line)) for row in lines if row.line.strip()]
 
 
+def run_script(stores: dict[str, Store], lines: Iterable[tuple], time_of: Callable) -> list[tuple]:
+    """Change the stores, and return the answers to the GETs."""
+    answers = []
+    for row, command in lines:
+        store, key = stores.get(command.store), (command.sid, command.course)
+        if command.op == "MERGE":
+            store.merge(stores[command.other_store].log, partial(time_of, row))
+        elif command.op:
+            store.execute(Write(command.op, key, command.grade, time_of(row), None))
+        if command.op == "GET":
+            answers.append((row.script_id, row.line_no, command.store, *key, store.rows.get(key, [None])[0]))
+    return answers
+
+
 def run_scripts(data_dir: str, uniform: bool = False) -> tuple[dict[tuple, Store], list[tuple]]:
     """The final stores by script and name, and the answers to all GETs."""
-    finished, answers, tick = {}, [], count(1).__next__
+    finished, answers, ticks = {}, [], count(1)
     for script_id, lines in groupby(script_commands(data_dir), lambda pair: pair[0].script_id):
         stores = {name: Store(None if uniform else name) for name in STORES}
-        for row, command in lines:
-            store, key = stores.get(command.store), (command.sid, command.course)
-            if command.op == "MERGE":
-                store.merge(stores[command.other_store].log, tick)
-            elif command.op:
-                store.execute(Write(command.op, key, command.grade, row.issued_at if uniform else tick(), None))
-            if command.op == "GET":
-                answers.append((script_id, row.line_no, command.store, *key, store.rows.get(key, [None])[0]))
+        answers += run_script(stores, lines, lambda row: row.issued_at if uniform else next(ticks))
         finished |= {(script_id, name): store for name, store in stores.items()}
     return finished, answers

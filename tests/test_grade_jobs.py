@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from lectern.grades import jobs, merges
+from lectern.grades import jobs, merges, workload
 from lectern.grades.log_text import read_log_files
 from lectern.grades.model import KEY, ROW_COLUMNS, ROW_SCHEMA
 from lectern.grades.reconcile import compact, current_grades
@@ -47,6 +47,31 @@ def test_scripts_run_from_files(spark, lectern, tmp_path):
     assert lectern("script-answers", scripts) == ["(demo.in,4,HIVE,s1,C1,A)", "(demo.in,7,SQL,s1,C1,B)"]
 
 
+def test_a_script_is_applied_once_to_stores_that_have_content(spark, odd_tables, open_stores):
+    lines = load_table(spark, odd_tables, "script_lines")
+    with pytest.raises(ValueError, match="one script"):
+        workload.apply_script(open_stores(), lines)
+    with stopping(VersionedFolder, "commit", after_calls=4):
+        workload.apply_script(open_stores(), lines.where("script_id = 5"))
+    answers, rejected = workload.apply_script(open_stores(), lines.where("script_id = 5"))
+
+    given = model.uniform_stores(odd_tables)
+    stores = {name: model.Store(name, store.rows, store.log) for name, store in given.items()}
+    script = [(row, command) for row, command in model.script_commands(odd_tables) if row.script_id == 5]
+    expected_answers = model.run_script(stores, script, lambda row: row.issued_at)
+    assert_same_rows(answers.drop("script_id"), [answer[1:] for answer in expected_answers])
+    assert_same_rows(open_stores().all_rows(), [(name, *row) for name in stores for row in stores[name].table()])
+    for name, store in stores.items():
+        assert open_stores().appended_entries(name).count() == len(store.log) - len(given[name].log)
+    assert rejected.count() == sum(bool(command.reject_reason) for _, command in script)
+
+
+def test_a_later_script_sees_what_an_earlier_one_did(lectern, tmp_path):
+    scripts = write_files(tmp_path / "in", {"first.in": SCRIPT, "second.in": "1, SQL.GET(s1, C1)"})
+    assert len(lectern("apply-script", tmp_path / "stores", scripts / "first.in")) == 2
+    assert lectern("apply-script", tmp_path / "stores", scripts / "second.in") == ["(second.in,1,SQL,s1,C1,B)"]
+
+
 def test_text_logs_grow_by_new_scripts_only(spark, tmp_path):
     def script(script_id: int) -> list[tuple]:
         return [(script_id, n, datetime(2026, 1, script_id), f"9, SQL.SET(s{n}, C1, A)") for n in range(1, 12)]
@@ -92,7 +117,7 @@ def test_a_restarted_merge_applies_and_logs_nothing_twice(lectern, odd_tables, o
         lectern("merge", tmp_path / "stores", "SQL", "MONGO", *given)
     expected = model.Store("SQL", model.stored_rows(odd_tables, "SQL")).merge(model.logged_writes(odd_tables, "MONGO"))
     assert_same_rows(open_stores().rows("SQL"), expected.table())
-    assert open_stores().merged_entries("SQL").count() == len(expected.log)
+    assert open_stores().appended_entries("SQL").count() == len(expected.log)
     assert open_stores().all_logs().groupBy("entry_id").count().where("count > 1").count() == 0
     sid, course, *_ = expected.table()[0]
     assert len(lectern("get-grade", tmp_path / "stores", "SQL", sid, course)) == 1
@@ -133,7 +158,7 @@ def test_a_stopped_chain_resumes_at_its_first_unfinished_merge(odd_tables, open_
         grown = expected[target].merge(expected[source].log).log[own:]
         assert open_stores().table(target).folder.version == 1
         assert_same_rows(
-            open_stores().merged_entries(target).select("op_id", "op", *ROW_COLUMNS),
+            open_stores().appended_entries(target).select("op_id", "op", *ROW_COLUMNS),
             [(n, write.op, *write.key, write.grade, write.ts) for n, write in enumerate(grown, 1)],
         )
 
