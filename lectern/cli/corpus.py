@@ -34,9 +34,9 @@ def pairs(spark: SparkSession, articles: str, output: str, stop_words: str | Non
     jobs.run_pairs(inputs.articles(spark, articles), inputs.analyzer(spark, stop_words), output, distance)
 
 
-def stripes(spark: SparkSession, articles: str, output: str, distance: int = 2) -> None:
-    """Write every word with the counts of its neighbours."""
-    jobs.write_stripes(inputs.articles(spark, articles), output, distance)
+def stripes(spark: SparkSession, articles: str, output: str, distance: int = 2, split_above: int | None = None) -> None:
+    """Write every word with the counts of its neighbours, on several lines if it has more than SPLIT_ABOVE."""
+    jobs.write_stripes(inputs.articles(spark, articles), output, distance, split_above)
 
 
 def document_frequency(spark: SparkSession, articles: str, output: str, stop_words: str | None = None) -> None:

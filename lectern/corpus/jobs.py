@@ -70,9 +70,9 @@ def write_pairs(articles: DataFrame, top_words: str, output: str, distance: int
     return pairs
 
 
-def write_stripes(articles: DataFrame, output: str, distance: int = 2) -> DataFrame:
+def write_stripes(articles: DataFrame, output: str, distance: int = 2, split_above: int | None = None) -> DataFrame:
     """Write one line per word: the word, a tab and its neighbour counts."""
-    publish_lines(cooccurrence.stripes(articles, distance), formats.stripe_line(), output)
+    publish_lines(cooccurrence.stripes(articles, distance, split_above), formats.stripe_line(), output)
     return formats.read_stripes(articles.sparkSession, output)
 
 

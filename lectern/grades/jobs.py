@@ -1,4 +1,4 @@
-"""Jobs that keep the results of the grade operators. A job that is stopped leaves everything as it was."""
+"""Jobs that keep the results of the grade operators. A stop leaves each table as it was, or complete."""
 
 from collections.abc import Callable
 from functools import partial

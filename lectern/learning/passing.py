@@ -112,6 +112,7 @@ def _with_features(attempts: DataFrame) -> DataFrame:
     level = F.coalesce("attendance", "presence")
     numbers = {
         "level": F.zeroifnull((level - 75) / 5),
+        "level_unstated": F.col("attendance").isNull().cast("double"),
         "level_unknown": level.isNull().cast("double"),
         "workload": F.zeroifnull(F.col("credit") - 3.0),
     }

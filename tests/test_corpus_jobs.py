@@ -60,6 +60,14 @@ def test_stripes(lectern, articles, tmp_path):
     assert stripes["cat"] == {"the 2", "(sat) 1", "( 1"} and stripes["dogs"] == {""}
 
 
+def test_a_crowded_stripe_can_be_split_without_losing_a_neighbour(spark):
+    article = frame(spark, "focus_articles", [("1.txt", "alone\n" + " ".join(f"hub {n}" for n in range(400)))])
+    split = cooccurrence.stripes(article, split_above=50)
+    sizes = [len(row.neighbors) for row in split.where("word = 'hub'").collect()]
+    assert len(sizes) == 9 and max(sizes) < 80 and split.where("word != 'hub'").count() == 401
+    assert_same_rows(split.select("word", F.explode("neighbors")), cooccurrence.neighbor_counts(article))
+
+
 def test_document_frequencies_feed_the_scores(lectern, articles, stop_words, tmp_path):
     focus = write_files(tmp_path / "focus", {"f.txt": "cats cat dog unknown"})
     lectern("tfidf", articles, focus, tmp_path / "out", "--k", 1, "--commonest", "--corpus-size", 30, *stop_words)
