@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from lectern.cli import inputs
-from lectern.corpus import jobs, search
+from lectern.corpus import counts, jobs, search
 from lectern.corpus.frequency_table import FrequencyTable
 from lectern.learning.clusters import ClusterModel, write_cluster_model
 from lectern.sources.outputs import print_rows, publish_table
@@ -29,6 +29,12 @@ def top_words(spark: SparkSession, articles: str, output: str, stop_words: str |
     jobs.write_top_words(inputs.articles(spark, articles), inputs.analyzer(spark, stop_words), output, k)
 
 
+def stop_word_hits(spark: SparkSession, articles: str, stop_words: str) -> None:
+    """Print for each stop word how often it is listed, how many tokens it drops and how many escape it by case."""
+    hits = counts.stop_word_hits(inputs.articles(spark, articles), inputs.stop_lines(spark, stop_words))
+    print_rows(hits.orderBy(["dropped", "word"], ascending=[False, True]))
+
+
 def pairs(spark: SparkSession, articles: str, output: str, stop_words: str | None = None, distance: int = 1) -> None:
     """Write the 50 most frequent terms to OUTPUT/top_words and their co-occurrence pairs to OUTPUT/pairs."""
     jobs.run_pairs(inputs.articles(spark, articles), inputs.analyzer(spark, stop_words), output, distance)

@@ -4,15 +4,18 @@
 ``log``, a Parquet table or a folder of text logs.
 """
 
+import json
 import sys
 from datetime import datetime
+from pathlib import Path
 from typing import Literal
 
 from pyspark.sql import SparkSession
 
 from lectern.cli import inputs
-from lectern.grades import jobs, merges, workload
+from lectern.grades import external, jobs, merges, workload
 from lectern.grades.log_text import parse_log
+from lectern.grades.model import check_stores
 from lectern.grades.script_text import parse_script
 from lectern.grades.scripts import answer_gets
 from lectern.sources.outputs import print_rows
@@ -130,3 +133,12 @@ def maintain(
 def get_grade(spark: SparkSession, stores: str, store: Store, sid: str, course: str) -> None:
     """Print one key's row from a store's table, if it has one."""
     print_rows(inputs.stores(spark, stores, None, None).table(store).get(sid, course))
+
+
+def write_back(spark: SparkSession, rows: str, log: str, targets: str) -> None:
+    """Send the live databases that the local JSON file TARGETS describes what they lack to catch up with the logs."""
+    kinds = {"HIVE": external.WarehouseTarget, "MONGO": external.DocumentTarget, "SQL": external.RelationalTarget}
+    described = json.loads(Path(targets).read_text())
+    check_stores(*described)
+    live = {store: kinds[store](**fields) for store, fields in described.items()}
+    external.write_back(inputs.grade_rows(spark, rows), inputs.log(spark, log), live)

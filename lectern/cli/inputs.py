@@ -30,10 +30,12 @@ def articles(spark: SparkSession, path: str) -> DataFrame:
     return _table_or_text(spark, path, "focus_articles", read_documents)
 
 
+def stop_lines(spark: SparkSession, path: str) -> DataFrame:
+    return _table_or_text(spark, path, "stop_lines", read_lines)
+
+
 def analyzer(spark: SparkSession, stop_words: str | None) -> Analyzer:
-    if stop_words is None:
-        return Analyzer()
-    return Analyzer.from_lines(_table_or_text(spark, stop_words, "stop_lines", read_lines))
+    return Analyzer.from_lines(stop_lines(spark, stop_words)) if stop_words else Analyzer()
 
 
 def phrases(spark: SparkSession, path: str) -> DataFrame:

@@ -8,14 +8,13 @@ from lectern.cli import inputs
 from lectern.cli.inputs import public_functions
 from lectern.plans import corpus, enrollment, grades, learning
 from lectern.sources.outputs import print_rows, publish_table
-from lectern.sources.text_files import read_lines
 
 QUERIES = public_functions(corpus, enrollment, grades, learning)
 # The input tables that can be made from text files, and how.
 _TEXT_READERS = {
     "articles": inputs.articles,
     "focus_articles": inputs.articles,
-    "stop_lines": read_lines,
+    "stop_lines": inputs.stop_lines,
     "search_phrases": inputs.phrases,
     "enrollment_lines": inputs.numbered_export_lines,
     "legacy_enrollment_lines": inputs.numbered_export_lines,

@@ -17,10 +17,15 @@ _WHOLE_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{6})?\z"
 
 
 def store_of_file() -> Column:
-    """Whose log a scanned file is: ``oplog_<store>...`` or any file in a folder ``store=<STORE>``; else empty."""
+    """Whose log a scanned file is, or empty if nobody's.
+
+    A store is named by the file's folder, as in ``store=SQL/part-0.txt``, or by a word of the file's name, as in
+    ``sql.log`` and ``2026_sql.3.log``.
+    """
     names = "|".join(STORES)
-    pattern = rf"(?i)/(?:oplog_|store=)({names})(?:[._-][^/]*|/[^/]*)?\z"
-    return F.upper(F.regexp_extract("_metadata.file_path", pattern, 1))
+    by_folder = F.regexp_extract("_metadata.file_path", rf"/store=({names})/[^/]*\z", 1)
+    by_name = F.regexp_extract(F.upper("_metadata.file_name"), rf"(?:^|[_-])({names})(?![A-Z])", 1)
+    return F.when(by_folder != "", by_folder).otherwise(by_name)
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:

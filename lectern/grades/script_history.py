@@ -8,6 +8,8 @@ import pyarrow as pa
 from lectern.functions.batches import python_rows
 from lectern.grades.model import Rules
 
+# The op of the entry that ends a history whose logs have outgrown their task.
+GIVEN_UP = "GIVEN UP"
 _BATCH_ENTRIES = 100_000
 
 
@@ -25,14 +27,22 @@ LINE_FIELDS = list(Entry._fields[:-1])
 
 
 class History:
-    """One key's row and logged writes in each store. Its methods return the entries that a line logs."""
+    """One key's row and logged writes in each store."""
 
-    def __init__(self, rules: dict[str, Rules]):
-        self._rules = rules
+    def __init__(self, rules: dict[str, Rules], max_entries: int):
+        self._rules, self._room = rules, max_entries
         self._rows: dict[str, Entry | None] = dict.fromkeys(rules)
         self._logs: dict[str, list[Entry]] = {store: [] for store in rules}
 
-    def command(self, store: str, line: Entry) -> list[Entry]:
+    def execute(self, store: str, source: str | None, line: Entry) -> list[Entry]:
+        """The entries that a line logs. A merge at most triples the logs, which bounds how far they overshoot."""
+        if self._room < 0:
+            return []
+        logged = self._merge(store, source, line) if source else self._command(store, line)
+        self._room -= len(logged)
+        return logged if self._room >= 0 else [line._replace(op=GIVEN_UP)]
+
+    def _command(self, store: str, line: Entry) -> list[Entry]:
         if line.op == "GET":
             return [line]
         present = self._rows[store] is not None
@@ -40,7 +50,7 @@ class History:
         self._log(store, line._replace(applied=applied))
         return self._logs[store][-1:]
 
-    def merge(self, store: str, source: str, line: Entry) -> list[Entry]:
+    def _merge(self, store: str, source: str, line: Entry) -> list[Entry]:
         rules, start = self._rules[store], len(self._logs[store])
         for source_position, op, grade, ts, clock, _ in list(self._logs[source]):
             row, position = self._rows[store], line.position + source_position
@@ -58,15 +68,17 @@ class History:
             self._rows[store] = entry if entry.op == "SET" else None
 
 
-def play(batches: Iterator[pa.RecordBatch], rules: dict[str, Rules], kept: list[str]) -> Iterator[pa.RecordBatch]:
+def play(
+    batches: Iterator[pa.RecordBatch], rules: dict[str, Rules], kept: list[str], max_entries: int
+) -> Iterator[pa.RecordBatch]:
     """Turn lines into the entries they log, each with its line's ``kept`` columns. ``step`` 0 begins a history."""
     history = None
     for batch in batches:
         causes, entries = [], []
         lines = python_rows(batch, ["step", "store", "other_store", *LINE_FIELDS])
         for cause, (step, store, source, *line) in enumerate(lines):
-            history = history if step else History(rules)
-            logged = history.merge(store, source, Entry(*line)) if source else history.command(store, Entry(*line))
+            history = history if step else History(rules, max_entries)
+            logged = history.execute(store, source, Entry(*line))
             causes += [cause] * len(logged)
             entries += logged
             if entries and (len(entries) >= _BATCH_ENTRIES or cause == batch.num_rows - 1):

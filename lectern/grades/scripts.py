@@ -4,24 +4,23 @@ A run produces one table, the *entries* that the stores log, each marked with wh
 row. Final tables, answers to GETs and numbered logs are all derived from it.
 
 Keys never affect each other, so the unit of work is a *history*: the commands of one key in one script, together
-with the script's merges. Histories whose logs are provably short are replayed inside tasks, in a single pass.
-All others go through the bulk merge operators, one merge of every script at a time, where no history has to
-fit a task. Both ways give the same entries.
+with the script's merges. Short histories are replayed inside tasks, in a single pass. Those with too many lines,
+and those whose logs turn out to grow too long, go through the bulk merge operators instead, one merge of every
+script at a time, where no history has to fit a task. Both ways give the same entries.
 
 An entry's ``position`` is text that sorts in the order of logging: a command's line number, or the line number
 of a merge followed by the position of the entry that it replayed.
 """
 
-import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.values import iso_time
 from lectern.grades.model import KEY, OWN_RULES, UNIFORM_RULES, Rules
 from lectern.grades.replay import answer_reads, as_steps, command_clock, merge_history, newer_wins, rows_after
-from lectern.grades.script_history import LINE_FIELDS, play
+from lectern.grades.script_history import GIVEN_UP, LINE_FIELDS, play
 from lectern.grades.script_text import parse_script
 from lectern.operators.joins import Lookup, lookup_join
 from lectern.operators.picks import top_per_key
@@ -31,33 +30,25 @@ from lectern.sources.scratch import materialize
 
 _HISTORY = ["script_id", *KEY]
 _ROW = ["script_id", "store", *KEY]
-# A history with more commands or merges than these is long, however little it logs.
+# A history with more commands or merges than these is not even tried inside a task.
 _MAX_TASK_COMMANDS = 100_000
-_MAX_TASK_MERGES = 200
+_MAX_TASK_MERGES = 999
 
 
 def run_scripts(parsed: DataFrame, uniform: bool = False) -> DataFrame:
-    """The entries that the stores log, given a stored table of lines from ``parse_script``.
+    """A stored table of the entries that the stores log, given a stored table of lines from ``parse_script``.
 
     By default each store follows its own rules, and every write is newer than all before it. With ``uniform``
     all stores overwrite, merge only what is newer by ``issued_at``, and log only what applied.
     """
-    spark, rules = parsed.sparkSession, UNIFORM_RULES if uniform else OWN_RULES
-    lines = _accepted_lines(parsed, uniform)
+    rules, lines = UNIFORM_RULES if uniform else OWN_RULES, _accepted_lines(parsed, uniform)
     commands, merges = lines.where("op != 'MERGE'"), lines.where("op = 'MERGE'")
-    merge_lists = Lookup.of(materialize(_merge_lists(merges, rules)))
-    in_tasks = partial(_run_in_tasks, merge_lists=merge_lists, rules=rules, tasks=task_count(spark, parsed.count()))
-
-    sizes = merge_lists.join(commands.groupBy(_HISTORY).count(), ["script_id"], "left")
-    too_long = f"count > {_MAX_TASK_COMMANDS} OR count * growth > {MAX_TASK_LOG_ENTRIES.of(spark)}"
-    long_histories = sizes.where(too_long).select(_HISTORY)
-    if long_histories.isEmpty():
-        entries = in_tasks(commands)
-    else:
-        long = Lookup.of(materialize(long_histories))
-        their_merges = lookup_join(merges, long.table.select("script_id").distinct(), ["script_id"], "left_semi")
+    entries, left_over = _run_short_histories(commands, merges, rules)
+    if not left_over.isEmpty():
+        long = Lookup.of(left_over)
+        their_merges = lookup_join(merges, left_over.select("script_id").distinct(), ["script_id"], "left_semi")
         in_bulk = _run_in_bulk(long.join(commands, _HISTORY, "left_semi"), their_merges, rules)
-        entries = in_tasks(long.join(commands, _HISTORY, "left_anti")).unionByName(in_bulk)
+        entries = long.join(entries, _HISTORY, "left_anti").unionByName(in_bulk)
     return entries.withColumn("ts", F.col("ts").cast("timestamp_ntz")).drop("clock")
 
 
@@ -68,7 +59,7 @@ def final_tables(entries: DataFrame) -> DataFrame:
 
 def get_results(entries: DataFrame) -> DataFrame:
     """``script_id, line_no, store, sid, course, grade``: what each GET finds in its store at that moment."""
-    events = materialize(entries.where("applied OR op = 'GET'").select(*_ROW, "position", "op", "grade"))
+    events = entries.where("applied OR op = 'GET'")
     line_no = F.substr("position", F.lit(2)).cast("bigint").alias("line_no")
     return answer_reads(events, _ROW, ["position"]).select("script_id", line_no, "store", *KEY, "grade")
 
@@ -92,38 +83,29 @@ def _accepted_lines(parsed: DataFrame, uniform: bool) -> DataFrame:
     return lines.where("reject_reason IS NULL").select(*_ROW, *LINE_FIELDS, "other_store", "line_no")
 
 
-def _lines_in_order() -> Column:
-    return F.sort_array(F.collect_list(F.struct(*LINE_FIELDS, "store", "other_store")))
-
-
-def _merge_lists(merges: DataFrame, rules: dict[str, Rules]) -> DataFrame:
-    """``script_id, merges, growth``, where ``growth`` bounds the entries that one command can turn into.
-
-    A script with too many merges to list gets an infinite growth, so its cut-off list is never used.
-    """
-
-    def grown(sizes: Column, merge: Column) -> Column:
-        """A merge adds the source's log to the target's at most once, or twice if the target restamps."""
-        restamping = merge["store"].isin([store for store, rule in rules.items() if rule.restamps])
-        added = sizes[merge["other_store"]] * F.when(restamping, 2).otherwise(1)
-        return F.transform_values(sizes, lambda store, size: size + F.when(store == merge["store"], added).otherwise(0))
-
-    listed = top_per_key(merges, ["script_id"], ["position"], _MAX_TASK_MERGES + 1)
-    one_each = F.map_from_arrays(F.lit(list(rules)), F.lit([1.0] * len(rules)))
-    total = F.aggregate("merges", one_each, grown, lambda sizes: sum(sizes[store] for store in rules))
-    growth = F.when(F.size("merges") <= _MAX_TASK_MERGES, total).otherwise(math.inf)
-    return listed.groupBy("script_id").agg(_lines_in_order().alias("merges")).withColumn("growth", growth)
-
+def _run_short_histories(
+    commands: DataFrame, merges: DataFrame, rules: dict[str, Rules]
+) -> tuple[DataFrame, DataFrame]:
+    """The entries logged inside tasks, and the histories that are left over, whose entries are incomplete."""
+    spark = commands.sparkSession
+    in_order = F.sort_array(F.collect_list(F.struct(*LINE_FIELDS, "store", "other_store")))
+    # One merge more than allowed is enough to tell that a script has too many.
+    leading = top_per_key(merges, ["script_id"], ["position"], _MAX_TASK_MERGES + 1)
+    merge_lists = Lookup.of(materialize(leading.groupBy("script_id").agg(in_order.alias("merges"))))
+    sizes = merge_lists.join(commands.groupBy(_HISTORY).count(), ["script_id"], "left")
+    too_many = f"count > {_MAX_TASK_COMMANDS} OR size(merges) > {_MAX_TASK_MERGES}"
+    untried = materialize(sizes.where(too_many).select(_HISTORY))
 
-def _run_in_tasks(commands: DataFrame, merge_lists: Lookup, rules: dict[str, Rules], tasks: int) -> DataFrame:
-    """Line up each history's commands with its script's merges, and replay them."""
     # A fixed number of tasks keeps Spark from sizing this stage by its input, which the merges multiply.
-    histories = commands.repartition(tasks, *_HISTORY).groupBy(_HISTORY).agg(_lines_in_order().alias("commands"))
-    in_order = F.sort_array(F.concat("commands", F.coalesce("merges", F.array())))
-    complete = merge_lists.join(histories, ["script_id"], "left")
-    lines = complete.select(*_HISTORY, F.posexplode(in_order).alias("step", "line")).select(*_HISTORY, "step", "line.*")
+    tried = lookup_join(commands, untried, _HISTORY, "left_anti")
+    histories = tried.repartition(task_count(spark, commands.count()), *_HISTORY).groupBy(_HISTORY)
+    complete = merge_lists.join(histories.agg(in_order.alias("commands")), ["script_id"], "left")
+    steps = F.posexplode(F.sort_array(F.concat("commands", F.coalesce("merges", F.array())))).alias("step", "line")
+    lines = complete.select(*_HISTORY, steps).select(*_HISTORY, "step", "line.*")
     schema = commands.select(*_ROW, *LINE_FIELDS, F.lit(None).cast("boolean").alias("applied")).schema
-    return lines.mapInArrow(partial(play, rules=rules, kept=_ROW), schema)
+    replay = partial(play, rules=rules, kept=_ROW, max_entries=MAX_TASK_LOG_ENTRIES.of(spark))
+    entries = materialize(lines.mapInArrow(replay, schema))
+    return entries, untried.unionByName(entries.where(F.col("op") == GIVEN_UP).select(_HISTORY))
 
 
 def _run_in_bulk(commands: DataFrame, merges: DataFrame, rules: dict[str, Rules]) -> DataFrame:

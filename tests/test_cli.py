@@ -1,5 +1,6 @@
 """The commands that the tests of the jobs do not already go through."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -9,12 +10,12 @@ from lectern.grades.model import KEY, ROW_SCHEMA
 from lectern.grades.stores import GradeStores
 from lectern.plans import grades_sql
 from lectern.sources.keyed import KeyedTable
-from tests.support import assert_same_rows, run_sql, write_files
+from tests.support import assert_same_rows, rows_of, run_sql, write_files
 
 # The last line is cut off on purpose.
 TEXT_LOGS = {
-    "oplog_sql.log": "1, SET (s1,C1, A, 2026-01-05T10:00:00)\n2, SET (s2,C1, B, 2026-01-05T10:00:00.000250)\n",
-    "oplog_mongo.log": "1, DELETE (s1,C1, None, 2026-01-06T00:00:00)\n2, SET (s3,C1, C, 2026-01-0",
+    "sql.log": "1, SET (s1,C1, A, 2026-01-05T10:00:00)\n2, SET (s2,C1, B, 2026-01-05T10:00:00.000250)\n",
+    "site-a_mongo.log": "1, DELETE (s1,C1, None, 2026-01-06T00:00:00)\n2, SET (s3,C1, C, 2026-01-0",
 }
 
 
@@ -42,6 +43,20 @@ def test_text_logs_are_reconciled_and_merged(spark, lectern, tmp_path):
     assert lectern("get-grade", tmp_path / "stores", "MONGO", "s2", "C1") == ["(s2,C1,B,2026-06-01 00:00:00)"]
 
 
+def test_merged_grades_are_written_back_to_the_configured_targets(spark, lectern, odd_tables, tmp_path):
+    targets = {"MONGO": {"format": "json", "options": {"path": str(tmp_path / "documents")}}}
+    settings = write_files(tmp_path, {"targets.json": json.dumps(targets)}) / "targets.json"
+    lectern("write-back", f"{odd_tables}/grade_rows.parquet", f"{odd_tables}/oplog.parquet", settings)
+    actions = [row for row in rows_of(run_sql(grades_sql.REPAIR_ACTIONS, odd_tables)) if row[0] == "MONGO"]
+    assert_same_rows(spark.read.json(str(tmp_path / "documents")).select(KEY), [row[1:3] for row in actions])
+
+
+def test_stop_word_hits_are_printed(lectern, tmp_path):
+    articles = write_files(tmp_path / "articles", {"1.txt": "The cat and the hat"})
+    stop_words = write_files(tmp_path / "stop", {"list.txt": "the\r\n\r\n the \r\nof\r\n"})
+    assert lectern("stop-word-hits", articles, stop_words) == ["(the,2,1,1)", "(of,1,0,0)"]
+
+
 def test_an_unknown_store_is_refused(lectern, tmp_path):
     with pytest.raises(SystemExit):
         lectern("merge", tmp_path, "CACHE", "SQL")

@@ -89,9 +89,9 @@ def test_text_logs_grow_by_new_scripts_only(spark, tmp_path):
 
 def test_a_store_is_rebuilt_although_one_log_is_missing(spark, lectern, tmp_path):
     logs = {
-        "oplog_hive.log": "2, DELETE (s1,C1, None, 2026-03)\n1, SET (s1,C1, A, 2026-02)\ngarbage\n",
-        "oplog_mongo.log": "1, SET (s1,C1, B, 2026-01)\n2, SET (s1,C1, C, 2026-01)\n3, SET (s2,C1, D\n",
-        "notes.txt": "1, SET (s9,C9, F, 2026-01)\n",
+        "hive.log": "2, DELETE (s1,C1, None, 2026-03)\n1, SET (s1,C1, A, 2026-02)\ngarbage\n",
+        "mongo.log": "1, SET (s1,C1, B, 2026-01)\n2, SET (s1,C1, C, 2026-01)\n3, SET (s2,C1, D\n",
+        "archive.sql": "1, SET (s9,C9, F, 2026-01)\n",
     }
     lectern("rebuild-store", write_files(tmp_path / "logs", logs), tmp_path / "table", tmp_path / "out")
     assert text_lines(tmp_path / "out" / "log") == [

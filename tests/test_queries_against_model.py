@@ -1,6 +1,7 @@
 """The parsers and order-dependent replays give the same rows as a model that goes one operation at a time."""
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
@@ -13,7 +14,7 @@ from lectern.sources.scratch import materialize
 from lectern.sources.tables import load_table
 from tests import store_model as model
 from tests.store_model import EPOCH, STORES, Store
-from tests.support import assert_same_rows, session_settings, table_rows
+from tests.support import assert_same_rows, session_settings, table_rows, write_tables
 
 
 def merged(data_dir: str, target: str, source: str) -> Store:
@@ -119,7 +120,7 @@ def test_scripts_under_uniform_rules(spark, data_dir):
 
 
 @pytest.mark.parametrize("uniform", [False, True], ids=["own rules", "uniform rules"])
-@pytest.mark.parametrize("limit", [MAX_TASK_LOG_ENTRIES.default, 40], ids=["in tasks", "long histories in bulk"])
+@pytest.mark.parametrize("limit", [MAX_TASK_LOG_ENTRIES.default, 10], ids=["in tasks", "long histories in bulk"])
 def test_scripts_log_the_same_entries_however_they_are_run(spark, odd_tables, uniform, limit):
     stores, answers = model.run_scripts(odd_tables, uniform)
     parsed = materialize(parse_script(load_table(spark, odd_tables, "script_lines")))
@@ -133,3 +134,13 @@ def test_scripts_log_the_same_entries_however_they_are_run(spark, odd_tables, un
             actual, expected = actual.drop("ts"), [row[:-1] for row in expected]
         assert_same_rows(actual, expected)
     assert_same_rows(scripts.get_results(entries), answers)
+
+
+@pytest.mark.parametrize("laps, limit", [(40, None), (1, "_MAX_TASK_MERGES"), (1, "_MAX_TASK_COMMANDS")])
+def test_no_line_is_lost_at_the_limits_of_a_task(spark, tmp_path, monkeypatch, laps, limit):
+    if limit:
+        monkeypatch.setattr(scripts, limit, 1)
+    lap = ["1, SQL.SET(a, C1, G{})", "2, SQL.SET(a, C1, H{})", "3, SQL.SET(b, C1, G{})"]
+    lap += ["MONGO.MERGE(SQL)", "SQL.MERGE(MONGO)", "HIVE.MERGE(MONGO)"]
+    lines = [(1, n, EPOCH + timedelta(days=n), line.format(n)) for n, line in enumerate(lap * laps, 1)]
+    test_scripts_under_uniform_rules(spark, write_tables(tmp_path, script_lines=lines))

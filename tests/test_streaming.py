@@ -91,7 +91,7 @@ def test_a_store_takes_in_the_other_logs(spark, odd_tables, log_stream, path):
 def test_log_lines_are_ingested_once(spark, odd_tables, tmp_path, path):
     rows = table_rows(odd_tables, "oplog_lines")
     files = {
-        f"oplog_{store.lower()}.{n}.log": "".join(row.line + "\n" for row in rows[n::2] if row.store == store)
+        f"{store.lower()}.{n}.log": "".join(row.line + "\n" for row in rows[n::2] if row.store == store)
         for n in range(2)
         for store in {row.store for row in rows}
     }
