@@ -16,6 +16,8 @@ from lectern.sources.tables import spread
 
 AUDITED_ARTICLES = 48
 _DEEPENING = 4
+# A term is weighty if its share of a focus vector's squared length is at least this, divided by the depth.
+_WEIGHTY_SHARE = 0.1
 
 
 def related_articles(
@@ -32,7 +34,6 @@ def related_articles(
     names = focus.select("focus_name").distinct().orderBy(F.xxhash64("focus_name")).take(AUDITED_ARTICLES)
     audited = F.col("focus_name").isin([name for (name,) in names])
     best_possible = _total(_best(_shared_terms(corpus, focus.where(audited)), k))
-    # With more than k champions, a term either offers k other articles or offers all that it has.
     depth = max(depth, k + 1)
     while True:
         found = materialize(_search(focus, corpus, k, depth))
@@ -42,13 +43,20 @@ def related_articles(
 
 
 def _search(focus: DataFrame, corpus: DataFrame, k: int, depth: int) -> DataFrame:
-    champions = materialize(top_per_key(corpus, ["term"], [F.desc("weight"), "file_name"], depth).drop("place"))
-    shortlist = materialize(_best(_shared_terms(spread(focus), champions), depth).drop("similarity"))
+    """A term that carries much of a focus article offers ``depth`` champions, and any other ``k + 1``.
+
+    Either way a term offers ``k`` other articles or all that it has, so no focus article ends up with too few.
+    """
+    ranked = top_per_key(corpus, ["term"], [F.desc("weight"), "file_name"], depth)
+    champions = materialize(ranked.withColumn("deep", F.col("place") > k + 1).drop("place"))
+    weighty = F.col("focus_weight") ** 2 >= _WEIGHTY_SHARE / depth
+    requests = spread(focus).withColumn("deep", F.explode(F.array_distinct(F.array(F.lit(False), weighty))))
+    shortlist = materialize(_best(_shared_terms(requests, champions, "deep"), depth).drop("similarity"))
     return _best(lookup_join(spread(shortlist), corpus, ["file_name"]).join(focus, ["focus_name", "term"]), k)
 
 
-def _shared_terms(postings: DataFrame, few_per_term: DataFrame) -> DataFrame:
-    return lookup_join(postings, few_per_term, ["term"]).where("focus_name != file_name")
+def _shared_terms(postings: DataFrame, few_per_term: DataFrame, *also_equal: str) -> DataFrame:
+    return lookup_join(postings, few_per_term, ["term", *also_equal]).where("focus_name != file_name")
 
 
 def _best(shared_terms: DataFrame, k: int) -> DataFrame:

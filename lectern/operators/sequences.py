@@ -67,7 +67,7 @@ def row_number() -> Scan:
 class Sequences:
     """Rows grouped by ``key`` and ascending in ``order``, which must tell the rows of a key apart.
 
-    Scans and filters can be chained, and the rows are shuffled once for the whole chain.
+    Scans and filters can be chained on one shuffle. Only the hot keys' rows are read again, for each scan's summaries.
     """
 
     # The rows with two more columns: whether their key is ``HOT``, and their ``SEGMENT`` within it.

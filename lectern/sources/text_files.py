@@ -18,8 +18,13 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
     Spark skips files of zero bytes, so they do not count towards the size of a corpus.
     """
-    files = spark.read.text(path, wholetext=True)
-    return files.select(file_name().alias("file_name"), F.col("value").alias("body"))
+    return as_documents(spark.read.text(path, wholetext=True))
+
+
+def as_documents(whole_files: DataFrame) -> DataFrame:
+    """A byte-order mark is not part of the text, but Spark drops it only when it reads line by line."""
+    body = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    return whole_files.select(file_name().alias("file_name"), body.alias("body"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

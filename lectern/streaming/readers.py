@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 from lectern.grades.log_text import store_of_file
 from lectern.session import parallelism
 from lectern.sources.tables import SCHEMAS
-from lectern.sources.text_files import file_name
+from lectern.sources.text_files import as_documents
 
 _BATCH_BYTES_PER_CORE = 512 << 20
 
@@ -24,8 +24,7 @@ def log_stream(spark: SparkSession, folder: str, files_per_batch: int | None = N
 
 def document_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``file_name, body``: text files, each arriving once and whole."""
-    files = _reader(spark, files_per_batch).text(folder, wholetext=True)
-    return files.select(file_name().alias("file_name"), F.col("value").alias("body"))
+    return as_documents(_reader(spark, files_per_batch).text(folder, wholetext=True))
 
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

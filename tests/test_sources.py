@@ -10,16 +10,15 @@ from lectern.sources.outputs import delimited, print_rows, publish_lines, publis
 from lectern.sources.scratch import materialize, materialized
 from lectern.sources.text_files import read_delimited, read_documents, read_numbered_lines
 from lectern.sources.versioned import VersionedFolder
-from tests.support import assert_same_rows, frame, session_settings, text_lines
+from tests.support import assert_same_rows, frame, session_settings, text_lines, write_files
 
 SCHEMA = "key string, value int"
 
 
 def test_documents_keep_their_names_and_their_whole_text(spark, tmp_path):
     files = {"1.txt": "one\r\ntwo\n", "a b+c%20é.txt": "ünï"}
-    for name, body in files.items():
-        (tmp_path / name).write_bytes(body.encode())
-    assert_same_rows(read_documents(spark, str(tmp_path)), files.items())
+    write_files(tmp_path, files | {"marked.txt": "\N{BYTE ORDER MARK}text"})
+    assert_same_rows(read_documents(spark, str(tmp_path)), [*files.items(), ("marked.txt", "text")])
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
