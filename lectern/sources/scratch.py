@@ -20,9 +20,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _scratch_folder(spark, label).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute the rows once and go on from a written table, which outlives any executor."""
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"), **parquet_options)
 
 
 @contextmanager

@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lectern.cli import main
-from lectern.session import BROADCAST_BYTES, MIN_SPLIT_ROWS, build_session
+from lectern.session import BROADCAST_BYTES, MIN_SPLIT_ROWS, build_session, session_settings
 from tests.odd_tables import write_odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -47,21 +47,6 @@ def write_files(folder: Path, files: dict[str, str]) -> Path:
     return folder
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def stopping(owner, name: str, after_calls: int = 0) -> Iterator[None]:
     """Stop the block as a crash would, when it reaches a function once more than ``after_calls``."""

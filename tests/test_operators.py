@@ -11,10 +11,10 @@ from lectern.operators import sequences
 from lectern.operators.joins import SALT, Lookup, Salting, lookup_join
 from lectern.operators.picks import top_per_key
 from lectern.operators.sequences import SEGMENT, Sequences
-from lectern.session import BROADCAST_BYTES
+from lectern.session import BROADCAST_BYTES, session_settings
 from lectern.sources.scratch import materialize
 from tests.store_model import Store, Write
-from tests.support import assert_same_rows, frame, physical_plan, session_settings
+from tests.support import assert_same_rows, frame, physical_plan
 
 ROWS = 6000
 

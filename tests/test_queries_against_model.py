@@ -9,12 +9,12 @@ from lectern.grades import scripts
 from lectern.grades.merges import RING, USUAL_CHAIN
 from lectern.grades.script_text import parse_script
 from lectern.plans import grades
-from lectern.session import MAX_TASK_LOG_ENTRIES
+from lectern.session import MAX_TASK_LOG_ENTRIES, session_settings
 from lectern.sources.scratch import materialize
 from lectern.sources.tables import load_table
 from tests import store_model as model
 from tests.store_model import EPOCH, STORES, Store
-from tests.support import assert_same_rows, session_settings, table_rows, write_tables
+from tests.support import assert_same_rows, table_rows, write_tables
 
 
 def merged(data_dir: str, target: str, source: str) -> Store:

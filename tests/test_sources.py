@@ -5,12 +5,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lectern.session import session_settings
 from lectern.sources.keyed import KeyedTable
 from lectern.sources.outputs import delimited, print_rows, publish_lines, publish_table
 from lectern.sources.scratch import materialize, materialized
 from lectern.sources.text_files import read_delimited, read_documents, read_numbered_lines
 from lectern.sources.versioned import VersionedFolder
-from tests.support import assert_same_rows, frame, session_settings, text_lines, write_files
+from tests.support import assert_same_rows, frame, text_lines, write_files
 
 SCHEMA = "key string, value int"
 
