@@ -9,11 +9,11 @@ Tokens are held as Latin-1 strings, one character per byte, because the Aho-Cora
 """
 
 import base64
+import math
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
@@ -24,30 +24,66 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.functions.batches import python_values
 from lectern.llm.vectorized import as_lists
 
-# The customary split of a text into pieces that are encoded one by one.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# How many pieces, and how many pairs of tokens, a task remembers.
-_MEMO_SIZE = 1 << 18
+# The customary split of a text into pieces that are encoded one by one: words, English contractions, numbers, other
+# signs and white space. Words are tried first because they are commonest.
+SPLIT_PATTERN = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How many pieces, and how many pairs of tokens, a worker remembers.
+_MEMO_SIZE = 680_000
+# A longer piece is unlikely to come again.
+_LONGEST_REMEMBERED = 64
+_TEXTS_AT_ONCE = 256
 
 
-class Encoder:
-    """The encoder of one task, with its trie and its memos."""
+class _Memo(dict):
+    """A function's results by argument. It starts afresh when full, which costs less than tracking what is in use."""
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __missing__(self, argument: Hashable):
+        result = self._function(argument)
+        if len(self) >= _MEMO_SIZE:
+            self.clear()
+        if len(argument) <= _LONGEST_REMEMBERED:
+            self[argument] = result
+        return result
+
+
+class Codec:
+    """Encodes and decodes Arrow arrays inside a worker."""
 
     def __init__(self, ranks: dict[bytes, int], split_pattern: str):
+        self._tokens, self._ids = pa.array(ranks.keys(), pa.binary()), pa.array(ranks.values(), pa.int32())
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._longest = max(map(len, self._ranks))
         self._trie = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
             self._trie.add_word(token)
-        self._split = regex.compile(split_pattern).findall
-        self._compatible = lru_cache(_MEMO_SIZE)(self._merges_back)
-        self._packed_ids = lru_cache(_MEMO_SIZE)(self._encode_piece)
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._packed_ids, self._split(text))), np.int32)
+        self._pieces = regex.compile(split_pattern)
+        self._compatible, self._packed_ids = _Memo(self._merges_back), _Memo(self._encode_piece)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        packed, lengths = bytearray(), []
+        for text in texts:
+            pieces = self._pieces.findall(text.as_py() or "", concurrent=False)
+            ids = b"".join(map(self._packed_ids.__getitem__, pieces))
+            packed += ids
+            lengths.append(len(ids) // 4)
+        return as_lists(np.frombuffer(packed, np.int32), lengths)
+
+    def decode(self, id_lists: pa.ListArray) -> pa.Array:
+        def joined(lists: pa.ListArray) -> pa.Array:
+            tokens = self._tokens.take(pc.index_in(lists.flatten(), self._ids))
+            return pc.binary_join(as_lists(tokens, lists.value_lengths().fill_null(0).to_numpy()), b"")
+
+        firsts = range(0, len(id_lists) + 1, _TEXTS_AT_ONCE)
+        return pa.concat_arrays([joined(id_lists.slice(first, _TEXTS_AT_ONCE)) for first in firsts])
+
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
@@ -60,7 +96,7 @@ class Encoder:
         start, end = 0, reach(data[:longest])
         while True:
             token = data[start:end]
-            if token in ranks and end not in dead_ends and (not tokens or compatible(tokens[-1], token)):
+            if token in ranks and end not in dead_ends and (not tokens or compatible[tokens[-1], token]):
                 tokens.append(token)
                 if end == len(data):
                     return tokens
@@ -71,12 +107,15 @@ class Encoder:
                 dead_ends.add(start)
                 start, end = start - len(tokens.pop()), start - 1
 
-    def _merges_back(self, left: str, right: str) -> bool:
-        parts = list(left + right)
-        while merges := [(self._ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in self._ranks]:
-            _, at = min(merges)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [left, right]
+    def _merges_back(self, pair: tuple[str, str]) -> bool:
+        parts, rank_of = list(pair[0] + pair[1]), self._ranks.get
+        while len(parts) > 1:
+            merges = [rank_of(left + right, math.inf) for left, right in pairwise(parts)]
+            if (earliest := min(merges)) == math.inf:
+                break
+            at = merges.index(earliest)
+            parts[at] += parts.pop(at + 1)
+        return tuple(parts) == pair
 
 
 @dataclass(frozen=True)
@@ -99,29 +138,27 @@ class BytePairEncoding:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text; none for null."""
-        ranks, split_pattern = SparkSession.active().sparkContext.broadcast(self.ranks), self.split_pattern
-
-        @F.arrow_udf("array<int>")
-        def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(ranks.value, split_pattern)
-            for texts in batches:
-                ids = [encoder.encode(body or "") for body in python_values(texts)]
-                yield as_lists(np.concatenate(ids), [len(of_text) for of_text in ids])
-
-        return token_ids(text)
+        return self._in_workers(Codec.encode, "array<int>")(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that token ids stand for; none for null, and null if an id is null or not in the vocabulary."""
-        ranks = SparkSession.active().sparkContext.broadcast(self.ranks)
+        return self._in_workers(Codec.decode, "binary")(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """``token_ids, decoded``: a text encoded and its ids decoded again, in a single pass through Python."""
+        return self._in_workers(Codec.round_trip, "token_ids array<int>, decoded binary")(text)
+
+    def _in_workers(self, method: Callable[[Codec, pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:
+        # A broadcast value outlives the task in a reused worker, and so do the memos of the codec that is put there.
+        shared = SparkSession.active().sparkContext.broadcast({"vocabulary": (self.ranks, self.split_pattern)})
 
-        @F.arrow_udf("binary")
-        def joined_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens, known = pa.array(ranks.value.keys(), pa.binary()), pa.array(ranks.value.values(), pa.int32())
-            for lists in batches:
-                spelled = tokens.take(pc.index_in(lists.flatten(), known))
-                yield pc.binary_join(as_lists(spelled, lists.value_lengths().fill_null(0).to_numpy()), b"")
+        @F.arrow_udf(result_type)
+        def transcode(values: pa.Array) -> pa.Array:
+            if "codec" not in shared.value:
+                shared.value["codec"] = Codec(*shared.value["vocabulary"])
+            return method(shared.value["codec"], values)
 
-        return joined_tokens(ids)
+        return transcode
 
 
 def encode_documents(docs: DataFrame, encoding: BytePairEncoding, text: str = "text") -> DataFrame:

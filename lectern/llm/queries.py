@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import bpe, katz, language, pii, recipe, secrets, sharding, simhash
+from lectern.llm import katz, language, pii, recipe, secrets, sharding, simhash
 from lectern.llm.columns import or_empty
 from lectern.llm.embedding_duplicates import embedding_duplicates
 from lectern.llm.tables import load_documents, load_embeddings
@@ -69,9 +69,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's number of tokens, with digests of their ids and of the bytes that they decode to."""
-    encoding = recipe.encoding()
-    encoded = bpe.encode_documents(spread(load_documents(spark, data_dir)), encoding)
-    return bpe.decode_documents(encoded, encoding).select(
+    docs = spread(load_documents(spark, data_dir)).withColumn("coded", recipe.encoding().round_trip("text"))
+    return docs.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
