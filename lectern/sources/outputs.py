@@ -38,7 +38,7 @@ def publish_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     """Write the rows as a Parquet table and return that table."""
     with publishing(rows.sparkSession, path) as draft:
         rows.write.parquet(draft, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
 def publish_lines(rows: DataFrame, line: Column, path: str) -> None:
