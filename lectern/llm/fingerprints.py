@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.llm.arrays import let, runs
-from lectern.llm.columns import or_empty
+from lectern.llm.columns import boxed, or_empty, unboxed
 
 # Cells per table in a fingerprint. Three such tables give up a difference of some fifty paragraphs.
 WIDTH = 32
@@ -96,7 +96,8 @@ def difference(old_version: Column, new_version: Column) -> Column:
     """``removed, added, width, likeness`` of two versions.
 
     These are the digests of the paragraphs that went and came, the width at which peeling succeeded, and the share
-    of all paragraphs that both versions have.
+    of all paragraphs that both versions have. Pass columns that an earlier ``select`` has made: all in one expression,
+    the lambdas nest deeper than Spark's analyzer follows.
     """
 
     def compare(versions: Column) -> Column:
@@ -131,7 +132,8 @@ def compare_versions(rows: DataFrame, old: str, new: str, width: int = WIDTH) ->
     does not count, but their repeats do. Texts of any length are compared whole. Every row is answered alone, so
     repeated rows stay and no rows give no rows.
     """
-    return rows.withColumn("difference", difference(version(old, width), version(new, width)))
+    versions = boxed(rows, old=version(old, width), new=version(new, width))
+    return unboxed(versions.withColumn("difference", difference(F.col("old"), F.col("new"))), "difference")
 
 
 def _checksum(digest: Column) -> Column:
