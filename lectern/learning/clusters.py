@@ -13,7 +13,7 @@ from lectern.functions.terms import Analyzer
 from lectern.learning.article_vectors import VectorSpace, embed
 from lectern.operators.joins import lookup_join
 from lectern.sources.outputs import publish_table
-from lectern.sources.scratch import materialize
+from lectern.sources.scratch import IterationState, materialize
 
 _MAX_PASSES = 100
 
@@ -46,15 +46,16 @@ def cluster_articles(space: VectorSpace, k: int = 10, unsettled: float = 0.02) -
     vectors = space.vectors
     members = materialize(_distances(vectors, _seeds(vectors, k), k).selectExpr("file_name", "nearest AS cluster"))
     sizes = dict(members.groupBy("cluster").count().collect())
+    all_means, measurements = IterationState(), IterationState()
     for _ in range(_MAX_PASSES):
-        means = _means(vectors.join(members, "file_name"), sizes, k)
-        measured = materialize(_distances(vectors, means, k).join(members, "file_name"))
+        means = all_means.advance(_means(vectors.join(members, "file_name"), sizes, k))
+        measured = measurements.advance(_distances(vectors, means, k).join(members, "file_name"))
         tallies = measured.groupBy("nearest").agg(F.count("*"), F.expr("count_if(nearest != cluster)")).collect()
         if sum(moved for _, _, moved in tallies) <= unsettled * sum(sizes.values()):
-            break
+            return _report(measured), ClusterModel(space.weights.join(means, "term"))
         members = measured.selectExpr("file_name", "nearest AS cluster")
         sizes = {cluster: size for cluster, size, _ in tallies}
-    return _report(measured), ClusterModel(space.weights.join(means, "term"))
+    raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
 def write_cluster_model(articles: DataFrame, analyzer: Analyzer, path: str, k: int = 10) -> DataFrame:
@@ -78,12 +79,12 @@ def _seeds(vectors: DataFrame, k: int) -> DataFrame:
     drawn = [row.file_name for row in distinct.orderBy(-F.log(uniform) / F.col("odds"), "file_name").take(k)]
     cluster = F.array_position(F.lit(drawn).cast("array<string>"), F.col("file_name")) - 1
     chosen = vectors.where(F.col("file_name").isin(drawn)).withColumn("cluster", cluster)
-    return _means(chosen, dict.fromkeys(range(len(drawn)), 1), k)
+    return materialize(_means(chosen, dict.fromkeys(range(len(drawn)), 1), k))
 
 
 def _means(clustered: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
     means = ", ".join(f"try_divide(sum(if(cluster = {c}, weight, 0)), {sizes.get(c, 0)})" for c in range(k))
-    return materialize(clustered.groupBy("term").agg(F.expr(f"array({means}) AS means")))
+    return clustered.groupBy("term").agg(F.expr(f"array({means}) AS means"))
 
 
 def _distances(vectors: DataFrame, means: DataFrame, k: int) -> DataFrame:

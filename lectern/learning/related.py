@@ -2,14 +2,15 @@
 
 Pairing all articles that share a term is quadratic, since common terms are in most of them. Instead each term
 offers only its *champions*, the articles in which it weighs most. Their partial scores give a shortlist, which is
-then scored exactly. How much that loses is measured, against an exhaustive search for a fixed number of focus
-articles, and the lists are deepened until the loss is small enough or the search is exhaustive itself.
+then scored exactly. Two checks keep the loss small. Every focus article is held against what its leading terms could
+still add below the ends of their lists, and is searched deeper until that is too little to matter. What the many
+faint terms add is measured against an exhaustive search for a sample, which sets the depth that all start from.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import lookup_join
+from lectern.operators.joins import lookup_join, union_all
 from lectern.operators.picks import top_per_key
 from lectern.sources.scratch import materialize
 from lectern.sources.tables import spread
@@ -18,6 +19,8 @@ AUDITED_ARTICLES = 48
 _DEEPENING = 4
 # A term is weighty if its share of a focus vector's squared length is at least this, divided by the depth.
 _WEIGHTY_SHARE = 0.1
+# A term leads a focus vector if it has at least this share of its squared length.
+_LEADING_SHARE = 0.03
 
 
 def related_articles(
@@ -35,24 +38,41 @@ def related_articles(
     audited = F.col("focus_name").isin([name for (name,) in names])
     best_possible = _total(_best(_shared_terms(corpus, focus.where(audited)), k))
     depth = max(depth, k + 1)
-    while True:
-        found = materialize(_search(focus, corpus, k, depth))
-        if _total(found.where(audited)) >= quality * best_possible - 1e-9:
-            return found
+    found, cutoffs = _search(focus, corpus, k, depth)
+    while _total(found.where(audited)) < quality * best_possible - 1e-9:
         depth *= _DEEPENING
+        found, cutoffs = _search(focus, corpus, k, depth)
 
+    settled = []
+    while not (doubtful := materialize(_doubtful(focus, found, cutoffs, quality))).isEmpty():
+        settled.append(found.join(doubtful, "focus_name", "left_anti"))
+        focus, depth = materialize(focus.join(doubtful, "focus_name", "left_semi")), depth * _DEEPENING
+        found, cutoffs = _search(focus, corpus, k, depth)
+    return union_all([*settled, found])
 
-def _search(focus: DataFrame, corpus: DataFrame, k: int, depth: int) -> DataFrame:
-    """A term that carries much of a focus article offers ``depth`` champions, and any other ``k + 1``.
 
-    Either way a term offers ``k`` other articles or all that it has, so no focus article ends up with too few.
+def _doubtful(focus: DataFrame, found: DataFrame, cutoffs: DataFrame, quality: float) -> DataFrame:
+    """The focus articles that would fall short if some articles lay just below all their leading terms' cut-offs."""
+    leading = lookup_join(focus.where(F.col("focus_weight") ** 2 >= _LEADING_SHARE), cutoffs, ["term"])
+    unseen = F.expr("least(sum(focus_weight * cutoff), sqrt(sum(focus_weight * focus_weight))) AS unseen")
+    compared = found.join(leading.groupBy("focus_name").agg(unseen), "focus_name").groupBy("focus_name")
+    shortfall = F.sum(quality * F.greatest("similarity", "unseen") - F.col("similarity"))
+    return compared.agg(shortfall.alias("shortfall")).where("shortfall > 1e-9").select("focus_name")
+
+
+def _search(focus: DataFrame, corpus: DataFrame, k: int, depth: int) -> tuple[DataFrame, DataFrame]:
+    """The best articles found, and ``term, cutoff``: the weight at which each full list of champions ends.
+
+    A term that carries much of a focus article offers ``depth`` champions, and any other ``k + 1``. Either way it
+    offers ``k`` other articles or all that it has, so no focus article ends up with too few.
     """
-    ranked = top_per_key(corpus, ["term"], [F.desc("weight"), "file_name"], depth)
-    champions = materialize(ranked.withColumn("deep", F.col("place") > k + 1).drop("place"))
-    weighty = F.col("focus_weight") ** 2 >= _WEIGHTY_SHARE / depth
+    ranked = materialize(top_per_key(corpus, ["term"], [F.desc("weight"), "file_name"], depth))
+    champions = ranked.withColumn("deep", F.col("place") > k + 1).drop("place")
+    weighty = F.col("focus_weight") ** 2 >= min(_WEIGHTY_SHARE / depth, _LEADING_SHARE)
     requests = spread(focus).withColumn("deep", F.explode(F.array_distinct(F.array(F.lit(False), weighty))))
     shortlist = materialize(_best(_shared_terms(requests, champions, "deep"), depth).drop("similarity"))
-    return _best(lookup_join(spread(shortlist), corpus, ["file_name"]).join(focus, ["focus_name", "term"]), k)
+    scored = lookup_join(spread(shortlist), corpus, ["file_name"]).join(focus, ["focus_name", "term"])
+    return materialize(_best(scored, k)), ranked.where(F.col("place") == depth).selectExpr("term", "weight AS cutoff")
 
 
 def _shared_terms(postings: DataFrame, few_per_term: DataFrame, *also_equal: str) -> DataFrame:

@@ -1,69 +1,153 @@
-"""Topics by latent Dirichlet allocation, fitted with MLlib's online optimizer."""
+"""Topics by latent Dirichlet allocation, fitted by expectation maximisation over all terms of all articles.
 
+The vocabulary grows with the corpus, so the model is a table ``term, weights`` with one probability per topic. In each
+pass a block of articles is joined with the rows of its own terms, settles its articles' mixtures, and sends back
+how much of each term it credits to each topic.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.corpus.counts import count_documents
-from lectern.corpus.tfidf import select_terms
+from lectern.corpus.counts import term_frequency
 from lectern.functions.terms import Analyzer
-from lectern.sources.scratch import materialize
+from lectern.operators.joins import lookup_join
+from lectern.operators.picks import top_per_key
+from lectern.session import parallelism
+from lectern.sources.scratch import IterationState, materialize
 from lectern.sources.tables import empty_table
 
 _RESULT = "file_name string, topic int, share double, words array<string>"
+_COUNTS_PER_BLOCK = 250_000
+# The topics start from articles that differ most, among this many per topic.
+_SEED_CANDIDATES = 8
+# An article's mixture has settled when no share moves further than this.
+_SETTLED_SHARE = 5e-3
 
 
 @dataclass(frozen=True)
 class TopicSettings:
     topics: int = 12
     words_per_topic: int = 10
-    # The model has one weight per topic and vocabulary term, so this bounds its size.
-    vocabulary: int = 1 << 15
-    # A term in more than this share of the articles says nothing about their subjects.
-    max_article_share: float = 0.4
-    updates: int = 20
-    # The share of the articles that each update learns from; small corpora are used whole.
-    batch_share: float = 0.2
-    min_batch_articles: int = 500
-    seed: int = 0
+    # The imagined tokens that each topic has in every article, and each term in every topic.
+    article_prior: float = 0.1
+    term_prior: float = 0.01
+    # The fit has converged when a pass gains less than this log-likelihood per token. Not getting there is an error.
+    tolerance: float = 0.005
+    max_passes: int = 200
 
 
 def article_topics(articles: DataFrame, analyzer: Analyzer, settings: TopicSettings = TopicSettings()) -> DataFrame:
-    """``file_name, topic, share, words``: each article's share of each topic, and that topic's leading terms.
+    """``file_name, topic, share, words``: each article's share of each topic, and the terms that mark that topic.
 
-    Every article with a term has shares that add up to 1; they are equal if none of its terms is in the model.
+    Every article with a term has shares that add up to 1.
     """
-    analysed = materialize(articles.select("file_name", F.array_compact(analyzer.terms("body")).alias("terms")))
-    texts = analysed.where("size(terms) > 0")
-    vocabulary = _vocabulary(texts, settings)
-    if not vocabulary:
+    counts = materialize(term_frequency(articles, analyzer))
+    cells, tokens = counts.agg(F.count("*"), F.sum("tf")).first()
+    if not cells:
         return empty_table(articles.sparkSession, _RESULT)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    counts = materialize(vectorizer.transform(texts).drop("terms"))
-    model = LDA(
-        k=settings.topics,
-        maxIter=settings.updates,
-        subsamplingRate=min(1.0, max(settings.batch_share, settings.min_batch_articles / counts.count())),
-        learningOffset=1.0,
-        seed=settings.seed,
-    ).fit(counts)
-    described = model.describeTopics(settings.words_per_topic).collect()
-    words = F.lit([[vocabulary[index] for index in topic.termIndices] for topic in sorted(described)])
-    mixture = vector_to_array(F.col("topicDistribution"))
-    known = F.when(F.array_max(mixture) > 0, mixture).otherwise(F.lit([1 / settings.topics] * settings.topics))
-    shares = model.transform(counts).select("file_name", F.posexplode(known).alias("topic", "share"))
-    return shares.withColumn("words", words[F.col("topic")])
-
-
-def _vocabulary(texts: DataFrame, settings: TopicSettings) -> list[str]:
-    """The most widespread terms that link some articles but not most; any terms, if there are none such."""
-    frequencies = materialize(count_documents(texts.select(F.explode(F.array_distinct("terms")).alias("term"))))
-    telling = F.col("df").between(2, settings.max_article_share * texts.count()) & F.col("term").rlike(r"^\p{L}")
-    for candidates in (frequencies.where(telling), frequencies):
-        if chosen := select_terms(candidates, settings.vocabulary, rarest=False).collect():
-            return [row.term for row in chosen]
-    return []
+    blocks = max(math.ceil(cells / _COUNTS_PER_BLOCK), parallelism(articles.sparkSession))
+    counts = counts.withColumn("block", F.pmod(F.hash("file_name"), F.lit(blocks)))
+    block_terms = materialize(counts.select("block", "term").distinct())
+
+    def per_block(model: DataFrame, report: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
+        weights = lookup_join(block_terms, model, ["term"]).groupBy("block")
+        both = counts.groupBy("block").cogroup(weights)
+        return both.applyInArrow(lambda cells, terms: report(_Block(cells, terms, settings)), schema)
+
+    model, states, fit = _seeded_model(counts, tokens, settings.topics), IterationState(), -math.inf
+    for _ in range(settings.max_passes):
+        credited = per_block(model, _Block.credits, "term string, credits array<double>, fit double")
+        by_term = states.advance(credited.groupBy("term").agg(*_sums(settings.topics)))
+        totals, new_fit, terms = by_term.agg(*_sums(settings.topics), F.count("*")).first()
+        prior, credits = settings.term_prior, F.col("credits")
+        weights = [(credits[topic] + prior) / (total + prior * terms) for topic, total in enumerate(totals)]
+        model = by_term.select("term", F.array(*weights).alias("weights"))
+        if new_fit - fit <= settings.tolerance * tokens:
+            mixtures = per_block(model, _Block.mixtures, "file_name string, shares array<double>")
+            shares = mixtures.select("file_name", F.posexplode("shares").alias("topic", "share"))
+            return shares.withColumn("words", F.lit(_marking_terms(model, settings))[F.col("topic")])
+        fit = new_fit
+    raise RuntimeError(f"the topics did not converge in {settings.max_passes} passes")
+
+
+class _Block:
+    """Some articles' term counts, with the mixtures that explain them best under given term weights."""
+
+    def __init__(self, counts: pa.Table, model: pa.Table, settings: TopicSettings):
+        names = counts["file_name"].combine_chunks().dictionary_encode()
+        self._names, self._terms = names.dictionary, model["term"]
+        self._term, self._tf = pc.index_in(counts["term"], self._terms).to_numpy(), counts["tf"].to_numpy()
+        article = names.indices.to_numpy()
+        # All matrices have a row per topic.
+        weights = pc.list_flatten(model["weights"]).to_numpy().reshape(-1, settings.topics).T.take(self._term, axis=1)
+        self._shares, moved = np.full((settings.topics, len(self._names)), 1 / settings.topics), math.inf
+        while moved > _SETTLED_SHARE:
+            joint = self._shares.take(article, axis=1) * weights
+            self._likelihoods = joint.sum(axis=0)
+            self._credits = joint * (self._tf / self._likelihoods)
+            totals = np.array([np.bincount(article, of_topic) for of_topic in self._credits]) + settings.article_prior
+            shares = totals / totals.sum(axis=0)
+            self._shares, moved = shares, np.abs(shares - self._shares).max()
+
+    def credits(self) -> pa.Table:
+        by_topic = np.array([np.bincount(self._term, of_topic) for of_topic in self._credits])
+        fit = np.bincount(self._term, self._tf * np.log(self._likelihoods))
+        return pa.table({"term": self._terms, "credits": _columns_as_lists(by_topic), "fit": fit})
+
+    def mixtures(self) -> pa.Table:
+        return pa.table({"file_name": self._names, "shares": _columns_as_lists(self._shares)})
+
+
+def _columns_as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(matrix.T.ravel(), len(matrix)).cast(pa.list_(pa.float64()))
+
+
+def _sums(topics: int) -> list[Column]:
+    credits = F.array(*[F.sum(F.col("credits")[topic]) for topic in range(topics)])
+    return [credits.alias("credits"), F.sum("fit").alias("fit")]
+
+
+def _seeded_model(counts: DataFrame, tokens: int, topics: int) -> DataFrame:
+    """Each topic starts halfway between the whole corpus and one article, with a little noise to break ties."""
+    seeds = _distant_articles(counts, topics)
+    lengths = dict(counts.where(F.col("file_name").isin(seeds)).groupBy("file_name").sum("tf").collect())
+    weights = []
+    for topic, seed in enumerate(seeds):
+        in_seed = F.sum(F.when(F.col("file_name") == seed, F.col("tf")).otherwise(0)) / lengths[seed]
+        weights.append((F.sum("tf") / tokens + in_seed) / 2 * (1 + F.hash("term", F.lit(topic)) / 2**38))
+    return materialize(counts.groupBy("term").agg(F.array(*weights).alias("weights")))
+
+
+def _distant_articles(counts: DataFrame, wanted: int) -> list[str]:
+    """Draw candidates, preferring those with many terms, and keep picking the one least like all picked so far."""
+    uniform = (F.pmod(F.xxhash64("file_name"), F.lit(2**52)) + 1) / 2**52
+    by_odds = counts.groupBy("file_name").count().orderBy(-F.log(uniform) / F.sqrt("count"), "file_name")
+    sizes = dict(by_odds.take(_SEED_CANDIDATES * wanted))
+    drawn = counts.where(F.col("file_name").isin(list(sizes)))
+    holders = drawn.groupBy("term").agg(F.collect_list("file_name").alias("names"))
+    pairs = holders.select("names", F.explode("names").alias("a")).select("a", F.explode("names").alias("b"))
+    overlap = defaultdict(float)
+    for a, b, shared in pairs.groupBy("a", "b").count().collect():
+        overlap[a, b] = shared / min(sizes[a], sizes[b])
+    picked = []
+    for _ in range(wanted):
+        picked.append(min(sizes, key=lambda name: (picked.count(name), max([0, *(overlap[name, p] for p in picked)]))))
+    return picked
+
+
+def _marking_terms(model: DataFrame, settings: TopicSettings) -> list[list[str]]:
+    """For each topic, the terms that are both likely in it and likelier than in the average topic."""
+    average = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight / settings.topics)
+    cells = model.withColumn("average", average).select("*", F.posexplode("weights").alias("topic", "weight"))
+    scored = cells.selectExpr("topic", "term", "weight * ln(weight / average) AS score")
+    leading = top_per_key(scored, ["topic"], [F.desc("score"), "term"], settings.words_per_topic)
+    ranked = sorted(leading.select("place", "topic", "term").collect())
+    return [[row.term for row in ranked if row.topic == topic] for topic in range(settings.topics)]

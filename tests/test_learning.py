@@ -7,11 +7,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lectern.corpus import cooccurrence, counts
 from lectern.enrollment import registry
 from lectern.functions.terms import Analyzer
 from lectern.learning import centrality, clusters, embeddings, passing, related, topics
+from lectern.learning.article_vectors import VectorSpace
 from lectern.plans import corpus, corpus_sql, enrollment, enrollment_sql, learning
 from lectern.plans.inputs import load_articles
 from lectern.sources.scratch import materialize
@@ -112,6 +114,16 @@ def test_related_articles_searches_deeper_when_the_best_match_is_no_champion(spa
     assert_same_rows(related.related_articles(focus, articles, k=1, depth=2), [("f", "both", 1.0)])
 
 
+def test_related_articles_finds_hard_matches_outside_the_audited_sample(spark):
+    half, schema = math.sqrt(0.5), "file_name string, term string, weight double"
+    names = frame(spark, "name string", [(f"f{n}",) for n in range(300)]).orderBy(F.xxhash64("name")).collect()
+    easy, hard = names[: related.AUDITED_ARTICLES], names[related.AUDITED_ARTICLES :]
+    focus = [(name, "x", 1.0) for (name,) in easy] + [(name, term, half) for (name,) in hard for term in "xy"]
+    articles = [(f"{term}{n}", term, 1.0) for term in "xy" for n in range(60)] + [("both", term, half) for term in "xy"]
+    found = related.related_articles(frame(spark, schema, focus), frame(spark, schema, articles), k=1)
+    assert_same_rows(found.drop("file_name"), [(name, 1.0) for (name,) in names])
+
+
 def test_clusters_are_settled_and_explain_most_of_what_ten_can(spark, data_dir):
     vectors = unit_vectors(corpus_sql.TFIDF_ALL_TERMS, data_dir)
     members = learning.article_clusters(spark, data_dir).toPandas().set_index("file_name").sort_index()
@@ -152,6 +164,29 @@ def test_topics_recover_planted_subjects(spark):
     assert all({word[:3] for word in leading[f"{n}.txt"]} == {subjects[n % 3]} for n in range(150))
 
 
+def test_topics_recover_a_subject_that_only_the_rarest_of_many_terms_mark(spark):
+    ordinary = [" ".join(map(str, range(11_000 * (n % 3), 11_000 * (n % 3 + 1)))) for n in range(9)]
+    rare = [f"zq{a}{b}" for a in "bcfgh" for b in "bcfgh"]
+    articles = articles_of(spark, ordinary + [" ".join(rare)] * 2)
+    shares = topics.article_topics(articles, Analyzer(), topics.TopicSettings(topics=4)).toPandas()
+    leading = shares.sort_values("share").groupby("file_name").last()
+    assert leading.share.min() > 0.95 and leading.topic.nunique() == 4
+    assert set(leading.words["9.txt"]) == set(leading.words["10.txt"]) <= set(rare)
+
+
+def test_fits_that_do_not_converge_raise(spark, monkeypatch):
+    dice = random.Random(3)
+    articles = articles_of(spark, [" ".join(str(dice.randrange(200)) for _ in range(20)) for _ in range(40)])
+    monkeypatch.setattr(clusters, "_MAX_PASSES", 0)
+    monkeypatch.setattr(embeddings, "_MAX_BLOCKS", 1)
+    with pytest.raises(RuntimeError, match="topics"):
+        topics.article_topics(articles, Analyzer(), topics.TopicSettings(max_passes=1))
+    with pytest.raises(RuntimeError, match="clusters"):
+        clusters.cluster_articles(VectorSpace.of(articles, Analyzer()))
+    with pytest.raises(RuntimeError, match="word vectors"):
+        embeddings.word_vectors(cooccurrence.neighbor_counts(articles))
+
+
 def test_every_article_with_a_term_has_a_topic_mixture(spark, odd_tables):
     sums = learning.article_topics(spark, odd_tables).groupBy("file_name").sum("share")
     with_terms = set(run_sql(corpus_sql.TERM_FREQUENCY, odd_tables)["file_name"].to_pylist())
