@@ -20,8 +20,7 @@ def token_counts(articles: DataFrame) -> DataFrame:
 
 def word_counts(articles: DataFrame, analyzer: Analyzer) -> DataFrame:
     """``term, n``. Tokens are counted first, so only the vocabulary is stemmed."""
-    stemmed = token_counts(articles).select(analyzer.term("token").alias("term"), "n")
-    return stemmed.where("term IS NOT NULL").groupBy("term").agg(F.sum("n").alias("n"))
+    return analyzer.with_term(token_counts(articles)).groupBy("term").agg(F.sum("n").alias("n"))
 
 
 def top_words(counts: DataFrame, k: int = 50) -> DataFrame:
@@ -55,7 +54,7 @@ def stop_word_hits(articles: DataFrame, stop_lines: DataFrame) -> DataFrame:
 
 def term_frequency(articles: DataFrame, analyzer: Analyzer) -> DataFrame:
     """``file_name, term, tf``. An article is one row, so its terms are counted in place, without a shuffle."""
-    ordered = articles.select("file_name", F.sort_array(F.array_compact(analyzer.terms("body"))).alias("ordered"))
+    ordered = _terms(articles, analyzer).select("file_name", F.sort_array(F.array_compact("terms")).alias("ordered"))
     return _per_term(ordered, lambda term: term, lambda start, stop: (stop - start).cast("bigint").alias("tf"))
 
 
@@ -68,19 +67,24 @@ def term_positions(articles: DataFrame, analyzer: Analyzer) -> DataFrame:
     def positions(start: Column, stop: Column) -> Column:
         return F.transform(F.sequence(start, stop - 1), lambda i: F.get("ordered", i)["at"]).alias("positions")
 
-    occurrences = F.array_compact(F.transform(analyzer.terms("body"), placed))
-    ordered = articles.select("file_name", F.sort_array(occurrences).alias("ordered"))
+    occurrences = F.array_compact(F.transform("terms", placed))
+    ordered = _terms(articles, analyzer).select("file_name", F.sort_array(occurrences).alias("ordered"))
     return _per_term(ordered, lambda occurrence: occurrence["term"], positions)
 
 
 def distinct_terms(texts: DataFrame, analyzer: Analyzer, text: str = "body") -> DataFrame:
     """Replace the text column by ``term``, with one row per distinct term of the text."""
-    once = F.explode(F.array_distinct(analyzer.terms(text)))
-    return texts.withColumn("term", once).drop(text).where("term IS NOT NULL")
+    analysed = analyzer.with_terms(texts.withColumn("tokens", F.array_distinct(tokens(text))).drop(text))
+    return analysed.withColumn("term", F.explode(F.array_distinct("terms"))).drop("terms").where("term IS NOT NULL")
 
 
-def document_frequency(articles: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """``term, df``. Repeats are removed inside each article, which leaves a plain count to shuffle."""
+def document_frequency(articles: DataFrame, analyzer: Analyzer, by_line: bool = False) -> DataFrame:
+    """``term, df``. Repeats are removed inside each article, which leaves a plain count to shuffle.
+
+    If the articles come ``by_line``, with many rows per file, one more shuffle removes the repeats between rows.
+    """
+    if by_line:
+        return count_documents(distinct_terms(articles.select("file_name", "body"), analyzer).distinct())
     return count_documents(distinct_terms(articles.select("body"), analyzer))
 
 
@@ -103,6 +107,10 @@ def estimate_document_frequency(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("term").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("df_estimate"))
 
 
+def _terms(articles: DataFrame, analyzer: Analyzer) -> DataFrame:
+    return analyzer.with_terms(articles.select("file_name", tokens("body").alias("tokens")))
+
+
 def _per_term(
     articles: DataFrame, term_of: Callable[[Column], Column], describe: Callable[[Column, Column], Column]
 ) -> DataFrame:

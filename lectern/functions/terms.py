@@ -1,23 +1,30 @@
 """From tokens to *terms*: drop stop words, lower-case, stem.
 
 Spark has no stemmer, so this is the one place where text goes through Python. It does so in Arrow batches,
-and each distinct token of a batch is stemmed once. Nothing is joined, so frequent words cause no skew.
+and each distinct token of a batch is stemmed once. A stop list that fits a broadcast is applied in the same
+step. A larger one is joined, with the frequent words salted.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from lectern.functions import porter
 from lectern.functions.batches import python_values
-from lectern.functions.text import strip, tokens
+from lectern.functions.text import strip
+from lectern.operators.joins import Lookup
+from lectern.session import BROADCAST_BYTES
+from lectern.sources.scratch import materialize
 
-# The stop list is sent to every task, so a longer one is refused.
-MAX_STOP_WORDS = 1_000_000
+# Maps distinct tokens to their terms.
+Rule = Callable[[list[str]], list[str | None]]
+# What an entry of a Python set costs beyond its characters.
+_ENTRY_OVERHEAD_BYTES = 80
 
 
 def stop_entries(stop_lines: DataFrame) -> DataFrame:
@@ -33,41 +40,64 @@ class Analyzer:
     With ``caseless`` it is lower-cased first. Either way the test comes before stemming.
     """
 
-    stop_words: frozenset[str] = frozenset()
+    # The stop list is a broadcast set, or a stored table ``word, is_stop`` if it is too large for that.
+    stop_set: Broadcast | None = None
+    stop_table: Lookup | None = None
     caseless: bool = False
 
     @classmethod
     def from_lines(cls, stop_lines: DataFrame, caseless: bool = False) -> "Analyzer":
-        """An analyzer for the stop-word file whose lines are in the column ``line``."""
-        entries = stop_entries(stop_lines).take(MAX_STOP_WORDS + 1)
-        if len(entries) > MAX_STOP_WORDS:
-            raise ValueError(f"a stop list may have at most {MAX_STOP_WORDS} entries")
-        return cls(frozenset(word.lower() if caseless else word for (word,) in entries), caseless)
-
-    def term(self, token: Column | str) -> Column:
-        """The term of one token, null for a stop word."""
-        return _map_strings(token, self._rule())
-
-    def terms(self, text: Column | str) -> Column:
-        """One element per token of the text: its term, or null for a stop word."""
-        return _map_elements(tokens(text), self._rule())
-
-    def _rule(self) -> Callable[[str], str | None]:
-        stop_words, caseless, stem_of = self.stop_words, self.caseless, porter.stem
-
-        def term_of(token: str) -> str | None:
-            lowered = token.lower()
-            return None if (lowered if caseless else token) in stop_words else stem_of(lowered)
-
-        return term_of
+        """An analyzer for the stop-word file, of any size, whose lines are in the column ``line``."""
+        spark = stop_lines.sparkSession
+        entries, room = stop_entries(stop_lines).select(_as_listed("word", caseless)), max(BROADCAST_BYTES.of(spark), 0)
+        words = [word for (word,) in entries.take(room // _ENTRY_OVERHEAD_BYTES + 1)]
+        if sum(len(word) + _ENTRY_OVERHEAD_BYTES for word in words) <= room:
+            return cls(stop_set=spark.sparkContext.broadcast(frozenset(words)), caseless=caseless)
+        table = materialize(entries.distinct().withColumn("is_stop", F.lit(True)))
+        return cls(stop_table=Lookup(table, fits_broadcast=False), caseless=caseless)
+
+    def with_term(self, rows: DataFrame) -> DataFrame:
+        """Replace ``token`` by its ``term``, and drop the rows of stop words."""
+        if self.stop_table:
+            spelled = materialize(rows.select("*", _as_listed("token", self.caseless)))
+            rows = self.stop_table.join(spelled, ["word"], "left_anti").drop("word")
+        return rows.withColumn("term", _map_strings("token", self._rule())).drop("token").where("term IS NOT NULL")
+
+    def with_terms(self, rows: DataFrame) -> DataFrame:
+        """Replace the array ``tokens`` by ``terms``, in which stop words are null."""
+        if self.stop_table:
+            rows = self._without_listed_tokens(rows)
+        return rows.withColumn("terms", _map_elements("tokens", self._rule())).drop("tokens")
+
+    def _without_listed_tokens(self, rows: DataFrame) -> DataFrame:
+        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        single = numbered.select("_row", F.posexplode("tokens").alias("at", "token"))
+        judged = self.stop_table.join(single.select("*", _as_listed("token", self.caseless)), ["word"], "left")
+        placed = F.struct("at", F.when(F.col("is_stop").isNull(), F.col("token")).alias("token"))
+        kept = judged.groupBy("_row").agg(F.sort_array(F.collect_list(placed))["token"].alias("tokens"))
+        return numbered.drop("tokens").join(kept, "_row", "left").drop("_row")
+
+    def _rule(self) -> Rule:
+        stop_set, caseless = self.stop_set, self.caseless
+
+        def terms_of(tokens: list[str]) -> list[str | None]:
+            stop_words, lowered = stop_set.value if stop_set else (), [token.lower() for token in tokens]
+            tested = lowered if caseless else tokens
+            return [None if token in stop_words else porter.stem(word) for token, word in zip(tested, lowered)]
+
+        return terms_of
 
 
 def stem(word: Column | str) -> Column:
     """The Porter stem of a lower-case word."""
-    return _map_strings(word, porter.stem)
+    return _map_strings(word, lambda words: list(map(porter.stem, words)))
+
+
+def _as_listed(token: str, caseless: bool) -> Column:
+    return (F.lower(token) if caseless else F.col(token)).alias("word")
 
 
-def _map_strings(column: Column | str, rule: Callable[[str], str | None]) -> Column:
+def _map_strings(column: Column | str, rule: Rule) -> Column:
     @F.arrow_udf(StringType())
     def stemmed(strings: pa.Array) -> pa.Array:
         return _once_per_value(strings, rule)
@@ -76,7 +106,7 @@ def _map_strings(column: Column | str, rule: Callable[[str], str | None]) -> Col
     return stemmed.asNondeterministic()(column)
 
 
-def _map_elements(column: Column | str, rule: Callable[[str], str | None]) -> Column:
+def _map_elements(column: Column | str, rule: Rule) -> Column:
     @F.arrow_udf(ArrayType(StringType()))
     def stemmed(arrays: pa.Array) -> pa.Array:
         values = _once_per_value(arrays.values, rule)
@@ -85,6 +115,6 @@ def _map_elements(column: Column | str, rule: Callable[[str], str | None]) -> Co
     return stemmed(column)
 
 
-def _once_per_value(strings: pa.Array, rule: Callable[[str], str | None]) -> pa.Array:
+def _once_per_value(strings: pa.Array, rule: Rule) -> pa.Array:
     coded = strings.dictionary_encode()
-    return pa.array([rule(value) for value in python_values(coded.dictionary)], pa.string()).take(coded.indices)
+    return pa.array(rule(python_values(coded.dictionary)), pa.string()).take(coded.indices)

@@ -3,9 +3,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from lectern.functions import porter, terms, text, values
+from lectern.functions import porter, text, values
 from lectern.functions.terms import Analyzer
-from tests.support import frame
+from lectern.session import BROADCAST_BYTES, session_settings
+from tests.support import assert_same_rows, frame
 
 # Words from Porter's paper with their stems after all steps, then cases for the revisions and for other scripts.
 STEMS = """
@@ -18,7 +19,9 @@ hopefulness hope, callousness callous, formaliti formal, sensitiviti sensit, sen
 formative form, electriciti electr, goodness good, revival reviv, allowance allow, airliner airlin,
 gyroscopic gyroscop, defensible defens, irritant irrit, replacement replac, dependent depend, adoption adopt,
 communism commun, homologous homolog, bowdlerize bowdler, probate probat, rate rate, cease ceas, controll control,
-roll roll, generalizations gener, oscillators oscil,
+roll roll, generalizations gener, oscillators oscil, hesitanci hesit, conformabli conform, formalize formal,
+electrical electr, hopeful hope, inference infer, adjustable adjust, adjustment adjust, homologou homolog,
+activate activ, angulariti angular, effective effect,
 is is, ies i, possibly possibl, archaeology archaeolog, agreement agreement, opinion opinion, syzygy syzygi,
 yyying yy, toying toi, éing éing, cafés café, 2000 2000, ... ...
 """
@@ -59,14 +62,11 @@ def test_times_are_formatted_without_passing_through_a_zone(spark, moment):
     assert spark.range(1).select(values.iso_time(values.local_time(moment))).first()[0] == moment.isoformat()
 
 
-def test_stop_words_are_tested_before_lower_casing_unless_caseless(spark):
-    stop_lines = frame(spark, "line string", [(" the \r",), ("\r",), ("Run\r",)])
-    texts = ["The the Run run running", None]
-    assert evaluate(spark, Analyzer.from_lines(stop_lines).terms, texts) == [["the", None, None, "run", "run"], None]
-    assert evaluate(spark, Analyzer.from_lines(stop_lines, caseless=True).terms, texts) == [[None] * 4 + ["run"], None]
-
-
-def test_a_stop_list_too_long_to_send_to_every_task_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(terms, "MAX_STOP_WORDS", 2)
-    with pytest.raises(ValueError, match="at most 2"):
-        Analyzer.from_lines(frame(spark, "line string", [("a",), ("b",), ("c",)]))
+@pytest.mark.parametrize("room", [1000, 100], ids=["broadcast list", "joined list"])
+@pytest.mark.parametrize("caseless, terms", [(False, ["the", None, None, "run", "run"]), (True, [None] * 4 + ["run"])])
+def test_stop_words_are_tested_before_lower_casing_unless_caseless(spark, room, caseless, terms):
+    with session_settings(spark, {BROADCAST_BYTES.name: room}):
+        analyzer = Analyzer.from_lines(frame(spark, "line string", [(" the \r",), ("\r",), ("Run\r",)]), caseless)
+    rows = frame(spark, "id int, tokens array<string>", [(1, "The the Run run running".split()), (2, None)])
+    assert (analyzer.stop_table is None) == (room == 1000)
+    assert_same_rows(analyzer.with_terms(rows), [(1, terms), (2, None)])
