@@ -8,7 +8,7 @@ from lectern.functions.terms import Analyzer
 from lectern.operators.joins import lookup_join
 from lectern.operators.picks import last_per_key
 from lectern.sources.keyed import KeyedTable
-from lectern.sources.scratch import materialize
+from lectern.sources.scratch import materialize, materialized
 
 _REVISIONS = "file_name string, body string, revision int"
 
@@ -22,7 +22,9 @@ class FrequencyTable:
 
     def __init__(self, path: str, corpus: DataFrame, analyzer: Analyzer):
         self._table = KeyedTable(corpus.sparkSession, path, "term string, df bigint", ["term"])
-        self._table.create_if_absent(document_frequency(corpus, analyzer))
+        if not self._table.exists:
+            with materialized(document_frequency(corpus, analyzer)) as counted:
+                self._table.replace(counted)
         self._corpus = corpus.select("file_name", "body", F.lit(0).alias("revision"))
         self._analyzer = analyzer
 

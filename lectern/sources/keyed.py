@@ -1,5 +1,6 @@
-"""Tables with one row per key that are changed in bulk."""
+"""Tables with one row per key that are changed in bulk, at a cost that follows the size of the change."""
 
+import math
 from collections.abc import Callable, Iterable
 from functools import partial
 
@@ -8,26 +9,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lectern.operators.joins import null_safe_join
-from lectern.session import TABLE_BUCKETS, concurrently, parallelism
-from lectern.sources.versioned import Parts, VersionedFolder
+from lectern.session import concurrently
+from lectern.sources.scratch import materialized
+from lectern.sources.versioned import VersionedFolder
 
 Journals = dict[str, DataFrame]
+# The part that holds appended rows until they are compacted into the buckets.
+_RECENT = "recent"
 
 
 class KeyedTable:
     """A Parquet table partitioned by a hash bucket of its key.
 
-    A change reads and replaces only the buckets that hold one of its keys. In the same commit it can append
-    to *journals* (side tables such as an operation log or a quarantine) and set marks. The number of buckets
-    is fixed by the first commit. Changes are read twice, once to find their buckets, so they should be a table or
-    a cheap view of one.
+    A change either replaces just the buckets that hold one of its keys, or is appended as a layer of its own. In the
+    same commit it can append to *journals* (side tables such as an operation log or a quarantine) and set marks.
+    Changes are read twice, so they should be a table or a cheap view of one.
+
+    Unless ``buckets`` is given, their number follows the square root of the rows: 63 for a million and 62,500 for a
+    trillion. It is chosen anew whenever the table is written whole, which a table that has outgrown it is.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str], buckets: int | None = None):
         self.folder = VersionedFolder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.key = key
-        self.buckets = self.folder.marks.get("buckets") or buckets or TABLE_BUCKETS.of(spark) or parallelism(spark)
+        self._fixed_buckets = buckets
 
     @property
     def exists(self) -> bool:
@@ -37,19 +43,23 @@ class KeyedTable:
     def marks(self) -> dict:
         return self.folder.marks
 
+    @property
+    def buckets(self) -> int:
+        return self.marks.get("buckets") or self._buckets_for(0)
+
     @property
     def layers(self) -> int:
-        """The most commits whose files make up any one bucket."""
-        return max(len(self.folder.parts.get(str(bucket), [])) for bucket in range(self.buckets))
+        """How often a key can be stored: once in its bucket, and once in each appended layer."""
+        return ("buckets" in self.marks) + len(self._recent)
 
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
-        """The whole table, or the given buckets of it."""
-        return self.folder.read(map(str, range(self.buckets) if buckets is None else buckets), self.schema)
+        """The whole table, or the given buckets together with all appended layers."""
+        return self.folder.read([*map(str, range(self.buckets) if buckets is None else buckets), _RECENT], self.schema)
 
     def get(self, *key_values) -> DataFrame:
-        """The row of one key, read from its bucket alone."""
+        """The row of one key. No other bucket is read."""
         values = [F.lit(v).cast(self.schema[n].dataType).alias(n) for n, v in zip(self.key, key_values, strict=True)]
-        rows = self.read(self._buckets_of(self.folder.spark.range(1).select(values)))
+        rows = self.read(self._rows_per_bucket(self.folder.spark.range(1).select(values)))
         for name, value in zip(self.key, key_values):
             rows = rows.where(F.col(name).eqNullSafe(value))
         return rows
@@ -63,9 +73,12 @@ class KeyedTable:
             self.replace(rows)
         return self
 
-    def replace(self, rows: DataFrame, journals: Journals | None = None, marks: dict | None = None) -> None:
-        """Make ``rows`` the content of the table."""
-        self._commit(rows, range(self.buckets), journals, marks)
+    def replace(
+        self, rows: DataFrame, journals: Journals | None = None, marks: dict | None = None, size: int | None = None
+    ) -> None:
+        """Make ``rows`` the content of the table. They are counted first, unless their rough ``size`` is known."""
+        size = rows.count() if size is None else size
+        self._write_buckets(rows, self._buckets_for(size), size, [*range(self.buckets), _RECENT], journals, marks)
 
     def merge(
         self,
@@ -75,21 +88,52 @@ class KeyedTable:
         marks: dict | None = None,
     ) -> None:
         """Replace the buckets that ``changes`` touches by ``apply(their rows, changes)``."""
-        touched = self._buckets_of(changes)
-        self._commit(apply(self.read(touched), changes), touched, journals, marks)
+        touched = self._rows_per_bucket(changes)
+        most_rows = self.marks.get("rows", 0) + sum(touched.values())
+        if self._recent or self._buckets_for(most_rows) > 2 * self.buckets:
+            with materialized(apply(self.read(), changes)) as everything:
+                self.replace(everything, journals, marks)
+        else:
+            self._write_buckets(apply(self.read(touched), changes), self.buckets, most_rows, touched, journals, marks)
+
+    def insert_new(
+        self, rows: DataFrame, journals: Journals | None = None, marks: dict | None = None, among: Column | None = None
+    ) -> None:
+        """Add those of ``rows`` (one per key) whose key is not stored yet. No stored file is rewritten.
 
-    def insert_new(self, rows: DataFrame, journals: Journals | None = None, marks: dict | None = None) -> None:
-        """Add those of ``rows`` (one per key) whose key is not stored yet. No stored file is rewritten."""
-        if self.exists:
-            rows = null_safe_join(rows, self.read(self._buckets_of(rows)), self.key, "left_anti")
-        self.append(rows, journals, marks)
+        ``among`` is a condition that all stored rows with one of these keys meet; it prunes the search for them.
+        """
+        if not self.exists:
+            self.replace(rows, journals, marks)
+            return
+        stored = self.read(self._rows_per_bucket(rows)) if among is None else self.read().where(among)
+        self.append(null_safe_join(rows, stored, self.key, "left_anti"), journals, marks)
 
     def append(self, rows: DataFrame, journals: Journals | None = None, marks: dict | None = None) -> None:
-        """Add one more layer of files to the buckets. Keys that are already stored are the reader's to combine."""
-        self._commit(rows, [], journals, marks)
+        """Add a layer, without reading or shuffling anything. Keys stored twice are the reader's to combine."""
+        self._commit(rows.select(self.schema.names), F.lit(_RECENT), [], journals, marks or {})
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the newest layers, at least two, by ``combine`` of their rows.
+
+        An older layer, or at last the buckets, joins in only if it is at most twice as large as all newer ones.
+        So a row is rewritten a logarithmic number of times, however small the appended batches are.
+        """
+        older, merged, size = list(self._recent), [], 0
+        while older:
+            rows = self.folder.read_folders(older[-1:], self.schema).count()
+            if len(merged) >= 2 and rows > 2 * size:
+                break
+            merged.append(older.pop())
+            size += rows
+        if older or self.marks.get("rows", 0) > 2 * size:
+            combined = combine(self.folder.read_folders(merged, self.schema)).select(self.schema.names)
+            self.folder.commit(replace={_RECENT: older}, append=self.folder.stage(combined, F.lit(_RECENT)))
+        else:
+            self.replace(combine(self.read()))
 
     def by_bucket(self, rows: DataFrame) -> DataFrame:
-        """One partition per bucket. Rows that are grouped by key from here on are written without another shuffle."""
+        """One partition per bucket. Rows that are grouped by key from here on are merged without another shuffle."""
         return rows.repartition(self.buckets, *self.key)
 
     def check_unique(self) -> None:
@@ -98,21 +142,32 @@ class KeyedTable:
         if repeated:
             raise ValueError(f"{self.folder.root.path} holds a key more than once: {repeated[0]}")
 
-    def _bucket(self) -> Column:
-        """The same hash that Spark partitions by, so that each task of ``by_bucket`` writes exactly one bucket."""
-        return F.pmod(F.hash(*self.key), F.lit(self.buckets))
+    @property
+    def _recent(self) -> list[str]:
+        return self.folder.parts.get(_RECENT, [])
+
+    def _buckets_for(self, rows: int) -> int:
+        return self._fixed_buckets or math.isqrt(rows) // 16 + 1
 
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+    def _bucket(self, buckets: int) -> Column:
+        """The same hash that Spark partitions by, so that each task writes exactly one bucket."""
+        return F.pmod(F.hash(*self.key), F.lit(buckets))
 
-    def _stage(self, rows: DataFrame) -> Parts:
-        return self.folder.stage(self.by_bucket(rows.select(self.schema.names)), self._bucket())
+    def _rows_per_bucket(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self._bucket(self.buckets)).count().collect())
+
+    def _write_buckets(
+        self, rows: DataFrame, buckets: int, size: int, emptied: Iterable, journals: Journals | None, marks: dict | None
+    ) -> None:
+        dealt = rows.select(self.schema.names).repartition(buckets, *self.key)
+        marks = {"buckets": buckets, "rows": size} | (marks or {})
+        self._commit(dealt, self._bucket(buckets), emptied, journals, marks)
 
-    def _commit(self, rows: DataFrame, emptied: Iterable[int], journals: Journals | None, marks: dict | None) -> None:
+    def _commit(self, rows: DataFrame, part: Column, emptied: Iterable, journals: Journals | None, marks: dict) -> None:
         writes = [partial(self.folder.stage, entries, F.lit(name)) for name, entries in (journals or {}).items()]
-        staged = concurrently(self.folder.spark, partial(self._stage, rows), *writes)
+        staged = concurrently(self.folder.spark, partial(self.folder.stage, rows, part), *writes)
         self.folder.commit(
-            replace={str(bucket): [] for bucket in emptied},
+            replace={str(name): [] for name in emptied},
             append={name: folders for parts in staged for name, folders in parts.items()},
-            marks={"buckets": self.buckets} | (marks or {}),
+            marks=marks,
         )

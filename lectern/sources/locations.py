@@ -28,6 +28,11 @@ class Location:
     def parent(self) -> "Location":
         return Location(self.spark, self._files.makeQualified(self._hadoop_path).getParent().toString())
 
+    @property
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._files.makeQualified(self._hadoop_path).depth()
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
@@ -53,11 +58,17 @@ class Location:
             stream.close()
 
     def rename_to(self, target: "Location") -> None:
-        """Give this file or folder its final name, which must be free."""
+        """Give this folder its final name, which must be free. Of two folders that race for a name, one gets it."""
+        renamed = not target.exists() and self._files.rename(self._hadoop_path, target._hadoop_path)
+        # A folder never replaces one that has appeared since the check; it lands inside it.
+        intruder = target / self._hadoop_path.getName()
+        if renamed and intruder.exists():
+            self._files.rename(intruder._hadoop_path, self._hadoop_path)
+        elif renamed:
+            return
         if target.exists():
             raise FileExistsError(f"{target.path} already exists")
-        if not self._files.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not rename {self.path} to {target.path}")
+        raise OSError(f"could not rename {self.path} to {target.path}")
 
 
 class OwnFolder(Location):

@@ -1,24 +1,36 @@
 """Folders of text files as DataFrames that remember where each line came from."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lectern.functions.text import after_last
 from lectern.operators.joins import lookup_join
+from lectern.sources.locations import Location
 from lectern.sources.scratch import materialize
 
 
 def file_name() -> Column:
-    """The name of the file that a scanned row came from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    """The name of the file that a scanned row came from."""
+    return _decoded(F.col("_metadata.file_name"))
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, body``: one row per file, with many small files packed into each task.
+def path_below(spark: SparkSession, path: str) -> Column:
+    """The path of a scanned row's file, from the folder that ``path`` or its pattern starts in; else its name."""
+    depth = Location(spark, re.split(r"/[^/]*[*?[{]", str(path))[0] or "/.").depth
+    below = F.regexp_replace("_metadata.file_path", rf"^[^:]*:(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/?", "")
+    return F.when(below != "", _decoded(below)).otherwise(file_name())
 
-    Spark skips files of zero bytes, so they do not count towards the size of a corpus.
-    """
-    return as_documents(spark.read.text(path, wholetext=True))
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, body``: one row per file, even an empty one, with many small files packed into each task."""
+    whole_files = spark.read.text(path, wholetext=True)
+    # Scans pass over files of zero bytes. This one reads no content, since only the names are asked for.
+    filled = spark.read.format("binaryFile").load(path).select(file_name().alias("file_name"))
+    empty = materialize(_listed_names(whole_files).join(filled, "file_name", "left_anti"))
+    return as_documents(whole_files).unionByName(empty.withColumn("body", F.lit("")))
 
 
 def as_documents(whole_files: DataFrame) -> DataFrame:
@@ -35,14 +47,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str, source: Column | None = None) -> DataFrame:
     """``source, line_no, line, modified_at`` for all files below ``path``.
 
-    ``line_no`` counts from 1 per ``source``, which is the file's name unless another expression over
+    ``line_no`` counts from 1 per ``source``, which is the file's ``path_below`` unless another expression over
     ``_metadata`` is given; several files of one source follow each other in path order. No file has to pass
     through a single task: lines are numbered within their split and moved up by the splits before it.
     """
     split = ["source", "file_path", "file_block_start"]
     scanned = materialize(
         spark.read.text(path, recursiveFileLookup=True).select(
-            (file_name() if source is None else source).alias("source"),
+            (path_below(spark, path) if source is None else source).alias("source"),
             "_metadata.file_path",
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("serial"),
@@ -64,3 +76,16 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
     return fields.select(
         [F.nullif(F.get("fields", i), F.lit("")).try_cast(c.dataType).alias(c.name) for i, c in enumerate(columns)]
     )
+
+
+def _decoded(path: Column) -> Column:
+    """Spark reports paths percent-encoded."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _listed_names(scan: DataFrame) -> DataFrame:
+    """``file_name`` of all files that Spark has listed for a scan. The listing stays in the JVM."""
+    spark = scan.sparkSession
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    paths = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(paths.toDF(), spark).select(_decoded(after_last("value", "/")).alias("file_name"))

@@ -7,7 +7,6 @@ that stops before its commit has changed nothing; one that is restarted after it
 
 import json
 from collections.abc import Iterable
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +15,7 @@ from lectern.sources.locations import Location, OwnFolder
 from lectern.sources.tables import empty_table
 
 Parts = dict[str, list[str]]
+_STATE = "state.json"
 
 
 class VersionedFolder:
@@ -29,13 +29,16 @@ class VersionedFolder:
         self.spark = spark
         self.root = Location(spark, path)
         self.version = self._latest_version()
-        state = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
+        state = json.loads((self._commit_folder(self.version) / _STATE).read_text()) if self.version else {}
         self.parts: Parts = state.get("parts", {})
         self.marks: dict = state.get("marks", {})
         self._last_listed: dict[OwnFolder, int] = {}
 
     def read(self, parts: Iterable[str], schema: StructType | str) -> DataFrame:
-        paths = [(self.root / folder).path for part in parts for folder in self.parts.get(part, [])]
+        return self.read_folders([folder for part in parts for folder in self.parts.get(part, [])], schema)
+
+    def read_folders(self, folders: list[str], schema: StructType | str) -> DataFrame:
+        paths = [(self.root / folder).path for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
     def stage(self, rows: DataFrame, part: Column) -> Parts:
@@ -51,9 +54,10 @@ class VersionedFolder:
         parts = self.parts | (replace or {})
         parts |= {name: parts.get(name, []) + folders for name, folders in (append or {}).items()}
         marks = self.marks | (marks or {})
-        draft = self.root / "_commits" / f"_draft-{uuid4().hex}"
-        draft.write_text(json.dumps({"parts": parts, "marks": marks}))
-        draft.rename_to(self._commit_file(self.version + 1))
+        # The file lies in a folder because some file systems let a renamed file overwrite another, but none a folder.
+        draft = OwnFolder(self.root / "_commits", "_draft")
+        (draft / _STATE).write_text(json.dumps({"parts": parts, "marks": marks}))
+        draft.rename_to(self._commit_folder(self.version + 1))
         self.version, self.parts, self.marks = self.version + 1, parts, marks
         listed = self._listed_folders()
         self._last_listed |= {folder: self.version for folder in self._last_listed if folder.name in listed}
@@ -73,9 +77,9 @@ class VersionedFolder:
     def _listed_folders(self) -> set[str]:
         return {folder.partition("/")[0] for folders in self.parts.values() for folder in folders}
 
-    def _commit_file(self, version: int) -> Location:
-        return self.root / "_commits" / f"{version:012d}.json"
+    def _commit_folder(self, version: int) -> Location:
+        return self.root / "_commits" / f"{version:012d}"
 
     def _latest_version(self) -> int:
         names = (self.root / "_commits").names()
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        return max((int(name) for name in names if name[0].isdigit()), default=0)

@@ -1,16 +1,25 @@
 """Corpus statistics that follow a stream of articles ``file_name, body``."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.corpus import cooccurrence, counts, positions
 from lectern.functions.terms import Analyzer
 from lectern.sources.keyed import KeyedTable
+from lectern.sources.scratch import materialized
 from lectern.streaming.live_table import KEPT_VERSIONS, LayeredAggregate, LiveAggregate
 
+# How many terms are followed for each place in the top list.
+_LEADERS_PER_PLACE = 10
 
-class LiveWordCounts(LiveAggregate):
-    """Each term's occurrences ``n`` and document frequency ``df``, and the top ``k`` terms after every batch."""
+
+class LiveWordCounts(LayeredAggregate):
+    """Each term's occurrences ``n`` and document frequency ``df``, and the top ``k`` terms after every batch.
+
+    The top list is kept from the batches alone. Each commit notes the exact counts of some *leaders*, and a *ceiling*
+    that no other term exceeds. The whole table is read only when that ceiling reaches the list.
+    """
 
     schema = "term string, n bigint, df bigint"
     key = ["term"]
@@ -31,10 +40,35 @@ class LiveWordCounts(LiveAggregate):
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("term").agg(F.sum("n").alias("n"), F.sum("df").alias("df"))
 
+    def commit(self, batch: DataFrame, marks: dict) -> None:
+        with materialized(self.summarise(batch)) as added:
+            leaders, ceiling = self._followed_leaders(added)
+            if sum(n > ceiling for n, _ in leaders.values()) < self._k:
+                leaders, ceiling = self._recounted_leaders(added)
+            self.table.append(added, marks=marks | {"leaders": leaders, "ceiling": ceiling})
+
     def after_commit(self) -> None:
-        self._top.replace(counts.top_words(self.read(), self._k))
+        leaders = [(term, *totals) for term, totals in self.table.marks["leaders"].items()]
+        columns = {name: [leader[at] for leader in leaders] for at, name in enumerate(self._top.schema.names)}
+        top = counts.top_words(self.table.folder.spark.createDataFrame(pa.table(columns), self.schema), self._k)
+        self._top.replace(top, size=self._k)
         self._top.folder.expire(KEPT_VERSIONS)
 
+    def _followed_leaders(self, added: DataFrame) -> tuple[dict, int]:
+        leaders, ceiling = dict(self.table.marks.get("leaders", {})), self.table.marks.get("ceiling", 0)
+        leader = F.when(F.col("term").isin(list(leaders)), F.col("term"))
+        for term, n, df in added.groupBy(leader).max("n", "df").collect():
+            if term is None:
+                ceiling += n
+            else:
+                leaders[term] = [leaders[term][0] + n, leaders[term][1] + df]
+        return leaders, ceiling
+
+    def _recounted_leaders(self, added: DataFrame) -> tuple[dict, int]:
+        depth = _LEADERS_PER_PLACE * self._k
+        top = counts.top_words(self.combine(self.table.read().unionByName(added)), depth).collect()
+        return {term: [n, df] for term, n, df in top}, top[-1].n if len(top) == depth else 0
+
 
 class LiveLatestWords(LiveAggregate):
     """The newest document's word for each position in a line, whatever order the articles arrive in."""

@@ -1,6 +1,6 @@
 """Tables that follow the stores' operation logs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.grades import audits, reconcile
@@ -9,10 +9,10 @@ from lectern.grades.model import KEY, PRECEDENCE, ROW_COLUMNS, clock, of_store
 from lectern.operators.picks import last_per_key
 from lectern.sources.scratch import materialized
 from lectern.sources.tables import SCHEMAS
-from lectern.streaming.live_table import LiveAggregate, LiveTable
+from lectern.streaming.live_table import LayeredAggregate, LiveAggregate, LiveTable
 
 
-class LiveGrades(LiveAggregate):
+class LiveGrades(LayeredAggregate):
     """The last-writer-wins grade of every key, from a stream of log entries of all stores.
 
     A winning DELETE stays in the table as a hidden tombstone, so that an older SET arriving later still loses.
@@ -28,7 +28,7 @@ class LiveGrades(LiveAggregate):
         return reconcile.winners(rows)
 
     def read(self) -> DataFrame:
-        return self.table.read().where("op = 'SET'").select(*ROW_COLUMNS, "store")
+        return super().read().where("op = 'SET'").select(*ROW_COLUMNS, "store")
 
 
 class LiveStore(LiveGrades):
@@ -71,15 +71,19 @@ class LiveLog(LiveTable):
     key = ["store", *ENTRY_FIELDS]
 
     def quarantine(self) -> DataFrame:
-        """The malformed lines, with their reasons."""
+        """The malformed lines and those of files that belong to no store, with their reasons."""
         return self.table.journal("quarantine", "store string, line string, reject_reason string")
 
     def commit(self, batch: DataFrame, marks: dict) -> None:
-        with materialized(parse_log(batch)) as parsed:
-            entries = parsed.where("reject_reason IS NULL").select(self.key).distinct()
-            malformed = parsed.where("reject_reason IS NOT NULL").select("store", "line", "reject_reason")
-            self.table.insert_new(entries, {"quarantine": malformed}, marks)
-
-    def after_commit(self) -> None:
-        if self.table.layers > self.max_layers:
-            self.table.replace(self.table.read())
+        reason = F.when(F.col("store").isNull(), "unknown_store").otherwise(F.col("reject_reason"))
+        with materialized(parse_log(batch).withColumn("reject_reason", reason)) as parsed:
+            entries = parsed.where("reject_reason IS NULL").select(self.key)
+            rejected = parsed.where("reject_reason IS NOT NULL").select("store", "line", "reject_reason")
+            self.table.insert_new(entries.distinct(), {"quarantine": rejected}, marks, among=_same_times(entries))
+
+
+def _same_times(entries: DataFrame) -> Column:
+    """A copy has its original's time, so Parquet's statistics can rule out the stored files of other times."""
+    ts = F.col("ts")
+    first, last, any_undated = entries.agg(F.min(ts), F.max(ts), F.bool_or(ts.isNull())).first()
+    return ts.between(first, last) | (ts.isNull() & F.lit(any_undated))

@@ -21,7 +21,7 @@ class LiveTable(ABC):
 
     schema: str
     key: list[str]
-    # A table that batches append to is rewritten as one layer of files when it has this many.
+    # A table that batches append to is compacted when it has more layers than this.
     max_layers = 16
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
@@ -49,6 +49,8 @@ class LiveTable(ABC):
             raise RuntimeError(f"got batch {batch_id} after batch {done}: the checkpoint is not this table's")
         if batch_id > done:
             self.commit(batch, {"batch": batch_id})
+        if self.table.layers > self.max_layers:
+            self.table.compact(self.combine)
         self.after_commit()
         self.table.folder.expire(KEPT_VERSIONS)
 
@@ -56,8 +58,12 @@ class LiveTable(ABC):
     def commit(self, batch: DataFrame, marks: dict) -> None:
         """Change the table for one batch, in a single commit that sets ``marks``."""
 
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """One row per key from the rows of several layers."""
+        return rows
+
     def after_commit(self) -> None:
-        """Tidy up, or publish what is derived from the table. May run twice for one batch."""
+        """Publish what is derived from the table. May run twice for one batch."""
 
 
 class LiveAggregate(LiveTable):
@@ -72,11 +78,7 @@ class LiveAggregate(LiveTable):
         """One row per key from several."""
 
     def commit(self, batch: DataFrame, marks: dict) -> None:
-        summary = self.summarise(batch).select(self.table.schema.names)
-        if not self.table.exists:
-            self.table.replace(summary, marks=marks)
-            return
-        with materialized(summary) as changes:
+        with materialized(self.summarise(batch).select(self.table.schema.names)) as changes:
             self.table.merge(changes, self._fold, marks=marks)
 
     def _fold(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -93,7 +95,4 @@ class LayeredAggregate(LiveAggregate):
         return self.combine(self.table.read()) if self.table.layers > 1 else self.table.read()
 
     def commit(self, batch: DataFrame, marks: dict) -> None:
-        if self.table.layers < self.max_layers:
-            self.table.append(self.summarise(batch), marks=marks)
-        else:
-            self.table.replace(self._fold(self.table.read(), self.summarise(batch)), marks=marks)
+        self.table.append(self.summarise(batch), marks=marks)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lectern.session import session_settings
 from lectern.sources.keyed import KeyedTable
+from lectern.sources.locations import Location
 from lectern.sources.outputs import delimited, print_rows, publish_lines, publish_table
 from lectern.sources.scratch import materialize, materialized
 from lectern.sources.text_files import read_delimited, read_documents, read_numbered_lines
@@ -17,7 +18,7 @@ SCHEMA = "key string, value int"
 
 
 def test_documents_keep_their_names_and_their_whole_text(spark, tmp_path):
-    files = {"1.txt": "one\r\ntwo\n", "a b+c%20é.txt": "ünï"}
+    files = {"1.txt": "one\r\ntwo\n", "a b+c%20é.txt": "ünï", "no+bytes é.txt": ""}
     write_files(tmp_path, files | {"marked.txt": "\N{BYTE ORDER MARK}text"})
     assert_same_rows(read_documents(spark, str(tmp_path)), [*files.items(), ("marked.txt", "text")])
 
@@ -31,6 +32,15 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert_same_rows(numbered, [("short.csv", 1, "only"), *[("long.csv", n, line) for n, line in enumerate(lines, 1)]])
 
 
+@pytest.mark.parametrize(
+    "pattern, names", [("", ["a é/x.in", "b/x.in"]), ("*/x.in", ["a é/x.in", "b/x.in"]), ("b/x.in", ["x.in"])]
+)
+def test_files_are_named_by_their_path_below_the_input(spark, tmp_path, pattern, names):
+    for folder in ("a é", "b"):
+        write_files(tmp_path / folder, {"x.in": "line"})
+    assert_same_rows(read_numbered_lines(spark, f"{tmp_path}/{pattern}").select("source"), zip(names))
+
+
 def test_delimited_text_is_unquoted_and_reads_back(spark, tmp_path):
     rows = frame(spark, "name string, rate double", [(' "a" ', 1 / 3), (None, None)])
     publish_lines(rows.coalesce(1), delimited(rows.columns, ","), str(tmp_path / "out"))
@@ -60,10 +70,13 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark, tmp_pat
             assert all(str(tmp_path) in name for name in materialize(spark.range(3)).inputFiles())
 
 
-def test_the_second_of_two_writers_cannot_commit(spark, tmp_path):
+@pytest.mark.parametrize("racing", [False, True], ids=["one after the other", "both saw the version free"])
+def test_the_second_of_two_writers_cannot_commit(spark, tmp_path, monkeypatch, racing):
     first, second = VersionedFolder(spark, str(tmp_path)), VersionedFolder(spark, str(tmp_path))
     staged = second.stage(spark.range(9), F.lit("rows"))
     first.commit(append=first.stage(spark.range(2), F.lit("rows")))
+    if racing:
+        monkeypatch.setattr(Location, "exists", lambda _: monkeypatch.undo())
     with pytest.raises(FileExistsError):
         second.commit(append=staged)
     reopened = VersionedFolder(spark, str(tmp_path))
@@ -98,6 +111,30 @@ def test_one_key_is_read_from_one_bucket(spark, tmp_path):
     assert len(table.read().inputFiles()) == 6 and len({Path(name).parent for name in table.get(42).inputFiles()}) == 1
 
 
+def test_buckets_follow_the_data_and_a_small_batch_touches_few(spark, tmp_path):
+    def upsert(first: int, last: int) -> set[str]:
+        table.merge(spark.range(first, last), lambda stored, changes: stored.union(changes).distinct())
+        return set(table.read().inputFiles())
+
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    assert len(upsert(0, 100)) == 1
+    large = upsert(0, 500_000)
+    assert len(large) == 45 and len(large & upsert(499_998, 500_002)) >= 41 and table.read().count() == 500_002
+
+
+def test_compaction_leaves_much_larger_layers_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"]).create_if_absent(spark.range(1000))
+    table.append(spark.range(100))
+    large = set(table.read().inputFiles())
+    for _ in range(3):
+        table.append(spark.range(2))
+    table.compact(lambda rows: rows.distinct())
+    assert table.layers == 3 and table.read().count() == 1102 and large < set(table.read().inputFiles())
+    table.append(spark.range(600))
+    table.compact(lambda rows: rows.distinct())
+    assert table.layers == 1 and table.read().count() == 1000
+
+
 def test_repeated_keys_are_detected(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace(frame(spark, SCHEMA, [("a", 1), ("a", 2)]))
