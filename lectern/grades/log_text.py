@@ -5,35 +5,56 @@ from pyspark.sql import functions as F
 
 from lectern.functions.text import after, before, before_last, strip
 from lectern.functions.values import serial_number
-from lectern.grades.model import STORES
+from lectern.grades.model import STORES, check_stores
+from lectern.operators.joins import union_all
 from lectern.sources.locations import Location
 from lectern.sources.tables import SCHEMAS, empty_table
-from lectern.sources.text_files import read_numbered_lines
+from lectern.sources.text_files import file_name, read_numbered_lines
 
 ENTRY_FIELDS = ["op_id", "op", "sid", "course", "grade", "ts"]
 # How a line spells a missing grade.
 NO_GRADE = "None"
 _WHOLE_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{6})?\z"
+# The words by which a file's name may point to each store.
+_STORE_WORDS = {
+    "HIVE": ["hive"],
+    "MONGO": ["mongo", "mongodb"],
+    "SQL": ["sql", "mysql", "mariadb", "postgres", "postgresql"],
+}
+
+# A folder whose files tell their stores, or the file or folder of each store.
+LogPaths = str | dict[str, str]
 
 
 def store_of_file() -> Column:
-    """Whose log a scanned file is, or empty if nobody's.
+    """Whose log a scanned file is; null if it names no store, or several.
 
-    A store is named by the file's folder, as in ``store=SQL/part-0.txt``, or by a word of the file's name, as in
-    ``sql.log`` and ``2026_sql.3.log``.
+    A store is named by the file's folder, as in ``store=SQL/part-0.txt``, or by a word of the file's name before its
+    extension, as in ``sql.log``, ``oplog_mysql.log`` and ``2026.mongodb.3.log``.
     """
-    names = "|".join(STORES)
-    by_folder = F.regexp_extract("_metadata.file_path", rf"/store=({names})/[^/]*\z", 1)
-    by_name = F.regexp_extract(F.upper("_metadata.file_name"), rf"(?:^|[_-])({names})(?![A-Z])", 1)
+    by_folder = F.regexp_extract("_metadata.file_path", rf"/store=({'|'.join(STORES)})/[^/]*\z", 1)
+    words = F.split(F.regexp_replace(F.lower(file_name()), r"\.[^.]*\z", ""), "[^a-z]+")
+    named = [F.when(F.arrays_overlap(words, F.lit(known)), store) for store, known in _STORE_WORDS.items()]
+    by_name = F.when(F.size(F.array_compact(F.array(*named))) == 1, F.coalesce(*named))
     return F.when(by_folder != "", by_folder).otherwise(by_name)
 
 
-def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``line_id, store, line`` of the logs below a folder; ``line_id`` counts per store. A missing log is empty."""
-    if not Location(spark, folder).exists():
-        return empty_table(spark, SCHEMAS["oplog_lines"])
-    lines = read_numbered_lines(spark, folder, store_of_file()).where("source != ''")
-    return lines.select(F.col("line_no").alias("line_id"), F.col("source").alias("store"), "line")
+def read_log_files(spark: SparkSession, logs: LogPaths) -> DataFrame:
+    """``line_id, store, line`` of text logs; ``line_id`` counts per store.
+
+    A missing log is empty. A file that belongs to no store is an error, because its writes would be lost.
+    """
+    if isinstance(logs, dict):
+        check_stores(*logs)
+        owners = [(path, F.lit(store)) for store, path in logs.items()]
+    else:
+        owners = [(logs, F.coalesce(store_of_file(), "_metadata.file_path"))]
+    found = [read_numbered_lines(spark, path, owner) for path, owner in owners if Location(spark, path).exists()]
+    named = [log.selectExpr("line_no AS line_id", "source AS store", "line") for log in found]
+    lines = union_all([empty_table(spark, SCHEMAS["oplog_lines"]), *named])
+    for (path,) in lines.where(~F.col("store").isin(STORES)).select("store").take(1):
+        raise ValueError(f"cannot tell whose log {path} is; rename it, or give each store's path")
+    return lines
 
 
 def parse_log(lines: DataFrame) -> DataFrame:

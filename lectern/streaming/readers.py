@@ -1,10 +1,12 @@
 """Folders in which files arrive, as streams with declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from lectern.grades.log_text import store_of_file
+from lectern.grades.log_text import LogPaths, store_of_file
+from lectern.grades.model import check_stores
+from lectern.operators.joins import union_all
 from lectern.session import parallelism
 from lectern.sources.tables import SCHEMAS
 from lectern.sources.text_files import as_documents
@@ -32,10 +34,17 @@ def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _reader(spark, files_per_batch).text(folder).select(F.col("value").alias("line"))
 
 
-def log_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``store, line``: the lines of the text logs below a folder. Files that name no store are passed over."""
-    lines = _reader(spark, files_per_batch).text(folder, recursiveFileLookup=True)
-    return lines.select(store_of_file().alias("store"), F.col("value").alias("line")).where("store != ''")
+def log_line_stream(spark: SparkSession, logs: LogPaths, files_per_batch: int | None = None) -> DataFrame:
+    """``store, line``: the lines of text logs that arrive in folders. The store of a file that names none is null."""
+
+    def lines_below(folder: str, store: Column) -> DataFrame:
+        lines = _reader(spark, files_per_batch).text(folder, recursiveFileLookup=True)
+        return lines.select(store.alias("store"), F.col("value").alias("line"))
+
+    if not isinstance(logs, dict):
+        return lines_below(logs, store_of_file())
+    check_stores(*logs)
+    return union_all(lines_below(logs[store], F.lit(store)) for store in sorted(logs))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -1,12 +1,15 @@
 """Each live table ends up like its batch twin, although its input arrives newest first and it is stopped twice."""
 
+from collections import Counter
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from lectern.functions.terms import Analyzer
 from lectern.plans import corpus_sql, enrollment_sql, grades_sql
 from lectern.plans.inputs import load_analyzer
 from lectern.sources.tables import load_table
@@ -103,6 +106,28 @@ def test_log_lines_are_ingested_once(spark, odd_tables, tmp_path, path):
     assert_same_rows(live.quarantine(), malformed)
 
 
+def test_log_files_are_known_by_product_or_by_folder_and_strays_are_quarantined(spark, tmp_path, path):
+    line = "1, GET (s1,C1, None, 2026-01-05T10:00:00)"
+    names = ["oplog_hive.log", "oplog_mongo.log", "oplog_mysql.log", "unnamed.log"]
+    inbox, live = str(write_files(tmp_path / "inbox", dict.fromkeys(names, line))), LiveLog(spark, path)
+    entries = live.catch_up(readers.log_line_stream(spark, inbox))
+    assert_same_rows(entries.select("store"), zip(["HIVE", "MONGO", "SQL"]))
+    assert_same_rows(live.quarantine(), [(None, line, "unknown_store")])
+    assigned = LiveLog(spark, str(tmp_path / "assigned")).catch_up(readers.log_line_stream(spark, {"SQL": inbox}))
+    assert_same_rows(assigned.select("store"), [("SQL",)])
+
+
+def test_the_top_list_stays_exact_without_reading_the_table_every_time(spark, path):
+    live, totals = LiveWordCounts(spark, path, Analyzer(), k=1), Counter()
+    bodies = ["0 " * 9 + "1 2 3 4 5 6 7 8 9 10 11", "0 99 99", "99 99 99", "99 " * 6]
+    with mock.patch.object(live.table, "read", wraps=live.table.read) as whole_reads:
+        for batch_id, body in enumerate(bodies):
+            live.take_batch(frame(spark, "focus_articles", [(f"{batch_id}.txt", body)]), batch_id)
+            totals.update(body.split())
+            assert_same_rows(live.top_words().drop("df"), totals.most_common(1))
+    assert whole_reads.call_count == 2
+
+
 def test_pass_rates_follow_exports_that_arrive_between_runs(spark, lectern, odd_tables, tmp_path, path):
     lines = [row.line + "\n" for row in table_rows(odd_tables, "enrollment_lines")]
     for n in range(3):
