@@ -18,8 +18,10 @@ from lectern.functions.values import iso_time
 from lectern.grades import commands, reconcile
 from lectern.grades.model import EPOCH, KEY, ROW_COLUMNS, check_stores, of_store
 from lectern.session import concurrently
+from lectern.sources.locations import Location
 from lectern.sources.outputs import publish_table
 from lectern.sources.scratch import materialize
+from lectern.sources.tables import empty_table
 
 
 class Target(Protocol):
@@ -42,7 +44,8 @@ class DocumentTarget:
     """A collection behind a Spark connector that replaces documents by key.
 
     Such connectors cannot delete, so a DELETE is stored as a document with ``deleted`` set and no grade. The
-    defaults are those of MongoDB's connector, which must be on the class path.
+    defaults are those of MongoDB's connector, which must be on the class path. Just before writing, the times are
+    compared with the live documents again, so that a grade written since the changes were worked out stays.
     """
 
     options: dict[str, str] = field(repr=False)
@@ -51,7 +54,18 @@ class DocumentTarget:
     def send(self, changes: DataFrame) -> None:
         documents = _with_text_times(changes).select(*ROW_COLUMNS, (F.col("op") == "DELETE").alias("deleted"))
         options = {"operationType": "replace", "idFieldList": ",".join(KEY)} | self.options
-        documents.write.save(format=self.format, mode="append", **options)
+        compared = documents.join(self._live_times(changes.sparkSession), KEY, "left")
+        # Stored first, because the collection must not change while it is being read.
+        newer = materialize(compared.where("live_ts IS NULL OR ts > live_ts").drop("live_ts"))
+        newer.write.save(format=self.format, mode="append", **options)
+
+    def _live_times(self, spark: SparkSession) -> DataFrame:
+        schema = "sid string, course string, ts string"
+        if "path" in self.options and not Location(spark, self.options["path"]).exists():
+            live = empty_table(spark, schema)
+        else:
+            live = spark.read.load(format=self.format, schema=schema, **self.options)
+        return live.fillna({"ts": EPOCH.isoformat()}).groupBy(KEY).agg(F.max("ts").alias("live_ts"))
 
 
 @dataclass(frozen=True)

@@ -57,6 +57,14 @@ def test_documents_are_sent_with_tombstones(spark, rows, log, tmp_path):
     assert_same_rows(documents, [(sid, grade, op == "DELETE") for op, sid, _, grade, _ in WRITES])
 
 
+def test_a_document_that_was_written_meanwhile_is_not_replaced(spark, rows, log, tmp_path):
+    (tmp_path / "live.json").write_text('{"sid": "raced", "course": "C", "grade": "F", "ts": "2026-03-01T00:00:00"}')
+    for _ in range(2):
+        write_back(rows, log, {"MONGO": DocumentTarget({"path": str(tmp_path)}, "json")})
+    documents = spark.read.json(str(tmp_path)).select("sid", "grade")
+    assert_same_rows(documents, [("changed", "B"), ("deleted", None), ("o'new", "C"), ("raced", "F")])
+
+
 def test_a_catalog_table_is_switched_to_its_new_rows(spark, rows, log, tmp_path):
     stored = rows.where("store = 'HIVE'").select(ROW_COLUMNS)
     stored.write.saveAsTable("live_grades", "parquet", path=str(tmp_path / "first"))
