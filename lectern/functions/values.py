@@ -38,3 +38,8 @@ def iso_time(ts: Column) -> Column:
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``, null if ``whole`` is zero."""
     return F.try_divide(part * 100.0, whole)
+
+
+def content_digest(*columns: Column | str) -> Column:
+    """An aggregate that tells apart any two sets of rows, but for a 64-bit chance. Their order does not matter."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(28, 0)")))

@@ -10,9 +10,9 @@ from lectern.grades import commands, reconcile, scripts
 from lectern.grades.merges import RING
 from lectern.grades.model import KEY, ROW_SCHEMA, Merges, of_store
 from lectern.grades.ring import synchronise
-from lectern.grades.script_text import command_log, parse_script
+from lectern.grades.script_text import command_log, parse_script, unseen_scripts
 from lectern.grades.stores import GradeStores
-from lectern.operators.joins import lookup_join, null_safe_join, union_all
+from lectern.operators.joins import null_safe_join, union_all
 from lectern.session import concurrently
 from lectern.sources.keyed import KeyedTable
 from lectern.sources.locations import Location
@@ -36,7 +36,7 @@ def write_script_run(lines: DataFrame, output: str, uniform: bool = False) -> Da
     spark = lines.sparkSession
     with publishing(spark, output) as draft:
         parsed = materialize(parse_script(lines))
-        entries = materialize(scripts.run_scripts(parsed, uniform))
+        entries = scripts.run_scripts(parsed, uniform)
         tables = scripts.final_tables(entries)
         rejected = parsed.where("reject_reason IS NOT NULL").select("script_id", "line_no", "line", "reject_reason")
         concurrently(
@@ -51,20 +51,19 @@ def write_script_run(lines: DataFrame, output: str, uniform: bool = False) -> Da
 def append_command_logs(lines: DataFrame, log_folder: str) -> DataFrame:
     """Append the commands of the scripts that are not logged yet to the stores' text logs, and return them.
 
-    Each call publishes one more folder ``append-<n>`` with a subfolder per store, together with the ids of its
-    scripts. ``read_log_files`` reads them all as three logs.
+    An edited script counts as a new one. Each call publishes one more folder ``append-<n>`` with a subfolder per
+    store, together with the ids and digests of its scripts. ``read_log_files`` reads them all as three logs.
     """
     spark = lines.sparkSession
     earlier = [name for name in Location(spark, log_folder).names() if name.startswith("append-")]
-    if earlier:
-        logged = spark.read.parquet(*[f"{log_folder}/{name}/_scripts/ids" for name in earlier])
-        lines = lookup_join(lines, logged, ["script_id"], "left_anti")
+    logged = spark.read.parquet(*[f"{log_folder}/{name}/_scripts/ids" for name in earlier]) if earlier else None
+    lines, new_scripts = unseen_scripts(lines, logged)
     entries = materialize(command_log(materialize(parse_script(lines).drop("line"))))
     if not entries.isEmpty():
         text = entries.orderBy("store", "script_id", "op_id").select("store", "log_line")
         with publishing(spark, f"{log_folder}/append-{len(earlier) + 1:09d}") as draft:
             text.write.partitionBy("store").text(draft)
-            entries.select("script_id").distinct().write.parquet(f"{draft}/_scripts/ids")
+            new_scripts.write.parquet(f"{draft}/_scripts/ids")
     return entries
 
 

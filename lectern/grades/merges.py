@@ -7,12 +7,23 @@ mark is already there is skipped, so a restart applies and logs nothing twice.
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lectern.functions.values import local_time
 from lectern.grades.log_text import log_line, parse_log
-from lectern.grades.model import EPOCH, KEY, OWN_RULES, REPLAY_ORDER, UNIFORM_RULES, Merges, Rules, check_merges, writes
+from lectern.grades.model import (
+    EPOCH,
+    KEY,
+    OWN_RULES,
+    REPLAY_ORDER,
+    STORES,
+    UNIFORM_RULES,
+    Merges,
+    Rules,
+    check_merges,
+    writes,
+)
 from lectern.grades.replay import merge_history, newer_wins, rows_after
 from lectern.grades.stores import GradeStores
 from lectern.operators.joins import union_all
@@ -33,11 +44,10 @@ _LOG_ORDER = ["commit_no", *REPLAY_ORDER]
 def merge(stores: GradeStores, target: str, source: str, merge_time: datetime | None = None) -> DataFrame:
     """Replay the source's whole log on the target, under the target's own rules, and return the target's rows.
 
-    Nothing happens if the log has not grown since it was last merged. The warehouse store needs ``merge_time``.
+    Nothing happens if the log is the same as when it was last merged. The warehouse store needs ``merge_time``.
     """
     check_merges([(target, source)])
-    mark = {f"merged {source} up to": stores.last_ids(source)}
-    replay_log(stores, target, stores.log(source), OWN_RULES[target], mark, merge_time)
+    replay_log(stores, target, source, OWN_RULES[target], {f"merged {source}": stores.log_version(source)}, merge_time)
     return stores.rows(target)
 
 
@@ -51,9 +61,8 @@ def exchange(stores: GradeStores, merges: Merges, merge_time: datetime | None =
         raise ValueError("merges that run side by side need different targets")
     runs = []
     for target, source in merges:
-        log = stores.log(source).where("commit_no = 0")
-        mark = {f"merged {source} up to": [stores.last_ids(source)[0], 0]}
-        runs.append(partial(replay_log, stores, target, log, OWN_RULES[target], mark, merge_time))
+        mark = {f"merged {source}": [stores.given_log(source).digest, 0]}
+        runs.append(partial(replay_log, stores, target, source, OWN_RULES[target], mark, merge_time, only_given=True))
     concurrently(stores.spark, *runs)
     return union_all(stores.appended_entries(target) for target, _ in merges)
 
@@ -61,29 +70,41 @@ def exchange(stores: GradeStores, merges: Merges, merge_time: datetime | None =
 def merge_chain(stores: GradeStores, merges: Merges = USUAL_CHAIN, name: str = "chain") -> DataFrame:
     """Run merges in order, with only newer writes applying, and return the rows of all stores.
 
-    Applied writes join the end of the target's log and so travel on. Called again under the same ``name``, the
-    chain resumes at its first unfinished merge.
+    Applied writes join the end of the target's log and so travel on. Called again with the same ``name``, merges
+    and given logs, the chain resumes at its first unfinished merge; with other merges or logs it starts anew.
     """
     check_merges(merges)
+    inputs = [stores.given_log(store).digest for store in STORES]
     for step, (target, source) in enumerate(merges, 1):
-        replay_log(stores, target, stores.log(source), UNIFORM_RULES[target], {f"{name}, step {step}": source})
+        inputs = [*inputs, f"{target}:{source}"]
+        replay_log(stores, target, source, UNIFORM_RULES[target], {f"{name}, step {step}": inputs})
     return stores.all_rows()
 
 
 def replay_log(
-    stores: GradeStores, target: str, log: DataFrame, rules: Rules, mark: dict, merge_time: datetime | None = None
+    stores: GradeStores,
+    target: str,
+    source: str,
+    rules: Rules,
+    mark: dict,
+    merge_time: datetime | None = None,
+    only_given: bool = False,
 ) -> None:
-    """Commit one merge of a store's log into the target, unless the target already has the mark."""
+    """Commit one merge of the source's log, or of its given entries alone, unless the target already has the mark."""
     if rules.restamps and merge_time is None:
         raise ValueError(f"a merge into {target} needs a merge time")
     if stores.has_mark(target, mark):
         return
     now = local_time(merge_time) if merge_time else F.lit(None)
     rows = stores.rows(target).withColumn("clock", F.coalesce("ts", local_time(rules.undated_as)))
-    with materialized(merge_history(rows, writes(log).drop("store"), KEY, _LOG_ORDER, rules, now, now)) as history:
+    log = stores.log(source).where("commit_no = 0" if only_given else "true").drop("store")
+    replayed = merge_history(rows, writes(log), KEY, _LOG_ORDER, rules, now, stores.log_size(source))
+    # The sizes that the commit needs are taken while the history is written.
+    sizes, keys = Observation(), F.approx_count_distinct(F.xxhash64(*KEY)).alias("keys")
+    with materialized(replayed.observe(sizes, F.count_if("replayed").alias("log"), keys)) as history:
         entries = history.where("replayed").withColumn("source_entry_id", F.col("entry_id"))
-        run = Sequences.of(entries, ["replayed"], [*_LOG_ORDER, "original"])
-        stores.commit(target, rows_after(history, KEY, ["replayed", *_LOG_ORDER]), run, mark)
+        run = Sequences.of(entries, ["replayed"], [*_LOG_ORDER, "original"], sizes.get["log"])
+        stores.commit(target, rows_after(history, KEY, ["replayed", *_LOG_ORDER]), sizes.get["keys"], run, mark)
 
 
 def rebuild_from_text(lines: DataFrame, table_path: str, output: str) -> DataFrame:

@@ -8,24 +8,24 @@ in pieces, thanks to two facts about any stretch of writes:
 * A row that is at least as new as all of its writes comes through unchanged. Any other row is overwritten or
   deleted along the way, and from there on the replay runs as it would have from an empty table.
 
-So a stretch acts exactly like its *digest*: the first SET and the first DELETE among the writes that nothing
-later beats. A hot key is cut into segments, and only their digests ever meet in one task.
+So the *effect* of a stretch is two clocks: its newest, and that of the row it leaves. A hot key is cut into segments
+and those into chunks. The writes of a chunk are folded in one SQL expression, which starts from the effects of all
+that came before.
 
 *Steps* are rows with a key, order columns, ``op`` (SET or DELETE) and a non-null ``clock``, which may be a time,
 a number or text.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.functions.batches import python_rows
 from lectern.grades.model import Rules
 from lectern.operators.picks import last_per_key
 from lectern.operators.sequences import HOT, SEGMENT, Sequences, max_before, min_before, previous
 
+# The most steps that one array holds.
+_CHUNK_STEPS = 512
+
 
 def as_steps(rows: DataFrame, writes: DataFrame) -> DataFrame:
     """Stored rows as SETs, with the writes. Order by ``replayed`` first: it is false for the stored rows."""
@@ -52,23 +52,30 @@ def survivors(steps: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     return _digest(steps, key, order).where("op = 'SET'")
 
 
-def newer_wins(steps: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Add ``applied``: whether the step changes its key's row under *newer wins*."""
-    sequences = Sequences.of(steps, key, order)
-    segment = [*key, SEGMENT]
-    nothing = F.lit(None).cast(steps.schema["clock"].dataType)
+def newer_wins(steps: DataFrame, key: list[str], order: list[str], size: int | None = None) -> DataFrame:
+    """Add ``applied``: whether the step changes its key's row under *newer wins*. A rough ``size`` saves a count."""
+    sequences = Sequences.of(steps, key, order, size)
+    no_row = F.lit(None).cast(steps.schema["clock"].dataType)
+    chunks, opening = _chunks(sequences, no_row), no_row
     if sequences.any_hot:
-        digests = _digest(sequences.segmented.where(HOT), segment, order)
-        walked = _walk(digests.withColumn("held", nothing), key, order)
-        openings = walked.groupBy(segment).agg(F.min_by("held", F.struct(*order)).alias("held"))
-        entering = sequences.attach(sequences.segmented, openings)
-    else:
-        entering = sequences.segmented.withColumn("held", nothing)
-    applied = F.coalesce(F.col("held") < F.col("clock"), F.col("op") == "SET")
-    return _walk(entering.drop(HOT), segment, order).withColumn("applied", applied).drop("held", SEGMENT)
+        segments = chunks.where(HOT).groupBy(*key, SEGMENT).agg(_in_order("_chunk", "_effect").alias("_chunks"))
+        segments = segments.select(*key, SEGMENT, _combined(F.col("_chunks._effect"), no_row))
+        chunks = sequences.attach(chunks, segments.select(*key, SEGMENT, _held_before(key, SEGMENT, no_row)))
+        opening = F.col("_held")
+    opened = chunks.select(*key, "_steps", _held_before([*key, HOT, SEGMENT], "_chunk", opening))
 
+    def extended(held: Column, effect: Column) -> Column:
+        return F.array_append(held, _held_after(F.element_at(held, -1), effect))
 
-def differing_wins(steps: DataFrame, key: list[str], order: list[str], new_clock: Column) -> DataFrame:
+    met = F.slice(F.aggregate("_steps._effect", F.array("_held"), extended), 1, F.size("_steps"))
+    walked = opened.select(*key, F.inline(F.arrays_zip(F.col("_steps.rest"), met)).alias("_rest", "_held"))
+    applied = F.coalesce(F.col("_held") < F.col("clock"), F.col("op") == "SET")
+    return walked.select(*key, "_rest.*", "_held").select(*steps.columns, applied.alias("applied"))
+
+
+def differing_wins(
+    steps: DataFrame, key: list[str], order: list[str], new_clock: Column, size: int | None = None
+) -> DataFrame:
     """Add ``applied`` under the restamping rule, to steps made by ``as_steps``.
 
     A DELETE always applies. A SET applies if the row is absent, has another grade or is strictly older, and the
@@ -86,32 +93,26 @@ def differing_wins(steps: DataFrame, key: list[str], order: list[str], new_clock
     untouched = F.expr("_lowest = _highest AND _newest = _stored")
     held = F.when(untouched, F.col("_stored")).otherwise(new_clock)
     applied = (F.col("op") == "DELETE") | ~outcome.eqNullSafe(F.col("_last")) | (held < F.col("clock"))
-    return Sequences.of(steps, key, order).scan(**scans).rows.withColumn("applied", applied).drop(*scans)
+    return Sequences.of(steps, key, order, size).scan(**scans).rows.withColumn("applied", applied).drop(*scans)
 
 
 def merge_history(
-    rows: DataFrame,
-    writes: DataFrame,
-    key: list[str],
-    order: list[str],
-    rules: Rules,
-    new_clock: Column,
-    new_ts: Column,
+    rows: DataFrame, writes: DataFrame, key: list[str], order: list[str], rules: Rules, now: Column, size: int
 ) -> DataFrame:
-    """Replay writes on rows under a store's rules. Returns the stored rows and the entries that the store logs.
+    """Replay about ``size`` writes on rows under a store's rules. Returns the stored rows and the entries to log.
 
     The latter are ``replayed``, in the order of ``order`` and then ``original``. A restamping store logs an
-    applied SET twice: first with ``new_ts``, as the change to its row, and then as the ``original``.
+    applied SET twice: first with the time ``now``, as the change to its row, and then as the ``original``.
     """
     steps, full_order = as_steps(rows, writes), ["replayed", *order]
     if rules.restamps:
         restamped, original = F.expr("replayed AND applied AND op = 'SET'"), F.col("original")
         copies = F.explode(F.when(restamped, F.lit([False, True])).otherwise(F.lit([True])))
-        history = differing_wins(steps, key, full_order, new_clock).withColumn("original", copies)
-        history = history.withColumn("ts", F.when(original, F.col("ts")).otherwise(new_ts))
+        history = differing_wins(steps, key, full_order, now, size).withColumn("original", copies)
+        history = history.withColumn("ts", F.when(original, F.col("ts")).otherwise(now))
         history = history.withColumn("applied", F.col("applied") & ~(restamped & original))
     else:
-        history = newer_wins(steps, key, full_order).withColumn("original", F.lit(True))
+        history = newer_wins(steps, key, full_order, size).withColumn("original", F.lit(True))
     return history if rules.logs_skipped else history.where("applied")
 
 
@@ -128,7 +129,7 @@ def answer_reads(events: DataFrame, key: list[str], order: list[str]) -> DataFra
 
 
 def _digest(steps: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-    """The at most two steps per group that have the effect of all of them."""
+    """The steps that have the effect of their whole group: the first SET and DELETE that nothing later beats."""
     backwards = Window.partitionBy(*group).orderBy(*[F.desc(name) for name in order])
     newest_ahead = F.max("clock").over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     unbeaten = steps.withColumn("_newest_ahead", newest_ahead).where("clock = _newest_ahead")
@@ -137,22 +138,35 @@ def _digest(steps: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     return firsts.select(*group, "op", "_first.*")
 
 
-def _walk(steps: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-    """Set ``held`` to the clock of the row that each step meets, starting from the group's given ``held``.
+def _chunks(steps: Sequences, no_row: Column) -> DataFrame:
+    """One row per ``_chunk`` of a segment, with its ``_steps`` in order and their ``_effect``."""
+    segment = [*steps.key, HOT, SEGMENT]
+    place = F.row_number().over(Window.partitionBy(*segment).orderBy(*steps.order))
+    effect = _effect(F.col("clock"), F.when(F.col("op") == "SET", F.col("clock")))
+    rest = F.struct(*[name for name in steps.rows.columns if name not in steps.key]).alias("rest")
+    placed = steps.segmented.withColumn("_place", place).withColumn("_chunk", F.expr(f"_place div {_CHUNK_STEPS}"))
+    chunks = placed.groupBy(*segment, "_chunk").agg(_in_order("_place", effect, rest).alias("_steps"))
+    return chunks.select("*", _combined(F.col("_steps._effect"), no_row))
+
+
+def _in_order(place: str, *fields: Column | str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(place, *fields)))
+
+
+def _effect(newest: Column, left: Column) -> Column:
+    return F.struct(newest.alias("newest"), left.alias("left")).alias("_effect")
+
+
+def _combined(effects: Column, no_row: Column) -> Column:
+    return _effect(F.array_max(effects["newest"]), F.aggregate(effects, no_row, _held_after))
+
+
+def _held_before(group: list[str], place: str, opening: Column) -> Column:
+    """``_held``: the clock of the row that a stretch meets, after the earlier stretches of its group."""
+    earlier = Window.partitionBy(*group).orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+    return F.aggregate(F.collect_list("_effect").over(earlier), opening, _held_after).alias("_held")
 
-    Whether a DELETE applies depends on which earlier ones did, which no window function can express.
-    """
 
-    def carry_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, None
-        for batch in batches:
-            met = []
-            for op, clock, opening, *owner in python_rows(batch, ["op", "clock", "held", *group]):
-                if owner != current:
-                    current, held = owner, opening
-                met.append(held)
-                if held is None or held < clock:
-                    held = clock if op == "SET" else None
-            yield batch.set_column(batch.schema.get_field_index("held"), "held", pa.array(met, batch["held"].type))
-
-    return steps.repartition(*group).sortWithinPartitions(*group, *order).mapInArrow(carry_row, steps.schema)
+def _held_after(held: Column, effect: Column) -> Column:
+    """The clock of a key's row after a stretch of writes, given that before; null stands for no row."""
+    return F.when(held >= effect["newest"], held).otherwise(effect["left"])

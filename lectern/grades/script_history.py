@@ -1,4 +1,4 @@
-"""The in-task half of running scripts: replaying short histories, which Spark has grouped and ordered."""
+"""The in-task half of running scripts: replaying histories, which Spark has grouped and ordered."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -8,8 +8,6 @@ import pyarrow as pa
 from lectern.functions.batches import python_rows
 from lectern.grades.model import Rules
 
-# The op of the entry that ends a history whose logs have outgrown their task.
-GIVEN_UP = "GIVEN UP"
 _BATCH_ENTRIES = 100_000
 
 
@@ -19,48 +17,61 @@ class Entry(NamedTuple):
     grade: str | None
     ts: str
     clock: str
+    # The clock of the line that the write's own clock stems from: a command, or a merge that restamped it.
+    origin: str
     applied: bool = False
 
 
 # What a line of a script and an entry of a log have in common. All of it is text.
-LINE_FIELDS = list(Entry._fields[:-1])
+LINE_FIELDS = list(Entry._fields[:-2])
 
 
 class History:
     """One key's row and logged writes in each store."""
 
-    def __init__(self, rules: dict[str, Rules], max_entries: int):
-        self._rules, self._room = rules, max_entries
+    def __init__(self, rules: dict[str, Rules]):
+        self._rules = rules
         self._rows: dict[str, Entry | None] = dict.fromkeys(rules)
         self._logs: dict[str, list[Entry]] = {store: [] for store in rules}
 
     def execute(self, store: str, source: str | None, line: Entry) -> list[Entry]:
-        """The entries that a line logs. A merge at most triples the logs, which bounds how far they overshoot."""
-        if self._room < 0:
-            return []
-        logged = self._merge(store, source, line) if source else self._command(store, line)
-        self._room -= len(logged)
-        return logged if self._room >= 0 else [line._replace(op=GIVEN_UP)]
-
-    def _command(self, store: str, line: Entry) -> list[Entry]:
+        """The entries that a line logs. That of a GET has the grade that it found."""
+        row, start = self._rows[store], len(self._logs[store])
         if line.op == "GET":
-            return [line]
-        present = self._rows[store] is not None
-        applied = present if line.op == "DELETE" else self._rules[store].overwrites or not present
-        self._log(store, line._replace(applied=applied))
-        return self._logs[store][-1:]
-
-    def _merge(self, store: str, source: str, line: Entry) -> list[Entry]:
-        rules, start = self._rules[store], len(self._logs[store])
-        for source_position, op, grade, ts, clock, _ in list(self._logs[source]):
+            return [line._replace(grade=row and row.grade)]
+        if source:
+            self._merge(store, source, line)
+        else:
+            applied = row is not None if line.op == "DELETE" else self._rules[store].overwrites or row is None
+            self._log(store, line._replace(applied=applied))
+        return self._logs[store][start:]
+
+    def abridge(self, store: str) -> None:
+        """Drop the entries of a log that no row will ever depend on.
+
+        The writes behind a SET that are no newer than it can only ever act by differing in grade, and the SETs that one
+        merge restamped apply all together or not at all. For either, the first and last write of each grade have the
+        effect of them all. Likewise a DELETE does nothing straight after one that is as new.
+        """
+        log, opener, firsts, lasts = self._logs[store], 0, {}, {}
+        for at, entry in enumerate(log):
+            if entry.origin > log[opener].origin or (log[opener].op, entry.op) == ("DELETE", "SET"):
+                opener = at
+            kind = (opener, entry.grade, entry.origin == log[opener].origin)
+            firsts.setdefault(kind, at)
+            lasts[kind] = at
+        self._logs[store] = [log[at] for at in sorted({*firsts.values(), *lasts.values()})]
+
+    def _merge(self, store: str, source: str, line: Entry) -> None:
+        rules = self._rules[store]
+        for source_position, op, grade, ts, clock, origin, _ in list(self._logs[source]):
             row, position = self._rows[store], line.position + source_position
             applied = op == "SET" if row is None else row.clock < clock or (rules.restamps and row.grade != grade)
             if applied and rules.restamps and op == "SET":
-                self._log(store, Entry(position + "0", op, grade, line.ts, position, True))
+                self._log(store, Entry(position + "0", op, grade, line.ts, position, line.origin, True))
                 applied = False
             if applied or rules.logs_skipped:
-                self._log(store, Entry(position + "1", op, grade, ts, clock, applied))
-        return self._logs[store][start:]
+                self._log(store, Entry(position + "1", op, grade, ts, clock, origin, applied))
 
     def _log(self, store: str, entry: Entry) -> None:
         self._logs[store].append(entry)
@@ -69,24 +80,29 @@ class History:
 
 
 def play(
-    batches: Iterator[pa.RecordBatch], rules: dict[str, Rules], kept: list[str], max_entries: int
+    batches: Iterator[pa.RecordBatch], rules: dict[str, Rules], history: list[str], only_reads: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Turn lines into the entries they log, each with its line's ``kept`` columns. ``step`` 0 begins a history."""
-    history = None
+    """Turn lines into the entries they log, each with its line's ``history`` columns and store."""
+    current, stores = None, None
     for batch in batches:
         causes, entries = [], []
-        lines = python_rows(batch, ["step", "store", "other_store", *LINE_FIELDS])
-        for cause, (step, store, source, *line) in enumerate(lines):
-            history = history if step else History(rules, max_entries)
-            logged = history.execute(store, source, Entry(*line))
-            causes += [cause] * len(logged)
-            entries += logged
+        lines = zip(python_rows(batch, history), python_rows(batch, ["store", "other_store", *LINE_FIELDS, "clock"]))
+        for cause, (owner, (store, source, *fields)) in enumerate(lines):
+            if owner != current:
+                current, stores = owner, History(rules)
+            line = Entry(*fields)
+            logged = stores.execute(store, source, line)
+            if line.op == "GET" or not only_reads:
+                causes += [cause] * len(logged)
+                entries += logged
+            elif source:
+                stores.abridge(store)
             if entries and (len(entries) >= _BATCH_ENTRIES or cause == batch.num_rows - 1):
-                yield _with_entries(batch.select(kept).take(causes), entries)
+                yield _with_entries(batch.select([*history, "store"]).take(causes), entries)
                 causes, entries = [], []
 
 
 def _with_entries(owners: pa.RecordBatch, entries: list[Entry]) -> pa.RecordBatch:
-    *texts, applied = zip(*entries)
+    *texts, _, applied = zip(*entries)
     columns = [*owners.columns, *[pa.array(text, pa.string()) for text in texts], pa.array(applied)]
-    return pa.record_batch(columns, names=[*owners.column_names, *Entry._fields])
+    return pa.record_batch(columns, names=[*owners.column_names, *LINE_FIELDS, "applied"])

@@ -1,13 +1,15 @@
 """Command scripts as text, with lines ``n, STORE.OP(sid, course[, grade])`` and ``STORE.MERGE(OTHER)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.text import WHITE_SPACE, after, before, strip
-from lectern.functions.values import iso_time
+from lectern.functions.values import content_digest, iso_time
 from lectern.grades.log_text import log_line
 from lectern.grades.model import STORES
+from lectern.operators.joins import lookup_join
 from lectern.operators.sequences import numbered
+from lectern.sources.scratch import materialize
 from lectern.sources.text_files import read_numbered_lines
 
 COMMANDS = ["SET", "GET", "DELETE"]
@@ -19,7 +21,7 @@ _MERGE = rf"^(?:{_STORE}){_BLANKS}\.{_BLANKS}MERGE\({_BLANKS}(?i:{_STORE}){_BLAN
 
 
 def read_script_files(spark: SparkSession, path: str) -> DataFrame:
-    """``script_id, line_no, issued_at, line`` of script files; a script's id is its file name.
+    """``script_id, line_no, issued_at, line`` of script files; a script's id is its path below ``path``.
 
     A file does not say when its lines were issued. They are taken to follow the file's modification time at
     one microsecond each, which keeps their order and is the same on every run.
@@ -28,6 +30,20 @@ def read_script_files(spark: SparkSession, path: str) -> DataFrame:
     return read_numbered_lines(spark, path).select(F.col("source").alias("script_id"), "line_no", issued_at, "line")
 
 
+def script_digest() -> Column:
+    """An aggregate over a script's lines that changes when the script is edited."""
+    return content_digest("line_no", "line").alias("digest")
+
+
+def unseen_scripts(lines: DataFrame, seen: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The lines of the scripts that are new or edited, and their ``script_id, digest`` to add to those ``seen``."""
+    scripts = lines.groupBy("script_id").agg(script_digest())
+    if seen is None:
+        return lines, scripts
+    unseen = materialize(scripts.join(seen, scripts.columns, "left_anti"))
+    return lookup_join(lines, unseen, ["script_id"], "left_semi"), unseen
+
+
 def parse_script(lines: DataFrame) -> DataFrame:
     """Add the ``PARSED_FIELDS`` to each ``line`` that is not blank. A rejected line has only its reason."""
     text = F.col("_text")

@@ -1,12 +1,11 @@
 """Running command scripts, each from three empty stores of its own.
 
 A run produces one table, the *entries* that the stores log, each marked with whether it changed its store's
-row. Final tables, answers to GETs and numbered logs are all derived from it.
+row. Final tables and numbered logs are derived from it.
 
 Keys never affect each other, so the unit of work is a *history*: the commands of one key in one script, together
-with the script's merges. Short histories are replayed inside tasks, in a single pass. Those with too many lines,
-and those whose logs turn out to grow too long, go through the bulk merge operators instead, one merge of every
-script at a time, where no history has to fit a task. Both ways give the same entries.
+with the script's merges. Spark deals the histories out and sorts their lines, and all of them are replayed in a
+single pass, however many merges a script has.
 
 An entry's ``position`` is text that sorts in the order of logging: a command's line number, or the line number
 of a merge followed by the position of the entry that it replayed.
@@ -18,21 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.values import iso_time
-from lectern.grades.model import KEY, OWN_RULES, UNIFORM_RULES, Rules
-from lectern.grades.replay import answer_reads, as_steps, command_clock, merge_history, newer_wins, rows_after
-from lectern.grades.script_history import GIVEN_UP, LINE_FIELDS, play
+from lectern.grades.model import KEY, OWN_RULES, UNIFORM_RULES
+from lectern.grades.replay import rows_after
+from lectern.grades.script_history import LINE_FIELDS, play
 from lectern.grades.script_text import parse_script
-from lectern.operators.joins import Lookup, lookup_join
-from lectern.operators.picks import top_per_key
-from lectern.operators.sequences import Sequences, numbered, running_count
-from lectern.session import MAX_TASK_LOG_ENTRIES, task_count
+from lectern.operators.joins import lookup_join
+from lectern.operators.sequences import numbered
+from lectern.session import task_count
 from lectern.sources.scratch import materialize
 
 _HISTORY = ["script_id", *KEY]
 _ROW = ["script_id", "store", *KEY]
-# A history with more commands or merges than these is not even tried inside a task.
-_MAX_TASK_COMMANDS = 100_000
-_MAX_TASK_MERGES = 999
 
 
 def run_scripts(parsed: DataFrame, uniform: bool = False) -> DataFrame:
@@ -41,15 +36,7 @@ def run_scripts(parsed: DataFrame, uniform: bool = False) -> DataFrame:
     By default each store follows its own rules, and every write is newer than all before it. With ``uniform``
     all stores overwrite, merge only what is newer by ``issued_at``, and log only what applied.
     """
-    rules, lines = UNIFORM_RULES if uniform else OWN_RULES, _accepted_lines(parsed, uniform)
-    commands, merges = lines.where("op != 'MERGE'"), lines.where("op = 'MERGE'")
-    entries, left_over = _run_short_histories(commands, merges, rules)
-    if not left_over.isEmpty():
-        long = Lookup.of(left_over)
-        their_merges = lookup_join(merges, left_over.select("script_id").distinct(), ["script_id"], "left_semi")
-        in_bulk = _run_in_bulk(long.join(commands, _HISTORY, "left_semi"), their_merges, rules)
-        entries = long.join(entries, _HISTORY, "left_anti").unionByName(in_bulk)
-    return entries.withColumn("ts", F.col("ts").cast("timestamp_ntz")).drop("clock")
+    return materialize(_replay(parsed, uniform, only_reads=False))
 
 
 def final_tables(entries: DataFrame) -> DataFrame:
@@ -57,84 +44,39 @@ def final_tables(entries: DataFrame) -> DataFrame:
     return rows_after(entries, _ROW, ["position"]).select(*_ROW, "grade", "ts")
 
 
-def get_results(entries: DataFrame) -> DataFrame:
-    """``script_id, line_no, store, sid, course, grade``: what each GET finds in its store at that moment."""
-    events = entries.where("applied OR op = 'GET'")
-    line_no = F.substr("position", F.lit(2)).cast("bigint").alias("line_no")
-    return answer_reads(events, _ROW, ["position"]).select("script_id", line_no, "store", *KEY, "grade")
+def operation_logs(entries: DataFrame) -> DataFrame:
+    """``script_id, store, op_id, op, sid, course, grade, ts``: the logs, with GETs and merged entries."""
+    logs = numbered(entries.drop("applied"), ["script_id", "store"], ["position"], "op_id")
+    return logs.selectExpr("script_id", "store", "op_id", "op", *KEY, "if(op = 'SET', grade, NULL) AS grade", "ts")
 
 
 def answer_gets(lines: DataFrame, uniform: bool = False) -> DataFrame:
-    """``get_results`` straight from the lines of scripts; rejected lines are passed over."""
-    return get_results(run_scripts(materialize(parse_script(lines).drop("line")), uniform))
-
+    """``script_id, line_no, store, sid, course, grade``: what each GET finds in its store at that moment.
 
-def operation_logs(entries: DataFrame) -> DataFrame:
-    """``script_id, store, op_id, op, sid, course, grade, ts``: the logs, with GETs and merged entries."""
-    logs = numbered(entries.drop("applied"), ["script_id", "store"], ["position"], "op_id")
-    return logs.select("script_id", "store", "op_id", "op", *KEY, "grade", "ts")
+    Rejected lines are passed over. The logs, which can double with every merge, are never built in full.
+    """
+    reads = _replay(materialize(parse_script(lines).drop("line")), uniform, only_reads=True)
+    return reads.selectExpr("script_id", "bigint(substr(position, 2)) AS line_no", "store", *KEY, "grade")
 
 
-def _accepted_lines(parsed: DataFrame, uniform: bool) -> DataFrame:
-    """A letter for the number of digits makes line numbers sort as text: b9, c10."""
+def _replay(parsed: DataFrame, uniform: bool, only_reads: bool) -> DataFrame:
+    """The entries that are logged, or just the GETs among them. A GET's ``grade`` is its answer."""
+    # A letter for the number of digits makes line numbers sort as text: b9, c10.
     digits = F.col("line_no").cast("string")
     position, ts = F.concat(F.char(F.length(digits) + ord("a")), digits), iso_time(F.col("issued_at"))
-    lines = parsed.withColumns({"position": position, "ts": ts, "clock": ts if uniform else position})
-    return lines.where("reject_reason IS NULL").select(*_ROW, *LINE_FIELDS, "other_store", "line_no")
-
-
-def _run_short_histories(
-    commands: DataFrame, merges: DataFrame, rules: dict[str, Rules]
-) -> tuple[DataFrame, DataFrame]:
-    """The entries logged inside tasks, and the histories that are left over, whose entries are incomplete."""
-    spark = commands.sparkSession
-    in_order = F.sort_array(F.collect_list(F.struct(*LINE_FIELDS, "store", "other_store")))
-    # One merge more than allowed is enough to tell that a script has too many.
-    leading = top_per_key(merges, ["script_id"], ["position"], _MAX_TASK_MERGES + 1)
-    merge_lists = Lookup.of(materialize(leading.groupBy("script_id").agg(in_order.alias("merges"))))
-    sizes = merge_lists.join(commands.groupBy(_HISTORY).count(), ["script_id"], "left")
-    too_many = f"count > {_MAX_TASK_COMMANDS} OR size(merges) > {_MAX_TASK_MERGES}"
-    untried = materialize(sizes.where(too_many).select(_HISTORY))
+    times = {"position": position, "ts": ts, "clock": ts if uniform else position}
+    accepted = parsed.where("reject_reason IS NULL").withColumns(times).select(*_ROW, *LINE_FIELDS, "other_store")
+    commands, merges = accepted.where("op != 'MERGE'"), accepted.where("op = 'MERGE'").drop(*KEY)
 
-    # A fixed number of tasks keeps Spark from sizing this stage by its input, which the merges multiply.
-    tried = lookup_join(commands, untried, _HISTORY, "left_anti")
-    histories = tried.repartition(task_count(spark, commands.count()), *_HISTORY).groupBy(_HISTORY)
-    complete = merge_lists.join(histories.agg(in_order.alias("commands")), ["script_id"], "left")
-    steps = F.posexplode(F.sort_array(F.concat("commands", F.coalesce("merges", F.array())))).alias("step", "line")
-    lines = complete.select(*_HISTORY, steps).select(*_HISTORY, "step", "line.*")
-    schema = commands.select(*_ROW, *LINE_FIELDS, F.lit(None).cast("boolean").alias("applied")).schema
-    replay = partial(play, rules=rules, kept=_ROW, max_entries=MAX_TASK_LOG_ENTRIES.of(spark))
-    entries = materialize(lines.mapInArrow(replay, schema))
-    return entries, untried.unionByName(entries.where(F.col("op") == GIVEN_UP).select(_HISTORY))
-
-
-def _run_in_bulk(commands: DataFrame, merges: DataFrame, rules: dict[str, Rules]) -> DataFrame:
-    """Alternate between the n-th merge of every script and the commands that follow it."""
-    by_script = Sequences.of(materialize(commands.unionByName(merges)), ["script_id"], ["line_no"])
-    lines = materialize(by_script.scan(phase=running_count(F.col("op") == "MERGE")).rows)
-    entries = lines.where("op = 'GET'").select(*_ROW, *LINE_FIELDS, F.lit(False).alias("applied"))
-    work = lines.where("op != 'GET'").withColumn("target", F.when(F.col("op") == "MERGE", F.col("store")))
-    agenda = work.select("phase", "target").distinct().orderBy("phase", F.asc_nulls_last("target"))
-    for phase, target in agenda.toLocalIterator():
-        due = work.where((F.col("phase") == phase) & F.col("target").eqNullSafe(target))
-        logged = _merge_step(entries, due, target, rules[target]) if target else _command_step(entries, due, rules)
-        entries = entries.unionByName(materialize(logged.where("replayed").select(entries.columns)))
-    return entries
-
-
-def _command_step(entries: DataFrame, commands: DataFrame, rules: dict[str, Rules]) -> DataFrame:
-    rows = rows_after(entries, _ROW, ["position"]).select(_ROW)
-    steps = as_steps(rows, commands.select(*_ROW, *LINE_FIELDS, "line_no")).withColumnRenamed("clock", "own_clock")
-    steps = steps.withColumn("clock", command_clock(rules, F.col("line_no")))
-    return newer_wins(steps, _ROW, ["replayed", "line_no"]).withColumn("clock", F.col("own_clock"))
-
-
-def _merge_step(entries: DataFrame, merges: DataFrame, target: str, rules: Rules) -> DataFrame:
-    sources = merges.selectExpr("script_id", "other_store AS store", "position AS merge_position", "ts AS merge_ts")
-    replayed = lookup_join(entries.where("op != 'GET'").drop("applied"), sources, ["script_id", "store"])
-    replayed = replayed.withColumns({"store": F.lit(target), "position": F.concat("merge_position", "position")})
-    rows = rows_after(entries.where(F.col("store") == target), _ROW, ["position"]).drop("applied")
-    history = merge_history(rows, replayed, _ROW, ["position"], rules, F.col("position"), F.col("merge_ts"))
-    return history.withColumns(
-        {"clock": F.expr("if(original, clock, position)"), "position": F.expr("position || if(original, '1', '0')")}
+    spans = commands.groupBy(_HISTORY).agg(
+        F.expr("min(if(op != 'GET', position, NULL)) AS first_write"),
+        F.expr("max(if(op = 'GET', position, NULL)) AS last_read"),
     )
+    matters = "position > first_write AND position < last_read" if only_reads else "position > first_write"
+    lines = commands.unionByName(lookup_join(spans, merges, ["script_id"]).where(matters).select(commands.columns))
+    # A fixed number of tasks keeps Spark from sizing this stage by its input, which the merges multiply.
+    histories = lines.repartition(task_count(parsed.sparkSession, parsed.count()), *_HISTORY)
+    replay = partial(play, rules=UNIFORM_RULES if uniform else OWN_RULES, history=_HISTORY, only_reads=only_reads)
+    schema = commands.select(*_HISTORY, "store", *LINE_FIELDS, F.lit(None).cast("boolean").alias("applied")).schema
+    entries = histories.sortWithinPartitions(*_HISTORY, "position").mapInArrow(replay, schema)
+    return entries.withColumn("ts", F.col("ts").cast("timestamp_ntz")).drop("clock")

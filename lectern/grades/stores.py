@@ -2,10 +2,12 @@
 
 from collections.abc import Callable
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.functions.values import content_digest
 from lectern.grades.model import KEY, ROW_COLUMNS, ROW_SCHEMA, STORES, check_stores, of_store
 from lectern.operators.joins import union_all
 from lectern.operators.sequences import Sequences, row_number
@@ -17,6 +19,12 @@ from lectern.sources.tables import SCHEMAS, empty_table
 _APPENDED_ENTRIES = SCHEMAS["oplog"] + ", commit_no int, source_entry_id bigint"
 
 
+class LogSummary(NamedTuple):
+    size: int = 0
+    last_entry_id: int = 0
+    digest: str = ""
+
+
 class GradeStores:
     """One ``KeyedTable`` per store below ``path``, with the entries appended to the store's log as its journal.
 
@@ -57,17 +65,25 @@ class GradeStores:
         appended = [self.appended_entries(store).select(self._given_log.columns) for store in STORES]
         return union_all([self._given_log, *appended])
 
-    def last_ids(self, store: str) -> list[int]:
-        """The ids of the store's last given entry and last appended entry, or 0. They change when its log grows."""
-        return [self._given_ends.get(store, 0), self.table(store).marks.get("last_entry_id", 0)]
+    def given_log(self, store: str) -> LogSummary:
+        return self._given_logs.get(store, LogSummary())
+
+    def log_version(self, store: str) -> list:
+        """What changes whenever the store's log does: the digest of its given entries, and how many it has appended."""
+        return [self.given_log(store).digest, self._appended(store)]
+
+    def log_size(self, store: str) -> int:
+        return self.given_log(store).size + self._appended(store)
 
     def has_mark(self, store: str, mark: dict) -> bool:
         return mark.items() <= self.table(store).marks.items()
 
-    def commit(self, store: str, rows: DataFrame, run: Sequences, mark: dict, journals: Journals | None = None) -> None:
-        """In one step, replace a store's rows, set a mark, and append one sequence of entries as a run of its log."""
+    def commit(
+        self, store: str, rows: DataFrame, size: int, run: Sequences, mark: dict, journals: Journals | None = None
+    ) -> None:
+        """In one step, give a store about ``size`` new rows, set a mark, and append a run of entries to its log."""
         # Each store has its own remainder, so that commits to different stores can run side by side.
-        stride, used = len(STORES), max(last for name in STORES for last in self.last_ids(name))
+        stride, used = len(STORES), max(map(self._last_entry_id, STORES))
         offset = used - used % stride + STORES.index(store)
         entries = run.scan(number=row_number()).rows.selectExpr(
             f"{offset} + {stride} * number AS entry_id",
@@ -76,13 +92,21 @@ class GradeStores:
             *["op", *ROW_COLUMNS, "source_entry_id"],
             f"{self.table(store).folder.version + 1} AS commit_no",
         )
-        end = {"last_entry_id": offset + stride * run.size} if run.size else {}
-        self.table(store).replace(rows, {"log": entries} | (journals or {}), mark | end)
+        end = {"last_entry_id": offset + stride * run.size, "entries": self._appended(store) + run.size}
+        self.table(store).replace(rows, {"log": entries} | (journals or {}), mark | end, size)
 
     def replace_tables(self, rows_of: Callable[[str], DataFrame]) -> None:
         """Give every store new rows. Until its commit, each goes on showing the old ones."""
         concurrently(self.spark, *[partial(self.table(store).replace, rows_of(store)) for store in STORES])
 
+    def _appended(self, store: str) -> int:
+        return self.table(store).marks.get("entries", 0)
+
+    def _last_entry_id(self, store: str) -> int:
+        return max(self.given_log(store).last_entry_id, self.table(store).marks.get("last_entry_id", 0))
+
     @cached_property
-    def _given_ends(self) -> dict[str, int]:
-        return dict(self._given_log.where(F.col("store").isin(STORES)).groupBy("store").max("entry_id").collect())
+    def _given_logs(self) -> dict[str, LogSummary]:
+        by_store = self._given_log.where(F.col("store").isin(STORES)).groupBy("store")
+        summaries = by_store.agg(F.count("*"), F.max("entry_id"), content_digest(*self._given_log.columns))
+        return {store: LogSummary(*summary) for store, *summary in summaries.collect()}

@@ -1,8 +1,9 @@
 """Applying one script to stores that already have rows and logs, and that keep what it does.
 
 The commands between two merges are executed in bulk, as one commit per store, and each merge is a commit of its own.
-Every commit is marked with the script and its place in it, so a stopped script resumes and a finished one is not
-applied again. Writes and merges take the time at which their line was issued.
+Every commit is marked with the script's name, a digest of its lines and its place in them. So a stopped script
+resumes, a finished one is not applied again, and an edited one runs in full. Writes and merges take the time at which
+their line was issued.
 """
 
 from functools import partial
@@ -13,32 +14,33 @@ from pyspark.sql import functions as F
 from lectern.grades.merges import replay_log
 from lectern.grades.model import KEY, OWN_RULES, STORE_KEY, STORES, of_store
 from lectern.grades.replay import answer_reads, as_steps, command_clock, newer_wins, rows_after
-from lectern.grades.script_text import parse_script
+from lectern.grades.script_text import parse_script, script_digest
 from lectern.grades.stores import GradeStores
 from lectern.operators.joins import union_all
 from lectern.operators.sequences import Sequences
 from lectern.session import concurrently
 from lectern.sources.scratch import materialize, materialized
 
-_ANSWERS = "script_id string, line_no bigint, store string, sid string, course string, grade string"
+_ANSWERS = "script_id string, line_no bigint, store string, sid string, course string, grade string, edition string"
 
 
 def apply_script(stores: GradeStores, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply the lines of one script. Returns the answers to its GETs, and its rejected lines with their reasons."""
     parsed = materialize(parse_script(lines.withColumn("script_id", F.col("script_id").cast("string"))))
-    name, last_name = parsed.agg(F.min("script_id"), F.max("script_id")).first()
+    name, last_name, digest = parsed.agg(F.min("script_id"), F.max("script_id"), script_digest()).first()
     if name != last_name:
         raise ValueError(f"expected one script, but got {name} and {last_name}")
-    commands, done = parsed.where("op != 'MERGE'").withColumnRenamed("issued_at", "ts"), 0
+    edition, done = f"{name} ({digest})", 0
+    commands = parsed.where("op != 'MERGE'").withColumns({"ts": F.col("issued_at"), "edition": F.lit(edition)})
     for merge in parsed.where("op = 'MERGE'").orderBy("line_no").toLocalIterator():
-        _execute(stores, commands.where(F.col("line_no").between(done, merge.line_no)), f"{name} after line {done}")
-        source, mark = stores.log(merge.other_store), {f"{name} line {merge.line_no}": True}
-        replay_log(stores, merge.store, source, OWN_RULES[merge.store], mark, merge.issued_at)
+        _execute(stores, commands.where(F.col("line_no").between(done, merge.line_no)), f"{edition} after line {done}")
+        mark = {f"{edition} line {merge.line_no}": True}
+        replay_log(stores, merge.store, merge.other_store, OWN_RULES[merge.store], mark, merge.issued_at)
         done = merge.line_no
-    _execute(stores, commands.where(F.col("line_no") > done), f"{name} after line {done}")
+    _execute(stores, commands.where(F.col("line_no") > done), f"{edition} after line {done}")
     answers = union_all(stores.table(store).journal("answers", _ANSWERS) for store in STORES)
     rejected = parsed.where("reject_reason IS NOT NULL").select("script_id", "line_no", "line", "reject_reason")
-    return answers.where(F.col("script_id") == name), rejected
+    return answers.where(F.col("edition") == edition).drop("edition"), rejected
 
 
 def _execute(stores: GradeStores, commands: DataFrame, step: str) -> None:
@@ -49,11 +51,11 @@ def _execute(stores: GradeStores, commands: DataFrame, step: str) -> None:
 
 def _execute_on(stores: GradeStores, store: str, commands: DataFrame, step: str) -> None:
     """The stored rows have no line number, which puts them before all commands."""
-    commands = commands.select("script_id", "line_no", "op", *STORE_KEY, "grade", "ts")
+    commands = commands.select("script_id", "line_no", "op", *STORE_KEY, "grade", "ts", "edition")
     steps = as_steps(of_store(stores.all_rows(), store), commands.where("op != 'GET'"))
     steps = steps.withColumn("clock", command_clock(OWN_RULES, F.col("line_no")))
     with materialized(newer_wins(steps, KEY, ["line_no"]).where("applied")) as changes:
         events = changes.select(commands.columns).unionByName(commands.where("op = 'GET'"))
         run = Sequences.of(commands.withColumn("source_entry_id", F.lit(None).cast("bigint")), ["store"], ["line_no"])
         answers = {"answers": answer_reads(events, KEY, ["line_no"])}
-        stores.commit(store, rows_after(changes, KEY, ["line_no"]), run, {step: True}, answers)
+        stores.commit(store, rows_after(changes, KEY, ["line_no"]), changes.count(), run, {step: True}, answers)

@@ -79,9 +79,9 @@ class Sequences:
     any_hot: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, key: list[str], order: list[str]) -> "Sequences":
-        """Count and sample ``rows`` to find the cuts. Pass a table or a cheap view of one."""
-        size = rows.count()
+    def of(cls, rows: DataFrame, key: list[str], order: list[str], size: int | None = None) -> "Sequences":
+        """Sample ``rows``, a table or a cheap view of one, to find the cuts. A known ``size`` saves counting them."""
+        size = rows.count() if size is None else size
         segment_size = split_size(rows.sparkSession, size)
         cuts = _sample_cuts(rows, key, order, segment_size) if size > 2 * segment_size else None
         if cuts is None or cuts.isEmpty():

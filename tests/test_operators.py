@@ -89,7 +89,7 @@ def test_a_lookup_is_judged_by_its_uncompressed_size(spark):
 
 
 @pytest.mark.parametrize("seed, drift", [(1, 0.0), (2, 0.3), (3, -0.3)])
-def test_replaying_in_segments_equals_replaying_one_by_one(spark, large_scale_plans, seed, drift):
+def test_replaying_in_segments_equals_replaying_one_by_one(spark, large_scale_plans, monkeypatch, seed, drift):
     dice = random.Random(seed)
     clocks = [int(1000 + n * drift) + dice.randrange(12) for n in range(2000)]
     log = [
@@ -98,7 +98,9 @@ def test_replaying_in_segments_equals_replaying_one_by_one(spark, large_scale_pl
     ]
     store = Store(None).merge(log)
     steps = frame(spark, "op string, key int, grade string, clock bigint, n int", log)
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
-        assert_same_rows(replay.newer_wins(steps, ["key"], ["n"]).where("applied").drop("applied"), store.log)
+    monkeypatch.setattr(replay, "_CHUNK_STEPS", 7)
+    replayed = replay.newer_wins(steps, ["key"], ["n"])
+    assert "Arrow" not in physical_plan(replayed)
+    assert_same_rows(replayed.where("applied").drop("applied"), store.log)
     last_applied = {write.key: write for write in store.log}
     assert_same_rows(replay.survivors(steps, ["key"], ["n"]).select(steps.columns), map(last_applied.get, store.rows))
