@@ -14,9 +14,9 @@ def article_lines(spark: SparkSession, articles: str, output: str) -> None:
     jobs.write_article_lines(inputs.articles(spark, articles), output)
 
 
-def positional_index(spark: SparkSession, articles: str, output: str, files: int = jobs.INDEX_FILES) -> None:
-    """Write every word with its position and its document."""
-    jobs.write_positional_index(inputs.articles(spark, articles), output, files)
+def positional_index(spark: SparkSession, articles: str, output: str, files: int | None = None) -> None:
+    """Write every word with its position and its document, to FILES files: by default 5."""
+    jobs.write_positional_index(inputs.article_lines(spark, articles), output, files)
 
 
 def latest_words(spark: SparkSession, index: str, output: str) -> None:
@@ -26,7 +26,7 @@ def latest_words(spark: SparkSession, index: str, output: str) -> None:
 
 def top_words(spark: SparkSession, articles: str, output: str, stop_words: str | None = None, k: int = 50) -> None:
     """Write the most frequent terms."""
-    jobs.write_top_words(inputs.articles(spark, articles), inputs.analyzer(spark, stop_words), output, k)
+    jobs.write_top_words(inputs.article_lines(spark, articles), inputs.analyzer(spark, stop_words), output, k)
 
 
 def stop_word_hits(spark: SparkSession, articles: str, stop_words: str) -> None:
@@ -37,17 +37,18 @@ def stop_word_hits(spark: SparkSession, articles: str, stop_words: str) -> None:
 
 def pairs(spark: SparkSession, articles: str, output: str, stop_words: str | None = None, distance: int = 1) -> None:
     """Write the 50 most frequent terms to OUTPUT/top_words and their co-occurrence pairs to OUTPUT/pairs."""
-    jobs.run_pairs(inputs.articles(spark, articles), inputs.analyzer(spark, stop_words), output, distance)
+    jobs.run_pairs(inputs.article_lines(spark, articles), inputs.analyzer(spark, stop_words), output, distance)
 
 
 def stripes(spark: SparkSession, articles: str, output: str, distance: int = 2, split_above: int | None = None) -> None:
     """Write every word with the counts of its neighbours, on several lines if it has more than SPLIT_ABOVE."""
-    jobs.write_stripes(inputs.articles(spark, articles), output, distance, split_above)
+    jobs.write_stripes(inputs.article_lines(spark, articles), output, distance, split_above)
 
 
 def document_frequency(spark: SparkSession, articles: str, output: str, stop_words: str | None = None) -> None:
     """Write for every term the number of articles that have it."""
-    jobs.write_document_frequency(inputs.articles(spark, articles), inputs.analyzer(spark, stop_words), output)
+    lines = inputs.article_lines(spark, articles)
+    jobs.write_document_frequency(lines, inputs.analyzer(spark, stop_words), output, by_line=True)
 
 
 def tfidf(
@@ -61,9 +62,9 @@ def tfidf(
     corpus_size: int = jobs.NOMINAL_CORPUS_SIZE,
 ) -> None:
     """Write the corpus's frequencies to OUTPUT/df, and the focus articles' TF-IDF scores to OUTPUT/scores."""
-    corpus, scored = inputs.articles(spark, articles), inputs.articles(spark, focus)
+    corpus, scored = inputs.article_lines(spark, articles), inputs.articles(spark, focus)
     analyzer = inputs.analyzer(spark, stop_words)
-    jobs.run_tfidf(corpus, scored, analyzer, output, k=k, rarest=not commonest, corpus_size=corpus_size)
+    jobs.run_tfidf(corpus, scored, analyzer, output, by_line=True, k=k, rarest=not commonest, corpus_size=corpus_size)
 
 
 def corpus_chain(
@@ -72,11 +73,11 @@ def corpus_chain(
     focus: str,
     output: str,
     stop_words: str | None = None,
-    files: int = jobs.INDEX_FILES,
+    files: int | None = None,
 ) -> None:
     """Run the seven text jobs, or those that an earlier run left unfinished, and print their record counts."""
-    corpus, scored = inputs.articles(spark, articles), inputs.articles(spark, focus)
-    print_rows(jobs.run_chain(corpus, scored, inputs.analyzer(spark, stop_words), output, files))
+    corpus, scored = inputs.article_lines(spark, articles), inputs.articles(spark, focus)
+    print_rows(jobs.run_chain(corpus, scored, inputs.analyzer(spark, stop_words), output, files, by_line=True))
 
 
 def inverted_index(spark: SparkSession, articles: str, output: str, stop_words: str | None = None) -> None:

@@ -1,6 +1,7 @@
 """From paths on the command line to DataFrames. A path that ends in ``.parquet`` is a table, any other is text."""
 
 import inspect
+import re
 from collections.abc import Callable
 from types import ModuleType
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.terms import Analyzer
-from lectern.grades.log_text import log_entries, read_log_files
+from lectern.grades.log_text import LogPaths, log_entries, read_log_files
 from lectern.grades.script_text import read_script_files
 from lectern.grades.stores import GradeStores
 from lectern.sources.scratch import materialize
@@ -30,6 +31,11 @@ def articles(spark: SparkSession, path: str) -> DataFrame:
     return _table_or_text(spark, path, "focus_articles", read_documents)
 
 
+def article_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, body`` with a row per line of text, so that a file of any size is read by many tasks."""
+    return _table_or_text(spark, path, "focus_articles", read_lines).withColumnRenamed("line", "body")
+
+
 def stop_lines(spark: SparkSession, path: str) -> DataFrame:
     return _table_or_text(spark, path, "stop_lines", read_lines)
 
@@ -51,15 +57,27 @@ def numbered_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return _table_or_text(spark, path, "enrollment_lines", read_numbered_lines).withColumnRenamed("source", "file_name")
 
 
+def exports_by_layout(spark: SparkSession, current: str, legacy: str | None) -> dict[str, DataFrame]:
+    paths = {"current": current, "legacy": legacy}
+    return {layout: numbered_export_lines(spark, path) for layout, path in paths.items() if path}
+
+
+def log_paths(logs: str) -> LogPaths:
+    """Text logs are given as a folder, or store by store as in ``SQL=a.log,MONGO=b.log``."""
+    if not re.match(r"[A-Z]+=", logs):
+        return logs
+    return dict(entry.partition("=")[::2] for entry in logs.split(","))
+
+
 def log_lines(spark: SparkSession, path: str) -> DataFrame:
-    return _table_or_text(spark, path, "oplog_lines", read_log_files)
+    return spread(read_table(spark, "oplog_lines", path)) if _is_table(path) else read_log_files(spark, log_paths(path))
 
 
 def log(spark: SparkSession, path: str) -> DataFrame:
     """Text logs are parsed once, since the jobs on logs scan their input several times."""
     if _is_table(path):
         return read_table(spark, "oplog", path)
-    return materialize(log_entries(read_log_files(spark, path)))
+    return materialize(log_entries(log_lines(spark, path)))
 
 
 def script_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -45,6 +45,7 @@ def follow(
         LiveStore: [store, inputs.grade_rows(spark, rows)],
     }
     live = live_table(spark, table, *extras.get(live_table, []))
-    live.follow(read(spark, inbox, files_per_batch), interval).awaitTermination()
+    folders = inputs.log_paths(inbox) if live_table is LiveLog else inbox
+    live.follow(read(spark, folders, files_per_batch), interval).awaitTermination()
     if snapshot:
         publish_table(live.read(), snapshot)

@@ -51,16 +51,10 @@ def pair_line() -> Column:
 
 def stripe_line() -> Column:
     """``word<TAB>neighbor n<TAB>neighbor n...``; white space is the only thing that no word contains."""
-    cells = F.transform(F.map_entries("neighbors"), lambda cell: F.concat(cell["key"], F.lit(" "), cell["value"]))
+    cells = F.transform("cells", lambda cell: F.concat(cell["neighbor"], F.lit(" "), cell["n"]))
     return F.concat("word", F.lit("\t"), F.array_join(cells, "\t"))
 
 
-def read_stripes(spark: SparkSession, path: str) -> DataFrame:
-    cells = F.str_to_map(after("value", "\t"), F.lit("\t"), F.lit(" "))
-    neighbors = F.when(F.col("value").endswith("\t"), F.create_map()).otherwise(cells).cast("map<string,bigint>")
-    return spark.read.text(path).select(before("value", "\t").alias("word"), neighbors.alias("neighbors"))
-
-
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, "term string, n bigint", "\t")
 

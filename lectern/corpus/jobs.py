@@ -1,6 +1,7 @@
 """The seven corpus jobs that write text folders, and the chain that runs them all.
 
-Each job publishes its output atomically and returns the rows that it wrote.
+Each job publishes its output atomically and returns the rows that it wrote. The articles ``file_name, body`` may
+come with a row for each line instead of each file; only document frequencies need to be told so, with ``by_line``.
 """
 
 from collections.abc import Callable
@@ -12,12 +13,11 @@ from pyspark.sql import functions as F
 from lectern.corpus import cooccurrence, counts, formats, positions, tfidf
 from lectern.functions.terms import Analyzer
 from lectern.operators.joins import union_all
-from lectern.session import concurrently
+from lectern.session import INDEX_FILES, concurrently
 from lectern.sources.locations import Location
 from lectern.sources.outputs import delimited, is_finished, publish_lines, publishing
 from lectern.sources.scratch import materialize
 
-INDEX_FILES = 5
 NOMINAL_CORPUS_SIZE = 10_000
 
 
@@ -30,11 +30,13 @@ def write_article_lines(articles: DataFrame, output: str) -> DataFrame:
     return spark.read.schema(lines.schema).parquet(f"{output}/lines")
 
 
-def write_positional_index(articles: DataFrame, output: str, files: int = INDEX_FILES) -> DataFrame:
+def write_positional_index(articles: DataFrame, output: str, files: int | None = None) -> DataFrame:
     """Write ``pos<TAB>(doc, word)`` to ``files`` files, each holding whole docs in text order.
 
-    The articles are arranged before they are split into words, so the index itself is never shuffled.
+    The default is the setting ``spark.lectern.indexFiles``, which is 5. The articles are arranged before they are split
+    into words, so the index itself is never shuffled.
     """
+    files = files or INDEX_FILES.of(articles.sparkSession)
     arranged = articles.select("file_name", "body").repartition(files, positions.doc())
     index = positions.positional_index(arranged.sortWithinPartitions(positions.doc()))
     publish_lines(index, formats.index_line(), output)
@@ -72,13 +74,14 @@ def write_pairs(articles: DataFrame, top_words: str, output: str, distance: int
 
 def write_stripes(articles: DataFrame, output: str, distance: int = 2, split_above: int | None = None) -> DataFrame:
     """Write one line per word: the word, a tab and its neighbour counts."""
-    publish_lines(cooccurrence.stripes(articles, distance, split_above), formats.stripe_line(), output)
-    return formats.read_stripes(articles.sparkSession, output)
+    cells = materialize(cooccurrence.stripe_cells(articles, distance, split_above))
+    publish_lines(cells, formats.stripe_line(), output)
+    return cooccurrence.as_maps(cells)
 
 
-def write_document_frequency(articles: DataFrame, analyzer: Analyzer, output: str) -> DataFrame:
+def write_document_frequency(articles: DataFrame, analyzer: Analyzer, output: str, by_line: bool = False) -> DataFrame:
     """Write ``term<TAB>df`` in term order."""
-    frequencies = counts.document_frequency(articles, analyzer).orderBy("term")
+    frequencies = counts.document_frequency(articles, analyzer, by_line).orderBy("term")
     publish_lines(frequencies, delimited(frequencies.columns, "\t"), output)
     return formats.read_document_frequencies(articles.sparkSession, output)
 
@@ -107,18 +110,25 @@ def run_pairs(articles: DataFrame, analyzer: Analyzer, output: str, distance: in
         return write_pairs(articles, f"{draft}/top_words", f"{draft}/pairs", distance)
 
 
-def run_tfidf(articles: DataFrame, focus: DataFrame, analyzer: Analyzer, output: str, **selection) -> DataFrame:
+def run_tfidf(
+    articles: DataFrame, focus: DataFrame, analyzer: Analyzer, output: str, by_line: bool = False, **selection
+) -> DataFrame:
     """Write the corpus's frequencies to ``output/df``, and then the focus articles' scores to ``output/scores``.
 
     ``selection`` takes the options of ``write_tfidf``.
     """
     with publishing(articles.sparkSession, output) as draft:
-        write_document_frequency(articles, analyzer, f"{draft}/df")
+        write_document_frequency(articles, analyzer, f"{draft}/df", by_line)
         return write_tfidf(focus, analyzer, f"{draft}/df", f"{draft}/scores", **selection)
 
 
 def run_chain(
-    articles: DataFrame, focus: DataFrame, analyzer: Analyzer, output: str, files: int = INDEX_FILES
+    articles: DataFrame,
+    focus: DataFrame,
+    analyzer: Analyzer,
+    output: str,
+    files: int | None = None,
+    by_line: bool = False,
 ) -> DataFrame:
     """Run the seven jobs, each into its own folder below ``output``, and return ``job, n_rows``.
 
@@ -137,7 +147,7 @@ def run_chain(
         },
         {"cooccurrence_stripes": partial(write_stripes, articles)},
         {
-            "document_frequency": partial(write_document_frequency, articles, analyzer),
+            "document_frequency": partial(write_document_frequency, articles, analyzer, by_line=by_line),
             "tfidf_rarest_terms": partial(write_tfidf, focus, analyzer, f"{output}/document_frequency"),
         },
     ]

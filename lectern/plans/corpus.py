@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lectern.corpus import cooccurrence, counts, jobs, positions, search, tfidf
 from lectern.corpus.frequency_table import FrequencyTable
 from lectern.plans.inputs import load_analyzer, load_articles
-from lectern.session import parallelism
 from lectern.sources.outputs import publish_table
 from lectern.sources.scratch import materialize, scratch_path
 from lectern.sources.tables import load_table
@@ -164,16 +163,11 @@ def corpus_job_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records that each of the seven text jobs writes when they run as one batch."""
     articles, focus = load_articles(spark, data_dir), load_articles(spark, data_dir, "focus_articles")
     analyzer = load_analyzer(spark, data_dir)
-    return jobs.run_chain(articles, focus, analyzer, scratch_path(spark, "chain"), _index_files(spark))
-
-
-def _index_files(spark: SparkSession) -> int:
-    """Each file is written by one task, so a large cluster needs more than the default."""
-    return max(jobs.INDEX_FILES, parallelism(spark))
+    return jobs.run_chain(articles, focus, analyzer, scratch_path(spark, "chain"))
 
 
 def _write_index(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    return jobs.write_positional_index(load_table(spark, data_dir, "articles"), output, _index_files(spark))
+    return jobs.write_positional_index(load_table(spark, data_dir, "articles"), output)
 
 
 def _vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

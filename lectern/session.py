@@ -28,10 +28,8 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.lectern.broadcastBytes", 64 << 20)
 # A group with fewer rows than this is never worth splitting over several tasks.
 MIN_SPLIT_ROWS = Setting("spark.lectern.minSplitRows", 50_000)
-# One key of one script is replayed inside a task only as long as it has logged at most this many entries.
-MAX_TASK_LOG_ENTRIES = Setting("spark.lectern.maxTaskLogEntries", 1_000_000)
-# The number of hash buckets of a new keyed table; 0 means one per core of the cluster.
-TABLE_BUCKETS = Setting("spark.lectern.tableBuckets", 0)
+# The number of files of a positional index. Each is written by one task, so a large corpus needs many more.
+INDEX_FILES = Setting("spark.lectern.indexFiles", 5)
 
 
 def build_session(name: str = "lectern", settings: dict[str, str] | None = None) -> SparkSession:

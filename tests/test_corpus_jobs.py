@@ -1,13 +1,17 @@
 """The corpus jobs from text files to text files, through the command line, and the shape of their plans."""
 
+import math
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from lectern.corpus import cooccurrence, counts, jobs, positions, search
+from lectern.cli import inputs
+from lectern.corpus import cooccurrence, counts, jobs, positions, search, tfidf
 from lectern.corpus.frequency_table import FrequencyTable
 from lectern.functions.terms import Analyzer
+from lectern.session import session_settings
+from lectern.sources.keyed import KeyedTable
 from lectern.sources.tables import load_table
 from tests.support import assert_same_rows, frame, physical_plan, stopping, text_lines, write_files
 
@@ -77,6 +81,25 @@ def test_document_frequencies_feed_the_scores(lectern, articles, stop_words, tmp
     assert text_lines(tmp_path / "two" / "scores") == ["f.txt\tcat\t2.0"]
 
 
+def test_a_file_that_many_tasks_read_gives_the_same_outputs(spark, lectern, tmp_path):
+    files = {"1.txt": "".join(f"Cats {n % 7} sat\r\n" for n in range(300)), "2.txt": "cat 3"}
+    whole, folder = frame(spark, "focus_articles", files.items()), write_files(tmp_path / "in", files)
+    jobs.run_chain(whole, whole, Analyzer(), str(tmp_path / "whole"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        assert inputs.article_lines(spark, str(folder)).rdd.getNumPartitions() > len(files)
+        lectern("corpus-chain", folder, folder, tmp_path / "split")
+    for job in (tmp_path / "whole").iterdir():
+        assert sorted(text_lines(job)) == sorted(text_lines(tmp_path / "split" / job.name)) != []
+
+
+def test_empty_files_count_as_articles_and_replace_old_text(spark, lectern, tmp_path):
+    corpus = write_files(tmp_path / "in", {"1.txt": "cat", "2.txt": "dog", "3.txt": "", "4.txt": ""})
+    scores = tfidf.tfidf_matrix(inputs.articles(spark, str(corpus)), Analyzer())
+    assert_same_rows(scores.select("term", "score"), [("cat", math.log10(2)), ("dog", math.log10(2))])
+    lectern("update-frequencies", corpus, write_files(tmp_path / "batch", {"1.txt": ""}), tmp_path / "df")
+    assert_same_rows(KeyedTable(spark, str(tmp_path / "df"), "term string, df bigint", ["term"]).read(), [("dog", 1)])
+
+
 def test_line_table_and_unnumbered_files(spark, lectern, articles, tmp_path):
     lectern("article-lines", articles, tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out" / "lines")).count() == 4
