@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from lectern.cli import inputs
-from lectern.enrollment import jobs
+from lectern.enrollment import jobs, loads
 from lectern.learning import passing
 from lectern.sources.outputs import print_rows, publish_table
 from lectern.sources.scratch import materialize
@@ -35,13 +35,31 @@ def load_exports(
     spark: SparkSession, exports: str, table: str, legacy_exports: str | None = None, snapshot: str | None = None
 ) -> None:
     """Add exports to the typed table, setting broken lines aside. SNAPSHOT gets a plain Parquet copy of the table."""
-    paths = {"current": exports, "legacy": legacy_exports}
-    lines = {layout: inputs.numbered_export_lines(spark, path) for layout, path in paths.items() if path}
-    loaded = jobs.load_exports(lines, VersionedFolder(spark, table))
+    loaded = loads.load_exports(inputs.exports_by_layout(spark, exports, legacy_exports), VersionedFolder(spark, table))
     if snapshot:
         publish_table(loaded, snapshot)
 
 
+def update_registry(
+    spark: SparkSession,
+    exports: str,
+    table: str,
+    legacy_exports: str | None = None,
+    enrollments: str | None = None,
+    snapshot: str | None = None,
+) -> None:
+    """Add new attempts to the registry's table and replace corrected ones. A new table starts from ENROLLMENTS."""
+    registry = loads.Registry(spark, table, read_table(spark, "enrollments", enrollments) if enrollments else None)
+    registry.update(inputs.exports_by_layout(spark, exports, legacy_exports))
+    if snapshot:
+        publish_table(registry.table.read(), snapshot)
+
+
+def export_rejects(spark: SparkSession, table: str) -> None:
+    """Print the lines that the typed table or the registry's table holds in quarantine."""
+    print_rows(loads.quarantined_exports(VersionedFolder(spark, table)).orderBy("layout", "file_name", "line_no"))
+
+
 def train_pass_model(spark: SparkSession, enrollments: str, output: str) -> None:
     """Learn who is likely to pass; write the model, its scores and its quality on unseen students."""
     passing.write_predictions(read_table(spark, "enrollments", enrollments), output)

@@ -4,6 +4,8 @@ There are two readings. The *quote-blind* one splits at every comma, which is wh
 defined on. The *typed* one honours quotes and sets broken lines aside.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +36,11 @@ def student_records(lines: DataFrame) -> DataFrame:
     return split_fields(lines.where(~before("line", ",").isin("", HEADER)))
 
 
-def parse_typed(lines: DataFrame, layout: str) -> DataFrame:
+def parse_typed(lines: DataFrame, layout: str, as_text: Collection[str] = ()) -> DataFrame:
     """``layout, file_name, line_no``, the typed fields, ``reject_reason`` and ``line`` for all but header lines.
 
     A field is either enclosed in double quotes, with inner quotes doubled, or holds neither quote nor comma.
+    The fields named in ``as_text`` are not read as numbers.
     """
     fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     unquoted = F.when(F.col("line").contains('"'), F.transform(fields, _unquoted)).otherwise(F.split("line", ","))
@@ -51,7 +54,7 @@ def parse_typed(lines: DataFrame, layout: str) -> DataFrame:
         .when(F.size("fields") > len(FIELDS), "too_many_fields")
         .when(text["student_id"].isNull(), "no_student_id")
     )
-    columns = [typed[name].alias(name) for name in FIELDS]
+    columns = [(text if name in as_text else typed)[name].alias(name) for name in FIELDS]
     return data.select(
         F.lit(layout).alias("layout"), "file_name", "line_no", *columns, reason.alias("reject_reason"), "line"
     )

@@ -1,18 +1,14 @@
-"""Jobs over the lines of CSV exports. Each returns the rows that it wrote."""
+"""Jobs that write reports on the lines of CSV exports. Each returns the rows that it wrote."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.enrollment import exports, reports
-from lectern.operators.joins import lookup_join, union_all
 from lectern.sources.outputs import delimited, publish_lines
 from lectern.sources.text_files import read_delimited
-from lectern.sources.versioned import VersionedFolder
 
 LEGACY_MIN_STUDENTS = 5
 PREVIEW_ROWS = 10
-_FILE = ["layout", "file_name"]
-_QUARANTINE = "layout string, file_name string, line_no bigint, reject_reason string, line string"
 
 
 def write_attendance_report(lines: DataFrame, output: str, more_students_than: int = 0) -> DataFrame:
@@ -39,27 +35,6 @@ def write_student_details(lines: DataFrame, output: str, limit: int | None = Non
     return _publish_csv(details if limit is None else details.limit(limit), output)
 
 
-def load_exports(lines_by_layout: dict[str, DataFrame], table: VersionedFolder) -> DataFrame:
-    """Add numbered export lines to the typed table, and the broken ones to its quarantine, in one commit.
-
-    Of a file that was loaded before, only lines behind the last known one are taken. Returns the whole table.
-    """
-    parsed = union_all(exports.parse_typed(lines, layout) for layout, lines in lines_by_layout.items())
-    schema = parsed.drop("reject_reason", "line").schema
-    if table.version:
-        known = table.read(["rows", "quarantine"], _QUARANTINE).groupBy(_FILE).agg(F.max("line_no").alias("loaded"))
-        parsed = lookup_join(parsed, known, _FILE, "left").where("loaded IS NULL OR line_no > loaded").drop("loaded")
-    broken = F.col("reject_reason").isNotNull()
-    without_good_text = parsed.withColumn("line", F.when(broken, F.col("line")))
-    table.commit(append=table.stage(without_good_text, F.when(broken, "quarantine").otherwise("rows")))
-    return table.read(["rows"], schema)
-
-
-def quarantined_exports(table: VersionedFolder) -> DataFrame:
-    """The lines that ``load_exports`` set aside, with file, line number and reason."""
-    return table.read(["quarantine"], _QUARANTINE)
-
-
 def _publish_csv(rows: DataFrame, output: str) -> DataFrame:
     """The fields come from a split at commas, so they hold none, and the unquoted lines read back exactly."""
     publish_lines(rows, delimited(rows.columns, ","), output)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.enrollment import exports, jobs, registry
+from lectern.enrollment import exports, jobs, loads, registry
 from lectern.sources.scratch import scratch_path
 from lectern.sources.tables import load_table, spread
 from lectern.sources.versioned import VersionedFolder
@@ -36,14 +36,21 @@ def student_details_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrollment_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the exports of both layouts, as one typed table."""
-    return jobs.load_exports(_both_layouts(spark, data_dir), VersionedFolder(spark, scratch_path(spark, "enrollments")))
+    table = VersionedFolder(spark, scratch_path(spark, "enrollments"))
+    return loads.load_exports(_both_layouts(spark, data_dir), table)
 
 
 def enrollment_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export lines that the typed load sets aside, each with the reason, for the registry to correct."""
     table = VersionedFolder(spark, scratch_path(spark, "enrollments"))
-    jobs.load_exports(_both_layouts(spark, data_dir), table)
-    return jobs.quarantined_exports(table)
+    loads.load_exports(_both_layouts(spark, data_dir), table)
+    return loads.quarantined_exports(table)
+
+
+def enrollment_registry_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry after the exports have added new attempts and replaced corrected ones, with what befell each row."""
+    stored = loads.Registry(spark, scratch_path(spark, "registry"), load_table(spark, data_dir, "enrollments"))
+    return stored.update(_both_layouts(spark, data_dir))
 
 
 def enrollment_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,9 @@ FROM records WHERE course IS NOT NULL AND program IS NOT NULL"""
 
 _CSV_FIELD = '(?:"(?:[^"]|"")*"|[^",]*),'
 
-TYPED_EXPORTS = f"""
+
+def _typed_exports(attendance: str) -> str:
+    return f"""
 WITH lines AS (
     SELECT 'current' AS layout, * FROM enrollment_lines UNION ALL SELECT 'legacy', * FROM legacy_enrollment_lines),
 cut AS (
@@ -56,11 +58,24 @@ arranged AS (
     SELECT *, CASE layout WHEN 'legacy' THEN given[1:5] || given[7:15] || given[6:6] ELSE given END AS f FROM cut)
 SELECT layout, file_name, line_no, f[1] AS student_id, f[2] AS student_name, f[3] AS course, f[4] AS program,
        f[5] AS batch, f[6] AS faculty_name, f[7] AS course_type, {_whole("f[8]")} AS classes_attended,
-       {_whole("f[9]")} AS classes_absent, {_decimal("f[10]", "FLOAT")} AS avg_attendance_percent,
+       {_whole("f[9]")} AS classes_absent, {attendance} AS avg_attendance_percent,
        f[11] AS enrollment_date, {_decimal("f[12]", "FLOAT")} AS course_credit, f[13] AS obtained_marks_grade,
        f[14] AS exam_result, f[15] AS period
 FROM arranged WHERE lower(f[1]) != 'student_id'"""
 
+
+TYPED_EXPORTS = _typed_exports(_decimal("f[10]", "FLOAT"))
+
+UPDATED_REGISTRY = f"""
+WITH winners AS (
+    SELECT * EXCLUDE (layout, file_name, line_no) FROM ({_typed_exports("f[10]")})
+    WHERE course IS NOT NULL AND period IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY student_id, course, period ORDER BY layout = 'current' DESC, file_name DESC, line_no DESC) = 1)
+SELECT *, 'kept' AS action FROM enrollments ANTI JOIN winners USING (student_id, course, period)
+UNION ALL SELECT *, 'replaced' FROM winners SEMI JOIN enrollments USING (student_id, course, period)
+UNION ALL SELECT *, 'inserted' FROM winners ANTI JOIN enrollments USING (student_id, course, period)"""
+
 EXPORT_AUDIT = f"""
 SELECT file_name, count(*) AS n_lines,
        count(*) FILTER (f[1] = 'student_id') AS headers,

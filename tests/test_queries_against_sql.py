@@ -36,6 +36,7 @@ SQL_OF = {
     enrollment.faculty_pass_rates: enrollment_sql.FACULTY_PASS_RATES,
     enrollment.student_details_export: enrollment_sql.STUDENT_DETAILS,
     enrollment.enrollment_csv_load: enrollment_sql.TYPED_EXPORTS,
+    enrollment.enrollment_registry_update: enrollment_sql.UPDATED_REGISTRY,
     enrollment.enrollment_csv_audit: enrollment_sql.EXPORT_AUDIT,
     enrollment.program_overview: enrollment_sql.PROGRAM_OVERVIEW,
     enrollment.student_transcripts: enrollment_sql.STUDENT_TRANSCRIPTS,
@@ -72,3 +73,9 @@ def test_query_equals_its_sql(spark, data_dir, query):
 @pytest.mark.parametrize("query", SQL_OF)
 def test_query_equals_its_sql_on_empty_tables(spark, empty_tables, query):
     assert_same_rows(query(spark, empty_tables), run_sql(SQL_OF[query], empty_tables))
+
+
+def test_the_job_chain_writes_as_many_records_as_each_jobs_sql_has_rows(spark, odd_tables):
+    written = dict(corpus.corpus_job_chain(spark, odd_tables).collect())
+    assert len(written) == 7
+    assert written == {job: run_sql(SQL_OF[getattr(corpus, job)], odd_tables).num_rows for job in written}
