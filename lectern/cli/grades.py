@@ -1,7 +1,7 @@
 """Commands over the grade stores.
 
 ``stores`` is the folder in which the stores keep their tables. They start from ``rows``, a Parquet table, and from
-``log``, a Parquet table or a folder of text logs.
+``log``, a Parquet table or text logs: a folder of files named after their stores, or ``SQL=a.log,MONGO=b.log``.
 """
 
 import json
@@ -13,12 +13,13 @@ from typing import Literal
 from pyspark.sql import SparkSession
 
 from lectern.cli import inputs
-from lectern.grades import external, jobs, merges, workload
+from lectern.grades import external, jobs, log_export, merges, workload
 from lectern.grades.log_text import parse_log
 from lectern.grades.model import check_stores
+from lectern.grades.running_stores import RunningStores
 from lectern.grades.script_text import parse_script
 from lectern.grades.scripts import answer_gets
-from lectern.sources.outputs import print_rows
+from lectern.sources.outputs import print_rows, publishing
 from lectern.sources.tables import read_table
 
 Store = Literal["HIVE", "MONGO", "SQL"]
@@ -55,6 +56,22 @@ def apply_script(
     print_rows(answers.orderBy("line_no"))
 
 
+def apply_workload(
+    spark: SparkSession, stores: str, scripts: str, rows: str | None = None, snapshot: str | None = None
+) -> None:
+    """Run all new and edited scripts on stores where the last known command wins, and copy them to SNAPSHOT."""
+    running = RunningStores(spark, stores, inputs.grade_rows(spark, rows)).apply(inputs.script_lines(spark, scripts))
+    if snapshot:
+        with publishing(spark, snapshot) as draft:
+            for table in (running.rows, running.answers, running.rejected):
+                table().write.parquet(f"{draft}/{table.__name__}")
+
+
+def export_logs(spark: SparkSession, stores: str, paths: list[str], log: str | None = None) -> None:
+    """Write the whole logs of stores as text, to paths given as STORE=PATH, and verify them."""
+    log_export.export_logs(inputs.stores(spark, stores, None, log), dict(path.partition("=")[::2] for path in paths))
+
+
 def log_scripts(spark: SparkSession, scripts: str, logs: str) -> None:
     """Append the commands of new scripts to the stores' text logs."""
     jobs.append_command_logs(inputs.script_lines(spark, scripts), logs)
@@ -88,6 +105,21 @@ def merge(
     merges.merge(inputs.stores(spark, stores, rows, log), target, source, merge_time or datetime.now())
 
 
+def exchange(
+    spark: SparkSession,
+    stores: str,
+    rows: str | None = None,
+    log: str | None = None,
+    merge_time: datetime | None = None,
+    export_to: list[str] = (),
+) -> None:
+    """Merge each given log into the next store of the ring, and write the logs to each STORE=PATH of EXPORT_TO."""
+    check_stores(*[path.partition("=")[0] for path in export_to])
+    merges.exchange(inputs.stores(spark, stores, rows, log), merges.RING, merge_time or datetime.now())
+    if export_to:
+        export_logs(spark, stores, export_to, log)
+
+
 def merge_chain(
     spark: SparkSession,
     stores: str,

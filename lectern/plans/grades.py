@@ -5,7 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.grades import audits, commands, jobs, merges, reconcile, scripts
+from lectern.grades.log_export import export_logs
 from lectern.grades.log_text import parse_log
+from lectern.grades.running_stores import RunningStores
 from lectern.grades.script_text import parse_script
 from lectern.grades.stores import GradeStores
 from lectern.sources.outputs import publish_table
@@ -13,6 +15,7 @@ from lectern.sources.scratch import materialize, scratch_path
 from lectern.sources.tables import load_table, spread
 
 MERGE_TIME = datetime(2026, 6, 1)
+LOG_FILES = {"HIVE": "oplog_hive.log", "MONGO": "oplog_mongo.log", "SQL": "oplog_mysql.log"}
 CUTOFFS = [datetime(2026, month, 1) for month in (2, 3, 4)]
 
 
@@ -51,7 +54,13 @@ def script_get_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def script_operation_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log that each script leaves in each store, with its GETs and the entries that merges add."""
     parsed = materialize(parse_script(_scripts(spark, data_dir)).drop("line"))
-    return scripts.operation_logs(materialize(scripts.run_scripts(parsed)))
+    return scripts.operation_logs(scripts.run_scripts(parsed))
+
+
+def workload_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three stores after all scripts have run on them, in the order in which their lines were issued."""
+    stores = RunningStores(spark, scratch_path(spark, "stores"), _rows(spark, data_dir))
+    return stores.apply(_scripts(spark, data_dir)).rows()
 
 
 def merge_into_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +83,13 @@ def merge_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.exchange(_stores(spark, data_dir), merges.RING, MERGE_TIME).drop("entry_id", "commit_no")
 
 
+def merged_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each store's text log after one merge into each store."""
+    stores, folder = _stores(spark, data_dir), scratch_path(spark, "logs")
+    merges.exchange(stores, merges.RING, MERGE_TIME)
+    return export_logs(stores, {store: f"{folder}/{name}" for store, name in LOG_FILES.items()})
+
+
 def merge_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three stores after the usual five merges."""
     return merges.merge_chain(_stores(spark, data_dir))

@@ -142,10 +142,32 @@ def run_script(stores: dict[str, Store], lines: Iterable[tuple], time_of: Callab
 
 
 def run_scripts(data_dir: str, uniform: bool = False) -> tuple[dict[tuple, Store], list[tuple]]:
-    """The final stores by script and name, and the answers to all GETs."""
+    """The final stores by script and name, and the answers to all GETs.
+
+    Under the stores' own rules a time is a pair: a counter, by which times compare, and that of the line.
+    """
     finished, answers, ticks = {}, [], count(1)
     for script_id, lines in groupby(script_commands(data_dir), lambda pair: pair[0].script_id):
         stores = {name: Store(None if uniform else name) for name in STORES}
-        answers += run_script(stores, lines, lambda row: row.issued_at if uniform else next(ticks))
+        answers += run_script(stores, lines, lambda row: row.issued_at if uniform else (next(ticks), row.issued_at))
         finished |= {(script_id, name): store for name, store in stores.items()}
     return finished, answers
+
+
+def run_workload(data_dir: str) -> tuple[list[tuple], list[tuple]]:
+    """The rows and answers when all scripts run on stores that follow the last command they know."""
+    rows, answers = {name: stored_rows(data_dir, name) for name in STORES}, []
+    known = {name: {} for name in STORES}
+    in_order = sorted(script_commands(data_dir), key=lambda pair: pair[0].issued_at)
+    for step, (row, (store, op, sid, course, grade, other_store, _)) in enumerate(in_order):
+        if op == "GET":
+            found, _ = rows[store].get((sid, course), (None, None))
+            answers.append((str(row.script_id), row.line_no, store, sid, course, found))
+        elif op:
+            news = known[other_store] if other_store else {(sid, course): (step, grade, row.issued_at)}
+            for key, write in news.items():
+                known[store][key] = max(write, known[store].get(key, write))
+                rows[store][key] = known[store][key][1:]
+                if rows[store][key][0] is None:
+                    del rows[store][key]
+    return [(name, *key, *row) for name in STORES for key, row in rows[name].items()], answers

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from lectern.grades import jobs, merges, workload
+from lectern.grades import jobs, log_export, merges, workload
 from lectern.grades.log_text import read_log_files
 from lectern.grades.model import KEY, ROW_COLUMNS, ROW_SCHEMA
 from lectern.grades.reconcile import compact, current_grades
@@ -72,6 +72,71 @@ def test_a_later_script_sees_what_an_earlier_one_did(lectern, tmp_path):
     assert lectern("apply-script", tmp_path / "stores", scripts / "second.in") == ["(second.in,1,SQL,s1,C1,B)"]
 
 
+def test_an_edited_script_runs_again_under_its_old_name(spark, lectern, tmp_path):
+    for grade in "AB":
+        script = write_files(tmp_path / "in", {"daily.in": f"1, SQL.SET(s1, C1, {grade})\n2, SQL.GET(s1, C1)"})
+        assert lectern("apply-script", tmp_path / "stores", script) == [f"(daily.in,2,SQL,s1,C1,{grade})"]
+        lectern("log-scripts", script, tmp_path / "logs")
+    assert read_log_files(spark, str(tmp_path / "logs")).count() == 4
+
+
+def test_scripts_of_one_name_in_two_folders_run_apart(lectern, tmp_path):
+    write_files(tmp_path / "mon", {"run.in": "1, SQL.SET(s1, C1, A)"})
+    write_files(tmp_path / "tue", {"run.in": "1, SQL.GET(s1, C1)"})
+    assert lectern("script-answers", tmp_path) == ["(tue/run.in,1,SQL,s1,C1,)"]
+
+
+def test_a_workload_applies_each_edition_of_a_script_once(spark, lectern, tmp_path):
+    scripts = write_files(tmp_path / "in", {"daily.in": SCRIPT})
+    with stopping(VersionedFolder, "commit", after_calls=1):
+        lectern("apply-workload", tmp_path / "stores", scripts)
+    for _ in range(2):
+        lectern("apply-workload", tmp_path / "stores", scripts)
+    write_files(scripts, {"daily.in": "MONGO.MERGE(SQL)\n1, MONGO.GET(s1, C1)"})
+    lectern("apply-workload", tmp_path / "stores", scripts, "--snapshot", tmp_path / "out")
+    rows, answers, rejected = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("rows", "answers", "rejected"))
+    for table in (rows, answers):
+        assert_same_rows(table.select("store", "grade"), [(store, "B") for store in model.STORES])
+    assert_same_rows(rejected, [("daily.in", 5, "4, CACHE.GET(s1, C1)", "bad_store")])
+
+
+def test_every_log_file_finds_its_store_or_is_refused(spark, tmp_path):
+    owners = {"oplog_hive.log": "HIVE", "oplog_mongo.log": "MONGO", "oplog_mysql.log": "SQL"}
+    owners |= {"MongoDB.log": "MONGO", "oplog.sql.log": "SQL"}
+    logs = write_files(tmp_path / "logs", {name: name for name in owners})
+    assert_same_rows(read_log_files(spark, str(logs)).select("line", "store"), owners.items())
+    for stray in ("archive.sql", "hive_to_sql.log"):
+        with pytest.raises(ValueError, match=stray):
+            read_log_files(spark, str(write_files(tmp_path / stray, {stray: "line"})))
+    configured = {"MONGO": str(tmp_path / "archive.sql"), "HIVE": str(tmp_path / "missing.log")}
+    assert_same_rows(read_log_files(spark, configured), [(1, "MONGO", "line")])
+
+
+def test_a_replaced_log_of_the_same_length_is_merged(lectern, tmp_path):
+    for grade, day in [("A", 1), ("B", 2)]:
+        write_files(tmp_path, {"any.txt": f"1, SET (s1,C1, {grade}, 2026-01-0{day}T00:00:00)"})
+        lectern("merge", tmp_path / "stores", "MONGO", "SQL", "--log", f"SQL={tmp_path}/any.txt")
+    assert lectern("get-grade", tmp_path / "stores", "MONGO", "s1", "C1") == ["(s1,C1,B,2026-01-02 00:00:00)"]
+
+
+def test_an_export_is_finished_by_a_rerun_and_never_overwrites(spark, lectern, tmp_path):
+    entries = [("SET", "s1", ""), ("UPDATE", "s2", "A"), ("SET", "s\n3", "A"), ("GET", "s4", None)]
+    rows = [(n, "SQL", 7, op, sid, "C", grade, None) for n, (op, sid, grade) in enumerate(entries)]
+    log = frame(spark, "oplog", rows)
+    stores, paths = GradeStores(spark, str(tmp_path / "stores"), log=log), {"SQL": str(tmp_path / "out.log")}
+    with stopping(Location, "rename_to"):
+        log_export.export_logs(stores, paths)
+    for _ in range(2):
+        log_export.export_logs(stores, paths)
+    assert text_lines(tmp_path / "out.log") == ["7, SET (s1,C, , )", "7, GET (s4,C, None, )"]
+    quarantine = spark.read.parquet(str(tmp_path / "out.log" / "_quarantine"))
+    assert_same_rows(quarantine.select("entry_id", "reject_reason"), [(1, "unknown_op"), (2, "line_break")])
+    with pytest.raises(RuntimeError, match="does not hold"):
+        lectern("export-logs", tmp_path / "stores", f"SQL={paths['SQL']}")
+    with pytest.raises(ValueError, match="unknown store"):
+        lectern("exchange", tmp_path / "stores", "--export-to", "CACHE=anywhere")
+
+
 def test_text_logs_grow_by_new_scripts_only(spark, tmp_path):
     def script(script_id: int) -> list[tuple]:
         return [(script_id, n, datetime(2026, 1, script_id), f"9, SQL.SET(s{n}, C1, A)") for n in range(1, 12)]
@@ -91,7 +156,6 @@ def test_a_store_is_rebuilt_although_one_log_is_missing(spark, lectern, tmp_path
     logs = {
         "hive.log": "2, DELETE (s1,C1, None, 2026-03)\n1, SET (s1,C1, A, 2026-02)\ngarbage\n",
         "mongo.log": "1, SET (s1,C1, B, 2026-01)\n2, SET (s1,C1, C, 2026-01)\n3, SET (s2,C1, D\n",
-        "archive.sql": "1, SET (s9,C9, F, 2026-01)\n",
     }
     lectern("rebuild-store", write_files(tmp_path / "logs", logs), tmp_path / "table", tmp_path / "out")
     assert text_lines(tmp_path / "out" / "log") == [

@@ -7,9 +7,9 @@ import pytest
 
 from lectern.grades import scripts
 from lectern.grades.merges import RING, USUAL_CHAIN
+from lectern.grades.running_stores import RunningStores
 from lectern.grades.script_text import parse_script
 from lectern.plans import grades
-from lectern.session import MAX_TASK_LOG_ENTRIES, session_settings
 from lectern.sources.scratch import materialize
 from lectern.sources.tables import load_table
 from tests import store_model as model
@@ -119,28 +119,66 @@ def test_scripts_under_uniform_rules(spark, data_dir):
     assert_same_rows(grades.script_run_uniform(spark, data_dir), tables)
 
 
-@pytest.mark.parametrize("uniform", [False, True], ids=["own rules", "uniform rules"])
-@pytest.mark.parametrize("limit", [MAX_TASK_LOG_ENTRIES.default, 10], ids=["in tasks", "long histories in bulk"])
-def test_scripts_log_the_same_entries_however_they_are_run(spark, odd_tables, uniform, limit):
-    stores, answers = model.run_scripts(odd_tables, uniform)
-    parsed = materialize(parse_script(load_table(spark, odd_tables, "script_lines")))
-    with session_settings(spark, {MAX_TASK_LOG_ENTRIES.name: limit}):
-        entries = materialize(scripts.run_scripts(parsed, uniform))
-    tables = [(*owner, *row) for owner, store in stores.items() for row in store.table()]
+def test_scripts_log_their_entries_with_restamped_times(spark, data_dir):
+    stores, _ = model.run_scripts(data_dir)
+    logs = [(*owner, n, w.op, *w.key, w.grade, w.ts[1]) for owner, s in stores.items() for n, w in enumerate(s.log, 1)]
+    assert_same_rows(grades.script_operation_logs(spark, data_dir), logs)
+
+
+def test_logs_and_answers_under_uniform_rules(spark, odd_tables):
+    stores, answers = model.run_scripts(odd_tables, uniform=True)
+    lines = load_table(spark, odd_tables, "script_lines")
     logs = [(*owner, n, w.op, *w.key, w.grade, w.ts) for owner, s in stores.items() for n, w in enumerate(s.log, 1)]
-    for actual, expected in [(scripts.final_tables(entries), tables), (scripts.operation_logs(entries), logs)]:
-        if not uniform:
-            # Under the stores' own rules the model's times are mere counters.
-            actual, expected = actual.drop("ts"), [row[:-1] for row in expected]
-        assert_same_rows(actual, expected)
-    assert_same_rows(scripts.get_results(entries), answers)
-
-
-@pytest.mark.parametrize("laps, limit", [(40, None), (1, "_MAX_TASK_MERGES"), (1, "_MAX_TASK_COMMANDS")])
-def test_no_line_is_lost_at_the_limits_of_a_task(spark, tmp_path, monkeypatch, laps, limit):
-    if limit:
-        monkeypatch.setattr(scripts, limit, 1)
+    assert_same_rows(scripts.operation_logs(scripts.run_scripts(materialize(parse_script(lines)), uniform=True)), logs)
+    assert_same_rows(scripts.answer_gets(lines, uniform=True), answers)
+
+
+def script_of(lines: list[str]) -> list[tuple]:
+    return [(1, n, EPOCH + timedelta(hours=n), line.format(n)) for n, line in enumerate(lines, 1)]
+
+
+def test_a_script_may_have_any_number_of_merges(spark, tmp_path):
     lap = ["1, SQL.SET(a, C1, G{})", "2, SQL.SET(a, C1, H{})", "3, SQL.SET(b, C1, G{})"]
     lap += ["MONGO.MERGE(SQL)", "SQL.MERGE(MONGO)", "HIVE.MERGE(MONGO)"]
-    lines = [(1, n, EPOCH + timedelta(days=n), line.format(n)) for n, line in enumerate(lap * laps, 1)]
-    test_scripts_under_uniform_rules(spark, write_tables(tmp_path, script_lines=lines))
+    test_scripts_under_uniform_rules(spark, write_tables(tmp_path, script_lines=script_of(lap * 400)))
+
+
+def test_gets_are_answered_although_the_logs_would_have_trillions_of_entries(spark, tmp_path):
+    """The warehouse ends every merge with the last grade of the other log, and hands it back with a new time."""
+    merges = ["HIVE.MERGE(SQL)", "SQL.MERGE(HIVE)"] * 30
+    lines = ["1, HIVE.SET(a, C, A)", "2, SQL.SET(a, C, B)", *merges, "3, SQL.GET(a, C)", "4, HIVE.GET(a, C)"]
+    answers = grades.script_get_results(spark, write_tables(tmp_path, script_lines=script_of(lines)))
+    assert_same_rows(answers.select("store", "grade"), [("SQL", "B"), ("HIVE", "B")])
+
+
+def test_all_scripts_run_on_the_same_stores(spark, small_tables):
+    assert_same_rows(grades.workload_apply(spark, small_tables), model.run_workload(small_tables)[0])
+
+
+def test_a_workload_can_be_applied_in_consecutive_batches(spark, odd_tables_at_scale, tmp_path):
+    lines, starting_rows = (load_table(spark, odd_tables_at_scale, name) for name in ("script_lines", "grade_rows"))
+    early = "issued_at < TIMESTAMP_NTZ '2026-03-08 02:00:13'"
+    for batch in (lines.where(early), lines.where(f"NOT {early}")):
+        stores = RunningStores(spark, str(tmp_path), starting_rows).apply(batch)
+    rows, answers = model.run_workload(odd_tables_at_scale)
+    assert_same_rows(stores.rows(), rows)
+    assert_same_rows(stores.answers().drop("step"), answers)
+
+
+def test_merged_logs_are_exported_line_by_line(spark, data_dir):
+    expected, given = [], sorted(table_rows(data_dir, "oplog"), key=lambda entry: entry.entry_id)
+    for target, source in RING:
+        log = [(e.op_id, e.op, e.sid, e.course, e.grade, e.ts) for e in given if e.store == target]
+        log += [(n, w.op, *w.key, w.grade, w.ts) for n, w in enumerate(merged(data_dir, target, source).log, 1)]
+        lines = [
+            f"{op_id}, {op} ({sid},{course}, {grade}, {ts.isoformat() if ts else ''})"
+            for op_id, op, sid, course, grade, ts in log
+            if op in ("SET", "GET", "DELETE")
+        ]
+        expected += [(target, n, grades.LOG_FILES[target], line) for n, line in enumerate(lines, 1)]
+    assert_same_rows(grades.merged_log_export(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("query", [grades.workload_apply, grades.merged_log_export, grades.script_run])
+def test_empty_tables_give_no_rows(spark, empty_tables, query):
+    assert query(spark, empty_tables).collect() == []
