@@ -14,6 +14,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def record(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
 def indexes(values: Column) -> Column:
     """The positions of an array, from 0."""
     return F.transform(values, lambda _, position: position)
@@ -38,10 +42,11 @@ def running_sums(values: Column) -> Column:
     zero = F.lit(0).cast("long")
 
     def sums_from(start: Column, terms: Column) -> Column:
-        return F.aggregate(terms, F.array(start), lambda sums, term: F.array_append(sums, F.element_at(sums, -1) + term))
+        return F.aggregate(terms, F.array(start), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
 
     def chunked(terms: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(terms), F.lit(_CHUNK)), lambda at: F.slice(terms, at + 1, _CHUNK))
+        firsts = F.sequence(F.lit(0), F.size(terms), F.lit(_CHUNK))
+        return F.transform(firsts, lambda first: F.slice(terms, first + 1, _CHUNK))
 
     def joined(chunks: Column) -> Column:
         totals = F.transform(chunks, lambda chunk: F.aggregate(chunk, zero, lambda total, term: total + term))

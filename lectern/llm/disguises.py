@@ -20,8 +20,9 @@ _LOOKALIKES = (
 _INVISIBLE = r"[\xad\u200b-\u200f\u2060\ufeff]"
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _SPELLED_DIGIT = rf"(?:{'|'.join(_DIGIT_NAMES)})\b"
-_BRACKETED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?"
 _DISGUISED_DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot "
+# "Meet us at example.org" is no address, so a bare "at" counts only before a disguised dot.
+_DISGUISED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?| @ | at (?=[a-z0-9.-]++(?:" + _DISGUISED_DOT + "))"
 
 
 class Edit(NamedTuple):
@@ -86,8 +87,7 @@ def standard_transducers() -> list[Transducer]:
             lambda match: str(_DIGIT_NAMES.index(match[1].lower())),
         ),
         Transducer(re.compile(r"\bplus ?(?=[0-9])", any_case), lambda _: "+"),
-        # "Meet us at example.org" is no address, so a bare "at" counts only before a disguised dot.
-        Transducer(re.compile(rf"{_BRACKETED_AT}| @ | at (?=[a-z0-9.-]++(?:{_DISGUISED_DOT}))", any_case), lambda _: "@"),
+        Transducer(re.compile(_DISGUISED_AT, any_case), lambda _: "@"),
         Transducer(re.compile(_DISGUISED_DOT, any_case), lambda _: "."),
     ]
 

@@ -44,7 +44,9 @@ class IndexOptions:
     deviations: float = 3.0
 
 
-def embedding_duplicates(rows: DataFrame, min_cosine: float = 0.95, options: IndexOptions = IndexOptions()) -> DataFrame:
+def embedding_duplicates(
+    rows: DataFrame, min_cosine: float = 0.95, options: IndexOptions = IndexOptions()
+) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of a table with ``vec_id`` and ``embedding``.
 
     ``n_links`` counts the other rows with a cosine of at least ``min_cosine``, in double precision. A component is
@@ -57,7 +59,8 @@ def embedding_duplicates(rows: DataFrame, min_cosine: float = 0.95, options: Ind
     digest = F.when(_has_direction(F.col("embedding")), F.struct(*[F.xxhash64(F.lit(n), "embedding") for n in (1, 2)]))
     rows = rows.select("vec_id", "embedding", digest.alias("digest"))
     folded = rows.dropna(subset="digest").groupBy("digest").agg(F.first("embedding"), F.count("*"))
-    vectors = materialize(folded.toDF("digest", "embedding", "copies").withColumn("node", F.monotonically_increasing_id()))
+    folded = folded.toDF("digest", "embedding", "copies")
+    vectors = materialize(folded.withColumn("node", F.monotonically_increasing_id()))
 
     per_length = [
         _search(vectors.where(F.size("embedding") == length), length, size, min_cosine, options)
@@ -68,7 +71,8 @@ def embedding_duplicates(rows: DataFrame, min_cosine: float = 0.95, options: Ind
     degrees = materialize(linked.selectExpr("digest", "node", "copies - 1 + zeroifnull(links) AS n_links"))
     forest = findings.where("node != root").select("node", "root")
     grouped = with_components(rows.drop("embedding").join(degrees, "digest", "left"), forest, "vec_id")
-    return grouped.selectExpr("vec_id", "zeroifnull(n_links) AS n_links", "component_id", "vec_id <=> component_id AS kept")
+    kept = F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return grouped.select("vec_id", F.zeroifnull("n_links").alias("n_links"), "component_id", kept)
 
 
 def _has_direction(vector: Column) -> Column:
@@ -134,7 +138,8 @@ def _index(vectors: DataFrame, length: int, fitted: Broadcast, radius: float, de
                 # A pair is sought only from the side of its earlier list, so that it is counted once.
                 marked &= np.arange(marked.shape[1]) >= homes[:, None]
                 codes, errors = quantizer.encode(units, homes)
-                added = [homes, [row.tobytes() for row in codes], errors, as_lists(marked.nonzero()[1], marked.sum(axis=1))]
+                probes = as_lists(marked.nonzero()[1], marked.sum(axis=1))
+                added = [homes, [row.tobytes() for row in codes], errors, probes]
                 yield pa.record_batch([*part.columns, *added], [*part.column_names, "home", "code", "error", "probes"])
 
     rows = vectors.select("node", "copies", "embedding")

@@ -12,7 +12,7 @@ SQL expression on one row: there is no shuffle and no Python on the executors.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.llm.arrays import let, runs
+from lectern.llm.arrays import let, record, runs
 from lectern.llm.columns import boxed, or_empty, unboxed
 
 # Cells per table in a fingerprint. Three such tables give up a difference of some fifty paragraphs.
@@ -49,7 +49,7 @@ def peel(cells: Column, width: Column | int = WIDTH) -> Column:
     none = F.array().cast("array<long>")
 
     def state(left: Column, removed: Column, added: Column, moving: Column) -> Column:
-        return F.struct(left.alias("cells"), removed.alias("removed"), added.alias("added"), moving.alias("moving"))
+        return record(cells=left, removed=removed, added=added, moving=moving)
 
     def one_round(now: Column, _: Column) -> Column:
         def showing(sign: int) -> Column:
@@ -58,7 +58,8 @@ def peel(cells: Column, width: Column | int = WIDTH) -> Column:
 
         def take_out(shown: Column) -> Column:
             removed, added = shown[0], shown[1]
-            left = _summed(F.concat(now["cells"], _entries(removed, -1, F.lit(width)), _entries(added, 1, F.lit(width))))
+            undoing = [_entries(removed, -1, F.lit(width)), _entries(added, 1, F.lit(width))]
+            left = _summed(F.concat(now["cells"], *undoing))
             moved = F.size(removed) + F.size(added) > 0
             return state(left, F.concat(now["removed"], removed), F.concat(now["added"], added), moved)
 
@@ -66,8 +67,8 @@ def peel(cells: Column, width: Column | int = WIDTH) -> Column:
         return F.when(unfinished, let(F.array(showing(1), showing(-1)), take_out)).otherwise(now)
 
     def outcome(last: Column) -> Column:
-        found = [F.sort_array(last[side]).alias(side) for side in ("removed", "added")]
-        return F.struct(*found, (F.size(last["cells"]) == 0).alias("complete"))
+        removed, added = F.sort_array(last["removed"]), F.sort_array(last["added"])
+        return record(removed=removed, added=added, complete=F.size(last["cells"]) == 0)
 
     rounds = F.sequence(F.lit(1), F.lit(_PEELING_ROUNDS))
     return F.aggregate(rounds, state(cells, none, none, F.lit(True)), one_round, outcome)
@@ -78,7 +79,7 @@ def version(text: Column | str, width: int = WIDTH) -> Column:
 
     def sketched(digests: Column) -> Column:
         size = F.lit(width).cast("long")
-        return F.struct(digests.alias("digests"), size.alias("width"), sketch(digests, size).alias("cells"))
+        return record(digests=digests, width=size, cells=sketch(digests, size))
 
     return let(paragraph_digests(text), sketched)
 
@@ -104,7 +105,7 @@ def difference(old_version: Column, new_version: Column) -> Column:
         old, new = versions[0], versions[1]
 
         def attempt(old_cells: Column, new_cells: Column, width: Column) -> Column:
-            return F.struct(width.alias("width"), peel(subtract(old_cells, new_cells), width).alias("peeled"))
+            return record(width=width, peeled=peel(subtract(old_cells, new_cells), width))
 
         def retry(last: Column, _: Column) -> Column:
             wider = last["width"] * _GROWTH
@@ -115,8 +116,7 @@ def difference(old_version: Column, new_version: Column) -> Column:
             removed, added = last["peeled"]["removed"], last["peeled"]["added"]
             had = F.size(old["digests"])
             likeness = F.coalesce(F.try_divide(had - F.size(removed), had + F.size(added)), F.lit(1.0))
-            fields = {"removed": removed, "added": added, "width": last["width"], "likeness": likeness}
-            result = F.struct(*[value.alias(name) for name, value in fields.items()])
+            result = record(removed=removed, added=added, width=last["width"], likeness=likeness)
             return F.when(last["peeled"]["complete"], result).otherwise(F.raise_error("the widest sketch is stuck"))
 
         retries = F.sequence(F.lit(1), F.lit(_RETRIES))
@@ -141,7 +141,7 @@ def _checksum(digest: Column) -> Column:
 
 
 def _cell(position: Column, count: Column, digest: Column, checksum: Column) -> Column:
-    return F.struct(position.alias("position"), count.alias("count"), digest.alias("digest"), checksum.alias("checksum"))
+    return record(position=position, count=count, digest=digest, checksum=checksum)
 
 
 def _entries(digests: Column, sign: int, width: Column) -> Column:

@@ -188,7 +188,7 @@ def _discount(discounts: list[float]) -> Column:
 
 
 def _contexts(grams: DataFrame, context: list[str], discounts: list[float]) -> DataFrame:
-    """Each context's ``total`` and ``backoff``, from its n-grams' counts and their probabilities one order ``lower``."""
+    """Each context's ``total`` and ``backoff``, from its n-grams' counts and probabilities one order ``lower``."""
     sums = grams.groupBy(context).agg(
         F.sum("count").alias("seen"), F.sum(_discount(discounts)).alias("freed"), F.sum("lower").alias("covered")
     )

@@ -9,6 +9,7 @@ is held exactly in one number, 21 bits per character.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,7 @@ class LanguageProfiles:
     size: int
 
     @classmethod
-    def learn(cls, docs: DataFrame, text: str = "text", label: str = "lang", size: int = PROFILE_SIZE) -> "LanguageProfiles":
+    def learn(cls, docs: DataFrame, text: str = "text", label: str = "lang", size: int = PROFILE_SIZE) -> Self:
         """Count the n-grams of all whole texts that have a label. Texts without letters teach nothing."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -112,7 +112,7 @@ def mix(
     quotas = sources.select("stream", "source_size", quota.alias("quota")).where("quota > 0")
     slots = schedule(quotas.select("stream", F.expr(f"(quota - 1) div {block_size} + 1").alias("blocks")))
     pieces = _pieces(members, quotas, math.ceil(max_epochs), block_size).join(slots, ["stream", "block"])
-    return Mixture(members.drop("lot"), sources, pieces.select("slot", "place", "member", "epoch", "first_word", "words"))
+    return Mixture(members.drop("lot"), sources, pieces.drop("stream", "block"))
 
 
 def source_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
@@ -156,9 +156,10 @@ def _identity() -> Column:
 def _pieces(members: DataFrame, quotas: DataFrame, epochs: int, block_size: int) -> DataFrame:
     """Lay each stream out up to its quota, and cut its documents where blocks end."""
     shuffled = members.where("size > 0").select("member", "stream", "size", "lot")
-    laid_out = with_total_before(shuffled, "offset", F.col("size"), ["stream"], ["lot", "member"]).join(quotas, "stream")
+    laid_out = with_total_before(shuffled, "offset", F.col("size"), ["stream"], ["lot", "member"])
     return (
-        laid_out.withColumn("epoch", F.explode(F.lit(list(range(epochs)))))
+        laid_out.join(quotas, "stream")
+        .withColumn("epoch", F.explode(F.lit(list(range(epochs)))))
         .withColumn("start", F.expr("epoch * source_size + offset"))
         .where("start < quota")
         .withColumn("end", F.expr("least(start + size, quota)"))

@@ -41,6 +41,7 @@ def with_total_before(rows: DataFrame, name: str, amount: Column, key: list[str]
     ranged = with_range(rows, [*key, *order])
     totals = ranged.groupBy(*key, RANGE).agg(F.sum(amount).alias("_total"))
     # Only the key that straddles a cut carries anything into a range, so there is at most one such row per cut.
-    carried = totals.select(*key, RANGE, before(F.col("_total"), key, [RANGE]).alias("_carried")).dropna(subset="_carried")
+    carried = totals.select(*key, RANGE, before(F.col("_total"), key, [RANGE]).alias("_carried"))
+    carried = carried.dropna(subset="_carried")
     total = F.zeroifnull("_carried") + F.zeroifnull(before(amount, [*key, RANGE], order))
     return null_safe_join(ranged, F.broadcast(carried), [*key, RANGE], "left").select(*rows.columns, total.alias(name))

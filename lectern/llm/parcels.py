@@ -75,7 +75,7 @@ class Blocks:
     tokens: int
 
     def count(self, tally: Callable[[pa.RecordBatch], np.ndarray], columns: list[str]) -> DataFrame:
-        """Add up the ``count`` of every key. ``tally`` gives a block's ``distinct`` keys, each followed by its count."""
+        """Add up every key's ``count``. ``tally`` gives a block's ``distinct`` keys, each followed by its count."""
         shards = self._shards(self.tokens)
 
         def send(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -137,7 +137,7 @@ class Blocks:
 
 
 def read_answers(answers: pa.Table, values: int) -> np.ndarray:
-    """One block's answers, a row per key in the order asked. Unknown keys have zeros, and doubles come as their bits."""
+    """One block's answers, a row per key in the order asked. Unknown keys have zeros; doubles come as their bits."""
     return unpack(answers.sort_by("shard")["parcel"])[0].reshape(-1, values)
 
 

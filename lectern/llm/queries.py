@@ -29,7 +29,8 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _held_out(folds=7)
     scores = katz.train_and_score(spread(load_documents(spark, data_dir)), ~held_out, recipe.NGRAM_ORDER)
     base_score = F.col("unigram_score").alias("base_score")
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", base_score, "score")
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, base_score, "score")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

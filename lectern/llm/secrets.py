@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.llm.arrays import indexes, let, running_sums
+from lectern.llm.arrays import indexes, let, record, running_sums
 from lectern.llm.columns import or_empty
 
 
@@ -53,9 +53,6 @@ class CharacterClass:
         masses = [count * math.log2(max(count, 1)) for count in range(self.window + 1)]
         gain = F.lit([more - less for less, more in zip(masses, masses[1:])])
 
-        def state(counts: Column, mass: Column, least: Column) -> Column:
-            return F.struct(counts.alias("counts"), mass.alias("mass"), least.alias("least"))
-
         def scan(symbols: Column) -> Column:
             def slide(now: Column, position: Column) -> Column:
                 entering, leaving = symbols[position], F.get(symbols, position - self.window)
@@ -66,16 +63,19 @@ class CharacterClass:
                 lost = F.zeroifnull(gain[without_leaving(leaving)])
                 mass = now["mass"] - lost + gain[without_leaving(entering)]
                 counts = F.transform(now["counts"], lambda _, s: without_leaving(s) + (s == entering).cast("int"))
-                return state(counts, mass, F.least(now["least"], F.when(position >= self.window - 1, mass)))
+                least = F.least(now["least"], F.when(position >= self.window - 1, mass))
+                return record(counts=counts, mass=mass, least=least)
 
-            start = state(F.array_repeat(F.lit(0), len(self.alphabet)), F.lit(0.0), F.lit(None).cast("double"))
+            zeros = F.array_repeat(F.lit(0), len(self.alphabet))
+            start = record(counts=zeros, mass=F.lit(0.0), least=F.lit(None).cast("double"))
             return math.log2(self.window) - F.aggregate(indexes(symbols), start, slide)["least"] / self.window
 
         return let(F.transform(F.split(stretch, ""), lambda char: F.position(char, F.lit(self.alphabet)) - 1), scan)
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 KNOWN_FORMS = (
-    KnownForm("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    KnownForm("assign", _ASSIGNMENT, group=2, min_length=12),
     KnownForm("access", r"AKIA[A-Z0-9]{14,}"),
     KnownForm("hex", r"[0-9a-f]{16,}"),
 )
@@ -120,7 +120,7 @@ def secret_spans(
 
     def reported(span: Column) -> Column:
         by_entropy = span["detector"] == len(forms)
-        return F.struct(*[span[name].alias(name) for name in ("kind", "start", "end")], by_entropy.alias("by_entropy"))
+        return record(kind=span["kind"], start=span["start"], end=span["end"], by_entropy=by_entropy)
 
     found = [_located(or_empty(text), number, *detector) for number, detector in enumerate(detectors)]
     return F.transform(F.sort_array(F.concat(*found)), reported)
@@ -147,11 +147,10 @@ def _located(text: Column, detector: int, pattern: str, kind_of: Callable[[Colum
     """
 
     def judged(match: Column) -> Column:
-        return F.struct(F.length(match).alias("length"), kind_of(match).alias("kind"))
+        return record(length=F.length(match), kind=kind_of(match))
 
     def span(match: Column, end: Column) -> Column:
-        fields = {"start": end - match["length"], "detector": F.lit(detector), "end": end, "kind": match["kind"]}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
+        return record(start=end - match["length"], detector=F.lit(detector), end=end, kind=match["kind"])
 
     def has_kind(found: Column) -> Column:
         return found["kind"].isNotNull()

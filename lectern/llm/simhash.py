@@ -128,7 +128,8 @@ def _identity() -> Column:
 
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    rows = materialize(docs.select("doc_id", _identity().alias("identity"), simhash("text", shingle_words).alias("node")))
+    node = simhash("text", shingle_words).alias("node")
+    rows = materialize(docs.select("doc_id", _identity().alias("identity"), node))
     return with_components(rows, hamming_links(rows.select(F.col("node").alias("fingerprint")), radius), "doc_id")
 
 

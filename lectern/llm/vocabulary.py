@@ -38,7 +38,7 @@ UNKNOWN, START, FIRST_WORD = 0, 1, 2
 def tokenized(docs: DataFrame, training: Column) -> Iterator[Blocks]:
     """The blocks of documents with ``doc_id`` and ``text``, stored for the length of a ``with`` statement."""
     size = BLOCK_BYTES.of(docs.sparkSession)
-    rows = docs.select("doc_id", or_empty("text"), F.coalesce(training, F.lit(False))).toDF("doc_id", "text", "training")
+    rows = docs.select("doc_id", or_empty("text").alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     schema = f"docs array<{id_type}>, lengths array<int>, training array<boolean>, words binary, tokens binary"
     blocks = rows.mapInArrow(lambda batches: map(_tokenize, text_blocks(batches, size)), schema)
@@ -69,7 +69,8 @@ class Vocabulary:
             return np.column_stack([words, np.bincount(tokens[training_tokens(block)], minlength=len(words))])
 
         with materialized(blocks.count(tally, ["word"])) as counts:
-            ranked = with_total_before(counts.withColumn("rarity", -F.col("count")), "rank", F.lit(1), [], ["rarity", "word"])
+            rated = counts.withColumn("rarity", -F.col("count"))
+            ranked = with_total_before(rated, "rank", F.lit(1), [], ["rarity", "word"])
             return cls(materialize(ranked.select("word", (F.col("rank") + FIRST_WORD).alias("id"), "count")))
 
     def frequency_classes(self) -> np.ndarray:
@@ -104,4 +105,5 @@ def _tokenize(docs: pa.RecordBatch) -> pa.RecordBatch:
     words, positions = distinct(hashes.view(np.int64)[:, None])
     columns = {"docs": docs["doc_id"], "lengths": split.value_lengths(), "training": docs["training"]}
     lists = {name: as_lists(values, [len(docs)]) for name, values in columns.items()}
-    return pa.record_batch(lists | {"words": pack(words, [0]), "tokens": pack(positions[coded.indices.to_numpy()], [0])})
+    tokens = positions[coded.indices.to_numpy()]
+    return pa.record_batch(lists | {"words": pack(words, [0]), "tokens": pack(tokens, [0])})

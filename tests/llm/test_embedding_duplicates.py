@@ -62,15 +62,18 @@ def test_table_distances_stay_within_each_codes_error():
     codes, errors = quantizer.encode(vectors, np.zeros(len(vectors), int))
     estimates = np.sqrt(quantizer.squared_distances(vectors[:50], 0, codes))
     exact = np.linalg.norm(vectors[:, None] - vectors[:50], axis=2)
-    assert codes.shape == (3000, 8) and errors.mean() < 0.35 and (abs(estimates - exact) <= errors[:, None] + 1e-4).all()
+    assert codes.shape == (3000, 8) and errors.mean() < 0.35
+    assert (abs(estimates - exact) <= errors[:, None] + 1e-4).all()
 
 
 def test_odd_vectors(spark):
-    lonely = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 0.0], [-1.0, 0.0]]
+    lonely = [None, [], [0.0, -0.0], [0.0, 0.0], [-1.0, 0.0]]
+    lonely += [[1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 0.0]]
     rows = [*enumerate(lonely, 10), (None, None), (5, [1.0, 0.0, 0.0])]
     rows += [(1, [1e300, 0.0]), (2, [1e-300, 0.0]), (3, [1.0, 0.1]), (3, [1.0, 0.1]), (None, [1.0, 0.0])]
     expected = [(n, 0, n, True) for n, _ in rows[:-5]] + [(n, 4, 1, n == 1) for n, _ in rows[-5:]]
-    assert_same_rows(embedding_duplicates(with_clashes(frame(spark, VECTORS, rows), "node", "digest", "kept")), expected)
+    table = with_clashes(frame(spark, VECTORS, rows), "node", "digest", "kept")
+    assert_same_rows(embedding_duplicates(table), expected)
 
 
 @pytest.mark.parametrize("rows, expected", [([], []), ([(1, None)], [(1, 0, 1, True)])])

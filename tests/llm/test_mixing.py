@@ -48,8 +48,8 @@ def test_blocks_are_full_and_every_prefix_of_the_schedule_has_the_weights(spark)
     sources = ["hot"] * 4 + ["books", "news", "unwanted"]
     docs = [Doc(n, prose(n, 5 + n % 90), source=sources[n % 7]) for n in range(700)]
     mixture = mix(docs_frame(spark, docs), weights_by_name(weights), budget=1.0, max_epochs=2.5, block_size=16)
-    pieces = mixture.pieces.join(mixture.members, "member").select("slot", "identity.source", "words", "place").toPandas()
-    pieces = pieces.sort_values(["slot", "place"])
+    pieces = mixture.pieces.join(mixture.members, "member").select("slot", "identity.source", "words", "place")
+    pieces = pieces.toPandas().sort_values(["slot", "place"])
     assert (pieces.groupby("slot").words.cumsum() - pieces.words == pieces.place).all()
     blocks = pieces.groupby(["slot", "source"]).words.sum().reset_index()
     assert blocks.slot.is_unique and blocks.words.max() == 16 and (blocks.words < 16).sum() <= len(weights)
@@ -60,13 +60,14 @@ def test_blocks_are_full_and_every_prefix_of_the_schedule_has_the_weights(spark)
 
 
 def test_mixed_documents_are_whole_rows_repeated_by_epoch(spark):
-    docs = [*[Doc(1, "a b", source="twice")] * 2, Doc(None, "c", source="twice"), Doc(3, "d", source=None), Doc(4, None)]
+    docs = [*[Doc(1, "a b", source="x")] * 2, Doc(None, "c", source="x"), Doc(3, "d", source=None), Doc(4, None)]
     rows = with_clashes(docs_frame(spark, docs), "identity", "opening", "row")
-    mixed = mix(rows, weights_by_name({"twice": 1, "web": 1}), budget=9, max_epochs=2).documents(rows)
+    mixed = mix(rows, weights_by_name({"x": 1, "web": 1}), budget=9, max_epochs=2).documents(rows)
     assert mixed.columns == rows.columns
     assert_same_rows(mixed, [(*doc, *["mine"] * 4) for doc in docs[:3] * 2])
 
 
 @pytest.mark.parametrize("docs", [[], [Doc(1, None), Doc(2, " ")]], ids=["no rows", "no words"])
 def test_nothing_to_mix(spark, docs):
-    assert_same_rows(recipe.mixture(docs_frame(spark, docs)).usage(), [(doc.doc_id, 0, 0, 0.0, 0, None) for doc in docs])
+    usage = recipe.mixture(docs_frame(spark, docs)).usage()
+    assert_same_rows(usage, [(doc.doc_id, 0, 0, 0.0, 0, None) for doc in docs])

@@ -44,8 +44,9 @@ def plain_spans(text: str) -> list[tuple]:
 
 def test_undisguised_spans_equal_a_plain_search():
     dice = random.Random(0)
-    fragments = ["a", "b.c", "@", "@", ".", "_", "-", " ", "+1", "0", "00", "1.", "25.", "256", "4242", "(", "é", " dot "]
-    texts, kinds = ["".join(dice.choices(fragments, dice.choices(range(1, 30), k=18), k=80)) for _ in range(5000)], set()
+    fragments = "a|b.c|@|@|.|_|-| |+1|0|00|1.|25.|256|4242|(|é| dot ".split("|")
+    texts = ["".join(dice.choices(fragments, dice.choices(range(1, 30), k=18), k=80)) for _ in range(5000)]
+    kinds = set()
     for text in texts:
         spans = [span[:3] for span in pii.find_spans(text, TRANSDUCERS) if not span.disguised]
         assert spans == plain_spans(text)
