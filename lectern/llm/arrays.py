@@ -1,5 +1,6 @@
 """Building blocks for algorithms written as SQL array expressions."""
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -37,20 +38,23 @@ def runs(values: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(values), cut)
 
 
-def running_sums(values: Column) -> Column:
-    """For each whole number of an array, the sum up to and including it."""
+def running(values: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """For each whole number of an array, the sum up to and including it, or the result of another associative step."""
     zero = F.lit(0).cast("long")
 
-    def sums_from(start: Column, terms: Column) -> Column:
-        return F.aggregate(terms, F.array(start), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+    def results_from(start: Column, terms: Column) -> Column:
+        def extended(results: Column, term: Column) -> Column:
+            return F.array_append(results, combine(F.element_at(results, -1), term))
+
+        return F.aggregate(terms, F.array(start), extended)
 
     def chunked(terms: Column) -> Column:
         firsts = F.sequence(F.lit(0), F.size(terms), F.lit(_CHUNK))
         return F.transform(firsts, lambda first: F.slice(terms, first + 1, _CHUNK))
 
     def joined(chunks: Column) -> Column:
-        totals = F.transform(chunks, lambda chunk: F.aggregate(chunk, zero, lambda total, term: total + term))
-        starts = F.slice(sums_from(zero, totals), 1, F.size(chunks))
-        return F.flatten(F.zip_with(starts, chunks, lambda start, chunk: F.slice(sums_from(start, chunk), 2, _CHUNK)))
+        totals = F.transform(chunks, lambda chunk: F.aggregate(chunk, zero, lambda total, term: combine(total, term)))
+        starts = F.slice(results_from(zero, totals), 1, F.size(chunks))
+        return F.flatten(F.zip_with(starts, chunks, lambda start, part: F.slice(results_from(start, part), 2, _CHUNK)))
 
     return let(let(values, chunked), joined)

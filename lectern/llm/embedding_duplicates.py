@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lectern.llm.components import stars, with_components
@@ -75,6 +75,31 @@ def embedding_duplicates(
     return grouped.select("vec_id", F.zeroifnull("n_links").alias("n_links"), "component_id", kept)
 
 
+def link_recall(rows: DataFrame, found: DataFrame, min_cosine: float = 0.95, every: int = 100) -> float:
+    """The share of their true links that a result of ``embedding_duplicates`` gives the ids divisible by ``every``.
+
+    These rows are compared exactly with all others, tile by tile. If they have no links, the recall is 1.
+    """
+    is_audited = F.col("vec_id") % every == 0
+    vectors = rows.where(_has_direction(F.col("embedding"))).select(
+        F.monotonically_increasing_id().alias("node"),
+        "embedding",
+        # One list for all vectors of a length.
+        F.size("embedding").alias("home"),
+        F.when(is_audited, F.array(F.size("embedding"))).alias("probes"),
+    )
+
+    def count_links(tile: pa.Table) -> pa.Table:
+        is_member, node = tile["is_member"].to_numpy(), tile["node"].to_numpy()
+        units = _unit_vectors(tile["embedding"].combine_chunks(), tile["home"][0].as_py())
+        linked = (units[is_member] @ units[~is_member].T >= min_cosine) & (node[is_member, None] != node[~is_member])
+        return pa.table({"links": [int(linked.sum())]})
+
+    [(true_links,)] = _tiles(materialize(vectors)).applyInArrow(count_links, "links long").agg(F.sum("links")).collect()
+    [(found_links,)] = found.where(is_audited).agg(F.sum("n_links")).collect()
+    return found_links / true_links if true_links else 1.0
+
+
 def _has_direction(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     return is_finite & F.exists(vector, lambda value: value != 0)
@@ -114,7 +139,7 @@ def _search(vectors: DataFrame, length: int, size: int, min_cosine: float, optio
         return pa.table({"node": node[ends], "root": node[roots], "links": links[ends]})
 
     index = materialize(_index(vectors, length, fitted, radius, options.deviations))
-    return _tiles(index).groupBy("list", "member_part", "query_part").applyInArrow(compare, _FINDINGS)
+    return _tiles(index).applyInArrow(compare, _FINDINGS)
 
 
 def _fit(vectors: DataFrame, length: int, size: int, options: IndexOptions) -> Quantizer:
@@ -146,7 +171,7 @@ def _index(vectors: DataFrame, length: int, fitted: Broadcast, radius: float, de
     return rows.mapInArrow(code, f"{rows.schema.toDDL()}, home long, code binary, error double, probes array<long>")
 
 
-def _tiles(index: DataFrame) -> DataFrame:
+def _tiles(index: DataFrame) -> GroupedData:
     """Cut each list's members and probes into parts, and copy each part to every part of the other side."""
     members = index.withColumns({"list": F.col("home"), "is_member": F.lit(True)})
     probes = index.withColumn("list", F.explode("probes")).withColumn("is_member", F.lit(False))
@@ -159,4 +184,4 @@ def _tiles(index: DataFrame) -> DataFrame:
     for name, side in sides.items():
         own, every = F.array(F.pmod(F.xxhash64("node"), name)), F.sequence(F.lit(0), F.col(name) - 1)
         entries = entries.withColumn(name, F.explode(F.when(side, own).otherwise(every)))
-    return entries
+    return entries.groupBy("list", *sides)

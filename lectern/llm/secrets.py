@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.llm.arrays import indexes, let, record, running_sums
-from lectern.llm.columns import or_empty
+from lectern.llm.arrays import indexes, let, record, running
+from lectern.llm.columns import ROW, boxed, or_empty, unboxed
 
 
 @dataclass(frozen=True)
@@ -134,6 +134,29 @@ def scan_secrets(docs: DataFrame, text: str = "text", allow_list: Sequence[str]
     return docs.withColumn("secrets", secret_spans(text, allow_list=allow_list))
 
 
+def redact_secrets(docs: DataFrame, text: str = "text", allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
+    """Replace all that ``scan_secrets`` finds by ``<SECRET>``, once for overlapping spans. A null text stays null."""
+    scanned = boxed(docs, text=F.col(text), spans=secret_spans(text, allow_list=allow_list))
+    # ``done[n]`` is how far the spans before the n-th reach.
+    scanned = scanned.withColumn("done", F.array_prepend(running(F.col("spans.end"), F.greatest), 0))
+
+    def masked(parts: Column) -> Column:
+        chars, done = parts["chars"], parts["done"]
+
+        def stretch(start: Column, end: Column) -> Column:
+            return F.array_join(F.transform(F.sequence(start, end), lambda at: F.when(at < end, chars[at])), "")
+
+        def up_to_tag(start: Column, n: Column) -> Column:
+            return F.when(start >= done[n], F.concat(stretch(done[n], start), F.lit("<SECRET>")))
+
+        return F.concat_ws("", F.transform("spans.start", up_to_tag), stretch(F.element_at(done, -1), F.size(chars)))
+
+    # A substring costs as much as the text before it, whereas an array of characters is reached at once.
+    redacted = let(record(chars=F.split("text", ""), done=F.col("done")), masked)
+    new_text = F.when(F.size("spans") > 0, redacted).otherwise(F.col("text"))
+    return unboxed(scanned.withColumn(ROW, F.col(ROW).withField(text, new_text)))
+
+
 def _run_of(alphabet: str, shortest: int) -> str:
     """A pattern for whole runs of these characters."""
     any_of = f"[{re.escape(''.join(sorted(set(alphabet))))}]"
@@ -157,7 +180,7 @@ def _located(text: Column, detector: int, pattern: str, kind_of: Callable[[Colum
 
     def placed(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
-        ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + match["length"]))
+        ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + match["length"]))
         spans = F.filter(F.zip_with(matches, ends, span), has_kind)
         return F.when(F.exists(matches, has_kind), spans).otherwise(F.array())
 

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from lectern.llm import queries
-from lectern.llm.embedding_duplicates import TILE_SIZE, IndexOptions, embedding_duplicates
+from lectern.llm.embedding_duplicates import TILE_SIZE, IndexOptions, embedding_duplicates, link_recall
 from lectern.llm.quantizer import Quantizer
 from lectern.session import session_settings
+from lectern.sources.scratch import materialize
 from tests.llm.corpus import with_clashes
 from tests.llm.graphs import smallest_reachable
 from tests.support import assert_same_rows, frame, table_rows
@@ -51,9 +52,13 @@ def test_recall_of_pairs_that_barely_link(spark):
     dice = np.random.default_rng(1)
     base = unit(dice.normal(size=(2000, 64)))
     vectors = np.vstack([base, turned(dice, base, dice.uniform(0.945, 0.96, len(base)))])
-    found = embedding_duplicates(frame(spark, VECTORS, enumerate(vectors.tolist()))).toPandas().sort_values("vec_id")
+    rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    result = materialize(embedding_duplicates(rows))
+    found = result.toPandas().sort_values("vec_id")
     true_links = np.array([links for _, links, _, _ in brute_force(list(range(len(vectors))), vectors)])
     assert (found.n_links <= true_links).all() and found.n_links.sum() >= 0.99 * true_links.sum() > 2000
+    first_half = result.where("vec_id < 2000")
+    assert link_recall(rows, first_half, every=2) == found.n_links[:2000:2].sum() / true_links[::2].sum()
 
 
 def test_table_distances_stay_within_each_codes_error():

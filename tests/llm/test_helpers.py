@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lectern.llm import parcels
-from lectern.llm.arrays import running_sums, runs
+from lectern.llm.arrays import running, runs
 from lectern.llm.components import LINKS_PER_TASK, connected_components
 from lectern.llm.ordering import RANGE, with_range, with_total_before
 from lectern.llm.vectorized import text_blocks
@@ -20,7 +20,7 @@ from tests.support import assert_same_rows, frame, rows_of
 
 def test_running_sums_cross_the_ends_of_chunks(spark):
     arrays = [list(range(size)) for size in (0, 1, 255, 256, 257, 1000)]
-    sums = frame(spark, "values array<int>", [(values,) for values in arrays]).select(running_sums(F.col("values")))
+    sums = frame(spark, "values array<int>", [(values,) for values in arrays]).select(running(F.col("values")))
     assert_same_rows(sums, [(list(accumulate(values)),) for values in arrays])
 
 

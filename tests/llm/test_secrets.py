@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lectern.llm import queries
-from lectern.llm.secrets import CHARACTER_CLASSES, scan_secrets
+from lectern.llm.secrets import CHARACTER_CLASSES, redact_secrets, scan_secrets
 from tests.llm.corpus import Doc, docs_frame, runs_python, with_clashes
 from tests.support import assert_same_rows, frame
 
@@ -86,3 +86,15 @@ def test_the_allow_list_spares_no_known_form(spark):
     scanned = scan_secrets(rows, allow_list=[re.escape(MADE_UP_KEY)])
     assert scanned.columns == rows.columns and [span.kind for span in scanned.first().secrets] == ["assign"]
     assert scan_secrets(docs_frame(spark, [])).collect() == []
+
+
+def test_redaction_merges_overlaps_and_keeps_all_else(spark):
+    texts = {
+        None: None,
+        "": "",
+        "nothing to hide": "nothing to hide",
+        f"\N{GRINNING FACE} token = '{MADE_UP_KEY}' and {MADE_UP_KEY}": "\N{GRINNING FACE} <SECRET>' and <SECRET>",
+        f"{MADE_UP_KEY} é " * 600: "<SECRET> é " * 600,
+    }
+    rows = with_clashes(docs_frame(spark, [Doc(1, text) for text in texts]), "spans", "done")
+    assert_same_rows(redact_secrets(rows), [(*Doc(1, masked), *["mine"] * 3) for masked in texts.values()])
