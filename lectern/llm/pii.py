@@ -1,7 +1,8 @@
 """Finding and masking personal data: e-mail and IP addresses, card and phone numbers, disguised or not.
 
-Identifiers are sought in the text as it stands, and again with its disguises undone. What only the second search
-finds is traced back to the characters of the original, so masking leaves everything else as it was.
+Identifiers are sought in the text as it stands, and again with its disguises undone and with numbers that run into
+each other told apart. What only the second search finds is *disguised*. It is traced back to the characters of the
+original, so masking leaves everything else as it was.
 """
 
 import re
@@ -21,6 +22,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 # The look-behind starts a match only at the first digit of a run, which keeps long runs linear.
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
+# A card number whose ends are plain to see: one block of digits, or four blocks of four.
+_SOLID_CARD = re.compile(r"[0-9](?<![0-9]{2})(?:[0-9]{12,18}|[0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9])")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("disguised", pa.bool_())])
 
@@ -73,14 +76,29 @@ _DETECTORS = {
 KINDS = tuple(_DETECTORS)
 
 
+def _detect(text: str) -> list[tuple[str, int, int]]:
+    return [(kind, *span) for kind, detect in _DETECTORS.items() for span in detect(text)]
+
+
+def _run_together(text: str, found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Numbers side by side read as one that is too long. Blanking those with clear ends lays their neighbours bare."""
+    solid = [("card", *span) for span in _checked(_SOLID_CARD, _is_card)(text)]
+    solid += [identifier for identifier in found if identifier[0] in ("email", "ip")]
+    if not solid:
+        return []
+    chars = list(text)
+    for _, start, end in solid:
+        chars[start:end] = "#" * (end - start)
+    return solid + _detect("".join(chars))
+
+
 def find_spans(text: str, transducers: list[Transducer]) -> list[Span]:
     """A text's identifiers by start, then in the order of ``KINDS``, then by end. Spans may overlap."""
-    found = {(kind, *span): False for kind, detect in _DETECTORS.items() for span in detect(text)}
+    found = dict.fromkeys(_detect(text), False)
     plain = PlainText.of(text, transducers)
-    if plain.text != text:
-        for kind, detect in _DETECTORS.items():
-            for span in detect(plain.text):
-                found.setdefault((kind, *plain.source_span(*span)), True)
+    unveiled = list(found) if plain.text == text else _detect(plain.text)
+    for kind, start, end in unveiled + _run_together(plain.text, unveiled):
+        found.setdefault((kind, *plain.source_span(start, end)), True)
     spans = [Span(*place, disguised) for place, disguised in found.items()]
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 

@@ -75,6 +75,11 @@ def test_disguised_identifiers_map_back_to_their_characters(kind, disguise):
     assert pii.mask(text, spans) == f"{before}<{kind.upper()}>; nine lives"
 
 
+def test_numbers_that_run_into_each_other_are_told_apart():
+    text = "call +1 (202) 555-0143 4242424242424242 192.0.2.7 4242 4242 4242 4242 now"
+    assert pii.mask(text, pii.find_spans(text, TRANSDUCERS)) == "call <PHONE> <CARD> <IP> <CARD> now"
+
+
 @pytest.mark.parametrize("text", ["Meet us at example.org at one.", "someone at home, on the dot today", "v1.2.3.400"])
 def test_harmless_text_is_left_alone(text):
     assert pii.find_spans(text, TRANSDUCERS) == []
@@ -85,14 +90,17 @@ def test_very_long_runs_take_linear_time(unit):
     assert pii.find_spans(unit * 100_000, TRANSDUCERS) == []
 
 
-def test_the_report_counts_and_digests_the_plain_spans(spark, docs, docs_dir):
-    expected = []
-    for doc in docs:
-        spans = plain_spans(doc.text or "")
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        counts = [sum(kind == span[0] for span in spans) for kind in RULES]
-        expected.append((doc.doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
-    assert_same_rows(queries.pii_findings(spark, docs_dir), expected)
+def test_the_report_counts_and_digests_the_plain_spans(spark, docs, write_docs):
+    def listed(spans: list[tuple]) -> str:
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end, *_ in spans)
+
+    rows, expected = [*docs, Doc(1000, "jo@example.org or jo [at] example.org")], []
+    for doc in rows:
+        plain, everything = plain_spans(doc.text or ""), pii.find_spans(doc.text or "", TRANSDUCERS)
+        counts = [sum(kind == span[0] for span in plain) for kind in RULES]
+        expected.append((doc.doc_id, *counts, sha256(listed(plain).encode()).hexdigest(), listed(everything)))
+    assert expected[-1][-1] == "email:0:14,email:18:37"
+    assert_same_rows(queries.pii_findings(spark, write_docs(rows)), expected)
 
 
 def test_redaction_merges_overlaps_and_keeps_all_else(spark):
