@@ -28,6 +28,7 @@ MAX_LANGUAGES = 256
 _BITS = 21
 _SPACE = ord(" ")
 _BLOCK_BYTES = 2 << 20
+_VERDICT = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("lead", pa.float64())])
 
 
 def letter_table() -> np.ndarray:
@@ -82,18 +83,19 @@ class LanguageProfiles:
         return cls(dict(profiles), size)
 
     def identify(self, text: Column | str) -> Column:
-        """``lang, score``: the nearest language, and 1 minus its distance as a share of the greatest possible.
+        """``lang, score, lead``: the nearest language, how near it is, and how far ahead of the next.
 
-        Of equally near languages the first by name wins. A text that is null or has no letter is ``und`` with
-        score 0, as is every text if no language was learned.
+        The score is 1 minus the distance as a share of the greatest possible, and the lead is a difference of scores.
+        Of equally near languages the first by name wins. A text that is null or has no letter is ``und`` with score
+        and lead 0, as is every text if no language was learned.
         """
 
-        @F.arrow_udf("lang string, score double")
+        @F.arrow_udf("lang string, score double, lead double")
         def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             matcher = _Matcher(self)
             for texts in batches:
                 verdicts = [matcher.nearest(body or "") for body in python_values(texts)]
-                yield pa.array(verdicts, pa.struct([("lang", pa.string()), ("score", pa.float64())]))
+                yield pa.array(verdicts, _VERDICT)
 
         return nearest(text)
 
@@ -106,9 +108,12 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, text: str =
     return docs.withColumn("language", profiles.identify(text))
 
 
-def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float, text: str = "text") -> DataFrame:
-    """The documents that resemble a learned language by more than ``min_score``. Those without letters never do."""
-    return docs.where(profiles.identify(text)["score"] > min_score)
+def keep_identified(
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float, min_lead: float, text: str = "text"
+) -> DataFrame:
+    """The documents whose verdict exceeds both bounds. Texts without letters, and ties between languages, never do."""
+    verdict = profiles.identify(text)
+    return docs.where((verdict["score"] > min_score) & (verdict["lead"] > min_lead))
 
 
 class _Matcher:
@@ -126,16 +131,16 @@ class _Matcher:
             profile = learned.profiles[language]
             self._ranks[np.searchsorted(self._grams, profile), column] = np.arange(len(profile))
 
-    def nearest(self, text: str) -> tuple[str, float]:
+    def nearest(self, text: str) -> tuple[str, float, float]:
         grams, counts = ngram_counts(text, self._is_letter)
         if not len(grams) or not self._languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         profile = grams[np.argsort(-counts, kind="stable")[: self._size]]
         rows = np.searchsorted(self._grams, profile)
         ranks = self._ranks[np.where(self._grams[rows] == profile, rows, -1)]
         distances = np.minimum(np.abs(ranks - np.arange(len(profile))[:, None]), self._size).sum(axis=0)
-        best = distances.argmin()
-        return self._languages[best], 1 - distances[best] / (len(profile) * self._size)
+        *_, second, best = sorted([0.0, *1 - distances / (len(profile) * self._size)])
+        return self._languages[distances.argmin()], best, best - second
 
 
 def _prefixes(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,8 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 # Prose in a learned language scores well above this, even a single word; other scripts and random letters below.
 MIN_LANGUAGE_SCORE = 0.2
+# With a smaller lead the verdict is a toss-up, as for a text that is half in one language and half in another.
+MIN_LANGUAGE_LEAD = 0.03
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2

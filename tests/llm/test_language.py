@@ -18,15 +18,21 @@ def profile(texts: list[str | None]) -> dict[str, int]:
     return {gram: rank for rank, gram in enumerate(ranked[:PROFILE_SIZE])}
 
 
-def nearest(text: str | None, languages: dict[str, dict]) -> tuple[str, float]:
+def profiles_of(docs: list[Doc]) -> dict[str, dict]:
+    names = {doc.lang for doc in docs} - {None}
+    return {name: profile([doc.text for doc in docs if doc.lang == name]) for name in names}
+
+
+def nearest(text: str | None, languages: dict[str, dict]) -> tuple[str, float, float]:
     own = profile([text])
     if not own:
-        return "und", 0.0
-    distance, name = min(
+        return "und", 0.0, 0.0
+    (distance, name), (next_distance, _), *_ = sorted(
         (sum(abs(rank - ranks[gram]) if gram in ranks else PROFILE_SIZE for gram, rank in own.items()), name)
         for name, ranks in languages.items()
     )
-    return name, 1 - distance / (len(own) * PROFILE_SIZE)
+    greatest = len(own) * PROFILE_SIZE
+    return name, 1 - distance / greatest, (next_distance - distance) / greatest
 
 
 def is_held_out(doc: Doc) -> bool:
@@ -34,9 +40,8 @@ def is_held_out(doc: Doc) -> bool:
 
 
 def test_predictions_equal_the_definition(spark, docs, docs_dir):
-    learned = [doc for doc in docs if doc.lang and not is_held_out(doc)]
-    languages = {name: profile([d.text for d in learned if d.lang == name]) for name in {d.lang for d in learned}}
-    expected = [(doc.doc_id, is_held_out(doc), *nearest(doc.text, languages)) for doc in docs]
+    languages = profiles_of([doc for doc in docs if not is_held_out(doc)])
+    expected = [(doc.doc_id, is_held_out(doc), *nearest(doc.text, languages)[:2]) for doc in docs]
     assert Counter(map(tuple, queries.language_predictions(spark, docs_dir).collect())) == Counter(expected)
 
 
@@ -51,15 +56,15 @@ def test_ties_other_scripts_and_clashing_columns(spark):
     profiles = LanguageProfiles.learn(with_clashes(docs_frame(spark, labelled), "gram", "count", "place"))
     rows = with_clashes(docs_frame(spark, [Doc(1, "ABA!"), Doc(2, "Нет, да"), Doc(3, "42 ?"), Doc(4, "語")]), "language")
     verdicts = language.identify_languages(rows, profiles).select("doc_id", "language.*")
-    assert_same_rows(verdicts, [(1, "x", 1.0), (2, "ru", 1.0), (3, "und", 0.0), (4, "ru", 0.0)])
-    assert_same_rows(language.keep_identified(rows, profiles, 0.0), rows.where("doc_id < 3"))
+    assert_same_rows(verdicts, [(1, "x", 1.0, 0.0), (2, "ru", 1.0, 1.0), (3, "und", 0.0, 0.0), (4, "ru", 0.0, 0.0)])
+    assert_same_rows(language.keep_identified(rows, profiles, 0.0, 0.0), rows.where("doc_id = 2"))
 
 
 def test_nothing_or_too_much_to_learn(spark, monkeypatch):
     nothing, two = docs_frame(spark, []), docs_frame(spark, [Doc(1, "a", "x"), Doc(2, "b", "y")])
     ignorant = LanguageProfiles.learn(nothing)
     assert language.identify_languages(nothing, ignorant).collect() == []
-    assert_same_rows(language.identify_languages(two, ignorant).select("language.*"), [("und", 0.0)] * 2)
+    assert_same_rows(language.identify_languages(two, ignorant).select("language.*"), [("und", 0.0, 0.0)] * 2)
     monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
     with pytest.raises(ValueError, match="more than 1"):
         LanguageProfiles.learn(two)

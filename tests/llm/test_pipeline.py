@@ -12,6 +12,7 @@ from lectern.llm.disguises import standard_transducers
 from lectern.sources.scratch import materialize
 from tests.llm.corpus import Doc, docs_frame, sample_docs, with_clashes
 from tests.llm.graphs import smallest_reachable
+from tests.llm.test_language import nearest, profiles_of
 from tests.llm.test_mixing import size_of, sizes_and_targets
 from tests.llm.test_simhash import slow_simhash, within
 from tests.support import rows_of
@@ -28,8 +29,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, docs, small_tables):
         results.append(rows_of(table))
     known, distinct, masked, mixed = ([Doc(*row[:5]) for row in rows] for rows in results[:-1])
 
-    assert {doc for doc in sample_docs(small_tables) if any(map(str.isalpha, doc.text))} <= set(known) <= set(docs)
-    assert all(any(map(str.isalpha, doc.text)) for doc in known)
+    languages = profiles_of(docs + junk)
+    verdicts = [(doc, *nearest(doc.text, languages)[1:]) for doc in docs + junk]
+    bounds = recipe.MIN_LANGUAGE_SCORE, recipe.MIN_LANGUAGE_LEAD
+    assert Counter(known) == Counter(doc for doc, score, lead in verdicts if score > bounds[0] and lead > bounds[1])
+    assert not set(junk) & set(known) and len(set(sample_docs(small_tables)) - set(known)) <= 2
 
     groups = smallest_reachable(within([slow_simhash(doc.text) for doc in known], 2), list(range(len(known))))
     assert sorted(groups[known.index(doc)] for doc in distinct) == sorted(set(groups)) and len(distinct) < len(known)
