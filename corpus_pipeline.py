@@ -20,12 +20,13 @@ from lectern.sources.tables import spread
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that resemble none of the labelled languages; null, empty and letterless ones never do.
+    """Keep the texts that are clearly in one labelled language. Null, empty, letterless and evenly mixed ones go.
 
     A document's own label plays no part in its fate. If no document has a label, none is recognised.
     """
     docs = spread(docs)
-    return language.keep_identified(docs, language.LanguageProfiles.learn(docs), recipe.MIN_LANGUAGE_SCORE)
+    profiles = language.LanguageProfiles.learn(docs)
+    return language.keep_identified(docs, profiles, recipe.MIN_LANGUAGE_SCORE, recipe.MIN_LANGUAGE_LEAD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
