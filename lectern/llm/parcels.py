@@ -55,16 +55,21 @@ def unpack(parts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of a matrix in the order of their hashes, and each row's position among them."""
-    hashes = _hashes(keys)
-    order = np.argsort(hashes)
-    is_new = _changes(keys, order)
-    if is_new.sum() > len(run_starts(hashes[order])):
+    hashes, bits = _hashes(keys), len(keys).bit_length()
+    # Sorting numbers is much faster than sorting indexes by them, so the index rides in the hash's lowest bits. That
+    # leaves next to nothing for the second, exact sort to do.
+    order = np.sort(hashes >> bits << bits | np.arange(len(keys), dtype=np.uint64)).view(np.int64) & (1 << bits) - 1
+    order = order[np.argsort(hashes[order], kind="stable")]
+    ordered = keys.take(order, axis=0)
+    is_new = _changes(ordered)
+    if len(run_starts(hashes[order[is_new]])) < is_new.sum():
         # Different keys share a hash, so equal ones need not be neighbours yet.
         order = np.lexsort((*keys.T, hashes))
-        is_new = _changes(keys, order)
-    positions = np.empty(len(keys), np.int64)
-    positions[order] = np.cumsum(is_new) - 1
-    return keys.take(order[is_new], axis=0), positions
+        ordered = keys.take(order, axis=0)
+        is_new = _changes(ordered)
+    positions = np.empty(len(keys), np.int32)
+    positions[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered.compress(is_new, axis=0), positions
 
 
 @dataclass(frozen=True)
@@ -148,11 +153,11 @@ def _hashes(keys: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _changes(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Whether each key, taken in this order, differs from the one before."""
+def _changes(keys: np.ndarray) -> np.ndarray:
+    """Whether each key differs from the one before."""
     changes = np.zeros(len(keys), bool)
     changes[:1] = True
-    for column in keys.take(order, axis=0).T:
+    for column in keys.T:
         changes[1:] |= column[1:] != column[:-1]
     return changes
 
