@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -126,8 +127,8 @@ def _search(vectors: DataFrame, length: int, size: int, min_cosine: float, optio
 
         estimates = Quantizer(*fitted.value).squared_distances(units[queries], tile["list"][0].as_py(), codes[members])
         possible = estimates <= (radius + error[members, None]) ** 2 + _TABLE_SLACK
-        # Two vectors of one list meet twice.
-        possible &= (home[members, None] != home[queries]) | (node[members, None] > node[queries])
+        # Two vectors that probe each other's lists meet twice, and only one of the meetings counts.
+        possible &= ~_holds(tile["probes"].take(members), home[queries]) | (node[members, None] > node[queries])
         near_members, near_queries = possible.any(axis=1), possible.any(axis=0)
         members, queries = members[near_members], queries[near_queries]
         linked = possible[near_members][:, near_queries] & (units[members] @ units[queries].T >= min_cosine)
@@ -142,6 +143,15 @@ def _search(vectors: DataFrame, length: int, size: int, min_cosine: float, optio
     return _tiles(index).applyInArrow(compare, _FINDINGS)
 
 
+def _holds(lists: pa.ChunkedArray, values: np.ndarray) -> np.ndarray:
+    """Whether each list (rows) holds each value (columns)."""
+    held = pc.list_flatten(lists).to_numpy()
+    known, codes = np.unique(np.concatenate([held, values]), return_inverse=True)
+    table = np.zeros((len(lists), len(known)), bool)
+    table[pc.list_parent_indices(lists).to_numpy(), codes[: len(held)]] = True
+    return table[:, codes[len(held) :]]
+
+
 def _fit(vectors: DataFrame, length: int, size: int, options: IndexOptions) -> Quantizer:
     wanted = max(options.sample_values // length, 1)
     picked = vectors.where(F.pmod(F.xxhash64("digest"), F.lit(max(size // (4 * wanted + 100), 1))) == 0)
@@ -160,8 +170,6 @@ def _index(vectors: DataFrame, length: int, fitted: Broadcast, radius: float, de
                 part = batch.slice(first, quantizer.batch_size)
                 units = _unit_vectors(part["embedding"], length)
                 homes, marked = quantizer.route(units, radius, deviations)
-                # A pair is sought only from the side of its earlier list, so that it is counted once.
-                marked &= np.arange(marked.shape[1]) >= homes[:, None]
                 codes, errors = quantizer.encode(units, homes)
                 probes = as_lists(marked.nonzero()[1], marked.sum(axis=1))
                 added = [homes, [row.tobytes() for row in codes], errors, probes]
@@ -174,8 +182,8 @@ def _index(vectors: DataFrame, length: int, fitted: Broadcast, radius: float, de
 def _tiles(index: DataFrame) -> GroupedData:
     """Cut each list's members and probes into parts, and copy each part to every part of the other side."""
     members = index.withColumns({"list": F.col("home"), "is_member": F.lit(True)})
-    probes = index.withColumn("list", F.explode("probes")).withColumn("is_member", F.lit(False))
-    entries, is_member = members.unionByName(probes).drop("probes"), F.col("is_member")
+    probes = index.withColumn("list", F.explode("probes")).withColumn("is_member", F.lit(False)).drop("probes")
+    entries, is_member = members.unionByName(probes, allowMissingColumns=True), F.col("is_member")
     sides = {"member_part": is_member, "query_part": ~is_member}
     size = TILE_SIZE.of(index.sparkSession)
     # One row per list, and there are fewer lists than sampled vectors.

@@ -41,13 +41,13 @@ class Quantizer(NamedTuple):
         return _DISTANCES_AT_ONCE // len(self.centroids) + 1
 
     def route(self, vectors: np.ndarray, radius: float, deviations: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's own list, and a matrix that marks the lists in which it may have a neighbour.
+        """Each vector's own list, and a matrix that marks the lists that it must probe.
 
-        A neighbour in another list lies beyond the plane halfway between the two centroids. A step of length ``radius``
-        advances towards that plane with a standard deviation of ``radius / sqrt(effective_dimensions)``. Lists whose
-        plane is within so many ``deviations`` are marked; with infinitely many, no neighbour can be missed.
+        The step between neighbours in two lists crosses the plane halfway between the centroids, so one of them is
+        within half of the step's advance from that plane. The advance of a step of length ``radius`` has a standard
+        deviation of ``radius / sqrt(effective_dimensions)``. Covering infinitely many ``deviations`` misses no pair.
         """
-        reach = radius * min(1.0, deviations / math.sqrt(self.effective_dimensions))
+        reach = radius / 2 * min(1.0, deviations / math.sqrt(self.effective_dimensions))
         distances = _squared_distances(vectors, self.centroids.astype(np.float64))
         homes = distances.argmin(axis=1)
         gaps = np.sqrt(_squared_distances(self.centroids[homes].astype(np.float64), self.centroids.astype(np.float64)))
