@@ -4,10 +4,11 @@ The order is cut into ranges at rows picked by hash. A window runs inside each r
 the ranges before it, so no task sees more than a small part of any key. The cuts never change a result.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import null_safe_join
 from lectern.session import shuffle_partitions
 
 RANGE = "_range"
@@ -16,32 +17,45 @@ _RANGES_PER_PARTITION = 16
 
 def with_range(rows: DataFrame, order: list[str]) -> DataFrame:
     """Add ``RANGE``, which ascends with ``order``. The rows are read more than once, so pass a table."""
-    ranges = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    place = F.struct(*order)
-    picked = rows.select(place.alias("cut")).where(F.pmod(F.xxhash64("cut"), F.lit(rows.count() // ranges + 1)) == 0)
-    # A few cuts per shuffle partition, whatever the number of rows. They enter the plan as one constant.
-    sorted_cuts = picked.limit(2 * ranges).agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
-    [(count, as_json)] = sorted_cuts.select(F.size("cuts"), F.to_json("cuts")).collect()
-    cuts = F.from_json(F.lit(as_json), sorted_cuts.schema["cuts"].dataType)
-
-    def advance(reached: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, reached + step - 1) <= place, reached + step).otherwise(reached)
-
-    halving_steps = F.lit([1 << bit for bit in reversed(range(max(count, 1).bit_length()))])
-    return rows.withColumn(RANGE, F.aggregate(halving_steps, F.lit(0), advance))
+    return _Cuts(rows, order).assign(rows)
 
 
 def with_total_before(rows: DataFrame, name: str, amount: Column, key: list[str], order: list[str]) -> DataFrame:
     """Add the sum of ``amount`` over the earlier rows of the same key; with an amount of 1, a gapless rank from 0."""
+    cuts = _Cuts(rows, [*key, *order])
+    ranged = cuts.assign(rows)
+
+    def has_key_of(cut: Column) -> Column:
+        return F.struct(*key) == F.struct(*[F.get(cuts.places, cut)[column].alias(column) for column in key])
+
+    # Only the key that straddles a cut carries anything over it. It may have come over the cut before, too.
+    leaves, entered = has_key_of(F.col(RANGE)), has_key_of(F.col(RANGE) - 1)
+    ends = ranged.groupBy(RANGE).agg(F.zeroifnull(F.sum(F.when(leaves, amount))), F.bool_or(leaves & entered))
+    carried = [0] * (cuts.count + 2)
+    for number, leaving, passes_through in sorted(ends.collect()):
+        carried[number + 1] = leaving + (carried[number] if passes_through else 0)
+
+    earlier = Window.partitionBy(*key, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.when(entered, F.from_json(F.lit(json.dumps(carried)), "array<long>")[F.col(RANGE)]).otherwise(0)
+    return ranged.select(*rows.columns, (opening + F.zeroifnull(F.sum(amount).over(earlier))).alias(name))
+
+
+class _Cuts:
+    """A few cuts per shuffle partition, whatever the number of rows. They enter plans as one constant array."""
+
+    def __init__(self, rows: DataFrame, order: list[str]):
+        wanted = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        self._place = F.struct(*order)
+        is_picked = F.pmod(F.xxhash64(self._place), F.lit(rows.count() // wanted + 1)) == 0
+        cuts = rows.where(is_picked).agg(F.slice(F.sort_array(F.collect_set(self._place)), 1, 2 * wanted).alias("cuts"))
+        [(self.count, as_json)] = cuts.select(F.size("cuts"), F.to_json("cuts")).collect()
+        self.places = F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Count the cuts at or before each row, by binary search."""
+
+        def advance(reached: Column, step: Column) -> Column:
+            return F.when(F.get(self.places, reached + step - 1) <= self._place, reached + step).otherwise(reached)
 
-    def before(value: Column, group: list[str], sequence: list[str]) -> Column:
-        earlier = Window.partitionBy(*group).orderBy(*sequence).rowsBetween(Window.unboundedPreceding, -1)
-        return F.sum(value).over(earlier)
-
-    ranged = with_range(rows, [*key, *order])
-    totals = ranged.groupBy(*key, RANGE).agg(F.sum(amount).alias("_total"))
-    # Only the key that straddles a cut carries anything into a range, so there is at most one such row per cut.
-    carried = totals.select(*key, RANGE, before(F.col("_total"), key, [RANGE]).alias("_carried"))
-    carried = carried.dropna(subset="_carried")
-    total = F.zeroifnull("_carried") + F.zeroifnull(before(amount, [*key, RANGE], order))
-    return null_safe_join(ranged, F.broadcast(carried), [*key, RANGE], "left").select(*rows.columns, total.alias(name))
+        halving_steps = F.lit([1 << bit for bit in reversed(range(max(self.count, 1).bit_length()))])
+        return rows.withColumn(RANGE, F.aggregate(halving_steps, F.lit(0), advance))
