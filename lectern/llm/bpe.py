@@ -22,9 +22,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lectern.llm.vectorized import as_lists
+from lectern.llm.vectorized import as_lists, text_udf
 
 # The customary split of a text into pieces that are encoded one by one: words, English contractions, numbers, other
 # signs and white space. Words are tried first because they are commonest.
@@ -33,7 +32,6 @@ SPLIT_PATTERN = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 _MEMO_SIZE = 680_000
 # A longer piece is unlikely to come again.
 _LONGEST_REMEMBERED = 64
-_TEXTS_AT_ONCE = 256
 
 
 class _Memo(dict):
@@ -57,6 +55,8 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], split_pattern: str):
         self._tokens, self._ids = pa.array(ranks.keys(), pa.binary()), pa.array(ranks.values(), pa.int32())
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+        # Remembered pairs share these strings instead of holding copies.
+        self._spellings = {token: token for token in self._ranks}
         self._longest = max(map(len, self._ranks))
         self._trie = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
@@ -74,12 +74,8 @@ class Codec:
         return as_lists(np.frombuffer(packed, np.int32), lengths)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        def joined(lists: pa.ListArray) -> pa.Array:
-            tokens = self._tokens.take(pc.index_in(lists.flatten(), self._ids))
-            return pc.binary_join(as_lists(tokens, lists.value_lengths().fill_null(0).to_numpy()), b"")
-
-        firsts = range(0, len(id_lists) + 1, _TEXTS_AT_ONCE)
-        return pa.concat_arrays([joined(id_lists.slice(first, _TEXTS_AT_ONCE)) for first in firsts])
+        tokens = self._tokens.take(pc.index_in(id_lists.flatten(), self._ids))
+        return pc.binary_join(as_lists(tokens, id_lists.value_lengths().fill_null(0).to_numpy()), b"")
 
     def round_trip(self, texts: pa.Array) -> pa.StructArray:
         ids = self.encode(texts)
@@ -91,12 +87,13 @@ class Codec:
         return array("i", map(self._ranks.get, tokens)).tobytes()
 
     def _backtrack(self, data: str) -> list[str]:
-        ranks, compatible, reach, longest = self._ranks, self._compatible, self._trie.longest_prefix, self._longest
+        token_of, compatible = self._spellings.get, self._compatible
+        reach, longest = self._trie.longest_prefix, self._longest
         tokens, dead_ends = [], set()
         start, end = 0, reach(data[:longest])
         while True:
-            token = data[start:end]
-            if token in ranks and end not in dead_ends and (not tokens or compatible[tokens[-1], token]):
+            token = token_of(data[start:end])
+            if token and end not in dead_ends and (not tokens or compatible[tokens[-1], token]):
                 tokens.append(token)
                 if end == len(data):
                     return tokens
@@ -152,13 +149,12 @@ class BytePairEncoding:
         # A broadcast value outlives the task in a reused worker, and so do the memos of the codec that is put there.
         shared = SparkSession.active().sparkContext.broadcast({"vocabulary": (self.ranks, self.split_pattern)})
 
-        @F.arrow_udf(result_type)
         def transcode(values: pa.Array) -> pa.Array:
             if "codec" not in shared.value:
                 shared.value["codec"] = Codec(*shared.value["vocabulary"])
             return method(shared.value["codec"], values)
 
-        return transcode
+        return text_udf(transcode, result_type)
 
 
 def encode_documents(docs: DataFrame, encoding: BytePairEncoding, text: str = "text") -> DataFrame:

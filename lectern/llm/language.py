@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.functions.batches import python_rows, python_values
+from lectern.functions.batches import python_rows
 from lectern.llm.vectorized import run_starts, text_blocks
 from lectern.operators.picks import top_per_key
 
@@ -94,7 +94,7 @@ class LanguageProfiles:
         def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             matcher = _Matcher(self)
             for texts in batches:
-                verdicts = [matcher.nearest(body or "") for body in python_values(texts)]
+                verdicts = [matcher.nearest(body.as_py() or "") for body in texts]
                 yield pa.array(verdicts, _VERDICT)
 
         return nearest(text)

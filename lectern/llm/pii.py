@@ -12,10 +12,10 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from lectern.functions.batches import python_values
 from lectern.llm.disguises import PlainText, Transducer, standard_transducers
+from lectern.llm.vectorized import text_udf
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -117,11 +117,10 @@ def pii_spans(text: Column | str) -> Column:
     """The ``find_spans`` of a text column, as an array of ``kind, start, end, disguised``."""
     transducers = standard_transducers()
 
-    @F.arrow_udf("array<struct<kind: string, start: long, end: long, disguised: boolean>>")
     def spans(texts: pa.Array) -> pa.Array:
         return pa.array([find_spans(body or "", transducers) for body in python_values(texts)], pa.list_(_SPAN_TYPE))
 
-    return spans(text)
+    return text_udf(spans, "array<struct<kind: string, start: long, end: long, disguised: boolean>>")(text)
 
 
 def scan_pii(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -137,9 +136,8 @@ def redact_pii(docs: DataFrame, text: str = "text") -> DataFrame:
     """Mask all that ``scan_pii`` finds. A null text stays null, and all rows and other columns stay as they are."""
     transducers = standard_transducers()
 
-    @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:
         bodies = python_values(texts)
         return pa.array([body and mask(body, find_spans(body, transducers)) for body in bodies], pa.string())
 
-    return docs.withColumn(text, masked(text))
+    return docs.withColumn(text, text_udf(masked, "string")(text))

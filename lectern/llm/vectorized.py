@@ -1,10 +1,26 @@
 """Small NumPy and Arrow helpers for code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_TEXTS_AT_ONCE = 256
+
+
+def text_udf(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+    """An Arrow UDF for large values. It takes a batch a few rows at a time, so its copies and results stay small."""
+
+    @F.arrow_udf(result_type)
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for first in range(0, len(batch), _TEXTS_AT_ONCE):
+                yield function(batch.slice(first, _TEXTS_AT_ONCE))
+
+    return in_slices
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
