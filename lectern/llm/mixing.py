@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.llm.columns import boxed, or_empty, unboxed
+from lectern.llm.columns import by_identity, identity, or_empty, unboxed
 from lectern.llm.ordering import with_total_before
 from lectern.session import shuffle_partitions
 from lectern.sources.scratch import materialize
@@ -52,7 +52,7 @@ def word_count(text: Column | str) -> Column:
 class Mixture:
     """A mix as three tables. ``stream`` stands for a source, and ``member`` for one input row."""
 
-    # member, identity, stream, size
+    # member, doc_id, source, identity, stream, size
     members: DataFrame
     # stream, source, source_size, weight, target
     sources: DataFrame
@@ -64,7 +64,7 @@ class Mixture:
         used = self.pieces.groupBy("member").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
         rows = self.members.join(used, "member", "left").join(self.sources, "stream")
         taken = F.zeroifnull("taken").alias("taken")
-        return rows.select("identity.doc_id", "size", "source_size", "target", taken, "first_slot")
+        return rows.select("doc_id", "size", "source_size", "target", taken, "first_slot")
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The mixed rows themselves, once per epoch that takes them, in the order of the schedule.
@@ -75,8 +75,7 @@ class Mixture:
         opening = F.min(F.struct("slot", "place")).alias("opening")
         turns = self.pieces.groupBy("member", "epoch").agg(F.sum("words").alias("words"), opening)
         turns = turns.join(self.members, "member").where("2 * words >= size").select("identity", "opening")
-        distinct = boxed(docs, identity=_identity()).dropDuplicates(["identity"])
-        return unboxed(distinct.join(materialize(turns), "identity").orderBy("opening"))
+        return unboxed(by_identity(docs, "doc_id", "source").join(materialize(turns), "identity").orderBy("opening"))
 
 
 def mix(
@@ -99,14 +98,16 @@ def mix(
     """
     members = docs.select(
         F.monotonically_increasing_id().alias("member"),
-        _identity().alias("identity"),
+        "doc_id",
+        "source",
+        identity("doc_id", "source"),
         # Never null, so that it can be joined on, and sorted like the source with null last.
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias("stream"),
         F.zeroifnull(word_count("text") if size is None else size).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), _identity()).alias("lot"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"),
     )
     members = materialize(members)
-    sources = members.groupBy("stream", "identity.source").agg(F.sum("size").alias("source_size"))
+    sources = members.groupBy("stream", "source").agg(F.sum("size").alias("source_size"))
     sources = source_targets(materialize(weighting(materialize(sources))), budget, max_epochs)
     quota = F.least(F.round("target"), F.floor(F.col("source_size") * max_epochs)).cast("long")
     quotas = sources.select("stream", "source_size", quota.alias("quota")).where("quota > 0")
@@ -149,10 +150,6 @@ def schedule(shares: DataFrame) -> DataFrame:
     return with_total_before(drawn, "block", F.lit(1), ["stream"], ["slot"])
 
 
-def _identity() -> Column:
-    return F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
-
-
 def _pieces(members: DataFrame, quotas: DataFrame, epochs: int, block_size: int) -> DataFrame:
     """Lay each stream out up to its quota, and cut its documents where blocks end."""
     shuffled = members.where("size > 0").select("member", "stream", "size", "lot")

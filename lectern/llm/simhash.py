@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.batches import python_values
-from lectern.llm.columns import boxed, or_empty, unboxed
+from lectern.llm.columns import by_identity, identity, or_empty, unboxed
 from lectern.llm.components import stars, with_components
+from lectern.llm.vectorized import text_udf
 from lectern.operators.joins import union_all
 from lectern.session import Setting
 from lectern.sources.scratch import materialize
@@ -50,11 +51,10 @@ def simhash_of(text: bytes, shingle_words: int) -> int:
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """``simhash_of`` a text column; null reads as empty."""
 
-    @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([simhash_of(body, shingle_words) for body in python_values(texts)], pa.int64())
 
-    return fingerprints(or_empty(text).cast("binary"))
+    return text_udf(fingerprints, "long")(or_empty(text).cast("binary"))
 
 
 def covering_masks(radius: int, shown: int = 0) -> list[int]:
@@ -117,19 +117,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Equal ids are told apart by their texts' hashes. Of rows that agree in both, any one stays.
     """
-    first = F.min(F.struct(F.isnull("doc_id"), "identity"))["identity"].alias("identity")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "identity"))["identity"].alias("identity")
     keepers = _grouped(docs, shingle_words, radius).groupBy("root").agg(first)
-    distinct = boxed(docs, identity=_identity()).dropDuplicates(["identity"])
-    return unboxed(distinct.join(keepers, "identity", "left_semi"))
-
-
-def _identity() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return unboxed(by_identity(docs, "doc_id").join(keepers, "identity", "left_semi"))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     node = simhash("text", shingle_words).alias("node")
-    rows = materialize(docs.select("doc_id", _identity().alias("identity"), node))
+    rows = materialize(docs.select("doc_id", identity("doc_id"), node))
     return with_components(rows, hamming_links(rows.select(F.col("node").alias("fingerprint")), radius), "doc_id")
 
 

@@ -48,7 +48,7 @@ def test_blocks_are_full_and_every_prefix_of_the_schedule_has_the_weights(spark)
     sources = ["hot"] * 4 + ["books", "news", "unwanted"]
     docs = [Doc(n, prose(n, 5 + n % 90), source=sources[n % 7]) for n in range(700)]
     mixture = mix(docs_frame(spark, docs), weights_by_name(weights), budget=1.0, max_epochs=2.5, block_size=16)
-    pieces = mixture.pieces.join(mixture.members, "member").select("slot", "identity.source", "words", "place")
+    pieces = mixture.pieces.join(mixture.members, "member").select("slot", "source", "words", "place")
     pieces = pieces.toPandas().sort_values(["slot", "place"])
     assert (pieces.groupby("slot").words.cumsum() - pieces.words == pieces.place).all()
     blocks = pieces.groupby(["slot", "source"]).words.sum().reset_index()
