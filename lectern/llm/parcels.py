@@ -18,7 +18,7 @@ from lectern.llm.vectorized import offsets_of, row_blocks, run_starts, scrambled
 from lectern.session import Setting, shuffle_partitions
 
 # How many keys a task handles at once.
-KEYS_PER_SHARD = Setting("spark.lectern.llm.keysPerShard", 1_000_000)
+KEYS_PER_SHARD = Setting("spark.lectern.llm.keysPerShard", 400_000)
 
 
 def pack(numbers: np.ndarray, starts: np.ndarray | list[int]) -> pa.Array:

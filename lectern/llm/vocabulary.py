@@ -28,7 +28,7 @@ from lectern.session import Setting
 from lectern.sources.scratch import materialize, materialized
 
 # How much text forms a block.
-BLOCK_BYTES = Setting("spark.lectern.llm.blockBytes", 6 << 20)
+BLOCK_BYTES = Setting("spark.lectern.llm.blockBytes", 4 << 20)
 
 # The ids of any word outside the vocabulary, of the padding before a text, and of the commonest word.
 UNKNOWN, START, FIRST_WORD = 0, 1, 2
