@@ -74,7 +74,9 @@ def write_pairs(articles: DataFrame, top_words: str, output: str, distance: int
 
 def write_stripes(articles: DataFrame, output: str, distance: int = 2, split_above: int | None = None) -> DataFrame:
     """Write one line per word: the word, a tab and its neighbour counts."""
-    cells = materialize(cooccurrence.stripe_cells(articles, distance, split_above))
+    # The whole vocabulary overflows Parquet's dictionaries, so building them would only cost time.
+    plain = {"parquet.enable.dictionary": "false"}
+    cells = materialize(cooccurrence.stripe_cells(articles, distance, split_above), **plain)
     publish_lines(cells, formats.stripe_line(), output)
     return cooccurrence.as_maps(cells)
 
