@@ -12,7 +12,7 @@ import base64
 import math
 import os
 from array import array
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -32,6 +32,8 @@ SPLIT_PATTERN = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 _MEMO_SIZE = 680_000
 # A longer piece is unlikely to come again.
 _LONGEST_REMEMBERED = 64
+# A code point that no edition of Unicode will assign.
+_UNASSIGNED = "\uffff"
 
 
 class _Memo(dict):
@@ -49,6 +51,33 @@ class _Memo(dict):
         return result
 
 
+class Splitter:
+    """Cuts texts into the matches of a pattern, with Arrow's idea of what a letter or a number is.
+
+    Arrow follows the same edition of Unicode as tiktoken, whereas ``regex`` may follow a later one. Characters that
+    only the latter knows are hidden behind an unassigned one while the pattern is matched.
+    """
+
+    def __init__(self, pattern: str):
+        self._pattern = regex.compile(pattern)
+        every_character = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+        claimed = pa.array(regex.findall(r"[\p{L}\p{N}]", every_character))
+        too_new = claimed.filter(pc.invert(pc.utf8_is_alnum(claimed))).to_pylist()
+        self._hidden = dict.fromkeys(map(ord, too_new), _UNASSIGNED)
+        points = np.unique([*self._hidden, ord(_UNASSIGNED)])
+        ranges = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+        self._any_hidden = "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in ranges) + "]"
+
+    def pieces(self, texts: pa.Array) -> Iterator[list[str]]:
+        """The pieces of each text; none for null."""
+        for text, has_hidden in zip(texts, pc.match_substring_regex(texts, self._any_hidden).to_pylist()):
+            body = text.as_py() or ""
+            if has_hidden:
+                yield [body[slice(*match.span())] for match in self._pattern.finditer(body.translate(self._hidden))]
+            else:
+                yield self._pattern.findall(body, concurrent=False)
+
+
 class Codec:
     """Encodes and decodes Arrow arrays inside a worker."""
 
@@ -61,13 +90,12 @@ class Codec:
         self._trie = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
             self._trie.add_word(token)
-        self._pieces = regex.compile(split_pattern)
+        self._splitter = Splitter(split_pattern)
         self._compatible, self._packed_ids = _Memo(self._merges_back), _Memo(self._encode_piece)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         packed, lengths = bytearray(), []
-        for text in texts:
-            pieces = self._pieces.findall(text.as_py() or "", concurrent=False)
+        for pieces in self._splitter.pieces(texts):
             ids = b"".join(map(self._packed_ids.__getitem__, pieces))
             packed += ids
             lengths.append(len(ids) // 4)

@@ -32,11 +32,18 @@ def merged(encoding):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n\t\x1c\x85'stlrevdm1")))
+@given(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" \n\t\x1c\x85'stlrevdm1")))
 def test_any_text_is_encoded_as_by_merging(codec, merged, text):
     assert codec.round_trip(pa.array([text])).to_pylist() == [{"token_ids": merged(text), "decoded": text.encode()}]
 
 
+def test_the_letters_of_every_plane_are_split_as_by_merging(codec, merged):
+    # The contraction is a piece of its own after a letter or a number, and loses its apostrophe to any other sign.
+    points = [*range(0xD800), *range(0xE000, 0x40000)]
+    texts = ["'s".join(map(chr, points[first : first + 500])) + "'s" for first in range(0, len(points), 500)]
+    assert codec.encode(pa.array(texts)).to_pylist() == [merged(text) for text in texts]
+
+
 def test_tokens_that_are_glued_together_force_backtracking(encoding, codec, merged):
     dice, tokens = random.Random(0), [token.decode(errors="ignore").strip() for token in encoding.ranks]
     texts = ["".join(dice.choices(tokens[: dice.choice([1000, 60_000])], k=6)) for _ in range(5000)]
