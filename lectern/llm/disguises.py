@@ -4,12 +4,14 @@ A transducer rewrites the matches of one pattern and notes each rewrite that cha
 a span of the plain text is traced back through those notes to the characters of the original.
 """
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters and the ideographic full stop, over the ASCII characters that they look like.
 _LOOKALIKES = (
@@ -18,11 +20,16 @@ _LOOKALIKES = (
 )
 # The soft hyphen, zero-width spaces and joiners, direction marks and the byte-order mark.
 _INVISIBLE = r"[\xad\u200b-\u200f\u2060\ufeff]"
+# Characters as web pages and links spell them.
+_ESCAPED = r"&(?:#[0-9]{2,3}|#x[0-9A-Fa-f]{2}|commat|period|plus);|%40"
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-_SPELLED_DIGIT = rf"(?:{'|'.join(_DIGIT_NAMES)})\b"
-_DISGUISED_DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot "
-# "Meet us at example.org" is no address, so a bare "at" counts only before a disguised dot.
-_DISGUISED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?| @ | at (?=[a-z0-9.-]++(?:" + _DISGUISED_DOT + "))"
+_REPEATS = {"double ": 2, "triple ": 3, "": 1}
+_SPELLED_DIGIT = rf"({'|'.join(_REPEATS)})({'|'.join(_DIGIT_NAMES)})\b"
+_DISGUISED_DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot |_dot_"
+# "Meet us at example.org" is no address, so a bare "at" counts only before a disguised dot, or in capitals between
+# lower-case words.
+_BARE_AT = rf"(?: at |_at_)(?=[a-z0-9.-]++(?:{_DISGUISED_DOT}))|(?-i: AT (?<=[a-z0-9] AT )(?=[a-z]))"
+_DISGUISED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?| @ |" + _BARE_AT
 
 
 class Edit(NamedTuple):
@@ -75,16 +82,17 @@ class PlainText:
 
 
 def standard_transducers() -> list[Transducer]:
-    """Drop invisible characters, then restore look-alikes, spelled digits, and disguised ``+``, ``@`` and ``.``."""
+    """Undo escapes, drop invisible characters, and restore look-alikes, spelled digits, ``+``, ``@`` and ``.``."""
     homoglyphs = _homoglyph_table()
     any_case = re.IGNORECASE | re.ASCII
     return [
+        Transducer(re.compile(_ESCAPED), lambda match: html.unescape(unquote(match[0]))),
         Transducer(re.compile(_INVISIBLE), lambda _: ""),
         # Accented Latin letters are common and disguise nothing.
         Transducer(re.compile(r"[^\x00-\x9f\xc0-\xff][^\x00-\x7f]*"), lambda match: match[0].translate(homoglyphs)),
         Transducer(
-            re.compile(rf"\b({_SPELLED_DIGIT})(?:[ -](?={_SPELLED_DIGIT}))?", any_case),
-            lambda match: str(_DIGIT_NAMES.index(match[1].lower())),
+            re.compile(rf"\b{_SPELLED_DIGIT}(?:[ -](?={_SPELLED_DIGIT}))?", any_case),
+            lambda match: _REPEATS[match[1].lower()] * str(_DIGIT_NAMES.index(match[2].lower())),
         ),
         Transducer(re.compile(r"\bplus ?(?=[0-9])", any_case), lambda _: "+"),
         Transducer(re.compile(_DISGUISED_AT, any_case), lambda _: "@"),

@@ -19,6 +19,7 @@ from lectern.llm.vectorized import text_udf
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_NAMED_ENDING = re.compile(r"\.[A-Za-z]{2}[^.]*\Z")
 # The look-behind starts a match only at the first digit of a run, which keeps long runs linear.
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
@@ -98,7 +99,9 @@ def find_spans(text: str, transducers: list[Transducer]) -> list[Span]:
     plain = PlainText.of(text, transducers)
     unveiled = list(found) if plain.text == text else _detect(plain.text)
     for kind, start, end in unveiled + _run_together(plain.text, unveiled):
-        found.setdefault((kind, *plain.source_span(start, end)), True)
+        # "3 apples @ 1.50" is a price, so a disguised address must end in a name.
+        if kind != "email" or _NAMED_ENDING.search(plain.text, start, end):
+            found.setdefault((kind, *plain.source_span(start, end)), True)
     spans = [Span(*place, disguised) for place, disguised in found.items()]
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 

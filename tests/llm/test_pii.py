@@ -61,6 +61,11 @@ def test_undisguised_spans_equal_a_plain_search():
         ("email", "jo(AT)mail.example.org"),
         ("email", "jo dot doe at example dot org"),
         ("email", "j\N{CYRILLIC SMALL LETTER O}\N{FULLWIDTH COMMERCIAL AT}exam\N{ZERO WIDTH SPACE}ple.org"),
+        ("email", "jo_at_example_dot_org"),
+        ("email", "jo AT example.org"),
+        ("email", "&#106;o&#x40;example&period;or&#103;"),
+        ("email", "jo%40example.org"),
+        ("phone", "+1 202 triple five zero one Double four"),
         ("ip", "one nine two dot zero dot two dot seven"),
         ("ip", "192[.]0[.]2[.]7"),
         ("card", "four two 42 " + "\N{FULLWIDTH DIGIT FOUR}\N{MATHEMATICAL BOLD DIGIT TWO}" * 5 + " Four-Two"),
@@ -80,12 +85,23 @@ def test_numbers_that_run_into_each_other_are_told_apart():
     assert pii.mask(text, pii.find_spans(text, TRANSDUCERS)) == "call <PHONE> <CARD> <IP> <CARD> now"
 
 
-@pytest.mark.parametrize("text", ["Meet us at example.org at one.", "someone at home, on the dot today", "v1.2.3.400"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Meet us at example.org at one.",
+        "MEET US AT EXAMPLE.ORG",
+        "someone at home, on the dot today",
+        "v1.2.3.400",
+        "3 apples @ 1.50",
+        "the dial stood at one dot five",
+        "row.created_at_utc.year",
+    ],
+)
 def test_harmless_text_is_left_alone(text):
     assert pii.find_spans(text, TRANSDUCERS) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "1 ", " ", "@", "a@", "+1(", "a at ", "one ", "語"])
+@pytest.mark.parametrize("unit", ["a", "7", "1 ", " ", "@", "a@", "+1(", "a at ", "_at_a", "&#46;", "one ", "語"])
 def test_very_long_runs_take_linear_time(unit):
     assert pii.find_spans(unit * 100_000, TRANSDUCERS) == []
 
