@@ -136,6 +136,42 @@ def compare_versions(rows: DataFrame, old: str, new: str, width: int = WIDTH) ->
     return unboxed(versions.withColumn("difference", difference(F.col("old"), F.col("new"))), "difference")
 
 
+def fingerprint_documents(docs: DataFrame, text: str = "text", width: int = WIDTH) -> DataFrame:
+    """Add each whole text's ``fingerprint``, replacing any column of that name.
+
+    Null reads as the empty text. Every row is answered alone, so repeated rows stay and no rows give no rows.
+    """
+    versions = boxed(docs, own=version(text, width))
+    return unboxed(versions.withColumn("fingerprint", fingerprint(F.col("own"))), "fingerprint")
+
+
+def compare_fingerprints(rows: DataFrame, old: str, new: str) -> DataFrame:
+    """Add ``difference`` as ``removed, added, complete`` from two stored fingerprints, without their texts.
+
+    Only rows that are not ``complete`` need their texts again, for ``compare_versions``. The difference is null if a
+    fingerprint is null or the widths differ. Repeated rows stay, and no rows give no rows.
+    """
+    sketches = boxed(rows, old=_read_fingerprint(old), new=_read_fingerprint(new))
+    sketches = sketches.withColumn("cells", subtract(F.col("old.cells"), F.col("new.cells")))
+    peeled = F.when(F.col("old.width") == F.col("new.width"), peel(F.col("cells"), F.col("old.width")))
+    return unboxed(sketches.withColumn("difference", peeled), "difference")
+
+
+def _read_fingerprint(written: str) -> Column:
+    """``width, cells`` of a ``fingerprint``."""
+
+    def number(digits: Column) -> Column:
+        return F.conv(digits, 16, -10).cast("long")
+
+    def cell(part: Column) -> Column:
+        return let(F.transform(F.split(part, ":"), number), lambda n: _cell(n[0], n[1].cast("int"), n[2], n[3]))
+
+    def read(parts: Column) -> Column:
+        return record(width=number(parts[0]), cells=F.transform(F.slice(parts, 2, F.size(parts)), cell))
+
+    return let(F.split(written, " "), read)
+
+
 def _checksum(digest: Column) -> Column:
     return F.xxhash64(digest)
 

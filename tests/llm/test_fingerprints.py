@@ -4,7 +4,14 @@ from collections import Counter
 import pytest
 import xxhash
 
-from lectern.llm.fingerprints import WIDTH, compare_versions, fingerprint, version
+from lectern.llm.fingerprints import (
+    WIDTH,
+    compare_fingerprints,
+    compare_versions,
+    fingerprint,
+    fingerprint_documents,
+    version,
+)
 from tests.llm.corpus import docs_frame, runs_python, with_clashes
 from tests.support import frame
 
@@ -62,3 +69,20 @@ def test_other_columns_pass_and_no_rows_give_none(spark):
     assert sorted(compared.columns) == sorted(rows.columns) and not runs_python(compared)
     assert compared.select("cells", "difference.likeness").first() == ("mine", 0)
     assert compare_versions(frame(spark, PAIRS, []), "old", "new").collect() == []
+
+
+def test_stored_fingerprints_give_up_the_difference_without_the_texts(spark):
+    book = [f"paragraph {n}" for n in range(500)]
+    texts = [None, "", "a\nb\na", "a\nc", "\n".join(book), "\n".join([*book[3:], "an afterword"])]
+    rows = with_clashes(frame(spark, "text string", zip(texts)), "fingerprint", "own")
+    stored = dict(fingerprint_documents(rows).select("text", "fingerprint").collect())
+    pairs = [(texts[old], texts[new]) for old, new in [(0, 1), (1, 2), (2, 3), (4, 5), (5, 4)]]
+    known = compare_versions(frame(spark, PAIRS, pairs), "old", "new").collect()
+    expected = {(stored[old], stored[new]): (found.removed, found.added, True) for old, new, found in known}
+    narrow = fingerprint_documents(rows, width=8).first().fingerprint
+    expected |= {(stored[texts[4]], stored[""]): ([], [], False), (None, stored[""]): None, (narrow, stored[""]): None}
+
+    compared = compare_fingerprints(frame(spark, PAIRS, list(expected)), "old", "new")
+    assert {(old, new): found for old, new, found in compared.collect()} == expected
+    assert not runs_python(compared)
+    assert compare_fingerprints(fingerprint_documents(rows.limit(0)), "fingerprint", "fingerprint").collect() == []
