@@ -36,6 +36,8 @@ def build_session(name: str = "lectern", settings: dict[str, str] | None = None)
     """A session for running the jobs. Master, memory and partition counts are left to ``spark-submit``."""
     defaults = {
         "spark.sql.adaptive.enabled": "true",
+        # The jobs add no classes to a session, and looking for such classes slows down every compilation of a plan.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
