@@ -18,6 +18,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Otherwise expressions on literal rows are evaluated before the optimizer rewrites them, as it does for files.
+        "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation",
         # A zone with daylight saving shows up any time that passes through the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
