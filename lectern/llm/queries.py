@@ -1,4 +1,4 @@
-"""Named queries: each applies one operator to a whole table and reports one row per document or vector.
+"""Named queries: each applies one operator to a whole table and reports its full result.
 
 Long outputs, such as token ids, are reported by their SHA-256, so that two runs are cheap to compare.
 """
@@ -8,10 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import katz, language, pii, recipe, secrets, sharding, simhash
+from lectern.llm import katz, language, pii, quality, recipe, secrets, sharding, simhash
 from lectern.llm.columns import or_empty
+from lectern.llm.conversations import repair_conversations
+from lectern.llm.divergence import SourceProfiles
 from lectern.llm.embedding_duplicates import embedding_duplicates
-from lectern.llm.tables import load_documents, load_embeddings
+from lectern.llm.tables import load_conversations, load_documents, load_embeddings
+from lectern.sources.scratch import materialize
 from lectern.sources.tables import spread
 
 
@@ -79,6 +82,29 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make its roles alternate."""
+    return repair_conversations(load_conversations(spark, data_dir)).turns()
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of a language, its distance to every other source and the terms that it overuses most."""
+    profiles = SourceProfiles.of(spread(load_documents(spark, data_dir)), recipe.MIN_TERM_DOCUMENTS)
+    pairs = profiles.distances().selectExpr("lang", "source", "'pair' AS part", "other AS item", "value", "rank")
+    terms = profiles.telling_terms(recipe.TELLING_TERMS)
+    return pairs.union(terms.selectExpr("lang", "source", "'term'", "term", "value", "rank"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's basic counts, its probability of being good by the votes of the rules, and whether it is kept."""
+    voted = materialize(quality.with_votes(spread(load_documents(spark, data_dir))).select("doc_id", "stats", "votes"))
+    chance = quality.LabelModel.fit(voted).quality()
+    failed = quality.fails_basics(recipe.MIN_WORDS, recipe.MAX_REPEATED_PERCENT)
+    counts = [f"stats.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    kept = ~failed & (chance >= recipe.MIN_QUALITY)
+    return voted.select("doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"), chance.alias("quality"))
+
+
 def _held_out(folds: int) -> Column:
     """Whether a document is in the one fold that is not learned from. A document without an id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

@@ -18,6 +18,11 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+MIN_TERM_DOCUMENTS = 3
+TELLING_TERMS = 200
+MIN_WORDS = 50
+MAX_REPEATED_PERCENT = 50
+MIN_QUALITY = 0.5
 
 
 def mixture(docs: DataFrame) -> Mixture:

@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
 
 
+def load_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(CONVERSATIONS).parquet(f"{data_dir}/conversations.parquet")
+
+
 def load_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors may be stored in single or in double precision."""
     return spark.read.parquet(f"{data_dir}/embeddings.parquet")
