@@ -60,7 +60,7 @@ class CharacterClass:
                 def without_leaving(symbol: Column) -> Column:
                     return now["counts"][symbol] - symbol.eqNullSafe(leaving).cast("int")
 
-                lost = F.zeroifnull(gain[without_leaving(leaving)])
+                lost = F.when(position >= self.window, gain[without_leaving(leaving)]).otherwise(0.0)
                 mass = now["mass"] - lost + gain[without_leaving(entering)]
                 counts = F.transform(now["counts"], lambda _, s: without_leaving(s) + (s == entering).cast("int"))
                 least = F.least(now["least"], F.when(position >= self.window - 1, mass))

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 from hashlib import sha256
 
@@ -10,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lectern.llm import queries
-from lectern.llm.secrets import CHARACTER_CLASSES, redact_secrets, scan_secrets
+from lectern.llm.secrets import ALLOW_LIST, CHARACTER_CLASSES, redact_secrets, scan_secrets
+from lectern.llm.tables import load_documents
 from tests.llm.corpus import Doc, docs_frame, runs_python, with_clashes
 from tests.support import assert_same_rows, frame
 
@@ -37,18 +39,38 @@ def entropy(window: str) -> float:
     return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
 
-def test_known_forms_equal_a_plain_search(spark, docs, write_docs):
+def random_looking_spans(text: str) -> list[tuple]:
+    spans = []
+    for match in re.finditer(r"[A-Za-z0-9+/_-]{20,}={0,2}", text):
+        if any(re.search(pattern, match[0]) for pattern in ALLOW_LIST):
+            continue
+        for kind in CHARACTER_CLASSES:
+            windows = (match[0][n : n + kind.window] for n in range(len(match[0]) - kind.window + 1))
+            if any(set(window) <= set(kind.alphabet) and entropy(window) >= kind.min_bits for window in windows):
+                spans.append((kind.kind, *match.span()))
+                break
+    return spans
+
+
+def listed(spans: list[tuple]) -> str:
+    return ",".join(":".join(map(str, span)) for span in spans)
+
+
+def test_all_spans_of_a_stored_table_equal_a_plain_search(spark, docs, write_docs):
     dice, fragments = random.Random(0), [*FRAGMENTS, "\N{GRINNING FACE}", "\N{KELVIN SIGN}"]
     texts = ["".join(dice.choices(fragments, k=120)) for _ in range(300)] + ["é 0123456789abcdef" * 5000, "a" * 200_000]
+    for alphabet in [kind.alphabet for kind in CHARACTER_CLASSES] + [string.ascii_letters, string.digits]:
+        keys = ["".join(dice.choices(alphabet, k=size)) + dice.choice(["", "==", "dummy"]) for size in range(15, 75)]
+        texts += [dice.choice(["é ", "sha256-", "token=", "x" * 40]) + key for key in keys]
     rows, expected = docs + [Doc(n, text) for n, text in enumerate(texts, 1000)], []
     for doc in rows:
-        spans = known_spans(doc.text or "")
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        counts = [sum(kind == span[0] for span in spans) for kind in FORMS]
-        expected.append((doc.doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
+        known = known_spans(doc.text or "")
+        counts = [sum(kind == span[0] for span in known) for kind in FORMS]
+        spans = sorted(known + random_looking_spans(doc.text or ""), key=lambda span: span[1])
+        expected.append((doc.doc_id, *counts, sha256(listed(known).encode()).hexdigest(), listed(spans)))
+    assert all(sum(kind.kind in row[-1] for row in expected) > 10 for kind in CHARACTER_CLASSES)
     findings = queries.secret_findings(spark, write_docs(rows))
-    known = F.array_join(F.filter(F.split("spans", ","), lambda span: ~span.startswith("entropy")), ",")
-    assert_same_rows(findings.withColumn("spans", known), expected)
+    assert_same_rows(findings, expected)
     assert not runs_python(findings)
 
 
@@ -88,7 +110,7 @@ def test_the_allow_list_spares_no_known_form(spark):
     assert scan_secrets(docs_frame(spark, [])).collect() == []
 
 
-def test_redaction_merges_overlaps_and_keeps_all_else(spark):
+def test_redaction_merges_overlaps_and_keeps_all_else(spark, write_docs):
     texts = {
         None: None,
         "": "",
@@ -96,5 +118,5 @@ def test_redaction_merges_overlaps_and_keeps_all_else(spark):
         f"\N{GRINNING FACE} token = '{MADE_UP_KEY}' and {MADE_UP_KEY}": "\N{GRINNING FACE} <SECRET>' and <SECRET>",
         f"{MADE_UP_KEY} é " * 600: "<SECRET> é " * 600,
     }
-    rows = with_clashes(docs_frame(spark, [Doc(1, text) for text in texts]), "spans", "done")
+    rows = with_clashes(load_documents(spark, write_docs([Doc(1, text) for text in texts])), "spans", "done")
     assert_same_rows(redact_secrets(rows), [(*Doc(1, masked), *["mine"] * 3) for masked in texts.values()])
