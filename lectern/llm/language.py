@@ -17,18 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.batches import python_rows
+from lectern.llm.columns import ROW, boxed, unboxed
 from lectern.llm.vectorized import run_starts, text_blocks
 from lectern.operators.picks import top_per_key
+from lectern.session import Setting
+from lectern.sources.scratch import IterationState, materialize
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
-# Profiles travel with every task, so their number is bounded.
-MAX_LANGUAGES = 256
+# Profiles travel with the tasks, this many at a time. Each further slice of them takes another pass over the texts.
+LANGUAGES_AT_ONCE = Setting("spark.lectern.llm.languagesAtOnce", 256)
 
 _BITS = 21
 _SPACE = ord(" ")
 _BLOCK_BYTES = 2 << 20
-_VERDICT = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("lead", pa.float64())])
+_VERDICT = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("next_score", pa.float64())])
 
 
 def letter_table() -> np.ndarray:
@@ -55,7 +58,8 @@ def ngram_counts(text: str, is_letter: np.ndarray) -> tuple[np.ndarray, np.ndarr
 class LanguageProfiles:
     """Each language's commonest n-grams, at most ``size`` of them. Equal counts rank by length, then code point."""
 
-    profiles: dict[str, list[int]]
+    # A stored table of lang, grams.
+    profiles: DataFrame
     size: int
 
     @classmethod
@@ -76,71 +80,86 @@ class LanguageProfiles:
         partial_counts = labelled.mapInArrow(count, "lang string, gram long, count long")
         totals = partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
         leading = top_per_key(totals, ["lang"], [F.desc("count"), "gram"], size)
-        ranked = leading.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "gram")))["gram"])
-        profiles = ranked.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-        if len(profiles) > MAX_LANGUAGES:
-            raise ValueError(f"{label} has more than {MAX_LANGUAGES} values")
-        return cls(dict(profiles), size)
+        grams = F.sort_array(F.collect_list(F.struct("place", "gram")))["gram"]
+        return cls(materialize(leading.groupBy("lang").agg(grams.alias("grams"))), size)
 
-    def identify(self, text: Column | str) -> Column:
-        """``lang, score, lead``: the nearest language, how near it is, and how far ahead of the next.
-
-        The score is 1 minus the distance as a share of the greatest possible, and the lead is a difference of scores.
-        Of equally near languages the first by name wins. A text that is null or has no letter is ``und`` with score
-        and lead 0, as is every text if no language was learned.
-        """
-
-        @F.arrow_udf("lang string, score double, lead double")
-        def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            matcher = _Matcher(self)
-            for texts in batches:
-                verdicts = [matcher.nearest(body.as_py() or "") for body in texts]
-                yield pa.array(verdicts, _VERDICT)
-
-        return nearest(text)
+    def slices(self) -> Iterator[dict[str, list[int]]]:
+        """The profiles in name order, a bounded number at a time; one empty slice if there are none."""
+        at_once, remaining = LANGUAGES_AT_ONCE.of(self.profiles.sparkSession), self.profiles
+        while len(some := remaining.orderBy("lang").take(at_once + 1)) > at_once:
+            yield dict(some[:-1])
+            remaining = self.profiles.where(F.col("lang") >= some[-1].lang)
+        yield dict(some)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles, text: str = "text") -> DataFrame:
-    """Add ``language``, the verdict of ``profiles.identify`` on each whole text, replacing any column of that name.
+    """Add ``language``, replacing any column of that name: each whole text's nearest ``lang``, ``score`` and ``lead``.
 
-    Every row is answered alone, so repeated rows stay and no rows give no rows.
+    The score is 1 minus the distance as a share of the greatest possible, and the lead is its margin over the next
+    language's score. Of equally near languages, of which there may be any number, the first by name wins. A text that
+    is null or has no letter is ``und`` with score and lead 0, as is every text if no language was learned. Every row is
+    answered alone, so repeated rows stay and no rows give no rows.
     """
-    return docs.withColumn("language", profiles.identify(text))
+    return unboxed(_with_verdicts(docs, profiles, text), "language")
 
 
 def keep_identified(
     docs: DataFrame, profiles: LanguageProfiles, min_score: float, min_lead: float, text: str = "text"
 ) -> DataFrame:
     """The documents whose verdict exceeds both bounds. Texts without letters, and ties between languages, never do."""
-    verdict = profiles.identify(text)
-    return docs.where((verdict["score"] > min_score) & (verdict["lead"] > min_lead))
+    is_clear = (F.col("language.score") > min_score) & (F.col("language.lead") > min_lead)
+    return unboxed(_with_verdicts(docs, profiles, text).where(is_clear))
+
+
+def _with_verdicts(docs: DataFrame, profiles: LanguageProfiles, text: str) -> DataFrame:
+    """The ``boxed`` rows with their ``language``. They are stored between slices, so no plan holds more than one."""
+    slices, stored = profiles.slices(), IterationState()
+    rows = boxed(docs, best=_nearest(next(slices), profiles.size, F.col(text)))
+    best, rival = F.col("best"), F.col("rival")
+    runner_up = F.greatest(best["next_score"], rival["next_score"], F.least(best["score"], rival["score"]))
+    winner = F.when(rival["score"] > best["score"], rival).otherwise(best).withField("next_score", runner_up)
+    for some in slices:
+        rows = stored.advance(rows).withColumn("rival", _nearest(some, profiles.size, F.col(ROW)[text]))
+        rows = rows.select(ROW, winner.alias("best"))
+    lang, lead = F.coalesce(best["lang"], F.lit(UNDETERMINED)), best["score"] - best["next_score"]
+    return rows.withColumn("language", F.struct(lang.alias("lang"), best["score"].alias("score"), lead.alias("lead")))
+
+
+def _nearest(profiles: dict[str, list[int]], size: int, text: Column) -> Column:
+    @F.arrow_udf("lang string, score double, next_score double")
+    def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = _Matcher(profiles, size)
+        for texts in batches:
+            yield pa.array([matcher.nearest(body.as_py() or "") for body in texts], _VERDICT)
+
+    return nearest(text)
 
 
 class _Matcher:
     """The profiles as a table with a row per n-gram and a column per language."""
 
-    def __init__(self, learned: LanguageProfiles):
-        self._size = learned.size
-        self._languages = sorted(learned.profiles)
+    def __init__(self, profiles: dict[str, list[int]], size: int):
+        self._size = size
+        self._languages = sorted(profiles)
         self._is_letter = letter_table()
         # The last row, beyond every n-gram, stands for those that are in no profile.
-        self._grams = np.unique(np.concatenate([*learned.profiles.values(), [np.iinfo(np.int64).max]]))
+        self._grams = np.unique(np.concatenate([*profiles.values(), [np.iinfo(np.int64).max]]))
         # A missing n-gram gets a rank so far away that it always costs the most.
         self._ranks = np.full((len(self._grams), len(self._languages)), 2 * self._size, np.int32)
         for column, language in enumerate(self._languages):
-            profile = learned.profiles[language]
+            profile = profiles[language]
             self._ranks[np.searchsorted(self._grams, profile), column] = np.arange(len(profile))
 
-    def nearest(self, text: str) -> tuple[str, float, float]:
+    def nearest(self, text: str) -> tuple[str | None, float, float]:
         grams, counts = ngram_counts(text, self._is_letter)
         if not len(grams) or not self._languages:
-            return UNDETERMINED, 0.0, 0.0
+            return None, 0.0, 0.0
         profile = grams[np.argsort(-counts, kind="stable")[: self._size]]
         rows = np.searchsorted(self._grams, profile)
         ranks = self._ranks[np.where(self._grams[rows] == profile, rows, -1)]
         distances = np.minimum(np.abs(ranks - np.arange(len(profile))[:, None]), self._size).sum(axis=0)
         *_, second, best = sorted([0.0, *1 - distances / (len(profile) * self._size)])
-        return self._languages[distances.argmin()], best, best - second
+        return self._languages[distances.argmin()], best, second
 
 
 def _prefixes(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,11 @@
+import random
+import string
 from collections import Counter
 from zlib import crc32
 
-import pytest
-
 from lectern.llm import language, queries
-from lectern.llm.language import PROFILE_SIZE, LanguageProfiles
+from lectern.llm.language import LANGUAGES_AT_ONCE, PROFILE_SIZE, LanguageProfiles
+from lectern.session import session_settings
 from tests.llm.corpus import Doc, docs_frame, sample_docs, with_clashes
 from tests.support import assert_same_rows
 
@@ -60,11 +61,26 @@ def test_ties_other_scripts_and_clashing_columns(spark):
     assert_same_rows(language.keep_identified(rows, profiles, 0.0, 0.0), rows.where("doc_id = 2"))
 
 
-def test_nothing_or_too_much_to_learn(spark, monkeypatch):
+def test_nothing_to_learn(spark):
     nothing, two = docs_frame(spark, []), docs_frame(spark, [Doc(1, "a", "x"), Doc(2, "b", "y")])
     ignorant = LanguageProfiles.learn(nothing)
     assert language.identify_languages(nothing, ignorant).collect() == []
     assert_same_rows(language.identify_languages(two, ignorant).select("language.*"), [("und", 0.0, 0.0)] * 2)
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
-    with pytest.raises(ValueError, match="more than 1"):
-        LanguageProfiles.learn(two)
+
+
+def test_more_languages_than_travel_at_once_equal_the_definition(spark, write_docs):
+    dice = random.Random(0)
+    alphabets = {f"l{n}": [*dice.sample(string.ascii_lowercase, 5), " "] for n in range(300)}
+    docs = [Doc(n, "".join(dice.choices(alphabets[name], k=20)), name) for n, name in enumerate([*alphabets] * 3)]
+    languages = profiles_of([doc for doc in docs if not is_held_out(doc)])
+    assert len(languages) > LANGUAGES_AT_ONCE.default
+    expected = [(doc.doc_id, is_held_out(doc), *nearest(doc.text, languages)[:2]) for doc in docs]
+    assert_same_rows(queries.language_predictions(spark, write_docs(docs)), expected)
+
+
+def test_ties_and_leads_hold_across_slices(spark):
+    docs = [Doc(1, "aba", "y"), Doc(2, "aba", "x"), Doc(3, "да нет", "ru"), Doc(4, "abc", "z"), Doc(5, None, None)]
+    rows = docs_frame(spark, docs)
+    with session_settings(spark, {LANGUAGES_AT_ONCE.name: 1}):
+        verdicts = language.identify_languages(rows, LanguageProfiles.learn(rows)).select("doc_id", "language.*")
+    assert_same_rows(verdicts, [(doc.doc_id, *nearest(doc.text, profiles_of(docs))) for doc in docs])
