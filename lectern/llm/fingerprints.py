@@ -25,8 +25,9 @@ _PEELING_ROUNDS = 24
 
 
 def paragraph_digests(text: Column | str) -> Column:
-    """A 64-bit digest for each non-empty line. Repeats of a line get digests of their own."""
-    hashes = F.transform(F.array_remove(F.split(or_empty(text), "\n"), ""), lambda paragraph: F.xxhash64(paragraph))
+    """A 64-bit digest for each non-empty line, ended by LF, CR or both. Repeats of a line get digests of their own."""
+    lines = F.split(F.replace(or_empty(text), F.lit("\r"), F.lit("\n")), "\n")
+    hashes = F.transform(F.array_remove(lines, ""), lambda paragraph: F.xxhash64(paragraph))
 
     def told_apart(repeats: Column) -> Column:
         return F.transform(repeats, lambda digest, n: F.when(n == 0, digest).otherwise(F.xxhash64(digest, n)))

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -23,7 +24,7 @@ def paragraphs(numbers) -> str:
 
 
 def counted(text: str | None) -> Counter:
-    return Counter(filter(None, (text or "").split("\n")))
+    return Counter(filter(None, re.split("[\r\n]", text or "")))
 
 
 def digests(lines) -> list[int]:
@@ -63,6 +64,12 @@ def test_fingerprints_are_short_and_equal_just_for_equal_paragraphs(spark, docs)
     assert all(0 < len(printed) < 3 * WIDTH * 45 for _, printed in pairs)
 
 
+def test_line_ends_and_blank_lines_make_no_likeness(spark):
+    pairs = [("a\r\n\r\nb\r\n", "c\r\n\r\nd\r\n"), ("a\r\n\r\nb\rc", "a\nb\nc\n")]
+    compared = compare_versions(frame(spark, PAIRS, pairs), "old", "new").collect()
+    assert {(old, new): found.likeness for old, new, found in compared} == dict(zip(pairs, [0, 1]))
+
+
 def test_other_columns_pass_and_no_rows_give_none(spark):
     rows = with_clashes(frame(spark, PAIRS, [("a", "b")]), "difference", "cells", "digests", "x")
     compared = compare_versions(rows, "old", "new")
