@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter by language, deduplicate, mask, mix and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, works on all rows of ``docs`` and learns only from them. All but the last
-return the columns that they were given. No rows give no rows.
+return the columns that they were given, whatever these are called. Texts of any length are taken whole, and no rows
+give no rows.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm import bpe, language, pii, recipe, simhash
+from lectern.llm.ordering import with_stored_position
 from lectern.llm.tables import load_documents
 from lectern.session import build_session
 from lectern.sources.outputs import publish_table
@@ -22,7 +24,8 @@ from lectern.sources.tables import spread
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are clearly in one labelled language. Null, empty, letterless and evenly mixed ones go.
 
-    A document's own label plays no part in its fate. If no document has a label, none is recognised.
+    A document's own label plays no part in its fate. If no document has a label, none is recognised. Long texts are
+    judged whole, repeated rows share their fate, and further columns pass unchanged.
     """
     docs = spread(docs)
     profiles = language.LanguageProfiles.learn(docs)
@@ -30,23 +33,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies, near copies and repeated rows: that with the smallest id, null last."""
+    """Keep one row of each group of copies, near copies and repeated rows: that with the smallest id, null last.
+
+    Null and empty texts are copies of each other. Long texts are hashed whole, and further columns pass unchanged.
+    """
     return simhash.drop_near_duplicates(spread(docs), recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers by tags and bring ``n_chars`` up to date. All rows stay, and a null text stays null."""
+    """Replace identifiers by tags and bring ``n_chars`` up to date. All rows stay, and a null text stays null.
+
+    Long texts are searched whole, repeated rows are masked alike, and further columns pass unchanged.
+    """
     return pii.redact_pii(spread(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that the sources meet their targets. Those without words go."""
+    """Repeat or leave out whole documents so that the sources meet their targets. Those without words go.
+
+    The rows come in the order of the schedule. A null source is a source of its own, repeated rows are documents of
+    their own, a long text is never cut, and further columns stay with their row.
+    """
     return recipe.mixture(docs).documents(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids`` and their number; null and empty texts have none."""
-    encoded = bpe.encode_documents(spread(docs), recipe.encoding())
+    """Replace each row's whole text by ``token_ids`` and ``n_tokens``; null and empty texts have none.
+
+    ``position`` numbers the rows in the order in which they were stored, so that a trainer that sorts by it reads the
+    schedule of the mix. All rows stay. Further columns pass unchanged, unless they have one of these three names.
+    """
+    encoded = bpe.encode_documents(spread(with_stored_position(docs, "position")), recipe.encoding())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 

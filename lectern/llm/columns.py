@@ -21,7 +21,7 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def identity(*names: str) -> Column:
+def identity(*names: Column | str) -> Column:
     """``identity``: these columns and the hash of ``text``, by which a decision on narrow rows finds its document.
 
     It is a string because a struct that was stored is cast before a join, which would shuffle the texts once more.
@@ -29,6 +29,6 @@ def identity(*names: str) -> Column:
     return F.to_json(F.struct(*names, F.xxhash64("text").alias("text"))).alias("identity")
 
 
-def by_identity(docs: DataFrame, *names: str) -> DataFrame:
+def by_identity(docs: DataFrame, *names: Column | str) -> DataFrame:
     """One ``boxed`` row for each ``identity``."""
     return boxed(docs, identity=identity(*names)).dropDuplicates(["identity"])

@@ -69,13 +69,14 @@ class Mixture:
     def documents(self, docs: DataFrame) -> DataFrame:
         """The mixed rows themselves, once per epoch that takes them, in the order of the schedule.
 
-        Texts stay whole: the one document in which a source's stream ends counts if half of it is taken. Rows with
-        the same id, source and text stand in for each other.
+        Texts stay whole: the one document in which a source's stream ends counts if half of it is taken. ``docs`` are
+        the rows that were mixed, with the same columns.
         """
         opening = F.min(F.struct("slot", "place")).alias("opening")
         turns = self.pieces.groupBy("member", "epoch").agg(F.sum("words").alias("words"), opening)
         turns = turns.join(self.members, "member").where("2 * words >= size").select("identity", "opening")
-        return unboxed(by_identity(docs, "doc_id", "source").join(materialize(turns), "identity").orderBy("opening"))
+        rows = by_identity(docs, "doc_id", _other_columns())
+        return unboxed(rows.join(materialize(turns), "identity").orderBy("opening"))
 
 
 def mix(
@@ -93,18 +94,18 @@ def mix(
     the others by weight. Each source gives its target to the nearest word. ``size`` is the word count by default.
 
     A null source is a source of its own. Null and empty texts have size 0 and are never taken, and long ones fill
-    many blocks. Repeated rows and rows without an id are documents like any other. Further columns are ignored, and
-    no rows give an empty mix. The same rows and seed give the same mix on any cluster.
+    many blocks. Repeated rows and rows without an id are documents like any other. Further columns only tell rows
+    apart, and no rows give an empty mix. The same rows and seed give the same mix on any cluster.
     """
     members = docs.select(
         F.monotonically_increasing_id().alias("member"),
         "doc_id",
         "source",
-        identity("doc_id", "source"),
+        identity("doc_id", _other_columns()),
         # Never null, so that it can be joined on, and sorted like the source with null last.
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias("stream"),
         F.zeroifnull(word_count("text") if size is None else size).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"),
+        F.struct(F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), _other_columns()).alias("lot"),
     )
     members = materialize(members)
     sources = members.groupBy("stream", "source").agg(F.sum("size").alias("source_size"))
@@ -150,6 +151,10 @@ def schedule(shares: DataFrame) -> DataFrame:
     return with_total_before(drawn, "block", F.lit(1), ["stream"], ["slot"])
 
 
+def _other_columns() -> Column:
+    return F.xxhash64(F.to_json(F.struct("*").dropFields("text"))).alias("others")
+
+
 def _pieces(members: DataFrame, quotas: DataFrame, epochs: int, block_size: int) -> DataFrame:
     """Lay each stream out up to its quota, and cut its documents where blocks end."""
     shuffled = members.where("size > 0").select("member", "stream", "size", "lot")

@@ -6,10 +6,14 @@ the ranges before it, so no task sees more than a small part of any key. The cut
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lectern.llm.columns import boxed, unboxed
+from lectern.operators.joins import lookup_join
 from lectern.session import shuffle_partitions
+from lectern.sources.scratch import materialize
 
 RANGE = "_range"
 _RANGES_PER_PARTITION = 16
@@ -40,6 +44,23 @@ def with_total_before(rows: DataFrame, name: str, amount: Column, key: list[str]
     return ranged.select(*rows.columns, (opening + F.zeroifnull(F.sum(amount).over(earlier))).alias(name))
 
 
+def with_stored_position(table: DataFrame, name: str) -> DataFrame:
+    """Add each row's place, from 0, in a Parquet table that was written in order, replacing any column of that name.
+
+    A scan packs files as it likes, but their names and the rows' places in them still tell the order, at no shuffle.
+    Rows that are not read from one table are written first.
+    """
+    try:
+        origin = table.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_stored_position(materialize(table), name)
+    rows = boxed(table, file=origin["file_path"], at=origin["row_index"])
+    # A longer name has a longer number in it.
+    files = materialize(rows.groupBy("file", F.length("file").alias("digits")).agg(F.max("at").alias("last")))
+    starts = materialize(with_total_before(files, "start", F.col("last") + 1, [], ["digits", "file"]))
+    return unboxed(lookup_join(rows, starts, ["file"]).withColumn(name, F.col("start") + F.col("at")), name)
+
+
 class _Cuts:
     """A few cuts per shuffle partition, whatever the number of rows. They enter plans as one constant array."""
 

@@ -1,13 +1,14 @@
 from collections import Counter
-from itertools import cycle
+from itertools import count, cycle
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lectern.llm import queries, recipe
 from lectern.llm.mixing import mix, weights_by_name
 from tests.llm.corpus import Doc, docs_frame, prose, runs_python, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def size_of(doc: Doc) -> int:
@@ -59,6 +60,31 @@ def test_blocks_are_full_and_every_prefix_of_the_schedule_has_the_weights(spark)
         assert ((blocks.source == name).cumsum() - due).abs().max() < 5
 
 
+def test_slots_and_words_equal_a_schedule_laid_out_word_by_word(spark):
+    docs = [Doc(n, prose(n, 1 + n % 23), source="aabc"[n % 4]) for n in range(120)]
+    rows = docs_frame(spark, docs)
+    mixture = mix(rows, weights_by_name({"a": 1, "b": 4, "c": 2}), budget=1.2, max_epochs=2, block_size=8)
+    lots, blocks = dict(rows.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text")).collect()), {}
+    for source, target in sorted(mixture.sources.select("source", "target").collect()):
+        shuffled = sorted((doc for doc in docs if doc.source == source), key=lambda doc: lots[doc.doc_id])
+        words = ([doc.doc_id for doc in shuffled for _ in range(size_of(doc))] * 2)[: round(target)]
+        blocks[source] = [words[at : at + 8] for at in range(0, len(words), 8)]
+    owners, expected = [source for source in blocks for _ in blocks[source]], Counter()
+    for slot in count():
+        point = sum(int(bit) / 2**place for place, bit in enumerate(reversed(f"{slot:b}"), 1))
+        if (part := int(point * 2 ** (len(owners) - 1).bit_length())) < len(owners):
+            expected.update((slot, doc_id) for doc_id in blocks[owners[part]].pop(0))
+        if not any(blocks.values()):
+            break
+    filled = mixture.pieces.join(mixture.members, "member").groupBy("slot", "doc_id").sum("words")
+    assert_same_rows(filled, [(*place, words) for place, words in expected.items()])
+
+
+def test_rows_that_differ_only_in_a_further_column_keep_it(spark):
+    rows = frame(spark, "doc_id long, text string, source string, url string", [(1, "a b", "x", url) for url in "uv"])
+    assert_same_rows(mix(rows, weights_by_name({"x": 1}), budget=2, max_epochs=2).documents(rows), rows.union(rows))
+
+
 def test_mixed_documents_are_whole_rows_repeated_by_epoch(spark):
     docs = [*[Doc(1, "a b", source="x")] * 2, Doc(None, "c", source="x"), Doc(3, "d", source=None), Doc(4, None)]
     rows = with_clashes(docs_frame(spark, docs), "identity", "opening", "row")

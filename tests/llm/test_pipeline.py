@@ -9,13 +9,15 @@ import pyarrow as pa
 import corpus_pipeline
 from lectern.llm import bpe, pii, recipe
 from lectern.llm.disguises import standard_transducers
+from lectern.llm.tables import load_documents
+from lectern.session import session_settings
 from lectern.sources.scratch import materialize
-from tests.llm.corpus import Doc, docs_frame, sample_docs, with_clashes
+from tests.llm.corpus import ODD_DOCS, Doc, docs_frame, sample_docs, with_clashes
 from tests.llm.graphs import smallest_reachable
 from tests.llm.test_language import nearest, profiles_of
 from tests.llm.test_mixing import size_of, sizes_and_targets
 from tests.llm.test_simhash import slow_simhash, within
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, docs, small_tables):
@@ -57,4 +59,34 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, docs, small_tables):
 
 def test_an_empty_corpus_passes_through_all_stages(spark, write_docs):
     result = corpus_pipeline.run(spark, write_docs([]))
-    assert result.collect() == [] and result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
+    assert result.collect() == []
+    assert result.columns == ["doc_id", "lang", "source", "n_chars", "position", "token_ids", "n_tokens"]
+
+
+def test_the_encoded_table_keeps_the_order_of_the_schedule(spark, docs_dir):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        mixed = corpus_pipeline.mix_sources(spark, load_documents(spark, docs_dir), docs_dir)
+        stored = materialize(mixed)
+    encoded = corpus_pipeline.encode_tokens(spark, stored, docs_dir).select("position", "doc_id")
+    assert len(stored.inputFiles()) > 1
+    assert_same_rows(encoded, enumerate(row.doc_id for row in mixed.collect()))
+
+
+def test_each_stage_alone_on_awkward_rows(spark):
+    rows = with_clashes(docs_frame(spark, ODD_DOCS), "row", "identity", "best", "spans", "others", "file", "_metadata")
+
+    def left_by(stage) -> Counter:
+        result = stage(spark, rows, "")
+        assert result.columns == rows.columns
+        return Counter(Doc(*row[:5]) for row in rows_of(result) if set(row[5:]) == {"mine"})
+
+    worded = Counter(doc for doc in ODD_DOCS if size_of(doc))
+    assert left_by(corpus_pipeline.keep_known_languages) <= worded
+    assert left_by(corpus_pipeline.drop_near_duplicates) == Counter([*worded, ODD_DOCS[2]])
+    measured = [doc._replace(n_chars=None if doc.text is None else len(doc.text)) for doc in ODD_DOCS]
+    assert left_by(corpus_pipeline.mask_personal_data) == Counter(measured)
+    assert worded <= left_by(corpus_pipeline.mix_sources) <= worded + worded
+    encoded = corpus_pipeline.encode_tokens(spark, rows, "").collect()
+    assert sorted(row.position for row in encoded) == list(range(len(ODD_DOCS)))
+    expected = Counter((doc.doc_id, bool(doc.text), "mine") for doc in ODD_DOCS)
+    assert Counter((row.doc_id, row.n_tokens > 0, row.file) for row in encoded) == expected
