@@ -41,7 +41,7 @@ _FINDINGS = "node long, root long, links long"
 class IndexOptions:
     # The quantiser is fitted on at most this many numbers, which is 65,536 vectors of 64. All vectors are indexed.
     sample_values: int = 1 << 22
-    # How far to probe; see ``Quantizer.route``. Three deviations find over 99% of the links, and infinity all.
+    # How far to probe; see ``Quantizer.route``. Three deviations find some 97% of clustered links, and infinity all.
     deviations: float = 3.0
 
 

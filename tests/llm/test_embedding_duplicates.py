@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from lectern.llm import queries
@@ -10,7 +11,7 @@ from lectern.session import session_settings
 from lectern.sources.scratch import materialize
 from tests.llm.corpus import with_clashes
 from tests.llm.graphs import smallest_reachable
-from tests.support import assert_same_rows, frame, table_rows
+from tests.support import arrow_table, assert_same_rows, frame, table_rows
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -32,10 +33,14 @@ def brute_force(ids: list[int], vectors: np.ndarray) -> list[tuple]:
     return [(n, int(links), name, n == name) for n, links, name in zip(ids, linked.sum(axis=1), names)]
 
 
-def test_sample_vectors_equal_brute_force(spark, small_tables):
-    rows = table_rows(small_tables, "embeddings")
-    expected = brute_force([row.vec_id for row in rows], np.array([row.embedding for row in rows]))
-    assert_same_rows(queries.embedding_groups(spark, small_tables), expected)
+def test_sample_vectors_with_planted_links_equal_brute_force(spark, small_tables, tmp_path):
+    dice, sample = np.random.default_rng(0), np.array([row.embedding for row in table_rows(small_tables, "embeddings")])
+    planted = turned(dice, unit(sample[[*range(20)] * 3]), dice.choice([0.9, 0.995, 0.999], 60))
+    vectors = np.vstack([sample, planted])
+    pq.write_table(arrow_table(VECTORS, enumerate(vectors.tolist())), tmp_path / "embeddings.parquet")
+    expected = brute_force(list(range(len(vectors))), vectors)
+    assert sum(links for _, links, _, _ in expected) > 100
+    assert_same_rows(queries.embedding_groups(spark, str(tmp_path)), expected)
 
 
 def test_probing_all_reachable_lists_is_exact_through_crowds_and_copies(spark):

@@ -80,6 +80,29 @@ def test_disguised_identifiers_map_back_to_their_characters(kind, disguise):
     assert pii.mask(text, spans) == f"{before}<{kind.upper()}>; nine lives"
 
 
+def test_generated_disguises_are_found_where_they_were_put():
+    dice, names = random.Random(0), "zero one two three four five six seven eight nine".split()
+    wide = {char: [char, chr(ord(char) + 0xFEE0)] for char in "0123456789abcdefghijklmnopqrstuvwxyz"}
+    masks = wide | {"@": [" [at] ", "(AT)", "&#64;", "%40"], ".": [" dot ", "[.]", " (dot) ", "&period;"]}
+
+    def disguised(plain: str) -> str:
+        return "".join(dice.choice(masks.get(char, [char])) for char in plain)
+
+    for _ in range(300):
+        digits = "".join(dice.choices("0123456789", k=10))
+        identifiers = {
+            "email": disguised(f"{''.join(dice.choices('bcfgh', k=6))}@example.org"),
+            "ip": disguised(".".join(str(dice.randrange(256)) for _ in range(4))),
+            "phone": "plus " + " ".join(names[int(digit)] for digit in digits),
+        }
+        text, expected = "", []
+        for kind in dice.sample(list(identifiers), 3):
+            text += dice.choice(["é; ", "\N{GRINNING FACE}\N{ZERO WIDTH SPACE}; ", "&#38; so; "])
+            expected.append((kind, len(text), len(text) + len(identifiers[kind]), True))
+            text += identifiers[kind] + "; "
+        assert pii.find_spans(text, TRANSDUCERS) == expected
+
+
 def test_numbers_that_run_into_each_other_are_told_apart():
     text = "call +1 (202) 555-0143 4242424242424242 192.0.2.7 4242 4242 4242 4242 now"
     assert pii.mask(text, pii.find_spans(text, TRANSDUCERS)) == "call <PHONE> <CARD> <IP> <CARD> now"
