@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.functions.terms import Analyzer, stem, stop_entries
+from lectern.functions.porter_sql import stem
+from lectern.functions.terms import Analyzer, stop_entries
 from lectern.functions.text import tokens
 from lectern.operators.joins import lookup_join
 

@@ -1,8 +1,8 @@
 """From tokens to *terms*: drop stop words, lower-case, stem.
 
-Spark has no stemmer, so this is the one place where text goes through Python. It does so in Arrow batches,
-and each distinct token of a batch is stemmed once. A stop list that fits a broadcast is applied in the same
-step. A larger one is joined, with the frequent words salted.
+Tokens that are rows of their own, as a vocabulary is, never leave the JVM. Whole articles repeat their tokens so often
+that it pays to send them through Python in Arrow batches, where each distinct token of a batch is stemmed once and a
+stop list that fits a broadcast is applied in the same step. A larger list is joined, with the frequent words salted.
 """
 
 from collections.abc import Callable
@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from lectern.functions import porter
 from lectern.functions.batches import python_values
+from lectern.functions.porter_sql import stem
 from lectern.functions.text import strip
 from lectern.operators.joins import Lookup
 from lectern.session import BROADCAST_BYTES
@@ -44,6 +45,8 @@ class Analyzer:
     stop_set: Broadcast | None = None
     stop_table: Lookup | None = None
     caseless: bool = False
+    # Either way, its ``word`` column for joins.
+    stop_words: Lookup | None = None
 
     @classmethod
     def from_lines(cls, stop_lines: DataFrame, caseless: bool = False) -> "Analyzer":
@@ -52,16 +55,18 @@ class Analyzer:
         entries, room = stop_entries(stop_lines).select(_as_listed("word", caseless)), max(BROADCAST_BYTES.of(spark), 0)
         words = [word for (word,) in entries.take(room // _ENTRY_OVERHEAD_BYTES + 1)]
         if sum(len(word) + _ENTRY_OVERHEAD_BYTES for word in words) <= room:
-            return cls(stop_set=spark.sparkContext.broadcast(frozenset(words)), caseless=caseless)
-        table = materialize(entries.distinct().withColumn("is_stop", F.lit(True)))
-        return cls(stop_table=Lookup(table, fits_broadcast=False), caseless=caseless)
+            stop_set = spark.sparkContext.broadcast(frozenset(words))
+            return cls(stop_set=stop_set, caseless=caseless, stop_words=Lookup(entries, fits_broadcast=True))
+        table = Lookup(materialize(entries.distinct().withColumn("is_stop", F.lit(True))), fits_broadcast=False)
+        return cls(stop_table=table, caseless=caseless, stop_words=table)
 
     def with_term(self, rows: DataFrame) -> DataFrame:
         """Replace ``token`` by its ``term``, and drop the rows of stop words."""
-        if self.stop_table:
-            spelled = materialize(rows.select("*", _as_listed("token", self.caseless)))
-            rows = self.stop_table.join(spelled, ["word"], "left_anti").drop("word")
-        return rows.withColumn("term", _map_strings("token", self._rule())).drop("token").where("term IS NOT NULL")
+        if self.stop_words:
+            spelled = rows.select("*", _as_listed("token", self.caseless))
+            spelled = spelled if self.stop_words.fits_broadcast else materialize(spelled)
+            rows = self.stop_words.join(spelled, ["word"], "left_anti").drop("word")
+        return rows.withColumn("term", stem(F.lower("token"))).drop("token")
 
     def with_terms(self, rows: DataFrame) -> DataFrame:
         """Replace the array ``tokens`` by ``terms``, in which stop words are null."""
@@ -88,24 +93,10 @@ class Analyzer:
         return terms_of
 
 
-def stem(word: Column | str) -> Column:
-    """The Porter stem of a lower-case word."""
-    return _map_strings(word, lambda words: list(map(porter.stem, words)))
-
-
 def _as_listed(token: str, caseless: bool) -> Column:
     return (F.lower(token) if caseless else F.col(token)).alias("word")
 
 
-def _map_strings(column: Column | str, rule: Rule) -> Column:
-    @F.arrow_udf(StringType())
-    def stemmed(strings: pa.Array) -> pa.Array:
-        return _once_per_value(strings, rule)
-
-    # The flag keeps the optimizer from repeating the call inside a filter on its result.
-    return stemmed.asNondeterministic()(column)
-
-
 def _map_elements(column: Column | str, rule: Rule) -> Column:
     @F.arrow_udf(ArrayType(StringType()))
     def stemmed(arrays: pa.Array) -> pa.Array:

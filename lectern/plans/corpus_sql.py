@@ -1,6 +1,10 @@
 """The corpus queries as DuckDB SQL, written for clarity and sharing no logic with the Spark code."""
 
-from lectern.functions.porter import DERIVED_SUFFIXES, DOUBLE_SUFFIXES, FINAL_SUFFIXES
+# The rules of steps 2, 3 and 4 of Porter's paper, as suffix>replacement.
+_STEP_2 = """ational>ate tional>tion enci>ence anci>ance izer>ize bli>ble alli>al entli>ent eli>e ousli>ous ization>ize
+    ation>ate ator>ate alism>al iveness>ive fulness>ful ousness>ous aliti>al iviti>ive biliti>ble logi>log"""
+_STEP_3 = "icate>ic ative> alize>al iciti>ic ical>ic ful> ness>"
+_STEP_4 = "al> ance> ence> er> ic> able> ible> ant> ement> ment> ent> ion> ou> ism> ate> iti> ous> ive> ize>"
 
 _BLANK = r"\s\x{0B}\x{85}\p{Z}"
 # DuckDB's regular expressions have no back-references, so runs of symbols are cut where the symbol changes.
@@ -37,7 +41,8 @@ def _ends_cvc(word: str) -> str:
     return f"({_shape(word)} LIKE '%cvc' AND NOT regexp_matches({word}, '[wxy]$'))"
 
 
-def _suffix_step(source: str, table: dict[str, str], least: int) -> str:
+def _suffix_step(source: str, rules: str, least: int) -> str:
+    table = dict(rule.split(">") for rule in rules.split())
     cases = " ".join(f"WHEN '{old}' THEN '{new}'" for old, new in table.items())
     return f"""(
         SELECT token, CASE WHEN tail != '' AND {_measure("head")} >= {least}
@@ -67,9 +72,9 @@ def _stems(lowered_tokens: str) -> str:
         final_y AS MATERIALIZED (
             SELECT token, CASE WHEN w LIKE '%y' AND {_shape("w[:-2]")} LIKE '%v%' THEN w[:-2] || 'i' ELSE w END AS w
             FROM participle),
-        doubled AS MATERIALIZED {_suffix_step("final_y", DOUBLE_SUFFIXES, 1)},
-        derived AS MATERIALIZED {_suffix_step("doubled", DERIVED_SUFFIXES, 1)},
-        bare AS MATERIALIZED {_suffix_step("derived", FINAL_SUFFIXES, 2)},
+        doubled AS MATERIALIZED {_suffix_step("final_y", _STEP_2, 1)},
+        derived AS MATERIALIZED {_suffix_step("doubled", _STEP_3, 1)},
+        bare AS MATERIALIZED {_suffix_step("derived", _STEP_4, 2)},
         final_e AS MATERIALIZED (
             SELECT token, CASE WHEN w LIKE '%e' AND ({_measure("w[:-2]")} > 1
                                     OR {_measure("w[:-2]")} = 1 AND NOT {_ends_cvc("w[:-2]")})

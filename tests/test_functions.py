@@ -1,12 +1,15 @@
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from lectern.functions import porter, text, values
+from lectern.corpus import counts
+from lectern.functions import porter, porter_sql, text, values
 from lectern.functions.terms import Analyzer
+from lectern.plans.inputs import load_analyzer, load_articles
 from lectern.session import BROADCAST_BYTES, session_settings
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 
 # Words from Porter's paper with their stems after all steps, then cases for the revisions and for other scripts.
 STEMS = """
@@ -37,6 +40,22 @@ def test_porter_stems():
     assert {word: porter.stem(word) for word in expected} == expected
 
 
+def test_the_sql_stemmer_gives_the_same_stems(spark):
+    dice, expected = random.Random(0), dict(pair.split() for pair in STEMS.split(",")) | {None: None, "": ""}
+    suffixes = [*porter.DOUBLE_SUFFIXES, *porter.DERIVED_SUFFIXES, *porter.FINAL_SUFFIXES]
+    endings = "s ss sses ies eed ed ing y e ll at bl iz".split() * 4 + suffixes
+    for _ in range(60_000):
+        root = dice.choices("aeiyyybtslzwxé\N{SEEDLING}\n", k=dice.randrange(7))
+        word = "".join(root + dice.choices(endings, k=dice.randrange(4)))
+        expected[word] = porter.stem(word)
+    assert dict(zip(expected, evaluate(spark, porter_sql.stem, list(expected)))) == expected
+
+
+def test_word_counts_run_no_python(spark, small_tables):
+    plan = physical_plan(counts.word_counts(load_articles(spark, small_tables), load_analyzer(spark, small_tables)))
+    assert "Python" not in plan and "Arrow" not in plan
+
+
 @pytest.mark.parametrize(
     "function, cases",
     [
