@@ -37,12 +37,13 @@ def stop_word_hits(spark: SparkSession, articles: str, stop_words: str) -> None:
 
 def pairs(spark: SparkSession, articles: str, output: str, stop_words: str | None = None, distance: int = 1) -> None:
     """Write the 50 most frequent terms to OUTPUT/top_words and their co-occurrence pairs to OUTPUT/pairs."""
-    jobs.run_pairs(inputs.article_lines(spark, articles), inputs.analyzer(spark, stop_words), output, distance)
+    text = inputs.article_lines(spark, articles, distance)
+    jobs.run_pairs(text, inputs.analyzer(spark, stop_words), output, distance)
 
 
 def stripes(spark: SparkSession, articles: str, output: str, distance: int = 2, split_above: int | None = None) -> None:
     """Write every word with the counts of its neighbours, on several lines if it has more than SPLIT_ABOVE."""
-    jobs.write_stripes(inputs.article_lines(spark, articles), output, distance, split_above)
+    jobs.publish_stripes(inputs.article_lines(spark, articles, distance), output, distance, split_above)
 
 
 def document_frequency(spark: SparkSession, articles: str, output: str, stop_words: str | None = None) -> None:

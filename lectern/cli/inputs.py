@@ -8,6 +8,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.corpus.pieces import needs_pieces, read_pieces
 from lectern.functions.terms import Analyzer
 from lectern.grades.log_text import LogPaths, log_entries, read_log_files
 from lectern.grades.script_text import read_script_files
@@ -31,8 +32,13 @@ def articles(spark: SparkSession, path: str) -> DataFrame:
     return _table_or_text(spark, path, "focus_articles", read_documents)
 
 
-def article_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, body`` with a row per line of text, so that a file of any size is read by many tasks."""
+def article_lines(spark: SparkSession, path: str, distance: int = 2) -> DataFrame:
+    """``file_name, body`` with a row per line of text, so that a file of any size is read by many tasks.
+
+    Where a line could be too long for one task the rows are pieces, with neighbours right up to ``distance``.
+    """
+    if not _is_table(path) and needs_pieces(spark, path):
+        return read_pieces(spark, path, distance)
     return _table_or_text(spark, path, "focus_articles", read_lines).withColumnRenamed("line", "body")
 
 

@@ -37,7 +37,7 @@ def write_positional_index(articles: DataFrame, output: str, files: int | None =
     into words, so the index itself is never shuffled.
     """
     files = files or INDEX_FILES.of(articles.sparkSession)
-    arranged = articles.select("file_name", "body").repartition(files, positions.doc())
+    arranged = articles.repartition(files, positions.doc())
     index = positions.positional_index(arranged.sortWithinPartitions(positions.doc()))
     publish_lines(index, formats.index_line(), output)
     return formats.read_index(articles.sparkSession, output).select(index.columns)
@@ -72,8 +72,13 @@ def write_pairs(articles: DataFrame, top_words: str, output: str, distance: int
     return pairs
 
 
-def write_stripes(articles: DataFrame, output: str, distance: int = 2, split_above: int | None = None) -> DataFrame:
+def publish_stripes(articles: DataFrame, output: str, distance: int = 2, split_above: int | None = None) -> None:
     """Write one line per word: the word, a tab and its neighbour counts."""
+    publish_lines(cooccurrence.stripe_cells(articles, distance, split_above), formats.stripe_line(), output)
+
+
+def write_stripes(articles: DataFrame, output: str, distance: int = 2, split_above: int | None = None) -> DataFrame:
+    """``publish_stripes`` for callers that also need the stripes as maps, at the price of storing them once more."""
     # The whole vocabulary overflows Parquet's dictionaries, so building them would only cost time.
     plain = {"parquet.enable.dictionary": "false"}
     cells = materialize(cooccurrence.stripe_cells(articles, distance, split_above), **plain)
@@ -147,7 +152,7 @@ def run_chain(
             "top_words": partial(write_top_words, articles, analyzer),
             "cooccurrence_pairs": partial(write_pairs, articles, f"{output}/top_words"),
         },
-        {"cooccurrence_stripes": partial(write_stripes, articles)},
+        {"cooccurrence_stripes": partial(publish_stripes, articles)},
         {
             "document_frequency": partial(write_document_frequency, articles, analyzer, by_line=by_line),
             "tfidf_rarest_terms": partial(write_tfidf, focus, analyzer, f"{output}/document_frequency"),
@@ -161,7 +166,7 @@ def run_chain(
     )
 
 
-def _run_unfinished(output: Location, jobs: dict[str, Callable[[str], DataFrame]]) -> None:
+def _run_unfinished(output: Location, jobs: dict[str, Callable[[str], object]]) -> None:
     for name, job in jobs.items():
         if not is_finished(output / name):
             job((output / name).path)

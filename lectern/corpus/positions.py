@@ -7,6 +7,7 @@ time at which the article was written.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lectern.corpus.pieces import is_pieces
 from lectern.functions.text import before, lines, words
 from lectern.functions.values import serial_number
 
@@ -29,8 +30,11 @@ def article_lines(articles: DataFrame) -> DataFrame:
 
 def positional_index(articles: DataFrame) -> DataFrame:
     """``pos, doc, word`` for every word as written; ``pos`` restarts at 0 on each line. Nothing is shuffled."""
-    by_line = articles.select(doc(), "body").select("doc", F.explode(lines("body")).alias("line"))
-    return by_line.select("doc", F.posexplode(words("line")).alias("pos", "word")).select("pos", "doc", "word")
+    named = articles.select(doc(), "body", "first_pos" if is_pieces(articles) else F.lit(0).alias("first_pos"))
+    by_line = named.select("doc", "first_pos", F.posexplode(lines("body")).alias("line_no", "line"))
+    opening = F.when(F.col("line_no") == 0, F.col("first_pos")).otherwise(0).alias("opening")
+    placed = by_line.select("doc", opening, F.posexplode(words("line")).alias("at", "word"))
+    return placed.selectExpr("opening + at AS pos", "doc", "word")
 
 
 def latest_word_by_position(index: DataFrame) -> DataFrame:
