@@ -1,88 +1,114 @@
-"""The most similar corpus articles for each focus article, by cosine.
+"""The most similar corpus articles for each focus article, by cosine, exactly.
 
-Pairing all articles that share a term is quadratic, since common terms are in most of them. Instead each term
-offers only its *champions*, the articles in which it weighs most. Their partial scores give a shortlist, which is
-then scored exactly. Two checks keep the loss small. Every focus article is held against what its leading terms could
-still add below the ends of their lists, and is searched deeper until that is too little to matter. What the many
-faint terms add is measured against an exhaustive search for a sample, which sets the depth that all start from.
+Pairing all articles that share a term is quadratic, since common terms are in most of them. But common terms weigh
+little. Order each vector from its rarest term to its commonest, and call the length of what is left from a term on its
+*rest*. All that two articles share from some term on is at most the product of their rests there (Cauchy-Schwarz).
+
+1. A few likely candidates are scored, which gives each focus article a *floor* that its best ``k`` must reach.
+2. A term is joined only where the product of the rests is at least half the floor. What is skipped for a pair is a tail
+   of its shared terms, so it adds up to less than that half. Terms whose greatest rest is too small never move at all.
+3. Only pairs whose partial score comes within that half of the floor are scored in full.
+
+Nothing is sampled or capped. Articles that really tie, such as copies, are all scored.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import lookup_join, union_all
+from lectern.operators.joins import Lookup, lookup_join
 from lectern.operators.picks import top_per_key
 from lectern.sources.scratch import materialize
 from lectern.sources.tables import spread
 
-AUDITED_ARTICLES = 48
-_DEEPENING = 4
-# A term is weighty if its share of a focus vector's squared length is at least this, divided by the depth.
-_WEIGHTY_SHARE = 0.1
-# A term leads a focus vector if it has at least this share of its squared length.
-_LEADING_SHARE = 0.03
-
-
-def related_articles(
-    focus: DataFrame, corpus: DataFrame, k: int = 5, quality: float = 0.96, depth: int = 24
-) -> DataFrame:
-    """``focus_name, file_name, similarity``: ``k`` articles of another name per focus article, with true cosines.
-
-    Both inputs are stored unit vectors. On the audited articles the similarities add up to at least ``quality``
-    times the best possible. An article gets fewer than ``k`` only if fewer share a term with it.
-    """
-    if not 0 <= quality <= 1:
-        raise ValueError("the quality must lie between 0 and 1")
-    focus = focus.selectExpr("file_name AS focus_name", "term", "weight AS focus_weight")
-    names = focus.select("focus_name").distinct().orderBy(F.xxhash64("focus_name")).take(AUDITED_ARTICLES)
-    audited = F.col("focus_name").isin([name for (name,) in names])
-    best_possible = _total(_best(_shared_terms(corpus, focus.where(audited)), k))
-    depth = max(depth, k + 1)
-    found, cutoffs = _search(focus, corpus, k, depth)
-    while _total(found.where(audited)) < quality * best_possible - 1e-9:
-        depth *= _DEEPENING
-        found, cutoffs = _search(focus, corpus, k, depth)
-
-    settled = []
-    while not (doubtful := materialize(_doubtful(focus, found, cutoffs, quality))).isEmpty():
-        settled.append(found.join(doubtful, "focus_name", "left_anti"))
-        focus, depth = materialize(focus.join(doubtful, "focus_name", "left_semi")), depth * _DEEPENING
-        found, cutoffs = _search(focus, corpus, k, depth)
-    return union_all([*settled, found])
-
-
-def _doubtful(focus: DataFrame, found: DataFrame, cutoffs: DataFrame, quality: float) -> DataFrame:
-    """The focus articles that would fall short if some articles lay just below all their leading terms' cut-offs."""
-    leading = lookup_join(focus.where(F.col("focus_weight") ** 2 >= _LEADING_SHARE), cutoffs, ["term"])
-    unseen = F.expr("least(sum(focus_weight * cutoff), sqrt(sum(focus_weight * focus_weight))) AS unseen")
-    compared = found.join(leading.groupBy("focus_name").agg(unseen), "focus_name").groupBy("focus_name")
-    shortfall = F.sum(quality * F.greatest("similarity", "unseen") - F.col("similarity"))
-    return compared.agg(shortfall.alias("shortfall")).where("shortfall > 1e-9").select("focus_name")
-
-
-def _search(focus: DataFrame, corpus: DataFrame, k: int, depth: int) -> tuple[DataFrame, DataFrame]:
-    """The best articles found, and ``term, cutoff``: the weight at which each full list of champions ends.
-
-    A term that carries much of a focus article offers ``depth`` champions, and any other ``k + 1``. Either way it
-    offers ``k`` other articles or all that it has, so no focus article ends up with too few.
-    """
-    ranked = materialize(top_per_key(corpus, ["term"], [F.desc("weight"), "file_name"], depth))
-    champions = ranked.withColumn("deep", F.col("place") > k + 1).drop("place")
-    weighty = F.col("focus_weight") ** 2 >= min(_WEIGHTY_SHARE / depth, _LEADING_SHARE)
-    requests = spread(focus).withColumn("deep", F.explode(F.array_distinct(F.array(F.lit(False), weighty))))
-    shortlist = materialize(_best(_shared_terms(requests, champions, "deep"), depth).drop("similarity"))
-    scored = lookup_join(spread(shortlist), corpus, ["file_name"]).join(focus, ["focus_name", "term"])
-    return materialize(_best(scored, k)), ranked.where(F.col("place") == depth).selectExpr("term", "weight AS cutoff")
-
-
-def _shared_terms(postings: DataFrame, few_per_term: DataFrame, *also_equal: str) -> DataFrame:
-    return lookup_join(postings, few_per_term, ["term", *also_equal]).where("focus_name != file_name")
-
-
-def _best(shared_terms: DataFrame, k: int) -> DataFrame:
-    sums = shared_terms.groupBy("focus_name", "file_name").agg(F.expr("sum(focus_weight * weight) AS similarity"))
-    return top_per_key(sums, ["focus_name"], [F.desc("similarity"), "file_name"], k).drop("place")
-
-
-def _total(pairs: DataFrame) -> float:
-    return pairs.agg(F.sum("similarity")).first()[0] or 0.0
+# The share of a floor that skipped terms may add up to. More joins fewer terms, and scores more pairs in full.
+_SKIPPED_SHARE = 0.5
+# Rests are rounded down to this many tiers, which makes the bound part of an equi-join.
+_TIERS = 8
+_ROUNDING_SLACK = 1e-9
+
+
+@dataclass(frozen=True)
+class CosineIndex:
+    """A corpus's unit vectors, prepared for any number of searches."""
+
+    # file_name, term, weight, rest, tier
+    postings: DataFrame
+    # term, df, top_tier
+    terms: Lookup
+
+    @classmethod
+    def of(cls, corpus: DataFrame) -> Self:
+        """Index a stored table of unit vectors ``file_name, term, weight`` with positive weights."""
+        frequencies = materialize(corpus.groupBy("term").agg(F.count("*").alias("df")))
+        postings = _with_rests(lookup_join(corpus, frequencies, ["term"]))
+        postings = materialize(postings.withColumn("tier", F.floor(F.col("rest") * _TIERS)))
+        terms = postings.groupBy("term", "df").agg(F.max("tier").alias("top_tier"))
+        return cls(postings.drop("df"), Lookup.of(materialize(terms)))
+
+    def nearest(self, focus: DataFrame, k: int) -> DataFrame:
+        """``focus_name, file_name, similarity``: the ``k`` best articles of another name, ties going by name.
+
+        An article gets fewer than ``k`` only if fewer share a term with it.
+        """
+        queries = self.queries(focus, k)
+        return _best(self._scored(self.candidates(queries, k), queries), k).drop("place")
+
+    def queries(self, focus: DataFrame, k: int) -> DataFrame:
+        """``focus_name, term, focus_weight, focus_rest, top_tier, floor`` for the focus terms that the corpus has."""
+        named = {"file_name": "focus_name", "weight": "focus_weight", "rest": "focus_rest"}
+        queries = materialize(_with_rests(self.terms.join(focus, ["term"])).drop("df").withColumnsRenamed(named))
+        # One champion of a term may be the focus article's namesake.
+        champions = top_per_key(self.postings.drop("rest", "tier"), ["term"], [F.desc("weight"), "file_name"], k + 1)
+        likely = _best(_summed(lookup_join(spread(queries), materialize(champions.drop("place")), ["term"])), 2 * k)
+        floors = _kth_best(self._scored(materialize(likely), queries), k)
+        return materialize(queries.join(floors, "focus_name", "left").fillna({"floor": 0.0}))
+
+    def matches(self, queries: DataFrame) -> DataFrame:
+        """One row for each term of a pair that cannot be skipped."""
+        skipped = F.col("floor") * _SKIPPED_SHARE
+        lowest = F.floor(F.least(F.try_divide(skipped, "focus_rest"), F.lit(2.0)) * _TIERS)
+        requests = queries.where(lowest <= F.col("top_tier"))
+        requests = materialize(requests.withColumn("tier", F.explode(F.sequence(lowest, "top_tier"))).drop("top_tier"))
+        met = lookup_join(spread(self.postings), requests, ["term", "tier"])
+        return met.where(F.col("focus_rest") * F.col("rest") >= skipped)
+
+    def candidates(self, queries: DataFrame, k: int) -> DataFrame:
+        """``focus_name, file_name`` for the pairs that may be among the best. Partial scores can raise the floor."""
+        skipped = F.col("floor") * _SKIPPED_SHARE + _ROUNDING_SLACK
+        partial = _summed(self.matches(queries), "floor").withColumn("at_most", F.col("similarity") + skipped)
+        partial = materialize(partial.where("at_most >= floor").drop("floor"))
+        raised = partial.join(_kth_best(partial, k), "focus_name", "left").where("at_most >= zeroifnull(floor)")
+        return materialize(raised.select("focus_name", "file_name"))
+
+    def _scored(self, pairs: DataFrame, queries: DataFrame) -> DataFrame:
+        postings = self.postings.select("file_name", "term", "weight")
+        held = lookup_join(spread(pairs.select("focus_name", "file_name")), postings, ["file_name"])
+        return _summed(held.join(queries, ["focus_name", "term"]))
+
+
+def related_articles(focus: DataFrame, corpus: DataFrame, k: int = 5) -> DataFrame:
+    """``CosineIndex.nearest`` for two stored tables of unit vectors."""
+    return CosineIndex.of(corpus).nearest(focus, k)
+
+
+def _with_rests(vectors: DataFrame) -> DataFrame:
+    commonest_first = Window.partitionBy("file_name").orderBy(F.desc("df"), "term")
+    so_far = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return vectors.withColumn("rest", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(so_far)))
+
+
+def _summed(shared_terms: DataFrame, *kept: str) -> DataFrame:
+    pairs = shared_terms.where("focus_name != file_name").groupBy("focus_name", "file_name", *kept)
+    return pairs.agg(F.expr("sum(focus_weight * weight) AS similarity"))
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    """Equal cosines may differ in their last bits, by the order in which they were added up."""
+    return top_per_key(pairs, ["focus_name"], [F.desc(F.rint(F.col("similarity") * 1e12)), "file_name"], k)
+
+
+def _kth_best(pairs: DataFrame, k: int) -> DataFrame:
+    return _best(pairs, k).where(F.col("place") == k).selectExpr("focus_name", "similarity AS floor")
