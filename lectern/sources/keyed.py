@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from lectern.operators.joins import null_safe_join
 from lectern.session import concurrently
+from lectern.sources.buckets import Bucketing
 from lectern.sources.scratch import materialized
-from lectern.sources.versioned import VersionedFolder
+from lectern.sources.versioned import Parts, VersionedFolder
 
 Journals = dict[str, DataFrame]
 # The part that holds appended rows until they are compacted into the buckets.
@@ -19,14 +21,14 @@ _RECENT = "recent"
 
 
 class KeyedTable:
-    """A Parquet table partitioned by a hash bucket of its key.
+    """A Parquet table in Spark's hash buckets of its key, each a folder of rows sorted by key.
 
     A change either replaces just the buckets that hold one of its keys, or is appended as a layer of its own. In the
     same commit it can append to *journals* (side tables such as an operation log or a quarantine) and set marks.
     Changes are read twice, so they should be a table or a cheap view of one.
 
-    Unless ``buckets`` is given, their number follows the square root of the rows: 63 for a million and 62,500 for a
-    trillion. It is chosen anew whenever the table is written whole, which a table that has outgrown it is.
+    Unless ``buckets`` is given, their number is a power of two near the square root of the rows: 64 for a million and
+    65,536 for a trillion. It is chosen anew whenever the table is written whole, which a table that has outgrown it is.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str], buckets: int | None = None):
@@ -47,6 +49,15 @@ class KeyedTable:
     def buckets(self) -> int:
         return self.marks.get("buckets") or self._buckets_for(0)
 
+    @property
+    def bucketing(self) -> Bucketing:
+        return Bucketing(self.key, self.buckets)
+
+    @property
+    def is_bucketed(self) -> bool:
+        """Whether every row lies in its bucket, and none in an appended layer."""
+        return self.marks.get("bucketed", False) and not self._recent
+
     @property
     def layers(self) -> int:
         """How often a key can be stored: once in its bucket, and once in each appended layer."""
@@ -56,10 +67,17 @@ class KeyedTable:
         """The whole table, or the given buckets together with all appended layers."""
         return self.folder.read([*map(str, range(self.buckets) if buckets is None else buckets), _RECENT], self.schema)
 
+    def scan(self, buckets: Iterable[int]) -> AbstractContextManager[DataFrame]:
+        """``read`` for the length of a block. Unless there are layers, Spark knows that the rows are bucketed."""
+        if not self.is_bucketed:
+            return nullcontext(self.read(buckets))
+        folders = [folder for bucket in buckets for folder in self.folder.parts.get(str(bucket), [])]
+        return self.bucketing.scan(self.folder.spark, self.schema, self.folder.root.path, folders)
+
     def get(self, *key_values) -> DataFrame:
         """The row of one key. No other bucket is read."""
         values = [F.lit(v).cast(self.schema[n].dataType).alias(n) for n, v in zip(self.key, key_values, strict=True)]
-        rows = self.read(self._rows_per_bucket(self.folder.spark.range(1).select(values)))
+        rows = self.read(self.bucketing.rows_per_bucket(self.folder.spark.range(1).select(values)))
         for name, value in zip(self.key, key_values):
             rows = rows.where(F.col(name).eqNullSafe(value))
         return rows
@@ -87,14 +105,19 @@ class KeyedTable:
         journals: Journals | None = None,
         marks: dict | None = None,
     ) -> None:
-        """Replace the buckets that ``changes`` touches by ``apply(their rows, changes)``."""
-        touched = self._rows_per_bucket(changes)
+        """Replace the buckets that ``changes`` touches by ``apply(their rows, changes)``.
+
+        Only the changes are shuffled, as long as ``apply`` joins or groups by the key.
+        """
+        touched = self.bucketing.rows_per_bucket(changes)
         most_rows = self.marks.get("rows", 0) + sum(touched.values())
-        if self._recent or self._buckets_for(most_rows) > 2 * self.buckets:
+        if not self.is_bucketed or self._buckets_for(most_rows) > 2 * self.buckets:
             with materialized(apply(self.read(), changes)) as everything:
                 self.replace(everything, journals, marks)
         else:
-            self._write_buckets(apply(self.read(touched), changes), self.buckets, most_rows, touched, journals, marks)
+            with self.scan(touched) as stored:
+                rows = apply(stored, self.bucketing.dealt(changes))
+                self._write_buckets(rows, self.buckets, most_rows, touched, journals, marks)
 
     def insert_new(
         self, rows: DataFrame, journals: Journals | None = None, marks: dict | None = None, among: Column | None = None
@@ -106,12 +129,13 @@ class KeyedTable:
         if not self.exists:
             self.replace(rows, journals, marks)
             return
-        stored = self.read(self._rows_per_bucket(rows)) if among is None else self.read().where(among)
+        stored = self.read(self.bucketing.rows_per_bucket(rows)) if among is None else self.read().where(among)
         self.append(null_safe_join(rows, stored, self.key, "left_anti"), journals, marks)
 
     def append(self, rows: DataFrame, journals: Journals | None = None, marks: dict | None = None) -> None:
         """Add a layer, without reading or shuffling anything. Keys stored twice are the reader's to combine."""
-        self._commit(rows.select(self.schema.names), F.lit(_RECENT), [], journals, marks or {})
+        stage = partial(self.folder.stage, rows.select(self.schema.names), F.lit(_RECENT))
+        self._commit(stage, [], journals, marks or {})
 
     def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the newest layers, at least two, by ``combine`` of their rows.
@@ -132,10 +156,6 @@ class KeyedTable:
         else:
             self.replace(combine(self.read()))
 
-    def by_bucket(self, rows: DataFrame) -> DataFrame:
-        """One partition per bucket. Rows that are grouped by key from here on are merged without another shuffle."""
-        return rows.repartition(self.buckets, *self.key)
-
     def check_unique(self) -> None:
         """Raise if any key is stored twice."""
         repeated = self.read().groupBy(self.key).count().where("count > 1").take(1)
@@ -147,25 +167,19 @@ class KeyedTable:
         return self.folder.parts.get(_RECENT, [])
 
     def _buckets_for(self, rows: int) -> int:
-        return self._fixed_buckets or math.isqrt(rows) // 16 + 1
-
-    def _bucket(self, buckets: int) -> Column:
-        """The same hash that Spark partitions by, so that each task writes exactly one bucket."""
-        return F.pmod(F.hash(*self.key), F.lit(buckets))
-
-    def _rows_per_bucket(self, rows: DataFrame) -> dict[int, int]:
-        return dict(rows.groupBy(self._bucket(self.buckets)).count().collect())
+        return self._fixed_buckets or 1 << (math.isqrt(rows) // 16).bit_length()
 
     def _write_buckets(
         self, rows: DataFrame, buckets: int, size: int, emptied: Iterable, journals: Journals | None, marks: dict | None
     ) -> None:
-        dealt = rows.select(self.schema.names).repartition(buckets, *self.key)
-        marks = {"buckets": buckets, "rows": size} | (marks or {})
-        self._commit(dealt, self._bucket(buckets), emptied, journals, marks)
+        bucketing = Bucketing(self.key, buckets)
+        save = partial(bucketing.save, self.folder.spark, size)
+        stage = partial(self.folder.stage, bucketing.dealt(rows.select(self.schema.names)), bucketing.bucket, save)
+        self._commit(stage, emptied, journals, {"buckets": buckets, "bucketed": True, "rows": size} | (marks or {}))
 
-    def _commit(self, rows: DataFrame, part: Column, emptied: Iterable, journals: Journals | None, marks: dict) -> None:
+    def _commit(self, stage: Callable[[], Parts], emptied: Iterable, journals: Journals | None, marks: dict) -> None:
         writes = [partial(self.folder.stage, entries, F.lit(name)) for name, entries in (journals or {}).items()]
-        staged = concurrently(self.folder.spark, partial(self.folder.stage, rows, part), *writes)
+        staged = concurrently(self.folder.spark, stage, *writes)
         self.folder.commit(
             replace={str(name): [] for name in emptied},
             append={name: folders for parts in staged for name, folders in parts.items()},

@@ -33,6 +33,10 @@ class Location:
         """The number of names in the absolute path."""
         return self._files.makeQualified(self._hadoop_path).depth()
 
+    @property
+    def uri(self) -> str:
+        return self._files.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
@@ -57,6 +61,12 @@ class Location:
         finally:
             stream.close()
 
+    def move_file_to(self, target: "Location") -> None:
+        """Give this file a free name, in a folder that is made if it is missing."""
+        self._files.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     def rename_to(self, target: "Location") -> None:
         """Give this folder its final name, which must be free. Of two folders that race for a name, one gets it."""
         renamed = not target.exists() and self._files.rename(self._hadoop_path, target._hadoop_path)

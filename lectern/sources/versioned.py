@@ -6,15 +6,16 @@ that stops before its commit has changed nothing; one that is restarted after it
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from lectern.sources.locations import Location, OwnFolder
 from lectern.sources.tables import empty_table
 
 Parts = dict[str, list[str]]
+Save = Callable[[DataFrameWriter, str], None]
 _STATE = "state.json"
 
 
@@ -41,11 +42,11 @@ class VersionedFolder:
         paths = [(self.root / folder).path for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
-    def stage(self, rows: DataFrame, part: Column) -> Parts:
+    def stage(self, rows: DataFrame, part: Column, save: Save = DataFrameWriter.parquet) -> Parts:
         """Write each row to the part that the expression names. Readers see nothing until a commit."""
         folder = OwnFolder(self.root, "data")
         self._last_listed[folder] = self.version + 1
-        rows.withColumn("part", part).write.parquet(folder.path, partitionBy="part")
+        save(rows.withColumn("part", part).write.partitionBy("part"), folder.path)
         written = [name for name in folder.names() if name.startswith("part=")]
         return {name.removeprefix("part="): [f"{folder.name}/{name}"] for name in written}
 

@@ -6,17 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lectern.sources.keyed import KeyedTable
+from lectern.sources.locations import Location
 from lectern.sources.scratch import materialized
 
 # Readers of a live table have this many batches to finish before the files they started on are removed.
 KEPT_VERSIONS = 10
 
 
-class LiveTable(ABC):
+class StreamJob(ABC):
+    """A result below ``path`` that follows a stream, whose checkpoint lies in the same folder."""
+
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._checkpoint = Location(spark, path) / "_checkpoint"
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result for everything that has been taken in so far."""
+
+    @abstractmethod
+    def take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch to the result. After a stop, Spark delivers the last batch again."""
+
+    def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start taking in the stream: every ``interval``, or without one until nothing new is left."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self.take_batch).trigger(**trigger)
+        return writer.option("checkpointLocation", self._checkpoint.path).start()
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Take in all that has arrived, and return the result."""
+        # With a source that gives all it has in one batch, a run that finishes an interrupted batch goes no further.
+        planned, finished = ((self._checkpoint / log).names() for log in ("offsets", "commits"))
+        for _ in range(1 if planned == finished else 2):
+            self.follow(stream).awaitTermination()
+        return self.read()
+
+
+class LiveTable(StreamJob):
     """A keyed table that a stream keeps current.
 
-    A batch's id is committed together with its effect. Spark delivers the last batch again after a stop, and
-    that batch is recognised and skipped. The stream's checkpoint lies inside the table's folder.
+    A batch's id is committed together with its effect, so a batch that comes again is recognised and skipped.
     """
 
     schema: str
@@ -25,24 +56,12 @@ class LiveTable(ABC):
     max_layers = 16
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        super().__init__(spark, path)
         self.table = KeyedTable(spark, path, self.schema, self.key, buckets)
-        self._checkpoint = f"{path}/_checkpoint"
 
     def read(self) -> DataFrame:
-        """The result for everything that has been taken in so far."""
         return self.table.read()
 
-    def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start taking in the stream: every ``interval``, or without one until nothing new is left."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.take_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", self._checkpoint).start()
-
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in all that has arrived, and return the result."""
-        self.follow(stream).awaitTermination()
-        return self.read()
-
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         done = self.table.marks.get("batch", -1)
         if batch_id < done:
@@ -82,7 +101,7 @@ class LiveAggregate(LiveTable):
             self.table.merge(changes, self._fold, marks=marks)
 
     def _fold(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return self.combine(self.table.by_bucket(stored.unionByName(changes)))
+        return self.combine(self.table.bucketing.dealt(stored.unionByName(changes)))
 
 
 class LayeredAggregate(LiveAggregate):

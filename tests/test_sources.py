@@ -119,7 +119,7 @@ def test_buckets_follow_the_data_and_a_small_batch_touches_few(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
     assert len(upsert(0, 100)) == 1
     large = upsert(0, 500_000)
-    assert len(large) == 45 and len(large & upsert(499_998, 500_002)) >= 41 and table.read().count() == 500_002
+    assert len(large) == 64 and len(large & upsert(499_998, 500_002)) >= 60 and table.read().count() == 500_002
 
 
 def test_compaction_leaves_much_larger_layers_alone(spark, tmp_path):
