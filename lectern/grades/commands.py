@@ -42,9 +42,9 @@ def update_existing(rows: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows after at most one SET or DELETE per key."""
-    untouched = rows.join(changes.select(KEY), KEY, "left_anti")
-    return untouched.unionByName(changes.where("op = 'SET'").select(ROW_COLUMNS))
+    """The rows after at most one SET or DELETE per key. Inputs that lie in the same buckets are not shuffled."""
+    untouched = rows.join(changes.select(KEY).hint("merge"), KEY, "left_anti")
+    return untouched.unionByName(changes.where("op = 'SET'").select(rows.columns))
 
 
 def newest_day_changes(log: DataFrame) -> DataFrame:

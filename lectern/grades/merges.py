@@ -2,12 +2,15 @@
 
 The target's new rows, the entries for its log and a mark that names the merge are one commit. A merge whose
 mark is already there is skipped, so a restart applies and logs nothing twice.
+
+The first merge into a store lays its starting rows out in buckets. From then on the cost follows the log: only the
+rows of the keys that it names are replayed, only the buckets of changed keys are rewritten, and no other row moves.
 """
 
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.values import local_time
@@ -27,6 +30,7 @@ from lectern.grades.model import (
 from lectern.grades.replay import merge_history, newer_wins, rows_after
 from lectern.grades.stores import GradeStores
 from lectern.operators.joins import union_all
+from lectern.operators.picks import last_per_key
 from lectern.operators.sequences import Sequences, numbered
 from lectern.session import concurrently
 from lectern.sources.keyed import KeyedTable
@@ -89,6 +93,7 @@ def replay_log(
     mark: dict,
     merge_time: datetime | None = None,
     only_given: bool = False,
+    session: str | None = None,
 ) -> None:
     """Commit one merge of the source's log, or of its given entries alone, unless the target already has the mark."""
     if rules.restamps and merge_time is None:
@@ -96,15 +101,15 @@ def replay_log(
     if stores.has_mark(target, mark):
         return
     now = local_time(merge_time) if merge_time else F.lit(None)
-    rows = stores.rows(target).withColumn("clock", F.coalesce("ts", local_time(rules.undated_as)))
-    log = stores.log(source).where("commit_no = 0" if only_given else "true").drop("store")
-    replayed = merge_history(rows, writes(log), KEY, _LOG_ORDER, rules, now, stores.log_size(source))
-    # The sizes that the commit needs are taken while the history is written.
-    sizes, keys = Observation(), F.approx_count_distinct(F.xxhash64(*KEY)).alias("keys")
-    with materialized(replayed.observe(sizes, F.count_if("replayed").alias("log"), keys)) as history:
-        entries = history.where("replayed").withColumn("source_entry_id", F.col("entry_id"))
-        run = Sequences.of(entries, ["replayed"], [*_LOG_ORDER, "original"], sizes.get["log"])
-        stores.commit(target, rows_after(history, KEY, ["replayed", *_LOG_ORDER]), sizes.get["keys"], run, mark)
+    log = writes(stores.log(source).where("commit_no = 0" if only_given else "true").drop("store"))
+    with stores.rows_for(target, log) as rows:
+        rows = rows.withColumn("clock", F.coalesce("ts", local_time(rules.undated_as)))
+        with materialized(merge_history(rows, log, KEY, _LOG_ORDER, rules, now, stores.log_size(source))) as history:
+            logged, keys = history.agg(F.count_if("replayed"), F.approx_count_distinct(F.xxhash64(*KEY), 0.2)).first()
+            entries = history.where("replayed").withColumn("source_entry_id", F.col("entry_id"))
+            run = Sequences.of(entries, ["replayed"], [*_LOG_ORDER, "original"], logged)
+            outcomes = last_per_key(history.where("applied"), KEY, ["replayed", *_LOG_ORDER])
+            stores.commit(target, outcomes, keys, run, mark, session=session)
 
 
 def rebuild_from_text(lines: DataFrame, table_path: str, output: str) -> DataFrame:

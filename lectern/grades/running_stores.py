@@ -24,6 +24,7 @@ from lectern.sources.tables import SCHEMAS, empty_table
 _WRITES = SCHEMAS["grade_rows"] + ", op string, step bigint"
 _ANSWERS = "script_id string, line_no bigint, step bigint, store string, sid string, course string, grade string"
 _REJECTED = "script_id string, line_no bigint, line string, reject_reason string"
+_EDITIONS = "script_id string, digest string, edition int"
 _PAIRS = list(permutations(STORES, 2))
 
 
@@ -55,7 +56,7 @@ class RunningStores:
         """
         # Ids are kept as text, but break ties in the order of their own type.
         named = lines.withColumns({"given_id": F.col("script_id"), "script_id": F.col("script_id").cast("string")})
-        new_lines, scripts = unseen_scripts(named, self._table.journal("scripts", "script_id string, digest string"))
+        new_lines, scripts = unseen_scripts(named, self._table.journal("scripts", _EDITIONS))
         parsed = materialize(parse_script(new_lines).withColumnRenamed("issued_at", "ts"))
         accepted = parsed.where("reject_reason IS NULL").drop("line").withColumn("run", F.lit(True))
         last_step, known = self._table.marks.get("last_step", 0), self._horizons()

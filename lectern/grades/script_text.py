@@ -36,11 +36,16 @@ def script_digest() -> Column:
 
 
 def unseen_scripts(lines: DataFrame, seen: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """The lines of the scripts that are new or edited, and their ``script_id, digest`` to add to those ``seen``."""
+    """The lines of the scripts that are new or edited, and their ``script_id, digest, edition`` to add to ``seen``.
+
+    A script is compared with its latest edition only, so one that is changed back to an earlier text is edited too.
+    """
     scripts = lines.groupBy("script_id").agg(script_digest())
     if seen is None:
-        return lines, scripts
-    unseen = materialize(scripts.join(seen, scripts.columns, "left_anti"))
+        return lines, scripts.withColumn("edition", F.lit(1))
+    latest = seen.groupBy("script_id").agg(F.max(F.struct("edition", "digest")).alias("latest"))
+    edited = scripts.join(latest, "script_id", "left").where("NOT digest <=> latest.digest")
+    unseen = materialize(edited.selectExpr("script_id", "digest", "zeroifnull(latest.edition) + 1 AS edition"))
     return lookup_join(lines, unseen, ["script_id"], "left_semi"), unseen
 
 

@@ -1,6 +1,7 @@
 """Where the three stores keep their tables and logs."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -8,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.values import content_digest
+from lectern.grades.commands import apply_changes
 from lectern.grades.model import KEY, ROW_COLUMNS, ROW_SCHEMA, STORES, check_stores, of_store
 from lectern.operators.joins import union_all
 from lectern.operators.sequences import Sequences, row_number
 from lectern.session import concurrently
 from lectern.sources.keyed import Journals, KeyedTable
+from lectern.sources.lookups import found
 from lectern.sources.tables import SCHEMAS, empty_table
 
 # An appended entry also names the commit that added it and, if that was a merge, the entry it replayed.
@@ -20,9 +23,8 @@ _APPENDED_ENTRIES = SCHEMAS["oplog"] + ", commit_no int, source_entry_id bigint"
 
 
 class LogSummary(NamedTuple):
-    size: int = 0
-    last_entry_id: int = 0
-    digest: str = ""
+    size: int
+    digest: str
 
 
 class GradeStores:
@@ -34,6 +36,8 @@ class GradeStores:
 
     def __init__(self, spark: SparkSession, path: str, rows: DataFrame | None = None, log: DataFrame | None = None):
         self.spark = spark
+        self.path = path
+        self._given_logs: dict[str, LogSummary] = {}
         self._given_rows = empty_table(spark, SCHEMAS["grade_rows"]) if rows is None else rows
         self._given_log = empty_table(spark, SCHEMAS["oplog"]) if log is None else log
         self._tables = {store: KeyedTable(spark, f"{path}/{store}", ROW_SCHEMA, KEY) for store in STORES}
@@ -44,11 +48,16 @@ class GradeStores:
 
     def loaded_table(self, store: str) -> KeyedTable:
         """The store's table, created from its starting rows if it does not exist yet."""
-        return self.table(store).create_if_absent(self.rows(store))
+        return self.table(store).create_if_absent(self._starting_rows(store))
 
     def rows(self, store: str) -> DataFrame:
         table = self.table(store)
-        return table.read() if table.exists else of_store(self._given_rows, store).select(ROW_COLUMNS)
+        return table.read() if table.exists else self._starting_rows(store)
+
+    def rows_for(self, store: str, writes: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The rows that ``writes`` have to be replayed on: those of their keys, or all if there is no table yet."""
+        table = self.table(store)
+        return found(table, writes) if table.exists else nullcontext(self.rows(store))
 
     def all_rows(self) -> DataFrame:
         return union_all(self.rows(store).select(F.lit(store).alias("store"), "*") for store in STORES)
@@ -66,7 +75,10 @@ class GradeStores:
         return union_all([self._given_log, *appended])
 
     def given_log(self, store: str) -> LogSummary:
-        return self._given_logs.get(store, LogSummary())
+        if store not in self._given_logs:
+            entries = of_store(self._given_log, store)
+            self._given_logs[store] = LogSummary(*entries.agg(F.count("*"), content_digest(*entries.columns)).first())
+        return self._given_logs[store]
 
     def log_version(self, store: str) -> list:
         """What changes whenever the store's log does: the digest of its given entries, and how many it has appended."""
@@ -79,34 +91,53 @@ class GradeStores:
         return mark.items() <= self.table(store).marks.items()
 
     def commit(
-        self, store: str, rows: DataFrame, size: int, run: Sequences, mark: dict, journals: Journals | None = None
+        self,
+        store: str,
+        outcomes: DataFrame,
+        size: int,
+        run: Sequences,
+        mark: dict,
+        journals: Journals | None = None,
+        session: str | None = None,
     ) -> None:
-        """In one step, give a store about ``size`` new rows, set a mark, and append a run of entries to its log."""
+        """In one step, change a store's rows, set a mark, and append a run of entries to its log.
+
+        ``outcomes`` are the last applied steps, of about ``size`` keys, in a replay on ``rows_for``. Operations are
+        numbered from 1, unless the store's previous commit belongs to the same ``session``.
+        """
+        table = self.table(store)
         # Each store has its own remainder, so that commits to different stores can run side by side.
         stride, used = len(STORES), max(map(self._last_entry_id, STORES))
         offset = used - used % stride + STORES.index(store)
+        earlier_ops = table.marks["ops"] if session and session == table.marks.get("session") else 0
         entries = run.scan(number=row_number()).rows.selectExpr(
             f"{offset} + {stride} * number AS entry_id",
             f"'{store}' AS store",
-            "number AS op_id",
+            f"{earlier_ops} + number AS op_id",
             *["op", *ROW_COLUMNS, "source_entry_id"],
-            f"{self.table(store).folder.version + 1} AS commit_no",
+            f"{table.folder.version + 1} AS commit_no",
         )
-        end = {"last_entry_id": offset + stride * run.size, "entries": self._appended(store) + run.size}
-        self.table(store).replace(rows, {"log": entries} | (journals or {}), mark | end, size)
+        journals = {"log": entries} | (journals or {})
+        marks = mark | {"session": session, "ops": earlier_ops + run.size}
+        marks |= {"last_entry_id": offset + stride * run.size, "entries": self._appended(store) + run.size}
+        if table.exists:
+            table.merge(outcomes.where("replayed").select("op", *ROW_COLUMNS), apply_changes, journals, marks)
+        else:
+            table.replace(outcomes.where("op = 'SET'"), journals, marks, size)
 
     def replace_tables(self, rows_of: Callable[[str], DataFrame]) -> None:
         """Give every store new rows. Until its commit, each goes on showing the old ones."""
         concurrently(self.spark, *[partial(self.table(store).replace, rows_of(store)) for store in STORES])
 
+    def _starting_rows(self, store: str) -> DataFrame:
+        return of_store(self._given_rows, store).select(ROW_COLUMNS)
+
     def _appended(self, store: str) -> int:
         return self.table(store).marks.get("entries", 0)
 
     def _last_entry_id(self, store: str) -> int:
-        return max(self.given_log(store).last_entry_id, self.table(store).marks.get("last_entry_id", 0))
+        return max(self._last_given_id, self.table(store).marks.get("last_entry_id", 0))
 
     @cached_property
-    def _given_logs(self) -> dict[str, LogSummary]:
-        by_store = self._given_log.where(F.col("store").isin(STORES)).groupBy("store")
-        summaries = by_store.agg(F.count("*"), F.max("entry_id"), content_digest(*self._given_log.columns))
-        return {store: LogSummary(*summary) for store, *summary in summaries.collect()}
+    def _last_given_id(self) -> int:
+        return self._given_log.agg(F.max("entry_id")).first()[0] or 0

@@ -1,9 +1,9 @@
 """Applying one script to stores that already have rows and logs, and that keep what it does.
 
 The commands between two merges are executed in bulk, as one commit per store, and each merge is a commit of its own.
-Every commit is marked with the script's name, a digest of its lines and its place in them. So a stopped script
-resumes, a finished one is not applied again, and an edited one runs in full. Writes and merges take the time at which
-their line was issued.
+Every commit is marked with the script's name, the number of its edition and the place in its lines. So a stopped
+script resumes, a finished one is not applied again, and one that differs from its latest edition runs in full. Each
+store numbers the operations of a script through. Writes and merges take the time at which their line was issued.
 """
 
 from functools import partial
@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from lectern.grades.merges import replay_log
 from lectern.grades.model import KEY, OWN_RULES, STORE_KEY, STORES, of_store
-from lectern.grades.replay import answer_reads, as_steps, command_clock, newer_wins, rows_after
+from lectern.grades.replay import answer_reads, as_steps, command_clock, newer_wins
 from lectern.grades.script_text import parse_script, script_digest
 from lectern.grades.stores import GradeStores
 from lectern.operators.joins import union_all
+from lectern.operators.picks import last_per_key
 from lectern.operators.sequences import Sequences
 from lectern.session import concurrently
 from lectern.sources.scratch import materialize, materialized
+from lectern.sources.versioned import VersionedFolder
 
 _ANSWERS = "script_id string, line_no bigint, store string, sid string, course string, grade string, edition string"
 
@@ -30,32 +32,45 @@ def apply_script(stores: GradeStores, lines: DataFrame) -> tuple[DataFrame, Data
     name, last_name, digest = parsed.agg(F.min("script_id"), F.max("script_id"), script_digest()).first()
     if name != last_name:
         raise ValueError(f"expected one script, but got {name} and {last_name}")
-    edition, done = f"{name} ({digest})", 0
+    edition, done = _edition(stores, str(name), digest), 0
     commands = parsed.where("op != 'MERGE'").withColumns({"ts": F.col("issued_at"), "edition": F.lit(edition)})
     for merge in parsed.where("op = 'MERGE'").orderBy("line_no").toLocalIterator():
-        _execute(stores, commands.where(F.col("line_no").between(done, merge.line_no)), f"{edition} after line {done}")
-        mark = {f"{edition} line {merge.line_no}": True}
-        replay_log(stores, merge.store, merge.other_store, OWN_RULES[merge.store], mark, merge.issued_at)
+        _execute(stores, commands.where(F.col("line_no").between(done, merge.line_no)), edition, done)
+        mark, rules = {f"{edition} line {merge.line_no}": True}, OWN_RULES[merge.store]
+        replay_log(stores, merge.store, merge.other_store, rules, mark, merge.issued_at, session=edition)
         done = merge.line_no
-    _execute(stores, commands.where(F.col("line_no") > done), f"{edition} after line {done}")
+    _execute(stores, commands.where(F.col("line_no") > done), edition, done)
     answers = union_all(stores.table(store).journal("answers", _ANSWERS) for store in STORES)
     rejected = parsed.where("reject_reason IS NOT NULL").select("script_id", "line_no", "line", "reject_reason")
     return answers.where(F.col("edition") == edition).drop("edition"), rejected
 
 
-def _execute(stores: GradeStores, commands: DataFrame, step: str) -> None:
-    addressed = [store for (store,) in commands.select("store").distinct().collect()]
-    due = [store for store in addressed if not stores.has_mark(store, {step: True})]
-    concurrently(stores.spark, *[partial(_execute_on, stores, store, of_store(commands, store), step) for store in due])
+def _edition(stores: GradeStores, name: str, digest: str) -> str:
+    """The name with the number of its edition, which goes up whenever the digest differs from the last one seen."""
+    editions = VersionedFolder(stores.spark, f"{stores.path}/_scripts")
+    number, latest = editions.marks.get(name, (0, None))
+    if digest != latest:
+        number += 1
+        editions.commit(marks={name: (number, digest)})
+    return f"{name}, edition {number}"
 
 
-def _execute_on(stores: GradeStores, store: str, commands: DataFrame, step: str) -> None:
+def _execute(stores: GradeStores, commands: DataFrame, edition: str, after_line: int) -> None:
+    mark = {f"{edition} after line {after_line}": True}
+    due = [store for (store,) in commands.select("store").distinct().collect() if not stores.has_mark(store, mark)]
+    runs = [partial(_execute_on, stores, store, of_store(commands, store), edition, mark) for store in due]
+    concurrently(stores.spark, *runs)
+
+
+def _execute_on(stores: GradeStores, store: str, commands: DataFrame, edition: str, mark: dict) -> None:
     """The stored rows have no line number, which puts them before all commands."""
     commands = commands.select("script_id", "line_no", "op", *STORE_KEY, "grade", "ts", "edition")
-    steps = as_steps(of_store(stores.all_rows(), store), commands.where("op != 'GET'"))
-    steps = steps.withColumn("clock", command_clock(OWN_RULES, F.col("line_no")))
-    with materialized(newer_wins(steps, KEY, ["line_no"]).where("applied")) as changes:
-        events = changes.select(commands.columns).unionByName(commands.where("op = 'GET'"))
-        run = Sequences.of(commands.withColumn("source_entry_id", F.lit(None).cast("bigint")), ["store"], ["line_no"])
-        answers = {"answers": answer_reads(events, KEY, ["line_no"])}
-        stores.commit(store, rows_after(changes, KEY, ["line_no"]), changes.count(), run, {step: True}, answers)
+    with stores.rows_for(store, commands) as rows:
+        steps = as_steps(rows.withColumn("store", F.lit(store)), commands.where("op != 'GET'"))
+        steps = steps.withColumn("clock", command_clock(OWN_RULES, F.col("line_no")))
+        with materialized(newer_wins(steps, KEY, ["line_no"]).where("applied")) as changes:
+            events = changes.select(commands.columns).unionByName(commands.where("op = 'GET'"))
+            entries = commands.withColumn("source_entry_id", F.lit(None).cast("bigint"))
+            run, answers = Sequences.of(entries, ["store"], ["line_no"]), answer_reads(events, KEY, ["line_no"])
+            outcomes = last_per_key(changes, KEY, ["line_no"])
+            stores.commit(store, outcomes, changes.count(), run, mark, {"answers": answers}, session=edition)
