@@ -21,7 +21,7 @@ from lectern.functions.values import percent
 from lectern.operators.joins import union_all
 from lectern.session import concurrently
 from lectern.sources.outputs import publishing
-from lectern.sources.scratch import materialize
+from lectern.sources.scratch import materialize, scratch_path
 
 ATTEMPT = ["student_id", "course", "period"]
 FOLDS = 3
@@ -51,11 +51,14 @@ class PassModel:
     folds: list[Transformer]
 
     @classmethod
-    def train(cls, attempts: DataFrame) -> "PassModel":
-        """Learn from a stored table of ``attempts``."""
+    def train(cls, attempts: DataFrame, path: str | None = None) -> "PassModel":
+        """Learn from a stored table of ``attempts``, and save the model, by default among the intermediate results."""
         known = _with_features(attempts.where("passed IS NOT NULL")).withColumn("label", F.col("passed").cast("double"))
         fits = [partial(_fit, known.where(_fold() != fold)) for fold in range(FOLDS)]
-        return cls(concurrently(attempts.sparkSession, *fits))
+        # A fresh regression holds its session in its training summary, and could not always be sent to tasks with it.
+        path = path or scratch_path(attempts.sparkSession, "model")
+        cls(concurrently(attempts.sparkSession, *fits)).save(path)
+        return cls.load(path)
 
     @classmethod
     def load(cls, path: str) -> "PassModel":
@@ -96,8 +99,7 @@ def write_predictions(enrollments: DataFrame, output: str) -> DataFrame:
     spark = enrollments.sparkSession
     with publishing(spark, output) as draft:
         rows = materialize(attempts(enrollments))
-        PassModel.train(rows).save(f"{draft}/model")
-        PassModel.load(f"{draft}/model").score(rows).write.parquet(f"{draft}/scores")
+        PassModel.train(rows, f"{draft}/model").score(rows).write.parquet(f"{draft}/scores")
         quality(spark.read.parquet(f"{draft}/scores")).write.json(f"{draft}/quality")
     return spark.read.parquet(f"{output}/scores")
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lectern.corpus import cooccurrence, counts
@@ -14,9 +15,10 @@ from lectern.enrollment import registry
 from lectern.functions.terms import Analyzer
 from lectern.learning import centrality, clusters, embeddings, passing, related, topics
 from lectern.learning.article_vectors import VectorSpace
-from lectern.plans import corpus, corpus_sql, enrollment, enrollment_sql, learning
-from lectern.plans.inputs import load_articles
+from lectern.plans import corpus, corpus_sql, enrollment, enrollment_sql, grades, learning
+from lectern.plans.inputs import load_analyzer, load_articles
 from lectern.sources.scratch import materialize
+from lectern.sources.tables import load_table
 from tests.support import assert_same_rows, frame, rows_of, run_sql, table_rows
 
 
@@ -93,7 +95,7 @@ def test_word_vectors_of_a_tiny_vocabulary_are_filled_with_zeros(spark, bodies,
     assert (vectors**2).sum() == pytest.approx(energy)
 
 
-def test_related_articles_come_close_to_an_exhaustive_search(spark, data_dir):
+def test_related_articles_equal_an_exhaustive_search(spark, data_dir):
     articles = unit_vectors(corpus_sql.TFIDF_ALL_TERMS, data_dir)
     focus = unit_vectors(corpus_sql.FOCUS_TFIDF, data_dir).reindex(columns=articles.columns, fill_value=0)
     cosines = (focus @ articles.T).rename_axis(index="focus_name").stack()
@@ -102,26 +104,34 @@ def test_related_articles_come_close_to_an_exhaustive_search(spark, data_dir):
     found = learning.related_articles(spark, data_dir).toPandas().set_index(["focus_name", "file_name"]).similarity
     np.testing.assert_allclose(found, cosines[found.index], rtol=1e-9)
     assert found.index.is_unique and found.groupby("focus_name").size().equals(best.groupby("focus_name").size())
-    assert found.sum() >= 0.95 * best.sum()
+    np.testing.assert_allclose(found.groupby("focus_name").sum(), best.groupby("focus_name").sum(), rtol=1e-9)
 
 
-def test_related_articles_searches_deeper_when_the_best_match_is_no_champion(spark):
+def test_related_articles_finds_a_best_match_that_is_no_terms_champion(spark):
     half = math.sqrt(0.5)
     specialists = [(f"{term}{n}", term, 1.0) for term in "xy" for n in range(20)]
     schema = "file_name string, term string, weight double"
     articles = frame(spark, schema, [*specialists, ("both", "x", half), ("both", "y", half)])
     focus = frame(spark, schema, [("f", "x", half), ("f", "y", half)])
-    assert_same_rows(related.related_articles(focus, articles, k=1, depth=2), [("f", "both", 1.0)])
+    assert_same_rows(related.related_articles(focus, articles, k=1), [("f", "both", 1.0)])
 
 
-def test_related_articles_finds_hard_matches_outside_the_audited_sample(spark):
-    half, schema = math.sqrt(0.5), "file_name string, term string, weight double"
-    names = frame(spark, "name string", [(f"f{n}",) for n in range(300)]).orderBy(F.xxhash64("name")).collect()
-    easy, hard = names[: related.AUDITED_ARTICLES], names[related.AUDITED_ARTICLES :]
-    focus = [(name, "x", 1.0) for (name,) in easy] + [(name, term, half) for (name,) in hard for term in "xy"]
-    articles = [(f"{term}{n}", term, 1.0) for term in "xy" for n in range(60)] + [("both", term, half) for term in "xy"]
-    found = related.related_articles(frame(spark, schema, focus), frame(spark, schema, articles), k=1)
-    assert_same_rows(found.drop("file_name"), [(name, 1.0) for (name,) in names])
+def test_related_articles_finds_a_match_made_of_faint_common_terms_and_breaks_ties_by_name(spark):
+    schema, faint = "file_name string, term string, weight double", [(f"t{n}", 0.1) for n in range(100)]
+    articles = [(f"only {term} {n}", term, 1.0) for term, _ in faint for n in range(8)]
+    articles += [(name, *entry) for name in ("f", "copy 3", "copy 1", "copy 2") for entry in faint]
+    focus = [("f", *entry) for entry in faint] + [("g", "t0", 1.0), ("h", "unknown", 1.0)]
+    found = related.related_articles(frame(spark, schema, focus), frame(spark, schema, articles), k=2)
+    expected = [("f", "copy 1"), ("f", "copy 2"), ("g", "only t0 0"), ("g", "only t0 1")]
+    assert_same_rows(found, [(*pair, 1.0) for pair in expected])
+
+
+def test_the_bounds_spare_most_products_and_most_pairs(spark, medium_tables):
+    vectors = VectorSpace.of(load_articles(spark, medium_tables), load_analyzer(spark, medium_tables)).vectors
+    index = related.CosineIndex.of(vectors)
+    queries, names = index.queries(vectors, k=5), vectors.select("file_name").distinct().count()
+    all_products = index.terms.table.selectExpr("sum(df * df)").first()[0]
+    assert index.matches(queries).count() < 0.3 * all_products and index.candidates(queries, 5).count() < 0.1 * names**2
 
 
 def test_clusters_are_settled_and_explain_most_of_what_ten_can(spark, data_dir):
@@ -203,6 +213,15 @@ def test_pass_predictions_rank_as_well_as_attendance_and_are_calibrated(spark, m
     assert known.pass_probability.mean() == pytest.approx(known.passed.mean(), abs=0.01)
 
 
+def test_a_fresh_model_scores_after_a_merge_and_after_observed_metrics(spark, odd_tables):
+    grades.merge_into_document_store(spark, odd_tables)
+    # This leaves the session with a part that cannot be serialised.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    attempts = materialize(passing.attempts(load_table(spark, odd_tables, "enrollments")))
+    scores = passing.PassModel.train(attempts).score(attempts).collect()
+    assert len({row.pass_probability for row in scores}) > 1 and len(scores) == attempts.count()
+
+
 def test_a_students_own_results_do_not_move_their_probability(spark, odd_tables, tmp_path):
     rows = table_rows(odd_tables, "enrollments")
     given = frame(spark, "enrollments", [tuple(vars(row).values()) for row in rows])
