@@ -14,17 +14,18 @@ from lectern.grades.stores import GradeStores
 from lectern.operators.joins import union_all
 from lectern.operators.sequences import numbered
 from lectern.session import concurrently
+from lectern.sources.growing_text import GrowingText
 from lectern.sources.locations import Location
-from lectern.sources.outputs import is_finished, publishing
+from lectern.sources.outputs import publish_table
 from lectern.sources.scratch import materialize
 
 
 def export_logs(stores: GradeStores, paths: dict[str, str]) -> DataFrame:
     """Write the log of each given store to its path, and return the lines as ``store, line_no, file_name, log_line``.
 
-    A path becomes a folder whose files, in name order, are the log, and it appears whole or not at all. Entries that no
-    line can hold go to its table ``_quarantine``. Every log is read back and compared. So a rerun accepts the logs
-    that a stopped run has finished, and fails rather than overwrite one that differs.
+    A path is a ``GrowingText`` folder, and takes only the lines that it lacks: all at first, the rest after a stop, and
+    the new ones once the log has grown. Entries that no line can hold go to its table ``_quarantine``. Every log is
+    read back and compared, and a folder that does not hold the beginning of its log is left as it is.
     """
     check_stores(*paths)
     reason = F.when(~F.coalesce("op", F.lit("")).isin(COMMANDS), "unknown_op")
@@ -36,17 +37,27 @@ def export_logs(stores: GradeStores, paths: dict[str, str]) -> DataFrame:
     lines = materialize(numbered(text, ["store"], order, "line_no").drop(*order))
 
     def write(store: str) -> None:
-        with publishing(stores.spark, paths[store]) as draft:
-            of_store(lines, store).orderBy("line_no").select("log_line").write.text(draft)
-            of_store(entries, store).where("reject_reason IS NOT NULL").write.parquet(f"{draft}/_quarantine")
+        target, own = GrowingText(stores.spark, paths[store]), of_store(lines, store)
+        if target.folder.exists():
+            _verify(own.where(F.col("line_no") <= target.length), {store: paths[store]})
+        _quarantine(of_store(entries, store).where("reject_reason IS NOT NULL"), target.folder / "_quarantine")
+        target.extend(own.select("line_no", F.col("log_line").alias("line")))
 
-    missing = [store for store, path in paths.items() if not is_finished(Location(stores.spark, path))]
-    concurrently(stores.spark, *[partial(write, store) for store in missing])
+    concurrently(stores.spark, *[partial(write, store) for store in paths])
     _verify(lines, paths)
     names = F.coalesce(*[F.when(F.col("store") == store, PurePosixPath(path).name) for store, path in paths.items()])
     return lines.select("store", "line_no", names.alias("file_name"), "log_line")
 
 
+def _quarantine(entries: DataFrame, table: Location) -> None:
+    """Add the entries that the table lacks, as one more partition."""
+    exports = [name for name in table.names() if name.startswith("export=")]
+    if exports:
+        entries = entries.join(table.spark.read.parquet(table.path), "entry_id", "left_anti").select(entries.columns)
+    if not exports or not entries.isEmpty():
+        publish_table(entries, (table / f"export={len(exports) + 1}").path)
+
+
 def _verify(lines: DataFrame, paths: dict[str, str]) -> None:
     """Compare the number, order and content of each store's lines with what a reader finds."""
     written = read_log_files(lines.sparkSession, paths)
