@@ -1,4 +1,4 @@
-"""The command that keeps a live table current."""
+"""The commands that keep live tables, feeds and standbys current."""
 
 from typing import Literal
 
@@ -7,9 +7,10 @@ from pyspark.sql import SparkSession
 from lectern.cli import inputs
 from lectern.cli.grades import Store
 from lectern.sources.outputs import publish_table
-from lectern.streaming import readers
+from lectern.streaming import readers, standby
 from lectern.streaming.corpus import LiveCooccurrence, LiveLatestWords, LiveWordCounts
 from lectern.streaming.enrollment import LivePassRates
+from lectern.streaming.feeds import GradeChanges, GradeUpdates
 from lectern.streaming.grades import LiveActivity, LiveGrades, LiveLog, LiveStore
 
 # Each kind of live table, and how it reads its inbox.
@@ -19,9 +20,12 @@ _KINDS = {
     "cooccurrence": (LiveCooccurrence, readers.document_stream),
     "pass-rates": (LivePassRates, readers.line_stream),
     "grades": (LiveGrades, readers.log_stream),
+    "grade-changes": (GradeChanges, readers.log_stream),
+    "grade-updates": (GradeUpdates, readers.log_stream),
     "store": (LiveStore, readers.log_stream),
     "activity": (LiveActivity, readers.log_stream),
     "log-lines": (LiveLog, readers.log_line_stream),
+    "closed-logs": (LiveLog, readers.closed_log_stream),
 }
 Kind = Literal[*_KINDS]
 
@@ -45,7 +49,22 @@ def follow(
         LiveStore: [store, inputs.grade_rows(spark, rows)],
     }
     live = live_table(spark, table, *extras.get(live_table, []))
-    folders = inputs.log_paths(inbox) if live_table is LiveLog else inbox
-    live.follow(read(spark, folders, files_per_batch), interval).awaitTermination()
+    paths = inputs.log_paths(inbox) if live_table is LiveLog else inbox
+    stream = read(spark, paths) if read is readers.log_line_stream else read(spark, paths, files_per_batch)
+    if interval:
+        live.follow(stream, interval).awaitTermination()
+    else:
+        live.catch_up(stream)
     if snapshot:
         publish_table(live.read(), snapshot)
+
+
+def ship_logs(spark: SparkSession, routes: list[str], interval: str | None = None) -> None:
+    """Keep standbys current with growing text logs, given as STORE=LOG,TABLE,STANDBY_LOG: once, or every INTERVAL."""
+    given = dict(route.partition("=")[::2] for route in routes)
+    paths = {store: standby.Route(*listed.split(",")) for store, listed in given.items()}
+    if interval:
+        standby.follow_logs(spark, paths, interval)
+        spark.streams.awaitAnyTermination()
+    else:
+        standby.ship_logs(spark, paths)

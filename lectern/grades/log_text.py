@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.functions.text import after, before, before_last, strip
+from lectern.functions.text import after, after_last, before, before_last, strip
 from lectern.functions.values import serial_number
 from lectern.grades.model import STORES, check_stores
 from lectern.operators.joins import union_all
 from lectern.sources.locations import Location
 from lectern.sources.tables import SCHEMAS, empty_table
-from lectern.sources.text_files import file_name, read_numbered_lines
+from lectern.sources.text_files import file_path, read_numbered_lines
 
 ENTRY_FIELDS = ["op_id", "op", "sid", "course", "grade", "ts"]
 # How a line spells a missing grade.
@@ -26,14 +26,14 @@ _STORE_WORDS = {
 LogPaths = str | dict[str, str]
 
 
-def store_of_file() -> Column:
-    """Whose log a scanned file is; null if it names no store, or several.
+def store_of_file(path: Column) -> Column:
+    """Whose log a file is; null if it names no store, or several.
 
     A store is named by the file's folder, as in ``store=SQL/part-0.txt``, or by a word of the file's name before its
     extension, as in ``sql.log``, ``oplog_mysql.log`` and ``2026.mongodb.3.log``.
     """
-    by_folder = F.regexp_extract("_metadata.file_path", rf"/store=({'|'.join(STORES)})/[^/]*\z", 1)
-    words = F.split(F.regexp_replace(F.lower(file_name()), r"\.[^.]*\z", ""), "[^a-z]+")
+    by_folder = F.regexp_extract(path, rf"/store=({'|'.join(STORES)})/[^/]*\z", 1)
+    words = F.split(F.regexp_replace(F.lower(after_last(path, "/")), r"\.[^.]*\z", ""), "[^a-z]+")
     named = [F.when(F.arrays_overlap(words, F.lit(known)), store) for store, known in _STORE_WORDS.items()]
     by_name = F.when(F.size(F.array_compact(F.array(*named))) == 1, F.coalesce(*named))
     return F.when(by_folder != "", by_folder).otherwise(by_name)
@@ -48,7 +48,7 @@ def read_log_files(spark: SparkSession, logs: LogPaths) -> DataFrame:
         check_stores(*logs)
         owners = [(path, F.lit(store)) for store, path in logs.items()]
     else:
-        owners = [(logs, F.coalesce(store_of_file(), "_metadata.file_path"))]
+        owners = [(logs, F.coalesce(store_of_file(file_path()), "_metadata.file_path"))]
     found = [read_numbered_lines(spark, path, owner) for path, owner in owners if Location(spark, path).exists()]
     named = [log.selectExpr("line_no AS line_id", "source AS store", "line") for log in found]
     lines = union_all([empty_table(spark, SCHEMAS["oplog_lines"]), *named])

@@ -17,6 +17,11 @@ def file_name() -> Column:
     return _decoded(F.col("_metadata.file_name"))
 
 
+def file_path() -> Column:
+    """The full path of the file that a scanned row came from."""
+    return _decoded(F.col("_metadata.file_path"))
+
+
 def path_below(spark: SparkSession, path: str) -> Column:
     """The path of a scanned row's file, from the folder that ``path`` or its pattern starts in; else its name."""
     depth = Location(spark, re.split(r"/[^/]*[*?[{]", str(path))[0] or "/.").depth

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
-No row is ever too late for these jobs, so no watermark could bound a state store. The state is therefore the
-maintained table itself: each micro-batch is reduced to one row per key and added to the table.
+No row is ever too late for these jobs, so no watermark could bound a state store. The state is therefore mostly
+the maintained table itself: each micro-batch is reduced to one row per key and added to the table.
 """

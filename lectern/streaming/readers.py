@@ -1,6 +1,9 @@
 """Folders in which files arrive, as streams with declared schemas."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -9,7 +12,8 @@ from lectern.grades.model import check_stores
 from lectern.operators.joins import union_all
 from lectern.session import parallelism
 from lectern.sources.tables import SCHEMAS
-from lectern.sources.text_files import as_documents
+from lectern.sources.text_files import as_documents, file_path
+from lectern.streaming.tail import tail
 
 _BATCH_BYTES_PER_CORE = 512 << 20
 
@@ -34,17 +38,26 @@ def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _reader(spark, files_per_batch).text(folder).select(F.col("value").alias("line"))
 
 
-def log_line_stream(spark: SparkSession, logs: LogPaths, files_per_batch: int | None = None) -> DataFrame:
-    """``store, line``: the lines of text logs that arrive in folders. The store of a file that names none is null."""
+def log_line_stream(spark: SparkSession, logs: LogPaths) -> DataFrame:
+    """``store, line``: the finished lines of text logs that arrive or grow. A file that names no store gives null."""
+    return _with_stores(logs, partial(tail, spark))
+
+
+def closed_log_stream(spark: SparkSession, logs: LogPaths, files_per_batch: int | None = None) -> DataFrame:
+    """``log_line_stream`` for files that arrive complete, such as rotated and compressed logs. Each is read once."""
 
-    def lines_below(folder: str, store: Column) -> DataFrame:
+    def lines_below(folder: str) -> DataFrame:
         lines = _reader(spark, files_per_batch).text(folder, recursiveFileLookup=True)
-        return lines.select(store.alias("store"), F.col("value").alias("line"))
+        return lines.select(file_path().alias("path"), F.col("value").alias("line"))
+
+    return _with_stores(logs, lines_below)
+
 
+def _with_stores(logs: LogPaths, lines_below: Callable[[str], DataFrame]) -> DataFrame:
     if not isinstance(logs, dict):
-        return lines_below(logs, store_of_file())
+        return lines_below(logs).select(store_of_file(F.col("path")).alias("store"), "line")
     check_stores(*logs)
-    return union_all(lines_below(logs[store], F.lit(store)) for store in sorted(logs))
+    return union_all(lines_below(logs[store]).select(F.lit(store).alias("store"), "line") for store in sorted(logs))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

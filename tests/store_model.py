@@ -100,6 +100,17 @@ def read_entry(line: str) -> Entry:
     return Entry(int(number), command.partition(" ")[0], *key.groups(), grade, ts)
 
 
+def shipped(lines: dict[int, str]) -> tuple[Store, list[tuple]]:
+    """A standby after these lines, by place, and its entries ``op_id, op, sid, course, grade, ts, applied, place``."""
+    standby, entries = Store(None, oldest=EPOCH.isoformat()), []
+    for place, line in lines.items():
+        if is_write(entry := read_entry(line)):
+            write, before = as_write(entry), len(standby.log)
+            applied = len(standby.merge([write]).log) > before
+            entries.append((len(entries) + 1, write.op, *write.key, write.grade, write.ts, applied, place))
+    return standby, entries
+
+
 def read_command(line: str) -> Command:
     text = line.strip()
     if text.startswith(tuple(STORES)):

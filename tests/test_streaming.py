@@ -1,5 +1,6 @@
 """Each live table ends up like its batch twin, although its input arrives newest first and it is stopped twice."""
 
+import os
 from collections import Counter
 from collections.abc import Callable
 from functools import partial
@@ -8,19 +9,22 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from lectern.functions.terms import Analyzer
 from lectern.plans import corpus_sql, enrollment_sql, grades_sql
 from lectern.plans.inputs import load_analyzer
+from lectern.sources.locations import Location
 from lectern.sources.tables import load_table
 from lectern.sources.versioned import VersionedFolder
 from lectern.streaming import readers
 from lectern.streaming.corpus import LiveCooccurrence, LiveLatestWords, LiveWordCounts
 from lectern.streaming.enrollment import LivePassRates
+from lectern.streaming.feeds import GradeChanges, GradeUpdates
 from lectern.streaming.grades import LiveActivity, LiveGrades, LiveLog, LiveStore
 from lectern.streaming.live_table import LiveTable
-from tests.store_model import read_entry
-from tests.support import assert_same_rows, frame, run_sql, stopping, table_rows, write_files
+from tests.store_model import is_write, read_entry
+from tests.support import assert_same_rows, frame, rows_of, run_sql, stopping, table_rows, write_files
 
 FILES = 4
 
@@ -91,6 +95,45 @@ def test_a_store_takes_in_the_other_logs(spark, odd_tables, log_stream, path):
     assert_same_rows(live.read(), run_sql(grades_sql.DOCUMENT_STORE_CAUGHT_UP, odd_tables))
 
 
+def entries_in_order(data_dir: str, inbox: Path) -> list[list]:
+    """Lay the log out as files that arrive in the order of their entries, and return each file's entries."""
+    log, parts = pq.read_table(f"{data_dir}/oplog.parquet").sort_by("entry_id"), []
+    size = -(-log.num_rows // FILES)
+    for n in range(FILES):
+        pq.write_table(log.slice(n * size, size), write_files(inbox, {}) / f"{n}.parquet")
+        os.utime(inbox / f"{n}.parquet", (n + 1, n + 1))
+        parts.append(table_rows(str(inbox), str(n)))
+    return parts
+
+
+@pytest.mark.usefixtures("large_scale_plans")
+def test_the_feed_has_every_change_once(spark, odd_tables, tmp_path, path):
+    entries_in_order(odd_tables, tmp_path / "inbox")
+    feed = follow_with_stops(partial(GradeChanges, spark, path), readers.log_stream(spark, str(tmp_path / "inbox"), 1))
+    expected = run_sql(grades_sql.GRADE_CHANGES, odd_tables)
+    assert_same_rows(feed.read(), expected)
+    assert set(expected["action"].to_pylist()) == {"insert", "update", "delete"}
+    grades = {}
+    for change in sorted(feed.read().collect()):
+        assert grades.pop((change.sid, change.course), None) == change.old_grade
+        grades |= {(change.sid, change.course): change.new_grade} if change.new_grade else {}
+    assert grades == {row[:2]: row[2] for row in rows_of(run_sql(grades_sql.CURRENT_GRADES, odd_tables))}
+
+
+def test_each_batch_of_updates_has_its_own_keys_and_all_fold_to_the_grades(spark, odd_tables, tmp_path, path):
+    parts = entries_in_order(odd_tables, tmp_path / "inbox")
+    stream = readers.log_stream(spark, str(tmp_path / "inbox"), 1)
+    with stopping(Location, "rename_to", after_calls=1):
+        GradeUpdates(spark, path).catch_up(stream)
+    # Publishing ends by opening what it has written, so this stop comes when a batch is out but not yet noted.
+    with stopping(DataFrameReader, "parquet", after_calls=1):
+        GradeUpdates(spark, path).catch_up(stream)
+    feed = GradeUpdates(spark, path).catch_up(stream)
+    written = {(n, entry.sid, entry.course) for n, part in enumerate(parts) for entry in part if is_write(entry)}
+    assert_same_rows(feed.select("batch", "sid", "course"), written)
+    assert_same_rows(GradeUpdates(spark, path).grades(), run_sql(grades_sql.CURRENT_GRADES, odd_tables))
+
+
 def test_log_lines_are_ingested_once(spark, odd_tables, tmp_path, path):
     rows = table_rows(odd_tables, "oplog_lines")
     files = {
@@ -98,7 +141,7 @@ def test_log_lines_are_ingested_once(spark, odd_tables, tmp_path, path):
         for n in range(2)
         for store in {row.store for row in rows}
     }
-    stream = readers.log_line_stream(spark, str(write_files(tmp_path / "inbox", files)), 2)
+    stream = readers.closed_log_stream(spark, str(write_files(tmp_path / "inbox", files)), 2)
     live = follow_with_stops(partial(LiveLog, spark, path), stream)
     parsed = [(row, read_entry(row.line)) for row in rows]
     assert_same_rows(live.read(), {(row.store, *entry[:-1]) for row, entry in parsed if not entry.reject_reason})
@@ -106,14 +149,15 @@ def test_log_lines_are_ingested_once(spark, odd_tables, tmp_path, path):
     assert_same_rows(live.quarantine(), malformed)
 
 
-def test_log_files_are_known_by_product_or_by_folder_and_strays_are_quarantined(spark, tmp_path, path):
+@pytest.mark.parametrize("read, ending", [(readers.closed_log_stream, ""), (readers.log_line_stream, "\n")])
+def test_log_files_are_known_by_product_or_by_folder_and_strays_are_quarantined(spark, tmp_path, path, read, ending):
     line = "1, GET (s1,C1, None, 2026-01-05T10:00:00)"
     names = ["oplog_hive.log", "oplog_mongo.log", "oplog_mysql.log", "unnamed.log"]
-    inbox, live = str(write_files(tmp_path / "inbox", dict.fromkeys(names, line))), LiveLog(spark, path)
-    entries = live.catch_up(readers.log_line_stream(spark, inbox))
+    inbox, live = str(write_files(tmp_path / "inbox", dict.fromkeys(names, line + ending))), LiveLog(spark, path)
+    entries = live.catch_up(read(spark, inbox))
     assert_same_rows(entries.select("store"), zip(["HIVE", "MONGO", "SQL"]))
     assert_same_rows(live.quarantine(), [(None, line, "unknown_store")])
-    assigned = LiveLog(spark, str(tmp_path / "assigned")).catch_up(readers.log_line_stream(spark, {"SQL": inbox}))
+    assigned = LiveLog(spark, str(tmp_path / "assigned")).catch_up(read(spark, {"SQL": inbox}))
     assert_same_rows(assigned.select("store"), [("SQL",)])
 
 
