@@ -13,13 +13,13 @@ from typing import Literal
 from pyspark.sql import SparkSession
 
 from lectern.cli import inputs
-from lectern.grades import external, jobs, log_export, merges, workload
+from lectern.grades import external, jobs, log_export, merges, tombstones, workload
 from lectern.grades.log_text import parse_log
 from lectern.grades.model import check_stores
 from lectern.grades.running_stores import RunningStores
 from lectern.grades.script_text import parse_script
 from lectern.grades.scripts import answer_gets
-from lectern.sources.outputs import print_rows, publishing
+from lectern.sources.outputs import print_rows, publish_table, publishing
 from lectern.sources.tables import read_table
 
 Store = Literal["HIVE", "MONGO", "SQL"]
@@ -68,7 +68,7 @@ def apply_workload(
 
 
 def export_logs(spark: SparkSession, stores: str, paths: list[str], log: str | None = None) -> None:
-    """Write the whole logs of stores as text, to paths given as STORE=PATH, and verify them."""
+    """Write the whole logs of stores as text to paths given as STORE=PATH, or add what these lack."""
     log_export.export_logs(inputs.stores(spark, stores, None, log), dict(path.partition("=")[::2] for path in paths))
 
 
@@ -167,6 +167,21 @@ def get_grade(spark: SparkSession, stores: str, store: Store, sid: str, course:
     print_rows(inputs.stores(spark, stores, None, None).table(store).get(sid, course))
 
 
+def answer_requests(spark: SparkSession, stores: str, requests: str, output: str, rows: str | None = None) -> None:
+    """Answer the GETs of the log REQUESTS, reading only the parts of the stores' tables that can hold their keys."""
+    publish_table(jobs.answer_requests(inputs.stores(spark, stores, rows, None), inputs.log(spark, requests)), output)
+
+
+def check_convergence(spark: SparkSession, stores: str, output: str, rows: str | None = None) -> None:
+    """Write the keys on which the stores disagree, reading only the ranges whose stored digests differ."""
+    publish_table(jobs.check_convergence(inputs.stores(spark, stores, rows, None)), output)
+
+
+def purge_tombstones(spark: SparkSession, log: str, rows: str, output: str) -> None:
+    """Write the logs without the deleted keys that all stores have caught up with, and report every deleted key."""
+    tombstones.purge(inputs.log(spark, log), inputs.grade_rows(spark, rows), output)
+
+
 def write_back(spark: SparkSession, rows: str, log: str, targets: str) -> None:
     """Send the live databases that the local JSON file TARGETS describes what they lack to catch up with the logs."""
     kinds = {"HIVE": external.WarehouseTarget, "MONGO": external.DocumentTarget, "SQL": external.RelationalTarget}

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from lectern.grades import commands, reconcile, scripts
 from lectern.grades.merges import RING
-from lectern.grades.model import KEY, ROW_SCHEMA, Merges, of_store
+from lectern.grades.model import KEY, ROW_SCHEMA, STORES, Merges, of_store
 from lectern.grades.ring import synchronise
 from lectern.grades.script_text import command_log, parse_script, unseen_scripts
 from lectern.grades.stores import GradeStores
 from lectern.operators.joins import null_safe_join, union_all
 from lectern.session import concurrently
+from lectern.sources.hash_tree import HashTree, differing_rows
 from lectern.sources.keyed import KeyedTable
 from lectern.sources.locations import Location
+from lectern.sources.lookups import finding
 from lectern.sources.outputs import publish_table, publishing
 from lectern.sources.scratch import materialize
 
@@ -144,11 +146,38 @@ def sync_until_converged(stores: GradeStores, ring: Merges = RING) -> DataFrame:
     return progress
 
 
+def check_convergence(stores: GradeStores) -> DataFrame:
+    """``reconcile.disagreements`` of the stores' tables, found through their hash trees.
+
+    Only the ranges of keys whose stored digests differ are read, and for stores that agree no row at all.
+    """
+
+    def tree_of(store: str) -> HashTree:
+        return HashTree.of(stores.loaded_table(store), ["grade"])
+
+    suspects = differing_rows(concurrently(stores.spark, *[partial(tree_of, store) for store in STORES]))
+    return reconcile.disagreements(_by_store(suspects))
+
+
+def answer_requests(stores: GradeStores, log: DataFrame) -> DataFrame:
+    """``commands.lookup`` in the stores' tables, reading no more of them than the GETs of ``log`` call for."""
+
+    def requested(store: str) -> DataFrame:
+        with finding(stores.loaded_table(store), of_store(log, store).where("op = 'GET'")) as rows:
+            return materialize(rows)
+
+    return commands.lookup(_by_store(concurrently(stores.spark, *[partial(requested, store) for store in STORES])), log)
+
+
 def write_reconciled(logs: list[DataFrame], output: str) -> DataFrame:
     """Write the current grade of every key, over any number of logs."""
     return publish_table(reconcile.current_grades(union_all(logs)), output)
 
 
+def _by_store(tables: list[DataFrame]) -> DataFrame:
+    return union_all(rows.withColumn("store", F.lit(store)) for store, rows in zip(STORES, tables, strict=True))
+
+
 def _write_rows(table: KeyedTable, rows: DataFrame) -> None:
     table.merge(rows.withColumn("op", F.lit("SET")), commands.apply_changes)
 

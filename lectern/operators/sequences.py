@@ -52,10 +52,14 @@ def min_before(value: Column) -> Scan:
     return _running(value, F.min, F.least)
 
 
+def running_sum(value: Column) -> Scan:
+    """The sum of a value that is never null, up to and including this row."""
+    return _running(value, F.sum, lambda inside, outside: value + F.zeroifnull(inside) + F.zeroifnull(outside))
+
+
 def running_count(condition: Column) -> Scan:
     """The number of rows up to and including this one in which the condition holds."""
-    one = F.when(condition, 1).otherwise(0).cast("bigint")
-    return _running(one, F.sum, lambda inside, outside: one + F.zeroifnull(inside) + F.zeroifnull(outside))
+    return running_sum(F.when(condition, 1).otherwise(0).cast("bigint"))
 
 
 def row_number() -> Scan:

@@ -3,10 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lectern.grades import audits, commands, jobs, merges, reconcile, scripts
+from lectern.grades import audits, commands, jobs, merges, reconcile, scripts, tombstones
 from lectern.grades.log_export import export_logs
 from lectern.grades.log_text import parse_log
+from lectern.grades.model import of_store
 from lectern.grades.running_stores import RunningStores
 from lectern.grades.script_text import parse_script
 from lectern.grades.stores import GradeStores
@@ -78,6 +80,14 @@ def merge_into_warehouse_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.merge(_stores(spark, data_dir), "HIVE", "SQL", MERGE_TIME)
 
 
+def merge_newest_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document store's bucketed table after replaying the warehouse store's entries of its newest day."""
+    log = _newest_day(of_store(_log(spark, data_dir), "HIVE"))
+    stores = GradeStores(spark, scratch_path(spark, "stores"), _rows(spark, data_dir), log)
+    stores.loaded_table("MONGO")
+    return merges.merge(stores, "MONGO", "HIVE")
+
+
 def merge_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that one merge into each store appends to that store's log."""
     return merges.exchange(_stores(spark, data_dir), merges.RING, MERGE_TIME).drop("entry_id", "commit_no")
@@ -126,6 +136,11 @@ def grade_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return commands.lookup(_rows(spark, data_dir), _log(spark, data_dir))
 
 
+def grade_lookup_newest_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to the newest day's GETs, from just those parts of the stores' tables that can hold their keys."""
+    return jobs.answer_requests(_stores(spark, data_dir), _newest_day(_log(spark, data_dir).where("op = 'GET'")))
+
+
 def grade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores without the keys that their DELETEs name."""
     return jobs.delete(_stores(spark, data_dir))
@@ -161,6 +176,11 @@ def log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(reconcile.compact(_log(spark, data_dir)), scratch_path(spark, "compacted"), "store")
 
 
+def tombstone_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every deleted key, whether its writes could be dropped from all logs, and which stores still hold that up."""
+    return tombstones.purge(_log(spark, data_dir), _rows(spark, data_dir), scratch_path(spark, "purged"))
+
+
 def grade_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every grade, with the time range in which it held."""
     return publish_table(reconcile.grade_history(_log(spark, data_dir)), scratch_path(spark, "history"))
@@ -186,6 +206,11 @@ def convergence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.disagreements(_rows(spark, data_dir))
 
 
+def convergence_by_hash_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys on which the three stores disagree, found by descending the stored digests of their tables."""
+    return jobs.check_convergence(_stores(spark, data_dir))
+
+
 def stale_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reads that were served before the store had logged the key's newest write."""
     return audits.stale_reads(_log(spark, data_dir))
@@ -216,6 +241,11 @@ def _stores(spark: SparkSession, data_dir: str) -> GradeStores:
     return GradeStores(spark, scratch_path(spark, "stores"), _rows(spark, data_dir), _log(spark, data_dir))
 
 
+def _newest_day(log: DataFrame) -> DataFrame:
+    day = F.col("ts").cast("date")
+    return log.where(day == F.lit(log.agg(F.max(day)).first()[0]))
+
+
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "grade_rows")
 

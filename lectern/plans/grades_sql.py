@@ -171,3 +171,33 @@ offers AS (
 SELECT sid, course, grade, ts FROM offers
 QUALIFY op = 'SET' AND row_number() OVER (
     PARTITION BY sid, course ORDER BY clock DESC, store = 'MONGO' DESC, store DESC, op_id DESC, entry_id DESC) = 1"""
+
+NEWEST_DAY_GET_ANSWERS = f"""
+SELECT * FROM ({GET_ANSWERS}) WHERE entry_id IN (
+    SELECT entry_id FROM oplog WHERE op = 'GET' QUALIFY ts::DATE = max(ts::DATE) OVER ())"""
+
+TOMBSTONES = f"""{_WITH_WRITES},
+lagging AS (
+    SELECT sid, course, store FROM writes
+    QUALIFY row_number() OVER (PARTITION BY store, sid, course ORDER BY {_NEWEST_FIRST}) = 1 AND op = 'SET'
+    UNION
+    SELECT sid, course, held.store FROM grade_rows held JOIN winners USING (sid, course)
+    WHERE coalesce(held.ts, TIMESTAMP '1970-01-01') < winners.clock),
+newest AS (SELECT store, max(clock) AS clock FROM writes GROUP BY store)
+SELECT sid, course, ts AS deleted_at, coalesce(laggards, []) AS waiting_for,
+       laggards IS NULL AND (SELECT count(*) FROM newest WHERE newest.clock > winners.clock) = 3 AS purged,
+       CASE WHEN purged THEN n ELSE 0 END AS removed
+FROM winners
+JOIN (SELECT sid, course, count(*) AS n FROM writes GROUP BY ALL) USING (sid, course)
+LEFT JOIN (SELECT sid, course, list(store ORDER BY store) AS laggards FROM lagging GROUP BY ALL) USING (sid, course)
+WHERE op = 'DELETE'"""
+
+GRADE_CHANGES = f"""{_WITH_WRITES},
+ranked AS (SELECT *, row_number() OVER (ORDER BY {_NEWEST_FIRST}) AS age FROM writes),
+held AS (
+    SELECT *, arg_min_null(grade, age) OVER (PARTITION BY sid, course ORDER BY entry_id) AS new_grade FROM ranked),
+steps AS (SELECT *, lag(new_grade) OVER (PARTITION BY sid, course ORDER BY entry_id) AS old_grade FROM held)
+SELECT entry_id, store, sid, course,
+       CASE WHEN old_grade IS NULL THEN 'insert' WHEN new_grade IS NULL THEN 'delete' ELSE 'update' END AS action,
+       old_grade, new_grade, ts
+FROM steps WHERE old_grade IS DISTINCT FROM new_grade"""

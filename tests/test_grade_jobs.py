@@ -4,18 +4,29 @@ from datetime import datetime
 
 import pytest
 
-from lectern.grades import jobs, log_export, merges, workload
+from lectern.grades import jobs, log_export, merges, tombstones, workload
 from lectern.grades.log_text import read_log_files
 from lectern.grades.model import KEY, ROW_COLUMNS, ROW_SCHEMA
 from lectern.grades.reconcile import compact, current_grades
+from lectern.grades.running_stores import RunningStores
 from lectern.grades.stores import GradeStores
 from lectern.plans import grades_sql
 from lectern.sources.keyed import KeyedTable
 from lectern.sources.locations import Location
-from lectern.sources.tables import load_table
+from lectern.sources.tables import load_table, read_table
 from lectern.sources.versioned import VersionedFolder
 from tests import store_model as model
-from tests.support import assert_same_rows, frame, rows_of, run_sql, stopping, text_lines, write_files
+from tests.support import (
+    assert_same_rows,
+    frame,
+    rows_of,
+    run_sql,
+    stopping,
+    table_rows,
+    text_lines,
+    write_files,
+    write_tables,
+)
 
 SCRIPT = """1, HIVE.SET(s1, C1, A)
 2, HIVE.SET(s1, C1, B)
@@ -62,7 +73,8 @@ def test_a_script_is_applied_once_to_stores_that_have_content(spark, odd_tables,
     assert_same_rows(answers.drop("script_id"), [answer[1:] for answer in expected_answers])
     assert_same_rows(open_stores().all_rows(), [(name, *row) for name in stores for row in stores[name].table()])
     for name, store in stores.items():
-        assert open_stores().appended_entries(name).count() == len(store.log) - len(given[name].log)
+        numbers = [row.op_id for row in open_stores().appended_entries(name).orderBy("entry_id").collect()]
+        assert numbers == list(range(1, len(store.log) - len(given[name].log) + 1))
     assert rejected.count() == sum(bool(command.reject_reason) for _, command in script)
 
 
@@ -73,11 +85,22 @@ def test_a_later_script_sees_what_an_earlier_one_did(lectern, tmp_path):
 
 
 def test_an_edited_script_runs_again_under_its_old_name(spark, lectern, tmp_path):
-    for grade in "AB":
+    for grade in "ABAA":
         script = write_files(tmp_path / "in", {"daily.in": f"1, SQL.SET(s1, C1, {grade})\n2, SQL.GET(s1, C1)"})
         assert lectern("apply-script", tmp_path / "stores", script) == [f"(daily.in,2,SQL,s1,C1,{grade})"]
         lectern("log-scripts", script, tmp_path / "logs")
-    assert read_log_files(spark, str(tmp_path / "logs")).count() == 4
+    assert read_log_files(spark, str(tmp_path / "logs")).count() == 6
+    stores = GradeStores(spark, str(tmp_path / "stores"))
+    assert stores.rows("SQL").first().grade == "A" and stores.appended_entries("SQL").count() == 6
+
+
+def test_a_workload_runs_a_script_that_was_changed_back(spark, tmp_path):
+    for grade in "ABAA":
+        lines = [(1, 1, datetime(2026, 1, 1), f"1, SQL.SET(s1, C1, {grade})")]
+        lines.append((1, 2, datetime(2026, 1, 2), "2, SQL.GET(s1, C1)"))
+        stores = RunningStores(spark, str(tmp_path)).apply(frame(spark, "script_lines", lines))
+    assert [row.grade for row in stores.answers().orderBy("step").collect()] == ["A", "B", "A"]
+    assert_same_rows(stores.rows().select("store", "grade"), [("SQL", "A")])
 
 
 def test_scripts_of_one_name_in_two_folders_run_apart(lectern, tmp_path):
@@ -137,6 +160,58 @@ def test_an_export_is_finished_by_a_rerun_and_never_overwrites(spark, lectern, t
         lectern("exchange", tmp_path / "stores", "--export-to", "CACHE=anywhere")
 
 
+def test_an_exported_log_grows_with_its_store(spark, tmp_path):
+    def export(*ops: str) -> None:
+        log = frame(spark, "oplog", [(n, "SQL", n, op, "s", "C", "A", None) for n, op in enumerate(ops, 1)])
+        log_export.export_logs(GradeStores(spark, str(tmp_path / "stores"), log=log), {"SQL": str(tmp_path / "out")})
+
+    export("SET", "UPDATE")
+    before = {path: path.stat().st_mtime_ns for path in (tmp_path / "out").glob("part-*")}
+    export("SET", "UPDATE", "GET", "PATCH")
+    with pytest.raises(RuntimeError, match="does not hold"):
+        export("GET", "SET", "SET")
+    assert text_lines(tmp_path / "out") == ["1, SET (s,C, A, )", "3, GET (s,C, A, )"]
+    assert before and all(path.stat().st_mtime_ns == written for path, written in before.items())
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "_quarantine")).select("entry_id"), [(2,), (4,)])
+
+
+def test_a_purge_changes_no_outcome_and_leaves_nothing_to_purge(spark, lectern, small_tables, tmp_path):
+    given, output = [f"{small_tables}/{name}.parquet" for name in ("oplog", "grade_rows")], tmp_path / "out"
+    with stopping(Location, "rename_to", after_calls=1):
+        lectern("purge-tombstones", *given, output)
+    assert not output.exists()
+    lectern("purge-tombstones", *given, output)
+    purged = {row[:2] for row in spark.read.parquet(f"{output}/tombstones").where("purged").collect()}
+    log = read_table(spark, "oplog", f"{output}/logs.parquet").select(load_table(spark, small_tables, "oplog").columns)
+    kept = [e for e in table_rows(small_tables, "oplog") if not (model.is_write(e) and (e.sid, e.course) in purged)]
+    assert purged
+    assert_same_rows(log, [tuple(vars(entry).values()) for entry in kept])
+
+    rows = load_table(spark, small_tables, "grade_rows")
+    after = write_tables(tmp_path, oplog=rows_of(log), grade_rows=rows_of(rows))
+    for sql in (grades_sql.CURRENT_GRADES, grades_sql.REPAIR_ACTIONS):
+        assert_same_rows(run_sql(sql, after), run_sql(sql, small_tables))
+    assert tombstones.tombstones(log, rows).where("purged").isEmpty()
+    stores = model.uniform_stores(after)
+    held = {name: purged & set(store.rows) for name, store in stores.items()}
+    for target, source in merges.USUAL_CHAIN * 2:
+        assert purged & set(stores[target].merge(stores[source].log).rows) == held[target]
+
+
+def test_a_tombstone_waits_for_lagging_and_for_quiet_stores(spark):
+    def entry(store: str, op: str, sid: str, day: int) -> tuple:
+        return store, 1, op, sid, "C", "A", datetime(2026, 1, day)
+
+    entries = [entry("SQL", "DELETE", sid, 5) for sid in ("gone", "logged", "held")] + [entry("SQL", "SET", "gone", 1)]
+    entries += [entry("HIVE", "SET", "logged", 2), entry("HIVE", "DELETE", "recent", 7), entry("SQL", "SET", "x", 9)]
+    log = frame(spark, "oplog", [(n, *row) for n, row in enumerate([*entries, entry("MONGO", "SET", "x", 8)])])
+    rows = frame(spark, "grade_rows", [("MONGO", "held", "C", "A", None)])
+    verdicts = tombstones.tombstones(log, rows).drop("course", "deleted_at")
+    waiting = [("logged", ["HIVE"], False, 0), ("held", ["MONGO"], False, 0), ("recent", [], False, 0)]
+    assert_same_rows(verdicts, [("gone", [], True, 2), *waiting])
+    assert tombstones.tombstones(log.where("store != 'MONGO'"), rows).where("purged").isEmpty()
+
+
 def test_text_logs_grow_by_new_scripts_only(spark, tmp_path):
     def script(script_id: int) -> list[tuple]:
         return [(script_id, n, datetime(2026, 1, script_id), f"9, SQL.SET(s{n}, C1, A)") for n in range(1, 12)]

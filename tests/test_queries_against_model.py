@@ -182,3 +182,10 @@ def test_merged_logs_are_exported_line_by_line(spark, data_dir):
 @pytest.mark.parametrize("query", [grades.workload_apply, grades.merged_log_export, grades.script_run])
 def test_empty_tables_give_no_rows(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []
+
+
+def test_the_newest_day_is_merged_into_a_bucketed_table(spark, data_dir):
+    day = max(entry.ts.date() for entry in table_rows(data_dir, "oplog") if entry.store == "HIVE" and entry.ts)
+    log = [write for write in model.logged_writes(data_dir, "HIVE") if write.ts and write.ts.date() == day]
+    expected = Store("MONGO", model.stored_rows(data_dir, "MONGO")).merge(log)
+    assert_same_rows(grades.merge_newest_day(spark, data_dir), expected.table())

@@ -62,6 +62,9 @@ SQL_OF = {
     grades.write_conflicts: grades_sql.WRITE_CONFLICTS,
     grades.replication_gaps: grades_sql.REPLICATION_GAPS,
     grades.log_runs: grades_sql.LOG_RUNS,
+    grades.tombstone_purge: grades_sql.TOMBSTONES,
+    grades.convergence_by_hash_tree: grades_sql.DISAGREEMENTS,
+    grades.grade_lookup_newest_day: grades_sql.NEWEST_DAY_GET_ANSWERS,
 }
 
 
