@@ -30,11 +30,11 @@ from lectern.session import Setting
 from lectern.sources.scratch import materialize
 
 # About how many terms make a block of a language's vocabulary, and so the most that an array holds.
-BLOCK_TERMS = Setting("spark.lectern.llm.blockTerms", 1 << 17)
+BLOCK_TERMS = Setting("spark.lectern.llm.blockTerms", 1 << 15)
 
 _GROUP = ["lang", "source"]
 _PAIR_TASK = ["lang", "low", "high", "block"]
-_TEXT_BLOCK_BYTES = 8 << 20
+_TEXT_BLOCK_BYTES = 4 << 20
 # Lower-cases A to Z and turns all other ASCII but a to z into spaces.
 _TERM_BYTES = bytes(
     code if code > 0x7F else ord(chr(code).lower() if chr(code) in string.ascii_letters else " ") for code in range(256)
