@@ -183,14 +183,13 @@ lagging AS (
     UNION
     SELECT sid, course, held.store FROM grade_rows held JOIN winners USING (sid, course)
     WHERE coalesce(held.ts, TIMESTAMP '1970-01-01') < winners.clock),
-newest AS (SELECT store, max(clock) AS clock FROM writes GROUP BY store)
-SELECT sid, course, ts AS deleted_at, coalesce(laggards, []) AS waiting_for,
-       laggards IS NULL AND (SELECT count(*) FROM newest WHERE newest.clock > winners.clock) = 3 AS purged,
-       CASE WHEN purged THEN n ELSE 0 END AS removed
-FROM winners
-JOIN (SELECT sid, course, count(*) AS n FROM writes GROUP BY ALL) USING (sid, course)
-LEFT JOIN (SELECT sid, course, list(store ORDER BY store) AS laggards FROM lagging GROUP BY ALL) USING (sid, course)
-WHERE op = 'DELETE'"""
+newest AS (SELECT store, max(clock) AS clock FROM writes GROUP BY store),
+laggards AS (SELECT sid, course, list(store ORDER BY store) AS names FROM lagging GROUP BY ALL),
+deleted AS (
+    SELECT *, names IS NULL AND (SELECT count(*) FROM newest WHERE newest.clock > winners.clock) = 3 AS purged
+    FROM winners LEFT JOIN laggards USING (sid, course) WHERE op = 'DELETE')
+SELECT sid, course, ts AS deleted_at, coalesce(names, []) AS waiting_for, purged, if(purged, n, 0) AS removed
+FROM deleted JOIN (SELECT sid, course, count(*) AS n FROM writes GROUP BY ALL) USING (sid, course)"""
 
 GRADE_CHANGES = f"""{_WITH_WRITES},
 ranked AS (SELECT *, row_number() OVER (ORDER BY {_NEWEST_FIRST}) AS age FROM writes),

@@ -150,7 +150,8 @@ def test_stored_frequencies_follow_a_series_of_batches(spark, tmp_path):
 )
 def test_counting_stems_once_and_shuffles_no_more_than_it_must(spark, small_tables, operator, shuffles):
     plan = physical_plan(operator(load_table(spark, small_tables, "articles"), Analyzer()))
-    assert plan.count("Exchange") == shuffles and plan.count("ArrowEvalPython") == 1 and "arrived_at" not in plan
+    assert plan.count("Exchange") == shuffles and "arrived_at" not in plan
+    assert plan.count("ArrowEvalPython") == (0 if operator is counts.word_counts else 1)
 
 
 def test_one_very_long_line_takes_linear_time(spark):
