@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lectern.llm.columns import boxed, unboxed
 from lectern.operators.joins import lookup_join
-from lectern.session import shuffle_partitions
+from lectern.session import MIN_SPLIT_ROWS, shuffle_partitions
 from lectern.sources.scratch import materialize
 
 RANGE = "_range"
@@ -21,12 +21,18 @@ _RANGES_PER_PARTITION = 16
 
 def with_range(rows: DataFrame, order: list[str]) -> DataFrame:
     """Add ``RANGE``, which ascends with ``order``. The rows are read more than once, so pass a table."""
-    return _Cuts(rows, order).assign(rows)
+    return _Cuts(rows, order, rows.count(), shuffle_partitions(rows.sparkSession)).assign(rows)
 
 
 def with_total_before(rows: DataFrame, name: str, amount: Column, key: list[str], order: list[str]) -> DataFrame:
     """Add the sum of ``amount`` over the earlier rows of the same key; with an amount of 1, a gapless rank from 0."""
-    cuts = _Cuts(rows, [*key, *order])
+    spark, size = rows.sparkSession, rows.count()
+    earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # Every cut is a constant in several plans, so there are no more of them than the rows call for.
+    tasks = min(shuffle_partitions(spark), size // MIN_SPLIT_ROWS.of(spark))
+    if not tasks:
+        return rows.select("*", F.zeroifnull(F.sum(amount).over(earlier.partitionBy(*key))).alias(name))
+    cuts = _Cuts(rows, [*key, *order], size, tasks)
     ranged = cuts.assign(rows)
 
     def has_key_of(cut: Column) -> Column:
@@ -39,9 +45,9 @@ def with_total_before(rows: DataFrame, name: str, amount: Column, key: list[str]
     for number, leaving, passes_through in sorted(ends.collect()):
         carried[number + 1] = leaving + (carried[number] if passes_through else 0)
 
-    earlier = Window.partitionBy(*key, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.zeroifnull(F.sum(amount).over(earlier.partitionBy(*key, RANGE)))
     opening = F.when(entered, F.from_json(F.lit(json.dumps(carried)), "array<long>")[F.col(RANGE)]).otherwise(0)
-    return ranged.select(*rows.columns, (opening + F.zeroifnull(F.sum(amount).over(earlier))).alias(name))
+    return ranged.select(*rows.columns, (opening + inside).alias(name))
 
 
 def with_stored_position(table: DataFrame, name: str) -> DataFrame:
@@ -62,12 +68,12 @@ def with_stored_position(table: DataFrame, name: str) -> DataFrame:
 
 
 class _Cuts:
-    """A few cuts per shuffle partition, whatever the number of rows. They enter plans as one constant array."""
+    """A few cuts per task, whatever the ``size`` of the rows. They enter plans as one constant array."""
 
-    def __init__(self, rows: DataFrame, order: list[str]):
-        wanted = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    def __init__(self, rows: DataFrame, order: list[str], size: int, tasks: int):
+        wanted = _RANGES_PER_PARTITION * tasks
         self._place = F.struct(*order)
-        is_picked = F.pmod(F.xxhash64(self._place), F.lit(rows.count() // wanted + 1)) == 0
+        is_picked = F.pmod(F.xxhash64(self._place), F.lit(size // wanted + 1)) == 0
         cuts = rows.where(is_picked).agg(F.slice(F.sort_array(F.collect_set(self._place)), 1, 2 * wanted).alias("cuts"))
         [(self.count, as_json)] = cuts.select(F.size("cuts"), F.to_json("cuts")).collect()
         self.places = F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType)

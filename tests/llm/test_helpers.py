@@ -14,8 +14,8 @@ from lectern.llm.arrays import running, runs
 from lectern.llm.components import LINKS_PER_TASK, connected_components
 from lectern.llm.ordering import RANGE, with_range, with_total_before
 from lectern.llm.vectorized import text_blocks
-from lectern.session import session_settings
-from tests.support import assert_same_rows, frame, rows_of
+from lectern.session import MIN_SPLIT_ROWS, session_settings
+from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 
 def test_running_sums_cross_the_ends_of_chunks(spark):
@@ -35,7 +35,11 @@ def test_totals_run_through_a_hot_key_that_no_task_sees_whole(spark):
     for key, place, amount in sorted(rows, key=lambda row: row[1]):
         expected.append((key, place, amount, so_far[key]))
         so_far[key] += amount
-    assert_same_rows(with_total_before(table, "total", F.col("amount"), ["key"], ["place"]), expected)
+    for split_rows in (1, 50_000):
+        with session_settings(spark, {MIN_SPLIT_ROWS.name: split_rows}):
+            totals = with_total_before(table, "total", F.col("amount"), ["key"], ["place"])
+        assert (RANGE in physical_plan(totals)) == (split_rows == 1)
+        assert_same_rows(totals, expected)
     assert with_range(table, ["key", "place"]).groupBy(RANGE).count().agg(F.max("count")).first()[0] < 1000
 
 
