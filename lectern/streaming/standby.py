@@ -51,26 +51,29 @@ class Standby(LiveTable):
         return self.table.journal("quarantine", _REJECTED)
 
     def commit(self, batch: DataFrame, marks: dict) -> None:
-        clock, logged = F.coalesce("ts", F.lit(EPOCH.isoformat())), self.table.marks.get("entries", 0)
-        rejected = F.col("reject_reason").isNotNull()
-        with materialized(parse_log(batch).withColumn("line", F.when(rejected, F.col("line")))) as parsed:
+        clock, is_rejected = F.coalesce("ts", F.lit(EPOCH.isoformat())), F.col("reject_reason").isNotNull()
+        with materialized(parse_log(batch).withColumn("line", F.when(is_rejected, F.col("line")))) as parsed:
             new = writes(parsed.select(*_FILE_ORDER, "op", *ROW_COLUMNS), clock)
+            rejected = parsed.where(is_rejected).select(*_FILE_ORDER, "line", "reject_reason")
             with found(self.table, new) as rows:
                 history = newer_wins(as_steps(rows.withColumn("clock", clock), new), KEY, ["replayed", *_FILE_ORDER])
                 with materialized(history.where("replayed")) as replayed:
-                    run = Sequences.of(replayed, ["replayed"], _FILE_ORDER).scan(number=row_number())
-                    journals = {
-                        "log": run.rows.selectExpr(
-                            f"{logged} + number AS op_id", "op", *ROW_COLUMNS, "applied", *_FILE_ORDER
-                        ),
-                        "quarantine": parsed.where(rejected).select(*_FILE_ORDER, "line", "reject_reason"),
-                    }
-                    changes = last_per_key(replayed.where("applied"), KEY, _FILE_ORDER)
-                    self.table.merge(changes, apply_changes, journals, marks | {"entries": logged + run.size})
+                    self._apply(replayed, rejected, marks)
 
     def after_commit(self) -> None:
-        lines = self.entries().select(F.col("op_id").alias("line_no"), log_line(F.col("ts")).alias("line"))
-        self._text.extend(lines)
+        # Unless the text has been lost, it lacks at most the last batch.
+        batches, folder = self.table.folder.parts.get("log", []), self.table.folder
+        due = batches[-1:] if self._text.length >= self.table.marks["earlier_entries"] else batches
+        line = log_line(F.col("ts")).alias("line")
+        self._text.extend(folder.read_folders(due, _ENTRIES).select(F.col("op_id").alias("line_no"), line))
+
+    def _apply(self, replayed: DataFrame, rejected: DataFrame, marks: dict) -> None:
+        earlier = self.table.marks.get("entries", 0)
+        run = Sequences.of(replayed, ["replayed"], _FILE_ORDER).scan(number=row_number())
+        entries = run.rows.selectExpr(f"{earlier} + number AS op_id", "op", *ROW_COLUMNS, "applied", *_FILE_ORDER)
+        changes = last_per_key(replayed.where("applied"), KEY, _FILE_ORDER)
+        counts = {"earlier_entries": earlier, "entries": earlier + run.size}
+        self.table.merge(changes, apply_changes, {"log": entries, "quarantine": rejected}, marks | counts)
 
 
 class Route(NamedTuple):
