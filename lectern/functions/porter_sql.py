@@ -21,7 +21,8 @@ _SHORT = rf"[^aeiouywxY]{_V}{_C}++\z"
 
 def stem(word: Column | str) -> Column:
     """The Porter stem of a lower-case word; null for null."""
-    backwards = F.reverse(F.regexp_replace(word, f"(^|{_V})y", "$1Y"))
+    marked = F.when(F.contains(word, F.lit("y")), F.regexp_replace(word, f"(^|{_V})y", "$1Y"))
+    backwards = F.reverse(F.coalesce(marked, word))
     for pattern, added in _REPLACEMENTS:
         backwards = F.regexp_replace(backwards, f"^(?:{pattern})", added[::-1])
     stemmed = F.replace(F.reverse(backwards), F.lit("Y"), F.lit("y"))
@@ -34,9 +35,9 @@ def _cuts(table: dict[str, str], rest: str, added: str = "") -> str:
     for suffix, replacement in table.items():
         kept = commonprefix([suffix, replacement])
         if replacement == kept + added:
-            longer = "".join(f"(?!{other[::-1]})" for other in table if other != suffix and other.endswith(suffix))
-            after_s_or_t = "(?=[st])" if suffix == "ion" else ""
-            choices.append(f"{longer}{suffix.removeprefix(kept)[::-1]}{after_s_or_t}(?={kept[::-1]}{rest})")
+            longer = [other.removesuffix(suffix) for other in table if other != suffix and other.endswith(suffix)]
+            before = "(?=[st])" if suffix == "ion" else "".join(f"(?!{letters[::-1]})" for letters in longer)
+            choices.append(f"{suffix.removeprefix(kept)[::-1]}(?={kept[::-1]}{before}{rest})")
     return "|".join(choices)
 
 

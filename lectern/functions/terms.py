@@ -66,7 +66,7 @@ class Analyzer:
             spelled = rows.select("*", _as_listed("token", self.caseless))
             spelled = spelled if self.stop_words.fits_broadcast else materialize(spelled)
             rows = self.stop_words.join(spelled, ["word"], "left_anti").drop("word")
-        return rows.withColumn("term", stem(F.lower("token"))).drop("token")
+        return rows.withColumn("token", F.lower("token")).withColumn("term", stem("token")).drop("token")
 
     def with_terms(self, rows: DataFrame) -> DataFrame:
         """Replace the array ``tokens`` by ``terms``, in which stop words are null."""

@@ -77,7 +77,10 @@ class GradeStores:
     def given_log(self, store: str) -> LogSummary:
         if store not in self._given_logs:
             entries = of_store(self._given_log, store)
-            self._given_logs[store] = LogSummary(*entries.agg(F.count("*"), content_digest(*entries.columns)).first())
+            summary = entries.agg(F.count("*"), content_digest(*entries.columns))
+            # A commit usually follows, and needs the last id.
+            row, _ = concurrently(self.spark, summary.first, lambda: self._last_given_id)
+            self._given_logs[store] = LogSummary(*row)
         return self._given_logs[store]
 
     def log_version(self, store: str) -> list:
