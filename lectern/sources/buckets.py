@@ -1,7 +1,8 @@
 """Parquet folders as Spark's bucketed tables, which are joined and grouped by their key without a shuffle.
 
 Spark knows of buckets only through its catalog. So a table is declared there for the length of a write or a scan,
-under a fresh name and as external, which means that dropping it leaves its files alone.
+under a fresh name and as external, which means that dropping it leaves its files alone. Its path is made absolute
+first, because the catalog would look for a relative one in the warehouse.
 """
 
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lectern.session import Setting
+from lectern.sources.locations import Location
 
 # The most rows of a Parquet row group, which is the unit that a lookup reads or skips.
 ROW_GROUP_ROWS = Setting("spark.lectern.rowGroupRows", 1 << 17)
@@ -42,23 +44,23 @@ class Bucketing:
     def save(self, spark: SparkSession, size: int, writer: DataFrameWriter, path: str) -> None:
         """Write buckets of a table of about ``size`` rows, sorted by key and with Bloom filters on its columns."""
         group_rows = ROW_GROUP_ROWS.of(spark)
-        options = {"parquet.block.row.count.limit": group_rows}
+        options = {"path": Location(spark, path).absolute, "parquet.block.row.count.limit": group_rows}
         for name in self.key:
             options[f"parquet.bloom.filter.expected.ndv#{name}"] = min(group_rows, 2 * size // self.count + 1)
             options[f"parquet.bloom.filter.fpp#{name}"] = _FALSE_POSITIVE_RATE
         with _catalog_name(spark) as table:
-            writer.bucketBy(self.count, *self.key).sortBy(*self.key).saveAsTable(table, "parquet", path=path, **options)
+            writer.bucketBy(self.count, *self.key).sortBy(*self.key).saveAsTable(table, "parquet", **options)
 
     @contextmanager
-    def scan(self, spark: SparkSession, schema: StructType, root: str, folders: list[str]) -> Iterator[DataFrame]:
+    def scan(self, schema: StructType, root: Location, folders: list[str]) -> Iterator[DataFrame]:
         """Saved folders below ``root`` as one bucketed table, which can be read for the length of the block."""
-        key = ", ".join(f"`{name}`" for name in self.key)
+        spark, path, key = root.spark, root.absolute, ", ".join(f"`{name}`" for name in self.key)
         with _catalog_name(spark) as table:
             spark.sql(
                 f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet PARTITIONED BY (_folder int) "
-                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.count} BUCKETS LOCATION {_quoted(root)}"
+                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.count} BUCKETS LOCATION {_quoted(path)}"
             )
-            added = [f"PARTITION (_folder = {n}) LOCATION {_quoted(f'{root}/{it}')}" for n, it in enumerate(folders)]
+            added = [f"PARTITION (_folder = {n}) LOCATION {_quoted(f'{path}/{it}')}" for n, it in enumerate(folders)]
             if added:
                 spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
             yield spark.table(table).drop("_folder")

@@ -41,8 +41,8 @@ class GrowingText:
         dealt = new.withColumn("file", F.expr(f"(line_no - {first}) div {per_file}")).repartition("file")
         draft = OwnFolder(self.folder, "_draft")
         try:
-            ordered = dealt.sortWithinPartitions("file", "line_no")
-            ordered.select("file", "line").write.partitionBy("file").text(draft.path)
+            ordered = dealt.sortWithinPartitions("file", "line_no").select("file", "line")
+            ordered.write.partitionBy("file").option("maxRecordsPerFile", per_file).text(draft.path)
             for number, start in enumerate(range(first, last + 1, per_file)):
                 written, end = draft / f"file={number}", min(start + per_file - 1, last)
                 [name] = written.names()

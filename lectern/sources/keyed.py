@@ -72,7 +72,7 @@ class KeyedTable:
         if not self.is_bucketed:
             return nullcontext(self.read(buckets))
         folders = [folder for bucket in buckets for folder in self.folder.parts.get(str(bucket), [])]
-        return self.bucketing.scan(self.folder.spark, self.schema, self.folder.root.path, folders)
+        return self.bucketing.scan(self.schema, self.folder.root, folders)
 
     def get(self, *key_values) -> DataFrame:
         """The row of one key. No other bucket is read."""

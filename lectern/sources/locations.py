@@ -33,6 +33,10 @@ class Location:
         """The number of names in the absolute path."""
         return self._files.makeQualified(self._hadoop_path).depth()
 
+    @property
+    def absolute(self) -> str:
+        return self._files.makeQualified(self._hadoop_path).toString()
+
     @property
     def uri(self) -> str:
         return self._files.makeQualified(self._hadoop_path).toUri().toASCIIString()

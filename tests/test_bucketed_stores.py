@@ -1,5 +1,6 @@
 """Merges, lookups and comparisons of large stores touch only what they must."""
 
+import os
 import re
 from datetime import datetime
 from unittest import mock
@@ -117,3 +118,10 @@ def test_stores_are_compared_by_their_digests(spark, stores, filter_keys):
     differing, buckets_read = check()
     assert_same_rows(differing, reconcile.disagreements(stores.all_rows()))
     assert differing.count() == 3 and buckets_read <= 4 + 3 * 3
+
+
+def test_a_relative_path_is_not_taken_to_lie_in_the_warehouse(spark, tmp_path):
+    table = KeyedTable(spark, os.path.relpath(tmp_path / "rows"), ROW_SCHEMA, KEY)
+    for sid in "ab":
+        table.merge(frame(spark, CHANGES, [("SET", sid, "C", "A", None)]), apply_changes)
+    assert_same_rows(KeyedTable(spark, str(tmp_path / "rows"), ROW_SCHEMA, KEY).read().select("sid"), zip("ab"))
