@@ -1,5 +1,6 @@
 """Strict readers for numbers in dirty text, and zone-free times. Unreadable values become null."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -43,3 +44,8 @@ def percent(part: Column, whole: Column) -> Column:
 def content_digest(*columns: Column | str) -> Column:
     """An aggregate that tells apart any two sets of rows, but for a 64-bit chance. Their order does not matter."""
     return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(28, 0)")))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once however often ``body`` uses it, which Spark does not do by itself inside a lambda."""
+    return F.transform(F.array(value), body)[0]

@@ -66,6 +66,11 @@ def check_merges(merges: Merges) -> None:
             raise ValueError(f"cannot merge {target} into itself")
 
 
+def has_rule(store: Column, rules: dict[str, Rules], name: str) -> Column:
+    """Whether the flag of this name is set in a store's rules."""
+    return store.isin([owner for owner, own in rules.items() if getattr(own, name)])
+
+
 def clock(ts: str = "ts") -> Column:
     """A time in the form in which times are compared."""
     return F.coalesce(ts, local_time(EPOCH))

@@ -1,108 +1,111 @@
-"""The in-task half of running scripts: replaying histories, which Spark has grouped and ordered."""
-
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import pyarrow as pa
-
-from lectern.functions.batches import python_rows
-from lectern.grades.model import Rules
-
-_BATCH_ENTRIES = 100_000
-
-
-class Entry(NamedTuple):
-    position: str
-    op: str
-    grade: str | None
-    ts: str
-    clock: str
-    # The clock of the line that the write's own clock stems from: a command, or a merge that restamped it.
-    origin: str
-    applied: bool = False
-
-
-# What a line of a script and an entry of a log have in common. All of it is text.
-LINE_FIELDS = list(Entry._fields[:-2])
-
-
-class History:
-    """One key's row and logged writes in each store."""
-
-    def __init__(self, rules: dict[str, Rules]):
-        self._rules = rules
-        self._rows: dict[str, Entry | None] = dict.fromkeys(rules)
-        self._logs: dict[str, list[Entry]] = {store: [] for store in rules}
-
-    def execute(self, store: str, source: str | None, line: Entry) -> list[Entry]:
-        """The entries that a line logs. That of a GET has the grade that it found."""
-        row, start = self._rows[store], len(self._logs[store])
-        if line.op == "GET":
-            return [line._replace(grade=row and row.grade)]
-        if source:
-            self._merge(store, source, line)
-        else:
-            applied = row is not None if line.op == "DELETE" else self._rules[store].overwrites or row is None
-            self._log(store, line._replace(applied=applied))
-        return self._logs[store][start:]
-
-    def abridge(self, store: str) -> None:
-        """Drop the entries of a log that no row will ever depend on.
-
-        The writes behind a SET that are no newer than it can only ever act by differing in grade, and the SETs that one
-        merge restamped apply all together or not at all. For either, the first and last write of each grade have the
-        effect of them all. Likewise a DELETE does nothing straight after one that is as new.
-        """
-        log, opener, firsts, lasts = self._logs[store], 0, {}, {}
-        for at, entry in enumerate(log):
-            if entry.origin > log[opener].origin or (log[opener].op, entry.op) == ("DELETE", "SET"):
-                opener = at
-            kind = (opener, entry.grade, entry.origin == log[opener].origin)
-            firsts.setdefault(kind, at)
-            lasts[kind] = at
-        self._logs[store] = [log[at] for at in sorted({*firsts.values(), *lasts.values()})]
-
-    def _merge(self, store: str, source: str, line: Entry) -> None:
-        rules = self._rules[store]
-        for source_position, op, grade, ts, clock, origin, _ in list(self._logs[source]):
-            row, position = self._rows[store], line.position + source_position
-            applied = op == "SET" if row is None else row.clock < clock or (rules.restamps and row.grade != grade)
-            if applied and rules.restamps and op == "SET":
-                self._log(store, Entry(position + "0", op, grade, line.ts, position, line.origin, True))
-                applied = False
-            if applied or rules.logs_skipped:
-                self._log(store, Entry(position + "1", op, grade, ts, clock, origin, applied))
-
-    def _log(self, store: str, entry: Entry) -> None:
-        self._logs[store].append(entry)
-        if entry.applied:
-            self._rows[store] = entry if entry.op == "SET" else None
-
-
-def play(
-    batches: Iterator[pa.RecordBatch], rules: dict[str, Rules], history: list[str], only_reads: bool
-) -> Iterator[pa.RecordBatch]:
-    """Turn lines into the entries they log, each with its line's ``history`` columns and store."""
-    current, stores = None, None
-    for batch in batches:
-        causes, entries = [], []
-        lines = zip(python_rows(batch, history), python_rows(batch, ["store", "other_store", *LINE_FIELDS, "clock"]))
-        for cause, (owner, (store, source, *fields)) in enumerate(lines):
-            if owner != current:
-                current, stores = owner, History(rules)
-            line = Entry(*fields)
-            logged = stores.execute(store, source, line)
-            if line.op == "GET" or not only_reads:
-                causes += [cause] * len(logged)
-                entries += logged
-            elif source:
-                stores.abridge(store)
-            if entries and (len(entries) >= _BATCH_ENTRIES or cause == batch.num_rows - 1):
-                yield _with_entries(batch.select([*history, "store"]).take(causes), entries)
-                causes, entries = [], []
-
-
-def _with_entries(owners: pa.RecordBatch, entries: list[Entry]) -> pa.RecordBatch:
-    *texts, _, applied = zip(*entries)
-    columns = [*owners.columns, *[pa.array(text, pa.string()) for text in texts], pa.array(applied)]
-    return pa.record_batch(columns, names=[*owners.column_names, *LINE_FIELDS, "applied"])
+"""Replaying a short history in one SQL expression.
+
+A history's lines are an array, which is folded into a map from each store to its log. Of the entries that one
+line logs, the last to change the store's row is marked ``applied``, so the row is always the last entry with that mark.
+The fold gives up when a log outgrows a limit; ``script_waves`` takes such histories.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lectern.functions.values import let
+from lectern.grades.model import Rules, has_rule
+
+# What a line of a script and an entry of a log have in common. All of it is text. The ``origin`` is the clock of the
+# line that a write's own clock stems from: a command, or a merge that restamped it.
+LINE_FIELDS = ["position", "store", "op", "grade", "ts", "clock", "origin"]
+
+_ENTRY = f"struct<{', '.join(f'{name} string' for name in LINE_FIELDS)}, applied boolean>"
+_KIND = "struct<opener int, origin string, op string, grade string, as_new boolean>"
+
+
+def logged_writes(lines: Column, rules: dict[str, Rules], limit: int, abridge: bool) -> Column:
+    """The entries that ordered writes and merges log, or null if a line meets a log of more than ``limit``.
+
+    With ``abridge`` the logs lose entries that no row will ever depend on.
+    """
+
+    def after(logs: Column, line: Column) -> Column:
+        def extended(store: Column, log: Column) -> Column:
+            merged = F.concat(log, _merged(logs[line["other_store"]], log, line, rules))
+            if abridge:
+                repeats = has_rule(store, rules, "logs_skipped")
+                merged = let(merged, lambda whole: F.when(repeats, _abridged(whole)).otherwise(whole))
+            executed = F.array_append(log, _executed(log, line, rules))
+            return F.when(store != line["store"], log).when(line["op"] == "MERGE", merged).otherwise(executed)
+
+        short = F.forall(F.map_values(logs), lambda log: F.size(log) <= limit)
+        return F.when(short, F.transform_values(logs, extended))
+
+    empty = F.map_from_arrays(F.lit(list(rules)), F.array_repeat(F.array(), len(rules)))
+    return F.flatten(F.map_values(F.aggregate(lines, empty.cast(f"map<string, array<{_ENTRY}>>"), after)))
+
+
+def _executed(log: Column, command: Column, rules: dict[str, Rules]) -> Column:
+    """A store in which the first writer wins also obeys every DELETE, so it has a row just if it last logged a SET."""
+    meets_row = (command["op"] == "SET") & _last(log)["op"].eqNullSafe("SET")
+    return _entry(command, has_rule(command["store"], rules, "overwrites") | ~meets_row)
+
+
+def _merged(source: Column, target: Column, merge: Column, rules: dict[str, Rules]) -> Column:
+    """The entries that a merge appends to the ``target`` log."""
+    restamps, logs_skipped = (has_rule(merge["store"], rules, name) for name in ("restamps", "logs_skipped"))
+
+    def held(write: Column, clock: Column, verdicts: Column) -> Column:
+        row = [write["grade"].alias("grade"), F.when(write["op"] == "SET", clock).alias("clock")]
+        return F.struct(*row, verdicts.alias("verdicts"))
+
+    def judged(row: Column, write: Column) -> Column:
+        wins = (row["clock"] < write["clock"]) | (restamps & ~row["grade"].eqNullSafe(write["grade"]))
+        applies = F.when(row["clock"].isNull(), write["op"] == "SET").otherwise(wins)
+        clock = F.when(restamps, merge["clock"]).otherwise(write["clock"])
+        applied, skipped = (F.concat(row["verdicts"], F.lit(letter)) for letter in "+-")
+        return F.when(applies, held(write, clock, applied)).otherwise(row.withField("verdicts", skipped))
+
+    def logged(write: Column, verdict: Column) -> Column:
+        applied, decides = verdict != "-", verdict == "!"
+        restamped, place = applied & restamps & (write["op"] == "SET"), F.concat(merge["position"], write["position"])
+        first, second = (F.concat(place, F.lit(digit)) for digit in "01")
+        anew = _entry(merge, decides, position=first, op=write["op"], grade=write["grade"], clock=place)
+        as_given = _entry(write, decides & ~restamped, position=second, store=merge["store"])
+        kept = F.when(restamped, F.array(anew, as_given)).when(applied | logs_skipped, F.array(as_given))
+        return kept.otherwise(F.array())
+
+    # Text is far cheaper to append to than an array: - for a skipped write, + for an applied one, ! for the last such.
+    opening = let(_last(F.filter(target, lambda e: e["applied"])), lambda row: held(row, row["clock"], F.lit("")))
+    verdicts = F.regexp_replace(F.aggregate(source, opening, judged)["verdicts"], r"\+(?=-*+$)", "!")
+    return F.flatten(F.zip_with(source, F.regexp_extract_all(verdicts, F.lit("(.)")), logged))
+
+
+def _abridged(log: Column) -> Column:
+    """Keep only the entries that decided the row, and the first and the last of each kind.
+
+    The writes behind a SET that are no newer than it can only ever act by differing in grade, and the SETs that one
+    merge restamped apply all together or not at all. For either, the first and last write of each grade have the
+    effect of them all. Likewise a DELETE does nothing straight after one that is as new.
+    """
+
+    def with_kind(kinds: Column, entry: Column) -> Column:
+        last = _last(kinds)
+        follows = (entry["origin"] <= last["origin"]) & ((last["op"] == "SET") | (entry["op"] == "DELETE"))
+        behind = F.struct(last["opener"], last["origin"], last["op"], entry["grade"], entry["origin"] == last["origin"])
+        opener = F.struct(F.size(kinds), entry["origin"], entry["op"], entry["grade"], F.lit(True))
+        return F.array_append(kinds, F.when(follows, behind.cast(_KIND)).otherwise(opener.cast(_KIND)))
+
+    def ends(kinds: Column) -> Column:
+        def stays(entry: Column, at: Column) -> Column:
+            kind, earlier, later = kinds[at], F.slice(kinds, 1, at), F.slice(kinds, at + 2, F.size(kinds))
+            is_inner = (kind["opener"] != at) & F.array_contains(later, kind) & F.array_contains(earlier, kind)
+            return entry["applied"] | ~is_inner
+
+        return F.filter(log, stays)
+
+    return let(F.aggregate(log, F.array().cast(f"array<{_KIND}>"), with_kind), ends)
+
+
+def _entry(like: Column, applied: Column, **changed: Column) -> Column:
+    return F.struct(*[changed.get(name, like[name]).alias(name) for name in LINE_FIELDS], applied.alias("applied"))
+
+
+def _last(values: Column) -> Column:
+    return F.try_element_at(values, F.lit(-1))

@@ -1,42 +1,43 @@
 """Running command scripts, each from three empty stores of its own.
 
-A run produces one table, the *entries* that the stores log, each marked with whether it changed its store's
-row. Final tables and numbered logs are derived from it.
+A run produces one table, the *entries* that the stores log, each marked with whether it decided its store's
+row. Final tables, numbered logs and the answers to GETs are derived from it.
 
-Keys never affect each other, so the unit of work is a *history*: the commands of one key in one script, together
-with the script's merges. Spark deals the histories out and sorts their lines, and all of them are replayed in a
-single pass, however many merges a script has.
+Keys never affect each other, so the unit of work is a *history*: the writes of one key in one script, together
+with the script's merges. Short histories are all folded in a single pass, however many merges a script has. Those of
+a busy key, and those whose logs the merges multiply, are spread over tasks merge by merge. No Python runs in either.
 
 An entry's ``position`` is text that sorts in the order of logging: a command's line number, or the line number
 of a merge followed by the position of the entry that it replayed.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.values import iso_time
 from lectern.grades.model import KEY, OWN_RULES, UNIFORM_RULES
-from lectern.grades.replay import rows_after
-from lectern.grades.script_history import LINE_FIELDS, play
+from lectern.grades.replay import answer_reads, rows_after
+from lectern.grades.script_history import LINE_FIELDS, logged_writes
 from lectern.grades.script_text import parse_script
+from lectern.grades.script_waves import ENTRY_COLUMNS, HISTORY, replay_in_waves
 from lectern.operators.joins import lookup_join
 from lectern.operators.sequences import numbered
-from lectern.session import task_count
+from lectern.session import Setting
 from lectern.sources.scratch import materialize
 
-_HISTORY = ["script_id", *KEY]
+# A history with more writes than this, or with a longer log, is replayed in waves.
+FOLD_ENTRIES = Setting("spark.lectern.foldEntries", 4096)
+
 _ROW = ["script_id", "store", *KEY]
 
 
 def run_scripts(parsed: DataFrame, uniform: bool = False) -> DataFrame:
-    """A stored table of the entries that the stores log, given a stored table of lines from ``parse_script``.
+    """The entries that the stores log, as a view of stored tables, given stored lines from ``parse_script``.
 
     By default each store follows its own rules, and every write is newer than all before it. With ``uniform``
     all stores overwrite, merge only what is newer by ``issued_at``, and log only what applied.
     """
-    return materialize(_replay(parsed, uniform, only_reads=False))
+    return _replay(parsed, uniform, only_reads=False)
 
 
 def final_tables(entries: DataFrame) -> DataFrame:
@@ -55,28 +56,50 @@ def answer_gets(lines: DataFrame, uniform: bool = False) -> DataFrame:
 
     Rejected lines are passed over. The logs, which can double with every merge, are never built in full.
     """
-    reads = _replay(materialize(parse_script(lines).drop("line")), uniform, only_reads=True)
+    entries = _replay(materialize(parse_script(lines).drop("line")), uniform, only_reads=True)
+    reads = answer_reads(entries.where("applied OR op = 'GET'"), _ROW, ["position"])
     return reads.selectExpr("script_id", "bigint(substr(position, 2)) AS line_no", "store", *KEY, "grade")
 
 
 def _replay(parsed: DataFrame, uniform: bool, only_reads: bool) -> DataFrame:
-    """The entries that are logged, or just the GETs among them. A GET's ``grade`` is its answer."""
+    """The entries that are logged, or with ``only_reads`` just enough of them to answer the GETs."""
+    rules, limit = UNIFORM_RULES if uniform else OWN_RULES, FOLD_ENTRIES.of(parsed.sparkSession)
+    lines = _accepted_lines(parsed, uniform)
+    commands, merges = lines.where("op != 'MERGE'"), lines.where("op = 'MERGE'").drop(*KEY)
+    writes, reads = commands.where("op != 'GET'"), commands.where("op = 'GET'")
+
+    busy = materialize(writes.groupBy(HISTORY).count().where(F.col("count") > limit).drop("count"))
+    quiet = commands if busy.isEmpty() else lookup_join(commands, busy, HISTORY, "left_anti")
+    logged = logged_writes(F.col("lines"), rules, limit, abridge=only_reads)
+    folded = materialize(_histories(quiet, merges, only_reads).select(*HISTORY, F.inline_outer(logged)))
+
+    entries = folded.where("position IS NOT NULL")
+    long = busy.unionByName(folded.where("position IS NULL").select(HISTORY))
+    if not long.isEmpty():
+        their_writes = materialize(lookup_join(writes, long, HISTORY, "left_semi"))
+        entries = entries.unionByName(materialize(replay_in_waves(their_writes, merges, rules, abridge=only_reads)))
+    entries = entries.unionByName(reads.withColumn("applied", F.lit(False)).select(ENTRY_COLUMNS))
+    return entries.withColumn("ts", F.col("ts").cast("timestamp_ntz")).drop("clock", "origin")
+
+
+def _accepted_lines(parsed: DataFrame, uniform: bool) -> DataFrame:
     # A letter for the number of digits makes line numbers sort as text: b9, c10.
     digits = F.col("line_no").cast("string")
     position, ts = F.concat(F.char(F.length(digits) + ord("a")), digits), iso_time(F.col("issued_at"))
-    times = {"position": position, "ts": ts, "clock": ts if uniform else position}
-    accepted = parsed.where("reject_reason IS NULL").withColumns(times).select(*_ROW, *LINE_FIELDS, "other_store")
-    commands, merges = accepted.where("op != 'MERGE'"), accepted.where("op = 'MERGE'").drop(*KEY)
+    times = {"position": position, "ts": ts} | dict.fromkeys(["clock", "origin"], ts if uniform else position)
+    return parsed.where("reject_reason IS NULL").withColumns(times).select(*HISTORY, *LINE_FIELDS, "other_store")
+
 
-    spans = commands.groupBy(_HISTORY).agg(
-        F.expr("min(if(op != 'GET', position, NULL)) AS first_write"),
-        F.expr("max(if(op = 'GET', position, NULL)) AS last_read"),
+def _histories(commands: DataFrame, merges: DataFrame, only_reads: bool) -> DataFrame:
+    """Each written key's ``lines`` in order, from its first write on, and with ``only_reads`` up to its last GET."""
+    line, is_read = F.struct(*LINE_FIELDS, "other_store"), F.col("op") == "GET"
+    histories = commands.groupBy(HISTORY).agg(
+        F.collect_list(F.when(~is_read, line)).alias("writes"),
+        F.min(F.when(~is_read, F.col("position"))).alias("first_write"),
+        F.max(F.when(is_read, F.col("position"))).alias("last_read"),
     )
-    matters = "position > first_write AND position < last_read" if only_reads else "position > first_write"
-    lines = commands.unionByName(lookup_join(spans, merges, ["script_id"]).where(matters).select(commands.columns))
-    # A fixed number of tasks keeps Spark from sizing this stage by its input, which the merges multiply.
-    histories = lines.repartition(task_count(parsed.sparkSession, parsed.count()), *_HISTORY)
-    replay = partial(play, rules=UNIFORM_RULES if uniform else OWN_RULES, history=_HISTORY, only_reads=only_reads)
-    schema = commands.select(*_HISTORY, "store", *LINE_FIELDS, F.lit(None).cast("boolean").alias("applied")).schema
-    entries = histories.sortWithinPartitions(*_HISTORY, "position").mapInArrow(replay, schema)
-    return entries.withColumn("ts", F.col("ts").cast("timestamp_ntz")).drop("clock")
+    histories = histories.where("first_write < last_read" if only_reads else "first_write IS NOT NULL")
+    of_script = merges.groupBy("script_id").agg(F.collect_list(line).alias("merges"))
+    matters = "line.position >= first_write" + (" AND line.position < last_read" if only_reads else "")
+    lines = f"sort_array(filter(writes || coalesce(merges, array()), line -> {matters})) AS lines"
+    return lookup_join(histories, of_script, ["script_id"], "left").selectExpr(*HISTORY, lines)

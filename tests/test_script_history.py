@@ -1,29 +1,87 @@
-"""Abridged logs lead to the same rows as whole ones."""
+"""Random scripts, thick with merges, against the stores that run one operation at a time."""
 
 import random
+from datetime import timedelta
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from lectern.grades.model import OWN_RULES, STORES, UNIFORM_RULES
-from lectern.grades.script_history import Entry, History
+from lectern.grades import scripts
+from lectern.grades.script_text import parse_script
+from lectern.session import MIN_SPLIT_ROWS, session_settings
+from lectern.sources.scratch import materialize
+from lectern.sources.tables import load_table
+from tests import store_model as model
+from tests.store_model import EPOCH, STORES
+from tests.support import assert_same_rows, physical_plan, write_tables
 
+BOTH_RULES = pytest.mark.parametrize("uniform", [False, True], ids=["own rules", "uniform rules"])
 
-def check_random_history(dice: random.Random, uniform: bool) -> None:
-    whole, abridged = (History(UNIFORM_RULES if uniform else OWN_RULES) for _ in range(2))
-    ops = dice.choices(["SET", "DELETE", "MERGE"], [dice.random(), dice.random() / 2, 1], k=22)
-    for n, op in enumerate(ops):
-        store, source = dice.choice(STORES), dice.choice(STORES) if op == "MERGE" else None
-        position, grade = f"{n:02}", dice.choice("AABC") if op == "SET" else None
-        clock = f"{n + dice.randrange(8):02}" if uniform else position
-        for history in (whole, abridged):
-            history.execute(store, source, Entry(position, op, grade, position, clock, clock))
-        abridged.abridge(store)
-        read = Entry(position, "GET", None, position, clock, clock)
-        assert abridged.execute(store, None, read) == whole.execute(store, None, read)
 
+def random_lines(dice: random.Random, ops: list[str]) -> list[str]:
+    """Every operation on a random store, which is read straight after."""
+    lines = []
+    for op in ops:
+        store, other, grade = dice.choice(STORES), dice.choice(STORES), dice.choice("AABC")
+        lines.append(f"{store}.MERGE({other})" if op == "MERGE" else f"1, {store}.{op}(s, C, {grade})")
+        lines.append(f"1, {store}.GET(s, C)")
+    return lines
 
-@pytest.mark.parametrize("uniform", [False, True], ids=["own rules", "uniform rules"])
-def test_abridging_changes_no_answer(uniform):
+
+def write_scripts(folder, dice: random.Random, texts: list[list[str]]) -> str:
+    """The clocks of the lines tie and run backwards now and then."""
+    rows = [
+        (script_id, n, EPOCH + timedelta(hours=n // 2 + dice.randrange(8)), line)
+        for script_id, lines in enumerate(texts)
+        for n, line in enumerate(lines, 1)
+    ]
+    return write_tables(folder, script_lines=rows)
+
+
+def check_answers(spark, data_dir: str, uniform: bool) -> None:
+    answers = scripts.answer_gets(load_table(spark, data_dir, "script_lines"), uniform)
+    assert_same_rows(answers, model.run_scripts(data_dir, uniform)[1])
+
+
+def check_tables_and_logs(spark, data_dir: str, uniform: bool) -> None:
+    stores, _ = model.run_scripts(data_dir, uniform)
+    entries = scripts.run_scripts(materialize(parse_script(load_table(spark, data_dir, "script_lines"))), uniform)
+    tables = [(*owner, *row) for owner, store in stores.items() for row in store.table()]
+    logs = [(*owner, n, w.op, *w.key, w.grade, w.ts) for owner, s in stores.items() for n, w in enumerate(s.log, 1)]
+    for actual, expected in ((scripts.final_tables(entries), tables), (scripts.operation_logs(entries), logs)):
+        assert_same_rows(actual, [(*rest, ts if uniform else ts[1]) for *rest, ts in expected])
+
+
+@BOTH_RULES
+@pytest.mark.parametrize("check, count", [(check_answers, 3000), (check_tables_and_logs, 300)])
+def test_folded_histories_equal_the_model(spark, tmp_path, check, count, uniform):
     dice = random.Random(0)
-    for _ in range(3000):
-        check_random_history(dice, uniform)
+    ops = [dice.choices(["SET", "DELETE", "MERGE"], [dice.random(), dice.random() / 2, 1], k=22) for _ in range(count)]
+    check(spark, write_scripts(tmp_path, dice, [random_lines(dice, some) for some in ops]), uniform)
+
+
+@pytest.mark.parametrize(
+    "check, uniform", [(check_answers, False), (check_tables_and_logs, False), (check_tables_and_logs, True)]
+)
+def test_histories_that_are_too_long_or_outgrow_the_fold_equal_the_model(spark, tmp_path, check, uniform):
+    dice = random.Random(1)
+    ops = [dice.choices(["SET", "SET", "DELETE"], k=dice.randrange(12)) + ["MERGE"] * 4 for _ in range(1000)]
+    data_dir = write_scripts(tmp_path, dice, [random_lines(dice, dice.sample(some, len(some))) for some in ops])
+    with session_settings(spark, {scripts.FOLD_ENTRIES.name: 3}):
+        check(spark, data_dir, uniform)
+
+
+def test_a_busy_key_is_cut_into_segments_and_never_reaches_python(spark, tmp_path):
+    dice, plans, write = random.Random(2), [], DataFrameWriter.parquet
+    first, second, third = (random_lines(dice, dice.choices(["SET", "SET", "DELETE"], k=2000)) for _ in range(3))
+    data_dir = write_scripts(tmp_path, dice, [[*first, "HIVE.MERGE(SQL)", *second, "SQL.MERGE(HIVE)", *third]])
+
+    def recorded(writer, *args, **kwargs):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **kwargs)
+
+    with session_settings(spark, {MIN_SPLIT_ROWS.name: 100}), mock.patch.object(DataFrameWriter, "parquet", recorded):
+        check_tables_and_logs(spark, data_dir, uniform=False)
+    assert any("_cuts" in plan for plan in plans)
+    assert not any(node in plan for plan in plans for node in ("EvalPython", "InArrow", "InPandas"))
