@@ -1,4 +1,4 @@
-"""Log shipping: a standby that follows a store's text log as it grows, ready to take the store's place."""
+"""Log shipping: a standby that follows a store's text log as it grows and rotates, ready to take the store's place."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -22,7 +22,8 @@ from lectern.sources.scratch import materialized
 from lectern.streaming.live_table import LiveTable
 from lectern.streaming.tail import tail
 
-_FILE_ORDER = ["path", "position"]
+_PLACE = ["path", "position"]
+_FILE_ORDER = ["generation", *_PLACE]
 _ROWS = "sid string, course string, grade string, ts string"
 _ENTRIES = f"op_id bigint, op string, {_ROWS}, applied boolean, path string, position bigint"
 _REJECTED = "path string, position bigint, line string, reject_reason string"
@@ -54,7 +55,7 @@ class Standby(LiveTable):
         clock, is_rejected = F.coalesce("ts", F.lit(EPOCH.isoformat())), F.col("reject_reason").isNotNull()
         with materialized(parse_log(batch).withColumn("line", F.when(is_rejected, F.col("line")))) as parsed:
             new = writes(parsed.select(*_FILE_ORDER, "op", *ROW_COLUMNS), clock)
-            rejected = parsed.where(is_rejected).select(*_FILE_ORDER, "line", "reject_reason")
+            rejected = parsed.where(is_rejected).select(*_PLACE, "line", "reject_reason")
             with found(self.table, new) as rows:
                 history = newer_wins(as_steps(rows.withColumn("clock", clock), new), KEY, ["replayed", *_FILE_ORDER])
                 with materialized(history.where("replayed")) as replayed:
@@ -70,7 +71,7 @@ class Standby(LiveTable):
     def _apply(self, replayed: DataFrame, rejected: DataFrame, marks: dict) -> None:
         earlier = self.table.marks.get("entries", 0)
         run = Sequences.of(replayed, ["replayed"], _FILE_ORDER).scan(number=row_number())
-        entries = run.rows.selectExpr(f"{earlier} + number AS op_id", "op", *ROW_COLUMNS, "applied", *_FILE_ORDER)
+        entries = run.rows.selectExpr(f"{earlier} + number AS op_id", "op", *ROW_COLUMNS, "applied", *_PLACE)
         changes = last_per_key(replayed.where("applied"), KEY, _FILE_ORDER)
         counts = {"earlier_entries": earlier, "entries": earlier + run.size}
         self.table.merge(changes, apply_changes, {"log": entries, "quarantine": rejected}, marks | counts)

@@ -2,17 +2,19 @@
 
 Spark's file source takes each file once, as it is when first seen. This source's offset is a byte position per file
 instead: the end of its last finished line. A line that is still being written waits for its line feed. What is new is
-cut into byte ranges that tasks read side by side, so one large log is no slower than many small ones.
+cut into byte ranges that tasks read side by side, so one large log is no slower than many small ones. A file that is
+rotated takes its position along to its new name.
 """
 
 import re
-import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector
+from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -20,17 +22,18 @@ from pyspark.sql.types import StructType
 
 from lectern.sources.byte_ranges import BYTE_ORDER_MARK, PROBE_BYTES, RANGE_BYTES, cut_at, file_system
 from lectern.sources.locations import Location
+from lectern.streaming.rotation import generation_of, generations, has_mark, is_archive, mark_at, open_marked
 
 _LINE_FEED = re.compile(b"\n")
-# An offset also holds a checksum of this many bytes before it, by which a file that was replaced is noticed.
-_SEAL_BYTES = 1024
 
 
 def tail(spark: SparkSession, path: str) -> DataFrame:
-    """``path, position, line`` for every finished line of a file, or of all files below a folder, exactly once.
+    """``generation, path, position, line`` for every finished line of a log, or of all below a folder, exactly once.
 
-    ``position`` is the line's first byte. The path need not exist yet, and names that start with ``.`` or ``_`` are
-    passed over. A file may be removed, but the stream fails if one is cut short or rewritten, rather than lose lines.
+    A log is a file together with those that it was rotated to. ``position`` is the line's first byte, and the first
+    three columns give the order of writing within a batch. The path need not exist yet. Names that start with ``.`` or
+    ``_`` are passed over, and so are rotated files once they are compressed, which must wait until they have been read.
+    A file may be removed, but the stream fails if one is cut short or rewritten, rather than lose lines.
     """
     spark.dataSource.register(TailSource)
     reader = spark.readStream.format(TailSource.name())
@@ -44,7 +47,7 @@ class TailSource(DataSource):
         return "lectern_tail"
 
     def schema(self) -> str:
-        return "path string, position bigint, line binary"
+        return "generation bigint, path string, position bigint, line binary"
 
     def streamReader(self, schema: StructType) -> "TailReader":
         return TailReader(self.options["uri"], int(self.options["range_bytes"]))
@@ -52,9 +55,10 @@ class TailSource(DataSource):
 
 @dataclass
 class LineRange(InputPartition):
-    """The lines of a file that begin from ``start`` up to before ``end``."""
+    """The lines of the file with this ``mark`` that begin from ``start`` up to before ``end``."""
 
     path: str
+    mark: list[int]
     start: int
     end: int
 
@@ -71,41 +75,64 @@ class TailReader(DataSourceStreamReader):
         return {}
 
     def latestOffset(self) -> dict:
-        """Only the files that have changed since the last call are opened."""
-        states = sorted((info.path, info.size, info.mtime_ns) for info in self._listing())
-        self._measured = {state: self._measured.get(state) or self._finished_part(state[0]) for state in states}
-        return {path: mark for (path, _, _), mark in self._measured.items() if mark[0]}
+        """Only the files that have changed since the last call are opened. A rotation meanwhile makes it start over."""
+        while True:
+            listed = self._listing()
+            states = sorted((info.path, info.size, info.mtime_ns) for info in listed)
+            with suppress(FileNotFoundError):
+                measured = {state: self._measured.get(state) or self._finished_part(state[0]) for state in states}
+                if not _rotated_between(listed, self._listing()):
+                    self._measured = measured
+                    return {path: mark for (path, _, _), mark in measured.items() if mark[0]}
 
     def partitions(self, start: dict, end: dict) -> list[LineRange]:
-        for path, (position, seal) in start.items():
-            if end.get(path) != start[path] and self._files.get_file_info(path).is_file:
-                with self._files.open_input_file(path) as file:
-                    if file.size() < position or _seal(file, position) != seal:
-                        raise OSError(f"{path} no longer begins with the {position} bytes that were read from it")
-        ranges = []
-        for path, (stop, _) in end.items():
-            starts = range(start.get(path, [0])[0], stop, self._range_bytes)
-            ranges += [LineRange(path, at, min(at + self._range_bytes, stop)) for at in starts]
+        before, now, ranges = _by_log(start), _by_log(end), []
+        for log in before | now:
+            if before.get(log) != now.get(log):
+                for path, first in self._resumed_at(before.get(log, {}), now.get(log, {})).items():
+                    stop, size = end[path][0], self._range_bytes
+                    ranges += [LineRange(path, end[path], at, min(at + size, stop)) for at in range(first, stop, size)]
         return ranges
 
     def read(self, partition: LineRange) -> Iterator[pa.RecordBatch]:
-        with self._files.open_input_file(partition.path) as file:
+        with open_marked(self._files, partition.path, partition.mark) as file:
             start, end = (cut_at(file, position, _LINE_FEED) for position in (partition.start, partition.end))
             if partition.start == 0 and file.read_at(len(BYTE_ORDER_MARK), 0) == BYTE_ORDER_MARK:
                 start = len(BYTE_ORDER_MARK)
             lines = file.read_at(end - start, start).splitlines(keepends=True)
         if lines:
             lengths = np.fromiter(map(len, lines), np.int64)
-            positions = start + np.cumsum(lengths) - lengths
-            yield pa.record_batch({"path": pa.repeat(partition.path, len(lines)), "position": positions, "line": lines})
+            source = {"generation": generation_of(partition.path).number, "path": partition.path}
+            columns = {name: pa.repeat(value, len(lines)) for name, value in source.items()}
+            yield pa.record_batch(columns | {"position": start + np.cumsum(lengths) - lengths, "line": lines})
+
+    def _resumed_at(self, before: dict, now: dict) -> dict[str, int]:
+        """How far each file of one log has been read. Rotation only ever ages files, and keeps their order."""
+
+        def continues(heir: str, path: str, mark: list[int]) -> bool:
+            if generation_of(heir) > generation_of(path) or now[heir][0] < mark[0]:
+                return False
+            if now[heir][0] == mark[0]:
+                return now[heir] == mark
+            with open_marked(self._files, heir, now[heir]) as file:
+                return has_mark(file, mark)
+
+        positions, heirs = dict.fromkeys(now, 0), list(now)
+        for path, mark in before.items():
+            if heir := next((heir for heir in heirs if continues(heir, path, mark)), None):
+                positions[heir], heirs = mark[0], heirs[heirs.index(heir) + 1 :]
+            elif not generation_of(path).shifts and self._files.get_file_info(path).is_file:
+                # The name is still in use, so this raises unless the file that was read is to be found.
+                open_marked(self._files, path, mark).close()
+        return positions
 
     def _listing(self) -> list[FileInfo]:
         """Hidden folders are not entered, since a writer may be moving things about in them."""
         root = self._files.get_file_info(self._root)
-        found, folders = ([root], []) if root.is_file else ([], [root])
+        found, folders = ([], [root]) if root.type == FileType.Directory else (generations(self._files, self._root), [])
         while folders:
             for info in self._files.get_file_info(FileSelector(folders.pop().path, allow_not_found=True)):
-                if not info.base_name.startswith((".", "_")):
+                if not info.base_name.startswith((".", "_")) and not is_archive(info.path):
                     (found if info.is_file else folders).append(info)
         return found
 
@@ -114,10 +141,17 @@ class TailReader(DataSourceStreamReader):
             for end in range(file.size(), 0, -PROBE_BYTES):
                 start = max(end - PROBE_BYTES, 0)
                 if length := file.read_at(end - start, start).rfind(b"\n") + 1:
-                    return [start + length, _seal(file, start + length)]
+                    return mark_at(file, start + length)
         return [0, 0]
 
 
-def _seal(file: pa.NativeFile, position: int) -> int:
-    length = min(position, _SEAL_BYTES)
-    return zlib.crc32(file.read_at(length, position - length))
+def _by_log(offset: dict) -> dict[str, dict]:
+    """Each log's part of an offset, oldest file first."""
+    grouped = groupby(sorted(offset, key=generation_of), lambda path: generation_of(path).log)
+    return {log: {path: offset[path] for path in paths} for log, paths in grouped}
+
+
+def _rotated_between(earlier: list[FileInfo], later: list[FileInfo]) -> bool:
+    before, now = ({info.path: info.size for info in listing} for listing in (earlier, later))
+    shrunk = any(now.get(path, -1) < size for path, size in before.items())
+    return shrunk or any(generation_of(path).number < 0 for path in now.keys() - before.keys())

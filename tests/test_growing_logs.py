@@ -2,6 +2,7 @@
 
 from itertools import accumulate, pairwise
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -16,7 +17,7 @@ from lectern.streaming.grades import LiveLog
 from lectern.streaming.standby import Standby
 from lectern.streaming.tail import TailReader, tail
 from tests.store_model import read_entry, shipped
-from tests.support import assert_same_rows, frame, stopping, table_rows, text_lines
+from tests.support import assert_same_rows, frame, stopping, table_rows, text_lines, write_files
 
 FRAGMENTS = st.sampled_from([b"\n", b"\n", b"\r\n", b"\r", b"a", "é\N{SEEDLING}".encode(), b"x" * 20_000])
 
@@ -51,6 +52,85 @@ def test_a_log_that_was_cut_short_or_rewritten_is_an_error(tmp_path, replacement
         reader.partitions(offset, TailReader(tmp_path.as_uri(), 100).latestOffset())
 
 
+def rotate(log: Path, dated: bool = False) -> None:
+    """Give the log and its older files their next names, each of which is free."""
+    older = len(list(log.parent.glob(f"{log.name}?*")))
+    for number in () if dated else range(older, 0, -1):
+        Path(f"{log}.{number}").rename(f"{log}.{number + 1}")
+    log.rename(f"{log}-2026-01-{older + 1:02}" if dated else f"{log}.1")
+
+
+def read_in_order(reader: TailReader, ranges: list) -> bytes:
+    rows = [tuple(row.values()) for part in ranges for batch in reader.read(part) for row in batch.to_pylist()]
+    return b"".join(line for *_, line in sorted(rows))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(["write", "write", "rotate", "step", "step"]), max_size=60), *[st.booleans()] * 2)
+def test_lines_come_once_and_in_order_whenever_a_log_is_rotated(tmp_path_factory, events, dated, whole_folder):
+    log, written, read = tmp_path_factory.mktemp("logs") / "sql.log", [], []
+
+    def batches():
+        """Pauses between finding an offset, planning its batch and reading that, with a new reader each time."""
+        start, uri = {}, (log.parent if whole_folder else log).as_uri()
+        while True:
+            end = TailReader(uri, 16).latestOffset()
+            yield
+            ranges, start = TailReader(uri, 16).partitions(start, end), end
+            yield
+            yield read.append(read_in_order(TailReader(uri, 16), ranges))
+
+    stream = batches()
+    for n, event in enumerate([*events, *["step"] * 6]):
+        if event == "write":
+            written.append(f"line {n:02}\n".encode())
+            append(log, written[-1])
+        elif event == "step":
+            next(stream)
+        elif log.exists():
+            rotate(log, dated)
+    assert b"".join(read) == b"".join(written)
+
+
+def test_a_rotation_between_listing_and_measuring_is_noticed(tmp_path):
+    log, reader, measure = tmp_path / "sql.log", TailReader(tmp_path.as_uri(), 100), TailReader._finished_part
+    append(log, b"one\n")
+    offset = reader.latestOffset()
+    append(log, b"two\n")
+
+    def too_late(self, path: str) -> list[int]:
+        if not Path(f"{log}.1").exists():
+            rotate(log)
+            append(log, b"three and more\n")
+        return measure(self, path)
+
+    with mock.patch.object(TailReader, "_finished_part", too_late):
+        assert read_in_order(reader, reader.partitions(offset, reader.latestOffset())) == b"two\nthree and more\n"
+
+
+def test_the_oldest_file_may_expire_and_archives_are_passed_over(tmp_path):
+    reader = TailReader(tmp_path.as_uri(), 100)
+    write_files(tmp_path, {"sql.log.1": "old\n", "sql.log": "read\n"})
+    offset = reader.latestOffset()
+    write_files(tmp_path, {"sql.log.2.gz": "packed\n", "sql.log.1": "read\nunread\n", "sql.log": "newest\n"})
+    assert read_in_order(reader, reader.partitions(offset, reader.latestOffset())) == b"unread\nnewest\n"
+
+
+def test_a_standby_finishes_a_stopped_batch_from_the_rotated_file(spark, lectern, tmp_path):
+    log, table, own_log = (tmp_path / name for name in ("sql.log", "table", "own"))
+    lines = [f"{n}, {op} (s,C, G{n}, 2026)" for n, op in enumerate(["SET", "SET", "DELETE", "SET"])]
+    append(log, f"{lines[0]}\n{lines[1][:9]}".encode())
+    with stopping(VersionedFolder, "commit"):
+        lectern("ship-logs", f"SQL={log},{table},{own_log}")
+    append(log, f"{lines[1][9:]}\n".encode())
+    for line in lines[2:]:
+        rotate(log)
+        append(log, f"{line}\n".encode())
+    lectern("ship-logs", f"SQL={log},{table},{own_log}")
+    entries = Standby(spark, str(table), str(own_log)).entries().drop("path", "position")
+    assert_same_rows(entries, [entry[:-1] for entry in shipped(dict(enumerate(lines)))[1]])
+
+
 def test_appended_lines_are_ingested_and_a_half_written_one_waits(spark, lectern, tmp_path):
     def ingested() -> list[tuple]:
         lectern("follow", "log-lines", f"SQL={tmp_path}/my logs/oplog_mysql.log", tmp_path / "table")
