@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import SparkSession
 
 from lectern.cli import inputs
-from lectern.grades import external, jobs, log_export, merges, tombstones, workload
+from lectern.grades import external, healing, jobs, log_export, merges, tombstones, workload
 from lectern.grades.log_text import parse_log
 from lectern.grades.model import check_stores
 from lectern.grades.running_stores import RunningStores
@@ -177,6 +177,12 @@ def check_convergence(spark: SparkSession, stores: str, output: str, rows: str |
     publish_table(jobs.check_convergence(inputs.stores(spark, stores, rows, None)), output)
 
 
+def heal(spark: SparkSession, stores: str, rows: str | None = None, log: str | None = None) -> None:
+    """Make the stores agree, reading only the ranges whose digests differ, and print how many actions each took."""
+    actions = healing.heal(inputs.stores(spark, stores, rows, log))
+    print_rows(actions.groupBy("store", "action").count().orderBy("store", "action"))
+
+
 def purge_tombstones(spark: SparkSession, log: str, rows: str, output: str) -> None:
     """Write the logs without the deleted keys that all stores have caught up with, and report every deleted key."""
     tombstones.purge(inputs.log(spark, log), inputs.grade_rows(spark, rows), output)

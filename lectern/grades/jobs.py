@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.grades import commands, reconcile, scripts
+from lectern.grades.healing import suspect_rows
 from lectern.grades.merges import RING
 from lectern.grades.model import KEY, ROW_SCHEMA, STORES, Merges, of_store
 from lectern.grades.ring import synchronise
@@ -14,7 +15,6 @@ from lectern.grades.script_text import command_log, parse_script, unseen_scripts
 from lectern.grades.stores import GradeStores
 from lectern.operators.joins import null_safe_join, union_all
 from lectern.session import concurrently
-from lectern.sources.hash_tree import HashTree, differing_rows
 from lectern.sources.keyed import KeyedTable
 from lectern.sources.locations import Location
 from lectern.sources.lookups import finding
@@ -151,12 +151,7 @@ def check_convergence(stores: GradeStores) -> DataFrame:
 
     Only the ranges of keys whose stored digests differ are read, and for stores that agree no row at all.
     """
-
-    def tree_of(store: str) -> HashTree:
-        return HashTree.of(stores.loaded_table(store), ["grade"])
-
-    suspects = differing_rows(concurrently(stores.spark, *[partial(tree_of, store) for store in STORES]))
-    return reconcile.disagreements(_by_store(suspects))
+    return reconcile.disagreements(suspect_rows(stores))
 
 
 def answer_requests(stores: GradeStores, log: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.grades import audits, commands, jobs, merges, reconcile, scripts, tombstones
+from lectern.grades import audits, commands, healing, jobs, merges, reconcile, scripts, tombstones
 from lectern.grades.log_export import export_logs
 from lectern.grades.log_text import parse_log
 from lectern.grades.model import of_store
@@ -211,6 +211,11 @@ def convergence_by_hash_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.check_convergence(_stores(spark, data_dir))
 
 
+def store_healing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each store inserts, updates and deletes to agree with the others on the keys that their hash trees show."""
+    return healing.heal(_stores(spark, data_dir))
+
+
 def stale_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reads that were served before the store had logged the key's newest write."""
     return audits.stale_reads(_log(spark, data_dir))

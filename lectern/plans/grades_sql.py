@@ -62,6 +62,20 @@ SELECT sid, course, max(grade) FILTER (store = 'MONGO') AS mongo_grade, max(grad
 FROM grade_rows GROUP BY sid, course
 HAVING count(*) < 3 OR mongo_grade IS DISTINCT FROM sql_grade OR sql_grade IS DISTINCT FROM hive_grade"""
 
+HEALING_ACTIONS = f"""{_WITH_WRITES},
+versions AS (
+    SELECT sid, course, true AS is_row, store, grade, ts, coalesce(ts, TIMESTAMP '1970-01-01') AS clock FROM grade_rows
+    UNION ALL SELECT sid, course, false, store, NULL, clock, clock FROM writes WHERE op = 'DELETE'),
+settled AS (
+    SELECT * FROM versions SEMI JOIN ({DISAGREEMENTS}) USING (sid, course)
+    QUALIFY row_number() OVER (PARTITION BY sid, course ORDER BY clock DESC, is_row DESC, store DESC) = 1)
+SELECT w.target AS store, w.sid, w.course,
+       CASE WHEN r.sid IS NULL THEN 'insert' WHEN is_row THEN 'update' ELSE 'delete' END AS action,
+       r.grade AS old_grade, w.grade AS new_grade, w.ts
+FROM (SELECT *, unnest(['HIVE', 'MONGO', 'SQL']) AS target FROM settled) w
+LEFT JOIN grade_rows r ON r.store = w.target AND r.sid = w.sid AND r.course = w.course
+WHERE CASE WHEN r.sid IS NULL THEN is_row ELSE NOT is_row OR r.grade IS DISTINCT FROM w.grade END"""
+
 REPAIR_ACTIONS = f"""{_WITH_WRITES}
 SELECT w.target AS store, w.sid, w.course,
        CASE WHEN r.sid IS NULL THEN 'insert' WHEN w.op = 'SET' THEN 'update' ELSE 'delete' END AS action,

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from lectern.grades import jobs, merges, reconcile
+from lectern.grades import healing, jobs, merges, reconcile
 from lectern.grades.commands import apply_changes
 from lectern.grades.model import KEY, ROW_SCHEMA, STORES
 from lectern.grades.stores import GradeStores
@@ -20,7 +20,7 @@ from lectern.sources.lookups import FILTER_KEYS, finding
 from lectern.sources.scratch import materialize
 from lectern.sources.versioned import VersionedFolder
 from tests import store_model as model
-from tests.support import assert_same_rows, frame, physical_plan
+from tests.support import assert_same_rows, frame, physical_plan, stopping
 
 SIZE = 70_000
 KEYS = "sid string, course string"
@@ -120,6 +120,25 @@ def test_stores_are_compared_by_their_digests(spark, stores, filter_keys):
     assert differing.count() == 3 and buckets_read <= 4 + 3 * 3
 
 
+def test_healing_spreads_newest_rows_honours_deletions_and_survives_a_stop(spark, lectern, stores):
+    old, new = datetime(2026, 1, 2), datetime(2026, 1, 3)
+    changes = [("SET", "s000002", "C", "B", new), *[("DELETE", sid, "C", None, None) for sid in ("s000004", "s000006")]]
+    stores.loaded_table("SQL").merge(frame(spark, CHANGES, changes), apply_changes)
+    files = {store: set(stores.loaded_table(store).read().inputFiles()) for store in STORES}
+    # The second DELETE is no newer than the other stores' rows.
+    deletes = [(n, "SQL", n, "DELETE", f"s{n:06d}", "C", None, ts) for n, ts in ((4, new), (6, old))]
+    with stopping(VersionedFolder, "commit", after_calls=1):
+        healing.heal(GradeStores(spark, stores.path, log=frame(spark, "oplog", deletes)))
+    healing.heal(stores := GradeStores(spark, stores.path, log=frame(spark, "oplog", deletes)))
+
+    lagging = [("s000002", "C", "update", "A", "B", new), ("s000004", "C", "delete", "A", None, new)]
+    expected = [(store, *action) for store in ("HIVE", "MONGO") for action in lagging]
+    assert_same_rows(healing.healed(stores), [*expected, ("SQL", "s000006", "C", "insert", None, "A", old)])
+    assert reconcile.disagreements(stores.all_rows()).isEmpty() and stores.rows("HIVE").count() == SIZE - 1
+    assert all(0 < len(files[store] - set(stores.rows(store).inputFiles())) <= 2 for store in STORES)
+    assert lectern("heal", stores.path) == []
+
+
 def test_a_relative_path_is_not_taken_to_lie_in_the_warehouse(spark, tmp_path):
     table = KeyedTable(spark, os.path.relpath(tmp_path / "rows"), ROW_SCHEMA, KEY)
     for sid in "ab":

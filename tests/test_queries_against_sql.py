@@ -64,6 +64,7 @@ SQL_OF = {
     grades.log_runs: grades_sql.LOG_RUNS,
     grades.tombstone_purge: grades_sql.TOMBSTONES,
     grades.convergence_by_hash_tree: grades_sql.DISAGREEMENTS,
+    grades.store_healing: grades_sql.HEALING_ACTIONS,
     grades.grade_lookup_newest_day: grades_sql.NEWEST_DAY_GET_ANSWERS,
 }
 
