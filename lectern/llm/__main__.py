@@ -1,16 +1,3 @@
-"""Run a named corpus query: ``python -m lectern.llm QUERY DATA_DIR OUTPUT``."""
+from lectern.llm.cli import main
 
-import argparse
-
-from lectern.cli.inputs import public_functions
-from lectern.llm import queries
-from lectern.session import build_session
-from lectern.sources.outputs import publish_table
-
-named = public_functions(queries)
-parser = argparse.ArgumentParser(prog="lectern.llm", description=queries.__doc__)
-parser.add_argument("query", choices=named)
-parser.add_argument("data_dir", help="the folder with documents.parquet, embeddings.parquet or conversations.parquet")
-parser.add_argument("output", help="where to write the result as Parquet; must not exist")
-arguments = parser.parse_args()
-publish_table(named[arguments.query](build_session(arguments.query), arguments.data_dir), arguments.output)
+main()

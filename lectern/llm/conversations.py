@@ -110,6 +110,21 @@ def repair_conversations(turns: DataFrame) -> Repair:
     return Repair(routed.withColumn("path", path).drop("stretch", "entry", "end"))
 
 
+def training_examples(repaired: DataFrame, max_pairs: int) -> DataFrame:
+    """``conv_id, part, messages``: the rows of ``Repair.turns`` as chats of at most ``max_pairs`` exchanges.
+
+    A longer conversation goes on in further parts, numbered from 0, and only the first has its system turn. A message
+    is ``role, content, train``, and only the assistant's turns that were not inserted are to be trained on.
+    """
+    if max_pairs < 1:
+        raise ValueError("an example needs at least one exchange")
+    role = F.expr("CASE left(role, 1) WHEN 's' THEN 'system' WHEN 'u' THEN 'user' ELSE 'assistant' END")
+    part = F.expr(f"(position - int(role = 'assistant')) div {2 * max_pairs}").alias("part")
+    message = F.expr("struct(role, text AS content, role = 'assistant' AND edit != 'I' AS train)").alias("message")
+    placed = F.sort_array(F.collect_list(F.struct("position", message)))
+    return repaired.withColumn("role", role).groupBy("conv_id", part).agg(placed["message"].alias("messages"))
+
+
 def _stretches(turns: DataFrame) -> DataFrame:
     """``stretch, conv_id, place, whole, turns, initials, faults``, where the faults are those of the stretch alone.
 

@@ -16,7 +16,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.llm import sparse_merge
@@ -27,6 +27,7 @@ from lectern.operators.joins import lookup_join
 from lectern.operators.picks import top_per_key
 from lectern.operators.sequences import numbered
 from lectern.session import Setting
+from lectern.sources.outputs import publishing
 from lectern.sources.scratch import materialize
 
 # About how many terms make a block of a language's vocabulary, and so the most that an array holds.
@@ -71,6 +72,16 @@ class SourceProfiles:
         groups = groups.withColumn("mass", F.expr("total + terms")).drop("total", "firsts")
         return cls(counts.drop("is_first"), materialize(groups))
 
+    def save(self, path: str) -> None:
+        """Write the profiles as a folder of two Parquet tables."""
+        with publishing(self.groups.sparkSession, path) as draft:
+            self.counts.write.parquet(f"{draft}/counts")
+            self.groups.write.parquet(f"{draft}/groups")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(spark.read.parquet(f"{path}/counts"), spark.read.parquet(f"{path}/groups"))
+
     def distances(self) -> DataFrame:
         """``lang, source, other, value, rank``: each group against every other of its language, over all kept terms.
 
@@ -97,6 +108,18 @@ class SourceProfiles:
         priced = rows.select(*_GROUP, "term", F.expr("(p - q) * (p - q) div q").alias("value"))
         return top_per_key(priced, _GROUP, [F.desc("value"), "term"], k).withColumnRenamed("place", "rank")
 
+    def overview(self, distances: DataFrame) -> DataFrame:
+        """``lang, source, occurrences, nearest, nearest_value, mean_value`` for every group, given its ``distances``.
+
+        A source that mirrors another has a very near neighbour, and a mislabelled or junk one a high mean. Ties go by
+        name, and a source that is alone in its language has nulls.
+        """
+        nearest = F.min(F.struct("value", "other"))
+        summary = distances.groupBy(_GROUP).agg(
+            nearest["other"].alias("nearest"), F.min("value").alias("nearest_value"), F.avg("value").alias("mean_value")
+        )
+        return self.groups.selectExpr(*_GROUP, "mass - terms AS occurrences").join(summary, _GROUP, "left")
+
     def _arrays(self) -> DataFrame:
         """Every group's ``packed`` array, even if empty, for every ``block`` of its language, and the block's width."""
         blocks = F.expr(f"terms div {BLOCK_TERMS.of(self.groups.sparkSession)} + 1")

@@ -8,17 +8,19 @@ text that all others accept, as it would if every rule had to pass.
 The corpus is read once. It is reduced to its distinct ballots, with their counts, and the iterations run on those.
 """
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm.columns import boxed, unboxed
 from lectern.llm.text_stats import text_stats
+from lectern.sources.locations import Location
 from lectern.sources.scratch import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -100,6 +102,36 @@ class LabelModel:
         """``with_votes``, and each text's ``quality``."""
         return with_votes(docs, self.rules, text).withColumn("quality", self.quality())
 
+    def objections(self, votes: Column | str = "votes") -> Column:
+        """The names of the rules that call a text bad."""
+        names = F.lit([rule.name for rule in self.rules])
+        return F.array_compact(F.zip_with(votes, names, lambda vote, name: F.when(vote == BAD, name)))
+
+    def rule_report(self, voted: DataFrame, min_quality: float = 0.5) -> DataFrame:
+        """``rule, good, bad, abstained, overruled, on_good, on_bad``: how each rule voted, and how far it is trusted.
+
+        A vote is ``overruled`` if the text's quality lies on the other side of ``min_quality``. No rows give no rows.
+        """
+        verdict = F.when(self.quality() >= min_quality, GOOD).otherwise(BAD).alias("verdict")
+        ballots = voted.groupBy("votes").count().select("*", verdict)
+        single, vote, at = ballots.select("*", F.posexplode("votes").alias("at", "vote")), F.col("vote"), F.col("at")
+        kinds = {"good": GOOD, "bad": BAD, "abstained": ABSTAIN, "overruled": -F.col("verdict")}
+        counts = [F.sum(F.when(vote == kind, F.col("count")).otherwise(0)).alias(name) for name, kind in kinds.items()]
+        trust = [F.lit(list(getattr(self, name)))[at].alias(name) for name in ("on_good", "on_bad")]
+        name = F.lit([rule.name for rule in self.rules])[at].alias("rule")
+        return single.groupBy("at").agg(*counts).select(name, *kinds, *trust)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the rules and the estimates as one JSON file, which must not exist yet."""
+        Location(spark, path).write_text(json.dumps(asdict(self), indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The rules in the file are SQL that will be run, so it must come from a trusted place."""
+        saved = json.loads(Location(spark, path).read_text())
+        rules = tuple(Rule(**rule) for rule in saved["rules"])
+        return cls(rules, saved["share_good"], tuple(saved["on_good"]), tuple(saved["on_bad"]))
+
     @property
     def _estimates(self) -> np.ndarray:
         return np.array([self.share_good, *self.on_good, *self.on_bad])

@@ -18,6 +18,7 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+PAIRS_PER_EXAMPLE = 32
 MIN_TERM_DOCUMENTS = 3
 TELLING_TERMS = 200
 MIN_WORDS = 50
