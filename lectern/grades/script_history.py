@@ -16,7 +16,8 @@ from lectern.grades.model import Rules, has_rule
 LINE_FIELDS = ["position", "store", "op", "grade", "ts", "clock", "origin"]
 
 _ENTRY = f"struct<{', '.join(f'{name} string' for name in LINE_FIELDS)}, applied boolean>"
-_KIND = "struct<opener int, origin string, op string, grade string, as_new boolean>"
+# Shorter logs are not worth abridging.
+_ABRIDGE_ABOVE = 8
 
 
 def logged_writes(lines: Column, rules: dict[str, Rules], limit: int, abridge: bool) -> Column:
@@ -29,13 +30,13 @@ def logged_writes(lines: Column, rules: dict[str, Rules], limit: int, abridge: b
         def extended(store: Column, log: Column) -> Column:
             merged = F.concat(log, _merged(logs[line["other_store"]], log, line, rules))
             if abridge:
-                repeats = has_rule(store, rules, "logs_skipped")
-                merged = let(merged, lambda whole: F.when(repeats, _abridged(whole)).otherwise(whole))
+                merged = let(merged, lambda whole: _abridged(whole, has_rule(store, rules, "logs_skipped")))
             executed = F.array_append(log, _executed(log, line, rules))
             return F.when(store != line["store"], log).when(line["op"] == "MERGE", merged).otherwise(executed)
 
-        short = F.forall(F.map_values(logs), lambda log: F.size(log) <= limit)
-        return F.when(short, F.transform_values(logs, extended))
+        short = F.greatest(*[F.array_size(logs[line[name]]) for name in ("store", "other_store")]) <= limit
+        idle = F.array_size(logs[line["other_store"]]) == 0
+        return F.when(idle, logs).when(short, F.transform_values(logs, extended))
 
     empty = F.map_from_arrays(F.lit(list(rules)), F.array_repeat(F.array(), len(rules)))
     return F.flatten(F.map_values(F.aggregate(lines, empty.cast(f"map<string, array<{_ENTRY}>>"), after)))
@@ -77,30 +78,31 @@ def _merged(source: Column, target: Column, merge: Column, rules: dict[str, Rule
     return F.flatten(F.zip_with(source, F.regexp_extract_all(verdicts, F.lit("(.)")), logged))
 
 
-def _abridged(log: Column) -> Column:
-    """Keep only the entries that decided the row, and the first and the last of each kind.
+def _abridged(log: Column, repeats: Column) -> Column:
+    """Of a log that ``repeats`` skipped writes, keep those that decided the row, and the first and last of each kind.
 
     The writes behind a SET that are no newer than it can only ever act by differing in grade, and the SETs that one
     merge restamped apply all together or not at all. For either, the first and last write of each grade have the
     effect of them all. Likewise a DELETE does nothing straight after one that is as new.
     """
 
-    def with_kind(kinds: Column, entry: Column) -> Column:
-        last = _last(kinds)
-        follows = (entry["origin"] <= last["origin"]) & ((last["op"] == "SET") | (entry["op"] == "DELETE"))
-        behind = F.struct(last["opener"], last["origin"], last["op"], entry["grade"], entry["origin"] == last["origin"])
-        opener = F.struct(F.size(kinds), entry["origin"], entry["op"], entry["grade"], F.lit(True))
-        return F.array_append(kinds, F.when(follows, behind.cast(_KIND)).otherwise(opener.cast(_KIND)))
+    def with_opener(openers: Column, entry: Column) -> Column:
+        opener = F.get(log, _last(openers))
+        follows = (entry["origin"] <= opener["origin"]) & ((opener["op"] == "SET") | (entry["op"] == "DELETE"))
+        return F.array_append(openers, F.when(follows, _last(openers)).otherwise(F.size(openers)))
 
-    def ends(kinds: Column) -> Column:
+    def kind(entry: Column, opener: Column) -> Column:
+        return F.concat_ws(":", opener, entry["origin"] == log[opener]["origin"], entry["grade"])
+
+    def kept(kinds: Column) -> Column:
         def stays(entry: Column, at: Column) -> Column:
-            kind, earlier, later = kinds[at], F.slice(kinds, 1, at), F.slice(kinds, at + 2, F.size(kinds))
-            is_inner = (kind["opener"] != at) & F.array_contains(later, kind) & F.array_contains(earlier, kind)
-            return entry["applied"] | ~is_inner
+            earlier, later = F.reverse(F.slice(kinds, 1, at)), F.slice(kinds, at + 2, F.size(kinds))
+            return entry["applied"] | ~F.array_contains(later, kinds[at]) | ~F.array_contains(earlier, kinds[at])
 
         return F.filter(log, stays)
 
-    return let(F.aggregate(log, F.array().cast(f"array<{_KIND}>"), with_kind), ends)
+    kinds = F.zip_with(log, F.aggregate(log, F.array().cast("array<int>"), with_opener), kind)
+    return F.when(repeats & (F.size(log) > _ABRIDGE_ABOVE), let(kinds, kept)).otherwise(log)
 
 
 def _entry(like: Column, applied: Column, **changed: Column) -> Column:

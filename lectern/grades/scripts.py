@@ -20,15 +20,16 @@ from lectern.grades.replay import answer_reads, rows_after
 from lectern.grades.script_history import LINE_FIELDS, logged_writes
 from lectern.grades.script_text import parse_script
 from lectern.grades.script_waves import ENTRY_COLUMNS, HISTORY, replay_in_waves
-from lectern.operators.joins import lookup_join
+from lectern.operators.joins import Lookup, lookup_join
 from lectern.operators.sequences import numbered
-from lectern.session import Setting
+from lectern.session import Setting, concurrently, task_count
 from lectern.sources.scratch import materialize
 
 # A history with more writes than this, or with a longer log, is replayed in waves.
 FOLD_ENTRIES = Setting("spark.lectern.foldEntries", 4096)
 
 _ROW = ["script_id", "store", *KEY]
+_LINE = f"struct({', '.join(LINE_FIELDS)}, other_store)"
 
 
 def run_scripts(parsed: DataFrame, uniform: bool = False) -> DataFrame:
@@ -63,15 +64,23 @@ def answer_gets(lines: DataFrame, uniform: bool = False) -> DataFrame:
 
 def _replay(parsed: DataFrame, uniform: bool, only_reads: bool) -> DataFrame:
     """The entries that are logged, or with ``only_reads`` just enough of them to answer the GETs."""
-    rules, limit = UNIFORM_RULES if uniform else OWN_RULES, FOLD_ENTRIES.of(parsed.sparkSession)
-    lines = _accepted_lines(parsed, uniform)
-    commands, merges = lines.where("op != 'MERGE'"), lines.where("op = 'MERGE'").drop(*KEY)
-    writes, reads = commands.where("op != 'GET'"), commands.where("op = 'GET'")
-
-    busy = materialize(writes.groupBy(HISTORY).count().where(F.col("count") > limit).drop("count"))
-    quiet = commands if busy.isEmpty() else lookup_join(commands, busy, HISTORY, "left_anti")
-    logged = logged_writes(F.col("lines"), rules, limit, abridge=only_reads)
-    folded = materialize(_histories(quiet, merges, only_reads).select(*HISTORY, F.inline_outer(logged)))
+    spark, rules = parsed.sparkSession, UNIFORM_RULES if uniform else OWN_RULES
+    lines, limit = _accepted_lines(parsed, uniform), FOLD_ENTRIES.of(spark)
+    writes, reads = lines.where("op IN ('SET', 'DELETE')"), lines.where("op = 'GET'")
+    merges = lines.where("op = 'MERGE'").drop(*KEY)
+
+    sizes = writes.groupBy(HISTORY).count()
+    (total, most), merges_by_script, logged = concurrently(
+        spark,
+        sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first,
+        lambda: Lookup.of(merges.groupBy("script_id").agg(F.expr(f"collect_list({_LINE}) AS merges"))),
+        lambda: logged_writes(F.col("lines"), rules, limit, abridge=only_reads),
+    )
+    busy = sizes.where(F.col("count") > limit).select(HISTORY)
+    busy = materialize(busy) if most > limit else busy.limit(0)
+    quiet = lookup_join(writes, busy, HISTORY, "left_anti") if most > limit else writes
+    histories = _histories(quiet, merges_by_script, reads if only_reads else None, task_count(spark, total))
+    folded = materialize(histories.select(*HISTORY, F.inline_outer(logged)))
 
     entries = folded.where("position IS NOT NULL")
     long = busy.unionByName(folded.where("position IS NULL").select(HISTORY))
@@ -90,16 +99,16 @@ def _accepted_lines(parsed: DataFrame, uniform: bool) -> DataFrame:
     return parsed.where("reject_reason IS NULL").withColumns(times).select(*HISTORY, *LINE_FIELDS, "other_store")
 
 
-def _histories(commands: DataFrame, merges: DataFrame, only_reads: bool) -> DataFrame:
-    """Each written key's ``lines`` in order, from its first write on, and with ``only_reads`` up to its last GET."""
-    line, is_read = F.struct(*LINE_FIELDS, "other_store"), F.col("op") == "GET"
-    histories = commands.groupBy(HISTORY).agg(
-        F.collect_list(F.when(~is_read, line)).alias("writes"),
-        F.min(F.when(~is_read, F.col("position"))).alias("first_write"),
-        F.max(F.when(is_read, F.col("position"))).alias("last_read"),
-    )
-    histories = histories.where("first_write < last_read" if only_reads else "first_write IS NOT NULL")
-    of_script = merges.groupBy("script_id").agg(F.collect_list(line).alias("merges"))
-    matters = "line.position >= first_write" + (" AND line.position < last_read" if only_reads else "")
+def _histories(writes: DataFrame, merges: Lookup, reads: DataFrame | None, tasks: int) -> DataFrame:
+    """Each key's ``lines`` in order, from its first write on. With ``reads`` they end at its last GET."""
+    rows, matters = writes.selectExpr(*HISTORY, f"{_LINE} AS line"), "line.position >= first_write"
+    gathered = [F.collect_list("line").alias("writes"), F.min("line.position").alias("first_write")]
+    if reads is not None:
+        last_reads = reads.groupBy(HISTORY).agg(F.max("position").alias("last_read"))
+        rows, matters = rows.unionByName(last_reads, True), f"{matters} AND line.position < last_read"
+        gathered.append(F.max("last_read").alias("last_read"))
+    # A fixed number of tasks keeps Spark from sizing this stage by its input, which the merges multiply.
+    histories = rows.repartition(tasks, *HISTORY).groupBy(HISTORY).agg(*gathered)
+    histories = histories if reads is None else histories.where("first_write < last_read")
     lines = f"sort_array(filter(writes || coalesce(merges, array()), line -> {matters})) AS lines"
-    return lookup_join(histories, of_script, ["script_id"], "left").selectExpr(*HISTORY, lines)
+    return merges.join(histories, ["script_id"], "left").selectExpr(*HISTORY, lines)
