@@ -1,7 +1,8 @@
 """Recognising a log file again after it has been rotated.
 
 Rotation renames ``sql.log`` to ``sql.log.1``, then to ``sql.log.2`` and so on, or once to ``sql.log-20260105``, and
-starts a new ``sql.log``. Not every file system has inodes, so a file is known by a mark on its content instead.
+starts a new ``sql.log``. It may also copy the file and then empty it. A copy has another inode, and not every file
+system has any, so a file is known by a mark on its content instead.
 """
 
 import posixpath
@@ -59,6 +60,12 @@ def has_mark(file: pa.NativeFile, mark: list[int]) -> bool:
     return file.size() >= mark[0] and mark_at(file, mark[0]) == mark
 
 
+def is_early_copy(files: FileSystem, path: str, mark: list[int]) -> bool:
+    """Whether a rotated file only repeats the beginning of its log, which has been copied but not emptied yet."""
+    with files.open_input_file(generation_of(path).log) as log:
+        return has_mark(log, mark)
+
+
 def open_marked(files: FileSystem, path: str, mark: list[int]) -> pa.NativeFile:
     """Open the file that had this path when it was marked, whatever it is called by now."""
 

@@ -22,7 +22,15 @@ from pyspark.sql.types import StructType
 
 from lectern.sources.byte_ranges import BYTE_ORDER_MARK, PROBE_BYTES, RANGE_BYTES, cut_at, file_system
 from lectern.sources.locations import Location
-from lectern.streaming.rotation import generation_of, generations, has_mark, is_archive, mark_at, open_marked
+from lectern.streaming.rotation import (
+    generation_of,
+    generations,
+    has_mark,
+    is_archive,
+    is_early_copy,
+    mark_at,
+    open_marked,
+)
 
 _LINE_FEED = re.compile(b"\n")
 
@@ -81,9 +89,10 @@ class TailReader(DataSourceStreamReader):
             states = sorted((info.path, info.size, info.mtime_ns) for info in listed)
             with suppress(FileNotFoundError):
                 measured = {state: self._measured.get(state) or self._finished_part(state[0]) for state in states}
+                offset = self._without_copies({path: mark for (path, _, _), mark in measured.items() if mark[0]})
                 if not _rotated_between(listed, self._listing()):
                     self._measured = measured
-                    return {path: mark for (path, _, _), mark in measured.items() if mark[0]}
+                    return offset
 
     def partitions(self, start: dict, end: dict) -> list[LineRange]:
         before, now, ranges = _by_log(start), _by_log(end), []
@@ -106,6 +115,11 @@ class TailReader(DataSourceStreamReader):
             columns = {name: pa.repeat(value, len(lines)) for name, value in source.items()}
             yield pa.record_batch(columns | {"position": start + np.cumsum(lengths) - lengths, "line": lines})
 
+    def _without_copies(self, offset: dict) -> dict:
+        last_rotated = [path for log, marks in _by_log(offset).items() if log in marks for path in list(marks)[-2:-1]]
+        copies = {path for path in last_rotated if is_early_copy(self._files, path, offset[path])}
+        return {path: mark for path, mark in offset.items() if path not in copies}
+
     def _resumed_at(self, before: dict, now: dict) -> dict[str, int]:
         """How far each file of one log has been read. Rotation only ever ages files, and keeps their order."""
 

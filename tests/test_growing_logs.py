@@ -108,6 +108,16 @@ def test_a_rotation_between_listing_and_measuring_is_noticed(tmp_path):
         assert read_in_order(reader, reader.partitions(offset, reader.latestOffset())) == b"two\nthree and more\n"
 
 
+def test_a_log_that_is_copied_and_then_emptied_is_not_read_twice(tmp_path):
+    reader, offset, read = TailReader((tmp_path / "sql.log").as_uri(), 100), {}, []
+    copying = [{"sql.log": "a\nb\n"}, {"sql.log.1": "a\n"}, {"sql.log": "a\nb\nc\n", "sql.log.1": "a\nb\n"}]
+    for files in [*copying, {"sql.log": "", "sql.log.1": "a\nb\nc\nd\n"}, {"sql.log": "e\n"}]:
+        write_files(tmp_path, files)
+        start, offset = offset, reader.latestOffset()
+        read.append(read_in_order(reader, reader.partitions(start, offset)))
+    assert read == [b"a\nb\n", b"", b"c\n", b"d\n", b"e\n"]
+
+
 def test_the_oldest_file_may_expire_and_archives_are_passed_over(tmp_path):
     reader = TailReader(tmp_path.as_uri(), 100)
     write_files(tmp_path, {"sql.log.1": "old\n", "sql.log": "read\n"})
