@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lectern.operators.joins import null_safe_join
-from lectern.session import concurrently
+from lectern.session import Setting, concurrently
 from lectern.sources.buckets import Bucketing
 from lectern.sources.scratch import materialized
 from lectern.sources.versioned import Parts, VersionedFolder
 
+# How many keys an ordinary batch changes, if that is known.
+BATCH_KEYS = Setting("spark.lectern.batchKeys", 0)
+
 Journals = dict[str, DataFrame]
+_BUCKETS_PER_BATCH_KEY = 8
+_MIN_BUCKET_ROWS = 256
 # The part that holds appended rows until they are compacted into the buckets.
 _RECENT = "recent"
 
@@ -28,7 +33,8 @@ class KeyedTable:
     Changes are read twice, so they should be a table or a cheap view of one.
 
     Unless ``buckets`` is given, their number is a power of two near the square root of the rows: 64 for a million and
-    65,536 for a trillion. It is chosen anew whenever the table is written whole, which a table that has outgrown it is.
+    65,536 for a trillion. With ``BATCH_KEYS`` it rises until such a batch spares three quarters of them, as far as the
+    rows fill them. It is chosen anew whenever the table is written whole, which a table that has outgrown it is.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str], buckets: int | None = None):
@@ -167,7 +173,8 @@ class KeyedTable:
         return self.folder.parts.get(_RECENT, [])
 
     def _buckets_for(self, rows: int) -> int:
-        return self._fixed_buckets or 1 << (math.isqrt(rows) // 16).bit_length()
+        for_batches = min(_BUCKETS_PER_BATCH_KEY * BATCH_KEYS.of(self.folder.spark), rows // _MIN_BUCKET_ROWS)
+        return self._fixed_buckets or 1 << (max(math.isqrt(rows) // 8, for_batches) // 2).bit_length()
 
     def _write_buckets(
         self, rows: DataFrame, buckets: int, size: int, emptied: Iterable, journals: Journals | None, marks: dict | None

@@ -15,7 +15,7 @@ from lectern.grades.model import KEY, ROW_SCHEMA, STORES
 from lectern.grades.stores import GradeStores
 from lectern.session import session_settings
 from lectern.sources.buckets import ROW_GROUP_ROWS
-from lectern.sources.keyed import KeyedTable
+from lectern.sources.keyed import BATCH_KEYS, KeyedTable
 from lectern.sources.lookups import FILTER_KEYS, finding
 from lectern.sources.scratch import materialize
 from lectern.sources.versioned import VersionedFolder
@@ -74,6 +74,16 @@ def test_a_short_log_is_merged_without_moving_or_rewriting_the_rest(spark, store
     assert not spark.catalog.listTables(pattern="lectern_*")
 
 
+def test_a_table_that_expects_its_batches_spares_most_files(spark, stores):
+    changes = frame(spark, CHANGES, [("DELETE", f"s{n:06d}", "C", None, None) for n in range(0, 120, 2)])
+    with session_settings(spark, {BATCH_KEYS.name: 60}):
+        table = stores.loaded_table("HIVE")
+    files = set(table.read().inputFiles())
+    table.merge(changes, apply_changes)
+    assert len(files) == 256 and len(files - set(table.read().inputFiles())) <= 60
+    assert table.read().count() == SIZE - 60
+
+
 def test_many_keys_are_joined_in_the_buckets(spark, stores):
     requests = spark.range(3000).selectExpr("format_string('s%06d', id % 1000) AS sid", "'C' AS course")
     with finding(stores.loaded_table("SQL"), materialize(requests)) as rows:
