@@ -4,11 +4,16 @@ A key is a row of whole numbers, such as the word ids of an n-gram. A block of t
 however often it occurs, so a frequent key is no heavier than a rare one. The keys are dealt to shards by hash, and all
 that a block has for one shard travels as a single *parcel* of variable-length integers. Spark shuffles and groups
 the parcels. There are as many shards as it takes to keep each within a task's memory.
+
+Every block names the commonest keys, so their shards would still grow with the number of blocks. Many blocks are
+therefore dealt to *cohorts*, each with shards of its own. These combine what they get and pass each key on once, as
+if they were blocks, until one cohort is left. Answers travel back the same way.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +21,14 @@ from pyspark.sql import DataFrame
 
 from lectern.llm.vectorized import offsets_of, row_blocks, run_starts, scrambled
 from lectern.session import Setting, shuffle_partitions
+from lectern.sources.scratch import materialize
 
 # How many keys a task handles at once.
 KEYS_PER_SHARD = Setting("spark.lectern.llm.keysPerShard", 400_000)
+# About how many blocks, or cohorts, form a cohort. A shard gets no key much more often than this.
+COHORT_SIZE = Setting("spark.lectern.llm.cohortSize", 16_384)
+
+_PARCELS = "shard long, parcel binary, block long"
 
 
 def pack(numbers: np.ndarray, starts: np.ndarray | list[int]) -> pa.Array:
@@ -72,43 +82,88 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered.compress(is_new, axis=0), positions
 
 
+class Tier(NamedTuple):
+    """One shuffle of parcels. Its shards are numbered through, cohort after cohort."""
+
+    cohorts: int
+    # Of each cohort.
+    shards: int
+    # Of each cohort of the tier before, or None if the senders are blocks of text.
+    shards_before: int | None
+
+    def send(self, sender: int, entries: np.ndarray, key_width: int) -> pa.RecordBatch:
+        """``shard, parcel, block`` for one sender's entries in hash order; ``block`` names the sender."""
+        origin = sender // self.shards_before if self.shards_before else int(scrambled(np.array([sender]))[0])
+        parcels = _parcels(entries, key_width, self.shards, first=origin % self.cohorts * self.shards)
+        return parcels.append_column("block", pa.array(np.full(len(parcels), sender)))
+
+    def relay(self, parcels: DataFrame, combine: Callable[[pa.Table], np.ndarray], key_width: int) -> DataFrame:
+        """Let each shard of the tier before ``combine`` its parcels, and send the result to this tier."""
+
+        def pass_on(received: pa.Table) -> pa.Table:
+            return pa.table(self.send(received["shard"][0].as_py(), combine(received), key_width))
+
+        return parcels.groupBy("shard").applyInArrow(pass_on, _PARCELS)
+
+
 @dataclass(frozen=True)
 class Blocks:
-    """A stored table with one row per ``block`` of text, and the number of tokens in all of them."""
+    """A stored table with one row per ``block`` of text, the number of tokens in all of them, and that of blocks."""
 
     rows: DataFrame
     tokens: int
+    size: int
+
+    def tiers(self, stored_keys: int = 0) -> list[Tier]:
+        """The shuffles that bring equal keys together. The last has room for ``stored_keys`` more."""
+        spark = self.rows.sparkSession
+        at_once, cohort_size = KEYS_PER_SHARD.of(spark), max(COHORT_SIZE.of(spark), 2)
+        tiers, cohorts, before = [], self.size, None
+        while (cohorts := math.ceil(cohorts / cohort_size)) > 1:
+            tiers.append(Tier(cohorts, math.ceil(self.tokens / cohorts / at_once), before))
+            before = tiers[-1].shards
+        # Several shards per partition even out the partitions.
+        shards = max(math.ceil((self.tokens + stored_keys) / at_once), 4 * shuffle_partitions(spark))
+        return [*tiers, Tier(1, shards, before)]
 
     def count(self, tally: Callable[[pa.RecordBatch], np.ndarray], columns: list[str]) -> DataFrame:
         """Add up every key's ``count``. ``tally`` gives a block's ``distinct`` keys, each followed by its count."""
-        shards = self._shards(self.tokens)
+        first, *later = self.tiers()
 
         def send(block: pa.RecordBatch) -> pa.RecordBatch:
             entries = tally(block)
-            return _parcels(entries[entries[:, -1] > 0], len(columns), shards)
+            return first.send(block["block"][0].as_py(), entries[entries[:, -1] > 0], len(columns))
 
-        def add_up(parcels: pa.Table) -> pa.Table:
+        def add_up(parcels: pa.Table) -> np.ndarray:
             entries = unpack(parcels["parcel"])[0].reshape(-1, len(columns) + 1)
             keys, positions = distinct(entries[:, :-1])
-            counts = np.bincount(positions, entries[:, -1]).astype(np.int64)
+            return np.column_stack([keys, np.bincount(positions, entries[:, -1]).astype(np.int64)])
+
+        def as_rows(parcels: pa.Table) -> pa.Table:
+            entries = add_up(parcels)
             # Sorted keys compress better.
-            order = np.argsort(keys[:, 0])
-            return pa.table([column[order] for column in (*keys.T, counts)], [*columns, "count"])
+            order = np.argsort(entries[:, 0])
+            return pa.table([column[order] for column in entries.T], [*columns, "count"])
 
+        parcels = self._each(send)
+        for tier in later:
+            parcels = tier.relay(parcels.drop("block"), add_up, len(columns))
         schema = ", ".join(f"{name} long" for name in [*columns, "count"])
-        return self._each(send, "shard long, parcel binary").groupBy("shard").applyInArrow(add_up, schema)
+        return parcels.drop("block").groupBy("shard").applyInArrow(as_rows, schema)
 
     def look_up(self, ask: Callable[[pa.RecordBatch], np.ndarray], table: DataFrame, key_width: int) -> DataFrame:
-        """``block, shard, parcel``: the values of the ``distinct`` keys that each block asks for; see ``read_answers``.
+        """``shard, parcel, block``: the values of the ``distinct`` keys that each block asks for; see ``read_answers``.
 
         The stored ``table`` has the key's columns first and then the values, all of type long or double.
         """
-        shards, width = self._shards(self.tokens + table.count()), len(table.columns)
-        at_once = KEYS_PER_SHARD.of(table.sparkSession)
+        tiers, width = self.tiers(table.count()), len(table.columns)
+        shards, at_once = tiers[-1].shards, KEYS_PER_SHARD.of(table.sparkSession)
 
         def send_questions(block: pa.RecordBatch) -> pa.RecordBatch:
-            parcels = _parcels(ask(block), key_width, shards)
-            return parcels.append_column("block", pa.repeat(block["block"][0], len(parcels)))
+            return tiers[0].send(block["block"][0].as_py(), ask(block), key_width)
+
+        def ask_once(questions: pa.Table) -> np.ndarray:
+            return distinct(unpack(questions["parcel"])[0].reshape(-1, key_width))[0]
 
         def send_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in row_blocks(batches, at_once):
@@ -122,23 +177,30 @@ class Blocks:
             keys, positions = distinct(np.vstack([entries[:, :key_width], asked.reshape(-1, key_width)]))
             values = np.zeros((len(keys), width - key_width), np.int64)
             values[positions[: len(entries)]] = entries[:, key_width:]
-            found = values.take(positions[len(entries) :], axis=0)
-            return questions.select(["block", "shard"]).append_column("parcel", pack(found, starts // key_width))
+            return _replies(questions, values.take(positions[len(entries) :], axis=0), starts // key_width)
 
-        questions = self._each(send_questions, "shard long, parcel binary, block long").groupBy("shard")
+        def hand_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+            asked, starts = unpack(questions["parcel"])
+            _, positions = distinct(asked.reshape(-1, key_width))
+            values = read_answers(answers, width - key_width)
+            return _replies(questions, values.take(positions, axis=0), starts // key_width)
+
+        questions, waiting = self._each(send_questions), []
+        for tier in tiers[1:]:
+            waiting.append(materialize(questions))
+            questions = tier.relay(waiting[-1], ask_once, key_width)
         entries = table.mapInArrow(send_entries, "shard long, parcel binary").groupBy("shard")
-        return questions.cogroup(entries).applyInArrow(answer, "block long, shard long, parcel binary")
+        answers = questions.groupBy("shard").cogroup(entries).applyInArrow(answer, _PARCELS)
+        for questions in reversed(waiting):
+            by_relay = materialize(answers).groupBy("block")
+            answers = questions.groupBy("shard").cogroup(by_relay).applyInArrow(hand_back, _PARCELS)
+        return answers
 
-    def _each(self, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    def _each(self, send: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
         def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (function(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+            return (send(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
-        return self.rows.mapInArrow(one_by_one, schema)
-
-    def _shards(self, keys: int) -> int:
-        spark = self.rows.sparkSession
-        # Several shards per partition even out the partitions.
-        return max(math.ceil(keys / KEYS_PER_SHARD.of(spark)), 4 * shuffle_partitions(spark))
+        return self.rows.mapInArrow(one_by_one, _PARCELS)
 
 
 def read_answers(answers: pa.Table, values: int) -> np.ndarray:
@@ -146,6 +208,10 @@ def read_answers(answers: pa.Table, values: int) -> np.ndarray:
     return unpack(answers.sort_by("shard")["parcel"])[0].reshape(-1, values)
 
 
+def _replies(questions: pa.Table, values: np.ndarray, starts: np.ndarray) -> pa.Table:
+    return pa.table({"shard": questions["shard"], "parcel": pack(values, starts), "block": questions["block"]})
+
+
 def _hashes(keys: np.ndarray) -> np.ndarray:
     hashes = np.ones(len(keys), np.uint64)
     for column in keys.T:
@@ -167,8 +233,8 @@ def _shards_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((_hashes(keys) >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
 
 
-def _parcels(entries: np.ndarray, key_width: int, shards: int) -> pa.RecordBatch:
-    """``shard, parcel`` for entries that are in shard order."""
+def _parcels(entries: np.ndarray, key_width: int, shards: int, first: int = 0) -> pa.RecordBatch:
+    """``shard, parcel`` for entries that are in shard order. The shards are numbered from ``first``."""
     homes = _shards_of(entries[:, :key_width], shards)
     starts = run_starts(homes)
-    return pa.record_batch({"shard": homes[starts].astype(np.int64), "parcel": pack(entries, starts)})
+    return pa.record_batch({"shard": homes[starts].astype(np.int64) + first, "parcel": pack(entries, starts)})

@@ -43,8 +43,9 @@ def tokenized(docs: DataFrame, training: Column) -> Iterator[Blocks]:
     schema = f"docs array<{id_type}>, lengths array<int>, training array<boolean>, words binary, tokens binary"
     blocks = rows.mapInArrow(lambda batches: map(_tokenize, text_blocks(batches, size)), schema)
     with materialized(blocks.withColumn("block", F.monotonically_increasing_id())) as stored:
-        [(tokens,)] = stored.select(F.explode("lengths").alias("length")).agg(F.sum("length")).collect()
-        yield Blocks(stored, tokens or 0)
+        lengths = stored.select(F.posexplode("lengths").alias("place", "length"))
+        tokens, count = lengths.agg(F.sum("length"), F.count_if(F.col("place") == 0)).first()
+        yield Blocks(stored, tokens or 0, count)
 
 
 def per_document(block: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
@@ -92,7 +93,7 @@ class Vocabulary:
         with materialized(found) as answers:
             rows = blocks.rows.drop("words")
             encoded = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(replace_tokens, rows.schema)
-            return Blocks(materialize(encoded), blocks.tokens)
+            return Blocks(materialize(encoded), blocks.tokens, blocks.size)
 
 
 def _tokenize(docs: pa.RecordBatch) -> pa.RecordBatch:

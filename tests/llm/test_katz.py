@@ -3,12 +3,13 @@ from collections import Counter, defaultdict
 from functools import cache
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lectern.llm import katz, queries
-from lectern.llm.parcels import KEYS_PER_SHARD
-from lectern.llm.vocabulary import BLOCK_BYTES
+from lectern.llm.parcels import COHORT_SIZE, KEYS_PER_SHARD, Blocks
+from lectern.llm.vocabulary import BLOCK_BYTES, tokenized
 from lectern.session import session_settings
 from tests.llm.corpus import ODD_DOCS, Doc, docs_frame, prose, with_clashes
 from tests.support import assert_same_rows
@@ -85,6 +86,28 @@ def test_scores_equal_the_definition(spark, docs, docs_dir):
         assert_same_rows(queries.katz_scores(spark, docs_dir), expected)
 
 
+def test_scores_are_the_same_when_cohorts_relay_the_keys(spark):
+    docs = [Doc(n, prose(n, 60)) for n in range(40)] + [Doc(40, None), Doc(None, "")]
+    rows, slow = docs_frame(spark, docs), SlowKatz([doc.text for doc in docs[:30]], 2)
+    with session_settings(spark, {BLOCK_BYTES.name: 500, KEYS_PER_SHARD.name: 200, COHORT_SIZE.name: 3}):
+        with tokenized(rows, F.lit(True)) as blocks:
+            assert blocks.size == blocks.rows.count() and len(blocks.tiers()) >= 3
+        scores = katz.train_and_score(rows, F.col("doc_id") < 30)
+        assert_same_rows(scores, [(doc.doc_id, *slow.report(doc.text)) for doc in docs])
+
+
+@pytest.mark.parametrize("blocks", [50, 500, 5000])
+def test_a_key_of_every_block_crowds_no_shard(spark, blocks):
+    with session_settings(spark, {COHORT_SIZE.name: 50}):
+        tiers = Blocks(spark.range(blocks), blocks * 700_000, blocks).tiers()
+    # The ids of blocks that are each the first of a partition.
+    senders, key = [n << 33 for n in range(blocks)], np.array([[2, 3]])
+    for tier in tiers:
+        senders = Counter(tier.send(sender, key, 2)["shard"][0].as_py() for sender in senders)
+        assert max(senders.values()) <= 75
+    assert len(senders) == 1
+
+
 def test_a_saved_trigram_model_scores_new_texts(spark, tmp_path):
     learned = [Doc(n, prose(n, 80) + " a fixed phrase") for n in range(60)]
     training = with_clashes(docs_frame(spark, learned), "training", "block", "tokens")
