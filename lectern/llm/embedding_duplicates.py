@@ -5,7 +5,8 @@ the lists that may hold its neighbours. Table lookups rule out the members that
 code's own error, and the exact cosine decides about the rest. So no link is ever below the threshold, and only a list
 left unprobed can lose one.
 
-A list and its probes meet in tiles of bounded size, so a crowded list spreads over many tasks. A tile reports link
+A list and its probes meet in tiles of bounded size; see ``tiles``. Members travel there as codes, and probes at a byte
+per number. Only the entries that a tile shortlists are given their whole vectors, for the rerank. That reports link
 counts and a spanning forest, never the pairs.
 """
 
@@ -17,23 +18,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.llm.components import stars, with_components
-from lectern.llm.quantizer import Quantizer
-from lectern.llm.vectorized import as_lists
+from lectern.llm.quantizer import Quantizer, directions, rounded
+from lectern.llm.tiles import TILE, split_crowded, tiles
+from lectern.llm.vectorized import as_lists, byte_matrix, byte_rows
 from lectern.operators.joins import union_all
-from lectern.session import Setting
 from lectern.sources.scratch import materialize
 from lectern.sources.tables import empty_table
 
-# About how many members of a list, and how many of its probes, meet in one tile.
-TILE_SIZE = Setting("spark.lectern.llm.tileSize", 1024)
-
 _SAMPLES_PER_LIST = 8
 # Covers the rounding of the single-precision lookup tables.
 _TABLE_SLACK = 1e-4
+_CODED = "home long, code binary, error double, rounded binary, rounding double, probes array<long>"
+_SHORTLIST = "cell long, member_part long, query_part long, node long, is_member boolean"
 _FINDINGS = "node long, root long, links long"
 
 
@@ -86,17 +86,18 @@ def link_recall(rows: DataFrame, found: DataFrame, min_cosine: float = 0.95, eve
         F.monotonically_increasing_id().alias("node"),
         "embedding",
         # One list for all vectors of a length.
-        F.size("embedding").alias("home"),
-        F.when(is_audited, F.array(F.size("embedding"))).alias("probes"),
+        F.size("embedding").alias("cell"),
+        F.when(is_audited, F.lit([True, False])).otherwise(F.lit([True])).alias("is_member"),
     )
+    entries = materialize(vectors).withColumn("is_member", F.explode("is_member"))
 
     def count_links(tile: pa.Table) -> pa.Table:
         is_member, node = tile["is_member"].to_numpy(), tile["node"].to_numpy()
-        units = _unit_vectors(tile["embedding"].combine_chunks(), tile["home"][0].as_py())
+        units = _unit_vectors(tile["embedding"].combine_chunks(), tile["cell"][0].as_py())
         linked = (units[is_member] @ units[~is_member].T >= min_cosine) & (node[is_member, None] != node[~is_member])
         return pa.table({"links": [int(linked.sum())]})
 
-    [(true_links,)] = _tiles(materialize(vectors)).applyInArrow(count_links, "links long").agg(F.sum("links")).collect()
+    [(true_links,)] = tiles(entries).applyInArrow(count_links, "links long").agg(F.sum("links")).collect()
     [(found_links,)] = found.where(is_audited).agg(F.sum("n_links")).collect()
     return found_links / true_links if true_links else 1.0
 
@@ -115,23 +116,50 @@ def _unit_vectors(embeddings: pa.Array, length: int) -> np.ndarray:
 
 def _search(vectors: DataFrame, length: int, size: int, min_cosine: float, options: IndexOptions) -> DataFrame:
     """``node, root, links`` from every tile in which one of these distinct vectors of equal length has a link."""
-    fitted = vectors.sparkSession.sparkContext.broadcast(tuple(_fit(vectors, length, size, options)))
-    radius = math.sqrt(2 - 2 * min_cosine)
+    quantizer, radius = _fit(vectors, length, size, options), math.sqrt(2 - 2 * min_cosine)
+    fitted = vectors.sparkSession.sparkContext.broadcast(tuple(quantizer))
+    index = materialize(_index(vectors, length, fitted, radius, options.deviations))
+    lists = index.groupBy("home").agg(F.count("*").alias("members"), F.max("rounding").alias("rounding"))
+    largest, rounding = lists.agg(F.max("members"), F.max("rounding")).first()
+    entries = split_crowded(_entries(index), largest, quantizer.advance(radius + 2 * rounding, options.deviations))
+    whole = index.select("node", "copies", "home", "probes", "embedding")
+    return _rerank(materialize(_shortlist(entries, fitted, radius)).join(whole, "node"), length, min_cosine)
+
+
+def _entries(index: DataFrame) -> DataFrame:
+    """Each vector as a member of its ``list``, and as a probe of every list that it must probe."""
+    members = index.selectExpr("node", "home AS list", "true AS is_member", "error", "rounded", "code")
+    probes = index.selectExpr("node", "explode(probes)", "false", "rounding", "rounded", "NULL")
+    return members.union(probes).withColumn("cell", F.col("list"))
+
+
+def _shortlist(entries: DataFrame, fitted: Broadcast, radius: float) -> DataFrame:
+    """The entries of each tile that the table lookups leave with a possible neighbour there."""
 
+    def screen(tile: pa.Table) -> pa.Table:
+        is_member, node, error = (tile[name].to_numpy() for name in ("is_member", "node", "error"))
+        members, queries, near = np.flatnonzero(is_member), np.flatnonzero(~is_member), np.zeros(len(tile), bool)
+        if len(members) and len(queries):
+            codes, steps = byte_matrix(tile["code"].take(members)), byte_matrix(tile["code"].take(queries))
+            estimates = Quantizer(*fitted.value).squared_distances(directions(steps), tile["list"][0].as_py(), codes)
+            possible = estimates <= (radius + error[members, None] + error[queries]) ** 2 + _TABLE_SLACK
+            possible &= node[members, None] != node[queries]
+            near[members], near[queries] = possible.any(axis=1), possible.any(axis=0)
+        return tile.select([*TILE, "node", "is_member"]).filter(near)
+
+    code = F.coalesce("code", "rounded").alias("code")
+    light = entries.select("cell", "list", "node", "is_member", F.col("error").cast("float"), code)
+    return tiles(light).applyInArrow(screen, _SHORTLIST)
+
+
+def _rerank(shortlist: DataFrame, length: int, min_cosine: float) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
-        is_member = tile["is_member"].to_numpy()
+        is_member, node, home, copies = (tile[name].to_numpy() for name in ("is_member", "node", "home", "copies"))
         members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
-        node, home, copies, error = (tile[name].to_numpy() for name in ("node", "home", "copies", "error"))
         units = _unit_vectors(tile["embedding"].combine_chunks(), length)
-        codes = np.frombuffer(b"".join(tile["code"].to_numpy()), np.uint8).reshape(len(tile), -1)
-
-        estimates = Quantizer(*fitted.value).squared_distances(units[queries], tile["list"][0].as_py(), codes[members])
-        possible = estimates <= (radius + error[members, None]) ** 2 + _TABLE_SLACK
+        linked = units[members] @ units[queries].T >= min_cosine
         # Two vectors that probe each other's lists meet twice, and only one of the meetings counts.
-        possible &= ~_holds(tile["probes"].take(members), home[queries]) | (node[members, None] > node[queries])
-        near_members, near_queries = possible.any(axis=1), possible.any(axis=0)
-        members, queries = members[near_members], queries[near_queries]
-        linked = possible[near_members][:, near_queries] & (units[members] @ units[queries].T >= min_cosine)
+        linked &= ~_holds(tile["probes"].take(members), home[queries]) | (node[members, None] > node[queries])
 
         links = np.zeros(len(tile), np.int64)
         links[members], links[queries] = linked @ copies[queries], copies[members] @ linked
@@ -139,8 +167,7 @@ def _search(vectors: DataFrame, length: int, size: int, min_cosine: float, optio
         ends, roots = stars(members[member_ends], queries[query_ends])
         return pa.table({"node": node[ends], "root": node[roots], "links": links[ends]})
 
-    index = materialize(_index(vectors, length, fitted, radius, options.deviations))
-    return _tiles(index).applyInArrow(compare, _FINDINGS)
+    return shortlist.groupBy(TILE).applyInArrow(compare, _FINDINGS)
 
 
 def _holds(lists: pa.ChunkedArray, values: np.ndarray) -> np.ndarray:
@@ -161,7 +188,7 @@ def _fit(vectors: DataFrame, length: int, size: int, options: IndexOptions) -> Q
 
 
 def _index(vectors: DataFrame, length: int, fitted: Broadcast, radius: float, deviations: float) -> DataFrame:
-    """The vectors with their ``home`` list, ``code``, the code's ``error``, and the lists that they must ``probe``."""
+    """The vectors with their ``home`` list, ``code`` and ``rounded`` form, the errors of both, and their ``probes``."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quantizer = Quantizer(*fitted.value)
@@ -171,25 +198,11 @@ def _index(vectors: DataFrame, length: int, fitted: Broadcast, radius: float, de
                 units = _unit_vectors(part["embedding"], length)
                 homes, marked = quantizer.route(units, radius, deviations)
                 codes, errors = quantizer.encode(units, homes)
+                steps, roundings = rounded(units)
                 probes = as_lists(marked.nonzero()[1], marked.sum(axis=1))
-                added = [homes, [row.tobytes() for row in codes], errors, probes]
-                yield pa.record_batch([*part.columns, *added], [*part.column_names, "home", "code", "error", "probes"])
+                added = {"home": homes, "code": byte_rows(codes), "error": errors}
+                added |= {"rounded": byte_rows(steps), "rounding": roundings, "probes": probes}
+                yield pa.record_batch([*part.columns, *added.values()], [*part.column_names, *added])
 
     rows = vectors.select("node", "copies", "embedding")
-    return rows.mapInArrow(code, f"{rows.schema.toDDL()}, home long, code binary, error double, probes array<long>")
-
-
-def _tiles(index: DataFrame) -> GroupedData:
-    """Cut each list's members and probes into parts, and copy each part to every part of the other side."""
-    members = index.withColumns({"list": F.col("home"), "is_member": F.lit(True)})
-    probes = index.withColumn("list", F.explode("probes")).withColumn("is_member", F.lit(False)).drop("probes")
-    entries, is_member = members.unionByName(probes, allowMissingColumns=True), F.col("is_member")
-    sides = {"member_part": is_member, "query_part": ~is_member}
-    size = TILE_SIZE.of(index.sparkSession)
-    # One row per list, and there are fewer lists than sampled vectors.
-    parts = entries.groupBy("list").agg(*[F.ceil(F.count_if(side) / size).alias(name) for name, side in sides.items()])
-    entries = entries.join(F.broadcast(parts.where("member_part > 0")), "list")
-    for name, side in sides.items():
-        own, every = F.array(F.pmod(F.xxhash64("node"), name)), F.sequence(F.lit(0), F.col(name) - 1)
-        entries = entries.withColumn(name, F.explode(F.when(side, own).otherwise(every)))
-    return entries.groupBy("list", *sides)
+    return rows.mapInArrow(code, f"{rows.schema.toDDL()}, {_CODED}")

@@ -29,9 +29,9 @@ class Quantizer(NamedTuple):
     def fit(cls, sample: np.ndarray, lists: int) -> "Quantizer":
         """Learn from unit vectors that come in random order."""
         sample = sample.astype(np.float32)
-        centroids = _k_means(sample, lists)
+        centroids = k_means(sample, lists)
         few = sample[-_CODEWORDS * _RESIDUALS_PER_CODEWORD :]
-        codebooks = [_k_means(part, _CODEWORDS) for part in _subspaces(few - centroids[_nearest(few, centroids)])]
+        codebooks = [k_means(part, _CODEWORDS) for part in _subspaces(few - centroids[_nearest(few, centroids)])]
         variances = np.linalg.svd(few - few.mean(axis=0), compute_uv=False).astype(np.float64) ** 2
         return cls(centroids, codebooks, variances.sum() ** 2 / (variances @ variances) if variances.any() else 1.0)
 
@@ -40,18 +40,20 @@ class Quantizer(NamedTuple):
         """How many vectors to ``route`` at once."""
         return _DISTANCES_AT_ONCE // len(self.centroids) + 1
 
+    def advance(self, step: float, deviations: float) -> float:
+        """How far a step of this length is taken to go in any one direction.
+
+        The advance has a standard deviation of ``step / sqrt(effective_dimensions)``, and never exceeds the step.
+        """
+        return step * min(1.0, deviations / math.sqrt(self.effective_dimensions))
+
     def route(self, vectors: np.ndarray, radius: float, deviations: float) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's own list, and a matrix that marks the lists that it must probe.
 
         The step between neighbours in two lists crosses the plane halfway between the centroids, so one of them is
-        within half of the step's advance from that plane. The advance of a step of length ``radius`` has a standard
-        deviation of ``radius / sqrt(effective_dimensions)``. Covering infinitely many ``deviations`` misses no pair.
+        within half of the step's ``advance`` from that plane. Covering infinitely many ``deviations`` misses no pair.
         """
-        reach = radius / 2 * min(1.0, deviations / math.sqrt(self.effective_dimensions))
-        distances = _squared_distances(vectors, self.centroids.astype(np.float64))
-        homes = distances.argmin(axis=1)
-        gaps = np.sqrt(_squared_distances(self.centroids[homes].astype(np.float64), self.centroids.astype(np.float64)))
-        return homes, distances - distances.min(axis=1, keepdims=True) <= 2 * reach * gaps + 1e-9
+        return within_reach(vectors, self.centroids, self.advance(radius, deviations) / 2)
 
     def encode(self, vectors: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of the vectors' residuals, and each vector's distance from the point that its code stands for."""
@@ -61,7 +63,7 @@ class Quantizer(NamedTuple):
         return np.column_stack(codes).astype(np.uint8), np.linalg.norm(residuals - decoded, axis=1)
 
     def squared_distances(self, queries: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
-        """From exact queries (columns) to the coded members of one list (rows), by one table lookup per subspace."""
+        """From uncoded queries (columns) to the coded members of one list (rows), by one table lookup per subspace."""
         total = np.zeros((len(codes), len(queries)), np.float32)
         residuals = (queries - self.centroids[home]).astype(np.float32)
         for part, book, code in zip(_subspaces(residuals), self.codebooks, codes.T):
@@ -69,6 +71,27 @@ class Quantizer(NamedTuple):
         return total
 
 
+def within_reach(vectors: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest centre, and a matrix that marks it and those whose halfway plane is within ``reach``."""
+    centres = centres.astype(np.float64)
+    distances = _squared_distances(vectors, centres)
+    homes = distances.argmin(axis=1)
+    gaps = np.sqrt(_squared_distances(centres[homes], centres))
+    return homes, distances - distances.min(axis=1, keepdims=True) <= 2 * reach * gaps + 1e-9
+
+
+def rounded(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors in a byte per number, and each one's distance from the ``directions`` that these stand for."""
+    steps = np.rint(vectors * (127 / np.abs(vectors).max(axis=1, keepdims=True))).astype(np.int8)
+    return steps, np.linalg.norm(vectors - directions(steps), axis=1)
+
+
+def directions(steps: np.ndarray) -> np.ndarray:
+    """The unit vectors that rows of ``rounded`` bytes stand for."""
+    vectors = steps.view(np.int8).astype(np.float64)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _subspaces(vectors: np.ndarray) -> list[np.ndarray]:
     return np.array_split(vectors, math.ceil(vectors.shape[1] / _SUBSPACE_DIMENSIONS), axis=1)
 
@@ -83,7 +106,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(part @ centres.T - half_norms).argmax(axis=1) for part in parts])
 
 
-def _k_means(points: np.ndarray, k: int) -> np.ndarray:
+def k_means(points: np.ndarray, k: int) -> np.ndarray:
     """At most ``k`` centres, started from the first points. Those that attract nothing are dropped."""
     centres = points[:k]
     for _ in range(_FIT_STEPS):

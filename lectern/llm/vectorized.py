@@ -48,6 +48,16 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) ->
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def byte_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value."""
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
+def byte_matrix(values: pa.ChunkedArray) -> np.ndarray:
+    """One or more binary values of equal length as the rows of a matrix of bytes."""
+    return np.frombuffer(b"".join(values.to_numpy()), np.uint8).reshape(len(values), -1)
+
+
 def row_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """Join consecutive batches until they have this many rows."""
     held = []

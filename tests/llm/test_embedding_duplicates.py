@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from lectern.llm import queries
-from lectern.llm.embedding_duplicates import TILE_SIZE, IndexOptions, embedding_duplicates, link_recall
-from lectern.llm.quantizer import Quantizer
+from lectern.llm.embedding_duplicates import IndexOptions, embedding_duplicates, link_recall
+from lectern.llm.quantizer import Quantizer, directions, rounded
+from lectern.llm.tiles import TILE_SIZE, split_crowded
 from lectern.session import session_settings
 from lectern.sources.scratch import materialize
 from tests.llm.corpus import with_clashes
@@ -66,6 +67,41 @@ def test_recall_of_pairs_that_barely_link(spark):
     assert link_recall(rows, first_half, every=2) == found.n_links[:2000:2].sum() / true_links[::2].sum()
 
 
+@pytest.mark.parametrize("deviations, recall", [(math.inf, 1.0), (3.0, 0.95)])
+def test_clustered_vectors_in_lists_that_are_split(spark, deviations, recall):
+    dice = np.random.default_rng(3)
+    vectors = turned(dice, unit(dice.normal(size=(150, 32)))[[*range(150)] * 20], dice.uniform(0.95, 0.99, 3000))
+    # So small a sample gives three lists.
+    rows, options = frame(spark, VECTORS, enumerate(vectors.tolist())), IndexOptions(20 * 32, deviations)
+    with session_settings(spark, {TILE_SIZE.name: 60}):
+        found = embedding_duplicates(rows, options=options).toPandas().sort_values("vec_id")
+    true_links = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    assert (found.n_links <= true_links).all() and found.n_links.sum() >= recall * true_links.sum() > 10_000
+
+
+def test_splitting_twice_spares_most_meetings_and_none_within_reach(spark):
+    steps, _ = rounded(unit(np.random.default_rng(4).normal(size=(3000, 4))))
+    lists, sides = (np.arange(len(steps)) < 10).astype(int), (True, False)
+    rows = [(int(lists[n]), n, side, row.tobytes()) for n, row in enumerate(steps) for side in sides]
+    entries = frame(spark, "cell long, node long, is_member boolean, rounded binary", rows)
+    with session_settings(spark, {TILE_SIZE.name: 8}):
+        split = split_crowded(entries, len(steps), reach=0.1).toPandas()
+    members = split[split.is_member]
+    meetings = members.merge(split[~split.is_member], on="cell")
+    met = np.zeros((len(steps), len(steps)), int)
+    np.add.at(met, (meetings.node_x, meetings.node_y), 1)
+    same_list, near = lists[:, None] == lists, directions(steps) @ directions(steps).T >= 1 - 0.1**2 / 2
+    assert sorted(members.node) == list(range(len(steps))) and members.cell.value_counts().max() <= 32
+    assert met.max() == 1 and met[near & same_list].all() and not met[~same_list].any() and met.mean() < 0.03
+
+
+def test_rounding_keeps_directions():
+    vectors = unit(np.random.default_rng(5).normal(size=(200, 768)))
+    steps, errors = rounded(vectors)
+    assert steps.nbytes == vectors.size and errors.max() < 0.02
+    assert (directions(steps.view(np.uint8)) * vectors).sum(axis=1) == pytest.approx(1 - errors**2 / 2)
+
+
 def test_table_distances_stay_within_each_codes_error():
     vectors = unit(np.random.default_rng(2).normal(size=(3000, 30)))
     quantizer = Quantizer.fit(vectors, lists=1)
