@@ -1,8 +1,8 @@
 """Turning texts into blocks of word ids, with a vocabulary of any size.
 
 A text's tokens are its runs between ASCII white space, with A to Z lower-cased, and then one end token. A word is
-known by its 64-bit XXH64 hash. Ids descend in frequency, which keeps the common ones short and lets an id tell its
-word's count.
+known by its 128-bit XXH3 hash, since billions of words would share 64-bit ones. Ids descend in frequency, which keeps
+the common ones short and lets an id tell its word's count.
 
 A block is one row: the ``docs`` that it holds, their ``lengths`` in tokens, whether each is for ``training``, and all
 their ``tokens``. Before encoding, the tokens point into the block's own list of ``words``.
@@ -33,6 +33,8 @@ BLOCK_BYTES = Setting("spark.lectern.llm.blockBytes", 4 << 20)
 # The ids of any word outside the vocabulary, of the padding before a text, and of the commonest word.
 UNKNOWN, START, FIRST_WORD = 0, 1, 2
 
+_WORD = ["word_high", "word_low"]
+
 
 @contextmanager
 def tokenized(docs: DataFrame, training: Column) -> Iterator[Blocks]:
@@ -59,20 +61,20 @@ def training_tokens(block: pa.RecordBatch) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A stored table ``word, id, count`` of the words in the training texts."""
+    """A stored table ``word_high, word_low, id, count`` of the words in the training texts."""
 
     words: DataFrame
 
     @classmethod
     def of(cls, blocks: Blocks) -> "Vocabulary":
         def tally(block: pa.RecordBatch) -> np.ndarray:
-            words, tokens = unpack(block["words"])[0], unpack(block["tokens"])[0]
+            words, tokens = _words(block), unpack(block["tokens"])[0]
             return np.column_stack([words, np.bincount(tokens[training_tokens(block)], minlength=len(words))])
 
-        with materialized(blocks.count(tally, ["word"])) as counts:
+        with materialized(blocks.count(tally, _WORD)) as counts:
             rated = counts.withColumn("rarity", -F.col("count"))
-            ranked = with_total_before(rated, "rank", F.lit(1), [], ["rarity", "word"])
-            return cls(materialize(ranked.select("word", (F.col("rank") + FIRST_WORD).alias("id"), "count")))
+            ranked = with_total_before(rated, "rank", F.lit(1), [], ["rarity", *_WORD])
+            return cls(materialize(ranked.select(*_WORD, (F.col("rank") + FIRST_WORD).alias("id"), "count")))
 
     def frequency_classes(self) -> np.ndarray:
         """Three rows: for each count that occurs its first id, ascending, the count, and how many words have it.
@@ -89,21 +91,25 @@ class Vocabulary:
             ids = read_answers(answers, 1)[unpack(block["tokens"])[0], 0]
             return block.drop_columns("tokens").append_column("tokens", pack(ids, [0]))
 
-        found = blocks.look_up(lambda block: unpack(block["words"])[0][:, None], self.words.select("word", "id"), 1)
+        found = blocks.look_up(_words, self.words.select(*_WORD, "id"), len(_WORD))
         with materialized(found) as answers:
             rows = blocks.rows.drop("words")
             encoded = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(replace_tokens, rows.schema)
             return Blocks(materialize(encoded), blocks.tokens, blocks.size)
 
 
+def _words(block: pa.RecordBatch) -> np.ndarray:
+    return unpack(block["words"])[0].reshape(-1, len(_WORD))
+
+
 def _tokenize(docs: pa.RecordBatch) -> pa.RecordBatch:
     texts = pc.ascii_trim_whitespace(pc.ascii_lower(docs["text"]))
     # The end token is the empty word. Splitting yields it after a final space, and for an empty text.
     ended = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(texts, "", " "))
     split = pc.ascii_split_whitespace(ended)
     coded = split.flatten().dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, python_values(coded.dictionary.cast(pa.binary()))), np.uint64)
-    words, positions = distinct(hashes.view(np.int64)[:, None])
+    hashes = np.fromiter(map(xxhash.xxh3_128_digest, python_values(coded.dictionary.cast(pa.binary()))), "V16")
+    words, positions = distinct(hashes.view(">i8").astype(np.int64).reshape(-1, len(_WORD)))
     columns = {"docs": docs["doc_id"], "lengths": split.value_lengths(), "training": docs["training"]}
     lists = {name: as_lists(values, [len(docs)]) for name, values in columns.items()}
     tokens = positions[coded.indices.to_numpy()]

@@ -5,14 +5,15 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lectern.llm import katz, queries
-from lectern.llm.parcels import COHORT_SIZE, KEYS_PER_SHARD, Blocks
-from lectern.llm.vocabulary import BLOCK_BYTES, tokenized
+from lectern.llm.parcels import COHORT_SIZE, KEYS_PER_SHARD, Blocks, unpack
+from lectern.llm.vocabulary import BLOCK_BYTES, FIRST_WORD, UNKNOWN, Vocabulary, tokenized
 from lectern.session import session_settings
 from tests.llm.corpus import ODD_DOCS, Doc, docs_frame, prose, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 START, END, UNSEEN = "start", "end", "unseen"
 
@@ -108,6 +109,15 @@ def test_a_key_of_every_block_crowds_no_shard(spark, blocks):
     assert len(senders) == 1
 
 
+def test_words_that_share_half_of_their_hash_stay_apart(spark):
+    one, two = (np.frombuffer(xxhash.xxh3_128_digest(word), ">i8").tolist() for word in (b"one", b"two"))
+    known = [(*one, FIRST_WORD, 1), (two[0], 0, FIRST_WORD + 1, 1), (0, two[1], FIRST_WORD + 2, 1)]
+    vocabulary = Vocabulary(frame(spark, "word_high long, word_low long, id long, count long", known))
+    with tokenized(docs_frame(spark, [Doc(1, "ONE two")]), F.lit(False)) as blocks:
+        ids, _ = unpack(vocabulary.encode(blocks).rows.toArrow()["tokens"])
+    assert ids.tolist() == [FIRST_WORD, UNKNOWN, UNKNOWN]
+
+
 def test_a_saved_trigram_model_scores_new_texts(spark, tmp_path):
     learned = [Doc(n, prose(n, 80) + " a fixed phrase") for n in range(60)]
     training = with_clashes(docs_frame(spark, learned), "training", "block", "tokens")
