@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lectern.llm.parcels import Blocks, distinct, read_answers, unpack
 from lectern.llm.vectorized import offsets_of
-from lectern.llm.vocabulary import START, Vocabulary, per_document, tokenized, training_tokens
+from lectern.llm.vocabulary import BLOCK_BYTES, START, Vocabulary, per_document, tokenized, training_tokens
 from lectern.operators.joins import lookup_join, union_all
 from lectern.session import session_settings
 from lectern.sources.locations import Location
@@ -96,7 +96,7 @@ class KatzModel:
     @classmethod
     def train(cls, docs: DataFrame, order: int = 2) -> "KatzModel":
         """Learn from all whole texts of a table with ``doc_id`` and ``text``."""
-        with _short_lived_shuffles(docs.sparkSession):
+        with _block_by_block(docs.sparkSession):
             return _train(docs, F.lit(True), order)[0]
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ class KatzModel:
         without an id are each scored. Further columns are ignored, and no rows give no rows. A model that has learned
         nothing scores every text 0.
         """
-        with _short_lived_shuffles(docs.sparkSession):
+        with _block_by_block(docs.sparkSession):
             with tokenized(docs, F.lit(False)) as blocks:
                 encoded = self.vocabulary.encode(blocks)
             return _score(self, encoded)
@@ -132,14 +132,20 @@ class KatzModel:
 
 def train_and_score(docs: DataFrame, training: Column, order: int = 2) -> DataFrame:
     """``KatzModel.train(docs.where(training), order).score(docs)``, reading and encoding the texts only once."""
-    with _short_lived_shuffles(docs.sparkSession):
+    with _block_by_block(docs.sparkSession):
         return _score(*_train(docs, training, order))
 
 
 @contextmanager
-def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Every step ends in a written table, so its shuffle files can go at once instead of piling up."""
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+def _block_by_block(spark: SparkSession) -> Iterator[None]:
+    """Settings for steps whose rows are whole blocks, of which Spark would otherwise buffer dozens at a time."""
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": BLOCK_BYTES.of(spark),
+        "parquet.page.size.row.check.min": 1,
+        # Every step ends in a written table, so its shuffle files can go at once instead of piling up.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    with session_settings(spark, settings):
         yield
 
 

@@ -43,7 +43,7 @@ def tokenized(docs: DataFrame, training: Column) -> Iterator[Blocks]:
     rows = docs.select("doc_id", or_empty("text").alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     schema = f"docs array<{id_type}>, lengths array<int>, training array<boolean>, words binary, tokens binary"
-    blocks = rows.mapInArrow(lambda batches: map(_tokenize, text_blocks(batches, size)), schema)
+    blocks = rows.mapInArrow(lambda batches: _token_blocks(batches, size), schema)
     with materialized(blocks.withColumn("block", F.monotonically_increasing_id())) as stored:
         lengths = stored.select(F.posexplode("lengths").alias("place", "length"))
         tokens, count = lengths.agg(F.sum("length"), F.count_if(F.col("place") == 0)).first()
@@ -102,6 +102,13 @@ def _words(block: pa.RecordBatch) -> np.ndarray:
     return unpack(block["words"])[0].reshape(-1, len(_WORD))
 
 
+def _token_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for block in map(_tokenize, text_blocks(batches, size)):
+        # Arrow would keep the freed memory for as long as the worker lives, while all later steps work in NumPy.
+        pa.default_memory_pool().release_unused()
+        yield block
+
+
 def _tokenize(docs: pa.RecordBatch) -> pa.RecordBatch:
     texts = pc.ascii_trim_whitespace(pc.ascii_lower(docs["text"]))
     # The end token is the empty word. Splitting yields it after a final space, and for an empty text.
