@@ -5,83 +5,92 @@ little. Order each vector from its rarest term to its commonest, and call the le
 *rest*. All that two articles share from some term on is at most the product of their rests there (Cauchy-Schwarz).
 
 1. A few likely candidates are scored, which gives each focus article a *floor* that its best ``k`` must reach.
-2. A term is joined only where the product of the rests is at least half the floor. What is skipped for a pair is a tail
-   of its shared terms, so it adds up to less than that half. Terms whose greatest rest is too small never move at all.
+2. A term is multiplied only where the product of the rests is at least half the floor. What is skipped for a pair is a
+   tail of its shared terms, so it adds up to less than that half.
 3. Only pairs whose partial score comes within that half of the floor are scored in full.
 
+What the bounds leave still grows with the number of pairs, so it must never become rows. Both sides are stored in
+blocks of whole articles, and steps 2 and 3 run on one *tile* of two blocks at a time, which returns only its best
+pairs. Tiles are read from the blocks' files and are not shuffled.
+
 Nothing is sampled or capped. Articles that really tie, such as copies, are all scored.
 """
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lectern.learning.cosine_tiles import BLOCK_SCHEMA, TIE_SCALE, Block, Tile, packed
 from lectern.operators.joins import Lookup, lookup_join
 from lectern.operators.picks import top_per_key
-from lectern.sources.scratch import materialize
+from lectern.session import Setting, parallelism
+from lectern.sources.scratch import LARGE_ROWS, materialize
 from lectern.sources.tables import spread
 
-# The share of a floor that skipped terms may add up to. More joins fewer terms, and scores more pairs in full.
-_SKIPPED_SHARE = 0.5
-# Rests are rounded down to this many tiers, which makes the bound part of an equi-join.
-_TIERS = 8
-_ROUNDING_SLACK = 1e-9
+# About how many terms of articles make a block.
+BLOCK_POSTINGS = Setting("spark.lectern.blockPostings", 1 << 20)
 
 
 @dataclass(frozen=True)
 class CosineIndex:
     """A corpus's unit vectors, prepared for any number of searches."""
 
-    # file_name, term, weight, rest, tier
+    # file_name, term, weight
     postings: DataFrame
-    # term, df, top_tier
+    # term, df
     terms: Lookup
+    # The postings with their rests, packed.
+    blocks: DataFrame
 
     @classmethod
     def of(cls, corpus: DataFrame) -> Self:
         """Index a stored table of unit vectors ``file_name, term, weight`` with positive weights."""
-        frequencies = materialize(corpus.groupBy("term").agg(F.count("*").alias("df")))
-        postings = _with_rests(lookup_join(corpus, frequencies, ["term"]))
-        postings = materialize(postings.withColumn("tier", F.floor(F.col("rest") * _TIERS)))
-        terms = postings.groupBy("term", "df").agg(F.max("tier").alias("top_tier"))
-        return cls(postings.drop("df"), Lookup.of(materialize(terms)))
+        terms = Lookup.of(materialize(corpus.groupBy("term").agg(F.count("*").alias("df"))))
+        return cls(corpus, terms, _blocks(terms.join(corpus, ["term"]).withColumn("floor", F.lit(0.0)), corpus.count()))
 
     def nearest(self, focus: DataFrame, k: int) -> DataFrame:
         """``focus_name, file_name, similarity``: the ``k`` best articles of another name, ties going by name.
 
         An article gets fewer than ``k`` only if fewer share a term with it.
         """
-        queries = self.queries(focus, k)
-        return _best(self._scored(self.candidates(queries, k), queries), k).drop("place")
+        return _best(self.candidates(self.queries(focus, k), k), k).drop("place")
 
     def queries(self, focus: DataFrame, k: int) -> DataFrame:
-        """``focus_name, term, focus_weight, focus_rest, top_tier, floor`` for the focus terms that the corpus has."""
-        named = {"file_name": "focus_name", "weight": "focus_weight", "rest": "focus_rest"}
-        queries = materialize(_with_rests(self.terms.join(focus, ["term"])).drop("df").withColumnsRenamed(named))
+        """``focus_name, term, focus_weight, df, floor`` for the focus terms that the corpus has."""
+        named = {"file_name": "focus_name", "weight": "focus_weight"}
+        queries = materialize(self.terms.join(focus, ["term"]).withColumnsRenamed(named))
         # One champion of a term may be the focus article's namesake.
-        champions = top_per_key(self.postings.drop("rest", "tier"), ["term"], [F.desc("weight"), "file_name"], k + 1)
+        champions = top_per_key(self.postings, ["term"], [F.desc("weight"), "file_name"], k + 1)
         likely = _best(_summed(lookup_join(spread(queries), materialize(champions.drop("place")), ["term"])), 2 * k)
         floors = _kth_best(self._scored(materialize(likely), queries), k)
         return materialize(queries.join(floors, "focus_name", "left").fillna({"floor": 0.0}))
 
     def matches(self, queries: DataFrame) -> DataFrame:
-        """One row for each term of a pair that cannot be skipped."""
-        skipped = F.col("floor") * _SKIPPED_SHARE
-        lowest = F.floor(F.least(F.try_divide(skipped, "focus_rest"), F.lit(2.0)) * _TIERS)
-        requests = queries.where(lowest <= F.col("top_tier"))
-        requests = materialize(requests.withColumn("tier", F.explode(F.sequence(lowest, "top_tier"))).drop("top_tier"))
-        met = lookup_join(spread(self.postings), requests, ["term", "tier"])
-        return met.where(F.col("focus_rest") * F.col("rest") >= skipped)
+        """One row for each term of a pair that cannot be skipped, with its share of the ``similarity``.
+
+        This shows what a search has to multiply. The search itself adds these up inside its tiles.
+        """
+        return self._per_tile(queries, Tile.matches)
 
     def candidates(self, queries: DataFrame, k: int) -> DataFrame:
-        """``focus_name, file_name`` for the pairs that may be among the best. Partial scores can raise the floor."""
-        skipped = F.col("floor") * _SKIPPED_SHARE + _ROUNDING_SLACK
-        partial = _summed(self.matches(queries), "floor").withColumn("at_most", F.col("similarity") + skipped)
-        partial = materialize(partial.where("at_most >= floor").drop("floor"))
-        raised = partial.join(_kth_best(partial, k), "focus_name", "left").where("at_most >= zeroifnull(floor)")
-        return materialize(raised.select("focus_name", "file_name"))
+        """``focus_name, file_name, similarity`` for the pairs that may be among the best: at most ``k`` per block."""
+        return self._per_tile(queries, lambda tile: tile.nearest(k))
+
+    def _per_tile(self, queries: DataFrame, pairs_of: Callable[[Tile], Iterator[pa.RecordBatch]]) -> DataFrame:
+        def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for sides in zip(*batch.columns):
+                    yield from pairs_of(Tile(*map(Block, sides)))
+
+        vectors = queries.withColumnsRenamed({"focus_name": "file_name", "focus_weight": "weight"})
+        focus, corpus = (side.select(F.struct("*")) for side in (_blocks(vectors, queries.count()), self.blocks))
+        tiles = focus.toDF("focus").crossJoin(corpus.toDF("corpus").hint("shuffle_replicate_nl"))
+        return tiles.mapInArrow(pairs, "focus_name string, file_name string, similarity double")
 
     def _scored(self, pairs: DataFrame, queries: DataFrame) -> DataFrame:
         postings = self.postings.select("file_name", "term", "weight")
@@ -94,10 +103,16 @@ def related_articles(focus: DataFrame, corpus: DataFrame, k: int = 5) -> DataFra
     return CosineIndex.of(corpus).nearest(focus, k)
 
 
-def _with_rests(vectors: DataFrame) -> DataFrame:
-    commonest_first = Window.partitionBy("file_name").orderBy(F.desc("df"), "term")
+def _blocks(vectors: DataFrame, size: int) -> DataFrame:
+    """Store ``size`` rows ``file_name, term, weight, df, floor`` in blocks, enough for a tile on every core."""
+    spark = vectors.sparkSession
+    count = math.ceil(max(size / BLOCK_POSTINGS.of(spark), math.sqrt(parallelism(spark))))
+    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("file_name"), F.lit(count))).repartition(4 * count, "block")
+    commonest_first = Window.partitionBy("block", "file_name").orderBy(F.desc("df"), "term")
     so_far = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return vectors.withColumn("rest", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(so_far)))
+    with_rests = dealt.withColumn("rest", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(so_far)))
+    blocks = with_rests.drop("df").groupBy("block").applyInArrow(packed, BLOCK_SCHEMA)
+    return materialize(blocks, maxRecordsPerFile="1", **LARGE_ROWS)
 
 
 def _summed(shared_terms: DataFrame, *kept: str) -> DataFrame:
@@ -106,8 +121,7 @@ def _summed(shared_terms: DataFrame, *kept: str) -> DataFrame:
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
-    """Equal cosines may differ in their last bits, by the order in which they were added up."""
-    return top_per_key(pairs, ["focus_name"], [F.desc(F.rint(F.col("similarity") * 1e12)), "file_name"], k)
+    return top_per_key(pairs, ["focus_name"], [F.desc(F.rint(F.col("similarity") * TIE_SCALE)), "file_name"], k)
 
 
 def _kth_best(pairs: DataFrame, k: int) -> DataFrame:

@@ -9,6 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lectern.sources.locations import Location, OwnFolder
 
+# Parquet options for rows of megabytes. Sizes are otherwise checked every 100 rows, and a reader holds a row group.
+LARGE_ROWS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
+
 # No encoding shrinks dense floating-point numbers, and trying costs time.
 _UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
 _roots: dict[tuple[str, str | None], OwnFolder] = {}
