@@ -5,14 +5,17 @@ symmetric and positive definite under the inner product weighted by ``1 / total`
 apply, and need about a fifth of the passes over the graph that power iteration does.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lectern.corpus.cooccurrence import with_totals, word_totals
-from lectern.operators.matrices import SparseMatrix
+from lectern.operators.matrices import DenseMatrix, SparseMatrix
 from lectern.sources.scratch import IterationState, materialize
 
 _MAX_PASSES = 500
+# The columns of a state are total, score, residual and direction.
+_DIRECTION = 3
 
 
 def word_rank(neighbor_counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
@@ -32,43 +35,38 @@ def word_rank(neighbor_counts: DataFrame, damping: float = 0.85, tolerance: floa
     # The walk leaves shares proportional to the totals as they are, so this start has a known residual.
     score = F.col("total") * (damping / weight)
     residual = teleport - (1 - damping) * score
-    state = totals.drop("word").withColumns({"score": score, "residual": residual, "direction": residual})
-    states = IterationState()
-    with SparseMatrix(materialize(steps), words, 1) as walk:
-        for _ in range(_MAX_PASSES):
-            state = states.advance(_with_image(state, walk, damping))
-            sums = _inner_products(state)
-            if sums.worst_residual <= tolerance * teleport:
-                return totals.join(state.select("id", "score"), "id").select("word", "score")
-            state = _step(state, sums)
+    state = DenseMatrix.of(totals, F.array("total", score, residual, residual), 4)
+    walk, states, extended_states = SparseMatrix.of(steps, words), IterationState(), IterationState()
+    for _ in range(_MAX_PASSES):
+        state = state.stored(states.advance)
+        # A fifth column holds the walk of the search direction: the one pass over the graph per step.
+        extended = state.beside(walk.times(state.column(_DIRECTION))).stored(extended_states.advance)
+        sums = _inner_products(extended, damping)
+        if sums.worst_residual <= tolerance * teleport:
+            return totals.join(state.rows().selectExpr("id", "vector[1] AS score"), "id").select("word", "score")
+        state = extended.transformed(_step(sums, damping))
     raise RuntimeError(f"no convergence to a tolerance of {tolerance} in {_MAX_PASSES} passes")
 
 
-def _with_image(state: DataFrame, walk: SparseMatrix, damping: float) -> DataFrame:
-    """Add ``image``, the system's matrix times the search direction: the one pass over the graph per step."""
-    walked = walk.times(state, [F.col("direction")]).join(state.hint("shuffle_hash"), "id")
-    return walked.selectExpr(*state.columns, f"direction - {damping!r}D * product[0] AS image")
+def _inner_products(extended: DenseMatrix, damping: float) -> Row:
+    """``image`` is the system's matrix times the search direction."""
+    names = ["residual_norm", "curvature", "overlap", "image_norm"]
 
+    def of_block(_: int, columns: np.ndarray) -> dict:
+        total, _, residual, direction, walked = columns
+        image = direction - damping * walked
+        pairs = [(residual, residual), (direction, image), (residual, image), (image, image)]
+        return {"worst": [np.abs(residual).max()], "sums": [[(one * other / total).sum() for one, other in pairs]]}
 
-def _inner_products(state: DataFrame) -> Row:
-    return state.selectExpr(
-        "max(abs(residual)) AS worst_residual",
-        "sum(residual * residual / total) AS residual_norm",
-        "sum(direction * image / total) AS curvature",
-        "sum(residual * image / total) AS overlap",
-        "sum(image * image / total) AS image_norm",
-    ).first()
+    worst, sums = zip(*extended.per_block(of_block, "worst double, sums array<double>").collect())
+    return Row(worst_residual=max(worst), **dict(zip(names, np.sum(sums, axis=0))))
 
 
-def _step(state: DataFrame, sums: Row) -> DataFrame:
+def _step(sums: Row, damping: float) -> np.ndarray:
+    """The next state as a combination of the extended state's columns."""
     length = sums.residual_norm / sums.curvature
     # The new residual's norm follows from the sums at hand, which saves a second aggregation.
     momentum = 1 - length * (2 * sums.overlap - length * sums.image_norm) / sums.residual_norm
-    residual = f"residual - {length!r}D * image"
-    return state.selectExpr(
-        "id",
-        "total",
-        f"score + {length!r}D * direction AS score",
-        f"{residual} AS residual",
-        f"{residual} + {momentum!r}D * direction AS direction",
-    )
+    total, score, residual, direction, walked = np.eye(5)
+    residual = residual - length * (direction - damping * walked)
+    return np.column_stack([total, score + length * direction, residual, residual + momentum * direction])
