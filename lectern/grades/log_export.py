@@ -3,21 +3,26 @@
 from functools import partial
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.functions.values import content_digest, iso_time
-from lectern.grades.log_text import log_line, read_log_files
+from lectern.functions.values import iso_time
+from lectern.grades.log_text import log_line
 from lectern.grades.model import KEY, check_stores, of_store
 from lectern.grades.script_text import COMMANDS
 from lectern.grades.stores import GradeStores
-from lectern.operators.joins import union_all
-from lectern.operators.sequences import numbered
+from lectern.operators.joins import pinned, union_all
+from lectern.operators.sequences import Sequences, row_number
 from lectern.session import concurrently
-from lectern.sources.growing_text import GrowingText
+from lectern.sources.buckets import Bucketing
+from lectern.sources.growing_text import LINES_PER_FILE, GrowingText
 from lectern.sources.locations import Location
 from lectern.sources.outputs import publish_table
-from lectern.sources.scratch import materialize
+from lectern.sources.scratch import COMPACT
+from lectern.sources.text_files import holds_lines
+
+# Spare buckets keep two files from sharing a task.
+_BUCKETS_PER_FILE = 4
 
 
 def export_logs(stores: GradeStores, paths: dict[str, str]) -> DataFrame:
@@ -29,26 +34,47 @@ def export_logs(stores: GradeStores, paths: dict[str, str]) -> DataFrame:
     """
     check_stores(*paths)
     reason = F.when(~F.coalesce("op", F.lit("")).isin(COMMANDS), "unknown_op")
-    reason = reason.when(F.concat_ws("", *KEY, "grade").rlike(r"[\r\n]"), "line_break")
+    fields = F.concat_ws("", *KEY, "grade")
+    reason = reason.when(fields.contains("\r") | fields.contains("\n"), "line_break")
     entries = union_all(map(stores.log, paths)).withColumn("reject_reason", reason)
-    order = ["commit_no", "entry_id"]
-    line = log_line(iso_time(F.col("ts"))).alias("log_line")
-    text = entries.where("reject_reason IS NULL").select("store", *order, line)
-    lines = materialize(numbered(text, ["store"], order, "line_no").drop(*order))
+    targets = {store: GrowingText(stores.spark, path) for store, path in paths.items()}
+    text = _numbered_lines(entries.where("reject_reason IS NULL"))
+    file = F.coalesce(*[F.when(F.col("store") == store, it.file_of(F.col("line_no"))) for store, it in targets.items()])
+    files = max(map(stores.log_size, paths)) // LINES_PER_FILE.of(stores.spark) + 1
+    lines = Bucketing(["file"], _BUCKETS_PER_FILE * files).materialize(text.withColumn("file", file), **COMPACT)
 
     def write(store: str) -> None:
-        target, own = GrowingText(stores.spark, paths[store]), of_store(lines, store)
+        target, own = targets[store], of_store(lines, store)
         if target.folder.exists():
-            _verify(own.where(F.col("line_no") <= target.length), {store: paths[store]})
+            _verify(own.where(F.col("line_no") <= target.length), store, paths[store])
         _quarantine(of_store(entries, store).where("reject_reason IS NOT NULL"), target.folder / "_quarantine")
-        target.extend(own.select("line_no", F.col("log_line").alias("line")))
+        target.extend(own.select("file", "line_no", F.col("log_line").alias("line")))
 
     concurrently(stores.spark, *[partial(write, store) for store in paths])
-    _verify(lines, paths)
+    concurrently(stores.spark, *[partial(_verify, lines, store, path) for store, path in paths.items()])
     names = F.coalesce(*[F.when(F.col("store") == store, PurePosixPath(path).name) for store, path in paths.items()])
     return lines.select("store", "line_no", names.alias("file_name"), "log_line")
 
 
+def _numbered_lines(entries: DataFrame) -> DataFrame:
+    """``store, line_no, log_line``, in the order of the commits and of the entry ids within them.
+
+    A commit numbers its operations without gaps, so unless one was set aside, its entries need not be sorted.
+    """
+    commit = ["store", "commit_no"]
+    gapless = F.expr("commit_no > 0 AND count(*) = max(op_id) - min(op_id) + 1 AS gapless")
+    sizes = entries.groupBy(commit).agg(F.count("*").alias("size"), F.min("op_id").alias("first_op"), gapless)
+    before = F.sum("size").over(Window.partitionBy("store").orderBy("commit_no")) - F.col("size")
+    commits = pinned(sizes.withColumn("before", before))
+    text = entries.join(commits, commit).withColumn("log_line", log_line(iso_time(F.col("ts"))))
+    counted = text.where("gapless").selectExpr(*commit, "log_line", "op_id - first_op + 1 AS place")
+    others = text.where("NOT gapless").select(*commit, "entry_id", "log_line")
+    unsorted = sum(row.size for row in commits.collect() if not row.gapless)
+    ranked = Sequences.of(others, commit, ["entry_id"], unsorted).scan(place=row_number()).rows.drop("entry_id")
+    placed = counted.unionByName(ranked).join(commits, commit)
+    return placed.selectExpr("store", "before + place AS line_no", "log_line")
+
+
 def _quarantine(entries: DataFrame, table: Location) -> None:
     """Add the entries that the table lacks, as one more partition."""
     exports = [name for name in table.names() if name.startswith("export=")]
@@ -58,11 +84,7 @@ def _quarantine(entries: DataFrame, table: Location) -> None:
         publish_table(entries, (table / f"export={len(exports) + 1}").path)
 
 
-def _verify(lines: DataFrame, paths: dict[str, str]) -> None:
-    """Compare the number, order and content of each store's lines with what a reader finds."""
-    written = read_log_files(lines.sparkSession, paths)
-    found = dict(written.groupBy("store").agg(content_digest("line_id", "line")).collect())
-    expected = dict(lines.groupBy("store").agg(content_digest("line_no", "log_line")).collect())
-    for store, path in paths.items():
-        if found.get(store) != expected.get(store):
-            raise RuntimeError(f"{path} does not hold the current log of {store}")
+def _verify(lines: DataFrame, store: str, path: str) -> None:
+    """Compare the number, order and content of a store's lines with what a reader finds."""
+    if not holds_lines(path, of_store(lines, store).select("line_no", F.col("log_line").alias("line"))):
+        raise RuntimeError(f"{path} does not hold the current log of {store}")

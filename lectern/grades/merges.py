@@ -35,7 +35,7 @@ from lectern.operators.sequences import Sequences, numbered
 from lectern.session import concurrently
 from lectern.sources.keyed import KeyedTable
 from lectern.sources.outputs import publishing
-from lectern.sources.scratch import materialize, materialized
+from lectern.sources.scratch import COMPACT, materialize, materialized
 
 USUAL_CHAIN: Merges = [("HIVE", "SQL"), ("SQL", "HIVE"), ("SQL", "MONGO"), ("MONGO", "HIVE"), ("HIVE", "SQL")]
 RING: Merges = [("HIVE", "SQL"), ("SQL", "MONGO"), ("MONGO", "HIVE")]
@@ -43,6 +43,7 @@ RING: Merges = [("HIVE", "SQL"), ("SQL", "MONGO"), ("MONGO", "HIVE")]
 REBUILD_ORDER = ["HIVE", "SQL", "MONGO"]
 
 _LOG_ORDER = ["commit_no", *REPLAY_ORDER]
+_OUTCOME = ["replayed", "op", "grade", "ts"]
 
 
 def merge(stores: GradeStores, target: str, source: str, merge_time: datetime | None = None) -> DataFrame:
@@ -104,11 +105,14 @@ def replay_log(
     log = writes(stores.log(source).where("commit_no = 0" if only_given else "true").drop("store"))
     with stores.rows_for(target, log) as rows:
         rows = rows.withColumn("clock", F.coalesce("ts", local_time(rules.undated_as)))
-        with materialized(merge_history(rows, log, KEY, _LOG_ORDER, rules, now, stores.log_size(source))) as history:
+        steps = merge_history(rows, log, KEY, _LOG_ORDER, rules, now, stores.log_size(source))
+        # Nearly every clock equals its step's time, and only the others are stored.
+        with materialized(steps.withColumn("clock", F.nullif("clock", "ts")), **COMPACT) as stored:
+            history = stored.withColumn("clock", F.coalesce("clock", "ts"))
             logged, keys = history.agg(F.count_if("replayed"), F.approx_count_distinct(F.xxhash64(*KEY), 0.2)).first()
             entries = history.where("replayed").withColumn("source_entry_id", F.col("entry_id"))
             run = Sequences.of(entries, ["replayed"], [*_LOG_ORDER, "original"], logged)
-            outcomes = last_per_key(history.where("applied"), KEY, ["replayed", *_LOG_ORDER])
+            outcomes = last_per_key(history.where("applied"), KEY, ["replayed", *_LOG_ORDER], _OUTCOME)
             stores.commit(target, outcomes, keys, run, mark, session=session)
 
 

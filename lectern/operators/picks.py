@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 Order = list[Column | str]
 
 
-def last_per_key(rows: DataFrame, key: list[str], order: Order, **extras: Column) -> DataFrame:
-    """Each key's row with the greatest ``order``, plus any further aggregates over the key's rows."""
-    return _pick(rows, key, order, F.max_by, extras)
+def last_per_key(
+    rows: DataFrame, key: list[str], order: Order, only: list[str] | None = None, **extras: Column
+) -> DataFrame:
+    """Each key's row with the greatest ``order``, or ``only`` some of its columns, plus any further aggregates."""
+    return _pick(rows, key, order, F.max_by, extras, only)
 
 
 def first_per_key(rows: DataFrame, key: list[str], order: Order, **extras: Column) -> DataFrame:
@@ -32,11 +34,17 @@ def top_per_key(rows: DataFrame, key: list[str], order: Order, k: int) -> DataFr
 
 
 def _pick(
-    rows: DataFrame, key: list[str], order: Order, choose: Callable[..., Column], extras: dict[str, Column]
+    rows: DataFrame,
+    key: list[str],
+    order: Order,
+    choose: Callable[..., Column],
+    extras: dict[str, Column],
+    only: list[str] | None = None,
 ) -> DataFrame:
-    rest = F.struct(*[name for name in rows.columns if name not in key])
+    columns = [*key, *only] if only else rows.columns
+    rest = F.struct(*[name for name in columns if name not in key])
     # The aggregate sorts by its grouping columns, and a leading hash spares it comparing look-alike ids.
     chosen = rows.groupBy(F.xxhash64(*key), *key).agg(
         choose(rest, F.struct(*order)).alias("_chosen"), *[value.alias(name) for name, value in extras.items()]
     )
-    return chosen.select(*[name if name in key else f"_chosen.{name}" for name in rows.columns], *extras)
+    return chosen.select(*[name if name in key else f"_chosen.{name}" for name in columns], *extras)

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.session import Setting
@@ -29,8 +29,15 @@ class GrowingText:
         """The number of lines so far."""
         return max((int(match[1]) for match in map(_FILE_NAME.fullmatch, self.folder.names()) if match), default=0)
 
+    def file_of(self, line_no: Column) -> Column:
+        """Which of the next files a line belongs in, from 0; negative if it is written already."""
+        return F.floor((line_no - self.length - 1) / LINES_PER_FILE.of(self.folder.spark))
+
     def extend(self, lines: DataFrame) -> None:
-        """Append those of ``line_no, line`` that lie beyond the end. Their numbers must go on from it without gaps."""
+        """Append those of ``line_no, line`` that lie beyond the end. Their numbers must go on from it without gaps.
+
+        Lines that bring their ``file_of`` as a column ``file``, and lie in buckets of it, are not shuffled.
+        """
         first, per_file = self.length + 1, LINES_PER_FILE.of(self.folder.spark)
         new = lines.where(F.col("line_no") >= first)
         count, last = new.agg(F.count("*"), F.max("line_no")).first()
@@ -38,7 +45,13 @@ class GrowingText:
             return
         if count != last - first + 1:
             raise ValueError(f"{count} lines up to number {last} do not continue {self.folder.path} from line {first}")
-        dealt = new.withColumn("file", F.expr(f"(line_no - {first}) div {per_file}")).repartition("file")
+        if "file" not in new.columns:
+            new = new.withColumn("file", self.file_of(F.col("line_no")))
+        # This window also brings each file's lines together in one task.
+        place = F.row_number().over(Window.partitionBy("file").orderBy("line_no"))
+        in_place = F.col("line_no") == F.col("file") * per_file + place + (first - 1)
+        misplaced = F.raise_error(f"the lines for {self.folder.path} repeat a number")
+        dealt = new.withColumn("line", F.when(in_place, F.col("line")).otherwise(misplaced))
         draft = OwnFolder(self.folder, "_draft")
         try:
             ordered = dealt.sortWithinPartitions("file", "line_no").select("file", "line")

@@ -17,6 +17,8 @@ LARGE_ROWS = {
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
 }
+# Parquet options for tables that are as long as a whole log.
+COMPACT = {"compression": "zstd"}
 
 # No encoding shrinks dense floating-point numbers, and trying costs time.
 _UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
@@ -35,11 +37,11 @@ def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, **parquet_options: str) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, after which the table is removed."""
     folder = _scratch_folder(rows.sparkSession, "rows")
     try:
-        yield _write_and_read(rows, folder.path)
+        yield _write_and_read(rows, folder.path, **parquet_options)
     finally:
         folder.remove()
 

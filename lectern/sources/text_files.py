@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lectern.functions.text import after_last
-from lectern.operators.joins import lookup_join
+from lectern.functions.values import content_digest
+from lectern.operators.joins import lookup_join, pinned
 from lectern.sources.locations import Location
 from lectern.sources.scratch import materialize
 
+_SPLIT = ["source", "file_path", "file_block_start"]
+# A line finds its split among those that touch its page of this many lines.
+_PAGE_LINES = 1 << 16
+
 
 def file_name() -> Column:
     """The name of the file that a scanned row came from."""
@@ -56,22 +61,28 @@ def read_numbered_lines(spark: SparkSession, path: str, source: Column | None =
     ``_metadata`` is given; several files of one source follow each other in path order. No file has to pass
     through a single task: lines are numbered within their split and moved up by the splits before it.
     """
-    split = ["source", "file_path", "file_block_start"]
-    scanned = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
-            (path_below(spark, path) if source is None else source).alias("source"),
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        )
-    )
-    sizes = scanned.groupBy(split).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    so_far = F.sum("size").over(Window.partitionBy("source").orderBy("file_path", "file_block_start"))
-    shifts = materialize(sizes.select(*split, (so_far - F.col("last")).alias("shift")))
+    scanned = materialize(_split_lines(spark, path, path_below(spark, path) if source is None else source))
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lookup_join(scanned, shifts, split).select("source", line_no, "line", "modified_at")
+    shifts = materialize(_splits(scanned).select(*_SPLIT, "shift"))
+    return lookup_join(scanned, shifts, _SPLIT).select("source", line_no, "line", "modified_at")
+
+
+def holds_lines(path: str, lines: DataFrame) -> bool:
+    """Whether the files below ``path``, in path order, are exactly the stored ``line_no, line``, numbered from 1.
+
+    Neither side is copied or shuffled: each split of the text is digested as it is read, and the lines are digested
+    under the serial numbers that they must have had there.
+    """
+    spark = lines.sparkSession
+    if not Location(spark, path).exists():
+        return lines.isEmpty()
+    digest = content_digest("serial", "line").alias("digest")
+    splits = pinned(_splits(_split_lines(spark, path, F.lit("")), digest).drop(*_SPLIT))
+    spans = splits.selectExpr("last", "shift", "last + shift - size + 1 AS start", "last + shift AS end")
+    spans = spans.withColumn("page", F.expr(f"explode(sequence(start div {_PAGE_LINES}, end div {_PAGE_LINES}))"))
+    within = F.expr(f"line_no div {_PAGE_LINES} = page AND line_no BETWEEN start AND end")
+    placed = lines.join(F.broadcast(spans), within, "left").withColumn("serial", F.col("line_no") - F.col("shift"))
+    return dict(placed.groupBy("last").agg(digest).collect()) == dict(splits.select("last", "digest").collect())
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str, separator: str) -> DataFrame:
@@ -83,6 +94,25 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
     )
 
 
+def _split_lines(spark: SparkSession, path: str, source: Column) -> DataFrame:
+    """The lines with their splits, and with ``serial`` numbers that have no gaps within a split."""
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        source.alias("source"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+    )
+
+
+def _splits(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each split's ``size``, its ``last`` serial number, and the ``shift`` from serial numbers to line numbers."""
+    sizes = lines.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max("serial").alias("last"), *aggregates)
+    so_far = F.sum("size").over(Window.partitionBy("source").orderBy("file_path", "file_block_start"))
+    return sizes.withColumn("shift", so_far - F.col("last"))
+
+
 def _decoded(path: Column) -> Column:
     """Spark reports paths percent-encoded."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
