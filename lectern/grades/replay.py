@@ -12,10 +12,15 @@ So the *effect* of a stretch is two clocks: its newest, and that of the row it l
 and those into chunks. The writes of a chunk are folded in one SQL expression, which starts from the effects of all
 that came before.
 
+Most writes need no fold: if a SET is among the newest writes so far, the row has its clock, which a running maximum
+tells. Only the writes that follow a DELETE newer than every SET are left.
+
 *Steps* are rows with a key, order columns, ``op`` (SET or DELETE) and a non-null ``clock``, which may be a time,
 a number or text.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,22 +60,18 @@ def survivors(steps: DataFrame, key: list[str], order: list[str]) -> DataFrame:
 def newer_wins(steps: DataFrame, key: list[str], order: list[str], size: int | None = None) -> DataFrame:
     """Add ``applied``: whether the step changes its key's row under *newer wins*. A rough ``size`` saves a count."""
     sequences = Sequences.of(steps, key, order, size)
-    no_row = F.lit(None).cast(steps.schema["clock"].dataType)
-    chunks, opening = _chunks(sequences, no_row), no_row
-    if sequences.any_hot:
-        segments = chunks.where(HOT).groupBy(*key, SEGMENT).agg(_in_order("_chunk", "_effect").alias("_chunks"))
-        segments = segments.select(*key, SEGMENT, _combined(F.col("_chunks._effect"), no_row))
-        chunks = sequences.attach(chunks, segments.select(*key, SEGMENT, _held_before(key, SEGMENT, no_row)))
-        opening = F.col("_held")
-    opened = chunks.select(*key, "_steps", _held_before([*key, HOT, SEGMENT], "_chunk", opening))
-
-    def extended(held: Column, effect: Column) -> Column:
-        return F.array_append(held, _held_after(F.element_at(held, -1), effect))
-
-    met = F.slice(F.aggregate("_steps._effect", F.array("_held"), extended), 1, F.size("_steps"))
-    walked = opened.select(*key, F.inline(F.arrays_zip(F.col("_steps.rest"), met)).alias("_rest", "_held"))
-    applied = F.coalesce(F.col("_held") < F.col("clock"), F.col("op") == "SET")
-    return walked.select(*key, "_rest.*", "_held").select(*steps.columns, applied.alias("applied"))
+    # The leading hash spares the sort comparing look-alike keys.
+    segment = Window.partitionBy("_hash", *key, HOT, SEGMENT).orderBy(*order)
+    earlier, set_clock = segment.rowsBetween(Window.unboundedPreceding, -1), F.expr("if(op = 'SET', clock, NULL)")
+    marked = sequences.segmented.withColumn("_hash", F.xxhash64(*key))
+    marked = marked.withColumns({"_newest": F.max("clock").over(earlier), "_set": F.max(set_clock).over(earlier)})
+    # A hot key's segment may start from a still newer row, so only its losers are known.
+    known = F.expr(f"_set <=> _newest AND (NOT {HOT} OR (clock <= _set) IS TRUE)")
+    settled = marked.where(known).select(*steps.columns, _applies(F.col("_set")))
+    # Each DELETE that is newer than all before it starts a stretch of its own, from an empty table.
+    others = marked.where(~known).withColumn("_stretch", F.when(~F.col(HOT), F.col("_newest"))).drop("_newest", "_set")
+    folded = _folded(replace(sequences, segmented=others, key=["_hash", *key, "_stretch"]))
+    return settled.unionByName(folded.select(settled.columns))
 
 
 def differing_wins(
@@ -138,6 +139,29 @@ def _digest(steps: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     return firsts.select(*group, "op", "_first.*")
 
 
+def _folded(sequences: Sequences) -> DataFrame:
+    """The steps with ``applied``, each sequence being replayed on an empty table."""
+    key, no_row = sequences.key, F.lit(None).cast(sequences.segmented.schema["clock"].dataType)
+    chunks, opening = _chunks(sequences, no_row), no_row
+    if sequences.any_hot:
+        segments = chunks.where(HOT).groupBy(*key, SEGMENT).agg(_in_order("_chunk", "_effect").alias("_chunks"))
+        segments = segments.select(*key, SEGMENT, _combined(F.col("_chunks._effect"), no_row))
+        chunks = sequences.attach(chunks, segments.select(*key, SEGMENT, _held_before(key, SEGMENT, no_row)))
+        opening = F.col("_held")
+    opened = chunks.select(*key, "_steps", _held_before([*key, HOT, SEGMENT], "_chunk", opening))
+
+    def extended(held: Column, effect: Column) -> Column:
+        return F.array_append(held, _held_after(F.element_at(held, -1), effect))
+
+    met = F.slice(F.aggregate("_steps._effect", F.array("_held"), extended), 1, F.size("_steps"))
+    walked = opened.select(*key, F.inline(F.arrays_zip(F.col("_steps.rest"), met)).alias("_rest", "_held"))
+    return walked.select(*key, "_rest.*", "_held").select("*", _applies(F.col("_held")))
+
+
+def _applies(held: Column) -> Column:
+    return F.coalesce(held < F.col("clock"), F.col("op") == "SET").alias("applied")
+
+
 def _chunks(steps: Sequences, no_row: Column) -> DataFrame:
     """One row per ``_chunk`` of a segment, with its ``_steps`` in order and their ``_effect``."""
     segment = [*steps.key, HOT, SEGMENT]

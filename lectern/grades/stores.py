@@ -16,6 +16,7 @@ from lectern.operators.sequences import Sequences, row_number
 from lectern.session import concurrently
 from lectern.sources.keyed import Journals, KeyedTable
 from lectern.sources.lookups import found
+from lectern.sources.scratch import materialized
 from lectern.sources.tables import SCHEMAS, empty_table
 
 # An appended entry also names the commit that added it and, if that was a merge, the entry it replayed.
@@ -124,7 +125,8 @@ class GradeStores:
         marks = mark | {"session": session, "ops": earlier_ops + run.size}
         marks |= {"last_entry_id": offset + stride * run.size, "entries": self._appended(store) + run.size}
         if table.exists:
-            table.merge(outcomes.where("replayed").select("op", *ROW_COLUMNS), apply_changes, journals, marks)
+            with materialized(outcomes.where("replayed").select("op", *ROW_COLUMNS)) as changes:
+                table.merge(changes, apply_changes, journals, marks)
         else:
             table.replace(outcomes.where("op = 'SET'"), journals, marks, size)
 

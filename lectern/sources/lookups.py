@@ -18,14 +18,18 @@ from lectern.sources.scratch import materialized
 # The most keys that are looked up by a filter instead of a join.
 FILTER_KEYS = Setting("spark.lectern.filterKeys", 256)
 
+_PREVIEW_FACTOR = 8
+
 
 @contextmanager
 def finding(table: KeyedTable, requests: DataFrame) -> Iterator[DataFrame]:
     """The plan for the stored rows that have a request's key. Keys may repeat; a null in one matches nothing."""
     bucketing, limit = table.bucketing, FILTER_KEYS.of(table.folder.spark)
     keys = requests.select([F.col(name).cast(table.schema[name].dataType) for name in table.key]).dropna()
-    few = keys.distinct().withColumn("_bucket", bucketing.bucket).limit(limit + 1).toArrow()
-    if len(few) > limit:
+    # The first requests usually show that there are many keys, which saves finding all distinct ones twice.
+    many = len(set(keys.take(_PREVIEW_FACTOR * (limit + 1)))) > limit
+    few = None if many else keys.distinct().withColumn("_bucket", bucketing.bucket).limit(limit + 1).toArrow()
+    if many or len(few) > limit:
         with table.scan(bucketing.rows_per_bucket(keys)) as stored:
             yield stored.join(bucketing.dealt(keys.distinct()).hint("merge"), table.key, "left_semi")
     else:
