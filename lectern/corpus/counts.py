@@ -9,9 +9,13 @@ from lectern.functions.porter_sql import stem
 from lectern.functions.terms import Analyzer, stop_entries
 from lectern.functions.text import tokens
 from lectern.operators.joins import lookup_join
+from lectern.session import session_settings
+from lectern.sources.scratch import materialize
 
 # A sketch of 2**14 four-bit registers: at most 8 KB per term, with a standard error of 0.8%.
 _SKETCH_PRECISION = 14
+# Spark's own limit lets 10,000 whole articles into one batch, of which a Python worker holds several copies.
+_BATCH_BYTES = 4 << 20
 
 
 def token_counts(articles: DataFrame) -> DataFrame:
@@ -59,6 +63,12 @@ def term_frequency(articles: DataFrame, analyzer: Analyzer) -> DataFrame:
     return _per_term(ordered, lambda term: term, lambda start, stop: (stop - start).cast("bigint").alias("tf"))
 
 
+def stored_term_frequency(articles: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """``term_frequency`` as a stored table. The articles reach the stemmer a few megabytes at a time."""
+    with session_settings(articles.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES}):
+        return materialize(term_frequency(articles, analyzer))
+
+
 def term_positions(articles: DataFrame, analyzer: Analyzer) -> DataFrame:
     """``file_name, term, positions``, also without a shuffle. Stop words keep their places, leaving gaps."""
 

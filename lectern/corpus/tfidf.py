@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.corpus.counts import count_documents, term_frequency
+from lectern.corpus.counts import count_documents, stored_term_frequency
 from lectern.functions.terms import Analyzer
 from lectern.operators.joins import lookup_join
 from lectern.operators.picks import top_per_key
@@ -28,13 +28,13 @@ def score(counts: DataFrame, frequencies: DataFrame, corpus_size: int) -> DataFr
 
 def tfidf_matrix(articles: DataFrame, analyzer: Analyzer) -> DataFrame:
     """``score`` for every article and term of a corpus, which is tokenised once."""
-    counts = materialize(term_frequency(articles, analyzer))
+    counts = stored_term_frequency(articles, analyzer)
     return score(counts, materialize(count_documents(counts)), articles.count())
 
 
 def keywords(articles: DataFrame, analyzer: Analyzer, k: int = 10) -> DataFrame:
     """Each article's ``k`` best terms, among those that consist of letters and score above zero."""
-    counts = materialize(term_frequency(articles, analyzer))
+    counts = stored_term_frequency(articles, analyzer)
     spelled = materialize(count_documents(counts).where(F.col("term").rlike(r"^\p{L}+\z")))
     candidates = score(counts, spelled, articles.count()).where("score > 0")
     best = top_per_key(candidates, ["file_name"], [F.round("score", 9).desc(), "term"], k)

@@ -26,6 +26,8 @@ from lectern.sources.scratch import materialize
 Rule = Callable[[list[str]], list[str | None]]
 # What an entry of a Python set costs beyond its characters.
 _ENTRY_OVERHEAD_BYTES = 80
+# The most tokens of a batch that are Python objects at the same time.
+_TOKENS_AT_ONCE = 1 << 14
 
 
 def stop_entries(stop_lines: DataFrame) -> DataFrame:
@@ -108,4 +110,8 @@ def _map_elements(column: Column | str, rule: Rule) -> Column:
 
 def _once_per_value(strings: pa.Array, rule: Rule) -> pa.Array:
     coded = strings.dictionary_encode()
-    return pa.array(rule(python_values(coded.dictionary)), pa.string()).take(coded.indices)
+    # Arrow would keep the memory of the encoding's hash table, and that of earlier batches.
+    pa.default_memory_pool().release_unused()
+    starts = range(0, max(len(coded.dictionary), 1), _TOKENS_AT_ONCE)
+    terms = [pa.array(rule(python_values(coded.dictionary.slice(at, _TOKENS_AT_ONCE))), pa.string()) for at in starts]
+    return pa.concat_arrays(terms).take(coded.indices)

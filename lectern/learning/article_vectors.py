@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.corpus.counts import count_documents, term_frequency
+from lectern.corpus.counts import count_documents, stored_term_frequency
 from lectern.corpus.tfidf import idf
 from lectern.functions.terms import Analyzer
 from lectern.operators.joins import lookup_join
@@ -21,7 +21,7 @@ class VectorSpace:
 
     @classmethod
     def of(cls, articles: DataFrame, analyzer: Analyzer) -> "VectorSpace":
-        counts = materialize(term_frequency(articles, analyzer))
+        counts = stored_term_frequency(articles, analyzer)
         weights = count_documents(counts).select("term", idf(articles.count()).alias("idf")).where("idf > 0")
         weights = materialize(weights)
         return cls(weights, _unit_vectors(counts, weights))
@@ -29,7 +29,7 @@ class VectorSpace:
 
 def embed(articles: DataFrame, analyzer: Analyzer, weights: DataFrame) -> DataFrame:
     """The stored vectors of further articles. Terms without a weight, and articles with no other, are left out."""
-    return _unit_vectors(materialize(term_frequency(articles, analyzer)), weights)
+    return _unit_vectors(stored_term_frequency(articles, analyzer), weights)
 
 
 def _unit_vectors(counts: DataFrame, weights: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.corpus.counts import term_frequency
+from lectern.corpus.counts import stored_term_frequency
 from lectern.functions.terms import Analyzer
 from lectern.operators.joins import lookup_join
 from lectern.operators.picks import top_per_key
@@ -49,7 +49,7 @@ def article_topics(articles: DataFrame, analyzer: Analyzer, settings: TopicSetti
 
     Every article with a term has shares that add up to 1.
     """
-    counts = materialize(term_frequency(articles, analyzer))
+    counts = stored_term_frequency(articles, analyzer)
     cells, tokens = counts.agg(F.count("*"), F.sum("tf")).first()
     if not cells:
         return empty_table(articles.sparkSession, _RESULT)
