merged_log_export: share each pass over the logs among all stores

Symptom: Merging and exporting a log of 3.0 million entries read 146.0 million rows.
Evidence: The export alone scanned the given log 18 times: once per store for each of sizing, sampling, segment totals, sorted lines, gapless lines and the quarantine. Commits were chosen by a join, which no scan can prune on.
Fix: One scan serves all stores. The sizing pass also counts rejected entries, and later passes name their commits in a filter, so they skip the given log or the journals when they need nothing from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2874 -> 2542 s, shuffle 4.41 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 20.96 -> 14.72 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 12083 -> 10440 s, shuffle 26.68 -> 26.68 GB, spill 0.75 -> 0.76 GB, read 124.40 -> 86.79 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 3194 -> 2663 s, shuffle 4.34 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 20.59 -> 14.48 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -3,26 +3,27 @@
 from functools import partial
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.values import iso_time
 from lectern.grades.log_text import log_line
-from lectern.grades.model import KEY, check_stores, of_store
+from lectern.grades.model import KEY, STORES, check_stores, of_store
 from lectern.grades.script_text import COMMANDS
 from lectern.grades.stores import GradeStores
-from lectern.operators.joins import pinned, union_all
+from lectern.operators.joins import pinned
 from lectern.operators.sequences import Sequences, row_number
 from lectern.session import concurrently
 from lectern.sources.buckets import Bucketing
 from lectern.sources.growing_text import LINES_PER_FILE, GrowingText
 from lectern.sources.locations import Location
 from lectern.sources.outputs import publish_table
-from lectern.sources.scratch import COMPACT
+from lectern.sources.scratch import COMPACT, materialize
 from lectern.sources.text_files import holds_lines
 
 # Spare buckets keep two files from sharing a task.
 _BUCKETS_PER_FILE = 4
+_COMMIT = ["store", "commit_no"]
 
 
 def export_logs(stores: GradeStores, paths: dict[str, str]) -> DataFrame:
@@ -36,9 +37,12 @@ def export_logs(stores: GradeStores, paths: dict[str, str]) -> DataFrame:
     reason = F.when(~F.coalesce("op", F.lit("")).isin(COMMANDS), "unknown_op")
     fields = F.concat_ws("", *KEY, "grade")
     reason = reason.when(fields.contains("\r") | fields.contains("\n"), "line_break")
-    entries = union_all(map(stores.log, paths)).withColumn("reject_reason", reason)
+    entries = stores.log(*paths).withColumn("reject_reason", reason)
+    commits = _commits(entries)
+    flawed = _in_commits([commit for commit in commits.collect() if commit.rejected])
+    rejected = materialize(entries.where(flawed).where("reject_reason IS NOT NULL"))
     targets = {store: GrowingText(stores.spark, path) for store, path in paths.items()}
-    text = _numbered_lines(entries.where("reject_reason IS NULL"))
+    text = _numbered_lines(entries.where("reject_reason IS NULL"), commits)
     file = F.coalesce(*[F.when(F.col("store") == store, it.file_of(F.col("line_no"))) for store, it in targets.items()])
     files = max(map(stores.log_size, paths)) // LINES_PER_FILE.of(stores.spark) + 1
     lines = Bucketing(["file"], _BUCKETS_PER_FILE * files).materialize(text.withColumn("file", file), **COMPACT)
@@ -47,7 +51,7 @@ def export_logs(stores: GradeStores, paths: dict[str, str]) -> DataFrame:
         target, own = targets[store], of_store(lines, store)
         if target.folder.exists():
             _verify(own.where(F.col("line_no") <= target.length), store, paths[store])
-        _quarantine(of_store(entries, store).where("reject_reason IS NOT NULL"), target.folder / "_quarantine")
+        _quarantine(of_store(rejected, store), target.folder / "_quarantine")
         target.extend(own.select("file", "line_no", F.col("log_line").alias("line")))
 
     concurrently(stores.spark, *[partial(write, store) for store in paths])
@@ -56,23 +60,45 @@ def export_logs(stores: GradeStores, paths: dict[str, str]) -> DataFrame:
     return lines.select("store", "line_no", names.alias("file_name"), "log_line")
 
 
-def _numbered_lines(entries: DataFrame) -> DataFrame:
-    """``store, line_no, log_line``, in the order of the commits and of the entry ids within them.
+def _commits(entries: DataFrame) -> DataFrame:
+    """Each commit's ``size`` in lines, its store's lines ``before`` it, and how many entries are ``rejected``.
 
-    A commit numbers its operations without gaps, so unless one was set aside, its entries need not be sorted.
+    A commit numbers its operations without gaps, so unless one was set aside, they are ``gapless`` from ``first_op``.
     """
-    commit = ["store", "commit_no"]
-    gapless = F.expr("commit_no > 0 AND count(*) = max(op_id) - min(op_id) + 1 AS gapless")
-    sizes = entries.groupBy(commit).agg(F.count("*").alias("size"), F.min("op_id").alias("first_op"), gapless)
+    accepted = F.col("reject_reason").isNull()
+    size, op_id = F.count_if(accepted), F.when(accepted, F.col("op_id"))
+    sizes = entries.groupBy(_COMMIT).agg(
+        size.alias("size"),
+        F.count("reject_reason").alias("rejected"),
+        F.min(op_id).alias("first_op"),
+        ((F.col("commit_no") > 0) & (size == F.max(op_id) - F.min(op_id) + 1)).alias("gapless"),
+    )
     before = F.sum("size").over(Window.partitionBy("store").orderBy("commit_no")) - F.col("size")
-    commits = pinned(sizes.withColumn("before", before))
-    text = entries.join(commits, commit).withColumn("log_line", log_line(iso_time(F.col("ts"))))
-    counted = text.where("gapless").selectExpr(*commit, "log_line", "op_id - first_op + 1 AS place")
-    others = text.where("NOT gapless").select(*commit, "entry_id", "log_line")
-    unsorted = sum(row.size for row in commits.collect() if not row.gapless)
-    ranked = Sequences.of(others, commit, ["entry_id"], unsorted).scan(place=row_number()).rows.drop("entry_id")
-    placed = counted.unionByName(ranked).join(commits, commit)
-    return placed.selectExpr("store", "before + place AS line_no", "log_line")
+    return pinned(sizes.withColumn("before", before))
+
+
+def _in_commits(commits: list[Row]) -> Column:
+    """Whether an entry is from one of the commits. Unlike a join, this lets the scans skip all other commits."""
+    chosen = F.lit(False)
+    for store in STORES:
+        numbers = [commit.commit_no for commit in commits if commit.store == store]
+        chosen |= (F.col("store") == store) & F.col("commit_no").isin(numbers)
+    return chosen
+
+
+def _numbered_lines(entries: DataFrame, commits: DataFrame) -> DataFrame:
+    """``store, line_no, log_line``, in the order of the commits and of the entry ids within them.
+
+    The entries of a gapless commit need not be sorted.
+    """
+    known = commits.collect()
+    gapless, unsorted = [it for it in known if it.gapless], [it for it in known if not it.gapless]
+    text = entries.withColumn("log_line", log_line(iso_time(F.col("ts"))))
+    counted = text.where(_in_commits(gapless)).selectExpr(*_COMMIT, "log_line", "op_id AS place")
+    others = text.where(_in_commits(unsorted)).select(*_COMMIT, "entry_id", "log_line")
+    ranked = Sequences.of(others, _COMMIT, ["entry_id"], sum(it.size for it in unsorted)).scan(place=row_number())
+    placed = counted.unionByName(ranked.rows.drop("entry_id")).join(commits, _COMMIT)
+    return placed.selectExpr("store", "before + if(gapless, place - first_op + 1, place) AS line_no", "log_line")
 
 
 def _quarantine(entries: DataFrame, table: Location) -> None:

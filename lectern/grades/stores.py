@@ -66,10 +66,14 @@ class GradeStores:
     def appended_entries(self, store: str) -> DataFrame:
         return self.table(store).journal("log", _APPENDED_ENTRIES)
 
-    def log(self, store: str) -> DataFrame:
-        """The store's whole log. ``commit_no`` is 0 for the entries it started with and rises with each commit."""
-        given = of_store(self._given_log, store).withColumn("commit_no", F.lit(0))
-        return given.unionByName(self.appended_entries(store).drop("source_entry_id"))
+    def log(self, *stores: str) -> DataFrame:
+        """The whole logs of one or more stores, with one scan of the given entries for all of them.
+
+        ``commit_no`` is 0 for the entries that a store started with and rises with each commit.
+        """
+        check_stores(*stores)
+        given = self._given_log.where(F.col("store").isin(*stores)).withColumn("commit_no", F.lit(0))
+        return union_all([given, *[self.appended_entries(store).drop("source_entry_id") for store in stores]])
 
     def all_logs(self) -> DataFrame:
         appended = [self.appended_entries(store).select(self._given_log.columns) for store in STORES]

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrameWriter
 
 from lectern.grades import merges
 from lectern.grades.log_export import export_logs
+from lectern.grades.model import STORES
 from lectern.grades.stores import GradeStores
 from lectern.session import session_settings
 from lectern.sources import text_files
 from lectern.sources.growing_text import LINES_PER_FILE
-from tests.support import frame, physical_plan, text_lines, write_files
+from tests.support import assert_same_rows, counting_reads, frame, physical_plan, text_lines, write_files
 
 
 def test_numbered_lines_are_written_without_a_shuffle_and_verified_without_a_copy(spark, tmp_path):
@@ -39,3 +40,34 @@ def test_a_text_in_many_splits_is_told_from_other_lines(spark, tmp_path):
         for letters in ("abbacde", "baabcde", "abbacd", "abbacdef"):
             lines = frame(spark, "line_no long, line string", enumerate(letters, 1))
             assert text_files.holds_lines(str(folder), lines) == (letters == "abbacde")
+
+
+def test_all_stores_share_the_passes_over_the_given_log(spark, tmp_path):
+    entries = [(n, store, n, op, "a", "C", "A", None) for store in STORES for n, op in enumerate(["SET", "PUT"])]
+    log, reads = counting_reads(frame(spark, "oplog", entries))
+    stores = GradeStores(spark, str(tmp_path / "stores"), log=log)
+    assert sum(map(stores.log_size, STORES)) == len(entries)
+    reads.value = 0
+    assert export_logs(stores, {store: str(tmp_path / store) for store in STORES}).count() == len(STORES)
+    assert reads.value <= 3 * len(entries)
+
+
+def test_repeated_null_and_broken_entries_keep_their_lines_and_reasons(spark, large_scale_plans, tmp_path):
+    # These damaged entries are made up for the test.
+    entries = [
+        *[(1, "SQL", 1, "SET", "a", "C", "A", None)] * 2,
+        *[(2, "SQL", 2, None, "a", "C", "A", None)] * 2,
+        (3, "SQL", None, "GET", None, "C", None, None),
+        (4, None, 1, "SET", "b", "C", "B", None),
+        (5, "MONGO", 1, "SET", "broken\n", "C", "B", None),
+    ]
+    stores = GradeStores(spark, str(tmp_path / "stores"), log=frame(spark, "oplog", entries))
+    merges.merge(stores, "SQL", "MONGO")
+    lines = export_logs(stores, {store: str(tmp_path / store) for store in STORES})
+    expected = ["1, SET (a,C, A, )", "1, SET (a,C, A, )", "None, )"]
+    assert_same_rows(lines, [("SQL", n, "SQL", line) for n, line in enumerate(expected, 1)])
+    assert text_lines(tmp_path / "SQL") == expected
+    reasons = {"SQL": ["line_break", "unknown_op", "unknown_op"], "MONGO": ["line_break"], "HIVE": []}
+    for store, own in reasons.items():
+        set_aside = spark.read.parquet(str(tmp_path / store / "_quarantine" / "export=1"))
+        assert_same_rows(set_aside.select("store", "reject_reason"), [(store, reason) for reason in own])
