merge_chain: read the given log twice, however many merges there are

Symptom: Five merges over a log of 3.0 million entries read 85.2 million rows.
Evidence: The whole given log was scanned 21 times: four times for the stores' digests and the last id, and two to five times per merge, each keeping only one store's writes, under a quarter of the rows.
Fix: One grouped pass gives all digests and the last id. A second stores the writes that unfinished merges need in a scratch table with a folder per store, written without a sort or shuffle, and each merge reads only its source's folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2414 -> 2500 s, shuffle 5.62 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 11.96 -> 6.55 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 341 -> 341 MB; at 6 GB of input CPU 8932 -> 8593 s, shuffle 34.08 -> 34.04 GB, spill 0.00 -> 0.00 GB, read 71.86 -> 39.49 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2414 -> 2440 s, shuffle 5.34 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 11.53 -> 6.22 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 341 -> 341 MB.

@@ -25,6 +25,8 @@ from lectern.grades.model import (
     Merges,
     Rules,
     check_merges,
+    is_write,
+    of_store,
     writes,
 )
 from lectern.grades.replay import merge_history, newer_wins, rows_after
@@ -35,7 +37,7 @@ from lectern.operators.sequences import Sequences, numbered
 from lectern.session import concurrently
 from lectern.sources.keyed import KeyedTable
 from lectern.sources.outputs import publishing
-from lectern.sources.scratch import COMPACT, materialize, materialized
+from lectern.sources.scratch import COMPACT, materialize, materialized, materialized_by
 
 USUAL_CHAIN: Merges = [("HIVE", "SQL"), ("SQL", "HIVE"), ("SQL", "MONGO"), ("MONGO", "HIVE"), ("HIVE", "SQL")]
 RING: Merges = [("HIVE", "SQL"), ("SQL", "MONGO"), ("MONGO", "HIVE")]
@@ -79,10 +81,18 @@ def merge_chain(stores: GradeStores, merges: Merges = USUAL_CHAIN, name: str = "
     and given logs, the chain resumes at its first unfinished merge; with other merges or logs it starts anew.
     """
     check_merges(merges)
-    inputs = [stores.given_log(store).digest for store in STORES]
+    inputs, unfinished = [stores.given_log(store).digest for store in STORES], []
     for step, (target, source) in enumerate(merges, 1):
         inputs = [*inputs, f"{target}:{source}"]
-        replay_log(stores, target, source, UNIFORM_RULES[target], {f"{name}, step {step}": inputs})
+        mark = {f"{name}, step {step}": inputs}
+        if not stores.has_mark(target, mark):
+            unfinished.append((target, source, mark))
+    # Every merge passes over its source's writes several times, so they are picked out of the given log just once.
+    sources = sorted({source for _, source, _ in unfinished})
+    picked = stores.log(*sources).where("commit_no = 0").where(is_write())
+    with materialized_by(picked, "store", len(sources)) as given_writes:
+        for target, source, mark in unfinished:
+            replay_log(stores, target, source, UNIFORM_RULES[target], mark, given_writes=given_writes)
     return stores.all_rows()
 
 
@@ -95,14 +105,21 @@ def replay_log(
     merge_time: datetime | None = None,
     only_given: bool = False,
     session: str | None = None,
+    given_writes: DataFrame | None = None,
 ) -> None:
-    """Commit one merge of the source's log, or of its given entries alone, unless the target already has the mark."""
+    """Commit one merge of the source's log, or of its given entries alone, unless the target already has the mark.
+
+    If ``given_writes`` holds the writes among these entries, it is read in place of the given log.
+    """
     if rules.restamps and merge_time is None:
         raise ValueError(f"a merge into {target} needs a merge time")
     if stores.has_mark(target, mark):
         return
     now = local_time(merge_time) if merge_time else F.lit(None)
-    log = writes(stores.log(source).where("commit_no = 0" if only_given else "true").drop("store"))
+    log = stores.log(source).where("commit_no = 0" if only_given else "true")
+    if given_writes is not None:
+        log = of_store(given_writes, source).unionByName(log.where("commit_no > 0"))
+    log = writes(log.drop("store"))
     with stores.rows_for(target, log) as rows:
         rows = rows.withColumn("clock", F.coalesce("ts", local_time(rules.undated_as)))
         steps = merge_history(rows, log, KEY, _LOG_ORDER, rules, now, stores.log_size(source))

@@ -28,6 +28,9 @@ class LogSummary(NamedTuple):
     digest: str
 
 
+_EMPTY_LOG = LogSummary(0, "0")
+
+
 class GradeStores:
     """One ``KeyedTable`` per store below ``path``, with the entries appended to the store's log as its journal.
 
@@ -80,12 +83,9 @@ class GradeStores:
         return union_all([self._given_log, *appended])
 
     def given_log(self, store: str) -> LogSummary:
-        if store not in self._given_logs:
-            entries = of_store(self._given_log, store)
-            summary = entries.agg(F.count("*"), content_digest(*entries.columns))
-            # A commit usually follows, and needs the last id.
-            row, _ = concurrently(self.spark, summary.first, lambda: self._last_given_id)
-            self._given_logs[store] = LogSummary(*row)
+        check_stores(store)
+        if not self._given_logs:
+            self._summarize_given_logs()
         return self._given_logs[store]
 
     def log_version(self, store: str) -> list:
@@ -138,6 +138,16 @@ class GradeStores:
         """Give every store new rows. Until its commit, each goes on showing the old ones."""
         concurrently(self.spark, *[partial(self.table(store).replace, rows_of(store)) for store in STORES])
 
+    def _summarize_given_logs(self) -> None:
+        """One pass serves all stores, and finds the last id for the commit that usually follows."""
+        owner = F.when(F.col("store").isin(STORES), F.col("store")).alias("owner")
+        digest = content_digest(*self._given_log.columns).alias("digest")
+        totals = self._given_log.groupBy(owner).agg(F.count("*").alias("size"), digest, F.max("entry_id").alias("last"))
+        rows = totals.collect()
+        self._last_given_id = max((row.last for row in rows if row.last is not None), default=0)
+        summaries = {row.owner: LogSummary(row.size, row.digest) for row in rows}
+        self._given_logs = {store: summaries.get(store, _EMPTY_LOG) for store in STORES}
+
     def _starting_rows(self, store: str) -> DataFrame:
         return of_store(self._given_rows, store).select(ROW_COLUMNS)
 

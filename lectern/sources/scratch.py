@@ -7,6 +7,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lectern.session import session_settings
 from lectern.sources.locations import Location, OwnFolder
 
 # Parquet options for rows of megabytes. Sizes are otherwise checked every 100 rows, and a reader holds a row group.
@@ -46,6 +47,20 @@ def materialized(rows: DataFrame, **parquet_options: str) -> Iterator[DataFrame]
         folder.remove()
 
 
+@contextmanager
+def materialized_by(rows: DataFrame, column: str, values: int) -> Iterator[DataFrame]:
+    """``materialized`` with a folder for each of a column's few ``values``, so that a filter on one reads no other."""
+    spark = rows.sparkSession
+    folder = _scratch_folder(spark, "rows")
+    try:
+        # A task sorts its rows by the column only if its open files reach this number.
+        with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": values + 1}):
+            rows.write.parquet(folder.path, partitionBy=column)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()
+
+
 class IterationState:
     """The successive states of a numerical iteration. Each is removed once the next has been written."""
 
