@@ -23,13 +23,16 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_index(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """``pos, doc_id, word`` of the index lines whose doc is a number, and ``line, reject_reason`` of all others."""
+    """``pos, doc_id, word`` of all index lines, and ``line, reject_reason`` of those for which these are null.
+
+    A line is usable if it is complete and its doc is a number.
+    """
     lines, line = spark.read.text(path), F.col("value")
     usable = line.rlike(_NUMBERED_ENTRY)
     doc_id = after_last(before(line, ","), "(").try_cast("bigint").alias("doc_id")
     reason = F.when(line.rlike(_COMPLETE_ENTRY), "non_numeric_doc").otherwise("missing_field").alias("reject_reason")
     rejected = lines.where(~usable).select(line.alias("line"), reason)
-    return lines.where(usable).select(_position(), doc_id, _word()), rejected
+    return lines.select(F.when(usable, line).alias("value")).select(_position(), doc_id, _word()), rejected
 
 
 def latest_word_line() -> Column:

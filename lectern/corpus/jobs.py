@@ -43,16 +43,20 @@ def write_positional_index(articles: DataFrame, output: str, files: int | None =
     return formats.read_index(articles.sparkSession, output).select(index.columns)
 
 
-def write_latest_words(spark: SparkSession, index: str, output: str) -> DataFrame:
+def write_latest_words(spark: SparkSession, index: str, output: str, sizes: dict[str, int] | None = None) -> DataFrame:
     """Read a written positional index and write ``pos<TAB>( doc_id,word)`` in ascending position.
 
-    Index lines with a missing field or a doc that is no number go to the table ``output/_quarantine``.
+    Index lines with a missing field or a doc that is no number go to the table ``output/_quarantine``; only if there
+    are any is the index read a second time. The number of its lines is noted in ``sizes``, under its path.
     """
     entries, rejected = formats.read_numbered_index(spark, index)
-    latest = positions.latest_word_by_position(entries)
     with publishing(spark, output) as draft:
-        latest.orderBy("pos").select(formats.latest_word_line()).write.text(draft)
-        rejected.write.parquet(f"{draft}/_quarantine")
+        latest = materialize(positions.latest_word_by_position(entries, counted=True))
+        lines, any_rejected = latest.agg(F.zeroifnull(F.sum("entries")), F.bool_or(F.isnull("pos"))).first()
+        latest.where("word IS NOT NULL").orderBy("pos").select(formats.latest_word_line()).write.text(draft)
+        (rejected if any_rejected else rejected.limit(0)).write.parquet(f"{draft}/_quarantine")
+    if sizes is not None:
+        sizes[index] = lines
     return formats.read_latest_words(spark, output)
 
 
@@ -140,13 +144,14 @@ def run_chain(
     """Run the seven jobs, each into its own folder below ``output``, and return ``job, n_rows``.
 
     A job whose output is finished is skipped, so a stopped chain goes on where it was. Branches that do
-    not read each other's output run side by side.
+    not read each other's output run side by side. The index, by far the longest output, is counted by the job
+    that reads it, unless that job is skipped.
     """
-    spark = articles.sparkSession
+    spark, sizes = articles.sparkSession, {}
     branches = [
         {
             "positional_index": partial(write_positional_index, articles, files=files),
-            "latest_word_by_position": partial(write_latest_words, spark, f"{output}/positional_index"),
+            "latest_word_by_position": partial(write_latest_words, spark, f"{output}/positional_index", sizes=sizes),
         },
         {
             "top_words": partial(write_top_words, articles, analyzer),
@@ -160,12 +165,18 @@ def run_chain(
     ]
     concurrently(spark, *[partial(_run_unfinished, Location(spark, output), branch) for branch in branches])
     return union_all(
-        spark.read.text(f"{output}/{job}").agg(F.lit(job).alias("job"), F.count("*").alias("n_rows"))
+        _line_count(spark, f"{output}/{job}", sizes).select(F.lit(job).alias("job"), "n_rows")
         for branch in branches
         for job in branch
     )
 
 
+def _line_count(spark: SparkSession, path: str, known: dict[str, int]) -> DataFrame:
+    if path in known:
+        return spark.range(1, numPartitions=1).select(F.lit(known[path]).cast("bigint").alias("n_rows"))
+    return spark.read.text(path).agg(F.count("*").alias("n_rows"))
+
+
 def _run_unfinished(output: Location, jobs: dict[str, Callable[[str], object]]) -> None:
     for name, job in jobs.items():
         if not is_finished(output / name):

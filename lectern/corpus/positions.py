@@ -37,13 +37,14 @@ def positional_index(articles: DataFrame) -> DataFrame:
     return placed.selectExpr("opening + at AS pos", "doc", "word")
 
 
-def latest_word_by_position(index: DataFrame) -> DataFrame:
+def latest_word_by_position(index: DataFrame, counted: bool = False) -> DataFrame:
     """The newest document's word at each position of an index ``pos, doc_id, word``.
 
     Parentheses are removed from words first, and a word that consists of nothing else does not compete.
+    If ``counted``, every position comes with the number of its ``entries``, and with a null word if none competes.
     """
-    bare = F.replace(F.replace("word", F.lit("(")), F.lit(")"))
-    return newest_per_position(index.withColumn("word", bare).where("word != ''"))
+    bare = index.withColumn("word", F.replace(F.replace("word", F.lit("(")), F.lit(")")))
+    return newest_per_position(bare, entries=F.count("*")) if counted else newest_per_position(bare.where("word != ''"))
 
 
 def latest_word_by_line_position(articles: DataFrame) -> DataFrame:
@@ -58,7 +59,11 @@ def latest_word_by_document_position(articles: DataFrame) -> DataFrame:
     return newest_per_position(dated.select("doc_id", F.posexplode(words("body")).alias("pos", "word")))
 
 
-def newest_per_position(index: DataFrame) -> DataFrame:
-    """Per ``pos`` the greatest ``doc_id`` and the smallest of its words. Partial results can be fed in again."""
-    best = index.groupBy("pos").agg(F.min(F.struct((-F.col("doc_id")).alias("age"), "word")).alias("best"))
-    return best.select("pos", (-F.col("best.age")).alias("doc_id"), "best.word")
+def newest_per_position(index: DataFrame, **extras: Column) -> DataFrame:
+    """Per ``pos`` the greatest ``doc_id`` and the smallest of its words. Partial results can be fed in again.
+
+    An entry without a word counts only in the ``extras``, which are further aggregates over a position's entries.
+    """
+    entry = F.when(F.col("word") != "", F.struct((-F.col("doc_id")).alias("age"), "word"))
+    best = index.groupBy("pos").agg(F.min(entry).alias("best"), *[value.alias(name) for name, value in extras.items()])
+    return best.select("pos", (-F.col("best.age")).alias("doc_id"), "best.word", *extras)
